@@ -10,14 +10,11 @@ TIME_PATTERN = r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4} [0-9]{2}:[0-9]{2}\z"
 
 def parse_time(text: str) -> str:
     """The real time that `text` spells exactly as dd/MM/yyyy HH:mm, else null. Nothing is trimmed."""
-    year, month, day, hour, minute = (
-        f"try_cast(substr({text}, {TIME_FORMAT.index(field) + 1}, {len(field)}) AS INT)"
-        for field in ("yyyy", "MM", "dd", "HH", "mm")
-    )
-    return (
-        f"CASE WHEN {text} RLIKE r'{TIME_PATTERN}' "
-        f"THEN try_make_timestamp_ntz({year}, {month}, {day}, {hour}, {minute}, 0) END"
+    year, month, day, clock = (
+        f"substr({text}, {TIME_FORMAT.index(field) + 1}, {len(field)})" for field in ("yyyy", "MM", "dd", "HH:mm")
     )
+    iso = f"concat({year}, '-', {month}, '-', {day}, ' ', {clock})"
+    return f"CASE WHEN {text} RLIKE r'{TIME_PATTERN}' THEN try_cast({iso} AS TIMESTAMP_NTZ) END"
 
 
 def time_literal(moment: datetime) -> str:

@@ -102,7 +102,9 @@ class _CellSearch:
         self.carried = [name for name in rows.columns if name not in keys]
         self.n_levels = math.ceil(math.log(most_blocks, FAN_OUT))
         most_neighbours = rows.selectExpr("max(n_neighbors)").first()[0]
-        eligible = first_rows(rows.where("is_train"), [*keys, "x"], ["id"], most_neighbours)
+        # Of equal points only the lowest ids can be chosen. The hash in front spares the sort from comparing arrays.
+        hashed = derive(rows.where("is_train"), _spot=f"xxhash64(x, {', '.join(keys)})")
+        eligible = first_rows(hashed, ["_spot", *keys, "x"], ["id"], most_neighbours).drop("_spot")
         placed = derive(eligible, is_scored="false").unionByName(derive(rows.where("is_scored"), is_train="false"))
         placed = derive(materialise(placed), _cell="0L", _margin="double('Infinity')")
         for _ in range(self.n_levels):
@@ -169,10 +171,10 @@ class _CellSearch:
         )
         located = derive(attach(placed, widest, self.cell_keys), _value="double(x[_axis])")
         located = derive(located, _nudged=nudged("_value"))
-        cuts = [f"get(_cuts, {i})" for i in range(FAN_OUT - 1)]
-        passed = " + ".join(f"IF({cut} < _nudged, 1, 0)" for cut in cuts)
+        located = derive(located, _part=" + ".join(f"IF(get(_cuts, {i}) < _nudged, 1, 0)" for i in range(FAN_OUT - 1)))
+        cuts = ("get(_cuts, _part - 1)", "get(_cuts, _part)")
         borders = ", ".join(f"abs({cut} - _value) - 1e-8 * (1 + abs({cut}))" for cut in cuts)
-        moved = derive(located, _cell=f"_cell * {FAN_OUT} + {passed}", _margin=f"least(_margin, {borders})")
+        moved = derive(located, _cell=f"_cell * {FAN_OUT} + _part", _margin=f"least(_margin, {borders})")
         return moved.select(*placed.columns)
 
     def _meet(self, queries: DataFrame) -> DataFrame:

@@ -6,11 +6,8 @@ from collections.abc import Iterable
 
 import numpy as np
 
-METRICS = ("euclidean", "manhattan", "chebyshev")
-
-_POINTS_PER_LEAF = 24
-_QUERIES_PER_TILE = 96
-_FEW_POINTS = 400
+_SPARE_POINTS_PER_LEAF = 24
+_DISTANCES_PER_CHUNK = 1 << 17
 
 
 def nearest_points(
@@ -18,66 +15,92 @@ def nearest_points(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers and distances of each query's `k` nearest points, all if fewer; ties go to the earlier point.
 
-    Queries that lie close together are answered together, from only those boxes of points that can hold one of
-    their neighbours. With `within`, a query's answer is exact only up to that distance.
+    `metric` is 'euclidean', 'manhattan' or 'chebyshev'. With `within`, a query looks no farther than that, and the
+    places that it can't fill have an infinite distance.
     """
     kept = _without_surplus_copies(points, k)
-    axes, asked = np.ascontiguousarray(points[kept].T), np.ascontiguousarray(queries.T)
     k = min(k, len(kept))
+    tree = _Tree(np.ascontiguousarray(points[kept].T), k, metric)
+    within = np.full(len(queries), np.inf) if within is None else within
     rows, distances = np.empty((len(queries), k), np.int64), np.empty((len(queries), k))
-    boxes = _Boxes(axes) if len(kept) > max(_FEW_POINTS, 4 * k) else None
-    for tile in _compact_groups(asked, _QUERIES_PER_TILE):
-        here = asked[:, tile]
-        if boxes is None:
-            candidates = np.arange(len(kept))
-        else:
-            candidates = boxes.in_reach(here, k, metric, np.inf if within is None else within[tile])
-        columns, distances[tile] = _smallest(_distances(here, axes[:, candidates], metric), k)
-        rows[tile] = candidates[columns]
-    order = np.argsort(distances, axis=1, kind="stable")
-    return kept[np.take_along_axis(rows, order, 1)], np.take_along_axis(distances, order, 1)
-
-
-class _Boxes:
-    """Points in small groups, with the bounding box of each."""
-
-    def __init__(self, axes: np.ndarray):
-        self.axes = axes
-        self.members = _compact_groups(axes, _POINTS_PER_LEAF)
-        self.low, self.high = axes[:, self.members].min(2), axes[:, self.members].max(2)
-
-    def in_reach(self, queries: np.ndarray, k: int, metric: str, within) -> np.ndarray:
-        """Rising row numbers of at least `k` points, among them the `k` nearest of every query."""
-        low, high = queries.min(1, keepdims=True), queries.max(1, keepdims=True)
-        apart = _length(np.maximum(np.maximum(self.low - high, low - self.high), 0), metric)
-        n_first = min(2 * k // self.members.shape[1] + 2, len(apart) - 1)
-        first = apart <= np.partition(apart, n_first)[n_first]
-        nearby = self._points(first)
-        kth = np.partition(_distances(queries, self.axes[:, nearby], metric), k - 1, axis=1)[:, k - 1]
-        radius = np.minimum(kth, within)
-        others = np.flatnonzero(~first & (apart <= radius.max()))
-        spot, low, high = queries[:, :, None], self.low[:, None, others], self.high[:, None, others]
-        gaps = _length(np.maximum(np.maximum(low - spot, spot - high), 0), metric)
-        first[others[(gaps <= radius[:, None]).any(0)]] = True
-        return self._points(first)
-
-    def _points(self, chosen: np.ndarray) -> np.ndarray:
-        rows = np.sort(self.members[chosen], axis=None)
-        return rows[np.concatenate(([True], rows[1:] != rows[:-1]))]
-
-
-def _compact_groups(axes: np.ndarray, size: int) -> np.ndarray:
-    """Row numbers in equal groups of at most `size`, by halving along the widest axis. A few rows come twice."""
-    n = axes.shape[1]
-    n_groups = 1 << (-(-n // size) - 1).bit_length()
-    padded = n_groups * -(-n // n_groups)
-    groups = (np.arange(padded) * n // padded)[None, :]
-    while len(groups) < n_groups:
-        values = axes[:, groups]
-        widest = values[values.var(2).argmax(0), np.arange(len(groups))]
-        halves = np.argpartition(widest, groups.shape[1] // 2, axis=1)
-        groups = np.take_along_axis(groups, halves, 1).reshape(2 * len(groups), -1)
-    return groups
+    start, size = 0, 64
+    while start < len(queries):
+        chunk = slice(start, start + size)
+        asked = np.ascontiguousarray(queries[chunk].T)
+        radius = np.fmin(tree.radius(asked), within[chunk])
+        *hits, n_compared = tree.points_within(asked, radius)
+        rows[chunk], distances[chunk] = _first_k(*hits, radius, k)
+        start, size = start + size, int(np.clip(size * _DISTANCES_PER_CHUNK // (n_compared + 1), 16, 2048))
+    return kept[rows], distances
+
+
+class _Tree:
+    """A balanced k-d tree as arrays, which a whole chunk of queries descends at once. Coordinates come axis by axis."""
+
+    def __init__(self, axes: np.ndarray, k: int, metric: str):
+        self.k, self.metric, n = k, metric, axes.shape[1]
+        n_leaves = 1 << (-(-n // (k + _SPARE_POINTS_PER_LEAF)) - 1).bit_length()
+        padded = n_leaves * -(-n // n_leaves)
+        axes = np.hstack([axes, axes[:, np.linspace(0, n - 1, padded - n, dtype=int)]])
+        members, self.splits = np.arange(padded)[None, :], []
+        while len(members) < n_leaves:
+            half = members.shape[1] // 2
+            widest = axes.take(members[:, :: max(half // 16, 1)], axis=1).var(2).argmax(0)
+            halves = np.argpartition(axes.take(members + padded * widest[:, None]), half, axis=1)
+            members = np.take_along_axis(members, halves, 1)
+            self.splits.append((widest, axes[widest, members[:, half]]))
+            members = members.reshape(-1, half)
+
+        self.members, self.leaves, self.boxes = members, axes.take(members, axis=1), []
+        low, high = self.leaves.min(2), self.leaves.max(2)
+        for _ in self.splits:
+            self.boxes.insert(0, (low, high))
+            low, high = np.minimum(low[:, ::2], low[:, 1::2]), np.maximum(high[:, ::2], high[:, 1::2])
+        # The padding that makes all leaves equally long is within no distance of anything.
+        self.leaves[:, members >= n] = np.nan
+
+    def radius(self, queries: np.ndarray) -> np.ndarray:
+        """An upper bound for each query's k-th distance, from the points of the small subtree that it lies in."""
+        n_axes, n = queries.shape
+        node, subtrees = np.zeros(n, np.intp), self.leaves.reshape(n_axes, 1, -1)
+        for axis, value in self.splits:
+            if subtrees.shape[2] < 2 * n_axes * (self.k + 6):
+                break
+            node = 2 * node + (queries[axis.take(node), np.arange(n)] >= value.take(node))
+            subtrees = subtrees.reshape(n_axes, 2 * subtrees.shape[1], -1)
+        offsets = (line.take(node, axis=0) - own[:, None] for line, own in zip(subtrees, queries))
+        return np.sort(_length(offsets, self.metric), axis=1)[:, self.k - 1]
+
+    def points_within(self, queries: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+        """Query, row number and distance of every point within a query's radius, and how many were compared."""
+        query, node = np.arange(len(radius)), np.zeros(len(radius), np.intp)
+        for low, high in self.boxes:
+            query, node = query.repeat(2), (2 * node).repeat(2)
+            node[1::2] += 1
+            spots = queries.take(query, axis=1)
+            gaps = np.minimum(np.maximum(spots, low.take(node, axis=1)), high.take(node, axis=1)) - spots
+            near = np.flatnonzero(_length(gaps, self.metric) <= radius.take(query))
+            query, node = query.take(near), node.take(near)
+        offsets = (line.take(node, axis=0) - own.take(query)[:, None] for line, own in zip(self.leaves, queries))
+        compared = _length(offsets, self.metric)
+        hits = np.flatnonzero(compared <= radius.take(query)[:, None])
+        visit = hits // compared.shape[1]
+        rows = self.members.take(hits + compared.shape[1] * (node.take(visit) - visit))
+        return query.take(visit), rows, compared.take(hits), compared.size
+
+
+def _first_k(query: np.ndarray, row: np.ndarray, distance: np.ndarray, radius: np.ndarray, k: int) -> tuple:
+    """Sort by query, distance and row: all hits by one rounded key, then only the ties in it by the exact three."""
+    rough = query + distance / (2 * radius.take(query) + 1e-300)
+    order = np.argsort(rough)
+    rough = rough.take(order)
+    same = rough[1:] == rough[:-1]
+    tied = np.flatnonzero(np.append(same, False) | np.append(False, same))
+    unsure = order[tied]
+    order[tied] = unsure[np.lexsort((row[unsure], distance[unsure], rough[tied]))]
+    counts = np.bincount(query, minlength=len(radius))[:, None]
+    places = np.where(np.arange(k) < counts, counts.cumsum(0) - counts + np.arange(k), len(order))
+    return np.append(row[order], 0)[places], np.append(distance[order], np.inf)[places]
 
 
 def _without_surplus_copies(points: np.ndarray, k: int) -> np.ndarray:
@@ -90,10 +113,6 @@ def _without_surplus_copies(points: np.ndarray, k: int) -> np.ndarray:
     return np.sort(np.concatenate([order[:k], order[k:][~surplus]]))
 
 
-def _distances(queries: np.ndarray, points: np.ndarray, metric: str) -> np.ndarray:
-    return _length((a[:, None] - b for a, b in zip(queries, points)), metric)
-
-
 def _length(offsets: Iterable[np.ndarray], metric: str) -> np.ndarray:
     """The norm of vectors that come axis by axis. Overwrites them."""
     measure = np.square if metric == "euclidean" else np.abs
@@ -103,16 +122,3 @@ def _length(offsets: Iterable[np.ndarray], metric: str) -> np.ndarray:
         measure(offset, out=offset)
         total = offset if total is None else combine(total, offset, out=total)
     return np.sqrt(total, out=total) if metric == "euclidean" else total
-
-
-def _smallest(distances: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Columns and values of the `k` least entries per line, left to right; of equal entries the leftmost."""
-    kth = np.partition(distances, k - 1, axis=1)[:, k - 1 : k]
-    chosen = distances <= kth
-    if np.count_nonzero(chosen) > k * len(distances):
-        surplus = chosen.sum(1) - k
-        lines = np.flatnonzero(surplus)
-        tied = distances[lines] == kth[lines]
-        chosen[lines] &= ~tied | (tied[:, ::-1].cumsum(1)[:, ::-1] > surplus[lines, None])
-    places = np.flatnonzero(chosen).reshape(-1, k)
-    return places - distances.shape[1] * np.arange(len(distances))[:, None], distances.ravel()[places]

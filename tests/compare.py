@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import duckdb
 import pandas as pd
 import pyarrow as pa
@@ -27,6 +29,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     pd.testing.assert_frame_equal(_ordered(actual), _ordered(expected), rtol=tolerance, atol=tolerance)
 
 
+def data_files(folder: Path) -> dict[Path, int]:
+    """The data files below `folder` with the time they were written, to tell which ones a step touched."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
+
+
 def _ordered(table: pa.Table) -> pd.DataFrame:
     """Everything but doubles as text, so that it is compared exactly and decides the order."""
     frame = table.to_pandas(integer_object_nulls=True)

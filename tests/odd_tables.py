@@ -45,6 +45,28 @@ BAD_TIMES = (
     "٠١/١٢/٢٠١٨ ١٠:٠٠",
 )
 
+HEADER = "ID,Time,U,V,T,CLCT"
+TREE = {
+    "drop1/WF1/X_train.csv": [
+        f"\ufeff{HEADER}\r",
+        "1,01/05/2018 01:00,1.5,-2,2.8e2,NaN\r",
+        "",
+        "2,01/05/2018 02:00,,,,",
+        HEADER,
+        "3,01/05/2018 03:00,1,2,3",
+        "x4,01/05/2018 04:00,1,2,3,4",
+        "5,31/04/2018 05:00,1,2,3,oops",
+        "6,01/05/2018 06:00,1,2,1e999,4",
+    ],
+    "drop1/WF1/y_train.csv": ["\ufeff0.5", "1.5\r", "\r", " 2.5", "3.5", "NaN", "-0.25"],
+    "drop1/WF 2+é/X_test.csv": [HEADER, "7,01/05/2018 01:00,1,2,3,4", "7,01/05/2018 01:00,1,2,3,4"],
+    "drop1/WF 2+é/y_test.csv": ["9"],
+    "drop1/WF1/old/X_train.csv": ["\r", ""],
+    "drop1/WF1/old/older/X_train.csv": ["8,01/05/2018 01:00,1,2,3,4"],
+    "drop1/WF1/X_TRAIN.CSV": ["9,01/05/2018 01:00,1,2,3,4"],
+    "drop1/readme.csv": ["top"],
+}
+
 
 def write_odd_tables(folder: Path) -> None:
     """Write all input tables into `folder`."""
@@ -59,7 +81,7 @@ def write_odd_tables(folder: Path) -> None:
         "stored_forecasts": _forecasts(random, history),
         "model_runs": _runs(random),
         "cv_scores": _fold_scores(random),
-        "csv_lines": [{"line_id": 1, "file_path": "drop/WF1/notes.txt", "line_text": ""}],
+        "csv_lines": _lines(),
         "embeddings": _embeddings(random),
     }
     narrow = dict.fromkeys(["k_best", "candidate", "fold", "label"], pa.int32()) | {"embedding": pa.list_(pa.float32())}
@@ -188,6 +210,11 @@ def _fold_scores(random) -> list[dict]:
     return rows + rows[::4]
 
 
+def _lines() -> list[dict]:
+    lines = [(path, text) for path, texts in TREE.items() for text in texts]
+    return [{"line_id": 3 * i, "file_path": path, "line_text": text} for i, (path, text) in enumerate(lines)]
+
+
 def _embeddings(random) -> list[dict]:
     centres = random.normal(0, 0.1, (3, 64))
     rows = [

@@ -21,6 +21,9 @@ SEED = 42
 # A set that occupies more cells has the bins of its least telling inputs merged. Two inputs never reach this.
 MAX_CELLS = 1 << 14
 
+# Targets count in whole steps of this share of their spread. Sums are then exact, and no tie hangs on their order.
+TARGET_STEP = 2.0**-22
+
 _POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)])
 
 
@@ -34,7 +37,8 @@ class Forest(Learner):
         self.cells: _Cells | None = None
 
     def measure(self, block: Block) -> Sums | _Cells:
-        bins, y = _bins(block.x, self.profile.quantiles), block.y - self.profile.y_mean
+        bins = _bins(block.x, self.profile.quantiles)
+        y = np.round((block.y - self.profile.y_mean) / (TARGET_STEP * self.profile.y_spread))
         if self.merges is None:
             return Sums(np.array([np.bincount(line, weights, N_BINS) for line in bins.T]) for weights in (None, y))
         n_trees = max(candidate["n_estimators"] for candidate in self.candidates)
@@ -59,7 +63,8 @@ class Forest(Learner):
             min_splits, stops = np.unique([rows(c["min_samples_split"]) for c in chosen], return_inverse=True)
             trees = _grow(self.cells, sizes.max(), depths.max(), max_features, min_leaf, min_splits)
             cuts = {"candidates": np.array(numbers), "sizes": sizes, "depths": depths, "stops": stops}
-            parts.append({**trees, **cuts, "edges": self.profile.quantiles, "level": np.array(self.profile.y_mean)})
+            target = np.array([self.profile.y_mean, TARGET_STEP * self.profile.y_spread])
+            parts.append({**trees, **cuts, "edges": self.profile.quantiles, "target": target})
         return parts
 
     @staticmethod
@@ -76,7 +81,8 @@ class Forest(Learner):
                 ending = (part["depths"] == depth) & (part["stops"] == stop)
                 sizes = part["sizes"][ending, None]
                 predictions[ending] = (np.arange(len(nodes)) < sizes) / sizes @ part["values"][stop].take(nodes)
-        return (part["level"] + predictions).take(cell_of_row, axis=1).T
+        level, step = part["target"]
+        return (level + step * predictions).take(cell_of_row, axis=1).T
 
 
 @dataclass(frozen=True)
@@ -135,14 +141,13 @@ def _grow(cells: _Cells, n_trees: int, depth: int, max_features: int, min_leaf:
     levels, first_node, importance = [], 0, np.zeros(n_features)
 
     while n_nodes := len(labels):
-        weight = np.bincount(node, count, n_nodes)
-        mean = np.bincount(node, target, n_nodes) / np.maximum(weight, 1)
-        values = np.where(frozen, inherited, mean)
+        weight, summed = np.bincount(node, count, n_nodes), np.bincount(node, target, n_nodes)
+        values = np.where(frozen, inherited, summed / np.maximum(weight, 1))
         gain, feature, cut = np.zeros(n_nodes), np.zeros(n_nodes, np.int8), np.zeros(n_nodes, np.uint8)
         if len(levels) < depth and len(node):
             for drawn in _draw_features(words.take(cell, axis=0), node, labels, n_features, max_features):
                 bins = cells.bins.take(cell * n_features + drawn.take(node))
-                nodes, gains, cuts = _best_cuts(node, bins, count, target, weight, mean, min_leaf)
+                nodes, gains, cuts = _best_cuts(node, bins, count, target, weight, summed, min_leaf)
                 better = gains > gain[nodes] * (1 + 1e-9)
                 nodes = nodes[better]
                 gain[nodes], feature[nodes], cut[nodes] = gains[better], drawn[nodes], cuts[better]
@@ -177,7 +182,7 @@ def _draw_features(words: np.ndarray, node: np.ndarray, labels: np.ndarray, n_fe
     return np.argsort(lots, axis=1)[:, :n].T.copy()
 
 
-def _best_cuts(node, bins, count, target, weight, mean, min_leaf: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _best_cuts(node, bins, count, target, weight, summed, min_leaf: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The nodes that have rows, the most squared error that a cut removes from each, and that cut's last left bin."""
     slots = node * N_BINS + bins
     if len(weight) * N_BINS <= 4 * len(slots):
@@ -194,9 +199,9 @@ def _best_cuts(node, bins, count, target, weight, mean, min_leaf: int) -> tuple[
     owner = slots // N_BINS
     left = running_count - (weight.cumsum() - weight).take(owner)
     right = weight.take(owner) - left
-    excess = running_target - ((weight * mean).cumsum() - weight * mean).take(owner) - left * mean.take(owner)
-    allowed = (np.minimum(left, right) >= min_leaf) & (np.abs(excess) > 1e-12 * np.abs(target).sum())
-    gains = allowed * excess**2 * (left + right) / np.maximum(left * right, 1)
+    left_target = running_target - (summed.cumsum() - summed).take(owner)
+    excess = left_target - left * (summed / np.maximum(weight, 1)).take(owner)
+    gains = (np.minimum(left, right) >= min_leaf) * excess**2 * (left + right) / np.maximum(left * right, 1)
     starts = _run_starts(owner)
     best = np.maximum.reduceat(gains, starts)
     winners = np.flatnonzero(gains >= (best * (1 - 1e-9)).repeat(np.diff(starts, append=len(gains))))

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.operators.frames import derive
-from windrow.runtime import materialise, ship_package
+from windrow.runtime import block_rows, ship_package
 
 MAX_CLASSES = 10_000
+GRADIENTS_PER_TASK = 128
 
 
 @dataclass(frozen=True)
@@ -29,23 +31,35 @@ class OneVsRest:
     def fit(cls, train: DataFrame, n_features: int, n_steps: int = 100, rate: float = 1.0) -> OneVsRest:
         """Fit on rows with a `label` and an array `x`. Each step is one pass that serves all classes.
 
-        The rows are stored once as packed matrices, and only the summed gradient comes back from a pass.
+        The rows are cached as packed matrices, and only the summed gradient comes back from a pass.
         """
         ship_package(train.sparkSession)
         classes = train.groupBy("label").count().orderBy("label").take(MAX_CLASSES + 1)
         if len(classes) > MAX_CLASSES:
             raise ValueError(f"more than {MAX_CLASSES} different labels; is the column a class at all?")
         labels, n_rows = [row["label"] for row in classes], sum(row["count"] for row in classes)
-        weights = np.zeros((len(labels), n_features + 1))
+        start = np.zeros((len(labels), n_features + 1))
         if not labels:
-            return cls(labels, weights)
-        packed = materialise(train.select("label", "x").mapInArrow(_pack, "rows binary")).persist()
-        try:
+            return cls(labels, start)
+
+        def descend(gradient_at: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+            weights = start
             for _ in range(n_steps):
-                weights = weights - rate * _summed_gradient(packed, np.array(labels), weights) / n_rows
+                weights = weights - rate * gradient_at(weights) / n_rows
+            return weights
+
+        def within_task(packed: list[Row]) -> np.ndarray:
+            return descend(lambda weights: sum(_gradient(labels, weights, row) for row in packed))
+
+        matrices = train.select("label", "x").mapInArrow(_pack, "matrix binary").rdd
+        if n_rows <= block_rows(train.sparkSession):
+            return cls(labels, matrices.coalesce(1, shuffle=True).glom().map(within_task).collect()[0])
+        depth = 1 + int(math.log(matrices.getNumPartitions(), GRADIENTS_PER_TASK))
+        matrices.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return cls(labels, descend(lambda w: matrices.map(partial(_gradient, labels, w)).treeReduce(np.add, depth)))
         finally:
-            packed.unpersist()
-        return cls(labels, weights)
+            matrices.unpersist()
 
     def classify(self, rows: DataFrame) -> DataFrame:
         """Add the `predicted` label, the lowest on ties, and its own `probability`. Without classes, no row is left."""
@@ -73,21 +87,12 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         x = batch["x"].flatten().to_numpy().reshape(batch.num_rows, -1)
         rows = np.column_stack([batch["label"].to_numpy(), np.ones(batch.num_rows), x])
-        yield pa.record_batch({"rows": [rows.tobytes()]})
-
+        yield pa.record_batch({"matrix": [rows.tobytes()]})
 
-def _summed_gradient(packed: DataFrame, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    def partition_gradient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gradient = np.zeros_like(weights)
-        for batch in batches:
-            for item in batch["rows"]:
-                rows = np.frombuffer(item.as_buffer()).reshape(-1, weights.shape[1] + 1)
-                gradient += (_sigmoid(rows[:, 1:] @ weights.T) - (rows[:, :1] == labels)).T @ rows[:, 1:]
-        yield pa.record_batch({"gradient": [gradient.ravel()]})
 
-    gradients = packed.mapInArrow(partition_gradient, "gradient array<double>")
-    summed = gradients.select(Summarizer.sum(array_to_vector("gradient"))).collect()[0][0]
-    return summed.toArray().reshape(weights.shape)
+def _gradient(labels: list[int], weights: np.ndarray, packed: Row) -> np.ndarray:
+    rows = np.frombuffer(packed.matrix).reshape(-1, weights.shape[1] + 1)
+    return (_sigmoid(rows[:, 1:] @ weights.T) - (rows[:, :1] == labels)).T @ rows[:, 1:]
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

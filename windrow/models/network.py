@@ -66,7 +66,7 @@ class Network(Learner):
                 "candidates": np.array(numbers),
                 "widths": np.array(widths),
                 "weights": np.array([snapshots[self.candidates[i]["epochs"]] for i in numbers], np.float32),
-                "target": np.array([self.profile.y_mean, self.profile.y_spread]),
+                "target": np.array([self.profile.y_mean, np.sqrt(self.profile.y_scatter / self.profile.n)]),
             }
             for ((widths, _), numbers), snapshots in zip(self.groups.items(), self.snapshots)
         ]

@@ -148,16 +148,15 @@ class _ForwardSearch:
     def _backward_path(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Coefficients and squared errors with 1 to `size` terms, dropping the least useful term each time."""
         gram, target = self._gram()
-        coefficients, errors = np.zeros((size, len(gram))), np.zeros(size)
-        kept = list(range(size))
+        coefficients, kept = np.zeros((size, len(gram))), list(range(size))
         while kept:
             inverse = np.linalg.inv(gram[np.ix_(kept, kept)])
             solution = inverse @ target[kept]
             coefficients[len(kept) - 1, kept] = solution
-            errors[len(kept) - 1] = max(self.scatter - solution @ target[kept], 0)
             harm = solution**2 / inverse.diagonal()
             kept.pop(1 + int(harm[1:].argmin()) if len(kept) > 1 else 0)
-        return coefficients, errors
+        explained = ((2 * target - coefficients @ self.products[:, 1:, -1]) * coefficients).sum(1)
+        return coefficients, np.maximum(self.scatter - explained, 0)
 
 
 def _terms(x: np.ndarray, knots: np.ndarray, sides: np.ndarray) -> np.ndarray:

@@ -14,13 +14,16 @@ from itertools import combinations_with_replacement, permutations
 import numpy as np
 
 from windrow.models.learner import Block, Candidate, Learner, Part, Profile, Sums, total
+from windrow.operators.hashing import scramble
 
 POLYNOMIAL_DEGREE = 3
 LANDMARKS_PER_FEATURE = 16
+LANDMARK_POOL = 2048
 
 # The loss has kinks. They are smoothed over a width that shrinks between these shares of the target's spread.
 FIRST_WIDTH, LAST_WIDTH = 0.3, 1e-5
 WIDTH_DECAY = 0.65
+ALIKE_TUBES = 0.02
 
 # Any multiple below 2 of a reweighted step still descends, and a long one converges in about half the passes.
 STRIDE = 1.8
@@ -37,16 +40,16 @@ class SupportVectors(Learner):
         if all(kernel != "rbf" for kernel, _ in self.groups):
             self._begin(np.zeros((0, profile.n_features)))
 
-    def measure(self, block: Block) -> Sums | _Landmarks:
+    def measure(self, block: Block) -> Sums | _LandmarkPool:
         if not self.solvers:
-            return _Landmarks.among(block.x)
+            return _LandmarkPool.of(scramble(block.ids), block.x)
         width = self.profile.y_spread * max(FIRST_WIDTH * WIDTH_DECAY ** (self.step - 1), LAST_WIDTH)
         width = width if self.step else self.profile.y_spread
-        return Sums(total(solver.measure(rows, width) for rows in block.chunks(512)) for solver in self._unsettled())
+        return Sums(total(solver.measure(rows, width) for rows in block.chunks(1024)) for solver in self._unsettled())
 
-    def update(self, totals: Sums | _Landmarks) -> None:
+    def update(self, totals: Sums | _LandmarkPool) -> None:
         if not self.solvers:
-            self._begin(totals.points)
+            self._begin(totals.landmarks())
             return
         self.step += 1
         for solver, sums in zip(self._unsettled(), totals):
@@ -88,6 +91,9 @@ class _Solver:
         self.mapping, self.cost, self.epsilon = mapping, problems[:, :1], problems[:, 1:]
         self.weights = np.zeros((len(problems), len(_features(mapping, profile.low[None]))))
         self.weights[:, -1] = profile.y_mean
+        # Tubes of nearly the same width give nearly the same residuals, so one bound on the curvature serves them all.
+        alike = np.column_stack([self.cost, np.round(self.epsilon / (ALIKE_TUBES * profile.y_spread))])
+        self.first_alike = np.unique(alike, axis=0, return_index=True)[1]
         self.tolerance = min(candidate["tolerance"] for candidate in candidates)
         self.max_steps = max(candidate["max_steps"] for candidate in candidates)
         self.objective, self.settled = np.inf, False
@@ -100,43 +106,45 @@ class _Solver:
         upper_weight, lower_weight = 0.5 / np.maximum(np.abs(upper), width), 0.5 / np.maximum(np.abs(lower), width)
         # Single precision is enough for the curvature: it steers the steps, but only the pull decides where they end.
         rough = features.astype(np.float32)
-        weighted = (upper_weight + lower_weight).astype(np.float32)[:, None] * rough
-        curvature = weighted.reshape(-1, len(rows.y)) @ rough.T
+        alike = np.split((upper_weight + lower_weight).astype(np.float32), self.first_alike[1:])
+        curvature = np.array([(weights.max(0) * rough) @ rough.T for weights in alike], np.float64)
         pull = (upper_weight * upper + lower_weight * lower) @ features.T
-        return Sums([curvature.astype(np.float64), pull, np.maximum(np.maximum(upper, -lower), 0).sum(1)])
+        return Sums([curvature, pull, np.maximum(np.maximum(upper, -lower), 0).sum(1)])
 
     def update(self, curvature: np.ndarray, pull: np.ndarray, loss: np.ndarray, step: int) -> None:
-        n_problems, size = self.weights.shape
+        size = self.weights.shape[1]
         ridge = np.arange(size) < size - 1
         objective = self.weights**2 @ ridge / 2 + self.cost[:, 0] * loss
         self.settled = step >= self.max_steps or (np.abs(self.objective - objective) <= self.tolerance * objective).all()
         self.objective, stride = objective, 1.0 if self.settled or step == 1 else STRIDE
-        system = self.cost[:, :, None] * curvature.reshape(n_problems, size, size)
-        system = system * (1 + 1e-5 * np.eye(size)) + np.diag(ridge)
-        descent = self.cost * pull - ridge * self.weights
-        self.weights += stride * np.linalg.solve(system, descent[:, :, None])[:, :, 0]
+        systems = self.cost[self.first_alike, :, None] * curvature * (1 + 1e-5 * np.eye(size)) + np.diag(ridge)
+        descents = np.split(self.cost * pull - ridge * self.weights, self.first_alike[1:])
+        self.weights += stride * np.vstack([np.linalg.solve(a, b.T).T for a, b in zip(systems, descents)])
 
 
 @dataclass(frozen=True)
-class _Landmarks:
-    """Rows that cover the inputs evenly: each is the one farthest from those before. Covers of blocks merge."""
+class _LandmarkPool:
+    """The rows with the lowest hashed ids. They only place the landmarks; the fit itself uses every row."""
 
+    lots: np.ndarray
     points: np.ndarray
 
     @classmethod
-    def among(cls, x: np.ndarray) -> _Landmarks:
-        axes = np.ascontiguousarray(x.T)
-        chosen = [int(((x - x.mean(0)) ** 2).sum(1).argmin())]
-        gaps = np.full(len(x), np.inf)
-        while len(chosen) < LANDMARKS_PER_FEATURE * len(axes):
-            gaps = np.minimum(gaps, ((axes - axes[:, chosen[-1:]]) ** 2).sum(0))
-            if gaps.max() == 0:
-                break
-            chosen.append(int(gaps.argmax()))
-        return cls(x[chosen])
-
-    def __add__(self, other: _Landmarks) -> _Landmarks:
-        return self.among(np.vstack([self.points, other.points]))
+    def of(cls, lots: np.ndarray, points: np.ndarray) -> _LandmarkPool:
+        drawn = np.argsort(lots)[:LANDMARK_POOL]
+        return cls(lots[drawn], points[drawn])
+
+    def __add__(self, other: _LandmarkPool) -> _LandmarkPool:
+        return self.of(np.concatenate([self.lots, other.lots]), np.vstack([self.points, other.points]))
+
+    def landmarks(self) -> np.ndarray:
+        """Cover the pool with points that each lie farthest from those before, then move each to its cluster's mean."""
+        x = self.points
+        gaps, cluster = np.full(len(x), np.inf), np.zeros(len(x), int)
+        for number in range(LANDMARKS_PER_FEATURE * x.shape[1]):
+            distances = ((x - x[gaps.argmax()]) ** 2).sum(1)
+            cluster[distances < gaps], gaps = number, np.minimum(gaps, distances)
+        return np.array([x[cluster == number].mean(0) for number in np.unique(cluster)])
 
 
 def _features(mapping: Part, x: np.ndarray) -> np.ndarray:

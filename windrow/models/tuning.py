@@ -48,6 +48,8 @@ def score_grid(examples: DataFrame, keys: Sequence[str], alg: str, grid: Grid) -
 
     def score_model(_key: dict, model: list[Part], rows: pa.Table) -> Iterator[Columns]:
         if rows.num_rows:
+            # Similar rows in one chunk let a forest look each of its cells up once.
+            rows = rows.take(np.argsort(matrix(rows)[:, 0]))
             x, numbers = matrix(rows), np.arange(len(spelled))
             yield from _error_sums(rows, lambda part: predict_all(algorithm.learner, model, x[part]), numbers, spelled)
 

@@ -29,14 +29,10 @@ def best_runs(runs: DataFrame) -> DataFrame:
     distinct = _scored_runs(runs).select(*contest, "alg", "cape", "run_id", "feature_set", "k_best").distinct()
     best = "min(struct(cape, run_id, alg, feature_set, k_best))"
     per_alg = summarise(distinct, [*contest, "alg"], n_runs="count(*)", best=best)
-    podium = summarise(per_alg, contest, n_runs="sum(n_runs)", top="array_sort(collect_list(best))")
-    return podium.selectExpr(
-        *contest,
-        "n_runs",
-        *(f"top[0].{name} AS {name}" for name in ("run_id", "alg", "feature_set", "k_best", "cape")),
-        "get(top, 1).alg AS rival_alg",
-        "get(top, 1).cape AS rival_cape",
-    )
+    ranked = derive(per_alg, rival=f"lead(best) {over(contest, 'best')}")
+    podium = summarise(ranked, contest, n_runs="sum(n_runs)", winner="min(best)", rival="min(rival)")
+    winner = (f"winner.{name}" for name in ("run_id", "alg", "feature_set", "k_best", "cape"))
+    return podium.selectExpr(*contest, "n_runs", *winner, "rival.alg AS rival_alg", "rival.cape AS rival_cape")
 
 
 def compare_setups(runs: DataFrame) -> DataFrame:

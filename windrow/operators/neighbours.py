@@ -36,10 +36,14 @@ class Neighbours(NamedTuple):
 
 Finish = Callable[[dict, pa.Table, Neighbours], Iterable[Columns]]
 
+# An unsettled query keeps its own cell, its k-th distance there, how far it must look, and the neighbours so far.
+_OPEN_QUERY = {"_home": "bigint", "_radius": "double", "_reach": "double"}
 _LISTS = {"_ids": "array<bigint>", "_distances": "array<double>", "_values": "array<double>"}
 
 
-def neighbour_join(rows: DataFrame, keys: Sequence[str], finish: Finish, schema: str, reach: float = 1.0) -> DataFrame:
+def neighbour_join(
+    rows: DataFrame, keys: Sequence[str], finish: Finish, schema: str, n_exact: int | None = None
+) -> DataFrame:
     """Find, for every row with `is_scored`, the nearest rows with `is_train` in its group; ties go to the lower id.
 
     Args:
@@ -48,8 +52,8 @@ def neighbour_join(rows: DataFrame, keys: Sequence[str], finish: Finish, schema:
         finish: turns some query rows and their `Neighbours` into output rows, in the task that completes them.
             Long neighbour lists thus shrink to predictions or error sums before they leave Python.
         schema: the columns that `finish` gives. The result has `keys` and these.
-        reach: below 1, other cells are visited only within that share of the k-th distance. Each distance found
-            is then at most 1 / `reach` times the true one.
+        n_exact: makes the search approximate. Other cells are visited only if they can change the first `n_exact`
+            neighbours, so these are still exact and the later ones nearly always are.
     """
 
     def search_group(key: dict, block: pa.Table) -> Iterator[Columns]:
@@ -60,11 +64,11 @@ def neighbour_join(rows: DataFrame, keys: Sequence[str], finish: Finish, schema:
     answers = map_blocks(groups.small, keys, search_group, schema, waves=2)
     if groups.large is None:
         return answers
-    search = _CellSearch(groups.large.drop("block"), keys, groups.most_blocks, reach)
-    return answers.unionByName(search.run(finish, schema))
+    search = _CellSearch(groups.large.drop("block"), keys, groups.most_blocks)
+    return answers.unionByName(search.run(finish, schema, n_exact))
 
 
-def list_neighbours(rows: DataFrame, keys: Sequence[str], k: int, reach: float = 1.0) -> DataFrame:
+def list_neighbours(rows: DataFrame, keys: Sequence[str], k: int, n_exact: int | None = None) -> DataFrame:
     """The `k` nearest train rows of every test row by Euclidean distance, one row per `id` and `rank`."""
 
     def one_row_each(_key: dict, queries: pa.Table, found: Neighbours) -> Iterator[Columns]:
@@ -81,7 +85,7 @@ def list_neighbours(rows: DataFrame, keys: Sequence[str], k: int, reach: float =
         *keys, f"{k} AS n_neighbors", "'euclidean' AS metric", "id", "x", "y", "is_train", "NOT is_train AS is_scored"
     )
     schema = "id bigint, rank int, neighbour_id bigint, distance double, neighbour_y double"
-    found = neighbour_join(asked, [*keys, "n_neighbors", "metric"], one_row_each, schema, reach)
+    found = neighbour_join(asked, [*keys, "n_neighbors", "metric"], one_row_each, schema, n_exact)
     return found.drop("n_neighbors", "metric")
 
 
@@ -97,8 +101,8 @@ def _search(key: dict, block: pa.Table) -> Iterator[tuple[pa.Table, Neighbours]]
 class _CellSearch:
     """The search in groups that are larger than one block."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], most_blocks: int, reach: float):
-        self.keys, self.cell_keys, self.reach = list(keys), [*keys, "_cell"], reach
+    def __init__(self, rows: DataFrame, keys: Sequence[str], most_blocks: int):
+        self.keys, self.cell_keys = list(keys), [*keys, "_cell"]
         self.carried = [name for name in rows.columns if name not in keys]
         self.n_levels = math.ceil(math.log(most_blocks, FAN_OUT))
         most_neighbours = rows.selectExpr("max(n_neighbors)").first()[0]
@@ -112,20 +116,20 @@ class _CellSearch:
         placed = materialise(placed)
         self.points, self.queries = placed.where("is_train"), placed.where("is_scored")
 
-    def run(self, finish: Finish, schema: str) -> DataFrame:
+    def run(self, finish: Finish, schema: str, n_exact: int | None) -> DataFrame:
         """Search the queries' own cells, then the other cells in reach, and merge the lists of open queries."""
-        carried, reach = self.carried, self.reach
-        answer = StructType.fromDDL(schema).fieldNames()
-        lists = "_home bigint, _radius double, " + ", ".join(f"{name} {kind}" for name, kind in _LISTS.items())
+        carried, answer = self.carried, StructType.fromDDL(schema).fieldNames()
+        lists = ", ".join(f"{name} {kind}" for name, kind in (_OPEN_QUERY | _LISTS).items())
 
         def at_home(key: dict, block: pa.Table) -> Iterator[Columns]:
             for queries, found in _search(key, block):
                 full = found.ids.shape[1] == key["n_neighbors"]
-                radius = found.distances[:, -1] if full else np.full(queries.num_rows, np.inf)
-                settled = reach * radius < vector(queries, "_margin")
+                bounds = found.distances if full else np.full_like(found.distances, np.inf)
+                radius, reach = bounds[:, -1], bounds[:, :n_exact][:, -1]
+                settled = reach < vector(queries, "_margin")
                 if settled.any():
                     yield from finish(key, queries.filter(settled), Neighbours(*(m[settled] for m in found)))
-                home = {"_home": np.full(len(radius), key["_cell"]), "_radius": radius}
+                home = {"_home": np.full(len(radius), key["_cell"]), "_radius": radius, "_reach": reach}
                 queries = pa.table({**{name: queries[name] for name in carried}, **home})
                 yield _as_lists(queries, found, np.broadcast_to(~settled[:, None], found.ids.shape))
 
@@ -139,7 +143,7 @@ class _CellSearch:
         block_keys = [*self.cell_keys, "block"]
         both = f"{schema}, {fields_of(self.queries, (name for name in carried if name not in answer))}, {lists}"
         first = materialise(map_blocks(self._meet(self.queries), block_keys, at_home, both, waves=4))
-        still_open = first.where("_home IS NOT NULL").select(*self.keys, *carried, "_home", "_radius", *_LISTS)
+        still_open = first.where("_home IS NOT NULL").select(*self.keys, *carried, *_OPEN_QUERY, *_LISTS)
         visits = materialise(self._visits(still_open.drop(*_LISTS)))
         second = map_blocks(self._meet(visits), block_keys, abroad, f"{fields_of(visits, carried)}, {lists}", waves=4)
         partial = still_open.unionByName(second.drop("_cell", "block"))
@@ -199,7 +203,7 @@ class _CellSearch:
             boxes = summarise(sides, self.cell_keys, sides="array_sort(collect_list(struct(axis, low, high)))")
             children = derive(boxes, child="_cell", _cell=f"_cell DIV {FAN_OUT}")
             families = summarise(children, self.cell_keys, _boxes="collect_list(struct(child, sides))")
-            near = f"explode(filter(_boxes, box -> {distance} <= {self.reach}D * _radius).child)"
+            near = f"explode(filter(_boxes, box -> {distance} <= _reach).child)"
             visits = attach(visits, families, self.cell_keys).selectExpr(*queries.columns, f"{near} AS _cell")
         return visits.where("_cell != _home")
 

@@ -28,7 +28,7 @@ _shipping = threading.Lock()
 
 def block_rows(spark: SparkSession) -> int:
     """About how many rows of one group a Python task may hold; larger groups are cut into blocks."""
-    return int(spark.conf.get(BLOCK_ROWS, "50000"))
+    return int(spark.conf.get(BLOCK_ROWS, "100000"))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -57,12 +57,14 @@ def shared_path(spark: SparkSession, label: str) -> str:
 
 
 def write_scratch(rows: DataFrame) -> str:
-    """Write `rows` as a new Parquet table in the shared folder and return its path."""
+    """Write `rows` as a new Parquet table in the shared folder and return its path. It goes when the application ends."""
     path = shared_path(rows.sparkSession, "scratch")
     owned = _scratch_tables.get()
     if owned is not None:
         owned.append(path)
     rows.write.options(**files.PARQUET_OPTIONS).parquet(path)
+    file_system, location = files.locate(rows.sparkSession, path)
+    file_system.deleteOnExit(location)
     return path
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from windrow.functions.times import TIME_FORMAT
 
@@ -22,6 +22,11 @@ CSV_OPTIONS = {
 OWN_CSV_OPTIONS = {**CSV_OPTIONS, "lineSep": "\n", "multiLine": "true", "mode": "FAILFAST"}
 
 
+def with_empty_names(rows: DataFrame) -> DataFrame:
+    """Restore the farm name '', which CSV can't tell from null. No farm is ever null."""
+    return rows.fillna({"wf": ""}) if "wf" in rows.columns else rows
+
+
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system of `path`, and the path in it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

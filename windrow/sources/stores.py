@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from windrow.operators.frames import derive, first_rows
-from windrow.runtime import task_count
+from windrow.runtime import materialise, task_count
 from windrow.sources import files
 
 ROWS_PER_FILE = 5_000_000
@@ -72,9 +72,8 @@ class FarmTable:
             return no_rows(self.spark, self.schema)
         schema = self.schema if farm is not None else f"{self.schema}, farm string"
         reader = self.spark.read.format(self.format).schema(schema).options(**self._options())
-        # CSV reads an empty name as null.
-        names = ("coalesce(wf, '') AS wf" if name == "wf" and self.format == "csv" else name for name in _names(self.schema))
-        return reader.load(folder).selectExpr(*names)
+        rows = reader.load(folder).selectExpr(*_names(self.schema))
+        return files.with_empty_names(rows) if self.format == "csv" else rows
 
     def _writer(self, rows: DataFrame, folders: Sequence[str], expand: Expand | None = None) -> DataFrameWriter:
         """Range partitioning keeps a small farm in one file and spreads a large one over many tasks."""
@@ -127,6 +126,12 @@ class AppendLog:
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(f"{self.path}/load={load}")
 
+    def upsert(self, rows: DataFrame, keys: Sequence[str], load: int | None = None) -> None:
+        """Append those of `rows` whose key is new or whose values differ from the key's `latest` ones."""
+        rows = materialise(rows.selectExpr(*_names(self.schema)))
+        held = first_rows(self._with_load().join(rows, list(keys), "left_semi"), keys, ["load DESC"])
+        self.append(rows.subtract(held.selectExpr(*rows.columns)), load)
+
     def read(self) -> DataFrame:
         """The rows of all finished loads."""
         return self._with_load().drop("load")

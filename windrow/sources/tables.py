@@ -59,7 +59,7 @@ def read_csv(spark: SparkSession, path: str, schema: str, multiline: bool = Fals
     check_columns([standard_name(name) for name in header], declared.fieldNames(), path)
     as_spelt = StructType([StructField(name, field.dataType) for name, field in zip(header, declared)])
     rows = spark.read.schema(as_spelt).options(enforceSchema=False, mode="FAILFAST", **options).csv(path)
-    return rows.toDF(*declared.fieldNames())
+    return files.with_empty_names(rows.toDF(*declared.fieldNames()))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

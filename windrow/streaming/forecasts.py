@@ -69,7 +69,7 @@ class SubmissionAppend(StreamJob):
 
     def result(self) -> DataFrame:
         reader = self.spark.read.schema("batch_id bigint, id bigint, wf string, production double")
-        return reader.options(**files.OWN_CSV_OPTIONS).csv(f"{self.folder}/submission").fillna({"wf": ""})
+        return files.with_empty_names(reader.options(**files.OWN_CSV_OPTIONS).csv(f"{self.folder}/submission"))
 
     def quarantined(self) -> DataFrame:
         """The rows that came without a usable prediction."""

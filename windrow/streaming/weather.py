@@ -87,7 +87,7 @@ class BlendedWeather(_WeatherJob):
             )
             between = f"(since IS NULL OR {place} >= since) AND (until IS NULL OR {place} <= until)"
             affected = attach(history, anchors, ["wf"]).where(between).drop("since", "until")
-            self.blended.append(blend_models(fill_model_gaps(affected, ["wf"])), batch_id)
+            self.blended.upsert(blend_models(fill_model_gaps(affected, ["wf"])), ["id"], batch_id)
 
 
 class DailyCoverage(StreamJob):

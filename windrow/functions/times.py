@@ -17,6 +17,11 @@ def parse_time(text: str) -> str:
     return f"CASE WHEN {text} RLIKE r'{TIME_PATTERN}' THEN try_cast({iso} AS TIMESTAMP_NTZ) END"
 
 
+def format_time(time: str) -> str:
+    """A time as dd/MM/yyyy HH:mm. Unlike `date_format`, this never passes through the session's zone."""
+    return f"to_csv(struct({time}), map('timestampNTZFormat', '{TIME_FORMAT}'))"
+
+
 def time_literal(moment: datetime) -> str:
     """A constant that Spark can push down to the scan."""
     return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"

@@ -32,6 +32,7 @@ _CURVE = {
     "train_std": "stddev_pop(IF(is_train, rmse, NULL))",
     "test_rmse": "avg(IF(is_train, NULL, rmse))",
     "test_std": "stddev_pop(IF(is_train, NULL, rmse))",
+    "fit_seconds": "avg(fit_seconds)",
 }
 
 

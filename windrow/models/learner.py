@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import io
 import operator
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -101,6 +102,7 @@ class Learner(ABC):
         self.candidates = candidates
         self.profile = profile
         self.done = False
+        self.started = time.time()
 
     @abstractmethod
     def measure(self, block: Block):
@@ -127,8 +129,10 @@ class Learner(ABC):
         return groups
 
     def model(self) -> list[Part]:
-        """The parts, each with the range of inputs that it was fitted on."""
-        return [{**part, "low": self.profile.low, "high": self.profile.high} for part in self.parts()]
+        """The parts, each with the range of inputs that it was fitted on and the `seconds` that the whole fit took."""
+        parts = self.parts()
+        common = {"low": self.profile.low, "high": self.profile.high, "seconds": np.array(time.time() - self.started)}
+        return [part | common for part in parts]
 
 
 def predict_all(learner: type[Learner], model: list[Part], x: np.ndarray) -> np.ndarray:

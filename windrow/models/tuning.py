@@ -27,7 +27,7 @@ from windrow.operators.splits import N_FOLDS, expanding_folds
 
 _ROWS_PER_CHUNK = 2048
 _ERROR_SUMS = """candidate int, candidate_params string, is_train boolean, n bigint, squared double, absolute double,
-    energy double, absolute_energy double, scatter double, least double, most double"""
+    energy double, absolute_energy double, scatter double, least double, most double, seconds double"""
 
 
 def score_grid(examples: DataFrame, keys: Sequence[str], alg: str, grid: Grid) -> DataFrame:
@@ -35,7 +35,8 @@ def score_grid(examples: DataFrame, keys: Sequence[str], alg: str, grid: Grid) -
 
     Predictions become error sums in the task that makes them, so candidates multiply no rows. Hyper-parameters
     outside the grid come from the key `params`, if there is one. Examples whose `y` is transformed also need
-    `target` and `production`. The result has a row per set, `candidate` and `is_train`, with `n_rows` and the metrics.
+    `target` and `production`. The result has a row per set, `candidate` and `is_train`, with `n_rows`, the metrics
+    and `fit_seconds`, which is the time for the set's whole grid.
     """
     algorithm, spelled = ALGORITHMS[alg], np.array(spell_grid(grid), dtype=object)
     most_neighbours = max(grid.get("n_neighbors", [0]))
@@ -51,7 +52,8 @@ def score_grid(examples: DataFrame, keys: Sequence[str], alg: str, grid: Grid) -
             # Similar rows in one chunk let a forest look each of its cells up once.
             rows = rows.take(np.argsort(matrix(rows)[:, 0]))
             x, numbers = matrix(rows), np.arange(len(spelled))
-            yield from _error_sums(rows, lambda part: predict_all(algorithm.learner, model, x[part]), numbers, spelled)
+            for sums in _error_sums(rows, lambda part: predict_all(algorithm.learner, model, x[part]), numbers, spelled):
+                yield sums | {"seconds": model[0]["seconds"].repeat(len(numbers))}
 
     def score_neighbours(key: dict, queries: pa.Table, found: Neighbours) -> Iterator[Columns]:
         chosen = {number: c for number, c in enumerate(candidates_for(key)) if c["metric"] == key["metric"]}
@@ -82,7 +84,8 @@ def score_grid(examples: DataFrame, keys: Sequence[str], alg: str, grid: Grid) -
         "r2": f"IF(min(least) < max(most), 1 - try_divide(sum(squared), {scatter}), NULL)",
         "cape": cape("sum(absolute)", "sum(energy)", "sum(absolute_energy)"),
     }
-    scores = summarise(sums, [*keys, "candidate", "candidate_params", "is_train"], n_rows="sum(n)", **metrics)
+    names = [*keys, "candidate", "candidate_params", "is_train"]
+    scores = summarise(sums, names, n_rows="sum(n)", **metrics, fit_seconds="coalesce(max(seconds), 0D)")
     return derive(scores, **{name: finite(name) for name in metrics})
 
 

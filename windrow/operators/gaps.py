@@ -34,9 +34,9 @@ def with_known_neighbours(numbered: DataFrame, keys: Sequence[str], columns: Seq
             beyond[result] = f"{shift}({result}) IGNORE NULLS {over(keys, '_stretch')}"
             nearest[result] = f"coalesce({shift}({known[name]}) IGNORE NULLS {over(stretch_keys, 'row_no')}, {result})"
 
-    carried = derive(summarise(rows, stretch_keys, **ends), **beyond)
+    carried = derive(summarise(rows.where(f"n_rows > {length}"), stretch_keys, **ends), **beyond)
     stretches = rows.repartition(task_count(rows.sparkSession), *stretch_keys)
-    return derive(stretches.join(carried, stretch_keys), **nearest).drop("_stretch")
+    return derive(stretches.join(carried, stretch_keys, "left"), **nearest).drop("_stretch")
 
 
 def estimate(column: str, method: str) -> str:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 
 from windrow.functions.statistics import correlation, varies
 from windrow.functions.wind import wind_speed
-from windrow.operators.frames import derive, fan_out, summarise
+from windrow.operators.frames import derive, summarise
 from windrow.operators.lookup import Lookup
 from windrow.operators.ordering import quantile, running_totals
 from windrow.runtime import concurrently, materialise
@@ -89,33 +90,31 @@ def correlations(observations: DataFrame, keys: Sequence[str], columns: Sequence
     A value's rank depends on the partner column, whose nulls decide which rows count. One table of distinct
     values holds the ranks for all partners, so the rows are joined once per column instead of twice per pair.
     """
-    columns = sorted(columns)
-    cells = fan_out(observations, [*keys, *columns], [{"name": f"'{name}'", "value": name} for name in columns])
-    counts = summarise(
-        cells.where("value IS NOT NULL"), [*keys, "name", "value"], **{f"n_{c}": f"count({c})" for c in columns}
-    )
-    ranks = materialise(running_totals(counts, [*keys, "name"], ["value"], [f"n_{c}" for c in columns]))
+    cells = observations.selectExpr(*keys, *columns, f"posexplode(array({', '.join(columns)})) AS (position, value)")
+    partners = {f"n_{name}": f"count({name})" for name in columns}
+    counts = summarise(cells.where("value IS NOT NULL"), [*keys, "position", "value"], **partners)
+    ranks = materialise(running_totals(counts, [*keys, "position"], ["value"], list(partners)))
 
     def ranks_of(name: str) -> Lookup:
-        mean_ranks = (f"n_{c}_before + (n_{c} + 1) / 2 AS {name}_rank_with_{c}" for c in columns if c != name)
-        return Lookup(ranks.where(f"name = '{name}'").selectExpr(*keys, "value AS _key", *mean_ranks), [*keys, "_key"])
+        """Mean ranks, measured from the middle rank so that they average 0."""
+        centred = (f"n_{c}_before + (n_{c} - n_{c}_total) / 2 AS {name}_rank_with_{c}" for c in columns if c != name)
+        own = ranks.where(f"position = {columns.index(name)}")
+        return Lookup(own.selectExpr(*keys, "value AS _key", *centred), [*keys, "_key"])
 
-    lookups = concurrently(ranks.sparkSession, *(lambda name=name: ranks_of(name) for name in columns))
     ranked = observations
-    for name, lookup in zip(columns, lookups):
+    for name, lookup in zip(columns, concurrently(ranks.sparkSession, *(partial(ranks_of, c) for c in columns))):
         ranked = lookup.attach(derive(ranked, _key=f"coalesce({name}, double('Infinity'))"), "left")
-    pairs = [
-        {"var_a": f"'{a}'", "var_b": f"'{b}'", "a": a, "b": b}
-        | {"rank_a": f"{a}_rank_with_{b}", "rank_b": f"{b}_rank_with_{a}"}
-        for a, b in combinations(columns, 2)
-    ]
-    return summarise(
-        fan_out(ranked, keys, pairs).where("a IS NOT NULL AND b IS NOT NULL"),
-        [*keys, "var_a", "var_b"],
-        n_pairs="count(*)",
-        pearson=correlation("a", "b"),
-        spearman=correlation("rank_a", "rank_b"),
-    )
+
+    def pair(a: str, b: str) -> str:
+        """Adding 0 times the partner makes a value null where the partner is."""
+        rank_a, rank_b = f"{a}_rank_with_{b}", f"{b}_rank_with_{a}"
+        squares = f"sum({rank_a} * {rank_a} + 0 * {b}) * sum({rank_b} * {rank_b} + 0 * {a})"
+        return f"""struct('{a}' AS var_a, '{b}' AS var_b, count({a}, {b}) AS n_pairs,
+            try_divide(covar_pop({a}, {b}), sqrt(var_pop({a} + 0 * {b}) * var_pop({b} + 0 * {a}))) AS pearson,
+            try_divide(sum({rank_a} * {rank_b}), sqrt({squares})) AS spearman)"""
+
+    pairs = ", ".join(pair(a, b) for a, b in combinations(columns, 2))
+    return summarise(ranked, keys, pairs=f"array({pairs})").selectExpr(*keys, "inline(pairs)")
 
 
 def run_skill(runs: DataFrame, keys: Sequence[str]) -> DataFrame:

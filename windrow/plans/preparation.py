@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from windrow.functions.times import format_time
 from windrow.operators.frames import derive
 from windrow.operators.outliers import PowerCurves, remove_by_row, remove_by_speed
 from windrow.operators.splits import DEFAULT_SPLIT_DATE, with_split
@@ -74,7 +75,9 @@ def export_forecast_runs(run: Run) -> None:
     hours = with_valid_time(raw).join(read_targets(run.spark, run.data_dir), "id", "left")
 
     def lengthen(wide: DataFrame) -> DataFrame:
-        return runs_as_rows(wide, ["farm", "id", "wf", "valid_time", "production"])
+        """What all of an hour's runs share is turned into text once, not once per run."""
+        spelt = derive(wide, valid_time=format_time("valid_time"), production="string(production)")
+        return runs_as_rows(spelt, ["farm", "id", "wf", "valid_time", "production"])
 
     concurrently(
         run.spark,
@@ -86,12 +89,15 @@ def export_forecast_runs(run: Run) -> None:
 def _export(run: Run, track: Track, newest: DataFrame, raw: Mapping[str, DataFrame], has_target: str) -> None:
     farm = run.options.farm
     bad_times = (derive(with_bad_time(table), source=f"'{name}'") for name, table in raw.items())
-    prepared = clean_hours(newest, run.table("farm_settings"), outlier_removal=run.options.outlier_removal)
+    prepared, _ = concurrently(
+        run.spark,
+        lambda: clean_hours(newest, run.table("farm_settings"), outlier_removal=run.options.outlier_removal),
+        lambda: track.quarantine.replace(reduce(DataFrame.unionByName, bad_times), farm),
+    )
     hours = materialise(prepared.hours)
     concurrently(
         run.spark,
         lambda: track.weather.replace(hours, farm),
         lambda: track.targets.replace(hours.where(has_target), farm),
         lambda: track.power_curve.replace(prepared.power_curve, farm),
-        lambda: track.quarantine.replace(reduce(DataFrame.unionByName, bad_times), farm),
     )

@@ -17,8 +17,8 @@ from windrow.sources.tables import SCHEMAS, read_table
 
 _HOUR = "id bigint, wf string, split string, valid_time timestamp_ntz"
 _WEATHER = "u double, v double, t double, clct double"
-_SCORES = "rmse double, mae double, r2 double, cape double"
-_CURVE = "train_rmse double, train_std double, test_rmse double, test_std double"
+_SCORES = "rmse double, mae double, r2 double, cape double, fit_seconds double"
+_CURVE = "train_rmse double, train_std double, test_rmse double, test_std double, fit_seconds double"
 
 
 class Track:

@@ -41,7 +41,8 @@ WITH {_DATA_LINES}, judged AS (
                 WHEN list_count(numbers) < len([field FOR field IN fields[3:6] IF field NOT IN ('', 'NaN')])
                 THEN 'bad_number' ELSE 'ok' END AS status,
            IF(status = 'ok', struct_pack(
-               id, valid_time, u := numbers[1], v := numbers[2], t := numbers[3], clct := numbers[4]), NULL) AS typed
+               id := id, valid_time := valid_time,
+               u := numbers[1], v := numbers[2], t := numbers[3], clct := numbers[4]), NULL) AS typed
     FROM data_lines WHERE kind = 'X')
 SELECT line_id, wf, split, status, typed.* FROM judged
 """

@@ -37,8 +37,12 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession, waves: int = 1) -> int:
-    """Partitions for CPU-bound work, which adaptive execution would merge because its input looks small."""
-    return max(waves * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Partitions for CPU-bound work, which adaptive execution would merge because its input looks small.
+
+    That is `waves` tasks per core, and on a cluster at least `spark.sql.shuffle.partitions`.
+    """
+    tasks = waves * spark.sparkContext.defaultParallelism
+    return tasks if _is_local(spark) else max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def shared_path(spark: SparkSession, label: str) -> str:
@@ -49,7 +53,7 @@ def shared_path(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="windrow-"))
         root = context.getCheckpointDir()
@@ -110,6 +114,10 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _modules(folder, prefix: str) -> Iterator[tuple[str, bytes]]:
     for entry in folder.iterdir():
         if entry.is_dir():

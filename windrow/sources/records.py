@@ -86,7 +86,9 @@ class RunEntries:
         def entry(kind: str, name: str, text: str = "string(NULL)", number: str = "double(NULL)") -> str:
             return f"struct('{kind}' AS kind, {name} AS name, {text} AS text_value, {number} AS number_value)"
 
-        last_values = "filter(params, (p, i) -> NOT exists(slice(params, i + 2, size(params)), q -> q.param <=> p.param))"
+        named_again = "exists(slice(params, i + 2, size(params)), later -> later.param <=> p.param)"
+        all_differ = "size(array_distinct(params.param)) = size(params)"
+        last_values = f"IF({all_differ}, params, filter(params, (p, i) -> NOT {named_again}))"
         params = f"coalesce(transform({last_values}, p -> {entry('param', 'p.param', text='p.setting')}), array())"
         metrics = ", ".join(entry("metric", f"'{name}'", number=finite(f"scores.{name}")) for name in METRICS)
         status = entry("tag", "'run_status'", text="run_status")

@@ -23,6 +23,7 @@ from windrow.operators.neighbours import list_neighbours
 from windrow.operators.ordering import exact_quantiles, number_rows
 from windrow.operators.outliers import farm_limits, with_production_bin
 from windrow.operators.point_search import nearest_points
+from windrow.operators.profiling import correlations
 from windrow.operators.splits import blocked_folds, expanding_folds, hold_back_tail
 from windrow.operators.weather import runs_as_rows
 from windrow.runtime import BLOCK_ROWS, BROADCAST_BYTES, materialise, scratch_scope
@@ -83,6 +84,13 @@ def test_a_spline_restores_polynomials_of_its_order(spark, order):
     assert errors.max()["polynomial"] < 1e-9 and errors.max()["spline"] < 0.01
 
 
+def test_correlations_with_a_constant_are_null(spark):
+    rows = spark.range(0, 5000, 1, 7).selectExpr("1 AS g", "0.1D AS flat", "double(id) AS a", "nullif(pow(id, 3), 8) AS b")
+    found = {(row.var_a, row.var_b): row[3:] for row in correlations(rows, ["g"], ["a", "b", "flat"]).collect()}
+    assert (found["a", "flat"], found["b", "flat"]) == ((5000, None, None), (4999, None, None))
+    assert found["a", "b"] == pytest.approx((4999, 0.9165, 1), abs=1e-3)
+
+
 def test_production_bins_include_their_upper_edge(spark):
     edges = [0.025 + i * 0.1 for i in range(40)]
     values = [*edges, *np.nextafter(edges, 9).tolist(), 9.0]

@@ -100,32 +100,32 @@ def _fit_across_tasks(dealt: DataFrame, keys: Sequence[str], start: Start, most_
         yield {"rows": [pickle.dumps(block)], "measured": [pickle.dumps(Profile.of(block))]}
 
     def measure(_key: dict, row: dict) -> Iterator[Columns]:
-        learner, block = pickle.loads(row["learner"].as_py()), pickle.loads(row["rows"].as_py())
+        learner, block = pickle.loads(row["state"].as_py()), pickle.loads(row["rows"].as_py())
         yield {"measured": [pickle.dumps(learner.measure(block))]}
 
     def advance(key: dict, rows: pa.Table) -> Iterator[Columns]:
-        if known := rows["learner"].drop_null().to_pylist():
+        if known := rows["state"].drop_null().to_pylist():
             learner = pickle.loads(known[0])
             learner.update(_sum_measured(rows))
         else:
             learner = start(key, _sum_measured(rows))
-        yield {"model": [to_bytes(learner.model())]} if learner.done else {"learner": [pickle.dumps(learner)]}
+        yield {"done": [learner.done], "state": [to_bytes(learner.model()) if learner.done else pickle.dumps(learner)]}
 
     block_keys = [*keys, "block"]
     packed = map_blocks(dealt.select(*block_keys, "id", "x", "y"), block_keys, pack, "rows binary, measured binary", 4)
     blocks = materialise(packed)
-    news = derive(_add_up(blocks.drop("rows"), keys, most_blocks), learner="binary(NULL)")
+    news = derive(_add_up(blocks.drop("rows"), keys, most_blocks), state="binary(NULL)")
     finished = []
     while True:
-        states = Lookup(map_blocks(news, keys, advance, "learner binary, model binary"), keys)
-        n_running, n_finished = states.table.selectExpr("count(learner)", "count(model)").first()
+        states = Lookup(map_blocks(news, keys, advance, "done boolean, state binary"), keys)
+        n_running, n_finished = states.table.selectExpr("count_if(NOT done)", "count_if(done)").first()
         if n_finished or not n_running:
-            finished.append(states.table.where("model IS NOT NULL").drop("learner"))
+            finished.append(states.table.where("done").selectExpr(*keys, "state AS model"))
         if not n_running:
             return reduce(DataFrame.unionByName, finished)
-        work = states.attach(blocks.drop("measured")).where("learner IS NOT NULL").drop("model")
+        work = states.attach(blocks.drop("measured")).where("NOT done")
         measured = _add_up(map_rows(work, block_keys, measure, "measured binary"), keys, most_blocks)
-        news = measured.unionByName(states.table.where("learner IS NOT NULL").drop("model"), allowMissingColumns=True)
+        news = measured.unionByName(states.table.where("NOT done"), allowMissingColumns=True)
 
 
 def _add_up(measured: DataFrame, keys: Sequence[str], width: int) -> DataFrame:

@@ -53,7 +53,7 @@ def restore_by_splines(
     def restore_piece(key: dict, block: pa.Table) -> Iterator[Columns]:
         block = block.sort_by("valid_time")
         times, values = vector(block, "valid_time"), vector(block, "known")
-        hours, seen = (times - times[0]) / np.timedelta64(1, "h"), ~np.isnan(values)
+        hours, seen = (times - times[len(times) // 2]) / np.timedelta64(1, "h"), ~np.isnan(values)
         own = vector(block, "wanted") & (vector(block, "n_before") // PIECE_LENGTH == key["piece"])
         if seen.sum() > order:
             own &= (hours >= hours[seen][0]) & (hours <= hours[seen][-1])
@@ -83,11 +83,19 @@ def _spline_values(
     design, at_wanted = _b_splines(knots, times, degree), _b_splines(knots, wanted, degree)
     roughness = np.diff(np.eye(len(times)), 2, axis=0)
     level = values.mean()
-    through = np.linalg.solve(design, values - level)
-    smooth = np.linalg.solve(design.T @ design + smoothing * roughness.T @ roughness, design.T @ (values - level))
+    through = _solve(design, values - level)
+    smooth = _solve(design.T @ design + smoothing * roughness.T @ roughness, design.T @ (values - level))
     return level + at_wanted @ through, level + at_wanted @ smooth
 
 
+def _solve(system: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Times only microseconds apart can make the system singular; least squares then treats them as one."""
+    try:
+        return np.linalg.solve(system, values)
+    except np.linalg.LinAlgError:
+        return np.linalg.lstsq(system, values)[0]
+
+
 def _b_splines(knots: np.ndarray, at: np.ndarray, degree: int) -> np.ndarray:
     """All B-splines of `degree` at the given places, by the Cox-de Boor recursion."""
     span = np.minimum(np.searchsorted(knots, at, "right") - 1, len(knots) - degree - 2)

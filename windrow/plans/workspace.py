@@ -8,7 +8,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow.models.fleet import ModelStore
-from windrow.operators.features import feature_fields
+from windrow.operators.features import BASIC, feature_fields
 from windrow.plans.options import Options
 from windrow.runtime import shared_path
 from windrow.sources.records import SUBMISSION_SCHEMA
@@ -55,9 +55,9 @@ class Track:
     def stored_features(self, farm: str | None = None) -> list[str]:
         """The ordered feature names of the model-ready sets, which must be the same for the farms asked for."""
         found = self.feature_names.read(farm).select("features").distinct().take(2)
-        if len(found) != 1:
-            raise ValueError("no single feature set is stored for these farms; build their features with one setting")
-        return found[0].features
+        if len(found) > 1:
+            raise ValueError("the farms have different feature sets; build them with one setting, or name a farm")
+        return found[0].features if found else BASIC.names
 
     def _table(self, name: str, schema: str, *subfolders: str, format: str = "parquet") -> FarmTable:
         return FarmTable(self.spark, f"{self.root}/{name}", schema, subfolders, format)

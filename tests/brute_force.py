@@ -46,7 +46,7 @@ def mutual_information(a: np.ndarray, b: np.ndarray, seed: int = 0) -> float:
     """The Kraskov-Stoegbauer-Grassberger estimate with three neighbours, from all pairs."""
     if np.ptp(a) == 0 or np.ptp(b) == 0:
         return 0.0
-    noisy = (side / side.std() + 1e-10 * np.random.default_rng([seed, i]).normal(size=len(a)) for i, side in enumerate((a, b)))
+    noisy = np.array([a / a.std(), b / b.std()]) + 1e-10 * np.random.default_rng(seed).normal(size=(2, len(a)))
     gaps = [np.abs(side[:, None] - side) for side in noisy]
     radius = np.sort(np.maximum(*gaps), axis=1)[:, 3:4]
     digamma = np.array([np.nan, *(sum(1 / j for j in range(1, n)) - np.euler_gamma for n in range(1, len(a) + 1))])

@@ -109,7 +109,8 @@ def _hours(random, first_id: int, shift: timedelta = timedelta()) -> list[dict]:
             u, v = {0: (0.0, 0.0), 1: (3.0, -4.0), 2: (-0.0, -2.5)}.get(i % 17, (u, v))
             production = round(float(np.clip((np.hypot(u, v) - 3) * 1.1 + random.normal(0, 0.4), -0.03, 10)), 2)
             production = {"idle": 0.0, "stuck": 4.1}.get(wf, {5: 0.0, 6: 10.0}.get(i % 41, production))
-            time = rows[-1]["valid_time"] if i % 11 in (4, 5) else FIRST_TEST_HOUR + timedelta(minutes=int(minute)) + shift
+            time = FIRST_TEST_HOUR + timedelta(minutes=int(minute)) + shift
+            time = rows[-1]["valid_time"] if i % 11 in (4, 5) else time
             t = 0.0 if i % 97 == 30 else round(278 + 6 * np.sin(minute / 2000) + random.normal(0, 0.2), 2)
             clct = _pick(random, [0.0, 100.0, -0.4, round(random.uniform(0, 100), 1)])
             values = {"valid_time": time, "u": u, "v": v, "t": t, "clct": clct, "production": production}
@@ -173,6 +174,7 @@ def _forecasts(random, hours: list[dict]) -> list[dict]:
 def _runs(random) -> list[dict]:
     settings = [("n_neighbors", "7"), ("n_neighbors", "many"), ("max_depth", "-1"), ("C", "5"), ("kernel", None)]
     settings += [(None, "3"), ("metric", "Manhattan"), ("penalty", "nan"), ("a;b", "c=d"), ("max_degree", "2.0")]
+    scores = [30.0, 30.0, 31.5, 28.25, 40.0, *MISSING]
     rows = [
         {
             "run_id": run_id,
@@ -187,9 +189,7 @@ def _runs(random) -> list[dict]:
             "params": _pick(
                 random, [None, [], *[[dict(zip(("param", "setting"), _pick(random, settings))) for _ in range(6)]] * 3]
             ),
-            "scores": None
-            if run_id % 13 == 0
-            else {name: _pick(random, [30.0, 30.0, 31.5, 28.25, 40.0, *MISSING]) for name in ("rmse", "mae", "r2", "cape")},
+            "scores": {name: _pick(random, scores) for name in ("rmse", "mae", "r2", "cape")} if run_id % 13 else None,
             "error_text": _pick(random, [None, "made-up failure"]),
         }
         for run_id in range(1, 400)
@@ -216,11 +216,8 @@ def _lines() -> list[dict]:
 
 
 def _embeddings(random) -> list[dict]:
-    centres = random.normal(0, 0.1, (3, 64))
-    rows = [
-        {"vec_id": i - 7, "embedding": (centres[i % 3] + random.normal(0, 0.3, 64)).tolist(), "label": (4, -1, 9)[i % 3]}
-        for i in range(90)
-    ]
+    vectors = np.tile(random.normal(0, 0.1, (3, 64)), (30, 1)) + random.normal(0, 0.3, (90, 64))
+    rows = [{"vec_id": i - 7, "embedding": vectors[i].tolist(), "label": (4, -1, 9)[i % 3]} for i in range(90)]
     unusable = [None, [], [0.5] * 63, [0.5] * 63 + [None], [0.5] * 63 + [float("nan")]]
     rows += [{"vec_id": 100 + 5 * i + i % 2, "embedding": vector, "label": 2} for i, vector in enumerate(unusable)]
-    return [*rows, {"vec_id": 200, "embedding": [0.1] * 64, "label": None}, {"vec_id": 205, "embedding": [0.1] * 64, "label": 77}]
+    return rows + [{"vec_id": key, "embedding": [0.1] * 64, "label": label} for key, label in [(200, None), (205, 77)]]

@@ -95,7 +95,8 @@ def test_information_ranking_follows_the_all_pairs_estimate(spark, odd_dir, conf
     assert (ranking.score >= 0).all() and (ranking.score[ranking.wf.isin(["idle", "stuck"])] == 0).all()
     for row in ranking[ranking.n_rows >= 200].itertuples():
         pair = farms[row.wf][row.feature].to_numpy(float), farms[row.wf].production.to_numpy()
-        assert row.score == pytest.approx(np.mean([brute_force.mutual_information(*pair, s) for s in range(9)]), abs=0.07)
+        expected = np.mean([brute_force.mutual_information(*pair, seed) for seed in range(9)])
+        assert row.score == pytest.approx(expected, abs=0.07)
 
 
 def test_information_across_blocks_is_that_of_the_whole_group(spark, configure):

@@ -29,7 +29,8 @@ def test_direction_is_where_the_wind_comes_from(evaluate):
 
 
 def test_wind_grows_with_height(evaluate):
-    assert evaluate(speed_at_hub("10D", "h"), "h int", [10, 50, 100]) == pytest.approx([12.52725, 10, 9.07519], abs=1e-5)
+    speeds = evaluate(speed_at_hub("10D", "h"), "h int", [10, 50, 100])
+    assert speeds == pytest.approx([12.52725, 10, 9.07519], abs=1e-5)
 
 
 def test_only_exact_real_times_parse(evaluate):

@@ -25,7 +25,8 @@ def new_run(spark, data_dir: str, folder: Path, **options) -> Run:
 
 
 def test_options_are_typed():
-    options = Options.parse({"cyclic": "False", "k_best": "3", "split_date": "2019-01-08 23:00:00", "RF.max_depth": "3,4"})
+    texts = {"cyclic": "False", "k_best": "3", "split_date": "2019-01-08 23:00:00", "RF.max_depth": "3,4"}
+    options = Options.parse(texts)
     assert (options.cyclic, options.k_best, options.split_date) == (False, 3, datetime(2019, 1, 8, 23))
     assert options.grid("RF")["max_depth"] == [3, 4] and len(options.grid("RF")) == 5
 

@@ -47,12 +47,10 @@ def test_blocks_give_the_same_models_as_one_piece(alg):
     np.testing.assert_allclose(fitted_values(alg, grid, x, y, x, 4), fitted_values(alg, grid, x, y, x), atol=0.02)
 
 
-@pytest.mark.parametrize(
-    "alg, grid",
-    [("RF", ALGORITHMS["RF"].grid), ("MARS", ALGORITHMS["MARS"].grid), ("ANN", {"n_neurons": [4, 9], "epochs": [3, 12]})],
-)
-def test_a_candidate_is_the_same_model_alone_as_within_a_grid(alg, grid):
+@pytest.mark.parametrize("alg", ["RF", "MARS", "ANN"])
+def test_a_candidate_is_the_same_model_alone_as_within_a_grid(alg):
     x, y = power_curve(300)
+    grid = {"n_neurons": [4, 9], "epochs": [3, 12]} if alg == "ANN" else ALGORITHMS[alg].grid
     together, candidates = fitted_values(alg, grid, x, y, x), ALGORITHMS[alg].candidates(grid)
     for number in range(0, len(candidates), len(candidates) // 12 + 1):
         alone = fitted_values(alg, {name: [value] for name, value in candidates[number].items()}, x, y, x)
@@ -91,7 +89,8 @@ def test_linear_support_vectors_reach_the_optimum(seed):
     x, y = power_curve([7, 12, 60, 400][seed % 4], seed=seed)
     y = [y, np.maximum(y - 8, 0), 2 * x[:, 0], 0 * y, y / 500, y.round()][seed % 6]
     *weights, intercept = fit("SVM", {**EXACT_LINEAR_SVR, "C": [5], "epsilon": [0.01]}, x, y)[0]["weights"][0]
-    assert svr_objective(np.array(weights), intercept, x, y, 5, 0.01) <= 1.003 * least_svr_objective(x, y, 5, 0.01) + 0.003
+    reached = svr_objective(np.array(weights), intercept, x, y, 5, 0.01)
+    assert reached <= 1.003 * least_svr_objective(x, y, 5, 0.01) + 0.003
 
 
 @pytest.mark.parametrize("kernel", ["poly", "rbf"])
@@ -106,10 +105,13 @@ def test_kernel_maps_agree_with_the_full_kernel_matrix(kernel):
 
 def test_forest_limits_make_trees_coarser():
     x, y = power_curve(800)
-    single = {"n_estimators": [1], "max_depth": [30], "min_samples_leaf": [0.0]}
-    limits = [{}, {"max_depth": [2]}, {"min_samples_leaf": [0.2]}, {"min_samples_split": [0.8]}, {"min_samples_leaf": [1.0]}]
-    free, shallow, big_leaves, one_split, stump = (len(np.unique(fitted_values("RF", single | limit, x, y, x))) for limit in limits)
-    assert free > 300 and shallow == 4 and 3 <= big_leaves <= 5 and (one_split, stump) == (2, 1)
+
+    def leaves(**limit) -> int:
+        one_tree = {"n_estimators": [1], "max_depth": [30], "min_samples_leaf": [0.0]}
+        return len(np.unique(fitted_values("RF", one_tree | limit, x, y, x)))
+
+    assert leaves() > 300 and leaves(max_depth=[2]) == 4 and 3 <= leaves(min_samples_leaf=[0.2]) <= 5
+    assert (leaves(min_samples_split=[0.8]), leaves(min_samples_leaf=[1.0])) == (2, 1)
 
 
 def test_forest_merges_bins_of_useless_inputs_when_cells_overflow(monkeypatch):

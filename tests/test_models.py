@@ -22,7 +22,8 @@ def assert_forecasts_beat_the_mean(forecasts: pd.DataFrame, data_dir: str, ratio
     assert np.isfinite(forecasts.prediction).all()
     means = {wf: rows.production.mean() for wf, rows in farms.items() if len(rows) >= 200}
     large = forecasts[forecasts.wf.isin(means)]
-    assert (large.prediction - large.production).abs().sum() < ratio * (large.wf.map(means) - large.production).abs().sum()
+    error_of_mean = (large.wf.map(means) - large.production).abs().sum()
+    assert (large.prediction - large.production).abs().sum() < ratio * error_of_mean
 
 
 @pytest.mark.parametrize(

@@ -34,14 +34,14 @@ START = datetime(2018, 10, 1)
 
 
 def test_rows_are_numbered_across_slices_even_if_most_share_farm_and_time(spark):
-    rows = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, id % 50, 0) AS wf", "IF(id % 2 = 0, 0, -id) AS valid_time")
+    rows = derive(spark.range(3000), wf="IF(id % 3 = 0, id % 50, 0)", valid_time="IF(id % 2 = 0, 0, -id)")
     numbered = to_pandas(number_rows(rows, ["wf"])).sort_values(["wf", "valid_time", "id"])
     assert (numbered.row_no == numbered.groupby("wf").cumcount()).all()
     assert (numbered.n_rows == numbered.groupby("wf").id.transform("size")).all()
 
 
 def test_quantiles_are_exact(spark):
-    rows = spark.range(999).selectExpr("int(sqrt(id)) % 4 AS g", "IF(id % 3 = 0, 7D, nullif(hash(id) % 100 / 4D, 1D)) AS x")
+    rows = derive(spark.range(999), g="int(sqrt(id)) % 4", x="IF(id % 3 = 0, 7D, nullif(hash(id) % 100 / 4D, 1D))")
     shares = {"least": 0.0, "low": 0.1, "middle": 0.5, "most": 1.0}
     found = to_pandas(exact_quantiles(rows, ["g"], "x", shares)).set_index("g").sort_index()
     np.testing.assert_allclose(found, to_pandas(rows).groupby("g").x.quantile(list(shares.values())).unstack())
@@ -85,7 +85,7 @@ def test_a_spline_restores_polynomials_of_its_order(spark, order):
 
 
 def test_correlations_with_a_constant_are_null(spark):
-    rows = spark.range(0, 5000, 1, 7).selectExpr("1 AS g", "0.1D AS flat", "double(id) AS a", "nullif(pow(id, 3), 8) AS b")
+    rows = derive(spark.range(0, 5000, 1, 7), g="1", flat="0.1D", a="double(id)", b="nullif(pow(id, 3), 8)")
     found = {(row.var_a, row.var_b): row[3:] for row in correlations(rows, ["g"], ["a", "b", "flat"]).collect()}
     assert (found["a", "flat"], found["b", "flat"]) == ((5000, None, None), (4999, None, None))
     assert found["a", "b"] == pytest.approx((4999, 0.9165, 1), abs=1e-3)
@@ -94,7 +94,7 @@ def test_correlations_with_a_constant_are_null(spark):
 def test_production_bins_include_their_upper_edge(spark):
     edges = [0.025 + i * 0.1 for i in range(40)]
     values = [*edges, *np.nextafter(edges, 9).tolist(), 9.0]
-    hours = spark.createDataFrame([("a", 1.0, 1.0, x) for x in values], "wf string, u double, v double, production double")
+    hours = derive(spark.createDataFrame(zip(values), "production double"), wf="'a'", u="1D", v="1D")
     thresholds = spark.createDataFrame([("a", 0.97, 0.1, 0.9, "scalar", 5.0, "KNN", 2)], SCHEMAS["farm_settings"])
     bins = dict(with_production_bin(hours, farm_limits(hours, thresholds)).select("production", "bin").collect())
     assert [bins[x] for x in values] == [None, *range(39), *range(40), None]
@@ -151,7 +151,8 @@ def test_neighbour_join_is_exact_when_a_third_of_the_rows_are_one_point(spark, c
     random = np.random.default_rng(3)
     x = np.column_stack([random.integers(0, 4, 3000), random.integers(0, 60, 3000), random.normal(size=3000).round(1)])
     x[::3], x[7], is_train = (1, 30, 0), (500, -500, 0), np.arange(3000) % 7 != 0
-    rows = [("a", i, x[i].tolist(), float(i), bool(is_train[i])) for i in range(3000)] + [("b", -1, [0.0] * 3, 0.0, False)]
+    rows = [("a", i, x[i].tolist(), float(i), bool(is_train[i])) for i in range(3000)]
+    rows.append(("without history", -1, [0.0] * 3, 0.0, False))
     configure(BLOCK_ROWS, 40)
     examples = spark.createDataFrame(rows, "wf string, id long, x array<double>, y double, is_train boolean")
     found = to_pandas(list_neighbours(examples, ["wf"], 6)).sort_values(["id", "rank"])

@@ -47,7 +47,8 @@ def test_bad_feature_lines_are_quarantined_with_their_first_fault(spark, lines,
     assert parsed[0][1:] == ("WF1", "train", "ok", 1, datetime(2018, 5, 1, 1), 1.5, -2.0, 280.0, None)
     assert parsed[5][4:] == (None,) * 6
     assert store.features.read("WF 2+é").select("split", "id").collect() == [("test", 7)] * 2
-    assert [row.line_text for row in store.bad_lines.read().orderBy("line_id").collect()] == TREE["drop1/WF1/X_train.csv"][5:]
+    quarantined = store.bad_lines.read().orderBy("line_id").collect()
+    assert [row.line_text for row in quarantined] == TREE["drop1/WF1/X_train.csv"][5:]
 
 
 def test_targets_are_paired_only_if_the_files_are_equally_long(spark, lines, tmp_path):
@@ -104,13 +105,13 @@ def test_a_newer_batch_replaces_only_its_own_farm(spark, tmp_path):
 
 
 def test_the_submission_keeps_each_ids_newest_usable_forecast(spark, tmp_path):
-    table = SubmissionTable(spark, f"{tmp_path}/table")
+    table = SubmissionTable(spark, str(tmp_path))
     table.merge(forecasts(spark, *[(2, "a", key, 1.0, 5) for key in (1, 2, 3)]))
     second = forecasts(spark, (1, "a", 1, 7.0, 5), (3, "a", 2, -7.0, 5), (3, "a", 3, None, 6), (1, "a", 10**10, 4.0, 1))
     table.merge(second)
     table.merge(second)
     assert table.log.loads() == [0, 1]
-    table.export(f"{tmp_path}/csv")
+    table.export()
     exported = pd.concat(pd.read_csv(path, dtype={"ID": str}) for path in tmp_path.glob("csv/*.csv"))
     assert dict(zip(exported.ID, exported.Production)) == {"1": 1.0, "2": 0.0, "3": 1.0, "10000000000": 4.0}
 

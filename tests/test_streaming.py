@@ -23,7 +23,7 @@ from windrow.streaming.job import StreamJob
 from windrow.streaming.weather import BlendedWeather, DailyCoverage, DayAheadWeather
 
 
-def deliver(make_job: Callable[[str], StreamJob], data_dir: str, folder: Path, between_starts=lambda: None) -> StreamJob:
+def deliver(make_job: Callable, data_dir: str, folder: Path, between_starts=lambda: None) -> StreamJob:
     """Send most of the shuffled table, restart with a new job object, then send an empty file and three late rows."""
     job, inbox = make_job(str(folder / "job")), folder / "inbox"
     inbox.mkdir()
@@ -39,7 +39,8 @@ def deliver(make_job: Callable[[str], StreamJob], data_dir: str, folder: Path, b
 
 
 def test_day_ahead_weather(spark, odd_dir, tmp_path):
-    job, raw = deliver(lambda folder: DayAheadWeather(spark, folder), odd_dir, tmp_path), read_table(spark, odd_dir, "nwp_test")
+    job = deliver(lambda folder: DayAheadWeather(spark, folder), odd_dir, tmp_path)
+    raw = read_table(spark, odd_dir, "nwp_test")
     assert_same_rows(job.result(), newest_runs(with_valid_time(raw), day_ahead="true"))
     assert_same_rows(job.quarantined(), with_bad_time(raw))
 
@@ -54,8 +55,8 @@ def test_late_rows_revise_only_the_hours_around_them(spark, odd_dir, tmp_path):
 def test_daily_coverage(spark, odd_dir, tmp_path):
     coverage = deliver(lambda folder: DailyCoverage(spark, folder), odd_dir, tmp_path).result()
     hours = newest_runs(with_valid_time(read_table(spark, odd_dir, "nwp_test")))
-    empty = hours.selectExpr("wf", "date(valid_time) AS day", "1 AS one", "int(coalesce(nwp2_u, nwp2_v) IS NULL) AS empty")
-    expected = empty.groupBy("wf", "day").sum().toDF("wf", "day", "n_rows", "n_empty")
+    empty = derive(hours, day="date(valid_time)", one="1", empty="int(coalesce(nwp2_u, nwp2_v) IS NULL)")
+    expected = empty.groupBy("wf", "day").sum("one", "empty").toDF("wf", "day", "n_rows", "n_empty")
     assert_same_rows(coverage.where("nwp = '2'").select(*expected.columns), expected)
     assert coverage.count() == 4 * expected.count()
 
@@ -68,7 +69,9 @@ def test_outlier_alerts_survive_a_replayed_batch(spark, odd_dir, tmp_path):
         for path in (tmp_path / "job/progress/alerts/commits").iterdir():
             path.unlink()
 
-    job = deliver(lambda folder: OutlierAlerts(spark, folder, curves, DEFAULT_SPLIT_DATE), odd_dir, tmp_path, lose_the_commit)
+    job = deliver(
+        lambda folder: OutlierAlerts(spark, folder, curves, DEFAULT_SPLIT_DATE), odd_dir, tmp_path, lose_the_commit
+    )
     expected = curves.flag(hours.where(f"NOT {is_history()}")).where(ANY_FLAG)
     assert_same_rows(job.result(), expected.select(*job.result().columns))
 
@@ -77,8 +80,8 @@ def test_live_forecasts_equal_the_stored_models_batch_forecasts(spark, odd_dir,
     store = ModelStore(spark, f"{tmp_path}/models")
     store.save(fit_configured_models(spark, odd_dir))
     found = deliver(lambda folder: LiveForecasts(spark, folder, store, DEFAULT_SPLIT_DATE), odd_dir, tmp_path).result()
-    later = BASIC.expand(read_table(spark, odd_dir, "farm_hours").where(f"NOT {is_history()}")).dropna(subset=BASIC.names)
-    expected = clamp_predictions(store.load().predict(later, BASIC.names, keep=["valid_time"]))
+    later = BASIC.expand(read_table(spark, odd_dir, "farm_hours").where(f"NOT {is_history()}"))
+    expected = clamp_predictions(store.load().predict(later.dropna(subset=BASIC.names), BASIC.names, keep=["valid_time"]))
     assert_same_rows(found, expected.select(*found.columns))
 
 

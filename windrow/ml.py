@@ -103,7 +103,7 @@ class _ModelReader(DefaultParamsReader):
 
 
 class CapeEvaluator(Evaluator, HasLabelCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
-    """The summed absolute error as a percentage of summed production, over the rows that have both; NaN if undefined."""
+    """The summed absolute error as a percentage of summed production, where both are known; NaN if undefined."""
 
     def __init__(self, **params):
         super().__init__()

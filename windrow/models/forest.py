@@ -164,7 +164,7 @@ def _grow(cells: _Cells, n_trees: int, depth: int, max_features: int, min_leaf:
         goes_right = cells.bins.take(cell * n_features + feature.take(node)) > cut.take(node)
         left, right = np.flatnonzero(goes_on & ~goes_right), np.flatnonzero(goes_on & goes_right)
         order = np.concatenate([left, right])
-        node, cell, count, target = place.take(node.take(order)), cell.take(order), count.take(order), target.take(order)
+        node, cell, count, target = (column.take(order) for column in (place.take(node), cell, count, target))
         node[len(left) :] += len(parents)
         labels = scramble(np.concatenate([labels[parents], ~labels[parents]]))
         inherited, frozen = np.tile(values[:, parents], 2), np.tile(weight[parents] < min_splits[:, None], 2)

@@ -45,6 +45,8 @@ def predict_from_neighbours(memory: DataFrame, rows: DataFrame, keys: Sequence[s
         yield {**{name: queries[name] for name in keep}, "prediction": prediction}
 
     both = derive(memory, is_train="true").unionByName(derive(rows, is_train="false"), allowMissingColumns=True)
-    asked = derive(both, is_scored="NOT is_train", n_neighbors=f"int({setting('n_neighbors')})", metric=setting("metric"))
+    asked = derive(
+        both, is_scored="NOT is_train", n_neighbors=f"int({setting('n_neighbors')})", metric=setting("metric")
+    )
     schema = f"{fields_of(rows, keep)}, prediction double"
     return neighbour_join(asked, [*keys, "n_neighbors", "metric"], predict, schema).drop("n_neighbors", "metric")

@@ -70,9 +70,10 @@ def make_setups(recipes: DataFrame, keys: Sequence[str], transform_target: bool
 
 
 def encode(rows: DataFrame, setups: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """Give every row once per setup of its set, with the model's inputs `x` and, if it has production, the target `y`."""
+    """Give every row once per setup of its set, with the inputs `x` and, if it has production, the target `y`."""
     absent = "raise_error('the rows lack the feature ' || input.feature)"
-    places = f"transform(inputs, input -> coalesce(nullif(array_position({text_array(features)}, input.feature), 0), {absent}))"
+    place = f"nullif(array_position({text_array(features)}, input.feature), 0)"
+    places = f"transform(inputs, input -> coalesce({place}, {absent}))"
     table = setups.selectExpr(*keys, "alg", "k_best", "params", "inputs", "target", f"{places} AS places")
     joined = derive(attach(rows, table, keys), raw=f"array({', '.join(f'double({name})' for name in features)})")
     encoded = {"x": f"zip_with(inputs, places, (input, place) -> {_as_input('raw[int(place) - 1]', 'input')})"}

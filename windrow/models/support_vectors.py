@@ -30,7 +30,7 @@ STRIDE = 1.8
 
 
 class SupportVectors(Learner):
-    """Candidates with the same feature map are solved side by side, until no objective falls by more than `tolerance`."""
+    """Candidates with the same feature map are solved together, until no objective moves by over `tolerance`."""
 
     def __init__(self, candidates: Sequence[Candidate], profile: Profile):
         super().__init__(candidates, profile)
@@ -115,7 +115,8 @@ class _Solver:
         size = self.weights.shape[1]
         ridge = np.arange(size) < size - 1
         objective = self.weights**2 @ ridge / 2 + self.cost[:, 0] * loss
-        self.settled = step >= self.max_steps or (np.abs(self.objective - objective) <= self.tolerance * objective).all()
+        steady = np.abs(self.objective - objective) <= self.tolerance * objective
+        self.settled = steady.all() or step >= self.max_steps
         self.objective, stride = objective, 1.0 if self.settled or step == 1 else STRIDE
         systems = self.cost[self.first_alike, :, None] * curvature * (1 + 1e-5 * np.eye(size)) + np.diag(ridge)
         descents = np.split(self.cost * pull - ridge * self.weights, self.first_alike[1:])

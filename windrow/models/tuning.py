@@ -51,8 +51,8 @@ def score_grid(examples: DataFrame, keys: Sequence[str], alg: str, grid: Grid) -
         if rows.num_rows:
             # Similar rows in one chunk let a forest look each of its cells up once.
             rows = rows.take(np.argsort(matrix(rows)[:, 0]))
-            x, numbers = matrix(rows), np.arange(len(spelled))
-            for sums in _error_sums(rows, lambda part: predict_all(algorithm.learner, model, x[part]), numbers, spelled):
+            x, numbers, learner = matrix(rows), np.arange(len(spelled)), algorithm.learner
+            for sums in _error_sums(rows, lambda part: predict_all(learner, model, x[part]), numbers, spelled):
                 yield sums | {"seconds": model[0]["seconds"].repeat(len(numbers))}
 
     def score_neighbours(key: dict, queries: pa.Table, found: Neighbours) -> Iterator[Columns]:
@@ -155,7 +155,7 @@ class ModelSearch:
 
 
 def _error_sums(rows: pa.Table, predict, numbers: np.ndarray, spelled: np.ndarray) -> Iterator[Columns]:
-    """The sums behind all metrics, for the train and the test rows. `predict` maps row numbers to a column per candidate."""
+    """The sums behind all metrics, for train and test rows. `predict` maps row numbers to a column per candidate."""
     target = rows["target"][0].as_py() if "target" in rows.column_names else None
     production = vector(rows, "production" if target else "y")
     for is_train in pc.unique(rows["is_train"]).to_pylist():

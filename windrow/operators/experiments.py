@@ -53,7 +53,11 @@ def feature_popularity(runs: DataFrame) -> DataFrame:
     )
     picks = chosen.distinct().selectExpr("wf", "feature_set", "posexplode(features) AS (position, feature)")
     counts = summarise(
-        picks, ["feature_set", "feature"], n_runs="count(*)", n_farms="count(DISTINCT wf)", n_led="count_if(position = 0)"
+        picks,
+        ["feature_set", "feature"],
+        n_runs="count(*)",
+        n_farms="count(DISTINCT wf)",
+        n_led="count_if(position = 0)",
     )
     return derive(
         counts,

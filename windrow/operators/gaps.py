@@ -13,6 +13,12 @@ from windrow.runtime import block_rows, task_count
 
 METHODS = ("pad", "bfill", "nearest", "linear", "time")
 
+# How far a row lies from the known value before it towards the one after it.
+_SHARE_OF_ROWS = "(row_no - {before}.row_no) / ({after}.row_no - {before}.row_no)"
+_SHARE_OF_TIME = "try_divide({}, {})".format(
+    seconds_between("{before}.valid_time", "valid_time"), seconds_between("{before}.valid_time", "{after}.valid_time")
+)
+
 
 def with_known_neighbours(numbered: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add `<column>_before` and `<column>_after`: `row_no`, `valid_time` and `value` of the nearest known values.
@@ -42,20 +48,13 @@ def with_known_neighbours(numbered: DataFrame, keys: Sequence[str], columns: Seq
 def estimate(column: str, method: str) -> str:
     """The value that `method` gives a row lying between two known neighbours; see `with_known_neighbours`."""
     before, after = f"{column}_before", f"{column}_after"
-
-    def on_line(gone: str, span: str) -> str:
-        return f"{before}.value + ({after}.value - {before}.value) * coalesce(try_divide({gone}, {span}), 0D)"
-
     before_is_nearer = f"valid_time - {before}.valid_time <= {after}.valid_time - valid_time"
     return {
         "pad": f"{before}.value",
         "bfill": f"{after}.value",
         "nearest": f"IF({before_is_nearer}, {before}.value, {after}.value)",
-        "linear": on_line(f"row_no - {before}.row_no", f"{after}.row_no - {before}.row_no"),
-        "time": on_line(
-            seconds_between(f"{before}.valid_time", "valid_time"),
-            seconds_between(f"{before}.valid_time", f"{after}.valid_time"),
-        ),
+        "linear": _on_line(column, _SHARE_OF_ROWS),
+        "time": f"coalesce({_on_line(column, _SHARE_OF_TIME)}, {before}.value)",
     }[method]
 
 
@@ -66,14 +65,20 @@ def fill_gaps(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], limi
     middle. At the ends of a series the nearest known value is repeated. Rows are ordered by `valid_time`, then `id`.
     """
 
-    def in_reach(name: str) -> str:
-        return f"least(row_no - {name}_before.row_no, {name}_after.row_no - row_no) <= {limit}"
+    def fillable(name: str) -> str:
+        return f"{name} IS NULL AND least(row_no - {name}_before.row_no, {name}_after.row_no - row_no) <= {limit}"
+
+    def filled(name: str) -> str:
+        one_side = f"coalesce({name}_before, {name}_after).value"
+        return f"IF({fillable(name)}, coalesce({_on_line(name, _SHARE_OF_TIME)}, {one_side}), {name})"
 
-    filled = {
-        name: f"""IF({name} IS NULL AND {in_reach(name)},
-                     coalesce({estimate(name, "time")}, {name}_before.value, {name}_after.value), {name})"""
-        for name in columns
-    }
-    n_filled = " + ".join(f"IF({name} IS NULL AND {in_reach(name)}, 1, 0)" for name in columns)
     around = with_known_neighbours(number_rows(rows, keys), keys, columns)
-    return around.selectExpr(*(f"{filled.get(name, name)} AS {name}" for name in rows.columns), f"{n_filled} AS n_filled")
+    n_filled = " + ".join(f"IF({fillable(name)}, 1, 0)" for name in columns)
+    repaired = derive(around, **{name: filled(name) for name in columns}, n_filled=n_filled)
+    return repaired.selectExpr(*rows.columns, "n_filled")
+
+
+def _on_line(column: str, share: str) -> str:
+    """The point on the straight line between the two neighbours; null without both, or if `share` is undefined."""
+    before, after = f"{column}_before", f"{column}_after"
+    return f"{before}.value + ({after}.value - {before}.value) * {share.format(before=before, after=after)}"

@@ -62,25 +62,27 @@ def binned_information(
     Values are compared at nine decimals, and equal values share a bin.
     """
     columns = [*features, target]
-    rounded = rows.selectExpr(*keys, *(f"round(double({name}), 9) AS {name}" for name in columns))
+    rounded = materialise(rows.selectExpr(*keys, *(f"round(double({name}), 9) AS {name}" for name in columns)))
     values = rounded.selectExpr(*keys, f"posexplode(array({', '.join(columns)})) AS (position, value)")
     ranked = derive(distribution(values, [*keys, "position"], "value"), bin=f"{n_bins} * n_before DIV n_total")
     lowest = summarise(ranked, [*keys, "position", "bin"], edge="min(value)")
-    edges = {f"_{name}": f"collect_list(IF(position = {i}, edge, NULL))" for i, name in enumerate(columns)}
+    edges = ", ".join(f"collect_list(IF(position = {position}, edge, NULL))" for position in range(len(columns)))
 
-    def bin_of(name: str) -> str:
-        return " + ".join(f"IF(get(_{name}, {i}) <= {name}, 1, 0)" for i in range(n_bins))
+    def bin_of(value: str, position: str) -> str:
+        return " + ".join(f"IF(get(edges[{position}], {i}) <= {value}, 1, 0)" for i in range(n_bins))
 
-    binned = derive(attach(rounded, summarise(lowest, keys, **edges), keys), b=bin_of(target))
-    pairs = fan_out(binned, [*keys, "b"], [{"feature": f"'{name}'", "a": bin_of(name)} for name in features])
-    table = [*keys, "feature"]
+    with_edges = attach(rounded, summarise(lowest, keys, edges=f"array({edges})"), keys)
+    binned = derive(with_edges, b=bin_of(target, str(len(features))))
+    pairs = binned.selectExpr(*keys, "edges", "b", f"posexplode(array({', '.join(features)})) AS (position, value)")
+    table = [*keys, "position"]
     joint = derive(
-        summarise(pairs, [*table, "a", "b"], n="double(count(*))"),
+        summarise(derive(pairs, a=bin_of("value", "position")), [*table, "a", "b"], n="double(count(*))"),
         total=f"sum(n) {over(table)}",
         n_a=f"sum(n) {over([*table, 'a'])}",
         n_b=f"sum(n) {over([*table, 'b'])}",
     )
-    return summarise(joint, table, score="sum(n / total * ln(n * total / (n_a * n_b)))")
+    scores = summarise(joint, table, score="sum(n / total * ln(n * total / (n_a * n_b)))")
+    return scores.selectExpr(*keys, f"{text_array(features)}[position] AS feature", "score")
 
 
 def _estimate_per_block(rows: DataFrame, keys: Sequence[str], features: Sequence[str], target: str) -> DataFrame:
@@ -142,8 +144,9 @@ def _estimate_across_blocks(rows: DataFrame, keys: Sequence[str], features: Sequ
     def radii(_key: dict, queries: pa.Table, found: Neighbours) -> Iterator[Columns]:
         yield {"id": queries["id"], "x": matrix(queries), "radius": found.distances[:, -1]}
 
-    balls = neighbour_join(points, ["pair", "n_neighbors", "metric"], radii, "id bigint, x array<double>, radius double")
-    strips = materialise(balls).selectExpr("pair", "id", "radius", "posexplode(x) AS (axis, value)")
+    schema = "id bigint, x array<double>, radius double"
+    balls = materialise(neighbour_join(points, ["pair", "n_neighbors", "metric"], radii, schema))
+    strips = balls.selectExpr("pair", "id", "radius", "posexplode(x) AS (axis, value)")
     strips = derive(strips, reach=f"greatest(radius - {SLACK}D * (radius + abs(value)), 0D)")
     crowding = summarise(_count_within(strips, ["pair", "axis"]), ["pair"], crowding=f"2 * avg({_digamma('inside')})")
     score = f"{_digamma('n_rows')} + {_digamma(str(N_NEIGHBOURS))} - crowding"

@@ -106,7 +106,7 @@ def correlations(observations: DataFrame, keys: Sequence[str], columns: Sequence
         ranked = lookup.attach(derive(ranked, _key=f"coalesce({name}, double('Infinity'))"), "left")
 
     def pair(a: str, b: str) -> str:
-        """Adding 0 times the partner makes a value null where the partner is. Only the ranks tell a constant exactly."""
+        """Adding 0 times the partner makes a value null where the partner is. Ranks tell a constant exactly."""
         rank_a, rank_b = f"{a}_rank_with_{b}", f"{b}_rank_with_{a}"
         squares = f"sum({rank_a} * {rank_a} + 0 * {b}) * sum({rank_b} * {rank_b} + 0 * {a})"
         variances = f"var_pop({a} + 0 * {b}) * var_pop({b} + 0 * {a})"

@@ -94,14 +94,9 @@ def cells_as_rows(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def wind_per_model(newest: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per input row and weather model, with its speed, direction, speed at hub height and temperature."""
     models = [
-        {
-            "nwp": f"'{nwp}'",
-            "height": str(model.wind_height_m),
-            "wvel": wind_speed(f"nwp{nwp}_u", f"nwp{nwp}_v"),
-            "wdir": wind_direction(f"nwp{nwp}_u", f"nwp{nwp}_v"),
-            "t_celsius": celsius(f"nwp{nwp}_t") if "t" in model.variables else "double(NULL)",
-        }
+        {"nwp": f"'{nwp}'", "height": str(model.wind_height_m)}
+        | {name: f"nwp{nwp}_{name}" if name in model.variables else "double(NULL)" for name in ("u", "v", "t")}
         for nwp, model in WEATHER_MODELS.items()
     ]
-    wind = fan_out(newest, keep, models)
-    return derive(wind, **on_circle("wdir", 360), wshear=speed_at_hub("wvel", "height")).drop("height")
+    wind = derive(fan_out(newest, keep, models), wvel=wind_speed(), wdir=wind_direction(), t_celsius=celsius("t"))
+    return derive(wind, **on_circle("wdir", 360), wshear=speed_at_hub("wvel", "height")).drop("height", "u", "v", "t")

@@ -14,7 +14,7 @@ from windrow.operators.features import BASIC, CYCLIC
 from windrow.operators.frames import derive
 
 _FEATURE_SET_NAMES = {tuple(BASIC.names): "basic", tuple(CYCLIC.names): "cyclic"}
-_OPTIONAL = {"split_date": "timestamp_ntz", "n_test": "bigint", "baseline_mae": "double"} | dict.fromkeys(METRICS, "double")
+_OPTIONAL = {"split_date": "timestamp_ntz", "n_test": "bigint"} | dict.fromkeys([*METRICS, "baseline_mae"], "double")
 
 
 def feature_set_name(features: Sequence[str]) -> str:

@@ -47,18 +47,20 @@ def sweep_horizons(run: Run, algs: Sequence[str] = CLASSICAL) -> None:
 def sweep_feature_counts(run: Run, algs: Sequence[str] = CLASSICAL) -> None:
     """Tune every algorithm on the best 1 to `k_best` features."""
     rows, features = model_input(run)
-    rows = derive(rows, split_date=time_literal(run.options.split_date or DEFAULT_SPLIT_DATE))
+    rows = materialise(derive(rows, split_date=time_literal(run.options.split_date or DEFAULT_SPLIT_DATE)))
     _sweep(run, FEATURE_COUNT_SWEEP, rows, features, algs, range(1, run.options.k_best + 1))
 
 
 def sweep_results(run: Run, job: str) -> DataFrame:
     """The logged runs of a sweep, with their `horizon` and their scores as columns."""
     horizons = " ".join(f"WHEN {time_literal(date)} THEN '{name}'" for name, date in HORIZONS.items())
-    logged = run.workspace.runs.read().where(f"job = '{job}'")
-    return logged.selectExpr("*", f"CASE split_date {horizons} END AS horizon", "selected_features AS features", "scores.*")
+    logged = run.workspace.runs.read().where(f"job = '{job}'").select("*", "scores.*")
+    return derive(logged, horizon=f"CASE split_date {horizons} END", features="selected_features")
 
 
-def _sweep(run: Run, job: str, rows: DataFrame, features: Sequence[str], algs: Sequence[str], counts: Sequence[int]) -> None:
+def _sweep(
+    run: Run, job: str, rows: DataFrame, features: Sequence[str], algs: Sequence[str], counts: Sequence[int]
+) -> None:
     started_at, options, log = datetime.now(UTC), run.options, run.workspace.runs
     baselines = score_mean_forecast(rows, _SET, clamp=False).where(f"n_train > {options.n_folds}")
     trials = [{"alg": f"'{alg}'", "k_best": str(count)} for alg in algs for count in counts]

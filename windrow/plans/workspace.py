@@ -11,7 +11,6 @@ from windrow.models.fleet import ModelStore
 from windrow.operators.features import BASIC, feature_fields
 from windrow.plans.options import Options
 from windrow.runtime import shared_path
-from windrow.sources.records import SUBMISSION_SCHEMA
 from windrow.sources.stores import AppendLog, FarmTable, only_farm
 from windrow.sources.tables import SCHEMAS, read_table
 
@@ -27,6 +26,7 @@ class Track:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
         flags = "wspeed double, production double, is_top boolean, is_bottom boolean, is_sparse boolean"
+        ranking = "wf string, feature string, score double, rank int"
         self.quarantine = self._table("quarantine", "source string, id bigint, wf string, time_text string")
         self.power_curve = self._table("reporting/power_curve", f"id bigint, wf string, {flags}")
         self.weather = self._table("primary/features", f"{_HOUR}, {_WEATHER}", "split", format="csv")
@@ -34,7 +34,7 @@ class Track:
             "primary/targets", "id bigint, wf string, split string, production double", "split", format="csv"
         )
         self.feature_names = self._table("model_input/feature_names", "wf string, features array<string>")
-        self.feature_ranking = self._table("reporting/feature_ranking", "wf string, feature string, score double, rank int")
+        self.feature_ranking = self._table("reporting/feature_ranking", ranking)
         self.models = ModelStore(spark, f"{root}/models")
 
     def prepared_hours(self, farm: str | None = None) -> DataFrame:
@@ -70,11 +70,13 @@ class ModelOutput:
         forecast = "id bigint, wf string, valid_time timestamp_ntz, production double, prediction double"
         candidate = "wf string, k_best int, candidate int, candidate_params string, fold int"
         history = "wf string, epoch int, loss double, mae double, val_loss double, val_mae double"
+        by_setting = f"wf string, param string, setting double, {_CURVE}"
+        by_size = f"wf string, step int, n_train bigint, {_CURVE}"
         self.predictions = FarmTable(spark, f"{root}/predictions", f"{forecast}, features array<string>, params string")
         self.residuals = FarmTable(spark, f"{root}/residuals", f"{forecast}, split string, residual double")
         self.fold_scores = FarmTable(spark, f"{root}/fold_scores", f"{candidate}, {_SCORES}")
-        self.validation_curve = FarmTable(spark, f"{root}/validation_curve", f"wf string, param string, setting double, {_CURVE}")
-        self.learning_curve = FarmTable(spark, f"{root}/learning_curve", f"wf string, step int, n_train bigint, {_CURVE}")
+        self.validation_curve = FarmTable(spark, f"{root}/validation_curve", by_setting)
+        self.learning_curve = FarmTable(spark, f"{root}/learning_curve", by_size)
         self.training_history = FarmTable(spark, f"{root}/training_history", history)
 
 
@@ -86,14 +88,14 @@ class Workspace:
         self.evaluation = Track(spark, f"{root}/evaluation")
         self.submission = Track(spark, f"{root}/submission")
 
-        run = "id bigint, wf string, nwp string, fc_day string, run string, valid_time timestamp_ntz"
-        self.forecast_runs = FarmTable(spark, f"{root}/exploration/runs", f"{run}, {_WEATHER}, production double", format="csv")
+        run = f"id bigint, wf string, nwp string, fc_day string, run string, valid_time timestamp_ntz, {_WEATHER}"
+        self.forecast_runs = FarmTable(spark, f"{root}/exploration/runs", f"{run}, production double", format="csv")
         self.unexplored = FarmTable(spark, f"{root}/exploration/quarantine", "id bigint, wf string, time_text string")
 
         forecast = "id bigint, wf string, alg string, run_id bigint, production double"
         self.forecasts = FarmTable(spark, f"{root}/submission/forecasts", forecast)
-        self.submission_csv = FarmTable(spark, f"{root}/submission/csv", SUBMISSION_SCHEMA, format="csv")
-        self.unforecast = FarmTable(spark, f"{root}/submission/reporting/unforecast", "id bigint, wf string, reason string")
+        self.submission_csv = FarmTable(spark, f"{root}/submission/csv", "ID bigint, Production double", format="csv")
+        self.unforecast = FarmTable(spark, f"{root}/submission/unforecast", "id bigint, wf string, reason string")
 
         context = "job string, n_train bigint, n_test bigint, baseline_mae double"
         self.runs = AppendLog(spark, f"{root}/runs", f"{SCHEMAS['model_runs']}, {context}")

@@ -15,7 +15,8 @@ _CANDIDATES = f"""candidates AS (
     SELECT search_id, candidate, metric, count(score) AS n_folds, avg(score) AS mean_score,
            stddev_pop(score) AS std_score, arg_min(candidate_params, fold) AS candidate_params,
            IF(count(score) = 6, round(avg(score), 9) * IF(metric = 'r2', -1, 1), NULL) AS badness
-    FROM (SELECT DISTINCT search_id, candidate, candidate_params, fold, {clean('rmse', 'mae', 'r2', 'cape')} FROM cv_scores)
+    FROM (SELECT DISTINCT search_id, candidate, candidate_params, fold, {clean('rmse', 'mae', 'r2', 'cape')}
+          FROM cv_scores)
     UNPIVOT INCLUDE NULLS (score FOR metric IN (rmse, mae, r2, cape)) GROUP BY search_id, candidate, metric)"""
 
 FORECAST_METRICS = f"""

@@ -37,7 +37,8 @@ def scores(error: str) -> str:
 
 TARGETS = f"targets AS (SELECT DISTINCT id, {clean('production')} FROM metered_output)"
 
-FORECASTS = f"forecasts AS (SELECT DISTINCT batch_id, wf, alg, id, written_at, {clean('prediction')} FROM stored_forecasts)"
+FORECASTS = f"""forecasts AS (
+    SELECT DISTINCT batch_id, wf, alg, id, written_at, {clean('prediction')} FROM stored_forecasts)"""
 
 HORIZONS = f"""horizons(horizon, split_date) AS (VALUES
     ('day', TIMESTAMP '2019-01-14 23:00:00'), ('week', TIMESTAMP '2019-01-08 23:00:00'), ('month', {SPLIT_DATE}))"""

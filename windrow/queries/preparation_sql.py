@@ -16,7 +16,8 @@ def _prepared(train: str, test: str) -> str:
         UNION ALL SELECT id, wf, 'test', valid_time, production, {rightmost(day_ahead=True)} FROM {test}
     ), blended AS (
         SELECT *, {WIND}
-        FROM (SELECT id, wf, split, valid_time, {BLEND}, production FROM {interpolated('newest', 'wf, split', GAPPY, 100)})
+        FROM (SELECT id, wf, split, valid_time, {BLEND}, production
+              FROM {interpolated('newest', 'wf, split', GAPPY, 100)})
     ), train AS (SELECT * FROM blended WHERE split = 'train'), {power_curve('train', 'blended')},
     prepared AS (SELECT * FROM flagged WHERE split = 'test' OR NOT (is_top OR is_bottom OR is_sparse))"""
 

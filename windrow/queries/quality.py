@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow.operators import missing
-from windrow.operators.frames import derive, summarise
+from windrow.operators.frames import summarise
 from windrow.operators.imputation import restoration_errors, restore_by_splines, restore_from_neighbours
 from windrow.operators.ordering import number_rows
 from windrow.operators.splits import sample_rows
@@ -52,7 +52,8 @@ def repeated_farm_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which weather rows lack a usable target, and which targets match no weather row."""
-    return missing.audit_targets(read_table(spark, data_dir, "nwp_train"), read_table(spark, data_dir, "metered_output"))
+    weather, metered = read_table(spark, data_dir, "nwp_train"), read_table(spark, data_dir, "metered_output")
+    return missing.audit_targets(weather, metered)
 
 
 def farm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,9 @@ def farm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     farms = summarise(read_table(spark, data_dir, "farm_hours"), ["wf"], first_id="min(id)", n="count(*)", **statistics)
     configured = read_table(spark, data_dir, "farm_settings").selectExpr("wf", "true AS listed")
     numbered = number_rows(farms, [], ["first_id"]).join(configured, "wf", "left")
-    return numbered.selectExpr("wf", "row_no + 1 AS farm_no", "n AS n_rows", *statistics, "listed IS NOT NULL AS has_settings")
+    return numbered.selectExpr(
+        "wf", "row_no + 1 AS farm_no", "n AS n_rows", *statistics, "listed IS NOT NULL AS has_settings"
+    )
 
 
 def sample_hours(spark: SparkSession, data_dir: str, size: int = 20, seed: int = 1) -> DataFrame:

@@ -35,7 +35,8 @@ def interpolated(table: str, series: str, columns: Sequence[str], limit: int) ->
     return f"""(
         SELECT * EXCLUDE (place) REPLACE ({', '.join(map(filled, columns))})
         FROM (SELECT *, row_number() OVER (PARTITION BY {series} ORDER BY valid_time, id) AS place FROM {table})
-        WINDOW earlier AS (PARTITION BY {series} ORDER BY place), later AS (PARTITION BY {series} ORDER BY place DESC))"""
+        WINDOW earlier AS (PARTITION BY {series} ORDER BY place),
+               later AS (PARTITION BY {series} ORDER BY place DESC))"""
 
 
 NEWEST_RUN_WEATHER = f"SELECT id, wf, {rightmost()} FROM {raw('nwp_train')}"

@@ -61,7 +61,7 @@ def shared_path(spark: SparkSession, label: str) -> str:
 
 
 def write_scratch(rows: DataFrame) -> str:
-    """Write `rows` as a new Parquet table in the shared folder and return its path. It goes when the application ends."""
+    """Write `rows` as a new table in the shared folder and return its path. It goes when the application ends."""
     path = shared_path(rows.sparkSession, "scratch")
     owned = _scratch_tables.get()
     if owned is not None:

@@ -113,9 +113,10 @@ class DeliveryStore:
     def __init__(self, spark: SparkSession, path: str):
         line = "line_id bigint, wf string, split string"
         typed = "id bigint, valid_time timestamp_ntz, " + ", ".join(f"{name} double" for name in VARIABLES)
+        fault = "status string, file_path string, line_text string"
         lengths = "folder string, wf string, split string, n_feature_lines bigint, n_target_lines bigint"
         self.features = FarmTable(spark, f"{path}/features", f"{line}, {typed}", ("split",))
-        self.bad_lines = FarmTable(spark, f"{path}/quarantine", f"{line}, status string, file_path string, line_text string")
+        self.bad_lines = FarmTable(spark, f"{path}/quarantine", f"{line}, {fault}")
         self.targets = FarmTable(spark, f"{path}/targets", f"{line}, id bigint, production double", ("split",))
         self.unequal = FarmTable(spark, f"{path}/unequal_pairs", lengths)
 

@@ -15,13 +15,6 @@ from windrow.operators.scoring import NEWEST_FIRST
 from windrow.runtime import materialise, scratch_scope
 from windrow.sources.stores import AppendLog, FarmTable, replace_table
 
-SUBMISSION_SCHEMA = "ID bigint, Production double"
-
-
-def as_submission(rows: DataFrame) -> DataFrame:
-    """`id` and `production` under the names that a submission file has."""
-    return rows.selectExpr("id AS ID", "production AS Production")
-
 
 class PredictionStore:
     """The newest saved batch of predictions of each farm and algorithm."""
@@ -55,7 +48,7 @@ class SubmissionTable:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "id bigint, wf string, alg string, batch_id bigint, written_at timestamp_ntz, production double"
-        self.log = AppendLog(spark, path, schema)
+        self.log, self.csv_path = AppendLog(spark, f"{path}/loads", schema), f"{path}/csv"
 
     def merge(self, forecasts: DataFrame) -> None:
         """Insert new ids and update known ones with newer forecasts. A missing prediction replaces nothing."""
@@ -68,9 +61,9 @@ class SubmissionTable:
         """The current row of every id."""
         return self.log.latest(["id"])
 
-    def export(self, path: str) -> None:
-        """Write the table as submission CSV."""
-        replace_table(as_submission(self.read()), path, format="csv")
+    def export(self) -> None:
+        """Write the table as submission CSV into its subfolder `csv`."""
+        replace_table(self.read().selectExpr("id AS ID", "production AS Production"), self.csv_path, format="csv")
 
 
 class RunEntries:

@@ -79,10 +79,10 @@ class FarmTable:
         """Range partitioning keeps a small farm in one file and spreads a large one over many tasks."""
         names = _names(self.schema)
         layout = ["farm", *self.subfolders, *(name for name in names if name.lower() in ("line_id", "id"))]
-        spread = with_farm_folder(rows).repartitionByRange(task_count(self.spark), *layout).sortWithinPartitions(*layout)
+        spread = with_farm_folder(rows).repartitionByRange(task_count(self.spark), *layout)
         stored = (expand(spread) if expand else spread).selectExpr(*dict.fromkeys([*names, *folders]))
-        writer = stored.write.format(self.format)
-        return writer.options(maxRecordsPerFile=ROWS_PER_FILE, **self._options()).partitionBy(*folders).mode("overwrite")
+        writer = stored.write.format(self.format).options(maxRecordsPerFile=ROWS_PER_FILE, **self._options())
+        return writer.partitionBy(*folders).mode("overwrite")
 
     def _options(self) -> dict[str, str]:
         return files.OWN_CSV_OPTIONS if self.format == "csv" else files.PARQUET_OPTIONS

@@ -54,7 +54,8 @@ def read_csv(spark: SparkSession, path: str, schema: str, multiline: bool = Fals
     price that Spark can no longer split a file between tasks.
     """
     declared = StructType.fromDDL(schema)
-    options = {**files.CSV_OPTIONS, "multiLine": multiline, "nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
+    non_finite = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
+    options = {**files.CSV_OPTIONS, **non_finite, "multiLine": multiline}
     header = spark.read.options(**options).csv(path).columns
     check_columns([standard_name(name) for name in header], declared.fieldNames(), path)
     as_spelt = StructType([StructField(name, field.dataType) for name, field in zip(header, declared)])

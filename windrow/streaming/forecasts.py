@@ -41,8 +41,8 @@ class RunningErrors(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, targets: DataFrame):
         super().__init__(spark, folder)
         self.targets = targets
-        schema = "wf string, alg string, n_rows bigint, rmse double, mae double, cape double, last_written timestamp_ntz"
-        self.scores = AppendLog(spark, f"{folder}/scores", schema)
+        errors = "n_rows bigint, rmse double, mae double, cape double, last_written timestamp_ntz"
+        self.scores = AppendLog(spark, f"{folder}/scores", f"wf string, alg string, {errors}")
 
     def sinks(self, deliveries: DataFrame) -> dict[str, DataStreamWriter]:
         pairs = clamp_predictions(with_actuals(once_each(deliveries.where("prediction IS NOT NULL")), self.targets))

@@ -104,8 +104,8 @@ class DailyCoverage(StreamJob):
         hours = derive(newest_runs(with_valid_time(deliveries)), day="date(valid_time)")
         empty = {f"empty{nwp}": f"count_if(coalesce({', '.join(names)}) IS NULL)" for nwp, names in _NEWEST.items()}
         days = summarise(hours, ["wf", "day"], n_rows="count(*)", **empty)
-        models = fan_out(days, ["wf", "day", "n_rows"], [{"nwp": f"'{nwp}'", "n_empty": f"empty{nwp}"} for nwp in _NEWEST])
-        return {"coverage": into_log(models, self.counts).outputMode("update")}
+        models = [{"nwp": f"'{nwp}'", "n_empty": f"empty{nwp}"} for nwp in _NEWEST]
+        return {"coverage": into_log(fan_out(days, ["wf", "day", "n_rows"], models), self.counts).outputMode("update")}
 
     def result(self) -> DataFrame:
         return derive(self.counts.latest(["wf", "day", "nwp"]), missing_pct=percentage("n_empty", "n_rows"))

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from windrow.sources.tables import SCHEMAS
 
 
+def given_result_of(query: Callable, tables: str):
+    """Gives the test the fixture `result`: the rows of `query` on the folder that the fixture `tables` names."""
+    return pytest.mark.parametrize("result", [(query, tables)], ids=[query.__name__], indirect=True)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the input tables in `data_dir`."""
     with duckdb.connect() as connection:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
@@ -17,7 +19,10 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Europe/Paris",
-        "spark.driver.memory": "4g",
+        "spark.default.parallelism": "4",
+        "spark.driver.memory": "3g",
+        # Thousands of tiny jobs run faster with the quick compiler and a small young heap.
+        "spark.driver.extraJavaOptions": "-Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
@@ -46,6 +51,24 @@ def odd_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def started_queries(spark, request) -> Iterator[dict[tuple, Future]]:
+    """Starts the queries of all selected `given_result_of` tests side by side; a small query mostly waits."""
+    session, pool = spark.newSession(), ThreadPoolExecutor(4)
+
+    def run(query: Callable, data_dir: str) -> pa.Table:
+        return query(session, data_dir).toArrow()
+
+    cases = (item.callspec.params["result"] for item in request.session.items if "result" in item.fixturenames)
+    yield {(query, tables): pool.submit(run, query, request.getfixturevalue(tables)) for query, tables in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, started_queries) -> pa.Table:
+    return started_queries[request.param].result()
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, object], None]]:
     """Sets session options for one test, such as a block size that makes small groups count as large."""

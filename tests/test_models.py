@@ -8,12 +8,14 @@ import pytest
 
 from tests import brute_force
 from tests.brute_force import FEATURES, complete_hours, to_pandas, trainable_farms
-from tests.compare import run_sql
+from tests.compare import given_result_of, run_sql
 from windrow.models.algorithms import ALGORITHMS, CLASSICAL, spell_grid
 from windrow.queries import models
 from windrow.queries.preparation_sql import BUILD_SUBMISSION_FEATURES, PREPARE_PRIMARY_DATA
 from windrow.runtime import BLOCK_ROWS
 
+TUNED = {"KNN": models.model_knn, "MARS": models.model_mars, "RF": models.model_forest, "SVM": models.model_svr}
+
 
 def assert_forecasts_beat_the_mean(forecasts: pd.DataFrame, data_dir: str, ratio: float = 0.7) -> None:
     farms, test = trainable_farms(data_dir), complete_hours(data_dir, "test")
@@ -27,19 +29,19 @@ def assert_forecasts_beat_the_mean(forecasts: pd.DataFrame, data_dir: str, ratio
 
 
 @pytest.mark.parametrize(
-    "alg, query",
-    [("KNN", models.model_knn), ("MARS", models.model_mars), ("RF", models.model_forest), ("SVM", models.model_svr)],
+    "alg, result", [(alg, (query, "odd_dir")) for alg, query in TUNED.items()], ids=list(TUNED), indirect=["result"]
 )
-def test_tuned_models_forecast_the_held_out_month(spark, odd_dir, alg, query):
-    forecasts = to_pandas(query(spark, odd_dir))
+def test_tuned_models_forecast_the_held_out_month(result, odd_dir, alg):
+    forecasts = result.to_pandas()
     assert_forecasts_beat_the_mean(forecasts, odd_dir)
     assert (forecasts.prediction >= 0).all() and set(forecasts.params) <= set(spell_grid(ALGORITHMS[alg].grid))
     assert all(len(names) == 2 and names[0] < names[1] and set(names) < set(FEATURES) for names in forecasts.features)
     assert set(forecasts.params[forecasts.wf == "idle"]) == {spell_grid(ALGORITHMS[alg].grid)[0]}
 
 
-def test_the_network_forecasts_the_held_out_month(spark, medium_dir):
-    assert_forecasts_beat_the_mean(to_pandas(models.model_network(spark, medium_dir)), medium_dir)
+@given_result_of(models.model_network, "medium_dir")
+def test_the_network_forecasts_the_held_out_month(result, medium_dir):
+    assert_forecasts_beat_the_mean(result.to_pandas(), medium_dir)
 
 
 @pytest.mark.parametrize("block_rows", [50_000, 19])
@@ -51,14 +53,16 @@ def test_loaded_models_predict_as_before_saving(spark, odd_dir, configure, block
         assert_forecasts_beat_the_mean(forecasts[forecasts.alg == alg], odd_dir)
 
 
-def test_transformed_targets_come_back_as_energy(spark, medium_dir):
-    forecasts = to_pandas(models.transformed_target_forecast(spark, medium_dir))
+@given_result_of(models.transformed_target_forecast, "medium_dir")
+def test_transformed_targets_come_back_as_energy(result, medium_dir):
+    forecasts = result.to_pandas()
     for alg in CLASSICAL:
         assert_forecasts_beat_the_mean(forecasts[forecasts.alg == alg], medium_dir)
 
 
-def test_configured_models_are_cross_validated(spark, odd_dir):
-    scores = to_pandas(models.cross_validate_chosen_model(spark, odd_dir)).sort_values(["wf", "fold"])
+@given_result_of(models.cross_validate_chosen_model, "odd_dir")
+def test_configured_models_are_cross_validated(result, odd_dir):
+    scores = result.to_pandas().sort_values(["wf", "fold"])
     farms = trainable_farms(odd_dir)
     assert set(scores.wf) == set(farms) - {"unlisted"}
     for wf, folds in scores.groupby("wf"):
@@ -68,8 +72,9 @@ def test_configured_models_are_cross_validated(spark, odd_dir):
     assert scores.r2[scores.wf == "WF1"].iloc[-1] > 0.3 and scores.r2[scores.wf == "stuck"].isna().all()
 
 
-def test_validation_curves_start_at_the_mean_and_improve(spark, odd_dir):
-    curves, farms = to_pandas(models.model_validation_curves(spark, odd_dir)), trainable_farms(odd_dir)
+@given_result_of(models.model_validation_curves, "odd_dir")
+def test_validation_curves_start_at_the_mean_and_improve(result, odd_dir):
+    curves, farms = result.to_pandas(), trainable_farms(odd_dir)
     assert (curves.alg.value_counts() / len(farms)).to_dict() == {"RF": 20, "MARS": 17, "SVM": 12}
     assert np.isfinite(curves[["train_rmse", "test_rmse"]]).all(axis=None)
     y, own = farms["WF1"].production.to_numpy(), curves[curves.wf == "WF1"]
@@ -79,15 +84,17 @@ def test_validation_curves_start_at_the_mean_and_improve(spark, odd_dir):
     assert (own.groupby("alg").test_rmse.min() < 0.8 * mean_only).all()
 
 
-def test_more_history_helps_every_algorithm(spark, odd_dir):
-    curves = to_pandas(models.model_learning_curves(spark, odd_dir))
+@given_result_of(models.model_learning_curves, "odd_dir")
+def test_more_history_helps_every_algorithm(result, odd_dir):
+    curves = result.to_pandas()
     assert len(curves) == 30 * len(trainable_farms(odd_dir, 20))
     errors = curves[curves.wf == "WF1"].pivot(index="step", columns="alg", values="test_rmse")
     assert (errors.loc[10] < errors.loc[1]).all()
 
 
-def test_the_network_improves_over_the_epochs(spark, odd_dir):
-    history, farms = to_pandas(models.network_training_history(spark, odd_dir)), trainable_farms(odd_dir)
+@given_result_of(models.network_training_history, "odd_dir")
+def test_the_network_improves_over_the_epochs(result, odd_dir):
+    history, farms = result.to_pandas(), trainable_farms(odd_dir)
     sizes = history.wf.map({wf: len(rows) for wf, rows in farms.items()})
     assert len(history) == 100 * len(farms)
     assert (history.n_fit == 9 * sizes // 10).all() and (history.n_fit + history.n_validation == sizes).all()
@@ -96,8 +103,9 @@ def test_the_network_improves_over_the_epochs(spark, odd_dir):
     assert loss[100] < min(loss[1], farms["WF1"].production.var() / 2)
 
 
-def test_elimination_keeps_wind_speed_to_the_end(spark, odd_dir):
-    stages = to_pandas(models.recursive_feature_elimination(spark, odd_dir)).sort_values("n_features", ascending=False)
+@given_result_of(models.recursive_feature_elimination, "odd_dir")
+def test_elimination_keeps_wind_speed_to_the_end(result, odd_dir):
+    stages = result.to_pandas().sort_values("n_features", ascending=False)
     assert set(stages.wf) == set(trainable_farms(odd_dir))
     for _, own in stages.groupby("wf"):
         left = set(FEATURES)
@@ -170,7 +178,8 @@ def test_the_classifier_takes_exactly_its_gradient_steps(spark, odd_dir, tmp_pat
     assert list(pd.read_parquet(tmp_path / "accuracy").accuracy) == [found.accuracy.iloc[0]]
 
 
-def test_the_submission_covers_every_future_hour(spark, odd_dir):
+@given_result_of(models.predict_submission, "odd_dir")
+def test_the_submission_covers_every_future_hour(result, odd_dir):
     rows = run_sql(BUILD_SUBMISSION_FEATURES, odd_dir).to_pandas()
     sizes = rows[rows.split == "train"].dropna().wf.value_counts()
     choices = run_sql(
@@ -180,16 +189,20 @@ def test_the_submission_covers_every_future_hour(spark, odd_dir):
     ).to_pandas()
     expected = rows[rows.split == "test"].merge(choices[choices.wf.isin(sizes.index[sizes >= 7])], how="left")
     expected = expected.sort_values("id", ignore_index=True)
-    found = to_pandas(models.predict_submission(spark, odd_dir)).sort_values("id", ignore_index=True)
+    found = result.to_pandas().sort_values("id", ignore_index=True)
     shown = ["id", "wf", "alg", "run_id"]
     assert found[shown].fillna(-1).values.tolist() == expected[shown].fillna(-1).values.tolist()
     assert found.production.isna().equals(expected[["alg", *FEATURES]].isna().any(axis=1))
     assert found.production.min() >= 0 and found.production[found.wf == "WF1"].corr(expected.wspeed) > 0.5
 
 
-@pytest.mark.parametrize("query, most", [(models.feature_count_sweep_basic, 2), (models.feature_count_sweep_cyclic, 6)])
-def test_feature_count_sweeps_use_nested_features(spark, odd_dir, query, most):
-    runs = to_pandas(query(spark, odd_dir)).sort_values("k_best")
+@pytest.mark.parametrize(
+    "result, most",
+    [((models.feature_count_sweep_basic, "odd_dir"), 2), ((models.feature_count_sweep_cyclic, "odd_dir"), 6)],
+    indirect=["result"],
+)
+def test_feature_count_sweeps_use_nested_features(result, odd_dir, most):
+    runs = result.to_pandas().sort_values("k_best")
     assert set(runs.wf) == set(trainable_farms(odd_dir)) - {"retired"} and len(runs) == runs.wf.nunique() * 4 * most
     for _, own in runs.groupby(["wf", "alg"]):
         chosen = [set(names) for names in own.features]
@@ -198,8 +211,9 @@ def test_feature_count_sweeps_use_nested_features(spark, odd_dir, query, most):
     assert (large.mae < large.baseline_mae).all()
 
 
-def test_the_horizon_sweep_prepares_each_horizon_on_its_own(spark, medium_dir):
-    runs = to_pandas(models.horizon_sweep(spark, medium_dir))
+@given_result_of(models.horizon_sweep, "medium_dir")
+def test_the_horizon_sweep_prepares_each_horizon_on_its_own(result, medium_dir):
+    runs = result.to_pandas()
     sizes = run_sql(PREPARE_PRIMARY_DATA, medium_dir).to_pandas().dropna().groupby(["wf", "split"]).size().unstack()
     expected = sizes.query("train >= 7 and test > 0")[["train", "test"]]
     assert set(runs.horizon) == {"day", "week", "month"} and not runs.duplicated(["horizon", "wf", "alg"]).any()

@@ -22,7 +22,7 @@ from windrow.operators.lookup import attach
 from windrow.operators.neighbours import list_neighbours
 from windrow.operators.ordering import exact_quantiles, number_rows
 from windrow.operators.outliers import farm_limits, with_production_bin
-from windrow.operators.point_search import nearest_points
+from windrow.operators.point_search import nearest_points, shortened
 from windrow.operators.profiling import correlations
 from windrow.operators.splits import blocked_folds, expanding_folds, hold_back_tail
 from windrow.operators.weather import runs_as_rows
@@ -144,7 +144,13 @@ def test_point_search_equals_comparing_all_pairs(n_points, n_axes, k, levels, me
     all_pairs = brute_force.distances(queries, points, metric)
     rows, distances = nearest_points(points, queries, k, metric)
     np.testing.assert_array_equal(rows, np.argsort(all_pairs, axis=1, kind="stable")[:, :k])
-    np.testing.assert_array_equal(distances, np.sort(all_pairs, axis=1)[:, :k])
+    np.testing.assert_array_equal(distances, shortened(np.sort(all_pairs, axis=1))[:, :k])
+
+
+def test_distances_that_are_equal_on_paper_tie():
+    points = np.array([[0.1, 0.2], [0.3, 0.0]])
+    rows, distances = nearest_points(points, np.zeros((1, 2)), 1, "manhattan")
+    assert points[0].sum() > points[1].sum() and rows == 0 and distances == pytest.approx(0.3, rel=1e-12)
 
 
 def test_neighbour_join_is_exact_when_a_third_of_the_rows_are_one_point(spark, configure):
@@ -156,7 +162,8 @@ def test_neighbour_join_is_exact_when_a_third_of_the_rows_are_one_point(spark, c
     configure(BLOCK_ROWS, 40)
     examples = spark.createDataFrame(rows, "wf string, id long, x array<double>, y double, is_train boolean")
     found = to_pandas(list_neighbours(examples, ["wf"], 6)).sort_values(["id", "rank"])
-    nearest = np.argsort(brute_force.distances(x[~is_train], x[is_train]), axis=1, kind="stable")[:, :6]
+    tenths = (10 * x).round()
+    nearest = np.argsort(brute_force.distances(tenths[~is_train], tenths[is_train]), axis=1, kind="stable")[:, :6]
     np.testing.assert_array_equal(found.neighbour_id, np.flatnonzero(is_train)[nearest].ravel())
     np.testing.assert_array_equal(found.neighbour_y, found.neighbour_id)
 

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from tests.compare import assert_same_rows, data_files, run_sql
 from windrow.models.fleet import ModelStore
 from windrow.operators.features import BASIC
+from windrow.operators.frames import derive
 from windrow.operators.outliers import ANY_FLAG, PowerCurves
 from windrow.operators.scoring import clamp_predictions, score, with_actuals
 from windrow.operators.splits import DEFAULT_SPLIT_DATE, is_history
@@ -81,7 +82,8 @@ def test_live_forecasts_equal_the_stored_models_batch_forecasts(spark, odd_dir,
     store.save(fit_configured_models(spark, odd_dir))
     found = deliver(lambda folder: LiveForecasts(spark, folder, store, DEFAULT_SPLIT_DATE), odd_dir, tmp_path).result()
     later = BASIC.expand(read_table(spark, odd_dir, "farm_hours").where(f"NOT {is_history()}"))
-    expected = clamp_predictions(store.load().predict(later.dropna(subset=BASIC.names), BASIC.names, keep=["valid_time"]))
+    usable = later.dropna(subset=BASIC.names)
+    expected = clamp_predictions(store.load().predict(usable, BASIC.names, keep=["valid_time"]))
     assert_same_rows(found, expected.select(*found.columns))
 
 

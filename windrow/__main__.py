@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 from windrow.plans.options import Options
-from windrow.plans.workflow import ALL_STAGES, JOBS, start
+from windrow.plans.workflow import ALL_STAGES, JOBS, run_stages, start
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -17,10 +18,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(
         prog="windrow",
         description="Run one wind power forecasting job, or all stages from raw tables to the submission.",
-        epilog=Options.__doc__,
+        epilog=_guide(),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=[*JOBS, ALL_STAGES], metavar="JOB", help=", ".join([*JOBS, ALL_STAGES]))
+    parser.add_argument("job", choices=[*JOBS, ALL_STAGES], metavar="JOB", help="one of the jobs below")
     parser.add_argument("--data", required=True, help="folder with the input tables")
     parser.add_argument("--workspace", required=True, help="folder for the jobs' output")
     parser.add_argument("--farm", help="work on this farm only")
@@ -38,5 +39,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     start(spark, arguments.job, arguments.data, arguments.workspace, arguments.farm, overrides)
 
 
+def _guide() -> str:
+    """What each job and option does, from their docstrings."""
+    jobs = {name: getattr(job, "func", job) for name, job in JOBS.items()} | {ALL_STAGES: run_stages}
+    lines = (f"    {name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
+    return "\n".join(["jobs:", *lines, "", "options for --set:" + inspect.getdoc(Options).partition("Attributes:")[2]])
+
+
 if __name__ == "__main__":
     main()

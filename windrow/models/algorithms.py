@@ -163,5 +163,7 @@ ALGORITHMS = {
     ),
 }
 
+NETWORK_WIDTHS = range(1, 84, 5)
+
 # The algorithms that sweeps compare and that submissions use.
 CLASSICAL = ("KNN", "MARS", "RF", "SVM")

@@ -22,6 +22,9 @@ from windrow.runtime import materialise, task_count
 
 FAN_IN = 16
 
+# Spark packs many blocks at a time, in memory that it can't spill, so those are kept smaller.
+PACKED_FILL = 0.125
+
 Start = Callable[[dict, Profile], Learner]
 """Makes the learner for the set with the given key."""
 
@@ -52,7 +55,7 @@ def apply_models(models: DataFrame, rows: DataFrame, keys: Sequence[str], use: U
         return use(key, from_bytes(row["model"].as_py()), pa.Table.from_struct_array(row["rows"].values))
 
     payload = ", ".join(name for name in rows.columns if name not in keys)
-    dealt = with_blocks(rows, keys).repartition(task_count(rows.sparkSession), *keys, "block")
+    dealt = with_blocks(rows, keys, PACKED_FILL).repartition(task_count(rows.sparkSession), *keys, "block")
     packed = summarise(dealt, [*keys, "block"], rows=f"collect_list(struct({payload}))")
     return map_rows(attach(packed, models.select(*keys, "model"), keys), keys, use_on_block, schema)
 

@@ -22,14 +22,14 @@ BlockFunction = Callable[[dict, pa.Table], Iterable[Columns]]
 RowFunction = Callable[[dict, dict[str, pa.Scalar]], Iterable[Columns]]
 
 
-def count_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """How many blocks each group needs: `n_blocks`."""
-    return summarise(rows, keys, n_blocks=f"ceil(count(*) / {block_rows(rows.sparkSession)})")
+def count_blocks(rows: DataFrame, keys: Sequence[str], fill: float = 1.0) -> DataFrame:
+    """How many blocks each group needs, if they are filled to the share `fill`: `n_blocks`."""
+    return summarise(rows, keys, n_blocks=f"ceil(count(*) / {fill * block_rows(rows.sparkSession)}D)")
 
 
-def with_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_blocks(rows: DataFrame, keys: Sequence[str], fill: float = 1.0) -> DataFrame:
     """Deal each group's rows by a hash of `id` into `n_blocks` blocks, so every `block` resembles its group."""
-    return derive(attach(rows, count_blocks(rows, keys), keys), block="pmod(xxhash64(id), n_blocks)")
+    return derive(attach(rows, count_blocks(rows, keys, fill), keys), block="pmod(xxhash64(id), n_blocks)")
 
 
 @dataclass(frozen=True)

@@ -19,7 +19,7 @@ from windrow.operators.hashing import uniforms
 from windrow.operators.lookup import attach
 from windrow.operators.neighbours import Neighbours, neighbour_join
 from windrow.operators.ordering import distribution, running_totals
-from windrow.operators.point_search import nearest_points
+from windrow.operators.point_search import TIE_SLACK, nearest_points
 from windrow.runtime import materialise
 
 N_NEIGHBOURS = 3
@@ -108,7 +108,7 @@ def _estimate(pair: np.ndarray, noise: np.ndarray) -> float:
     for axis in points.T:
         order = np.argsort(axis)
         line = axis[order]
-        reach = np.maximum(radius[order] - SLACK * (radius[order] + np.abs(line)), 0)
+        reach = np.maximum(radius[order] / TIE_SLACK - SLACK * np.abs(line), 0)
         score -= digamma[np.searchsorted(line, line + reach, "right") - np.searchsorted(line, line - reach)].mean()
     return score
 
@@ -147,7 +147,7 @@ def _estimate_across_blocks(rows: DataFrame, keys: Sequence[str], features: Sequ
     schema = "id bigint, x array<double>, radius double"
     balls = materialise(neighbour_join(points, ["pair", "n_neighbors", "metric"], radii, schema))
     strips = balls.selectExpr("pair", "id", "radius", "posexplode(x) AS (axis, value)")
-    strips = derive(strips, reach=f"greatest(radius - {SLACK}D * (radius + abs(value)), 0D)")
+    strips = derive(strips, reach=f"greatest(radius / {TIE_SLACK}D - {SLACK}D * abs(value), 0D)")
     crowding = summarise(_count_within(strips, ["pair", "axis"]), ["pair"], crowding=f"2 * avg({_digamma('inside')})")
     score = f"{_digamma('n_rows')} + {_digamma(str(N_NEIGHBOURS))} - crowding"
     scored = derive(scales.join(crowding, "pair", "left"), feature=f"{text_array(features)}[position]")

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from windrow.operators.blocks import Columns, count_blocks, fields_of, map_blocks, matrix, split_by_size, vector
 from windrow.operators.frames import derive, first_rows, summarise
 from windrow.operators.lookup import Lookup, attach
-from windrow.operators.point_search import nearest_points
+from windrow.operators.point_search import TIE_SLACK, nearest_points
 from windrow.runtime import block_rows, materialise
 
 FAN_OUT = 8
@@ -203,7 +203,7 @@ class _CellSearch:
             boxes = summarise(sides, self.cell_keys, sides="array_sort(collect_list(struct(axis, low, high)))")
             children = derive(boxes, child="_cell", _cell=f"_cell DIV {FAN_OUT}")
             families = summarise(children, self.cell_keys, _boxes="collect_list(struct(child, sides))")
-            near = f"explode(filter(_boxes, box -> {distance} <= _reach).child)"
+            near = f"explode(filter(_boxes, box -> {distance} <= {TIE_SLACK}D * _reach).child)"
             visits = attach(visits, families, self.cell_keys).selectExpr(*queries.columns, f"{near} AS _cell")
         return visits.where("_cell != _home")
 

@@ -6,6 +6,10 @@ from collections.abc import Iterable
 
 import numpy as np
 
+# Distances keep this many bits, so that two which are equal on paper tie whatever their rounding errors.
+DISTANCE_BITS = 40
+TIE_SLACK = 1 + 2.0 ** (2 - DISTANCE_BITS)
+
 _SPARE_POINTS_PER_LEAF = 24
 _DISTANCES_PER_CHUNK = 1 << 17
 
@@ -27,13 +31,19 @@ def nearest_points(
     while start < len(queries):
         chunk = slice(start, start + size)
         asked = np.ascontiguousarray(queries[chunk].T)
-        radius = np.fmin(tree.radius(asked), within[chunk])
-        *hits, n_compared = tree.points_within(asked, radius)
-        rows[chunk], distances[chunk] = _first_k(*hits, radius, k)
+        radius = TIE_SLACK * np.fmin(tree.radius(asked), within[chunk])
+        query, row, distance, n_compared = tree.points_within(asked, radius)
+        rows[chunk], distances[chunk] = _first_k(query, row, shortened(distance), radius, k)
         start, size = start + size, int(np.clip(size * _DISTANCES_PER_CHUNK // (n_compared + 1), 16, 2048))
     return kept[rows], distances
 
 
+def shortened(distances: np.ndarray) -> np.ndarray:
+    """Non-negative doubles rounded to `DISTANCE_BITS` bits after the leading one."""
+    spare = np.finfo(np.float64).nmant - DISTANCE_BITS
+    return ((distances.view(np.int64) + (1 << spare - 1)) >> spare << spare).view(np.float64)
+
+
 class _Tree:
     """A balanced k-d tree as arrays, which a whole chunk of queries descends at once. Coordinates come axis by axis."""
 

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from windrow.functions.values import all_known, text_array
 from windrow.operators.frames import derive
 from windrow.operators.information import blockwise_information, rank_features
-from windrow.operators.splits import DEFAULT_SPLIT_DATE, with_split
+from windrow.operators.splits import with_split
 from windrow.plans.workspace import Run, Track
 from windrow.runtime import concurrently, materialise
 
 
 def archive_hours(run: Run) -> DataFrame:
     """The archive of blended hours, divided at the split date."""
-    return with_split(run.table("farm_hours"), run.options.split_date or DEFAULT_SPLIT_DATE)
+    return with_split(run.table("farm_hours"), run.options.last_train_hour)
 
 
 def build_for_evaluation(run: Run) -> None:

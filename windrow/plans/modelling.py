@@ -17,7 +17,7 @@ from windrow.operators.frames import derive
 from windrow.operators.lookup import attach
 from windrow.operators.ordering import number_rows
 from windrow.operators.scoring import clamp_predictions, score
-from windrow.operators.splits import DEFAULT_SPLIT_DATE, hold_back_tail, with_split
+from windrow.operators.splits import hold_back_tail, with_split
 from windrow.plans.features import archive_hours
 from windrow.plans.run_log import run_records
 from windrow.plans.workspace import Run
@@ -25,7 +25,7 @@ from windrow.runtime import concurrently, materialise
 
 
 def tune_and_forecast(run: Run, alg: str) -> None:
-    """Search the grid of `alg` per farm, refit each winner on all train rows, and forecast the test rows.
+    """Search one algorithm's grid per farm, refit each winner on all train rows, and forecast the test rows.
 
     Stores the scores of every candidate and fold, the models, the forecasts and the residuals of both splits, and
     appends one record per farm to the run log. Negative forecasts are raised to 0, except for the network's.
@@ -42,7 +42,8 @@ def tune_and_forecast(run: Run, alg: str) -> None:
     fitted = materialise(fitted if alg == "ANN" else clamp_predictions(fitted))
     forecasts = fitted.where("split = 'test'")
     results = models.summary().join(score(forecasts, ["wf"]).withColumnRenamed("n_rows", "n_test"), "wf", "left")
-    results = derive(results, split_date=time_literal(options.split_date or DEFAULT_SPLIT_DATE))
+    if options.split_date or options.hours_from == "archive":
+        results = derive(results, split_date=time_literal(options.last_train_hour))
 
     output, farm = workspace.model_output(alg), options.farm
     concurrently(

@@ -6,10 +6,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, fields
 from datetime import datetime
 
-from windrow.models.algorithms import ALGORITHMS, Grid
+from windrow.models.algorithms import ALGORITHMS, NETWORK_WIDTHS, Grid
 from windrow.operators.experiments import METRICS
 from windrow.operators.features import FeatureSet
-from windrow.operators.splits import N_FOLDS
+from windrow.operators.splits import DEFAULT_SPLIT_DATE, N_FOLDS
 
 SPLIT_DATE_FORMAT = "%Y-%m-%d %H:%M:%S"
 
@@ -41,7 +41,7 @@ class Options:
         model_choice: for a submission, take each farm's 'configured' algorithm, its 'tuned' model of `alg`,
             or the setup of its 'best_logged' run in this workspace.
         alg: the algorithm for the choice 'tuned'.
-        grids: per algorithm, hyper-parameter values that replace those of the standard grid.
+        grids: per algorithm, hyper-parameter values in place of the standard grid's; as text, `RF.max_depth=5,9`.
     """
 
     farm: str | None = None
@@ -92,6 +92,11 @@ class Options:
                 raise ValueError(f"unknown option {name!r}; choose from {', '.join(defaults)}")
         return cls(**values, grids=grids)
 
+    @property
+    def last_train_hour(self) -> datetime:
+        """The split date for rows that have no split yet."""
+        return self.split_date or DEFAULT_SPLIT_DATE
+
     @property
     def feature_set(self) -> FeatureSet:
         """The features to derive."""
@@ -103,8 +108,9 @@ class Options:
         return range(1 if self.search_k_best else self.k_best, self.k_best + 1)
 
     def grid(self, alg: str) -> Grid:
-        """The hyper-parameter values that a search tries."""
-        return {**ALGORITHMS[alg].grid, **self.grids.get(alg, {})}
+        """The hyper-parameter values that a search tries. A network on a transformed target also tries widths."""
+        widths = {"n_neurons": NETWORK_WIDTHS} if alg == "ANN" and self.transform_target else {}
+        return {**ALGORITHMS[alg].grid, **widths, **self.grids.get(alg, {})}
 
 
 def _parse_value(name: str, text: str, default: object) -> object:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from windrow.functions.times import format_time
 from windrow.operators.frames import derive
 from windrow.operators.outliers import PowerCurves, remove_by_row, remove_by_speed
-from windrow.operators.splits import DEFAULT_SPLIT_DATE, with_split
+from windrow.operators.splits import with_split
 from windrow.operators.weather import (
     blend_models,
     fill_model_gaps,
@@ -54,7 +54,7 @@ def clean_hours(
 def prepare_for_evaluation(run: Run) -> None:
     """Clean the history and export it as train and test sets, divided at the split date."""
     raw = run.table("nwp_train")
-    timed = with_split(with_valid_time(raw), run.options.split_date or DEFAULT_SPLIT_DATE)
+    timed = with_split(with_valid_time(raw), run.options.last_train_hour)
     newest = usable_runs(timed).join(read_targets(run.spark, run.data_dir), "id")
     _export(run, run.workspace.evaluation, newest, {"nwp_train": raw}, has_target="true")
 

@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from windrow.functions.times import time_literal
 from windrow.functions.values import all_known
 from windrow.models.algorithms import ALGORITHMS, spell
 from windrow.models.tuning import ModelSearch
@@ -61,8 +62,9 @@ def choose_models(run: Run) -> DataFrame:
         winners = run.workspace.evaluation.models.load(options.farm, options.alg).summary()
         return winners.selectExpr("wf", "alg", "k_best", "params", "bigint(NULL) AS run_id")
     if options.model_choice == "best_logged":
-        scored = only_farm(run.workspace.runs.read(), options.farm).where("scores.cape IS NOT NULL")
-        chosen = first_rows(scored, ["wf"], ["split_date", "scores.cape", "run_id"])
+        comparable = f"scores.cape IS NOT NULL AND coalesce(split_date = {time_literal(options.last_train_hour)}, true)"
+        scored = only_farm(run.workspace.runs.read(), options.farm).where(comparable)
+        chosen = first_rows(scored, ["wf"], ["scores.cape", "run_id"])
     else:
         finished = run.table("model_runs").where("run_status = 'FINISHED'").select("wf", "alg", "run_id", "params")
         newest = first_rows(finished, ["wf", "alg"], ["run_id DESC"])

@@ -20,7 +20,7 @@ from windrow.models.fleet import MODEL_NAME
 from windrow.models.tuning import ModelSearch, best_candidates
 from windrow.operators.frames import derive, fan_out
 from windrow.operators.scoring import clamp_predictions, score, score_mean_forecast
-from windrow.operators.splits import DEFAULT_SPLIT_DATE, HORIZONS, with_horizons
+from windrow.operators.splits import HORIZONS, with_horizons
 from windrow.operators.weather import with_valid_time
 from windrow.plans.modelling import model_input
 from windrow.plans.preparation import clean_hours, usable_runs
@@ -46,8 +46,8 @@ def sweep_horizons(run: Run, algs: Sequence[str] = CLASSICAL) -> None:
 
 def sweep_feature_counts(run: Run, algs: Sequence[str] = CLASSICAL) -> None:
     """Tune every algorithm on the best 1 to `k_best` features."""
-    rows, features = model_input(run)
-    rows = materialise(derive(rows, split_date=time_literal(run.options.split_date or DEFAULT_SPLIT_DATE)))
+    rows, features = model_input(run.with_options(split_date=run.options.last_train_hour))
+    rows = materialise(derive(rows, split_date=time_literal(run.options.last_train_hour)))
     _sweep(run, FEATURE_COUNT_SWEEP, rows, features, algs, range(1, run.options.k_best + 1))
 
 

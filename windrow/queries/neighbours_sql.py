@@ -56,7 +56,7 @@ WITH {_FOLDS}, scaled AS (SELECT *, {_coordinates('wspeed wdir', 'wf, fold', "ro
     FROM scaled q JOIN scaled p USING (wf, fold), (VALUES ('euclidean'), ('manhattan')) AS metrics(metric)
     WHERE q.role = 'test' AND p.role = 'train'
 ), ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY id, metric ORDER BY distance, neighbour_id) AS rank,
+    SELECT *, row_number() OVER (PARTITION BY id, metric ORDER BY round(distance, 11), neighbour_id) AS rank,
            IF(min(distance) OVER (PARTITION BY id, metric) = 0, (distance = 0)::INT, 1 / distance) AS weight
     FROM pairs QUALIFY rank <= 49
 ), predicted AS (

@@ -132,9 +132,9 @@ class AppendLog:
         held = first_rows(self._with_load().join(rows, list(keys), "left_semi"), keys, ["load DESC"])
         self.append(rows.subtract(held.selectExpr(*rows.columns)), load)
 
-    def read(self) -> DataFrame:
-        """The rows of all finished loads."""
-        return self._with_load().drop("load")
+    def read(self, since_load: int = 0) -> DataFrame:
+        """The rows of the finished loads."""
+        return self._with_load().where(f"load >= {since_load}").drop("load")
 
     def latest(self, keys: Sequence[str]) -> DataFrame:
         """The log seen as a keyed table: a row in a later load updates the one with the same key."""

@@ -76,8 +76,8 @@ class BlendedWeather(_WeatherJob):
     def _revise(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
             self.received.append(batch, batch_id)
-            history = self.received.read()
-            spans = summarise(batch, ["wf"], earliest="min(valid_time)", latest="max(valid_time)")
+            history, arrived = self.received.read(), self.received.read(since_load=batch_id)
+            spans = summarise(arrived, ["wf"], earliest="min(valid_time)", latest="max(valid_time)")
             place, complete = "struct(valid_time, id)", all_known(GAPPY_COLUMNS)
             anchors = summarise(
                 attach(history, spans, ["wf"]),

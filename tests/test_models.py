@@ -8,8 +8,10 @@ import pytest
 
 from tests import brute_force
 from tests.brute_force import FEATURES, complete_hours, to_pandas, trainable_farms
-from tests.compare import given_result_of, run_sql
+from tests.compare import assert_same_rows, given_result_of, run_sql
 from windrow.models.algorithms import ALGORITHMS, CLASSICAL, spell_grid
+from windrow.models.grid_scores import score_growing_sets
+from windrow.operators.frames import derive
 from windrow.queries import models
 from windrow.queries.preparation_sql import BUILD_SUBMISSION_FEATURES, PREPARE_PRIMARY_DATA
 from windrow.runtime import BLOCK_ROWS
@@ -53,6 +55,22 @@ def test_loaded_models_predict_as_before_saving(spark, odd_dir, configure, block
         assert_forecasts_beat_the_mean(forecasts[forecasts.alg == alg], odd_dir)
 
 
+@pytest.mark.parametrize("alg, grid", [("KNN", {"n_neighbors": [1, 4]}), ("MARS", {"max_terms": [1]})])
+def test_growing_sets_score_the_same_in_one_task_and_across_many(spark, configure, alg, grid):
+    examples = derive(
+        spark.range(900),
+        wf="IF(id % 10 = 0, 'small', 'large')",
+        x="array(sin(id), cos(3 * id))",
+        y="5 + 4 * sin(id)",
+        is_train="id < 700",
+        is_scored="true",
+        first_step="IF(id < 700, int(id DIV 250) + 1, 1)",
+    )
+    whole = score_growing_sets(examples, ["wf"], alg, grid, 3).drop("fit_seconds").toArrow()
+    configure(BLOCK_ROWS, 300)
+    assert_same_rows(score_growing_sets(examples, ["wf"], alg, grid, 3).drop("fit_seconds"), whole)
+
+
 @given_result_of(models.transformed_target_forecast, "medium_dir")
 def test_transformed_targets_come_back_as_energy(result, medium_dir):
     forecasts = result.to_pandas()

@@ -1,3 +1,3 @@
-"""Windrow: day-ahead wind power forecasting for a whole fleet of farms, as Spark jobs."""
+"""Windrow: day-ahead production forecasts for a whole fleet of wind farms, as Spark jobs."""
 
 __version__ = "0.1.0"

@@ -17,7 +17,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Check the arguments, then run the job in the Spark session that the environment provides."""
     parser = argparse.ArgumentParser(
         prog="windrow",
-        description="Run one wind power forecasting job, or all stages from raw tables to the submission.",
+        description="Run one job, or all stages from raw tables to the submission.",
         epilog=_guide(),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+# The turbines' hub height, the exponent by which wind grows with height over open land, and 0 degrees Celsius.
 HUB_HEIGHT_M = 50
 SHEAR_EXPONENT = 0.14
 FREEZING_POINT_K = 273.15

@@ -89,6 +89,7 @@ def _spell(value) -> str:
     return np.format_float_positional(value, trim="-") if isinstance(value, float) else str(value).lower()
 
 
+# Per algorithm: each hyper-parameter's default and usable range, then the values that the modelling jobs search.
 ALGORITHMS = {
     "KNN": Algorithm(
         None,
@@ -163,6 +164,7 @@ ALGORITHMS = {
     ),
 }
 
+# The layer widths that a network also tries when its target is transformed.
 NETWORK_WIDTHS = range(1, 84, 5)
 
 # The algorithms that sweeps compare and that submissions use.

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from windrow.functions.values import text_array
 from windrow.models.algorithms import ALGORITHMS, Grid
 from windrow.models.forest import Forest
+from windrow.models.grid_scores import score_grid, score_growing_sets
 from windrow.models.learner import Part
 from windrow.models.training import describe_models, fit_models
-from windrow.models.tuning import score_grid
 from windrow.operators.blocks import Columns
 from windrow.operators.frames import derive, over, summarise
 from windrow.operators.lookup import Lookup
@@ -48,11 +48,13 @@ def validation_curve(numbered: DataFrame, keys: Sequence[str], alg: str, n_folds
     return derive(summarise(scores, [*keys, "step"], **_CURVE), param=f"'{param}'", setting=setting)
 
 
-def learning_curve(numbered: DataFrame, keys: Sequence[str], alg: str, settings: Grid | None = None) -> DataFrame:
+def learning_curve(
+    numbered: DataFrame, keys: Sequence[str], alg: str, settings: Grid | None = None, n_steps: int = 10
+) -> DataFrame:
     """Like `validation_curve`, per `step` of a training set that grows to `n_train` rows, over ten test blocks."""
-    subsets = derive(growing_subsets(numbered), is_scored="true")
-    scores = score_grid(subsets, [*keys, "fold", "step", "n_train"], alg, settings or {})
-    return summarise(scores, [*keys, "step", "n_train"], **_CURVE)
+    subsets = derive(growing_subsets(numbered, n_steps=n_steps), is_scored="true")
+    scores = score_growing_sets(subsets, [*keys, "fold"], alg, settings or {}, n_steps)
+    return summarise(scores, [*keys, "step"], n_train="max(IF(is_train, n_rows, NULL))", **_CURVE)
 
 
 def training_history(examples: DataFrame, keys: Sequence[str], n_epochs: int = 100) -> DataFrame:
@@ -100,7 +102,8 @@ def eliminate_features(
     folds = derive(expanding_folds(derive(stages, x=leading("n_features")), n_folds), is_scored="NOT is_train")
     scores = score_grid(folds, [*keys, "n_features", "fold"], "RF", {})
     names = f"transform(ranked, position -> {text_array(features)}[position])"
-    return summarise(scores, [*keys, "n_features"], cv_cape="avg(cape)").join(ranking.table, list(keys)).selectExpr(
+    means = summarise(scores, [*keys, "n_features"], cv_cape="round(avg(cape), 9)")
+    return means.join(ranking.table, list(keys)).selectExpr(
         *keys,
         "n_features",
         f"array_sort(slice({names}, 1, n_features)) AS features",

@@ -36,7 +36,7 @@ def fit_models(examples: DataFrame, keys: Sequence[str], start: Start) -> DataFr
     """One row per set, with the `model` fitted on all its rows."""
 
     def fit_set(key: dict, rows: pa.Table) -> Iterator[Columns]:
-        yield {"model": [to_bytes(_fit_in_task(key, rows, start))]}
+        yield {"model": [to_bytes(fit_in_task(key, rows, start))]}
 
     sets = split_by_size(examples.select(*keys, "id", "x", "y"), keys)
     models = map_blocks(sets.small, keys, fit_set, "model binary", waves=2)
@@ -60,21 +60,6 @@ def apply_models(models: DataFrame, rows: DataFrame, keys: Sequence[str], use: U
     return map_rows(attach(packed, models.select(*keys, "model"), keys), keys, use_on_block, schema)
 
 
-def fit_and_apply(examples: DataFrame, keys: Sequence[str], start: Start, use: Use, schema: str) -> DataFrame:
-    """Fit on the rows with `is_train` and apply to those with `is_scored`. Small sets never ship their model."""
-
-    def fit_and_use(key: dict, rows: pa.Table) -> Iterable[Columns]:
-        model = _fit_in_task(key, rows.filter(rows["is_train"]), start)
-        return use(key, model, rows.filter(rows["is_scored"]))
-
-    sets = split_by_size(examples, keys)
-    results = map_blocks(sets.small, keys, fit_and_use, schema, waves=4)
-    if sets.large is None:
-        return results
-    models = _fit_across_tasks(sets.large.where("is_train"), keys, start, sets.most_blocks)
-    return results.unionByName(apply_models(models, sets.large.where("is_scored").drop("block"), keys, use, schema))
-
-
 def describe_models(
     models: DataFrame, keys: Sequence[str], describe: Callable[[Part], Columns], schema: str
 ) -> DataFrame:
@@ -82,12 +67,8 @@ def describe_models(
     return map_rows(models, keys, lambda _key, row: map(describe, from_bytes(row["model"].as_py())), schema)
 
 
-def _to_block(rows: pa.Table) -> Block:
-    rows = rows.select(["id", "x", "y"]).sort_by("id")
-    return Block(vector(rows, "id"), matrix(rows), vector(rows, "y"))
-
-
-def _fit_in_task(key: dict, rows: pa.Table, start: Start) -> list[Part]:
+def fit_in_task(key: dict, rows: pa.Table, start: Start) -> list[Part]:
+    """The model of a set that is all in one block."""
     block = _to_block(rows)
     learner = start(key, Profile.of(block))
     while not learner.done:
@@ -95,6 +76,11 @@ def _fit_in_task(key: dict, rows: pa.Table, start: Start) -> list[Part]:
     return learner.model()
 
 
+def _to_block(rows: pa.Table) -> Block:
+    rows = rows.select(["id", "x", "y"]).sort_by("id")
+    return Block(vector(rows, "id"), matrix(rows), vector(rows, "y"))
+
+
 def _fit_across_tasks(dealt: DataFrame, keys: Sequence[str], start: Start, most_blocks: int) -> DataFrame:
     """Every step's learners are written to shared storage, so a lost executor costs only part of one step."""
 

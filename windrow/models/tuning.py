@@ -2,92 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from windrow.functions.statistics import cape
-from windrow.functions.values import finite, text_array
-from windrow.models.algorithms import ALGORITHMS, Grid, spell_grid
+from windrow.models.algorithms import Grid
 from windrow.models.fleet import MODEL_NAME, FleetModels
-from windrow.models.learner import Candidate, Learner, Part, Profile, predict_all
-from windrow.models.nearest import neighbour_means, setting
-from windrow.models.recipes import encode, fit_recipes, make_setups, restore
-from windrow.models.training import fit_and_apply
-from windrow.operators.blocks import Columns, matrix, vector
+from windrow.models.grid_scores import score_grid
+from windrow.models.recipes import encode, fit_recipes, make_setups
 from windrow.operators.experiments import badness
 from windrow.operators.frames import derive, first_rows, summarise
-from windrow.operators.neighbours import Neighbours, neighbour_join
 from windrow.operators.ordering import number_rows
 from windrow.operators.scoring import score
 from windrow.operators.splits import N_FOLDS, expanding_folds
 
-_ROWS_PER_CHUNK = 2048
-_ERROR_SUMS = """candidate int, candidate_params string, is_train boolean, n bigint, squared double, absolute double,
-    energy double, absolute_energy double, scatter double, least double, most double, seconds double"""
-
-
-def score_grid(examples: DataFrame, keys: Sequence[str], alg: str, grid: Grid) -> DataFrame:
-    """Fit every candidate on each set's rows with `is_train`, and score it on those with `is_scored`.
-
-    Predictions become error sums in the task that makes them, so candidates multiply no rows. Hyper-parameters
-    outside the grid come from the key `params`, if there is one. Examples whose `y` is transformed also need
-    `target` and `production`. The result has a row per set, `candidate` and `is_train`, with `n_rows`, the metrics
-    and `fit_seconds`, which is the time for the set's whole grid.
-    """
-    algorithm, spelled = ALGORITHMS[alg], np.array(spell_grid(grid), dtype=object)
-    most_neighbours = max(grid.get("n_neighbors", [0]))
-
-    def candidates_for(key: dict) -> list[Candidate]:
-        return algorithm.candidates(grid, key["params"])
-
-    def start(key: dict, profile: Profile) -> Learner:
-        return algorithm.learner(candidates_for(key), profile)
-
-    def score_model(_key: dict, model: list[Part], rows: pa.Table) -> Iterator[Columns]:
-        if rows.num_rows:
-            # Similar rows in one chunk let a forest look each of its cells up once.
-            rows = rows.take(np.argsort(matrix(rows)[:, 0]))
-            x, numbers, learner = matrix(rows), np.arange(len(spelled)), algorithm.learner
-            for sums in _error_sums(rows, lambda part: predict_all(learner, model, x[part]), numbers, spelled):
-                yield sums | {"seconds": model[0]["seconds"].repeat(len(numbers))}
-
-    def score_neighbours(key: dict, queries: pa.Table, found: Neighbours) -> Iterator[Columns]:
-        chosen = {number: c for number, c in enumerate(candidates_for(key)) if c["metric"] == key["metric"]}
-
-        def predict(part: np.ndarray) -> np.ndarray:
-            return neighbour_means(Neighbours(*(lists[part] for lists in found)), list(chosen.values()))
-
-        return _error_sums(queries, predict, np.array(list(chosen)), spelled)
-
-    sets = list(keys) if "params" in keys else [*keys, "params"]
-    transformed = ["target", "production"] if "target" in examples.columns else []
-    examples = examples if "params" in keys else derive(examples, params="''")
-    examples = examples.select(*sets, "id", "x", "y", "is_train", "is_scored", *transformed)
-    if algorithm.learner:
-        sums = fit_and_apply(examples, sets, start, score_model, _ERROR_SUMS)
-    else:
-        searches = derive(
-            examples,
-            n_neighbors=f"int({most_neighbours or setting('n_neighbors')})",
-            metric=f"explode({text_array(grid['metric'])})" if "metric" in grid else setting("metric"),
-        )
-        sums = neighbour_join(searches, [*sets, "n_neighbors", "metric"], score_neighbours, _ERROR_SUMS)
-
-    scatter = "sum(scatter) + sum(energy * energy / n) - sum(energy) * sum(energy) / sum(n)"
-    metrics = {
-        "rmse": "sqrt(sum(squared) / sum(n))",
-        "mae": "sum(absolute) / sum(n)",
-        "r2": f"IF(min(least) < max(most), 1 - try_divide(sum(squared), {scatter}), NULL)",
-        "cape": cape("sum(absolute)", "sum(energy)", "sum(absolute_energy)"),
-    }
-    names = [*keys, "candidate", "candidate_params", "is_train"]
-    scores = summarise(sums, names, n_rows="sum(n)", **metrics, fit_seconds="coalesce(max(seconds), 0D)")
-    return derive(scores, **{name: finite(name) for name in metrics})
-
 
 def best_candidates(fold_scores: DataFrame, keys: Sequence[str], metric: str = "cape") -> DataFrame:
     """Per group of `keys`, the `alg`, `k_best` and `params` with the best mean `metric` over the folds.
@@ -152,28 +80,3 @@ class ModelSearch:
     def _setups(self, recipes: DataFrame, choices: DataFrame, keys: Sequence[str]) -> DataFrame:
         chosen = recipes.join(choices.select(*self.keys, *MODEL_NAME), self.keys)
         return make_setups(chosen, keys, self.transform_target)
-
-
-def _error_sums(rows: pa.Table, predict, numbers: np.ndarray, spelled: np.ndarray) -> Iterator[Columns]:
-    """The sums behind all metrics, for train and test rows. `predict` maps row numbers to a column per candidate."""
-    target = rows["target"][0].as_py() if "target" in rows.column_names else None
-    production = vector(rows, "production" if target else "y")
-    for is_train in pc.unique(rows["is_train"]).to_pylist():
-        members = np.flatnonzero(vector(rows, "is_train") == is_train)
-        squared = absolute = 0
-        for start in range(0, len(members), _ROWS_PER_CHUNK):
-            part = members[start : start + _ROWS_PER_CHUNK]
-            errors = restore(predict(part), target) - production[part, None]
-            squared, absolute = squared + np.einsum("ij,ij->j", errors, errors), absolute + np.abs(errors).sum(0)
-        actual = production[members]
-        shared = {
-            "is_train": is_train,
-            "n": len(actual),
-            "energy": actual.sum(),
-            "absolute_energy": np.abs(actual).sum(),
-            "scatter": actual.var() * len(actual),
-            "least": actual.min(),
-            "most": actual.max(),
-        }
-        own = {"candidate": numbers, "candidate_params": spelled[numbers], "squared": squared, "absolute": absolute}
-        yield own | {name: np.full(len(numbers), value) for name, value in shared.items()}

@@ -57,7 +57,7 @@ def neighbour_join(
     """
 
     def search_group(key: dict, block: pa.Table) -> Iterator[Columns]:
-        for queries, found in _search(key, block):
+        for queries, found in search_block(key, block):
             yield from finish(key, queries, found)
 
     groups = split_by_size(rows, keys)
@@ -89,9 +89,9 @@ def list_neighbours(rows: DataFrame, keys: Sequence[str], k: int, n_exact: int |
     return found.drop("n_neighbors", "metric")
 
 
-def _search(key: dict, block: pa.Table) -> Iterator[tuple[pa.Table, Neighbours]]:
-    """The block's queries with their neighbours in the block; nothing if it lacks queries or train rows."""
-    points, queries = block.filter(block["is_train"]).sort_by("id"), block.filter(block["is_scored"]).sort_by("id")
+def search_block(key: dict, block: pa.Table, is_point: str = "is_train") -> Iterator[tuple[pa.Table, Neighbours]]:
+    """The block's queries with their neighbours in the block; nothing if it lacks queries or points."""
+    points, queries = block.filter(block[is_point]).sort_by("id"), block.filter(block["is_scored"]).sort_by("id")
     if points.num_rows and queries.num_rows:
         within = vector(queries, "_radius") if "_radius" in block.column_names else None
         rows, distances = nearest_points(matrix(points), matrix(queries), key["n_neighbors"], key["metric"], within)
@@ -109,12 +109,13 @@ class _CellSearch:
         # Of equal points only the lowest ids can be chosen. The hash in front spares the sort from comparing arrays.
         hashed = derive(rows.where("is_train"), _spot=f"xxhash64(x, {', '.join(keys)})")
         eligible = first_rows(hashed, ["_spot", *keys, "x"], ["id"], most_neighbours).drop("_spot")
-        placed = derive(eligible, is_scored="false").unionByName(derive(rows.where("is_scored"), is_train="false"))
-        placed = derive(materialise(placed), _cell="0L", _margin="double('Infinity')")
+        points = derive(eligible, _is_point="true", is_scored="false")
+        queries = derive(rows.where("is_scored"), _is_point="false")
+        placed = derive(materialise(points.unionByName(queries)), _cell="0L", _margin="double('Infinity')")
         for _ in range(self.n_levels):
             placed = self._cut(placed)
         placed = materialise(placed)
-        self.points, self.queries = placed.where("is_train"), placed.where("is_scored")
+        self.points, self.queries = placed.where("_is_point"), placed.where("is_scored")
 
     def run(self, finish: Finish, schema: str, n_exact: int | None) -> DataFrame:
         """Search the queries' own cells, then the other cells in reach, and merge the lists of open queries."""
@@ -122,7 +123,7 @@ class _CellSearch:
         lists = ", ".join(f"{name} {kind}" for name, kind in (_OPEN_QUERY | _LISTS).items())
 
         def at_home(key: dict, block: pa.Table) -> Iterator[Columns]:
-            for queries, found in _search(key, block):
+            for queries, found in search_block(key, block, "_is_point"):
                 full = found.ids.shape[1] == key["n_neighbors"]
                 bounds = found.distances if full else np.full_like(found.distances, np.inf)
                 radius, reach = bounds[:, -1], bounds[:, :n_exact][:, -1]
@@ -134,7 +135,7 @@ class _CellSearch:
                 yield _as_lists(queries, found, np.broadcast_to(~settled[:, None], found.ids.shape))
 
         def abroad(key: dict, block: pa.Table) -> Iterator[Columns]:
-            for queries, found in _search(key, block):
+            for queries, found in search_block(key, block, "_is_point"):
                 yield _as_lists(queries, found, found.distances <= vector(queries, "_radius")[:, None])
 
         def merge(key: dict, block: pa.Table) -> Iterable[Columns]:
@@ -162,7 +163,7 @@ class _CellSearch:
             return f"{value} + 1e-9 * (1 + abs({value})) * pmod(xxhash64(id, 1), 1000003) / 1000003"
 
         shares = ", ".join(f"{step / FAN_OUT}D" for step in range(1, FAN_OUT))
-        values = placed.where("is_train").selectExpr(*self.cell_keys, "id", "posexplode(x) AS (_axis, value)")
+        values = placed.where("_is_point").selectExpr(*self.cell_keys, "id", "posexplode(x) AS (_axis, value)")
         axes = summarise(
             values,
             [*self.cell_keys, "_axis"],

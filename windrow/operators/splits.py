@@ -71,10 +71,10 @@ def hold_back_tail(numbered: DataFrame, train_pct: int = 90) -> DataFrame:
 
 
 def growing_subsets(numbered: DataFrame, n_folds: int = 10, n_steps: int = 10) -> DataFrame:
-    """The sets of a learning curve: every row once per `fold` and `step` that uses it, with `is_train`.
+    """The sets of a learning curve: every row once per `fold`, with `is_train` and the `first_step` that uses it.
 
-    The folds test consecutive blocks. At each step a fold trains on the first `n_train` rows outside its block,
-    growing to all of them. Series too short to give every step a row are left out.
+    The folds test consecutive blocks. In `n_steps` equal steps, a fold trains on ever more of the first rows outside
+    its block, up to as many as every fold has. Series too short to give every step a row are left out.
     """
 
     def start(fold: str) -> str:
@@ -87,9 +87,8 @@ def growing_subsets(numbered: DataFrame, n_folds: int = 10, n_steps: int = 10) -
         is_train=f"row_no < {start('fold')} OR row_no >= {start('fold + 1')}",
         _place=f"IF(row_no < {start('fold')}, row_no, row_no - {start('fold + 1')} + {start('fold')})",
     )
-    steps = derive(placed, step=f"explode(sequence(1, {n_steps}))")
-    sized = derive(steps, n_train=f"step * (n_rows - {start('1')}) DIV {n_steps}")
-    return sized.where("NOT is_train OR _place < n_train").drop("_place")
+    first_step = f"IF(is_train, int(((_place + 1) * {n_steps} - 1) DIV (n_rows - {start('1')})) + 1, 1)"
+    return derive(placed, first_step=first_step).where(f"first_step <= {n_steps}").drop("_place")
 
 
 def sample_rows(rows: DataFrame, keys: Sequence[str], size: int, seed: int) -> DataFrame:

@@ -131,5 +131,8 @@ def test_all_stages_resume_after_a_stop(spark, odd_dir, tmp_path):
     before = submitted()
     assert before.dtypes.to_dict() == {"ID": "int64", "Production": "float64"}
     assert sorted([*before.ID, *to_pandas(run.workspace.unforecast.read()).id]) == sorted(results[-1].id)
+    logged = run.workspace.runs.read().count()
+    (tmp_path / f"stages/load={run.workspace.stages.loads()[-1]}/_SUCCESS").unlink()
+    assert finished_stages(run_stages(run))[STAGES[-1]] == 3 and run.workspace.runs.read().count() == logged
     run_job(run.with_options(farm="WF1"), "predict_submission")
     pd.testing.assert_frame_equal(submitted(), before)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -39,22 +40,32 @@ def deliver(make_job: Callable, data_dir: str, folder: Path, between_starts=lamb
     return job
 
 
+def lose_commits(folder: Path) -> Callable[[], None]:
+    """As if the job had died after writing its output and before noting that, so that the batch is replayed."""
+
+    def lose() -> None:
+        for path in folder.glob("job/progress/*/commits/*"):
+            path.unlink()
+
+    return lose
+
+
 def test_day_ahead_weather(spark, odd_dir, tmp_path):
-    job = deliver(lambda folder: DayAheadWeather(spark, folder), odd_dir, tmp_path)
+    job = deliver(partial(DayAheadWeather, spark), odd_dir, tmp_path)
     raw = read_table(spark, odd_dir, "nwp_test")
     assert_same_rows(job.result(), newest_runs(with_valid_time(raw), day_ahead="true"))
     assert_same_rows(job.quarantined(), with_bad_time(raw))
 
 
 def test_late_rows_revise_only_the_hours_around_them(spark, odd_dir, tmp_path):
-    job = deliver(lambda folder: BlendedWeather(spark, folder), odd_dir, tmp_path)
+    job = deliver(partial(BlendedWeather, spark), odd_dir, tmp_path, lose_commits(tmp_path))
     batch = f"SELECT * EXCLUDE (split, production) FROM ({PREPARE_SUBMISSION_DATA}) WHERE split = 'test'"
     assert_same_rows(job.result(), run_sql(batch, odd_dir))
     assert 3 < job.blended.read().count() - job.result().count() < job.result().count() / 2
 
 
-def test_daily_coverage(spark, odd_dir, tmp_path):
-    coverage = deliver(lambda folder: DailyCoverage(spark, folder), odd_dir, tmp_path).result()
+def test_daily_coverage_survives_a_replayed_batch(spark, odd_dir, tmp_path):
+    coverage = deliver(partial(DailyCoverage, spark), odd_dir, tmp_path, lose_commits(tmp_path)).result()
     hours = newest_runs(with_valid_time(read_table(spark, odd_dir, "nwp_test")))
     empty = derive(hours, day="date(valid_time)", one="1", empty="int(coalesce(nwp2_u, nwp2_v) IS NULL)")
     expected = empty.groupBy("wf", "day").sum("one", "empty").toDF("wf", "day", "n_rows", "n_empty")
@@ -65,14 +76,8 @@ def test_daily_coverage(spark, odd_dir, tmp_path):
 def test_outlier_alerts_survive_a_replayed_batch(spark, odd_dir, tmp_path):
     hours = read_table(spark, odd_dir, "farm_hours")
     curves = PowerCurves(hours.where(is_history()), read_table(spark, odd_dir, "farm_settings"))
-
-    def lose_the_commit() -> None:
-        for path in (tmp_path / "job/progress/alerts/commits").iterdir():
-            path.unlink()
-
-    job = deliver(
-        lambda folder: OutlierAlerts(spark, folder, curves, DEFAULT_SPLIT_DATE), odd_dir, tmp_path, lose_the_commit
-    )
+    make_job = partial(OutlierAlerts, spark, curves=curves, history_until=DEFAULT_SPLIT_DATE)
+    job = deliver(make_job, odd_dir, tmp_path, lose_commits(tmp_path))
     expected = curves.flag(hours.where(f"NOT {is_history()}")).where(ANY_FLAG)
     assert_same_rows(job.result(), expected.select(*job.result().columns))
 
@@ -105,7 +110,7 @@ def test_submission_files_only_grow(spark, odd_dir, tmp_path):
         early.update(data_files(tmp_path / "job/submission"))
         pq.write_table(pq.read_table(f"{odd_dir}/stored_forecasts.parquet")[:300], tmp_path / "inbox/again.parquet")
 
-    job = deliver(lambda folder: SubmissionAppend(spark, folder), odd_dir, tmp_path, remember_and_resend)
+    job = deliver(partial(SubmissionAppend, spark), odd_dir, tmp_path, remember_and_resend)
     usable = clamp_predictions(forecasts.where("prediction IS NOT NULL")).distinct()
     assert_same_rows(job.result(), usable.selectExpr("batch_id", "id", "wf", "prediction AS production"))
     arrived = without_non_finite(spark.read.parquet(f"{tmp_path}/inbox"))

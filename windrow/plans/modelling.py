@@ -19,7 +19,7 @@ from windrow.operators.ordering import number_rows
 from windrow.operators.scoring import clamp_predictions, score
 from windrow.operators.splits import hold_back_tail, with_split
 from windrow.plans.features import archive_hours
-from windrow.plans.run_log import run_records
+from windrow.plans.run_log import log_runs
 from windrow.plans.workspace import Run
 from windrow.runtime import concurrently, materialise
 
@@ -55,7 +55,7 @@ def tune_and_forecast(run: Run, alg: str) -> None:
     )
     if options.diagnostics:
         _store_diagnostics(run, alg, models, train, features)
-    workspace.runs.append(run_records(results, "evaluation", features, started_at))
+    log_runs(run, results, "evaluation", features, started_at)
 
 
 def model_input(run: Run) -> tuple[DataFrame, list[str]]:

@@ -1,4 +1,4 @@
-"""Describing finished fits as run records, in the layout of the input table `model_runs`."""
+"""Logging finished fits as run records, in the layout of the input table `model_runs`."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from windrow.functions.times import time_literal
 from windrow.operators.experiments import METRICS
 from windrow.operators.features import BASIC, CYCLIC
 from windrow.operators.frames import derive
+from windrow.plans.workspace import Run
 
 _FEATURE_SET_NAMES = {tuple(BASIC.names): "basic", tuple(CYCLIC.names): "cyclic"}
 _OPTIONAL = {"split_date": "timestamp_ntz", "n_test": "bigint"} | dict.fromkeys([*METRICS, "baseline_mae"], "double")
@@ -22,13 +23,16 @@ def feature_set_name(features: Sequence[str]) -> str:
     return _FEATURE_SET_NAMES.get(tuple(features), ",".join(features))
 
 
-def run_records(results: DataFrame, job: str, features: Sequence[str], started_at: datetime) -> DataFrame:
-    """One record per row of `results`, which is a model summary joined with whatever scores there are."""
+def log_runs(run: Run, results: DataFrame, job: str, features: Sequence[str], started_at: datetime) -> None:
+    """Append one record per row of `results`, which is a model summary joined with whatever scores there are.
+
+    Within a chain of stages the run ids are repeatable, so a stage that is done over isn't logged twice.
+    """
     absent = {name: f"CAST(NULL AS {kind})" for name, kind in _OPTIONAL.items() if name not in results.columns}
     complete = derive(results, **absent, job=f"'{job}'")
-    return derive(
+    records = derive(
         complete,
-        run_id=f"shiftrightunsigned(xxhash64('{uuid.uuid4()}', wf, alg, k_best, split_date), 1)",
+        run_id=f"shiftrightunsigned(xxhash64('{run.chain or uuid.uuid4()}', job, wf, alg, k_best, split_date), 1)",
         feature_set=f"'{feature_set_name(features)}'",
         started_at=time_literal(started_at.replace(tzinfo=None)),
         run_status="'FINISHED'",
@@ -37,3 +41,5 @@ def run_records(results: DataFrame, job: str, features: Sequence[str], started_a
         scores=f"struct({', '.join(METRICS)})",
         error_text="string(NULL)",
     )
+    log = run.workspace.runs
+    log.append(records.join(log.read(), "run_id", "left_anti") if run.chain else records)

@@ -15,7 +15,7 @@ from windrow.models.tuning import ModelSearch
 from windrow.operators.frames import derive, first_rows, summarise
 from windrow.operators.lookup import attach
 from windrow.operators.scoring import clamp_predictions
-from windrow.plans.run_log import run_records
+from windrow.plans.run_log import log_runs
 from windrow.plans.workspace import Run
 from windrow.runtime import concurrently, materialise, ship_package
 from windrow.sources.stores import only_farm
@@ -52,7 +52,7 @@ def forecast_future(run: Run) -> None:
         return models.summary()
 
     accuracy, summary = concurrently(run.spark, cross_validate, refit_and_forecast)
-    workspace.runs.append(run_records(summary.join(accuracy, "wf"), "submission", features, started_at))
+    log_runs(run, summary.join(accuracy, "wf"), "submission", features, started_at)
 
 
 def choose_models(run: Run) -> DataFrame:

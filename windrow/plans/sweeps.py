@@ -24,7 +24,7 @@ from windrow.operators.splits import HORIZONS, with_horizons
 from windrow.operators.weather import with_valid_time
 from windrow.plans.modelling import model_input
 from windrow.plans.preparation import clean_hours, usable_runs
-from windrow.plans.run_log import feature_set_name, run_records
+from windrow.plans.run_log import feature_set_name, log_runs
 from windrow.plans.workspace import Run
 from windrow.runtime import concurrently, materialise
 from windrow.sources.tables import read_targets
@@ -79,8 +79,8 @@ def _sweep(
         models = search.refit(best_candidates(fold_scores, [*_SET, "k_best"], options.refit_metric))
         forecasts = clamp_predictions(models.predict(rows.where("split = 'test'"), features, keep=["production"]))
         scored = score(forecasts, [*_SET, *MODEL_NAME]).join(models.summary(), [*_SET, *MODEL_NAME])
-        records = run_records(scored.join(own, [*_SET, "alg", "k_best"]), job, features, started_at)
+        results = materialise(scored.join(own, [*_SET, "alg", "k_best"]))
         with one_writer:
-            log.append(records)
+            log_runs(run, results, job, features, started_at)
 
     concurrently(run.spark, *(partial(run_algorithm, alg) for alg in open_algs))

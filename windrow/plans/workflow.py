@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,21 +88,19 @@ def run_stages(run: Run, stop_after: str | None = None) -> Run:
         log.append(run.spark.sql("SELECT :attempt AS attempt, string(:stage) AS stage, :options AS options", values))
 
     record(None)
+    in_chain = replace(run, chain=_first_attempt(run))
     for stage in stages:
         if stage in finished:
             logger.info("%s was finished by attempt %d", stage, finished[stage])
         else:
-            run_job(run, stage)
+            run_job(in_chain, stage)
             record(stage)
     return run
 
 
 def finished_stages(run: Run) -> dict[str, int]:
-    """The attempt that finished each stage. An attempt with other options voids all that came before it."""
-    records = run.workspace.stages.read()
-    others = records.where(records.options != repr(run.options))
-    voided = others.selectExpr("coalesce(max(attempt), 0)").first()[0]
-    valid = records.where(f"attempt > {voided} AND stage IS NOT NULL")
+    """The attempt that finished each stage of the current chain."""
+    valid = run.workspace.stages.read().where(f"attempt >= {_first_attempt(run)} AND stage IS NOT NULL")
     return dict(summarise(valid, ["stage"], attempt="max(attempt)").take(len(STAGES)))
 
 
@@ -123,3 +122,9 @@ def stage_report(run: Run) -> DataFrame:
         for stage, attempt in finished_stages(run).items()
     )
     return summarise(reduce(DataFrame.unionByName, stored), ["stage", "wf"], n_rows="count(*)", attempt="max(attempt)")
+
+
+def _first_attempt(run: Run) -> int:
+    """The attempt that began the current chain. An attempt with other options voids all that came before it."""
+    records = run.workspace.stages.read()
+    return records.where(records.options != repr(run.options)).selectExpr("coalesce(max(attempt), 0) + 1").first()[0]

@@ -108,12 +108,13 @@ class Workspace:
 
 @dataclass(frozen=True)
 class Run:
-    """One start of a job: where it reads, where it writes, and its options."""
+    """One start of a job: where it reads, where it writes, its options, and its `chain` of stages, if any."""
 
     spark: SparkSession
     data_dir: str
     workspace: Workspace
     options: Options = field(default_factory=Options)
+    chain: int | None = None
 
     @classmethod
     def in_new_workspace(cls, spark: SparkSession, data_dir: str, **options) -> Run:

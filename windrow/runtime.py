@@ -89,6 +89,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         for path in owned:
             file_system, location = files.locate(spark, path)
             file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from windrow.runtime import scratch_scope
+from windrow.runtime import scratch_scope, task_count
 from windrow.sources.stores import AppendLog
 from windrow.sources.tables import read_deliveries
 
@@ -38,10 +39,12 @@ class StreamJob(ABC):
         """Follow `inbox`. `trigger` is passed to `DataStreamWriter.trigger`; the default is once a minute."""
         deliveries = read_deliveries(self.spark, inbox, self.input_table, files_per_batch)
         trigger = trigger or {"processingTime": "1 minute"}
-        return [
-            sink.option("checkpointLocation", f"{self.folder}/progress/{name}").trigger(**trigger).start()
-            for name, sink in self.sinks(deliveries).items()
-        ]
+        sinks = self.sinks(deliveries)
+        with _state_partitions(self.spark):
+            return [
+                sink.option("checkpointLocation", f"{self.folder}/progress/{name}").trigger(**trigger).start()
+                for name, sink in sinks.items()
+            ]
 
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
         """Process what has arrived since the last start, then stop."""
@@ -64,7 +67,23 @@ def into_log(
     """Append each micro-batch, transformed, as the load with the batch's id; a replayed batch adds nothing."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
+        if batch_id in log.loads():
+            # The stream's state moves on only when the batch is computed.
+            batch.write.format("noop").mode("append").save()
+            return
         with scratch_scope(log.spark):
             log.append(transform(batch), batch_id)
 
     return rows.writeStream.foreachBatch(append)
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession) -> Iterator[None]:
+    """A stream keeps the shuffle partitions it first started with, empty ones too, so fit them to the cores."""
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, task_count(spark))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

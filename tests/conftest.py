@@ -21,8 +21,9 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "Europe/Paris",
         "spark.default.parallelism": "4",
         "spark.driver.memory": "3g",
-        # Thousands of tiny jobs run faster with the quick compiler and a small young heap.
-        "spark.driver.extraJavaOptions": "-Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Thousands of tiny jobs run faster with a small young heap, small pages and the quick compiler.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m -XX:TieredStopAtLevel=1 -Xmaxjitcodesize512m",
+        "spark.buffer.pageSize": "1m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",

@@ -94,10 +94,9 @@ def _export(run: Run, track: Track, newest: DataFrame, raw: Mapping[str, DataFra
         lambda: clean_hours(newest, run.table("farm_settings"), outlier_removal=run.options.outlier_removal),
         lambda: track.quarantine.replace(reduce(DataFrame.unionByName, bad_times), farm),
     )
-    hours = materialise(prepared.hours)
     concurrently(
         run.spark,
-        lambda: track.weather.replace(hours, farm),
-        lambda: track.targets.replace(hours.where(has_target), farm),
+        lambda: track.weather.replace(prepared.hours, farm),
+        lambda: track.targets.replace(prepared.hours.where(has_target), farm),
         lambda: track.power_curve.replace(prepared.power_curve, farm),
     )

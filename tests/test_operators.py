@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from tests import brute_force
 from tests.brute_force import to_pandas
 from tests.compare import assert_same_rows
+from windrow.operators import cells
 from windrow.operators.features import FeatureSet
 from windrow.operators.frames import derive
 from windrow.operators.gaps import fill_gaps
@@ -153,7 +154,8 @@ def test_distances_that_are_equal_on_paper_tie():
     assert points[0].sum() > points[1].sum() and rows == 0 and distances == pytest.approx(0.3, rel=1e-12)
 
 
-def test_neighbour_join_is_exact_when_a_third_of_the_rows_are_one_point(spark, configure):
+def test_neighbour_join_is_exact_when_a_third_of_the_rows_are_one_point(spark, configure, monkeypatch):
+    monkeypatch.setattr(cells, "PROBES_PER_BLOCK", 10)
     random = np.random.default_rng(3)
     x = np.column_stack([random.integers(0, 4, 3000), random.integers(0, 60, 3000), random.normal(size=3000).round(1)])
     x[::3], x[7], is_train = (1, 30, 0), (500, -500, 0), np.arange(3000) % 7 != 0

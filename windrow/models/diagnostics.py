@@ -17,6 +17,7 @@ from windrow.operators.blocks import Columns
 from windrow.operators.frames import derive, over, summarise
 from windrow.operators.lookup import Lookup
 from windrow.operators.splits import N_FOLDS, expanding_folds, growing_subsets
+from windrow.runtime import task_count
 
 # Per algorithm, the hyper-parameter that governs its complexity and the values that a validation curve runs over.
 COMPLEXITY = {
@@ -52,7 +53,9 @@ def learning_curve(
     numbered: DataFrame, keys: Sequence[str], alg: str, settings: Grid | None = None, n_steps: int = 10
 ) -> DataFrame:
     """Like `validation_curve`, per `step` of a training set that grows to `n_train` rows, over ten test blocks."""
-    subsets = derive(growing_subsets(numbered, n_steps=n_steps), is_scored="true")
+    # A large farm lies in few slices; its rows go to all tasks before they are multiplied.
+    spread = numbered.repartition(task_count(numbered.sparkSession), "id")
+    subsets = derive(growing_subsets(spread, n_steps=n_steps), is_scored="true")
     scores = score_growing_sets(subsets, [*keys, "fold"], alg, settings or {}, n_steps)
     return summarise(scores, [*keys, "step"], n_train="max(IF(is_train, n_rows, NULL))", **_CURVE)
 

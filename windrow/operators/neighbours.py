@@ -7,7 +7,6 @@ away than the cell's border. The remaining queries also visit the cells whose bo
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -18,12 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from windrow.operators.blocks import Columns, count_blocks, fields_of, map_blocks, matrix, split_by_size, vector
-from windrow.operators.frames import derive, first_rows, summarise
-from windrow.operators.lookup import Lookup, attach
-from windrow.operators.point_search import TIE_SLACK, nearest_points
-from windrow.runtime import block_rows, materialise
-
-FAN_OUT = 8
+from windrow.operators.cells import FAN_OUT, Cells
+from windrow.operators.frames import derive
+from windrow.operators.lookup import attach
+from windrow.operators.point_search import nearest_points
+from windrow.runtime import materialise
 
 
 class Neighbours(NamedTuple):
@@ -64,8 +62,8 @@ def neighbour_join(
     answers = map_blocks(groups.small, keys, search_group, schema, waves=2)
     if groups.large is None:
         return answers
-    search = _CellSearch(groups.large.drop("block"), keys, groups.most_blocks)
-    return answers.unionByName(search.run(finish, schema, n_exact))
+    cells = Cells(groups.large.drop("block"), keys, groups.most_blocks)
+    return answers.unionByName(_search_cells(cells, finish, schema, n_exact))
 
 
 def list_neighbours(rows: DataFrame, keys: Sequence[str], k: int, n_exact: int | None = None) -> DataFrame:
@@ -98,115 +96,42 @@ def search_block(key: dict, block: pa.Table, is_point: str = "is_train") -> Iter
         yield queries, Neighbours(vector(points, "id")[rows], distances, vector(points, "y")[rows])
 
 
-class _CellSearch:
-    """The search in groups that are larger than one block."""
-
-    def __init__(self, rows: DataFrame, keys: Sequence[str], most_blocks: int):
-        self.keys, self.cell_keys = list(keys), [*keys, "_cell"]
-        self.carried = [name for name in rows.columns if name not in keys]
-        self.n_levels = math.ceil(math.log(most_blocks, FAN_OUT))
-        most_neighbours = rows.selectExpr("max(n_neighbors)").first()[0]
-        # Of equal points only the lowest ids can be chosen. The hash in front spares the sort from comparing arrays.
-        hashed = derive(rows.where("is_train"), _spot=f"xxhash64(x, {', '.join(keys)})")
-        eligible = first_rows(hashed, ["_spot", *keys, "x"], ["id"], most_neighbours).drop("_spot")
-        points = derive(eligible, _is_point="true", is_scored="false")
-        queries = derive(rows.where("is_scored"), _is_point="false")
-        placed = derive(materialise(points.unionByName(queries)), _cell="0L", _margin="double('Infinity')")
-        for _ in range(self.n_levels):
-            placed = self._cut(placed)
-        placed = materialise(placed)
-        self.points, self.queries = placed.where("_is_point"), placed.where("is_scored")
-
-    def run(self, finish: Finish, schema: str, n_exact: int | None) -> DataFrame:
-        """Search the queries' own cells, then the other cells in reach, and merge the lists of open queries."""
-        carried, answer = self.carried, StructType.fromDDL(schema).fieldNames()
-        lists = ", ".join(f"{name} {kind}" for name, kind in (_OPEN_QUERY | _LISTS).items())
-
-        def at_home(key: dict, block: pa.Table) -> Iterator[Columns]:
-            for queries, found in search_block(key, block, "_is_point"):
-                full = found.ids.shape[1] == key["n_neighbors"]
-                bounds = found.distances if full else np.full_like(found.distances, np.inf)
-                radius, reach = bounds[:, -1], bounds[:, :n_exact][:, -1]
-                settled = reach < vector(queries, "_margin")
-                if settled.any():
-                    yield from finish(key, queries.filter(settled), Neighbours(*(m[settled] for m in found)))
-                home = {"_home": np.full(len(radius), key["_cell"]), "_radius": radius, "_reach": reach}
-                queries = pa.table({**{name: queries[name] for name in carried}, **home})
-                yield _as_lists(queries, found, np.broadcast_to(~settled[:, None], found.ids.shape))
-
-        def abroad(key: dict, block: pa.Table) -> Iterator[Columns]:
-            for queries, found in search_block(key, block, "_is_point"):
-                yield _as_lists(queries, found, found.distances <= vector(queries, "_radius")[:, None])
-
-        def merge(key: dict, block: pa.Table) -> Iterable[Columns]:
-            return finish(key, *_best_of_lists(block, key["n_neighbors"]))
-
-        block_keys = [*self.cell_keys, "block"]
-        both = f"{schema}, {fields_of(self.queries, (name for name in carried if name not in answer))}, {lists}"
-        first = materialise(map_blocks(self._meet(self.queries), block_keys, at_home, both, waves=4))
-        still_open = first.where("_home IS NOT NULL").select(*self.keys, *carried, *_OPEN_QUERY, *_LISTS)
-        visits = materialise(self._visits(still_open.drop(*_LISTS)))
-        second = map_blocks(self._meet(visits), block_keys, abroad, f"{fields_of(visits, carried)}, {lists}", waves=4)
-        partial = still_open.unionByName(second.drop("_cell", "block"))
-        batches = attach(partial, count_blocks(still_open, self.keys), self.keys)
-        batches = derive(batches, block=f"pmod(xxhash64(id), {FAN_OUT} * n_blocks)")
-        merged = map_blocks(batches, [*self.keys, "block"], merge, schema)
-        return first.where("_home IS NULL").select(*self.keys, *answer).unionByName(merged.drop("block"))
-
-    def _cut(self, placed: DataFrame) -> DataFrame:
-        """Cut every cell along its widest axis into as many equal parts as it needs, and track the nearest border.
-
-        A nudge far below any real difference spreads equal values over the parts, so that ties can't make a hot cell.
-        """
-
-        def nudged(value: str) -> str:
-            return f"{value} + 1e-9 * (1 + abs({value})) * pmod(xxhash64(id, 1), 1000003) / 1000003"
-
-        shares = ", ".join(f"{step / FAN_OUT}D" for step in range(1, FAN_OUT))
-        values = placed.where("_is_point").selectExpr(*self.cell_keys, "id", "posexplode(x) AS (_axis, value)")
-        axes = summarise(
-            values,
-            [*self.cell_keys, "_axis"],
-            n="count(*)",
-            cuts=f"percentile_approx({nudged('double(value)')}, array({shares}), 1000)",
-        )
-        parts = f"least({FAN_OUT}, greatest(1, pow(2, ceil(log2(n / {block_rows(placed.sparkSession)})))))"
-        widest = first_rows(axes, self.cell_keys, ["array_max(cuts) - array_min(cuts) DESC", "_axis"]).selectExpr(
-            *self.cell_keys, "_axis", f"filter(cuts, (cut, i) -> (i + 1) % ({FAN_OUT} / {parts}) = 0) AS _cuts"
-        )
-        located = derive(attach(placed, widest, self.cell_keys), _value="double(x[_axis])")
-        located = derive(located, _nudged=nudged("_value"))
-        located = derive(located, _part=" + ".join(f"IF(get(_cuts, {i}) < _nudged, 1, 0)" for i in range(FAN_OUT - 1)))
-        cuts = ("get(_cuts, _part - 1)", "get(_cuts, _part)")
-        borders = ", ".join(f"abs({cut} - _value) - 1e-8 * (1 + abs({cut}))" for cut in cuts)
-        moved = derive(located, _cell=f"_cell * {FAN_OUT} + _part", _margin=f"least(_margin, {borders})")
-        return moved.select(*placed.columns)
-
-    def _meet(self, queries: DataFrame) -> DataFrame:
-        """Deal each cell's queries into blocks, and give every block the cell's points."""
-        batches = Lookup(count_blocks(queries, self.cell_keys), self.cell_keys)
-        asking = derive(batches.attach(queries), block="pmod(xxhash64(id), n_blocks)")
-        offered = derive(batches.attach(self.points), block="explode(sequence(0L, n_blocks - 1))")
-        return asking.unionByName(offered, allowMissingColumns=True).drop("n_blocks")
-
-    def _visits(self, queries: DataFrame) -> DataFrame:
-        """Every query once per other cell in reach. It descends the tree of boxes, with one equi-join per level."""
-        values = self.points.selectExpr(*self.cell_keys, "posexplode(x) AS (axis, value)")
-        extents = materialise(summarise(values, [*self.cell_keys, "axis"], low="min(value)", high="max(value)"))
-        gaps = "zip_with(x, box.sides, (v, side) -> greatest(side.low - double(v), double(v) - side.high, 0D))"
-        distance = f"""CASE metric WHEN 'euclidean' THEN sqrt(aggregate({gaps}, 0D, (sum, gap) -> sum + gap * gap))
-                       WHEN 'manhattan' THEN aggregate({gaps}, 0D, (sum, gap) -> sum + gap)
-                       ELSE array_max({gaps}) END"""
-        visits = derive(queries, _cell="0L")
-        for levels_below in reversed(range(self.n_levels)):
-            nodes = derive(extents, _cell=f"_cell DIV {FAN_OUT**levels_below}")
-            sides = summarise(nodes, [*self.cell_keys, "axis"], low="min(low)", high="max(high)")
-            boxes = summarise(sides, self.cell_keys, sides="array_sort(collect_list(struct(axis, low, high)))")
-            children = derive(boxes, child="_cell", _cell=f"_cell DIV {FAN_OUT}")
-            families = summarise(children, self.cell_keys, _boxes="collect_list(struct(child, sides))")
-            near = f"explode(filter(_boxes, box -> {distance} <= {TIE_SLACK}D * _reach).child)"
-            visits = attach(visits, families, self.cell_keys).selectExpr(*queries.columns, f"{near} AS _cell")
-        return visits.where("_cell != _home")
+def _search_cells(cells: Cells, finish: Finish, schema: str, n_exact: int | None) -> DataFrame:
+    """Search the queries' own cells, then the other cells in reach, and merge the lists of the unsettled queries."""
+    keys, block_keys = cells.keys, [*cells.cell_keys, "block"]
+    carried = [name for name in cells.queries.columns if name not in (*cells.cell_keys, "_margin")]
+
+    def at_home(key: dict, block: pa.Table) -> Iterator[Columns]:
+        for queries, found in search_block(key, block, "_is_point"):
+            full = found.ids.shape[1] == key["n_neighbors"]
+            bounds = found.distances if full else np.full_like(found.distances, np.inf)
+            radius, reach = bounds[:, -1], bounds[:, :n_exact][:, -1]
+            settled = reach < vector(queries, "_margin")
+            if settled.any():
+                yield from finish(key, queries.filter(settled), Neighbours(*(lists[settled] for lists in found)))
+            home = {"_home": np.full(len(radius), key["_cell"]), "_radius": radius, "_reach": reach}
+            queries = pa.table({**{name: queries[name] for name in carried}, **home})
+            yield _as_lists(queries, found, np.broadcast_to(~settled[:, None], found.ids.shape))
+
+    def abroad(key: dict, block: pa.Table) -> Iterator[Columns]:
+        for queries, found in search_block(key, block, "_is_point"):
+            yield _as_lists(queries, found, found.distances <= vector(queries, "_radius")[:, None])
+
+    def merge(key: dict, block: pa.Table) -> Iterable[Columns]:
+        return finish(key, *_best_of_lists(block, key["n_neighbors"]))
+
+    answer = StructType.fromDDL(schema).fieldNames()
+    progress = ", ".join(f"{name} {kind}" for name, kind in (_OPEN_QUERY | _LISTS).items())
+    either = f"{schema}, {fields_of(cells.queries, (name for name in carried if name not in answer))}, {progress}"
+    first = materialise(map_blocks(cells.meet(cells.queries), block_keys, at_home, either, waves=4))
+
+    unsettled = first.where("_home IS NOT NULL").select(*keys, *carried, *_OPEN_QUERY, *_LISTS)
+    visits = materialise(cells.visits(unsettled.drop(*_LISTS)))
+    second = map_blocks(cells.meet(visits), block_keys, abroad, f"{fields_of(visits, carried)}, {progress}", waves=4)
+    all_lists = unsettled.unionByName(second.drop("_cell", "block"))
+    dealt = attach(all_lists, count_blocks(unsettled, keys, fill=1 / FAN_OUT), keys)
+    merged = map_blocks(derive(dealt, block="pmod(xxhash64(id), n_blocks)"), [*keys, "block"], merge, schema, waves=2)
+    return first.where("_home IS NULL").select(*keys, *answer).unionByName(merged.drop("block"))
 
 
 def _as_lists(queries: pa.Table, found: Neighbours, keep: np.ndarray) -> Columns:

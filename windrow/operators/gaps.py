@@ -13,12 +13,6 @@ from windrow.runtime import block_rows, task_count
 
 METHODS = ("pad", "bfill", "nearest", "linear", "time")
 
-# How far a row lies from the known value before it towards the one after it.
-_SHARE_OF_ROWS = "(row_no - {before}.row_no) / ({after}.row_no - {before}.row_no)"
-_SHARE_OF_TIME = "try_divide({}, {})".format(
-    seconds_between("{before}.valid_time", "valid_time"), seconds_between("{before}.valid_time", "{after}.valid_time")
-)
-
 
 def with_known_neighbours(numbered: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add `<column>_before` and `<column>_after`: `row_no`, `valid_time` and `value` of the nearest known values.
@@ -53,8 +47,8 @@ def estimate(column: str, method: str) -> str:
         "pad": f"{before}.value",
         "bfill": f"{after}.value",
         "nearest": f"IF({before_is_nearer}, {before}.value, {after}.value)",
-        "linear": _on_line(column, _SHARE_OF_ROWS),
-        "time": f"coalesce({_on_line(column, _SHARE_OF_TIME)}, {before}.value)",
+        "linear": _on_line(column, by_time=False),
+        "time": f"coalesce({_on_line(column, by_time=True)}, {before}.value)",
     }[method]
 
 
@@ -70,7 +64,7 @@ def fill_gaps(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], limi
 
     def filled(name: str) -> str:
         one_side = f"coalesce({name}_before, {name}_after).value"
-        return f"IF({fillable(name)}, coalesce({_on_line(name, _SHARE_OF_TIME)}, {one_side}), {name})"
+        return f"IF({fillable(name)}, coalesce({_on_line(name, by_time=True)}, {one_side}), {name})"
 
     around = with_known_neighbours(number_rows(rows, keys), keys, columns)
     n_filled = " + ".join(f"IF({fillable(name)}, 1, 0)" for name in columns)
@@ -78,7 +72,11 @@ def fill_gaps(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], limi
     return repaired.selectExpr(*rows.columns, "n_filled")
 
 
-def _on_line(column: str, share: str) -> str:
-    """The point on the straight line between the two neighbours; null without both, or if `share` is undefined."""
+def _on_line(column: str, by_time: bool) -> str:
+    """The row's point on the straight line between its neighbours; null without both, or if they share a time."""
     before, after = f"{column}_before", f"{column}_after"
-    return f"{before}.value + ({after}.value - {before}.value) * {share.format(before=before, after=after)}"
+    if by_time:
+        gone, span = (seconds_between(f"{before}.valid_time", end) for end in ("valid_time", f"{after}.valid_time"))
+    else:
+        gone, span = (f"{end} - {before}.row_no" for end in ("row_no", f"{after}.row_no"))
+    return f"{before}.value + ({after}.value - {before}.value) * try_divide({gone}, {span})"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pandas as pd
@@ -14,9 +15,17 @@ from pyspark.sql import DataFrame
 from windrow.sources.tables import SCHEMAS
 
 
+class Case(NamedTuple):
+    """A query, the fixture that names its input folder, and session settings; a parameter of the fixture `result`."""
+
+    query: Callable
+    tables: str
+    settings: tuple[tuple[str, object], ...] = ()
+
+
 def given_result_of(query: Callable, tables: str):
     """Gives the test the fixture `result`: the rows of `query` on the folder that the fixture `tables` names."""
-    return pytest.mark.parametrize("result", [(query, tables)], ids=[query.__name__], indirect=True)
+    return pytest.mark.parametrize("result", [Case(query, tables)], ids=[query.__name__], indirect=True)
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

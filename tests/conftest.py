@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.compare import Case
 from tests.odd_tables import write_odd_tables
 
 
@@ -53,15 +54,18 @@ def odd_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def started_queries(spark, request) -> Iterator[dict[tuple, Future]]:
-    """Starts the queries of all selected `given_result_of` tests side by side; a small query mostly waits."""
-    session, pool = spark.newSession(), ThreadPoolExecutor(4)
+def started_queries(spark, request) -> Iterator[dict[Case, Future]]:
+    """Starts the queries of all selected tests that take `result` side by side; a small query mostly waits."""
+    pool = ThreadPoolExecutor(4)
 
-    def run(query: Callable, data_dir: str) -> pa.Table:
-        return query(session, data_dir).toArrow()
+    def run(case: Case, data_dir: str) -> pa.Table:
+        session = spark.newSession()
+        for name, value in case.settings:
+            session.conf.set(name, str(value))
+        return case.query(session, data_dir).toArrow()
 
     cases = (item.callspec.params["result"] for item in request.session.items if "result" in item.fixturenames)
-    yield {(query, tables): pool.submit(run, query, request.getfixturevalue(tables)) for query, tables in cases}
+    yield {case: pool.submit(run, case, request.getfixturevalue(case.tables)) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 

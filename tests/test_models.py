@@ -8,7 +8,7 @@ import pytest
 
 from tests import brute_force
 from tests.brute_force import FEATURES, complete_hours, to_pandas, trainable_farms
-from tests.compare import assert_same_rows, given_result_of, run_sql
+from tests.compare import Case, assert_same_rows, given_result_of, run_sql
 from windrow.models.algorithms import ALGORITHMS, CLASSICAL, spell_grid
 from windrow.models.grid_scores import score_growing_sets
 from windrow.operators.frames import derive
@@ -31,7 +31,7 @@ def assert_forecasts_beat_the_mean(forecasts: pd.DataFrame, data_dir: str, ratio
 
 
 @pytest.mark.parametrize(
-    "alg, result", [(alg, (query, "odd_dir")) for alg, query in TUNED.items()], ids=list(TUNED), indirect=["result"]
+    "alg, result", [(alg, Case(query, "odd_dir")) for alg, query in TUNED.items()], ids=list(TUNED), indirect=["result"]
 )
 def test_tuned_models_forecast_the_held_out_month(result, odd_dir, alg):
     forecasts = result.to_pandas()
@@ -46,10 +46,14 @@ def test_the_network_forecasts_the_held_out_month(result, medium_dir):
     assert_forecasts_beat_the_mean(result.to_pandas(), medium_dir)
 
 
-@pytest.mark.parametrize("block_rows", [50_000, 19])
-def test_loaded_models_predict_as_before_saving(spark, odd_dir, configure, block_rows):
-    configure(BLOCK_ROWS, block_rows)
-    forecasts = to_pandas(models.reload_model_and_predict(spark, odd_dir))
+@pytest.mark.parametrize(
+    "result",
+    [Case(models.reload_model_and_predict, "odd_dir", ((BLOCK_ROWS, rows),)) for rows in (50_000, 19)],
+    ids=["one_block", "many_blocks"],
+    indirect=True,
+)
+def test_loaded_models_predict_as_before_saving(result, odd_dir):
+    forecasts = result.to_pandas()
     np.testing.assert_allclose(forecasts.prediction, forecasts.fresh_prediction, rtol=0, atol=1e-9)
     for alg in CLASSICAL:
         assert_forecasts_beat_the_mean(forecasts[forecasts.alg == alg], odd_dir)
@@ -216,7 +220,7 @@ def test_the_submission_covers_every_future_hour(result, odd_dir):
 
 @pytest.mark.parametrize(
     "result, most",
-    [((models.feature_count_sweep_basic, "odd_dir"), 2), ((models.feature_count_sweep_cyclic, "odd_dir"), 6)],
+    [(Case(models.feature_count_sweep_basic, "odd_dir"), 2), (Case(models.feature_count_sweep_cyclic, "odd_dir"), 6)],
     indirect=["result"],
 )
 def test_feature_count_sweeps_use_nested_features(result, odd_dir, most):

@@ -13,7 +13,7 @@ from windrow.operators.frames import derive, first_rows, summarise
 from windrow.operators.lookup import attach
 from windrow.operators.scoring import NEWEST_FIRST
 from windrow.runtime import materialise, scratch_scope
-from windrow.sources.stores import AppendLog, FarmTable, replace_table
+from windrow.sources.stores import AppendLog, FarmTable, folder_name, replace_table
 
 
 class PredictionStore:
@@ -21,7 +21,7 @@ class PredictionStore:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "wf string, alg string, id bigint, batch_id bigint, written_at timestamp_ntz, prediction double"
-        self.table = FarmTable(spark, path, schema, ("alg",))
+        self.table = FarmTable(spark, path, f"{schema}, algorithm string", ("algorithm",))
 
     def load(self, forecasts: DataFrame) -> None:
         """Replace the folders of those farms and algorithms for which `forecasts` brings a newer batch."""
@@ -33,11 +33,12 @@ class PredictionStore:
                 is_newer = "held_at IS NULL OR written_at > held_at OR (written_at = held_at AND batch_id > held_batch)"
                 newer = newer.join(held, model, "left").where(is_newer)
             batch = [*model, "batch_id"]
-            self.table.replace_folders(attach(forecasts, newer.select(*batch), batch).distinct())
+            current = attach(forecasts, newer.select(*batch), batch).distinct()
+            self.table.replace_folders(derive(current, algorithm=folder_name("alg")))
 
     def read(self) -> DataFrame:
         """The stored predictions."""
-        return self.table.read()
+        return self.table.read().drop("algorithm")
 
 
 class SubmissionTable:

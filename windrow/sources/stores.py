@@ -17,13 +17,15 @@ ROWS_PER_FILE = 5_000_000
 
 Expand = Callable[[DataFrame], DataFrame]
 
-# Farm names are data. Plain ones name their folder; any other gets a digest that every file system accepts.
-FARM_FOLDER = r"IF(wf RLIKE r'\A[A-Za-z0-9][A-Za-z0-9_-]{0,63}\z', wf, concat('x.', sha1(wf)))"
+
+def folder_name(text: str) -> str:
+    """Names are data. A plain one names its folder; any other gets a digest that every file system accepts."""
+    return rf"IF({text} RLIKE r'\A[A-Za-z0-9][A-Za-z0-9_-]{{0,63}}\z', {text}, concat('x.', sha1({text})))"
 
 
 def with_farm_folder(rows: DataFrame) -> DataFrame:
     """Add the partition column `farm`. `wf` itself stays in the files, so names come back exactly."""
-    return derive(rows, farm=FARM_FOLDER)
+    return derive(rows, farm=folder_name("wf"))
 
 
 def only_farm(rows: DataFrame, farm: str | None) -> DataFrame:
@@ -90,7 +92,7 @@ class FarmTable:
     def _folder(self, farm: str | None) -> str:
         if farm is None:
             return self.path
-        name = self.spark.sql(f"SELECT {FARM_FOLDER} FROM (SELECT :farm AS wf)", args={"farm": farm}).first()[0]
+        name = self.spark.sql(f"SELECT {folder_name(':farm')}", args={"farm": farm}).first()[0]
         return f"{self.path}/farm={name}"
 
 

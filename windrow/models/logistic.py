@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.operators.frames import derive
-from windrow.runtime import block_rows, ship_package
+from windrow.runtime import ship_package
 
 MAX_CLASSES = 10_000
 GRADIENTS_PER_TASK = 128
@@ -38,26 +38,17 @@ class OneVsRest:
         if len(classes) > MAX_CLASSES:
             raise ValueError(f"more than {MAX_CLASSES} different labels; is the column a class at all?")
         labels, n_rows = [row["label"] for row in classes], sum(row["count"] for row in classes)
-        start = np.zeros((len(labels), n_features + 1))
+        weights = np.zeros((len(labels), n_features + 1))
         if not labels:
-            return cls(labels, start)
-
-        def descend(gradient_at: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-            weights = start
-            for _ in range(n_steps):
-                weights = weights - rate * gradient_at(weights) / n_rows
-            return weights
-
-        def within_task(packed: list[Row]) -> np.ndarray:
-            return descend(lambda weights: sum(_gradient(labels, weights, row) for row in packed))
-
+            return cls(labels, weights)
         matrices = train.select("label", "x").mapInArrow(_pack, "matrix binary").rdd
-        if n_rows <= block_rows(train.sparkSession):
-            return cls(labels, matrices.coalesce(1, shuffle=True).glom().map(within_task).collect()[0])
         depth = 1 + int(math.log(matrices.getNumPartitions(), GRADIENTS_PER_TASK))
         matrices.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            return cls(labels, descend(lambda w: matrices.map(partial(_gradient, labels, w)).treeReduce(np.add, depth)))
+            for _ in range(n_steps):
+                gradient = matrices.map(partial(_gradient, labels, weights)).treeReduce(np.add, depth)
+                weights = weights - rate * gradient / n_rows
+            return cls(labels, weights)
         finally:
             matrices.unpersist()
 

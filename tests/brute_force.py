@@ -72,3 +72,19 @@ def least_svr_objective(x: np.ndarray, y: np.ndarray, cost: float, epsilon: floa
         centre = centre - step / (size + 1)
         shape = size**2 / (size**2 - 1) * (shape - 2 / (size + 1) * np.outer(step, step))
     return best
+
+
+def kernel_svr(gram: np.ndarray, y: np.ndarray, cost: float, epsilon: float) -> float:
+    """The optimum of a support vector regression on a full kernel matrix, from below: its dual, solved pair by pair."""
+    gram, gains = np.tile(gram, (2, 2)), np.append(y - epsilon, y + epsilon)
+    low, high = np.repeat([0, -cost], len(y)), np.repeat([cost, 0], len(y))
+    duals, slopes = np.zeros(len(gains)), gains.copy()
+    while True:
+        up = np.where(duals < high, slopes, -np.inf).argmax()
+        rises, bends = (duals > low) * (slopes[up] - slopes), gram[up, up] + gram.diagonal() - 2 * gram[up] + 1e-12
+        if rises.max() < 1e-4:
+            return duals @ gains - duals @ gram @ duals / 2
+        down = (np.maximum(rises, 0) ** 2 / bends).argmax()
+        step = min(rises[down] / bends[down], high[up] - duals[up], duals[down] - low[down])
+        duals[[up, down]] += step, -step
+        slopes -= step * (gram[up] - gram[down])

@@ -8,7 +8,7 @@ import pytest
 from tests import brute_force
 from tests.brute_force import FEATURES, complete_hours, to_pandas, trainable_farms
 from tests.compare import assert_same_rows, run_sql
-from windrow.operators.information import blockwise_information, neighbour_information
+from windrow.operators.information import neighbour_information
 from windrow.operators.splits import sample_rows
 from windrow.queries import features, neighbours, power_curves, profiles, quality
 from windrow.queries.inputs_sql import CELLS, HOURS
@@ -101,15 +101,17 @@ def test_information_ranking_follows_the_all_pairs_estimate(spark, odd_dir, conf
 
 def test_information_across_blocks_is_that_of_the_whole_group(spark, configure):
     a, noise = np.random.default_rng(8).normal(size=(2, 900))
-    rows = zip(["x"] * 900, range(900), a.tolist(), [1.0] * 900, (a + noise).tolist())
-    pairs = spark.createDataFrame(rows, "wf string, id long, a double, flat double, b double")
+    rows = zip(["x"] * 900, range(900), a.tolist(), [1.0] * 900, a.round().tolist(), (a + noise).tolist())
+    pairs = spark.createDataFrame(rows, "wf string, id long, a double, flat double, tied double, b double")
+
+    def scores() -> dict:
+        estimates = neighbour_information(pairs, ["wf"], ["a", "flat", "tied"], "b")
+        return dict(estimates.select("feature", "score").collect())
+
+    whole = scores()
     configure(BLOCK_ROWS, 200)
-    exact, blockwise = (
-        dict(estimator(pairs, ["wf"], ["a", "flat"], "b").select("feature", "score").collect())
-        for estimator in (neighbour_information, blockwise_information)
-    )
-    assert exact == pytest.approx({"a": brute_force.mutual_information(a, a + noise), "flat": 0}, abs=1e-4)
-    assert blockwise == pytest.approx({"a": np.log(2) / 2, "flat": 0}, abs=0.06)
+    assert scores() == whole
+    assert (whole["a"], whole["flat"]) == pytest.approx((brute_force.mutual_information(a, a + noise), 0), abs=1e-4)
 
 
 def test_nearly_nearest_hours_are_mostly_the_nearest(spark, medium_dir, configure):

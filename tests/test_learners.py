@@ -5,21 +5,24 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tests.brute_force import least_svr_objective, svr_objective
+from tests.brute_force import kernel_svr, least_svr_objective, svr_objective
 from windrow.models import forest
 from windrow.models.algorithms import ALGORITHMS, spell_grid
-from windrow.models.learner import Block, Profile, from_bytes, predict_all, to_bytes, total
-from windrow.models.readable import EXACT_LINEAR_SVR
+from windrow.models.kernel_maps import kernel_features
+from windrow.models.learner import N_BINS, Block, Profile, Sums, condensed, from_bytes, predict_all, to_bytes, total
+from windrow.models.node_sums import NodeSums, sum_by_slot
 
 LEARNED = ["MARS", "RF", "SVM", "ANN"]
+BOTH_WAYS = {"clip_inputs": [False, True]}
+LINEAR = {"kernel": ["linear"]}
 
 
 def fit(alg: str, grid: dict, x: np.ndarray, y: np.ndarray, n_blocks: int = 1) -> list:
     whole, algorithm = Block(np.arange(len(y)), x, y), ALGORITHMS[alg]
-    blocks = [Block(whole.ids[i::n_blocks], x[i::n_blocks], y[i::n_blocks]) for i in range(n_blocks)]
     learner = algorithm.learner(algorithm.candidates(grid), Profile.of(whole))
     while not learner.done:
-        learner.update(total(map(learner.measure, blocks)))
+        blocks = [whole] if n_blocks == 1 else [whole.take(slice(i, None, n_blocks)) for i in range(n_blocks)]
+        learner.update(Sums(map(condensed, total(map(learner.measure, blocks)))))
     return from_bytes(to_bytes(learner.model()))
 
 
@@ -41,10 +44,10 @@ def test_learns_a_power_curve(alg, n_blocks):
     assert np.sqrt(np.mean(errors**2)) < 0.2 * actual.std()
 
 
-@pytest.mark.parametrize("alg", ["MARS", "RF", "SVM"])
+@pytest.mark.parametrize("alg", LEARNED)
 def test_blocks_give_the_same_models_as_one_piece(alg):
     (x, y), grid = power_curve(600, 3), ALGORITHMS[alg].grid
-    np.testing.assert_allclose(fitted_values(alg, grid, x, y, x, 4), fitted_values(alg, grid, x, y, x), atol=0.02)
+    np.testing.assert_allclose(fitted_values(alg, grid, x, y, x, 4), fitted_values(alg, grid, x, y, x), atol=1e-3)
 
 
 @pytest.mark.parametrize("alg", ["RF", "MARS", "ANN"])
@@ -60,19 +63,25 @@ def test_a_candidate_is_the_same_model_alone_as_within_a_grid(alg):
 @pytest.mark.parametrize("alg", LEARNED)
 def test_degenerate_sets_give_finite_and_sensible_predictions(alg):
     x, y = power_curve(30)
-    far = np.array([[0.0, 0.0], [1e9, -1e9]])
+    far, grid = np.array([[0.0, 0.0], [1e9, -1e9]]), {**ALGORITHMS[alg].grid, **({} if alg == "RF" else BOTH_WAYS)}
     for inputs, target in [(x[:1], y[:1]), (x[:2], y[:2]), (0 * x, y), (x, 0 * y), (x[:, [0, 0]], y)]:
-        assert np.abs(fitted_values(alg, ALGORITHMS[alg].grid, inputs, target, far)).max() < 100
+        free, clipped = fitted_values(alg, grid, inputs, target, far).reshape(-1, 2).T
+        assert np.isfinite(free).all() and np.abs(clipped).max() < 100
     np.testing.assert_allclose(fitted_values(alg, {}, x, 0 * y + 4.1, x), 4.1, atol=1e-6)
 
 
-def test_profiles_of_blocks_add_up():
+def test_profile_holds_the_exact_quantiles():
     x, y = power_curve(4000)
-    whole = Profile.of(Block(np.arange(4000), x, y))
-    added = total(map(Profile.of, Block(np.arange(4000), x, y).chunks(900)))
-    assert (added.n, added.y_mean, added.y_scatter) == pytest.approx((whole.n, whole.y_mean, whole.y_scatter))
-    np.testing.assert_array_equal([added.low, added.high], [whole.low, whole.high])
-    np.testing.assert_allclose(added.quantiles, whole.quantiles, atol=0.06)
+    profile = Profile.of(Block(np.arange(4000), x, y))
+    assert (profile.n, profile.y_mean, profile.y_spread) == pytest.approx((4000, y.mean(), y.std()))
+    np.testing.assert_allclose(profile.edges, np.quantile(x, np.linspace(0, 1, N_BINS + 1), axis=0), rtol=1e-12)
+
+
+@pytest.mark.parametrize(("alg", "grid"), [("MARS", {}), ("SVM", LINEAR), ("ANN", {})])
+def test_models_extrapolate_unless_told_to_clip(alg, grid):
+    x = np.linspace(-1.7, 1.7, 300)[:, None]
+    (_, at_border), (beyond, clipped) = fitted_values(alg, grid | BOTH_WAYS, x, 2 * x[:, 0], np.array([[1.7], [10.0]]))
+    assert beyond == pytest.approx(20, rel=0.3 if alg == "ANN" else 0.01) and clipped == pytest.approx(at_border)
 
 
 def test_splines_need_a_second_degree_for_an_interaction():
@@ -88,7 +97,7 @@ def test_splines_need_a_second_degree_for_an_interaction():
 def test_linear_support_vectors_reach_the_optimum(seed):
     x, y = power_curve([7, 12, 60, 400][seed % 4], seed=seed)
     y = [y, np.maximum(y - 8, 0), 2 * x[:, 0], 0 * y, y / 500, y.round()][seed % 6]
-    *weights, intercept = fit("SVM", {**EXACT_LINEAR_SVR, "C": [5], "epsilon": [0.01]}, x, y)[0]["weights"][0]
+    *weights, intercept = fit("SVM", {**LINEAR, "C": [5], "epsilon": [0.01]}, x, y)[0]["weights"][0]
     reached = svr_objective(np.array(weights), intercept, x, y, 5, 0.01)
     assert reached <= 1.003 * least_svr_objective(x, y, 5, 0.01) + 0.003
 
@@ -99,10 +108,33 @@ def test_kernel_maps_agree_with_the_full_kernel_matrix(kernel):
     gram = (0.3 * x @ x.T) ** 3 if kernel == "poly" else np.exp(-0.3 * ((x[:, None] - x) ** 2).sum(2))
     strengths, directions = np.linalg.eigh(gram)
     exact_map = directions[:, strengths > 1e-9] * np.sqrt(strengths[strengths > 1e-9])
-    exact = fitted_values("SVM", EXACT_LINEAR_SVR, exact_map, y, exact_map)
+    exact = fitted_values("SVM", LINEAR, exact_map, y, exact_map)
     assert np.abs(fitted_values("SVM", {"kernel": [kernel], "gamma": [0.3]}, x, y, x) - exact).mean() < 0.03 * y.std()
 
 
+@pytest.mark.parametrize("kernel", ["linear", "poly", "rbf"])
+def test_every_kernel_comes_within_a_percent_of_the_exact_dual_optimum(kernel):
+    x, y = power_curve(150)
+    grams = {"linear": x @ x.T, "poly": (0.1 * x @ x.T) ** 3, "rbf": np.exp(-0.1 * ((x[:, None] - x) ** 2).sum(2))}
+    (part,) = fit("SVM", {"kernel": [kernel]}, x, y)
+    *weights, intercept = part["weights"][0]
+    scale = 0.1**1.5 if kernel == "poly" else 1
+    reached = svr_objective(np.array(weights) / scale, intercept, scale * kernel_features(part, x)[:-1].T, y, 10, 0.01)
+    assert 1 - 1e-9 <= reached / kernel_svr(grams[kernel], y, 10, 0.01) <= 1.01
+
+
+def test_a_far_longer_support_vector_search_leaves_the_scores_alone():
+    (x, y), (held_out, actual), grid = power_curve(300), power_curve(300, seed=1), ALGORITHMS["SVM"].grid
+    usual, longer = (
+        100 * np.abs(fitted_values("SVM", {**grid, **more}, x, y, held_out) - actual[:, None]).sum(0) / actual.sum()
+        for more in ({}, {"tolerance": [1e-7], "max_steps": [5000]})
+    )
+    np.testing.assert_allclose(usual, longer, atol=0.15)
+    assert longer[usual.argmin()] == pytest.approx(longer.min(), abs=0.005)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        fit("SVM", {"max_steps": [3]}, x, y)
+
+
 def test_forest_limits_make_trees_coarser():
     x, y = power_curve(800)
 
@@ -114,14 +146,32 @@ def test_forest_limits_make_trees_coarser():
     assert (leaves(min_samples_split=[0.8]), leaves(min_samples_leaf=[1.0])) == (2, 1)
 
 
-def test_forest_merges_bins_of_useless_inputs_when_cells_overflow(monkeypatch):
-    monkeypatch.setattr(forest, "MAX_CELLS", 256)
-    x, y = power_curve(5000, 9)
-    x = x[:, ::-1]
-    whole, in_blocks = (fitted_values("RF", {}, x, y, x, n_blocks)[:, 0] for n_blocks in (1, 5))
-    np.testing.assert_allclose(in_blocks, whole, atol=1e-5)
-    assert np.sqrt(np.mean((whole - y) ** 2)) < 0.2 * y.std()
-    assert fit("RF", {}, x, y)[0]["importance"].argmax() == 8
+def test_best_cuts_equal_trying_every_input_and_bin():
+    draw = np.random.default_rng(3)
+    node, bins, y = draw.integers(20, size=600), draw.integers(N_BINS, size=(600, 3)), draw.integers(-50, 50, 600)
+    slots = ((node[:, None] * 3 + np.arange(3)) * N_BINS + bins).ravel()
+    cuts = NodeSums(*sum_by_slot(slots, np.ones(1800), y.repeat(3)), 20, 3, max_features=2, min_leaf=4).condense()
+
+    def gain(own: np.ndarray, feature: int, last_left_bin: int) -> float:
+        left, right = (y[own & ((bins[:, feature] <= last_left_bin) == side)] for side in (True, False))
+        usable = min(len(left), len(right)) >= 4
+        return usable and y[own].var() * own.sum() - left.var() * len(left) - right.var() * len(right)
+
+    for number in range(20):
+        best = max(gain(node == number, feature, cut) for feature in range(2) for cut in range(N_BINS))
+        chosen = gain(node == number, cuts.draw[number], cuts.last_left_bin[number])
+        assert [cuts.gain[number], chosen] == pytest.approx([best, best])
+
+
+def test_forest_is_the_same_however_rows_and_nodes_are_shared_out(monkeypatch):
+    x, y = power_curve(3000, 9)
+    x = np.column_stack([np.arange(3000) % 5, 0 * y, x[:, ::-1]])
+    grid = {"max_features": [1, 3, 11], "min_samples_leaf": [0.001], "n_estimators": [5]}
+    whole = fitted_values("RF", grid, x, y, x)
+    monkeypatch.setattr(forest, "NODES_PER_TASK", 7)
+    np.testing.assert_array_equal(fitted_values("RF", grid, x, y, x, n_blocks=5), whole)
+    assert np.sqrt(np.mean((whole[:, -1] - y) ** 2)) < 0.2 * y.std()
+    assert fit("RF", {}, x, y)[0]["importance"].argmax() == 10
 
 
 def test_grids_have_all_combinations_and_survive_being_spelled():
@@ -134,3 +184,12 @@ def test_grids_have_all_combinations_and_survive_being_spelled():
 def test_unusable_parameters_fall_back_to_defaults():
     parsed = ALGORITHMS["KNN"].parse("n_neighbors=2.5;metric=Manhattan;weights=;algorithm=kd_tree;nonsense")
     assert parsed == ALGORITHMS["KNN"].parse("") | {"metric": "manhattan"}
+
+
+def test_large_usable_parameters_are_used_as_given():
+    parsed = ALGORITHMS["RF"].parse("max_depth=200;n_estimators=5000;min_samples_leaf=2")
+    assert parsed == ALGORITHMS["RF"].parse("") | {"max_depth": 200, "n_estimators": 5000}
+    x, y = power_curve(500)
+    grid = {"n_estimators": [1], "min_samples_leaf": [0.0], "max_depth": [9, 200]}
+    shallow, deep = (len(np.unique(values)) for values in fitted_values("RF", grid, x, y, x).T)
+    assert deep > shallow

@@ -10,14 +10,26 @@ from tests import brute_force
 from tests.brute_force import FEATURES, complete_hours, to_pandas, trainable_farms
 from tests.compare import Case, assert_same_rows, given_result_of, run_sql
 from windrow.models.algorithms import ALGORITHMS, CLASSICAL, spell_grid
+from windrow.models.diagnostics import eliminate_features
+from windrow.models.fleet import FleetModels
 from windrow.models.grid_scores import score_growing_sets
+from windrow.models.recipes import fit_recipes, make_setups
 from windrow.operators.frames import derive
 from windrow.queries import models
 from windrow.queries.preparation_sql import BUILD_SUBMISSION_FEATURES, PREPARE_PRIMARY_DATA
-from windrow.runtime import BLOCK_ROWS
+from windrow.runtime import BLOCK_ROWS, BROADCAST_BYTES
 
 TUNED = {"KNN": models.model_knn, "MARS": models.model_mars, "RF": models.model_forest, "SVM": models.model_svr}
 
+# Grids that take few passes, and how far the order of summation may move their scores.
+SMALL_GRIDS = {
+    "KNN": {"n_neighbors": [1, 4]},
+    "MARS": {"max_terms": [1, 3]},
+    "RF": {"n_estimators": [3], "max_features": [1], "max_depth": [1, 2]},
+    "ANN": {"epochs": [1, 2]},
+}
+TOLERANCES = {"KNN": 1e-9, "MARS": 1e-9, "RF": 1e-9, "ANN": 1e-5}
+
 
 def assert_forecasts_beat_the_mean(forecasts: pd.DataFrame, data_dir: str, ratio: float = 0.7) -> None:
     farms, test = trainable_farms(data_dir), complete_hours(data_dir, "test")
@@ -59,12 +71,12 @@ def test_loaded_models_predict_as_before_saving(result, odd_dir):
         assert_forecasts_beat_the_mean(forecasts[forecasts.alg == alg], odd_dir)
 
 
-@pytest.mark.parametrize("alg, grid", [("KNN", {"n_neighbors": [1, 4]}), ("MARS", {"max_terms": [1]})])
+@pytest.mark.parametrize("alg, grid", SMALL_GRIDS.items(), ids=list(SMALL_GRIDS))
 def test_growing_sets_score_the_same_in_one_task_and_across_many(spark, configure, alg, grid):
     examples = derive(
         spark.range(900),
         wf="IF(id % 10 = 0, 'small', 'large')",
-        x="array(sin(id), cos(3 * id))",
+        x="array(sin(id), cos(3 * id) + IF(id > 500, 3, 0))",
         y="5 + 4 * sin(id)",
         is_train="id < 700",
         is_scored="true",
@@ -72,7 +84,25 @@ def test_growing_sets_score_the_same_in_one_task_and_across_many(spark, configur
     )
     whole = score_growing_sets(examples, ["wf"], alg, grid, 3).drop("fit_seconds").toArrow()
     configure(BLOCK_ROWS, 300)
-    assert_same_rows(score_growing_sets(examples, ["wf"], alg, grid, 3).drop("fit_seconds"), whole)
+    configure(BROADCAST_BYTES, 0 if alg == "RF" else 1 << 24)
+    assert_same_rows(score_growing_sets(examples, ["wf"], alg, grid, 3).drop("fit_seconds"), whole, TOLERANCES[alg])
+
+
+def test_models_get_the_most_informative_features(spark):
+    inputs = {name: f"xxhash64(id, '{name}') / pow(2, 63)" for name in "abcde"}
+    rows = derive(spark.range(1200), wf="IF(id < 600, 'east', 'west')", **inputs)
+    rows = derive(rows, production="IF(wf = 'east', 3 * d * d + b, 2 * e + a)")
+    recipes = derive(fit_recipes(rows, ["wf"], list(inputs)), alg="'KNN'", k_best="2", params="''")
+    fleet = FleetModels.fit(rows, make_setups(recipes, ["wf"]), ["wf"], list(inputs))
+    assert dict(fleet.summary().select("wf", "features").collect()) == {"east": ["b", "d"], "west": ["a", "e"]}
+
+
+def test_elimination_finds_an_interaction_on_a_large_farm(spark, configure):
+    configure(BLOCK_ROWS, 45_000)
+    inputs = {name: f"xxhash64(id, '{name}') / pow(2, 63)" for name in "abcdef"}
+    rows = derive(spark.range(50_000), wf="'large'", row_no="id", n_rows="50000L", **inputs)
+    stages = eliminate_features(derive(rows, production="5 + 4 * c * f"), ["wf"], list(inputs), n_folds=2).collect()
+    assert [stage.features for stage in stages if stage.n_features == 2] == [["c", "f"]]
 
 
 @given_result_of(models.transformed_target_forecast, "medium_dir")
@@ -179,9 +209,7 @@ def test_linear_support_vector_fits_are_near_their_optimum(spark, odd_dir):
         assert reached <= 1.01 * brute_force.least_svr_objective(*problem) + 0.01
 
 
-@pytest.mark.parametrize("block_rows", [50_000, 10])
-def test_the_classifier_takes_exactly_its_gradient_steps(spark, odd_dir, tmp_path, configure, block_rows):
-    configure(BLOCK_ROWS, block_rows)
+def test_the_classifier_takes_exactly_its_gradient_steps(spark, odd_dir, tmp_path):
     usable = "label IS NOT NULL AND list_count(embedding) = 64 AND isfinite(list_sum(embedding))"
     rows = run_sql(f"SELECT * FROM embeddings WHERE {usable} ORDER BY vec_id", odd_dir).to_pandas()
     x, train = np.column_stack([np.ones(len(rows)), np.stack(rows.embedding)]), (rows.vec_id % 5 != 0).to_numpy()

@@ -18,6 +18,8 @@ from windrow.models.support_vectors import SupportVectors
 Grid = Mapping[str, Sequence]
 """The values to try per hyper-parameter. Those it leaves out keep their default."""
 
+_POSITIVE = math.ulp(0.0)
+
 
 @dataclass(frozen=True)
 class Number:
@@ -94,7 +96,7 @@ ALGORITHMS = {
     "KNN": Algorithm(
         None,
         parameters={
-            "n_neighbors": Number(11, 1, 1000),
+            "n_neighbors": Number(11, 1),
             "weights": OneOf(("uniform", "distance")),
             "metric": OneOf(("euclidean", "manhattan", "chebyshev")),
         },
@@ -110,7 +112,8 @@ ALGORITHMS = {
             "max_degree": Number(1, 1),
             "allow_linear": OneOf((True, False)),
             "penalty": Number(DEFAULT_PENALTY, 0),
-            "max_terms": Number(24, 1, 1000),
+            "max_terms": Number(24, 1),
+            "clip_inputs": OneOf((False, True)),
         },
         grid={
             "max_degree": (1, 2, 3),
@@ -121,9 +124,9 @@ ALGORITHMS = {
     "RF": Algorithm(
         Forest,
         parameters={
-            "n_estimators": Number(30, 1, 1000),
+            "n_estimators": Number(30, 1),
             "max_features": Number(6, 1),
-            "max_depth": Number(9, 1, 100),
+            "max_depth": Number(9, 1),
             "min_samples_split": Number(0.001, 0, 1),
             "min_samples_leaf": Number(0.01, 0, 1),
         },
@@ -139,11 +142,12 @@ ALGORITHMS = {
         SupportVectors,
         parameters={
             "kernel": OneOf(("rbf", "linear", "poly")),
-            "C": Number(10.0, 1e-9, 1e9),
-            "gamma": Number(0.1, 1e-9, 1e3),
-            "epsilon": Number(0.01, 0, 1e9),
-            "tolerance": Number(0.001, 0, 1),
-            "max_steps": Number(15, 2, 1000),
+            "C": Number(10.0, _POSITIVE),
+            "gamma": Number(0.1, _POSITIVE),
+            "epsilon": Number(0.01, 0),
+            "tolerance": Number(1e-5, _POSITIVE),
+            "max_steps": Number(500, 1),
+            "clip_inputs": OneOf((False, True)),
         },
         grid={
             "kernel": ("linear", "rbf", "poly"),
@@ -155,10 +159,11 @@ ALGORITHMS = {
     "ANN": Algorithm(
         Network,
         parameters={
-            "n_hidden": Number(2, 1, 10),
-            "n_neurons": Number(83, 1, 1000),
-            "learning_rate": Number(0.003, 1e-9, 0.1),
-            "epochs": Number(100, 1, 10_000),
+            "n_hidden": Number(2, 1),
+            "n_neurons": Number(83, 1),
+            "learning_rate": Number(0.003, _POSITIVE),
+            "epochs": Number(100, 1),
+            "clip_inputs": OneOf((False, True)),
         },
         grid={"n_hidden": (2,), "n_neurons": (83,), "learning_rate": (0.003,)},
     ),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -12,12 +13,13 @@ from windrow.models.algorithms import ALGORITHMS, Grid
 from windrow.models.forest import Forest
 from windrow.models.grid_scores import score_grid, score_growing_sets
 from windrow.models.learner import Part
+from windrow.models.recipes import encode, fit_recipes, make_setups
 from windrow.models.training import describe_models, fit_models
 from windrow.operators.blocks import Columns
-from windrow.operators.frames import derive, over, summarise
+from windrow.operators.frames import derive, largest, over, summarise
 from windrow.operators.lookup import Lookup
-from windrow.operators.splits import N_FOLDS, expanding_folds, growing_subsets
-from windrow.runtime import task_count
+from windrow.operators.splits import N_FOLDS, expanding_folds, growing_subsets, rotating_folds
+from windrow.runtime import concurrently, tasks_for
 
 # Per algorithm, the hyper-parameter that governs its complexity and the values that a validation curve runs over.
 COMPLEXITY = {
@@ -28,6 +30,10 @@ COMPLEXITY = {
     "ANN": ("epochs", list(range(10, 101, 10))),
 }
 
+# The training sizes at which fits are timed, in thousandths, and the fewest rows that give the first size a row.
+TIMED_SIZES = (100, 325, 550, 775, 1000)
+MIN_TIMED_ROWS = 20
+
 _CURVE = {
     "train_rmse": "avg(IF(is_train, rmse, NULL))",
     "train_std": "stddev_pop(IF(is_train, rmse, NULL))",
@@ -37,6 +43,12 @@ _CURVE = {
 }
 
 
+def fold_errors(numbered: DataFrame, keys: Sequence[str], alg: str, n_folds: int = N_FOLDS) -> DataFrame:
+    """Train and test rmse of each expanding fold alone, which is the `step`, in the layout of the other curves."""
+    folds = derive(expanding_folds(numbered, n_folds), is_scored="true")
+    return summarise(derive(score_grid(folds, [*keys, "fold"], alg, {}), step="fold"), [*keys, "step"], **_CURVE)
+
+
 def validation_curve(numbered: DataFrame, keys: Sequence[str], alg: str, n_folds: int = N_FOLDS) -> DataFrame:
     """Mean and spread over the expanding folds of train and test rmse, per `step` of the complexity `param`.
 
@@ -54,12 +66,42 @@ def learning_curve(
 ) -> DataFrame:
     """Like `validation_curve`, per `step` of a training set that grows to `n_train` rows, over ten test blocks."""
     # A large farm lies in few slices; its rows go to all tasks before they are multiplied.
-    spread = numbered.repartition(task_count(numbered.sparkSession), "id")
+    spread = numbered.repartition(tasks_for(numbered), "id")
     subsets = derive(growing_subsets(spread, n_steps=n_steps), is_scored="true")
     scores = score_growing_sets(subsets, [*keys, "fold"], alg, settings or {}, n_steps)
     return summarise(scores, [*keys, "step"], n_train="max(IF(is_train, n_rows, NULL))", **_CURVE)
 
 
+def timed_fits(
+    numbered: DataFrame, keys: Sequence[str], features: Sequence[str], algs: Sequence[str], n_folds: int = 5
+) -> DataFrame:
+    """Per `alg`, `step` of `TIMED_SIZES` and rotating `fold`: `n_train`, `fit_seconds`, `train_r2` and `test_r2`.
+
+    A fit is the power transform, the choice of two features and the regressor with its default hyper-parameters. Each
+    is timed in the task that runs it, or from start to end where a set spans several blocks. Scoring isn't counted.
+    """
+    names, most_rows = [*keys, "fold", "size"], largest(numbered, "n_rows")
+    spread = numbered.where(f"n_rows >= {MIN_TIMED_ROWS}").repartition(tasks_for(numbered), "id")
+    sized = rotating_folds(spread, n_folds).selectExpr("*", f"posexplode(array{TIMED_SIZES}) AS (size, share)")
+    sets = derive(sized.where("NOT is_train OR place < share * n_common DIV 1000"), is_scored="true")
+    recipes = derive(fit_recipes(sets.where("is_train"), names, features, most_rows), k_best="2", params="''")
+    examples = encode(sets, make_setups(derive(recipes, alg="string(NULL)"), names), names, features).drop("target")
+
+    def scores_of(alg: str) -> DataFrame:
+        return derive(score_grid(examples, names, alg, {}, most_rows), alg=f"'{alg}'")
+
+    scores = concurrently(numbered.sparkSession, *(partial(scores_of, alg) for alg in algs))
+    fits = summarise(
+        reduce(DataFrame.unionByName, scores),
+        [*names, "alg"],
+        fit_seconds="max(fit_seconds)",
+        train_r2="max(IF(is_train, r2, NULL))",
+        test_r2="max(IF(is_train, NULL, r2))",
+    )
+    timed = derive(fits.join(recipes, names), step="size", fit_seconds="fit_seconds + seconds")
+    return timed.select(*keys, "alg", "step", "fold", "n_train", "fit_seconds", "train_r2", "test_r2")
+
+
 def training_history(examples: DataFrame, keys: Sequence[str], n_epochs: int = 100) -> DataFrame:
     """The network's squared and absolute error after every `epoch`, on the rows with `is_train` and on the others."""
     scores = score_grid(derive(examples, is_scored="true"), keys, "ANN", {"epochs": range(1, n_epochs + 1)})
@@ -85,7 +127,7 @@ def eliminate_features(
     """
     values = ", ".join(f"double({name})" for name in features)
     rows = derive(numbered.where(f"n_rows > {n_folds}"), raw=f"array({values})", y="production")
-    forest = ALGORITHMS["RF"].candidates({})
+    forest, most_rows = ALGORITHMS["RF"].candidates({}), largest(numbered, "n_rows")
 
     def weakest(part: Part) -> Columns:
         return {"weakest": [int(part["importance"].astype(np.float32).argmin())]}
@@ -96,14 +138,14 @@ def eliminate_features(
     ranking = Lookup(derive(rows.select(*keys).distinct(), ranked=f"sequence(0, {len(features) - 1})"), keys)
     for count in range(len(features), 1, -1):
         examples = derive(ranking.attach(rows), x=leading(count))
-        forests = fit_models(examples, keys, lambda _key, profile: Forest(forest, profile))
+        forests = fit_models(examples, keys, lambda _key, profile: Forest(forest, profile), most_rows)
         judged = describe_models(forests, keys, weakest, "weakest int").join(ranking.table, list(keys))
         demoted = f"array_insert(array_remove(ranked, ranked[weakest]), {count}, ranked[weakest])"
         ranking = Lookup(judged.selectExpr(*keys, f"{demoted} AS ranked"), keys)
 
     stages = derive(ranking.attach(rows), n_features=f"explode(sequence(1, {len(features)}))")
     folds = derive(expanding_folds(derive(stages, x=leading("n_features")), n_folds), is_scored="NOT is_train")
-    scores = score_grid(folds, [*keys, "n_features", "fold"], "RF", {})
+    scores = score_grid(folds, [*keys, "n_features", "fold"], "RF", {}, most_rows)
     names = f"transform(ranked, position -> {text_array(features)}[position])"
     means = summarise(scores, [*keys, "n_features"], cv_cape="round(avg(cape), 9)")
     return means.join(ranking.table, list(keys)).selectExpr(

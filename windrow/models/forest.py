@@ -1,25 +1,24 @@
-"""Random forests grown from histograms.
+"""Random forests grown one level per step, from sums per (tree, node, input, bin).
 
-Inputs are cut into quantile bins, and every tree counts each row a Poisson number of times, which is the bootstrap
-for data that no task sees whole. A tree then depends only on the count and target sum of each occupied cell of the
-binned input space. One pass over the rows gives those sums for all trees, and all candidates are grown from them.
+Inputs are cut at their exact quantiles, and every tree counts each row a Poisson number of times, which is the
+bootstrap for data that no task sees whole. In a step, every block sends its rows down to the open nodes and sums them
+there. Spark adds those sums up by range of nodes, and only the chosen cuts come back to the trees.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 from windrow.models.learner import N_BINS, Block, Candidate, Learner, Part, Profile, Sums
+from windrow.models.node_sums import Cuts, NodeSums, runs, sum_by_slot
 from windrow.operators.hashing import scramble, uniforms
 
 SEED = 42
-
-# A set that occupies more cells has the bins of its least telling inputs merged. Two inputs never reach this.
-MAX_CELLS = 1 << 14
+NODES_PER_TASK = 2048
 
 # Targets count in whole steps of this share of their spread. Sums are then exact, and no tie hangs on their order.
 TARGET_STEP = 2.0**-22
@@ -27,45 +26,52 @@ TARGET_STEP = 2.0**-22
 _POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)])
 
 
+class _Sample(NamedTuple):
+    """A block's bootstrap, by tree. Rows with equal bins are one entry, whose `row` names its line of `bins`."""
+
+    bins: np.ndarray
+    tree: np.ndarray
+    row: np.ndarray
+    count: np.ndarray
+    target: np.ndarray
+
+
 class Forest(Learner):
     """Candidates that differ only in `n_estimators`, `max_depth` or `min_samples_split` are cuts of the same trees."""
 
+    has_large_sums = True
+
     def __init__(self, candidates: Sequence[Candidate], profile: Profile):
         super().__init__(candidates, profile)
-        may_overflow = min(profile.n, N_BINS**profile.n_features) > MAX_CELLS
-        self.merges: tuple[int, ...] | None = None if may_overflow else ()
-        self.cells: _Cells | None = None
-
-    def measure(self, block: Block) -> Sums | _Cells:
-        bins = _bins(block.x, self.profile.quantiles)
-        y = np.round((block.y - self.profile.y_mean) / (TARGET_STEP * self.profile.y_spread))
-        if self.merges is None:
-            return Sums(np.array([np.bincount(line, weights, N_BINS) for line in bins.T]) for weights in (None, y))
-        n_trees = max(candidate["n_estimators"] for candidate in self.candidates)
-        draws = np.searchsorted(_POISSON_STEPS, uniforms(block.ids, n_trees, SEED)).astype(float)
-        return _Cells.of(bins, draws, draws * y[:, None], self.merges, 0)
 
-    def update(self, totals: Sums | _Cells) -> None:
-        if self.merges is None:
-            self.merges = _cheapest_merges(*totals)
-        else:
-            self.cells, self.done = totals, True
-
-    def parts(self) -> list[Part]:
         def rows(share: float) -> int:
-            return max(math.ceil(share * self.profile.n), 1)
+            return max(math.ceil(share * profile.n), 1)
 
-        parts = []
-        shapes = self.sharing(lambda c: (min(c["max_features"], self.profile.n_features), rows(c["min_samples_leaf"])))
-        for (max_features, min_leaf), numbers in shapes.items():
-            chosen = [self.candidates[i] for i in numbers]
+        self.groves = []
+        shapes = self.sharing(lambda c: (min(c["max_features"], profile.n_features), rows(c["min_samples_leaf"])))
+        for shape, numbers in shapes.items():
+            chosen = [candidates[i] for i in numbers]
             sizes, depths = (np.array([c[name] for c in chosen]) for name in ("n_estimators", "max_depth"))
             min_splits, stops = np.unique([rows(c["min_samples_split"]) for c in chosen], return_inverse=True)
-            trees = _grow(self.cells, sizes.max(), depths.max(), max_features, min_leaf, min_splits)
-            cuts = {"candidates": np.array(numbers), "sizes": sizes, "depths": depths, "stops": stops}
-            target = np.array([self.profile.y_mean, TARGET_STEP * self.profile.y_spread])
-            parts.append({**trees, **cuts, "edges": self.profile.quantiles, "target": target})
-        return parts
+            served = {"candidates": np.array(numbers), "sizes": sizes, "depths": depths, "stops": stops}
+            self.groves.append(_Grove(served, profile.n_features, *shape, min_splits))
+
+    def measure(self, block: Block) -> Sums:
+        if not block.memo:
+            block.memo["sample"] = self._bootstrap(block)
+        sums = (grove.measure(block.memo["sample"], block.memo) for grove in self._growing())
+        return Sums(piece for some in sums for piece in some.pieces(NODES_PER_TASK))
+
+    def update(self, totals: Sums) -> None:
+        pieces = iter(totals)
+        for grove in self._growing():
+            own = [next(pieces) for _ in range(0, len(grove.labels), NODES_PER_TASK)]
+            grove.split(Cuts(*map(np.concatenate, zip(*own))))
+        self.done = not self._growing()
+
+    def parts(self) -> list[Part]:
+        target = np.array([self.profile.y_mean, TARGET_STEP * self.profile.y_spread])
+        return [{**grove.arrays(), "edges": self.profile.edges, "target": target} for grove in self.groves]
 
     @staticmethod
     def predict(part: Part, x: np.ndarray) -> np.ndarray:
@@ -76,7 +82,7 @@ class Forest(Learner):
         predictions = np.empty((len(part["sizes"]), len(first)))
         for depth in range(1, part["depths"].max() + 1):
             goes_right = flat.take(offsets + part["feature"].take(nodes)) > part["cut"].take(nodes)
-            nodes = part["children"].take(2 * nodes + goes_right).astype(np.intp)
+            nodes = np.add(part["left_child"].take(nodes), goes_right, dtype=np.intp)
             for stop in np.unique(part["stops"][part["depths"] == depth]):
                 ending = (part["depths"] == depth) & (part["stops"] == stop)
                 sizes = part["sizes"][ending, None]
@@ -84,139 +90,114 @@ class Forest(Learner):
         level, step = part["target"]
         return (level + step * predictions).take(cell_of_row, axis=1).T
 
+    def _growing(self) -> list[_Grove]:
+        return [grove for grove in self.groves if len(grove.labels)]
 
-@dataclass(frozen=True)
-class _Cells:
-    """Per occupied cell its bins, and per tree its row count and target sum.
+    def _bootstrap(self, block: Block) -> _Sample:
+        bins = _bins(block.x, self.profile.edges)
+        order = np.lexsort(bins.T)
+        starts = runs(_codes(bins[order]))[0]
+        y = np.round((block.y[order] - self.profile.y_mean) / (TARGET_STEP * self.profile.y_spread))
+        n_trees = max(candidate["n_estimators"] for candidate in self.candidates)
+        draws = np.searchsorted(_POISSON_STEPS, uniforms(block.ids[order], n_trees, SEED)).astype(float)
+        counts, targets = np.add.reduceat(draws, starts), np.add.reduceat(draws * y[:, None], starts)
+        tree, row = np.nonzero(counts.T)
+        return _Sample(bins[order[starts]], tree, row, counts[row, tree], targets[row, tree])
 
-    `merges` lists the inputs whose bins are halved, in turn, until the cells are few enough; `n_merged` of them are.
-    The outcome is the same in whatever order blocks are added.
-    """
 
-    bins: np.ndarray
-    counts: np.ndarray
-    sums: np.ndarray
-    merges: tuple[int, ...]
-    n_merged: int
-
-    @classmethod
-    def of(cls, bins: np.ndarray, counts: np.ndarray, sums: np.ndarray, merges: tuple, n_merged: int) -> _Cells:
-        while True:
-            widths = (1 << np.bincount(merges[:n_merged], minlength=bins.shape[1])).astype(np.uint8)
-            middles = bins // widths * widths + (widths - 1) // 2
-            codes = _codes(middles)
-            order = np.argsort(codes, kind="stable")
-            starts = _run_starts(codes[order])
-            if len(starts) <= MAX_CELLS:
-                totals = (np.add.reduceat(values[order], starts) for values in (counts, sums))
-                return cls(middles[order[starts]], *totals, merges, n_merged)
-            n_merged += 1
-
-    def __add__(self, other: _Cells) -> _Cells:
-        stacked = (np.vstack([getattr(self, name), getattr(other, name)]) for name in ("bins", "counts", "sums"))
-        return self.of(*stacked, self.merges, max(self.n_merged, other.n_merged))
-
-
-def _cheapest_merges(counts: np.ndarray, sums: np.ndarray) -> tuple[int, ...]:
-    """All halvings of the inputs' bins, ordered by how much explained variance the input has lost by then."""
-    explained = []
-    for halvings in range(N_BINS.bit_length()):
-        n, target = (values.reshape(len(counts), -1, 1 << halvings).sum(2) for values in (counts, sums))
-        explained.append((target**2 / np.maximum(n, 1)).sum(1))
-    losses = (explained[0] - np.array(explained[1:])).astype(np.float32)
-    return tuple(np.argsort(losses, axis=None, kind="stable") % len(counts))
-
-
-def _grow(cells: _Cells, n_trees: int, depth: int, max_features: int, min_leaf: int, min_splits: np.ndarray) -> Part:
-    """Grow all trees one level at a time. Nodes are numbered level by level, so the roots come first.
-
-    `values` has a line per entry of `min_splits`: below a node too small to split, it repeats that node's mean.
+class _Grove:
+    """Trees of one shape, numbered level by level. A right child follows its sibling, and a leaf is its own child.
+
+    `open` lists the nodes that may still split and `labels` seeds their draws. `values` has a line per entry of
+    `min_splits`: below a node too small to split, it repeats that node's mean.
     """
-    n_features = cells.bins.shape[1]
-    node, cell = np.nonzero(cells.counts.T[:n_trees])
-    count, target = cells.counts[cell, node], cells.sums[cell, node]
-    words = np.pad(cells.bins, ((0, 0), (0, -n_features % 8))).view(np.uint64)
-    labels = scramble(np.arange(n_trees))
-    inherited, frozen = np.zeros((len(min_splits), n_trees)), np.zeros((len(min_splits), n_trees), bool)
-    levels, first_node, importance = [], 0, np.zeros(n_features)
-
-    while n_nodes := len(labels):
-        weight, summed = np.bincount(node, count, n_nodes), np.bincount(node, target, n_nodes)
-        values = np.where(frozen, inherited, summed / np.maximum(weight, 1))
-        gain, feature, cut = np.zeros(n_nodes), np.zeros(n_nodes, np.int8), np.zeros(n_nodes, np.uint8)
-        if len(levels) < depth and len(node):
-            for drawn in _draw_features(words.take(cell, axis=0), node, labels, n_features, max_features):
-                bins = cells.bins.take(cell * n_features + drawn.take(node))
-                nodes, gains, cuts = _best_cuts(node, bins, count, target, weight, summed, min_leaf)
-                better = gains > gain[nodes] * (1 + 1e-9)
-                nodes = nodes[better]
-                gain[nodes], feature[nodes], cut[nodes] = gains[better], drawn[nodes], cuts[better]
-
-        splits = (gain > 0) & (weight >= min_splits[0])
-        parents, place = np.flatnonzero(splits), np.cumsum(splits) - 1
-        importance += np.bincount(feature[parents], gain[parents], n_features)
-        children = np.where(splits, n_nodes + place + [[0], [len(parents)]], np.arange(n_nodes)).T
-        levels.append((feature, cut, (first_node + children).astype(np.int32), values.T.astype(np.float32)))
-        first_node += n_nodes
-
-        # All left children come before all right ones, which keeps the rows sorted by node without sorting.
-        goes_on = splits.take(node)
-        goes_right = cells.bins.take(cell * n_features + feature.take(node)) > cut.take(node)
-        left, right = np.flatnonzero(goes_on & ~goes_right), np.flatnonzero(goes_on & goes_right)
-        order = np.concatenate([left, right])
-        node, cell, count, target = (column.take(order) for column in (place.take(node), cell, count, target))
-        node[len(left) :] += len(parents)
-        labels = scramble(np.concatenate([labels[parents], ~labels[parents]]))
-        inherited, frozen = np.tile(values[:, parents], 2), np.tile(weight[parents] < min_splits[:, None], 2)
-
-    feature, cut, children, values = map(np.concatenate, zip(*levels))
-    return {"feature": feature, "cut": cut, "children": children, "values": values.T.copy(), "importance": importance}
-
-
-def _draw_features(words: np.ndarray, node: np.ndarray, labels: np.ndarray, n_features: int, n: int) -> np.ndarray:
-    """`n` lines with a random input for every node; inputs that still vary within the node come first."""
-    starts = _run_starts(node)
-    differing = np.bitwise_or.reduceat(words, starts) ^ np.bitwise_and.reduceat(words, starts)
-    lots = uniforms(labels, n_features, SEED)
-    lots[node[starts]] -= differing.view(np.uint8)[:, :n_features] > 0
-    return np.argsort(lots, axis=1)[:, :n].T.copy()
-
-
-def _best_cuts(node, bins, count, target, weight, summed, min_leaf: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The nodes that have rows, the most squared error that a cut removes from each, and that cut's last left bin."""
-    slots = node * N_BINS + bins
-    if len(weight) * N_BINS <= 4 * len(slots):
-        count, target = np.bincount(slots, count), np.bincount(slots, target)
-        slots = np.flatnonzero(count > 0)
-        running_count, running_target = count.take(slots).cumsum(), target.take(slots).cumsum()
-    else:
-        tagged = np.sort(slots << 32 | np.arange(len(slots)))
-        slots, order = tagged >> 32, tagged & 0xFFFFFFFF
-        ends = np.append(_run_starts(slots)[1:], len(slots)) - 1
-        slots = slots.take(ends)
-        running_count, running_target = count.take(order).cumsum().take(ends), target.take(order).cumsum().take(ends)
-
-    owner = slots // N_BINS
-    left = running_count - (weight.cumsum() - weight).take(owner)
-    right = weight.take(owner) - left
-    left_target = running_target - (summed.cumsum() - summed).take(owner)
-    excess = left_target - left * (summed / np.maximum(weight, 1)).take(owner)
-    gains = (np.minimum(left, right) >= min_leaf) * excess**2 * (left + right) / np.maximum(left * right, 1)
-    starts = _run_starts(owner)
-    best = np.maximum.reduceat(gains, starts)
-    winners = np.flatnonzero(gains >= (best * (1 - 1e-9)).repeat(np.diff(starts, append=len(gains))))
-    winners = winners.take(_run_starts(owner.take(winners)))
-    midway = (slots.take(winners) + slots.take(winners + 1, mode="clip")) // 2
-    return owner.take(starts), best, midway % N_BINS
+
+    def __init__(self, served: Part, n_features: int, max_features: int, min_leaf: int, min_splits: np.ndarray):
+        self.served, self.n_features = served, n_features
+        self.max_features, self.min_leaf, self.min_splits = max_features, min_leaf, min_splits[:, None]
+        self.open = np.arange(served["sizes"].max())
+        self.labels = scramble(self.open)
+        self.values = np.zeros((len(min_splits), len(self.open)), np.float32)
+        self.importance = np.zeros(n_features)
+        self.splits: list[tuple[np.ndarray, ...]] = []
+        self.routes: list[tuple[np.ndarray, ...]] = []
+
+    def measure(self, sample: _Sample, memo: dict) -> NodeSums:
+        """An input that varies in this block varies in the set, so draws past `max_features` of those can't count."""
+        entry, node = self._locate(sample, memo)
+        row, draws, n = sample.row.take(entry), self._draws(), self.n_features
+        wanted = np.ones(draws.shape, bool)
+        if self.max_features < n:
+            starts = runs(node)[0]
+            words = np.pad(sample.bins, ((0, 0), (0, -n % 8))).view(np.uint64).take(row, axis=0)
+            differing = np.bitwise_or.reduceat(words, starts) ^ np.bitwise_and.reduceat(words, starts)
+            varies = np.take_along_axis(differing.view(np.uint8) > 0, draws[node[starts]], axis=1)
+            wanted[node[starts]] = varies.cumsum(1) - varies < self.max_features
+        slots, entries = [], []
+        for draw in range(n):
+            some = slice(None) if draw < self.max_features else np.flatnonzero(wanted[:, draw].take(node))
+            bins = sample.bins.take(row[some] * n + draws[:, draw].take(node[some]))
+            slots.append((node[some] * n + draw) * N_BINS + bins)
+            entries.append(entry[some])
+        entry = np.concatenate(entries)
+        sums = sum_by_slot(np.concatenate(slots), sample.count.take(entry), sample.target.take(entry))
+        return NodeSums(*sums, len(self.labels), n, self.max_features, self.min_leaf)
+
+    def split(self, cuts: Cuts) -> None:
+        """Add a level, given the best cut of every open node."""
+        weight = cuts.counts.sum(1)
+        if not self.routes:
+            self.values[:] = cuts.targets.sum(1) / np.maximum(weight, 1)
+        feature = self._draws()[np.arange(len(weight)), cuts.draw]
+        parents = np.flatnonzero((cuts.gain > 0) & (weight >= self.min_splits[0]))
+        children = self.values.shape[1] + np.arange(2 * len(parents))
+        counts, means = cuts.counts[parents].ravel(), (cuts.targets[parents] / cuts.counts[parents]).ravel()
+        too_small = weight[parents].repeat(2) < self.min_splits
+        values = np.where(too_small, self.values[:, self.open[parents].repeat(2)], means.astype(np.float32))
+        self.values = np.hstack([self.values, values])
+        self.importance += np.bincount(feature[parents], cuts.gain[parents], self.n_features)
+        self.splits.append((self.open[parents], feature[parents], cuts.last_left_bin[parents], children[::2]))
+
+        deep_enough = len(self.splits) >= self.served["depths"].max()
+        goes_on = (counts >= max(self.min_splits.min(), 2 * self.min_leaf)) & ~deep_enough
+        places = np.full((len(weight), 2), -1)
+        places[parents] = np.where(goes_on, goes_on.cumsum() - 1, -1).reshape(-1, 2)
+        self.routes.append((feature, cuts.last_left_bin, places))
+        labels = np.column_stack([self.labels[parents], ~self.labels[parents]]).ravel()
+        self.open, self.labels = children[goes_on], scramble(labels[goes_on])
+
+    def arrays(self) -> Part:
+        """The finished trees."""
+        n_nodes = self.values.shape[1]
+        feature, cut = np.zeros(n_nodes, np.int16), np.full(n_nodes, N_BINS, np.uint8)
+        left_child = np.arange(n_nodes, dtype=np.int32)
+        for nodes, *split in self.splits:
+            feature[nodes], cut[nodes], left_child[nodes] = split
+        trees = {"feature": feature, "cut": cut, "left_child": left_child, "values": self.values}
+        depths = np.minimum(self.served["depths"], len(self.splits)).astype(int)
+        return {**self.served, **trees, "depths": depths, "importance": self.importance}
+
+    def _draws(self) -> np.ndarray:
+        return np.argsort(uniforms(self.labels, self.n_features, SEED), axis=1)
+
+    def _locate(self, sample: _Sample, memo: dict) -> tuple[np.ndarray, np.ndarray]:
+        """The entries that reach an open node, and that node's place in `open`. A node's entries stay together."""
+        n_entries = np.searchsorted(sample.tree, self.served["sizes"].max())
+        depth, entry, node = memo.get(self) or (0, np.arange(n_entries), sample.tree[:n_entries])
+        entry, node = entry.astype(np.intp), node.astype(np.intp)
+        for feature, cut, places in self.routes[depth:]:
+            right = sample.bins.take(sample.row.take(entry) * self.n_features + feature.take(node)) > cut.take(node)
+            node = places.take(2 * node + right)
+            order = np.concatenate([np.flatnonzero((node >= 0) & side) for side in (~right, right)])
+            entry, node = entry.take(order), node.take(order)
+        memo[self] = len(self.routes), entry.astype(np.int32), node.astype(np.int32)
+        return entry, node
 
 
 def _bins(x: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.searchsorted(line, values) for line, values in zip(edges.T, x.T)]).astype(np.uint8)
+    inner = edges[1:-1].T
+    return np.column_stack([np.searchsorted(line, values) for line, values in zip(inner, x.T)]).astype(np.uint8)
 
 
 def _codes(bins: np.ndarray) -> np.ndarray:
     return bins @ scramble(np.arange(bins.shape[1]))
-
-
-def _run_starts(values: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1])))

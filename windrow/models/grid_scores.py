@@ -17,15 +17,17 @@ from windrow.models.algorithms import ALGORITHMS, Grid, spell_grid
 from windrow.models.learner import Learner, Part, Profile, predict_all
 from windrow.models.nearest import neighbour_means, setting
 from windrow.models.recipes import restore
-from windrow.models.training import apply_models, fit_in_task, fit_models
+from windrow.models.training import apply_models, fit_across_tasks, fit_in_task
 from windrow.operators.blocks import Columns, map_blocks, matrix, split_by_size, vector
+from windrow.operators.cells import Cells
 from windrow.operators.frames import derive, summarise
-from windrow.operators.neighbours import Neighbours, neighbour_join, search_block
+from windrow.operators.neighbours import Neighbours, search_block, search_cells
 
 _ROWS_PER_CHUNK = 2048
 
 _ERROR_SUMS = """candidate int, candidate_params string, is_train boolean, n bigint, squared double, absolute double,
     energy double, absolute_energy double, scatter double, least double, most double, seconds double"""
+_STEP_SUMS = f"step int, {_ERROR_SUMS}"
 
 _SCATTER = "sum(scatter) + sum(energy * energy / n) - sum(energy) * sum(energy) / sum(n)"
 _METRICS = {
@@ -36,38 +38,40 @@ _METRICS = {
 }
 
 
-def score_grid(examples: DataFrame, keys: Sequence[str], alg: str, grid: Grid) -> DataFrame:
+def score_grid(
+    examples: DataFrame, keys: Sequence[str], alg: str, grid: Grid, most_rows: int | None = None
+) -> DataFrame:
     """Fit every candidate on each set's rows with `is_train`, and score it on those with `is_scored`.
 
     Hyper-parameters outside the grid come from the key `params`, if there is one. Examples whose `y` is transformed
     also need `target` and `production`. The result has a row per set, `candidate` and `is_train`, with `n_rows`, the
-    metrics and `fit_seconds`, which is the time for the set's whole grid.
+    metrics and `fit_seconds`, which is the time for the set's whole grid; nearest neighbours fit nothing and take 0.
     """
-    return score_growing_sets(derive(examples, first_step="1"), keys, alg, grid, n_steps=1).drop("step")
+    return score_growing_sets(derive(examples, first_step="1"), keys, alg, grid, 1, most_rows).drop("step")
 
 
-def score_growing_sets(examples: DataFrame, keys: Sequence[str], alg: str, grid: Grid, n_steps: int) -> DataFrame:
+def score_growing_sets(
+    examples: DataFrame, keys: Sequence[str], alg: str, grid: Grid, n_steps: int, most_rows: int | None = None
+) -> DataFrame:
     """`score_grid` at every `step` from 1 to `n_steps`, where a row takes part from its `first_step` on.
 
-    A set that fits into one block is shuffled once for all steps and never ships a model.
+    Rows are shuffled once for all steps. A set that fits into one block never ships a model.
     """
     scorer = _Scorer(alg, grid)
 
     def score_steps(key: dict, rows: pa.Table) -> Iterator[Columns]:
         rows = rows.drop_columns(list(key)).sort_by("id")
         for step in range(1, n_steps + 1):
-            for sums in scorer.within_task(key, rows.filter(vector(rows, "first_step") <= step)):
-                yield {**sums, "step": np.full(len(sums["n"]), step)}
+            yield from scorer.within_task(key | {"step": step}, rows.filter(vector(rows, "first_step") <= step))
 
     set_keys = list(dict.fromkeys([*keys, "params"]))
     transformed = ["target", "production"] if "target" in examples.columns else []
     examples = examples if "params" in keys else derive(examples, params="''")
     examples = examples.select(*set_keys, "id", "x", "y", "is_train", "is_scored", "first_step", *transformed)
-    sets = split_by_size(examples, set_keys)
-    sums = map_blocks(sets.small, set_keys, score_steps, f"step int, {_ERROR_SUMS}", waves=4)
+    sets = split_by_size(examples, set_keys, most_rows)
+    sums = map_blocks(sets.small, set_keys, score_steps, _STEP_SUMS, waves=4)
     if sets.large is not None:
-        steps = derive(sets.large, step=f"explode(sequence(first_step, {n_steps}))").drop("block", "first_step")
-        sums = sums.unionByName(scorer.across_tasks(steps, [*set_keys, "step"]))
+        sums = sums.unionByName(scorer.across_tasks(sets.large, set_keys, sets.most_blocks, n_steps))
 
     names = [*keys, "step", "candidate", "candidate_params", "is_train"]
     scores = summarise(sums, names, n_rows="sum(n)", **_METRICS, fit_seconds="max(seconds)")
@@ -93,22 +97,24 @@ class _Scorer:
             for queries, found in search_block(search, rows):
                 yield from self._by_neighbours(search, queries, found)
 
-    def across_tasks(self, examples: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Partial sums of sets of any size."""
+    def across_tasks(self, dealt: DataFrame, keys: Sequence[str], most_blocks: int, n_steps: int) -> DataFrame:
+        """Partial sums of sets of several blocks."""
+        examples = dealt.drop("block")
         if self.algorithm.learner:
-            models = fit_models(examples.where("is_train"), keys, self._start)
-            return apply_models(models, examples.where("is_scored"), keys, self._by_model, _ERROR_SUMS)
+            models = fit_across_tasks(dealt.where("is_train"), keys, self._start, most_blocks, n_steps)
+            return apply_models(models, examples.where("is_scored"), keys, self._by_model, _ERROR_SUMS, ["step"])
         search = {
-            "n_neighbors": f"int({max(self.grid.get('n_neighbors', [0])) or setting('n_neighbors')})",
+            "n_neighbors": str(max(self.grid["n_neighbors"])) if "n_neighbors" in self.grid else setting("n_neighbors"),
             "metric": f"explode({text_array(self.grid['metric'])})" if "metric" in self.grid else setting("metric"),
         }
-        sums = neighbour_join(derive(examples, **search), [*keys, *search], self._by_neighbours, _ERROR_SUMS)
-        return sums.drop(*search)
+        cells = Cells(derive(examples, **search), [*keys, *search], most_blocks)
+        return search_cells(cells, self._by_neighbours, _STEP_SUMS, n_steps=n_steps).drop(*search)
 
     def _start(self, key: dict, profile: Profile) -> Learner:
         return self.algorithm.learner(self.algorithm.candidates(self.grid, key["params"]), profile)
 
-    def _by_model(self, _key: dict, model: list[Part], rows: pa.Table) -> Iterator[Columns]:
+    def _by_model(self, key: dict, model: list[Part], rows: pa.Table) -> Iterator[Columns]:
+        rows = rows.filter(vector(rows, "first_step") <= key["step"])
         if not rows.num_rows:
             return
         # Similar rows in one chunk let a forest look each of its cells up once.
@@ -118,7 +124,7 @@ class _Scorer:
         def predict(chunk: np.ndarray) -> np.ndarray:
             return predict_all(self.algorithm.learner, model, x[chunk])
 
-        yield from self._sums(rows, predict, np.arange(len(self.spelled)), float(model[0]["seconds"]))
+        yield from self._sums(rows, predict, np.arange(len(self.spelled)), key["step"], float(model[0]["seconds"]))
 
     def _by_neighbours(self, key: dict, queries: pa.Table, found: Neighbours) -> Iterator[Columns]:
         candidates = self.algorithm.candidates(self.grid, key["params"])
@@ -127,9 +133,11 @@ class _Scorer:
         def predict(chunk: np.ndarray) -> np.ndarray:
             return neighbour_means(Neighbours(*(lists[chunk] for lists in found)), list(chosen.values()))
 
-        return self._sums(queries, predict, np.array(list(chosen)), seconds=0.0)
+        return self._sums(queries, predict, np.array(list(chosen)), key["step"], seconds=0.0)
 
-    def _sums(self, rows: pa.Table, predict: Callable, numbers: np.ndarray, seconds: float) -> Iterator[Columns]:
+    def _sums(
+        self, rows: pa.Table, predict: Callable, numbers: np.ndarray, step: int, seconds: float
+    ) -> Iterator[Columns]:
         """For train and test rows apart. `predict` maps row numbers to a column for each candidate in `numbers`."""
         target = rows["target"][0].as_py() if "target" in rows.column_names else None
         production, roles = vector(rows, "production" if target else "y"), vector(rows, "is_train")
@@ -141,6 +149,7 @@ class _Scorer:
                 squared, absolute = squared + np.einsum("ij,ij->j", errors, errors), absolute + np.abs(errors).sum(0)
             actual = production[members]
             shared = {
+                "step": step,
                 "is_train": is_train,
                 "n": len(actual),
                 "energy": actual.sum(),

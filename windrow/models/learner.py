@@ -11,7 +11,7 @@ import operator
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 import numpy as np
@@ -27,17 +27,24 @@ Part = dict[str, np.ndarray]
 
 @dataclass(frozen=True)
 class Block:
-    """Some rows of one training set, in id order."""
+    """Some rows of one training set, in id order.
+
+    In `memo` a learner may leave per-row values for its next step. It must be able to do without them, since a block
+    that is read anew comes without.
+    """
 
     ids: np.ndarray
     x: np.ndarray
     y: np.ndarray
+    memo: dict = field(default_factory=dict)
+
+    def take(self, rows: slice | np.ndarray) -> Block:
+        """A block of some of the rows."""
+        return Block(self.ids[rows], self.x[rows], self.y[rows])
 
     def chunks(self, size: int) -> Iterator[Block]:
         """The rows in pieces, for work whose intermediate arrays should stay in the processor's cache."""
-        for start in range(0, len(self.y), size):
-            rows = slice(start, start + size)
-            yield Block(self.ids[rows], self.x[rows], self.y[rows])
+        return (self.take(slice(start, start + size)) for start in range(0, len(self.y), size))
 
 
 class Sums(tuple):
@@ -52,42 +59,36 @@ def total(measurements: Iterable):
     return reduce(operator.add, measurements)
 
 
+def condensed(totals):
+    """What a learner gets of one summed item. An item that is large but has a small outcome offers `condense`."""
+    return totals.condense() if hasattr(totals, "condense") else totals
+
+
 @dataclass(frozen=True)
 class Profile:
-    """What every learner is told about its training set before it starts.
+    """What every learner is told about its whole training set before it starts.
 
-    Blocks are random parts of a set, so the weighted mean of their quantiles stands for the set's quantiles.
+    `edges` has a line for each of the `N_BINS` + 1 exact, evenly spaced quantiles of the inputs, minimum first.
     """
 
     n: int
-    low: np.ndarray
-    high: np.ndarray
-    quantiles: np.ndarray
+    edges: np.ndarray
     y_mean: float
     y_scatter: float
 
     @classmethod
     def of(cls, block: Block) -> Profile:
-        """The profile of one block."""
-        quantiles = np.quantile(block.x, np.arange(1, N_BINS) / N_BINS, axis=0)
+        """The profile of a set that is all in one block."""
+        ordered, places = np.sort(block.x, axis=0), np.arange(N_BINS + 1) * (len(block.y) - 1)
+        lower, upper = ordered[places // N_BINS], ordered[-(-places // N_BINS)]
+        edges = lower + (upper - lower) * (places % N_BINS / N_BINS)[:, None]
         mean = block.y[0] + (block.y - block.y[0]).mean()
-        return cls(len(block.y), block.x.min(0), block.x.max(0), quantiles, mean, ((block.y - mean) ** 2).sum())
-
-    def __add__(self, other: Profile) -> Profile:
-        share, step = other.n / (self.n + other.n), other.y_mean - self.y_mean
-        return Profile(
-            self.n + other.n,
-            np.minimum(self.low, other.low),
-            np.maximum(self.high, other.high),
-            self.quantiles + share * (other.quantiles - self.quantiles),
-            self.y_mean + share * step,
-            self.y_scatter + other.y_scatter + self.n * share * step**2,
-        )
+        return cls(len(block.y), edges, mean, ((block.y - mean) ** 2).sum())
 
     @property
     def n_features(self) -> int:
         """The number of inputs."""
-        return len(self.low)
+        return self.edges.shape[1]
 
     @property
     def y_spread(self) -> float:
@@ -98,6 +99,9 @@ class Profile:
 class Learner(ABC):
     """Fits several candidates of one algorithm on one training set, sharing what work they have in common."""
 
+    has_large_sums = False
+    """Whether each item of a measurement should be added up and condensed in a task of its own."""
+
     def __init__(self, candidates: Sequence[Candidate], profile: Profile):
         self.candidates = candidates
         self.profile = profile
@@ -105,11 +109,11 @@ class Learner(ABC):
         self.started = time.time()
 
     @abstractmethod
-    def measure(self, block: Block):
-        """What the next step needs to know about one block. Its size must not grow with the number of rows."""
+    def measure(self, block: Block) -> Sums:
+        """What the next step needs to know about one block, in items of bounded size that Spark adds up separately."""
 
     @abstractmethod
-    def update(self, totals) -> None:
+    def update(self, totals: Sums) -> None:
         """Take one step, given the sum of all blocks' measurements, and set `done` after the last one."""
 
     @abstractmethod
@@ -130,20 +134,23 @@ class Learner(ABC):
 
     def model(self) -> list[Part]:
         """The parts, each with the range of inputs that it was fitted on and the `seconds` that the whole fit took."""
-        parts = self.parts()
-        common = {"low": self.profile.low, "high": self.profile.high, "seconds": np.array(time.time() - self.started)}
-        return [part | common for part in parts]
+        parts, clipped = self.parts(), np.array([candidate.get("clip_inputs", False) for candidate in self.candidates])
+        common = {"range": self.profile.edges[[0, -1]], "seconds": np.array(time.time() - self.started)}
+        return [{**part, **common, "clipped": clipped[part["candidates"]]} for part in parts]
 
 
 def predict_all(learner: type[Learner], model: list[Part], x: np.ndarray) -> np.ndarray:
     """The predictions of all candidates, in their order.
 
-    Inputs are held within the training range. A held-out month lies outside it, and so does a faulty sensor;
-    polynomials and hinges would extrapolate to outputs that no farm can give.
+    Those with `clip_inputs` see every input held within its training range, and so never extrapolate.
     """
     predictions = np.empty((len(x), sum(len(part["candidates"]) for part in model)), order="F")
     for part in model:
-        predictions[:, part["candidates"]] = learner.predict(part, np.clip(x, part["low"], part["high"]))
+        numbers, clipped = part["candidates"], part["clipped"]
+        if not clipped.all():
+            predictions[:, numbers] = learner.predict(part, x)
+        if clipped.any():
+            predictions[:, numbers[clipped]] = learner.predict(part, np.clip(x, *part["range"]))[:, clipped]
     return predictions
 
 

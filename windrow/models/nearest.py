@@ -19,7 +19,8 @@ KNN = ALGORITHMS["KNN"]
 
 def setting(name: str) -> str:
     """A nearest-neighbour hyper-parameter out of the column `params`, or its default."""
-    return f"coalesce(str_to_map(params, ';', '=')['{name}'], '{KNN.parameters[name].default}')"
+    text = f"coalesce(str_to_map(params, ';', '=')['{name}'], '{KNN.parameters[name].default}')"
+    return f"floor(double({text}))" if name == "n_neighbors" else text
 
 
 def neighbour_means(found: Neighbours, candidates: Sequence[Candidate]) -> np.ndarray:
@@ -45,8 +46,6 @@ def predict_from_neighbours(memory: DataFrame, rows: DataFrame, keys: Sequence[s
         yield {**{name: queries[name] for name in keep}, "prediction": prediction}
 
     both = derive(memory, is_train="true").unionByName(derive(rows, is_train="false"), allowMissingColumns=True)
-    asked = derive(
-        both, is_scored="NOT is_train", n_neighbors=f"int({setting('n_neighbors')})", metric=setting("metric")
-    )
+    asked = derive(both, is_scored="NOT is_train", n_neighbors=setting("n_neighbors"), metric=setting("metric"))
     schema = f"{fields_of(rows, keep)}, prediction double"
     return neighbour_join(asked, [*keys, "n_neighbors", "metric"], predict, schema).drop("n_neighbors", "metric")

@@ -1,7 +1,7 @@
 """A feed-forward regressor with rectified linear units, trained by stochastic gradient descent on squared error.
 
-Every block trains its own copy for a few epochs, after which the copies are averaged (local SGD, Stich 2019).
-For a set of one block that is plain stochastic gradient descent.
+Every epoch deals the rows anew into mini-batches by a hash of their ids. A step follows the gradient of one batch,
+summed over all blocks, so the weights don't depend on how the set is cut. The target is standardised.
 """
 
 from __future__ import annotations
@@ -12,14 +12,13 @@ from itertools import pairwise
 import numpy as np
 
 from windrow.models.learner import Block, Candidate, Learner, Part, Profile, Sums
+from windrow.operators.hashing import uniforms
 
 SEED = 42
-EPOCHS_PER_PASS = 10
-BATCHES_PER_EPOCH = 32
-BATCH_SIZES = (3, 256)
 
-# Inputs come standardised. One far beyond this many deviations is a sensor fault that would derail a step.
-INPUT_LIMIT = 5.0
+# Every batch of a large set is a Spark job, so they are few. Magnified inputs let so few steps go far enough.
+BATCHES_PER_EPOCH = 2
+INPUT_LENGTH = 6.0
 
 
 class Network(Learner):
@@ -31,61 +30,61 @@ class Network(Learner):
             lambda c: ((profile.n_features, *[c["n_neurons"]] * c["n_hidden"], 1), c["learning_rate"])
         )
         self.wanted = {candidate["epochs"] for candidate in candidates}
-        self.epoch = 0
-        self.snapshots = [{0: _initial_weights(widths)} for widths, _ in self.groups]
+        self.steps = 0
+        self.weights = [_initial_weights(widths) for widths, _ in self.groups]
+        self.snapshots: dict[int, list[np.ndarray]] = {}
 
     def measure(self, block: Block) -> Sums:
-        x = np.clip(block.x, -INPUT_LIMIT, INPUT_LIMIT).astype(np.float32)
-        y = ((block.y - self.profile.y_mean) / self.profile.y_spread).astype(np.float32)[:, None]
-        size = int(np.clip(len(y) // BATCHES_PER_EPOCH, *BATCH_SIZES))
-        trainings = []
-        for (widths, rate), snapshots in zip(self.groups, self.snapshots):
-            weights = snapshots[self.epoch].astype(np.float32)
-            layers, after_epochs = _layers(weights, widths), []
-            for epoch in self._next_epochs():
-                order = np.random.default_rng([SEED, epoch]).permutation(len(y))
-                inputs, targets = x[order], y[order]
-                for start in range(0, len(y), size):
-                    _descend(layers, inputs[start : start + size], targets[start : start + size], rate / size)
-                after_epochs.append(weights.astype(np.float64))
-            trainings.append(np.array(after_epochs) * (len(y) / self.profile.n))
-        return Sums(trainings)
+        epoch, batch = divmod(self.steps, BATCHES_PER_EPOCH)
+        rows = block.take((uniforms(block.ids, 1, epoch)[:, 0] * BATCHES_PER_EPOCH).astype(int) == batch)
+        gradients = [np.zeros_like(weights) for weights in self.weights]
+        for chunk in rows.chunks(512):
+            x = _magnified(chunk.x).astype(np.float32)
+            y = ((chunk.y - self.profile.y_mean) / self.profile.y_spread).astype(np.float32)
+            for (widths, _), weights, gradient in zip(self.groups, self.weights, gradients):
+                _add_gradient(_layers(gradient, widths), _layers(weights.astype(np.float32), widths), x, y)
+        return Sums([Sums([len(rows.y), *gradients])])
 
     def update(self, totals: Sums) -> None:
-        epochs = self._next_epochs()
-        self.epoch, self.done = epochs[-1], epochs[-1] == max(self.wanted)
-        kept = self.wanted | {self.epoch}
-        self.snapshots = [
-            {epoch: weights for epoch, weights in (earlier | dict(zip(epochs, averages))).items() if epoch in kept}
-            for earlier, averages in zip(self.snapshots, totals)
-        ]
+        n_rows, *gradients = totals[0]
+        for (_, rate), weights, gradient in zip(self.groups, self.weights, gradients):
+            weights -= rate / max(n_rows, 1) * gradient
+        self.steps += 1
+        epoch, batch = divmod(self.steps, BATCHES_PER_EPOCH)
+        if not batch and epoch in self.wanted:
+            self.snapshots[epoch] = [weights.astype(np.float32) for weights in self.weights]
+            self.done = epoch == max(self.wanted)
 
     def parts(self) -> list[Part]:
         return [
             {
                 "candidates": np.array(numbers),
                 "widths": np.array(widths),
-                "weights": np.array([snapshots[self.candidates[i]["epochs"]] for i in numbers], np.float32),
+                "weights": np.array([self.snapshots[self.candidates[i]["epochs"]][group] for i in numbers]),
                 "target": np.array([self.profile.y_mean, np.sqrt(self.profile.y_scatter / self.profile.n)]),
             }
-            for ((widths, _), numbers), snapshots in zip(self.groups.items(), self.snapshots)
+            for group, ((widths, _), numbers) in enumerate(self.groups.items())
         ]
 
     @staticmethod
     def predict(part: Part, x: np.ndarray) -> np.ndarray:
-        x, (level, spread) = np.clip(x, -INPUT_LIMIT, INPUT_LIMIT), part["target"]
+        level, spread = part["target"]
         networks = (_layers(weights.astype(np.float64), part["widths"]) for weights in part["weights"])
-        return level + spread * np.hstack([_activations(layers, x)[-1] for layers in networks])
+        return level + spread * np.hstack([_activations(layers, _magnified(x))[-1] for layers in networks])
+
 
-    def _next_epochs(self) -> range:
-        return range(self.epoch + 1, min(self.epoch + EPOCHS_PER_PASS, max(self.wanted)) + 1)
+def _magnified(x: np.ndarray) -> np.ndarray:
+    """Standardised inputs, scaled so that a typical row has `INPUT_LENGTH`, however many inputs there are."""
+    return x * (INPUT_LENGTH / np.sqrt(x.shape[1]))
 
 
 def _initial_weights(widths: Sequence[int]) -> np.ndarray:
-    """Glorot's uniform weights and zero biases, in one flat array."""
+    """Glorot's uniform weights in one flat array. The first layer's biases spread its kinks over the inputs."""
     random, pieces = np.random.default_rng(SEED), []
     for n_in, n_out in pairwise(widths):
-        pieces += [random.uniform(-1, 1, n_in * n_out) * np.sqrt(6 / (n_in + n_out)), np.zeros(n_out)]
+        layer = random.uniform(-1, 1, (n_in + 1, n_out)) * np.sqrt(6 / (n_in + n_out))
+        layer[-1] *= 0 if pieces else INPUT_LENGTH
+        pieces.append(layer.ravel())
     return np.concatenate(pieces)
 
 
@@ -108,12 +107,11 @@ def _activations(layers: list, x: np.ndarray) -> list[np.ndarray]:
     return signals
 
 
-def _descend(layers: list, x: np.ndarray, y: np.ndarray, rate_per_row: float) -> None:
-    """One step of backpropagation, in place."""
+def _add_gradient(sums: list, layers: list, x: np.ndarray, y: np.ndarray) -> None:
+    """Backpropagate the rows' summed squared error into `sums`, which are laid out like `layers`."""
     *signals, output = _activations(layers, x)
-    step = (output - y) * (2 * rate_per_row)
-    for (matrix, bias), signal in zip(reversed(layers), reversed(signals)):
-        earlier = None if signal is x else step.dot(matrix.T) * (signal > 0)
-        matrix -= signal.T.dot(step)
-        bias -= step.sum(0)
-        step = earlier
+    error = 2 * (output - y[:, None])
+    for (matrix_sum, bias_sum), (matrix, _), signal in reversed(list(zip(sums, layers, signals))):
+        matrix_sum += signal.T.dot(error)
+        bias_sum += error.sum(0)
+        error = None if signal is x else error.dot(matrix.T) * (signal > 0)

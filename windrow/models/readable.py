@@ -17,8 +17,6 @@ from windrow.operators.frames import derive, summarise
 from windrow.operators.lookup import attach
 from windrow.operators.scaling import with_coordinates
 
-EXACT_LINEAR_SVR = {"kernel": ["linear"], "tolerance": [1e-6], "max_steps": [200]}
-
 _KINDS = {0: "intercept", 1: "above", -1: "below"}
 
 
@@ -49,7 +47,7 @@ def linear_support_vectors(
     rows: DataFrame, keys: Sequence[str], features: Sequence[str], target: str, cost: float, epsilon: float
 ) -> DataFrame:
     """Per group the `intercept` and a weight `w_<feature>` per standardised feature, with the `objective` reached."""
-    candidates = ALGORITHMS["SVM"].candidates({**EXACT_LINEAR_SVR, "C": [cost], "epsilon": [epsilon]})
+    candidates = ALGORITHMS["SVM"].candidates({"kernel": ["linear"], "C": [cost], "epsilon": [epsilon]})
     examples = derive(with_coordinates(rows, keys, features, centred=True), y=target)
     models = fit_models(examples, keys, lambda _key, profile: SupportVectors(candidates, profile))
     weights = describe_models(models, keys, lambda part: {"w": part["weights"]}, "w array<double>")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from windrow.functions.statistics import inverse_yeo_johnson
 from windrow.functions.values import finite, text_array
 from windrow.operators.frames import derive, summarise
-from windrow.operators.information import blockwise_information
+from windrow.operators.information import neighbour_information
 from windrow.operators.lookup import Lookup, attach
 from windrow.operators.scaling import fit_power_transforms, power_scaled
 from windrow.runtime import materialise
@@ -24,8 +24,10 @@ SETUP_FIELDS = """alg string, k_best int, params string, n_train bigint,
     target struct<exponent: double, centre: double, spread: double, peak: double>"""
 
 
-def fit_recipes(train: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """One recipe per set: `n_train`, two ways to transform production, and the `inputs`.
+def fit_recipes(
+    train: DataFrame, keys: Sequence[str], features: Sequence[str], most_rows: int | None = None
+) -> DataFrame:
+    """One recipe per set: `n_train`, two ways to transform production, the `inputs`, and the `seconds` it all took.
 
     `inputs` lists each feature's fitted transform, by falling mutual information with production.
     """
@@ -38,6 +40,7 @@ def fit_recipes(train: DataFrame, keys: Sequence[str], features: Sequence[str])
         fit_power_transforms(train, keys, [*features, "production"], cells_per_unit=32),
         keys,
         n_train="max(n_rows)",
+        seconds="sum(seconds)",
         transforms=f"map_from_entries(collect_list(struct(feature, struct(feature, {power}))))",
         power_target=for_production(power),
         plain_target=for_production("1D AS exponent, mean AS centre, std AS spread"),
@@ -47,10 +50,15 @@ def fit_recipes(train: DataFrame, keys: Sequence[str], features: Sequence[str])
     scaled = transforms.attach(train).selectExpr(
         *keys, "id", "production", *(f"{_as_input(name, f'inputs[{i}]')} AS {name}" for i, name in enumerate(features))
     )
-    information = blockwise_information(scaled, keys, features, "production")
-    ranking = summarise(information, keys, ranked="array_sort(collect_list(struct(-score, feature))).feature")
-    recipes = derive(transforms.table.join(ranking, list(keys)), inputs="transform(ranked, name -> transforms[name])")
-    return materialise(recipes.drop("transforms", "ranked"))
+    information = neighbour_information(scaled, keys, features, "production", most_rows)
+    ranked = "array_sort(collect_list(struct(-score, feature))).feature"
+    ranking = summarise(information, keys, ranked=ranked, ranking_seconds="sum(seconds)")
+    recipes = derive(
+        transforms.table.join(ranking, list(keys)),
+        inputs="transform(ranked, name -> transforms[name])",
+        seconds="seconds + ranking_seconds",
+    )
+    return materialise(recipes.drop("transforms", "ranked", "ranking_seconds"))
 
 
 def make_setups(recipes: DataFrame, keys: Sequence[str], transform_target: bool = False) -> DataFrame:

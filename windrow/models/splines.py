@@ -24,7 +24,7 @@ class Splines(Learner):
     def __init__(self, candidates: Sequence[Candidate], profile: Profile):
         super().__init__(candidates, profile)
         # The first knot of each input is its minimum, where a hinge is just a straight line.
-        self.knots = np.vstack([profile.low, profile.quantiles[1::2]]).T
+        self.knots = profile.edges[:-1:2].T
         self.groups = self.sharing(lambda c: (min(c["max_degree"], profile.n_features), c["allow_linear"]))
         self.searches = [
             _ForwardSearch(self.knots, profile, *shared, max(candidates[i]["max_terms"] for i in numbers))

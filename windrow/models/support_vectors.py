@@ -1,165 +1,159 @@
-"""Epsilon-insensitive support vector regression, solved in the primal by iteratively reweighted least squares.
+"""Epsilon-insensitive support vector regression by a primal-dual Newton method (Chan, Golub and Mulet, 1999).
 
-The linear and cubic kernels have exact finite feature maps. The radial kernel is approximated through a fixed number
-of landmark rows (the Nystroem method). A step needs one weighted Gram matrix and one gradient per candidate.
+A step needs one weighted Gram matrix and one gradient per candidate. The dual values that the method keeps also bound
+the optimum from below, so a candidate stops only once it is provably within `tolerance` of it.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import combinations_with_replacement, permutations
+from itertools import pairwise
 
 import numpy as np
 
+from windrow.models.kernel_maps import POLYNOMIAL_DEGREE, Landmarks, kernel_features, kernel_map
 from windrow.models.learner import Block, Candidate, Learner, Part, Profile, Sums, total
-from windrow.operators.hashing import scramble
 
-POLYNOMIAL_DEGREE = 3
-LANDMARKS_PER_FEATURE = 16
-LANDMARK_POOL = 2048
+# The loss has kinks. They are smoothed over a width that follows the duality gap, but shrinks by this factor at most.
+WIDTH_DECAY = 0.2
 
-# The loss has kinks. They are smoothed over a width that shrinks between these shares of the target's spread.
-FIRST_WIDTH, LAST_WIDTH = 0.3, 1e-5
-WIDTH_DECAY = 0.65
-ALIKE_TUBES = 0.02
+# The share of the way to its bound that a dual value may go in one step.
+DUAL_REACH = 0.9
 
-# Any multiple below 2 of a reweighted step still descends, and a long one converges in about half the passes.
-STRIDE = 1.8
+# A candidate whose gap stalls for so many steps narrowed its width too early. It goes back to its best weights with a
+# wider one, and narrows it more slowly.
+PATIENCE = 8
+WIDENING = 30
 
 
 class SupportVectors(Learner):
-    """Candidates with the same feature map are solved together, until no objective moves by over `tolerance`."""
+    """Candidates with the same feature map are solved together. One that needs over `max_steps` fails the fit."""
 
     def __init__(self, candidates: Sequence[Candidate], profile: Profile):
         super().__init__(candidates, profile)
         self.groups = self.sharing(lambda c: (c["kernel"], c["gamma"] if c["kernel"] == "rbf" else 0.0))
-        self.step = 0
+        self.landmarks = Landmarks(profile.n_features)
         self.solvers: list[_Solver] = []
         if all(kernel != "rbf" for kernel, _ in self.groups):
-            self._begin(np.zeros((0, profile.n_features)))
+            self._begin()
 
-    def measure(self, block: Block) -> Sums | _LandmarkPool:
+    def measure(self, block: Block) -> Sums:
         if not self.solvers:
-            return _LandmarkPool.of(scramble(block.ids), block.x)
-        width = self.profile.y_spread * max(FIRST_WIDTH * WIDTH_DECAY ** (self.step - 1), LAST_WIDTH)
-        width = width if self.step else self.profile.y_spread
-        return Sums(total(solver.measure(rows, width) for rows in block.chunks(1024)) for solver in self._unsettled())
+            return Sums([self.landmarks.measure(block)])
+        chunks = block.memo.setdefault("chunks", list(block.chunks(1024)))
+        return Sums(total(map(solver.measure, chunks)) for solver in self._unsettled())
 
-    def update(self, totals: Sums | _LandmarkPool) -> None:
+    def update(self, totals: Sums) -> None:
         if not self.solvers:
-            self._begin(totals.landmarks())
+            self.landmarks.update(*totals)
+            if self.landmarks.done:
+                self._begin()
             return
-        self.step += 1
         for solver, sums in zip(self._unsettled(), totals):
-            solver.update(*sums, self.step)
+            solver.update(*sums)
         self.done = not self._unsettled()
 
     def parts(self) -> list[Part]:
         return [
-            {"candidates": np.array(numbers), **solver.mapping, "weights": solver.weights[solver.problem_of]}
+            {"candidates": np.array(numbers), **solver.mapping, "weights": solver.best[solver.problem_of]}
             for solver, numbers in zip(self.solvers, self.groups.values())
         ]
 
     @staticmethod
     def predict(part: Part, x: np.ndarray) -> np.ndarray:
-        return (part["weights"] @ _features(part, x)).T
+        return (part["weights"] @ kernel_features(part, x)).T
 
     def _unsettled(self) -> list[_Solver]:
-        return [solver for solver in self.solvers if not solver.settled]
+        return [solver for solver in self.solvers if len(solver.open)]
 
-    def _begin(self, landmarks: np.ndarray) -> None:
+    def _begin(self) -> None:
         for (kernel, gamma), numbers in self.groups.items():
-            mapping = {"kernel": np.array(kernel)}
-            if kernel == "rbf":
-                strengths, directions = np.linalg.eigh(_radial(landmarks, landmarks, gamma))
-                kept = strengths > 1e-6 * strengths[-1]
-                rotation = (directions[:, kept] / np.sqrt(strengths[kept])).T
-                mapping |= {"gamma": np.array(gamma), "landmarks": landmarks, "rotation": rotation}
+            mapping = kernel_map(kernel, gamma, self.landmarks.points)
             self.solvers.append(_Solver(mapping, [self.candidates[i] for i in numbers], self.profile))
 
 
 class _Solver:
-    """The weights of all distinct (C, epsilon) problems over one feature map. The last feature is the intercept."""
+    """All distinct (C, epsilon) problems over one feature map. The last feature is the intercept.
+
+    The loss is the mean of two absolute values, at the tube's edges, and each has a dual value per row between -1 and
+    1. Those follow from the `history` of weights and widths, so no row has to keep any state.
+    """
 
     def __init__(self, mapping: Part, candidates: Sequence[Candidate], profile: Profile):
         # Scaling the cubic kernel by gamma is the same as scaling C, and the linear kernel has no gamma.
         power = POLYNOMIAL_DEGREE if mapping["kernel"] == "poly" else 0
-        asked = np.array([[c["C"] * c["gamma"] ** power, c["epsilon"]] for c in candidates], dtype=float)
-        problems, self.problem_of = np.unique(asked, axis=0, return_inverse=True)
-        self.mapping, self.cost, self.epsilon = mapping, problems[:, :1], problems[:, 1:]
-        self.weights = np.zeros((len(problems), len(_features(mapping, profile.low[None]))))
-        self.weights[:, -1] = profile.y_mean
-        # Tubes of nearly the same width give nearly the same residuals, so one bound on the curvature serves them all.
-        alike = np.column_stack([self.cost, np.round(self.epsilon / (ALIKE_TUBES * profile.y_spread))])
-        self.first_alike = np.unique(alike, axis=0, return_index=True)[1]
-        self.tolerance = min(candidate["tolerance"] for candidate in candidates)
-        self.max_steps = max(candidate["max_steps"] for candidate in candidates)
-        self.objective, self.settled = np.inf, False
-
-    def measure(self, rows: Block, width: float) -> Sums:
-        """The loss is the mean of two absolute values, at the tube's edges. Each is bounded by a parabola."""
-        features = _features(self.mapping, rows.x)
-        residuals = rows.y - self.weights @ features
-        upper, lower = residuals - self.epsilon, residuals + self.epsilon
-        upper_weight, lower_weight = 0.5 / np.maximum(np.abs(upper), width), 0.5 / np.maximum(np.abs(lower), width)
-        # Single precision is enough for the curvature: it steers the steps, but only the pull decides where they end.
-        rough = features.astype(np.float32)
-        alike = np.split((upper_weight + lower_weight).astype(np.float32), self.first_alike[1:])
-        curvature = np.array([(weights.max(0) * rough) @ rough.T for weights in alike], np.float64)
-        pull = (upper_weight * upper + lower_weight * lower) @ features.T
-        return Sums([curvature, pull, np.maximum(np.maximum(upper, -lower), 0).sum(1)])
-
-    def update(self, curvature: np.ndarray, pull: np.ndarray, loss: np.ndarray, step: int) -> None:
-        size = self.weights.shape[1]
-        ridge = np.arange(size) < size - 1
-        objective = self.weights**2 @ ridge / 2 + self.cost[:, 0] * loss
-        steady = np.abs(self.objective - objective) <= self.tolerance * objective
-        self.settled = steady.all() or step >= self.max_steps
-        self.objective, stride = objective, 1.0 if self.settled or step == 1 else STRIDE
-        systems = self.cost[self.first_alike, :, None] * curvature * (1 + 1e-5 * np.eye(size)) + np.diag(ridge)
-        descents = np.split(self.cost * pull - ridge * self.weights, self.first_alike[1:])
-        self.weights += stride * np.vstack([np.linalg.solve(a, b.T).T for a, b in zip(systems, descents)])
-
-
-@dataclass(frozen=True)
-class _LandmarkPool:
-    """The rows with the lowest hashed ids. They only place the landmarks; the fit itself uses every row."""
-
-    lots: np.ndarray
-    points: np.ndarray
-
-    @classmethod
-    def of(cls, lots: np.ndarray, points: np.ndarray) -> _LandmarkPool:
-        drawn = np.argsort(lots)[:LANDMARK_POOL]
-        return cls(lots[drawn], points[drawn])
-
-    def __add__(self, other: _LandmarkPool) -> _LandmarkPool:
-        return self.of(np.concatenate([self.lots, other.lots]), np.vstack([self.points, other.points]))
-
-    def landmarks(self) -> np.ndarray:
-        """Cover the pool with points that each lie farthest from those before, then move each to its cluster's mean."""
-        x = self.points
-        gaps, cluster = np.full(len(x), np.inf), np.zeros(len(x), int)
-        for number in range(LANDMARKS_PER_FEATURE * x.shape[1]):
-            distances = ((x - x[gaps.argmax()]) ** 2).sum(1)
-            cluster[distances < gaps], gaps = number, np.minimum(gaps, distances)
-        return np.array([x[cluster == number].mean(0) for number in np.unique(cluster)])
-
-
-def _features(mapping: Part, x: np.ndarray) -> np.ndarray:
-    """One line per feature of the kernel, then a line of ones."""
-    if mapping["kernel"] == "rbf":
-        lines = mapping["rotation"] @ _radial(mapping["landmarks"], x, mapping["gamma"])
-    elif mapping["kernel"] == "poly":
-        monomials = list(combinations_with_replacement(range(x.shape[1]), POLYNOMIAL_DEGREE))
-        multiplicity = [[math.sqrt(len(set(permutations(monomial))))] for monomial in monomials]
-        lines = multiplicity * x.T[np.array(monomials)].prod(1)
-    else:
-        lines = x.T
-    return np.vstack([lines, np.ones(len(x))])
-
-
-def _radial(a: np.ndarray, b: np.ndarray, gamma: float) -> np.ndarray:
-    return np.exp(gamma * (2 * a @ b.T - (a**2).sum(1)[:, None] - (b**2).sum(1)))
+        asked = [[c["C"] * c["gamma"] ** power, c["epsilon"], c["tolerance"], c["max_steps"]] for c in candidates]
+        problems, self.problem_of = np.unique(np.array(asked, float), axis=0, return_inverse=True)
+        self.mapping, self.profile = mapping, profile
+        self.cost, self.epsilon, self.tolerance, self.max_steps = problems.T
+        self.open = np.arange(len(problems))
+        self.best = np.zeros((len(problems), len(kernel_features(mapping, profile.edges[:1]))))
+        self.best[:, -1] = profile.y_mean
+        self.least, self.bound = np.full(len(problems), np.inf), np.zeros(len(problems))
+        self.stalled, self.decay = np.zeros(len(problems), int), np.full(len(problems), WIDTH_DECAY)
+        self.history = [(self.best.copy(), np.full(len(problems), profile.y_spread / 2))]
+
+    def measure(self, rows: Block) -> Sums:
+        """Curvature, pull and loss of the open problems, and the moments of their positive and negative duals."""
+        features = kernel_features(self.mapping, rows.x)
+        edges, duals = self._edges_and_duals(rows, features)
+        slopes, bends = _smoothed(edges, duals, self.history[-1][1][self.open])
+        curvature = np.array([(scaled := features * root) @ scaled.T for root in np.sqrt(bends.mean(0))])
+        loss = np.maximum(np.maximum(edges[0], -edges[1]), 0).sum(1)
+        signed = np.maximum(np.multiply.outer([1, -1], duals.mean(0)), 0)
+        moments = signed @ np.vstack([rows.y - self.profile.y_mean, features]).T
+        return Sums([curvature, slopes.mean(0) @ features.T, loss, moments])
+
+    def update(self, curvature: np.ndarray, pull: np.ndarray, loss: np.ndarray, moments: np.ndarray) -> None:
+        """Close the problems whose gap is small enough, and take a Newton step on the others."""
+        own, cost = self.open, self.cost[self.open]
+        weights, width = (array.copy() for array in self.history[-1])
+        ridge = np.arange(weights.shape[1]) < weights.shape[1] - 1
+        objective, gap_before = weights[own] ** 2 @ ridge / 2 + cost * loss, self.least[own] - self.bound[own]
+        better = own[objective < self.least[own]]
+        self.best[better], self.least[own] = weights[better], np.fmin(objective, self.least[own])
+        self.bound[own] = np.fmax(self._dual_objective(moments), self.bound[own])
+        gap = self.least[own] - self.bound[own]
+
+        system = cost[:, None, None] * curvature * (1 + 1e-13 * np.eye(len(ridge))) + np.diag(ridge + 1e-300)
+        weights[own] += np.linalg.solve(system, (cost[:, None] * pull - ridge * weights[own])[..., None])[..., 0]
+        gap_per_row = gap / (cost * self.profile.n)
+        self.stalled[own] = np.where(gap < 0.9 * gap_before, 0, self.stalled[own] + (width[own] < 2 * gap_per_row))
+        width[own] = np.clip(gap_per_row, self.decay[own] * width[own], width[own])
+        stuck = self.stalled >= PATIENCE
+        weights[stuck], width[stuck] = self.best[stuck], WIDENING * width[stuck]
+        self.stalled[stuck], self.decay[stuck] = 0, np.sqrt(self.decay[stuck])
+        self.history.append((weights, width))
+
+        negligible = 1e-3 * cost * self.profile.n * self.profile.y_spread
+        self.open = own[~(gap <= self.tolerance[own] * (self.least[own] + negligible))]
+        if (len(self.history) > self.max_steps[self.open]).any():
+            raise RuntimeError(f"support vector regression did not converge in {len(self.history) - 1} steps")
+
+    def _edges_and_duals(self, rows: Block, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's residual from the upper and lower edge of the tube, and its dual values, at the latest weights."""
+        step, stored = rows.memo.get(self) or (0, np.zeros((2, len(self.cost), len(rows.y))))
+        sides = np.multiply.outer([-1, 1], self.epsilon[self.open, None])
+        iterates = [(weights[self.open], width[self.open]) for weights, width in self.history[step:]]
+        duals, edges = stored[:, self.open], rows.y - iterates[0][0] @ features + sides
+        for (_, width), (weights, _) in pairwise(iterates):
+            slopes, bends = _smoothed(edges, duals, width)
+            before, edges, held = edges, rows.y - weights @ features + sides, (1 - DUAL_REACH) * duals
+            duals = np.clip(slopes + bends * (edges - before), held - DUAL_REACH, held + DUAL_REACH)
+        stored[:, self.open] = duals
+        rows.memo[self] = len(self.history) - 1, stored
+        return edges, duals
+
+    def _dual_objective(self, moments: np.ndarray) -> np.ndarray:
+        """A lower bound on the optimum. The intercept demands that the duals cancel, so the heavier sign is shrunk."""
+        masses, cost = moments[..., -1:], self.cost[self.open]
+        positive, negative = moments * (masses.min(0) / np.maximum(masses, 1e-300))
+        fit, weights = np.split(cost[:, None] * (positive - negative), [1], axis=1)
+        return fit[:, 0] - 2 * cost * self.epsilon[self.open] * masses.min(0)[:, 0] - (weights**2).sum(1) / 2
+
+
+def _smoothed(edges: np.ndarray, duals: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The slope of the smoothed absolute value, and its curvature as the dual values see it."""
+    inverse = 1 / np.sqrt(edges * edges + width[:, None] ** 2)
+    slopes = edges * inverse
+    return slopes, np.maximum(1 - duals * slopes, 1e-12) * inverse

@@ -1,30 +1,37 @@
 """Fitting and applying many models at once, on training sets of any size.
 
-All functions take examples: rows with `id`, the inputs `x` and the target `y`, in sets named by `keys`.
-A set that fits into one block takes all its steps in the task that holds it. The blocks of larger sets are stored
-once, and each step is a Spark job: join the learners to their blocks, measure, add up in a tree, update.
+All functions take examples: rows with `id`, the inputs `x` and the target `y`, in sets named by `keys`. A learner takes
+the same steps at every size. For a set of several blocks, each step is a Spark job: send the learners to their blocks,
+measure, add up in a tree, update. A set of one block has nothing to add, so it takes its steps where it lies.
 """
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from windrow.models.learner import Block, Learner, Part, Profile, from_bytes, to_bytes, total
+from windrow.functions.statistics import varies
+from windrow.models.learner import N_BINS, Block, Learner, Part, Profile, Sums, condensed, from_bytes, to_bytes, total
 from windrow.operators.blocks import Columns, map_blocks, map_rows, matrix, split_by_size, vector, with_blocks
-from windrow.operators.frames import derive, summarise
+from windrow.operators.frames import derive, fan_out, summarise
 from windrow.operators.lookup import Lookup, attach
-from windrow.runtime import materialise, task_count
+from windrow.operators.ordering import even_quantiles, running_totals
+from windrow.runtime import materialise, tasks_for
 
 FAN_IN = 16
 
 # Spark packs many blocks at a time, in memory that it can't spill, so those are kept smaller.
 PACKED_FILL = 0.125
 
+_STATE = "done boolean, has_large_sums boolean, state binary"
+
 Start = Callable[[dict, Profile], Learner]
 """Makes the learner for the set with the given key."""
 
@@ -32,32 +39,37 @@ Use = Callable[[dict, list[Part], pa.Table], Iterable[Columns]]
 """Applies a set's model to some of its rows."""
 
 
-def fit_models(examples: DataFrame, keys: Sequence[str], start: Start) -> DataFrame:
-    """One row per set, with the `model` fitted on all its rows."""
+def fit_models(examples: DataFrame, keys: Sequence[str], start: Start, most_rows: int | None = None) -> DataFrame:
+    """One row per set, with the `model` fitted on all its rows. `most_rows` is as in `split_by_size`."""
 
     def fit_set(key: dict, rows: pa.Table) -> Iterator[Columns]:
         yield {"model": [to_bytes(fit_in_task(key, rows, start))]}
 
-    sets = split_by_size(examples.select(*keys, "id", "x", "y"), keys)
+    sets = split_by_size(examples.select(*keys, "id", "x", "y"), keys, most_rows)
     models = map_blocks(sets.small, keys, fit_set, "model binary", waves=2)
     if sets.large is None:
         return models
-    return models.unionByName(_fit_across_tasks(sets.large, keys, start, sets.most_blocks))
+    large = fit_across_tasks(derive(sets.large, first_step="1"), keys, start, sets.most_blocks, n_steps=1)
+    return models.unionByName(large.drop("step"))
 
 
-def apply_models(models: DataFrame, rows: DataFrame, keys: Sequence[str], use: Use, schema: str) -> DataFrame:
-    """Call `use` with each set's model on its rows, block by block. The result is `keys` plus `schema`.
+def apply_models(
+    models: DataFrame, rows: DataFrame, keys: Sequence[str], use: Use, schema: str, variants: Sequence[str] = ()
+) -> DataFrame:
+    """Call `use` with each of a set's models, told apart by `variants`, on its rows, block by block.
 
-    Rows are packed before the join, so a model travels to Python once per block and not once per row.
+    The result is `keys`, `variants` and `schema`. Rows are packed before the join, so a model travels to Python once
+    per block and not once per row.
     """
 
     def use_on_block(key: dict, row: dict) -> Iterable[Columns]:
         return use(key, from_bytes(row["model"].as_py()), pa.Table.from_struct_array(row["rows"].values))
 
     payload = ", ".join(name for name in rows.columns if name not in keys)
-    dealt = with_blocks(rows, keys, PACKED_FILL).repartition(task_count(rows.sparkSession), *keys, "block")
+    dealt = with_blocks(rows, keys, PACKED_FILL).repartition(tasks_for(rows), *keys, "block")
     packed = summarise(dealt, [*keys, "block"], rows=f"collect_list(struct({payload}))")
-    return map_rows(attach(packed, models.select(*keys, "model"), keys), keys, use_on_block, schema)
+    names = [*keys, *variants]
+    return map_rows(attach(packed, models.select(*names, "model"), keys), names, use_on_block, schema)
 
 
 def describe_models(
@@ -69,56 +81,110 @@ def describe_models(
 
 def fit_in_task(key: dict, rows: pa.Table, start: Start) -> list[Part]:
     """The model of a set that is all in one block."""
-    block = _to_block(rows)
+    block = _to_block(rows.select(["id", "x", "y"]).sort_by("id"))
     learner = start(key, Profile.of(block))
     while not learner.done:
-        learner.update(learner.measure(block))
+        learner.update(Sums(map(condensed, learner.measure(block))))
     return learner.model()
 
 
+def fit_across_tasks(dealt: DataFrame, keys: Sequence[str], start: Start, most_blocks: int, n_steps: int) -> DataFrame:
+    """A `model` per set and `step` up to `n_steps`, from rows with a `block` that take part from their `first_step` on.
+
+    The models of all steps share the stored blocks. Every pass writes its learners to shared storage, so a lost
+    executor costs only part of one pass.
+    """
+
+    def begin(key: dict, row: dict) -> Iterator[Columns]:
+        n, edges, y_mean, y_scatter = (row[name].as_py() for name in ("n", "edges", "y_mean", "y_scatter"))
+        yield _state_of(start(key, Profile(n, np.array(edges).T, y_mean, y_scatter)))
+
+    names, blocks, finished = [*keys, "step"], _StoredBlocks(dealt, keys), []
+    learners = map_rows(_profiles(dealt, keys, n_steps), names, begin, _STATE)
+    try:
+        while True:
+            states = Lookup(learners, keys)
+            running = states.table.where("NOT done")
+            progress = ("bool_or(NOT done)", "bool_or(done)", "bool_or(has_large_sums AND NOT done)")
+            any_running, any_finished, large_sums = states.table.selectExpr(*progress).first()
+            if any_finished or not any_running:
+                finished.append(states.table.where("done").selectExpr(*names, "state AS model"))
+            if not any_running:
+                return reduce(DataFrame.unionByName, finished)
+            work = blocks.meet(states).where("NOT done")
+            measured = map_rows(work, [*names, "block"], _measure, "item int, measured binary")
+            sums = _add_up(measured, [*names, "item"], most_blocks)
+            if large_sums:
+                sums = derive(map_blocks(sums, [*names, "item"], _condense, "measured binary"), block="0L")
+            learners = map_blocks(sums.unionByName(running, allowMissingColumns=True), names, _advance, _STATE)
+    finally:
+        blocks.release()
+
+
+class _StoredBlocks:
+    """The packed blocks of large sets. They stay where they are from pass to pass, and only the learners move."""
+
+    def __init__(self, dealt: DataFrame, keys: Sequence[str]):
+        examples = dealt.select(*keys, "block", "id", "x", "y", "first_step")
+        self._blocks = materialise(map_blocks(examples, [*keys, "block"], _pack, "rows binary", waves=2))
+        self._lane = [*keys, "lane"]
+        self._by_lane: DataFrame | None = None
+
+    def meet(self, states: Lookup) -> DataFrame:
+        """Every block with each learner of its set. Those too large to broadcast go to each lane of their blocks."""
+        if states.is_small:
+            return states.attach(self._blocks)
+        if self._by_lane is None:
+            tasks = tasks_for(self._blocks, waves=4)
+            in_lanes = derive(self._blocks, lane=f"block DIV {math.ceil(self._blocks.count() / (4 * tasks))}")
+            self._lanes = materialise(in_lanes.select(self._lane).distinct())
+            placed = in_lanes.repartition(tasks, *self._lane).sortWithinPartitions(self._lane)
+            self._by_lane = placed.persist(StorageLevel.DISK_ONLY)
+        return self._by_lane.join(states.table.join(self._lanes, states.keys).hint("merge"), self._lane)
+
+    def release(self) -> None:
+        """Free the executors' copies."""
+        if self._by_lane is not None:
+            self._by_lane.unpersist()
+
+
+def _profiles(examples: DataFrame, keys: Sequence[str], n_steps: int) -> DataFrame:
+    """The fields of `Profile` per set and step. One sort of the distinct values serves all steps."""
+    steps, names, axis = range(1, n_steps + 1), [*keys, "step"], [*keys, "axis"]
+    values = examples.selectExpr(*keys, "first_step", "posexplode(CAST(x AS array<double>)) AS (axis, value)")
+    weights = {f"n{step}": f"count_if(first_step <= {step})" for step in steps}
+    totals = running_totals(summarise(values, [*axis, "value"], **weights), axis, ["value"], list(weights))
+    counts = ({"step": str(step), **{f"n{of}": f"n{step}{of}" for of in ("", "_before", "_total")}} for step in steps)
+    quantiles = even_quantiles(fan_out(totals, [*axis, "value"], counts), [*axis, "step"], "value", N_BINS)
+    edges = summarise(quantiles, names, edges="array_sort(collect_list(struct(axis, quantiles))).quantiles")
+    targets = summarise(
+        derive(examples, step=f"explode(sequence(first_step, {n_steps}))"),
+        names,
+        n="count(*)",
+        y_mean=f"IF({varies('y')}, avg(y), min(y))",
+        y_scatter=f"IF({varies('y')}, var_pop(y) * count(*), 0D)",
+    )
+    return edges.join(targets, names)
+
+
 def _to_block(rows: pa.Table) -> Block:
-    rows = rows.select(["id", "x", "y"]).sort_by("id")
     return Block(vector(rows, "id"), matrix(rows), vector(rows, "y"))
 
 
-def _fit_across_tasks(dealt: DataFrame, keys: Sequence[str], start: Start, most_blocks: int) -> DataFrame:
-    """Every step's learners are written to shared storage, so a lost executor costs only part of one step."""
-
-    def pack(_key: dict, rows: pa.Table) -> Iterator[Columns]:
-        block = _to_block(rows)
-        yield {"rows": [pickle.dumps(block)], "measured": [pickle.dumps(Profile.of(block))]}
-
-    def measure(_key: dict, row: dict) -> Iterator[Columns]:
-        learner, block = pickle.loads(row["state"].as_py()), pickle.loads(row["rows"].as_py())
-        yield {"measured": [pickle.dumps(learner.measure(block))]}
-
-    def advance(key: dict, rows: pa.Table) -> Iterator[Columns]:
-        if known := rows["state"].drop_null().to_pylist():
-            learner = pickle.loads(known[0])
-            learner.update(_sum_measured(rows))
-        else:
-            learner = start(key, _sum_measured(rows))
-        yield {"done": [learner.done], "state": [to_bytes(learner.model()) if learner.done else pickle.dumps(learner)]}
-
-    block_keys = [*keys, "block"]
-    packed = map_blocks(dealt.select(*block_keys, "id", "x", "y"), block_keys, pack, "rows binary, measured binary", 4)
-    blocks = materialise(packed)
-    news = derive(_add_up(blocks.drop("rows"), keys, most_blocks), state="binary(NULL)")
-    finished = []
-    while True:
-        states = Lookup(map_blocks(news, keys, advance, "done boolean, state binary"), keys)
-        n_running, n_finished = states.table.selectExpr("count_if(NOT done)", "count_if(done)").first()
-        if n_finished or not n_running:
-            finished.append(states.table.where("done").selectExpr(*keys, "state AS model"))
-        if not n_running:
-            return reduce(DataFrame.unionByName, finished)
-        work = states.attach(blocks.drop("measured")).where("NOT done")
-        measured = _add_up(map_rows(work, block_keys, measure, "measured binary"), keys, most_blocks)
-        news = measured.unionByName(states.table.where("NOT done"), allowMissingColumns=True)
+def _pack(_key: dict, rows: pa.Table) -> Iterator[Columns]:
+    rows = rows.sort_by("id")
+    yield {"rows": [pickle.dumps((_to_block(rows), vector(rows, "first_step")))]}
+
+
+def _measure(key: dict, row: dict) -> Iterator[Columns]:
+    block, first_steps = pickle.loads(row["rows"].as_py())
+    if (present := first_steps <= key["step"]).any():
+        items = pickle.loads(row["state"].as_py()).measure(block.take(present))
+        yield {"item": np.arange(len(items)), "measured": [pickle.dumps(item) for item in items]}
 
 
 def _add_up(measured: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
-    """Add the measurements of neighbouring blocks until no set has more than `FAN_IN` of them."""
+    """Add the measurements of neighbouring blocks until no item has more than `FAN_IN` of them."""
 
     def add(_key: dict, rows: pa.Table) -> Iterator[Columns]:
         yield {"measured": [pickle.dumps(_sum_measured(rows))]}
@@ -130,6 +196,22 @@ def _add_up(measured: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
     return measured
 
 
+def _condense(_key: dict, rows: pa.Table) -> Iterator[Columns]:
+    yield {"measured": [pickle.dumps(condensed(_sum_measured(rows)))]}
+
+
+def _advance(_key: dict, rows: pa.Table) -> Iterator[Columns]:
+    learner, sums = pickle.loads(rows["state"].drop_null()[0].as_py()), rows.filter(rows["item"].is_valid())
+    items = vector(sums, "item")
+    learner.update(Sums(condensed(_sum_measured(sums.filter(items == item))) for item in np.unique(items)))
+    yield _state_of(learner)
+
+
+def _state_of(learner: Learner) -> Columns:
+    state = to_bytes(learner.model()) if learner.done else pickle.dumps(learner)
+    return {"done": [learner.done], "has_large_sums": [learner.has_large_sums], "state": [state]}
+
+
 def _sum_measured(rows: pa.Table):
     """Summed in block order, so that the result doesn't depend on which task finished first."""
-    return total(pickle.loads(item.as_py()) for item in rows.sort_by("block")["measured"].drop_null())
+    return total(pickle.loads(item.as_py()) for item in rows.select(["block", "measured"]).sort_by("block")["measured"])

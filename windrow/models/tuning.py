@@ -11,7 +11,7 @@ from windrow.models.fleet import MODEL_NAME, FleetModels
 from windrow.models.grid_scores import score_grid
 from windrow.models.recipes import encode, fit_recipes, make_setups
 from windrow.operators.experiments import badness
-from windrow.operators.frames import derive, first_rows, summarise
+from windrow.operators.frames import derive, first_rows, largest, summarise
 from windrow.operators.ordering import number_rows
 from windrow.operators.scoring import score
 from windrow.operators.splits import N_FOLDS, expanding_folds
@@ -46,10 +46,11 @@ class ModelSearch:
     ):
         self.keys, self.features, self.transform_target = list(keys), list(features), transform_target
         self._fold_keys = [*keys, "fold"]
-        self._history = number_rows(train.select(*keys, "id", "valid_time", *features, "production"), keys)
-        self._folds = expanding_folds(self._history, n_folds)
-        with_refit = expanding_folds(self._history, n_folds, with_refit=True)
-        recipes = fit_recipes(with_refit.where("is_train"), self._fold_keys, features)
+        self.history = number_rows(train.select(*keys, "id", "valid_time", *features, "production"), keys)
+        self._most_rows = largest(self.history, "n_rows")
+        self._folds = expanding_folds(self.history, n_folds)
+        with_refit = expanding_folds(self.history, n_folds, with_refit=True)
+        recipes = fit_recipes(with_refit.where("is_train"), self._fold_keys, features, self._most_rows)
         self._fold_recipes = recipes.where(f"fold < {n_folds}")
         self._full_recipes = recipes.where(f"fold = {n_folds}")
 
@@ -62,7 +63,7 @@ class ModelSearch:
         setups = self._setups(self._fold_recipes, derive(trials, alg=f"'{alg}'", params="''"), self._fold_keys)
         examples = derive(encode(self._folds, setups, self._fold_keys, self.features), is_scored="NOT is_train")
         examples = examples if self.transform_target else examples.drop("target")
-        return score_grid(examples, [*self._fold_keys, "alg", "k_best"], alg, grid).drop("is_train")
+        return score_grid(examples, [*self._fold_keys, "alg", "k_best"], alg, grid, self._most_rows).drop("is_train")
 
     def score_choices(self, choices: DataFrame) -> DataFrame:
         """Per fold `n_train`, `n_rows` and the test scores of each set's own `alg`, `k_best` and `params`."""
@@ -75,7 +76,7 @@ class ModelSearch:
     def refit(self, choices: DataFrame) -> FleetModels:
         """Fit each set's chosen `alg`, `k_best` and `params` on all its rows."""
         setups = self._setups(self._full_recipes, choices, self.keys)
-        return FleetModels.fit(self._history, setups, self.keys, self.features)
+        return FleetModels.fit(self.history, setups, self.keys, self.features)
 
     def _setups(self, recipes: DataFrame, choices: DataFrame, keys: Sequence[str]) -> DataFrame:
         chosen = recipes.join(choices.select(*self.keys, *MODEL_NAME), self.keys)

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from windrow.operators.frames import derive, summarise
+from windrow.operators.frames import derive, largest, summarise
 from windrow.operators.lookup import attach
-from windrow.runtime import block_rows, ship_package, task_count
+from windrow.runtime import block_rows, materialise, ship_package, tasks_for
 
 Columns = Mapping[str, object]
 """Equally long columns by name: Arrow arrays, lists or NumPy arrays. A matrix becomes an array column."""
@@ -41,12 +41,17 @@ class GroupsBySize:
     most_blocks: int
 
 
-def split_by_size(rows: DataFrame, keys: Sequence[str]) -> GroupsBySize:
-    """Separate the groups that one task can finish from those that need several. The latter get `block` numbers."""
-    most_blocks = count_blocks(rows, keys).selectExpr("coalesce(max(n_blocks), 0)").first()[0]
+def split_by_size(rows: DataFrame, keys: Sequence[str], most_rows: int | None = None) -> GroupsBySize:
+    """Separate the groups that one task can finish from those that need several. The latter get `block` numbers.
+
+    A known bound `most_rows` on the groups' sizes can spare the count. If any group is large, the rows are stored, as
+    they will be read several times.
+    """
+    known_small = most_rows is not None and most_rows <= block_rows(rows.sparkSession)
+    most_blocks = 1 if known_small else largest(count_blocks(rows, keys), "n_blocks")
     if most_blocks <= 1:
         return GroupsBySize(rows, None, most_blocks)
-    dealt = with_blocks(rows, keys)
+    dealt = with_blocks(materialise(rows), keys)
     small = dealt.where("n_blocks = 1").drop("n_blocks", "block")
     return GroupsBySize(small, dealt.where("n_blocks > 1").drop("n_blocks"), most_blocks)
 
@@ -56,8 +61,7 @@ def map_blocks(rows: DataFrame, keys: Sequence[str], function: BlockFunction, sc
 
     `waves` asks for that many tasks per core, which evens out blocks of unequal cost.
     """
-    spark = rows.sparkSession
-    ship_package(spark)
+    ship_package(rows.sparkSession)
     result = _keyed_schema(rows, keys, schema)
     layout = to_arrow_schema(result)
 
@@ -65,7 +69,7 @@ def map_blocks(rows: DataFrame, keys: Sequence[str], function: BlockFunction, sc
         key = {name: block[name][0].as_py() for name in keys}
         return _to_table(key, function(key, block), layout)
 
-    return rows.repartition(task_count(spark, waves), *keys).groupBy(*keys).applyInArrow(on_block, result)
+    return rows.repartition(tasks_for(rows, waves), *keys).groupBy(*keys).applyInArrow(on_block, result)
 
 
 def map_rows(rows: DataFrame, keys: Sequence[str], function: RowFunction, schema: str) -> DataFrame:

@@ -35,19 +35,19 @@ class Cells:
         for _ in range(self._n_levels):
             placed = self._cut(placed)
         placed = materialise(placed)
-        self._points = derive(placed.where("_is_point"), is_scored="false")
+        self.points = derive(placed.where("_is_point"), is_scored="false")
         self.queries = derive(placed.where("is_scored"), _is_point="false")
 
     def meet(self, queries: DataFrame) -> DataFrame:
         """Deal each cell's queries into blocks, and give every `block` the cell's points, marked `_is_point`."""
         batches = Lookup(count_blocks(queries, self.cell_keys), self.cell_keys)
         asking = derive(batches.attach(queries), block="pmod(xxhash64(id), n_blocks)")
-        offered = derive(batches.attach(self._points), block="explode(sequence(0L, n_blocks - 1))")
+        offered = derive(batches.attach(self.points), block="explode(sequence(0L, n_blocks - 1))")
         return asking.unionByName(offered, allowMissingColumns=True).drop("n_blocks")
 
     def visits(self, queries: DataFrame) -> DataFrame:
         """Every query once per cell within its `_reach`, bar its `_home`: one equi-join per level of boxes."""
-        values = self._points.selectExpr(*self.cell_keys, "posexplode(x) AS (axis, value)")
+        values = self.points.selectExpr(*self.cell_keys, "posexplode(x) AS (axis, value)")
         extents = materialise(summarise(values, [*self.cell_keys, "axis"], low="min(value)", high="max(value)"))
         gaps = "zip_with(x, box.sides, (v, side) -> greatest(side.low - double(v), double(v) - side.high, 0D))"
         distance = f"""CASE metric WHEN 'euclidean' THEN sqrt(aggregate({gaps}, 0D, (sum, gap) -> sum + gap * gap))
@@ -73,7 +73,7 @@ class Cells:
         k = crowds.table.selectExpr("max(k)").first()[0]
         if k is None:
             return derive(rows, _is_point="is_train")
-        spot = ["_spot", *self.keys, "x"]
+        spot = ["_spot", *self.keys, "x", "first_step"]
         last_ids = summarise(first_rows(crowds.attach(train), spot, ["id"], k), spot, _last_id="max(id)")
         marked = derive(attach(hashed, last_ids, spot, "left"), _is_point="is_train AND coalesce(id <= _last_id, true)")
         return marked.drop("_spot", "_last_id")

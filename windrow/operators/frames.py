@@ -36,6 +36,11 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: in
     return derive(rows, _place=f"row_number() {over(keys, *order)}").where(f"_place <= {n}").drop("_place")
 
 
+def largest(rows: DataFrame, count: str) -> int:
+    """The greatest value of a column of counts, or 0 without rows. Takes one pass and no shuffle."""
+    return max((row[0] for row in rows.select(count).orderBy(F.desc(count)).take(1)), default=0)
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan of a few small files over the cores before heavy per-row work. Large scans are left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

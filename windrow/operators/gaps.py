@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from windrow.functions.times import seconds_between
 from windrow.operators.frames import derive, over, summarise
 from windrow.operators.ordering import number_rows
-from windrow.runtime import block_rows, task_count
+from windrow.runtime import block_rows, tasks_for
 
 METHODS = ("pad", "bfill", "nearest", "linear", "time")
 
@@ -35,7 +35,7 @@ def with_known_neighbours(numbered: DataFrame, keys: Sequence[str], columns: Seq
             nearest[result] = f"coalesce({shift}({known[name]}) IGNORE NULLS {over(stretch_keys, 'row_no')}, {result})"
 
     carried = derive(summarise(rows.where(f"n_rows > {length}"), stretch_keys, **ends), **beyond)
-    stretches = rows.repartition(task_count(rows.sparkSession), *stretch_keys)
+    stretches = rows.repartition(tasks_for(rows), *stretch_keys)
     return derive(stretches.join(carried, stretch_keys, "left"), **nearest).drop("_stretch")
 
 

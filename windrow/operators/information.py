@@ -5,6 +5,7 @@ The nearest-neighbour estimate is the first one of Kraskov, Stoegbauer and Grass
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -13,9 +14,8 @@ from pyspark.sql import DataFrame
 
 from windrow.functions.statistics import spread, varies
 from windrow.functions.values import text_array
-from windrow.operators.blocks import Columns, map_blocks, matrix, split_by_size, vector, with_blocks
+from windrow.operators.blocks import Columns, map_blocks, matrix, split_by_size, vector
 from windrow.operators.frames import derive, fan_out, over, summarise
-from windrow.operators.hashing import uniforms
 from windrow.operators.lookup import attach
 from windrow.operators.neighbours import Neighbours, neighbour_join
 from windrow.operators.ordering import distribution, running_totals
@@ -34,24 +34,19 @@ def rank_features(scores: DataFrame, keys: Sequence[str], by: str = "score") ->
     return derive(scores, rank=f"row_number() {over(keys, f'{by} DESC', 'feature')}")
 
 
-def neighbour_information(rows: DataFrame, keys: Sequence[str], features: Sequence[str], target: str) -> DataFrame:
-    """The nearest-neighbour estimate over all rows of each group: `feature`, `n_rows` and `score`."""
-    groups = split_by_size(rows.select(*keys, "id", *features, target), keys)
-    estimates = _estimate_per_block(groups.small, keys, features, target)
-    if groups.large is not None:
-        estimates = estimates.unionByName(_estimate_across_blocks(groups.large, keys, features, target))
-    return derive(estimates, score="greatest(score, 0D)")
-
-
-def blockwise_information(rows: DataFrame, keys: Sequence[str], features: Sequence[str], target: str) -> DataFrame:
-    """Like `neighbour_information`, but a group of several blocks gets the mean of its blocks' estimates.
+def neighbour_information(
+    rows: DataFrame, keys: Sequence[str], features: Sequence[str], target: str, most_rows: int | None = None
+) -> DataFrame:
+    """The nearest-neighbour estimate over all rows of each group: `feature`, `n_rows`, `score`, and its `seconds`.
 
-    Every row still counts, and one shuffle is enough. That suits feature selection, which repeats for every fold.
+    Scores keep six decimals, so that how a group is cut into blocks can't decide a tie.
     """
-    dealt = with_blocks(rows.select(*keys, "id", *features, target), keys).drop("n_blocks")
-    estimates = _estimate_per_block(dealt, [*keys, "block"], features, target)
-    score = "greatest(sum(n_rows * score) / sum(n_rows), 0D)"
-    return summarise(estimates, [*keys, "feature"], n_rows="sum(n_rows)", score=score)
+    groups = split_by_size(rows.select(*keys, "id", *features, target), keys, most_rows)
+    estimates = _estimate_per_block(groups.small, keys, features, target)
+    if groups.large is not None:
+        began, large = time.perf_counter(), _estimate_across_blocks(groups.large, keys, features, target)
+        estimates = estimates.unionByName(derive(large, seconds=f"{(time.perf_counter() - began) / len(features)}D"))
+    return derive(estimates, score="round(greatest(score, 0D), 6)")
 
 
 def binned_information(
@@ -88,12 +83,19 @@ def binned_information(
 def _estimate_per_block(rows: DataFrame, keys: Sequence[str], features: Sequence[str], target: str) -> DataFrame:
     def estimate_block(_key: dict, block: pa.Table) -> Iterator[Columns]:
         block = block.sort_by("id")
-        noise = NOISE * uniforms(vector(block, "id"), 2)
-        pairs = (np.column_stack([vector(block, name), vector(block, target)]) for name in features)
-        scores = [_estimate(pair.astype(np.float64), noise) for pair in pairs]
-        yield {"feature": list(features), "n_rows": [block.num_rows] * len(features), "score": scores}
+        for name in features:
+            began, pair = time.perf_counter(), np.column_stack([vector(block, name), vector(block, target)])
+            score = _estimate(pair.astype(np.float64), matrix(block, "_noise"))
+            seconds = time.perf_counter() - began
+            yield {"feature": [name], "n_rows": [block.num_rows], "score": [score], "seconds": [seconds]}
+
+    noisy = derive(rows, _noise=f"array({_noise('a')}, {_noise('b')})")
+    schema = "feature string, n_rows bigint, score double, seconds double"
+    return map_blocks(noisy, keys, estimate_block, schema, waves=2)
 
-    return map_blocks(rows, keys, estimate_block, "feature string, n_rows bigint, score double", waves=2)
+
+def _noise(side: str) -> str:
+    return f"{NOISE}D * xxhash64(id, '{side}') / pow(2, 64)"
 
 
 def _estimate(pair: np.ndarray, noise: np.ndarray) -> float:
@@ -101,7 +103,8 @@ def _estimate(pair: np.ndarray, noise: np.ndarray) -> float:
     if (pair.min(0) == pair.max(0)).any():
         return 0.0
     k = min(N_NEIGHBOURS, n - 1)
-    points = (pair - pair.mean(0)) / pair.std(0) + noise
+    # Single precision hides the last digits, which vary with the order of summation.
+    points = (pair - pair.mean(0).astype(np.float32)) / pair.std(0).astype(np.float32) + noise
     radius = nearest_points(points, points, k + 1, "chebyshev")[1][:, -1]
     digamma = np.concatenate([[np.nan, 0], np.cumsum(1 / np.arange(1, n))]) - np.euler_gamma
     score = digamma[n] + digamma[k]
@@ -127,9 +130,7 @@ def _estimate_across_blocks(rows: DataFrame, keys: Sequence[str], features: Sequ
         **{f"{side}_spread": f"float({spread(side)})" for side in "ab"},
     )
     scales = materialise(derive(scales, pair="monotonically_increasing_id()"))
-    coordinates = ", ".join(
-        f"({side} - {side}_mean) / {side}_spread + {NOISE}D * xxhash64(id, '{side}') / pow(2, 64)" for side in "ab"
-    )
+    coordinates = ", ".join(f"({side} - {side}_mean) / {side}_spread + {_noise(side)}" for side in "ab")
     points = attach(pairs, scales.where("informative"), [*keys, "position"]).selectExpr(
         "pair",
         f"{N_NEIGHBOURS + 1} AS n_neighbors",

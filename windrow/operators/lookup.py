@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, BinaryType
 
 from windrow.operators.frames import derive, summarise
 from windrow.runtime import broadcast_bytes, materialise, task_count, write_scratch
@@ -32,7 +32,8 @@ class Lookup:
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
         hot = F.broadcast(self._hot_keys(rows))
-        scalars = ", ".join(f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, AtomicType))
+        atomic = (field for field in rows.schema if isinstance(field.dataType, AtomicType))
+        scalars = ", ".join(f"`{field.name}`" for field in atomic if field.dataType != BinaryType())
         salted = derive(rows.join(hot, self.keys, "left"), _salt=f"pmod(xxhash64({scalars}), coalesce(_ways, 1))")
         copied = derive(self.table.join(hot, self.keys, "left"), _salt="explode(sequence(0L, coalesce(_ways, 1) - 1))")
         return salted.drop("_ways").join(copied.drop("_ways"), [*self.keys, "_salt"], how).drop("_salt")

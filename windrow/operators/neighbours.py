@@ -3,6 +3,8 @@
 A group that fits into one block is searched in one task. A larger one is cut by quantiles into spatial cells of
 about one block each. Every query first searches its own cell, which settles it unless its k-th neighbour is farther
 away than the cell's border. The remaining queries also visit the cells whose bounding box lies within that distance.
+
+Training sets that grow in steps share their cells, so their rows are shuffled once for all steps.
 """
 
 from __future__ import annotations
@@ -34,9 +36,10 @@ class Neighbours(NamedTuple):
 
 Finish = Callable[[dict, pa.Table, Neighbours], Iterable[Columns]]
 
-# An unsettled query keeps its own cell, its k-th distance there, how far it must look, and the neighbours so far.
-_OPEN_QUERY = {"_home": "bigint", "_radius": "double", "_reach": "double"}
+# An unsettled query keeps its step and own cell, its k-th distance there, how far it must look, and its lists so far.
+_OPEN_QUERY = {"_step": "int", "_home": "bigint", "_radius": "double", "_reach": "double"}
 _LISTS = {"_ids": "array<bigint>", "_distances": "array<double>", "_values": "array<double>"}
+_NO_HOME = -1
 
 
 def neighbour_join(
@@ -62,8 +65,8 @@ def neighbour_join(
     answers = map_blocks(groups.small, keys, search_group, schema, waves=2)
     if groups.large is None:
         return answers
-    cells = Cells(groups.large.drop("block"), keys, groups.most_blocks)
-    return answers.unionByName(_search_cells(cells, finish, schema, n_exact))
+    cells = Cells(derive(groups.large.drop("block"), first_step="1"), keys, groups.most_blocks)
+    return answers.unionByName(search_cells(cells, finish, schema, n_exact))
 
 
 def list_neighbours(rows: DataFrame, keys: Sequence[str], k: int, n_exact: int | None = None) -> DataFrame:
@@ -96,12 +99,25 @@ def search_block(key: dict, block: pa.Table, is_point: str = "is_train") -> Iter
         yield queries, Neighbours(vector(points, "id")[rows], distances, vector(points, "y")[rows])
 
 
-def _search_cells(cells: Cells, finish: Finish, schema: str, n_exact: int | None) -> DataFrame:
-    """Search the queries' own cells, then the other cells in reach, and merge the lists of the unsettled queries."""
+def search_cells(cells: Cells, finish: Finish, schema: str, n_exact: int | None = None, n_steps: int = 1) -> DataFrame:
+    """Search the queries' own cells, then the other cells in reach, and merge the lists of the unsettled queries.
+
+    Rows take part from their `first_step` up to `n_steps`, and `finish` finds the `step` in its key.
+    """
     keys, block_keys = cells.keys, [*cells.cell_keys, "block"]
     carried = [name for name in cells.queries.columns if name not in (*cells.cell_keys, "_margin")]
 
     def at_home(key: dict, block: pa.Table) -> Iterator[Columns]:
+        for step in range(1, n_steps + 1):
+            present = block.filter(vector(block, "first_step") <= step)
+            present = present.append_column("_step", pa.repeat(step, present.num_rows))
+            if n_steps > 1 and vector(present, "_is_point").sum() < key["n_neighbors"]:
+                queries = present.filter(present["is_scored"]).select([*carried, "_step"])
+                yield {"_home": np.full(queries.num_rows, _NO_HOME), **dict(zip(queries.column_names, queries.columns))}
+            else:
+                yield from settle({"step": step} | key, present)
+
+    def settle(key: dict, block: pa.Table) -> Iterator[Columns]:
         for queries, found in search_block(key, block, "_is_point"):
             full = found.ids.shape[1] == key["n_neighbors"]
             bounds = found.distances if full else np.full_like(found.distances, np.inf)
@@ -110,28 +126,50 @@ def _search_cells(cells: Cells, finish: Finish, schema: str, n_exact: int | None
             if settled.any():
                 yield from finish(key, queries.filter(settled), Neighbours(*(lists[settled] for lists in found)))
             home = {"_home": np.full(len(radius), key["_cell"]), "_radius": radius, "_reach": reach}
-            queries = pa.table({**{name: queries[name] for name in carried}, **home})
+            queries = pa.table({**{name: queries[name] for name in (*carried, "_step")}, **home})
             yield _as_lists(queries, found, np.broadcast_to(~settled[:, None], found.ids.shape))
 
     def abroad(key: dict, block: pa.Table) -> Iterator[Columns]:
-        for queries, found in search_block(key, block, "_is_point"):
-            yield _as_lists(queries, found, found.distances <= vector(queries, "_radius")[:, None])
+        is_point, steps = vector(block, "_is_point"), vector(block, "_step")
+        for step in np.unique(steps[~is_point]):
+            present = block.filter(np.where(is_point, vector(block, "first_step") <= step, steps == step))
+            for queries, found in search_block(key, present, "_is_point"):
+                yield _as_lists(queries, found, found.distances <= vector(queries, "_radius")[:, None])
 
     def merge(key: dict, block: pa.Table) -> Iterable[Columns]:
-        return finish(key, *_best_of_lists(block, key["n_neighbors"]))
+        return finish({"step": key["_step"]} | key, *_best_of_lists(block, key["n_neighbors"]))
 
     answer = StructType.fromDDL(schema).fieldNames()
     progress = ", ".join(f"{name} {kind}" for name, kind in (_OPEN_QUERY | _LISTS).items())
     either = f"{schema}, {fields_of(cells.queries, (name for name in carried if name not in answer))}, {progress}"
     first = materialise(map_blocks(cells.meet(cells.queries), block_keys, at_home, either, waves=4))
 
-    unsettled = first.where("_home IS NOT NULL").select(*keys, *carried, *_OPEN_QUERY, *_LISTS)
+    unsettled = first.where(f"_home != {_NO_HOME}").select(*keys, *carried, *_OPEN_QUERY, *_LISTS)
     visits = materialise(cells.visits(unsettled.drop(*_LISTS)))
     second = map_blocks(cells.meet(visits), block_keys, abroad, f"{fields_of(visits, carried)}, {progress}", waves=4)
     all_lists = unsettled.unionByName(second.drop("_cell", "block"))
-    dealt = attach(all_lists, count_blocks(unsettled, keys, fill=1 / FAN_OUT), keys)
-    merged = map_blocks(derive(dealt, block="pmod(xxhash64(id), n_blocks)"), [*keys, "block"], merge, schema, waves=2)
-    return first.where("_home IS NULL").select(*keys, *answer).unionByName(merged.drop("block"))
+    dealt = attach(all_lists, count_blocks(unsettled, [*keys, "_step"], fill=1 / FAN_OUT), [*keys, "_step"])
+    dealt = derive(dealt, block="pmod(xxhash64(id), n_blocks)")
+    merged = map_blocks(dealt, [*keys, "_step", "block"], merge, schema, waves=2)
+    answers = first.where("_home IS NULL").select(*keys, *answer).unionByName(merged.drop("_step", "block"))
+
+    homeless = first.where(f"_home = {_NO_HOME}").selectExpr(*keys, *carried, "_step AS _early_step")
+    if n_steps == 1 or homeless.isEmpty():
+        return answers
+    return answers.unionByName(_search_early_steps(homeless, cells, finish, schema))
+
+
+def _search_early_steps(queries: DataFrame, cells: Cells, finish: Finish, schema: str) -> DataFrame:
+    """Queries whose cell is still nearly empty at their step would visit every cell; that step gets its own cells."""
+
+    def finish_step(key: dict, rows: pa.Table, found: Neighbours) -> Iterable[Columns]:
+        as_given = rows.drop_columns("is_train").append_column("is_train", rows["_was_train"])
+        return finish(key | {"step": key["_early_step"]}, as_given, found)
+
+    step_keys = [*cells.keys, "_early_step"]
+    points = attach(cells.points, queries.select(step_keys).distinct(), cells.keys).where("first_step <= _early_step")
+    both = derive(queries.unionByName(points.select(queries.columns)), _was_train="is_train", is_train="_is_point")
+    return neighbour_join(both.drop("_is_point"), step_keys, finish_step, schema).drop("_early_step")
 
 
 def _as_lists(queries: pa.Table, found: Neighbours, keep: np.ndarray) -> Columns:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -58,7 +59,8 @@ def fit_power_transforms(
     of z, of which even the whole range of doubles has a fixed number. The likelihood of any exponent follows from
     those sums by a Taylor series, so the search never goes back to the rows.
 
-    Also gives `n_rows`, the transformed values' `psi_mean` and `psi_std`, and the plain `mean`, `std` and `maximum`.
+    Also gives `n_rows`, the transformed values' `psi_mean` and `psi_std`, the plain `mean`, `std` and `maximum`, and
+    the feature's share of the `seconds` that the group's search took.
     """
     values = rows.selectExpr(*keys, f"posexplode(array({', '.join(f'double({c})' for c in columns)})) AS (position, x)")
     logs = derive(values, z=f"signum(x) * log1p(abs(x)) * {cells_per_unit}")
@@ -72,18 +74,19 @@ def fit_power_transforms(
     )
 
     def fit_group(_key: dict, block: pa.Table) -> Iterator[Columns]:
-        block = block.sort_by("cell")
+        began, block = time.perf_counter(), block.sort_by("cell")
         table = {name: vector(block, name) for name in block.column_names if name not in keys}
         positions = np.unique(table["position"])
         fits = [
             _best_exponent({name: column[table["position"] == p] for name, column in table.items()}, cells_per_unit)
             for p in positions
         ]
-        yield {"position": positions, **dict(zip(_FITTED, map(list, zip(*fits))))}
+        seconds = np.full(len(positions), (time.perf_counter() - began) / len(positions))
+        yield {"position": positions, "seconds": seconds, **dict(zip(_FITTED, map(list, zip(*fits))))}
 
-    schema = "position int, n_rows bigint, " + ", ".join(f"{name} double" for name in _FITTED[1:])
+    schema = "position int, seconds double, n_rows bigint, " + ", ".join(f"{name} double" for name in _FITTED[1:])
     fitted = map_blocks(histogram, keys, fit_group, schema)
-    return fitted.selectExpr(*keys, f"{text_array(columns)}[position] AS feature", *_FITTED)
+    return fitted.selectExpr(*keys, f"{text_array(columns)}[position] AS feature", *_FITTED, "seconds")
 
 
 def _best_exponent(cells: dict[str, np.ndarray], cells_per_unit: int) -> tuple:

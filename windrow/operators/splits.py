@@ -70,25 +70,32 @@ def hold_back_tail(numbered: DataFrame, train_pct: int = 90) -> DataFrame:
     return derive(numbered, is_train=f"row_no < n_rows * {train_pct} DIV 100")
 
 
-def growing_subsets(numbered: DataFrame, n_folds: int = 10, n_steps: int = 10) -> DataFrame:
-    """The sets of a learning curve: every row once per `fold`, with `is_train` and the `first_step` that uses it.
+def rotating_folds(numbered: DataFrame, n_folds: int) -> DataFrame:
+    """Every row once per `fold`. The folds test consecutive blocks, and `is_train` holds outside a fold's block.
 
-    The folds test consecutive blocks. In `n_steps` equal steps, a fold trains on ever more of the first rows outside
-    its block, up to as many as every fold has. Series too short to give every step a row are left out.
+    `place` numbers a fold's train rows from 0, and `n_common` is how many of them every fold has.
     """
 
     def start(fold: str) -> str:
         return f"(({fold}) * (n_rows DIV {n_folds}) + least({fold}, n_rows % {n_folds}))"
 
-    long_enough = numbered.where(f"n_rows >= {2 * max(n_folds, n_steps)}")
-    folds = derive(long_enough, fold=f"explode(sequence(0, {n_folds - 1}))")
-    placed = derive(
-        folds,
+    return derive(
+        derive(numbered, fold=f"explode(sequence(0, {n_folds - 1}))"),
         is_train=f"row_no < {start('fold')} OR row_no >= {start('fold + 1')}",
-        _place=f"IF(row_no < {start('fold')}, row_no, row_no - {start('fold + 1')} + {start('fold')})",
+        place=f"IF(row_no < {start('fold')}, row_no, row_no - {start('fold + 1')} + {start('fold')})",
+        n_common=f"n_rows - {start('1')}",
     )
-    first_step = f"IF(is_train, int(((_place + 1) * {n_steps} - 1) DIV (n_rows - {start('1')})) + 1, 1)"
-    return derive(placed, first_step=first_step).where(f"first_step <= {n_steps}").drop("_place")
+
+
+def growing_subsets(numbered: DataFrame, n_folds: int = 10, n_steps: int = 10) -> DataFrame:
+    """The sets of a learning curve: `rotating_folds` with the `first_step` that uses each row.
+
+    In `n_steps` equal steps, a fold trains on ever more of the first rows outside its block, up to as many as every
+    fold has. Series too short to give every step a row are left out.
+    """
+    folds = rotating_folds(numbered.where(f"n_rows >= {2 * max(n_folds, n_steps)}"), n_folds)
+    first_step = f"IF(is_train, int(((place + 1) * {n_steps} - 1) DIV n_common) + 1, 1)"
+    return derive(folds, first_step=first_step).where(f"first_step <= {n_steps}").drop("place", "n_common")
 
 
 def sample_rows(rows: DataFrame, keys: Sequence[str], size: int, seed: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from windrow.functions.values import all_known, text_array
 from windrow.operators.frames import derive
-from windrow.operators.information import blockwise_information, rank_features
+from windrow.operators.information import neighbour_information, rank_features
 from windrow.operators.splits import with_split
 from windrow.plans.workspace import Run, Track
 from windrow.runtime import concurrently, materialise
@@ -25,7 +25,7 @@ def build_for_evaluation(run: Run) -> None:
 
     def store_ranking() -> None:
         train = expanded.where(f"split = 'train' AND {all_known([*names, 'production'])}")
-        scores = blockwise_information(train, ["wf"], names, "production")
+        scores = neighbour_information(train, ["wf"], names, "production")
         track.feature_ranking.replace(rank_features(scores, ["wf"]), options.farm)
 
     concurrently(run.spark, lambda: _store(run, track, expanded), store_ranking)

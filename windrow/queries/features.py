@@ -59,7 +59,7 @@ def standardise_target(spark: SparkSession, data_dir: str) -> DataFrame:
 def mutual_information_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each farm's features ranked by a nearest-neighbour estimate of their mutual information with production."""
     scores = neighbour_information(training_hours(spark, data_dir), ["wf"], BASIC.names, "production")
-    return rank_features(scores.where(f"n_rows >= {MIN_TRAIN_ROWS}"), ["wf"])
+    return rank_features(scores.where(f"n_rows >= {MIN_TRAIN_ROWS}").drop("seconds"), ["wf"])
 
 
 def select_best_features(spark: SparkSession, data_dir: str, k_best: int = 2) -> DataFrame:

@@ -20,6 +20,10 @@ from windrow.sources import files
 
 BLOCK_ROWS = "spark.windrow.blockRows"
 BROADCAST_BYTES = "spark.windrow.broadcastBytes"
+TASK_BYTES = "spark.windrow.taskBytes"
+
+# Spark gives a source of unknown size an estimate beyond this.
+_UNKNOWN_SIZE = 1 << 60
 
 _scratch_tables: ContextVar[list[str] | None] = ContextVar("scratch_tables", default=None)
 _shipped_to: set[str] = set()
@@ -45,6 +49,14 @@ def task_count(spark: SparkSession, waves: int = 1) -> int:
     return tasks if _is_local(spark) else max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def tasks_for(rows: DataFrame, waves: int = 1) -> int:
+    """`task_count`, or more where the tables behind `rows` would give a task over `spark.windrow.taskBytes` of them."""
+    spark, sources = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(sources.apply(i).computeStats().sizeInBytes())) for i in range(sources.size()))
+    stored = sum(size for size in sizes if size < _UNKNOWN_SIZE)
+    return max(task_count(spark, waves), -(-stored // int(spark.conf.get(TASK_BYTES, str(64 << 20)))))
+
+
 def shared_path(spark: SparkSession, label: str) -> str:
     """A new path below `spark.checkpoint.dir`, which every executor can reach.
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from tests.compare import assert_same_rows, data_files, run_sql
 from windrow.models.fleet import ModelStore
@@ -15,11 +19,12 @@ from windrow.operators.frames import derive
 from windrow.operators.outliers import ANY_FLAG, PowerCurves
 from windrow.operators.scoring import clamp_predictions, score, with_actuals
 from windrow.operators.splits import DEFAULT_SPLIT_DATE, is_history
-from windrow.operators.weather import newest_runs, with_bad_time, with_valid_time
+from windrow.operators.weather import blend_models, fill_model_gaps, newest_runs, with_bad_time, with_valid_time
 from windrow.queries.models import fit_configured_models
 from windrow.queries.preparation_sql import PREPARE_SUBMISSION_DATA
+from windrow.sources.forecast_columns import WEATHER_COLUMNS
 from windrow.sources.tables import read_table, read_targets, without_non_finite
-from windrow.streaming.forecasts import RunningErrors, SubmissionAppend
+from windrow.streaming.forecasts import RunningErrors, SubmissionAppend, id_ranges
 from windrow.streaming.hours import LiveForecasts, OutlierAlerts
 from windrow.streaming.job import StreamJob
 from windrow.streaming.weather import BlendedWeather, DailyCoverage, DayAheadWeather
@@ -50,6 +55,62 @@ def lose_commits(folder: Path) -> Callable[[], None]:
     return lose
 
 
+@contextmanager
+def unreadable(paths: Iterable[Path]) -> Iterator[None]:
+    """Puts made-up garbage in place of some files for a while, so that any attempt to read them fails."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path in contents:
+        path.write_bytes(b"garbage")
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
+@pytest.mark.parametrize("kind", [BlendedWeather, LiveForecasts, RunningErrors])
+def test_a_delivery_for_one_farm_reads_nothing_stored_for_the_others(spark, odd_dir, tmp_path, kind):
+    store, inbox = ModelStore(spark, f"{tmp_path}/models"), tmp_path / "inbox"
+    if kind is LiveForecasts:
+        store.save(fit_configured_models(spark, odd_dir))
+    needs = {LiveForecasts: [store, DEFAULT_SPLIT_DATE], RunningErrors: [read_targets(spark, odd_dir)]}
+    job = kind(spark, f"{tmp_path}/job", *needs.get(kind, []))
+    table = pq.read_table(f"{odd_dir}/{job.input_table}.parquet")
+    is_late = (pc.field("wf") == "WF1") & (pc.bit_wise_and(pc.field("id"), 1) == 1)
+    inbox.mkdir()
+    pq.write_table(table.filter(~is_late), inbox / "first.parquet")
+    job.catch_up(str(inbox))
+    before = set(job.result().collect())
+    pq.write_table(table.filter(is_late), inbox / "late.parquet")
+    with unreadable(path for path in tmp_path.glob("**/farm=*/**/part-*") if "farm=WF1" not in path.parts):
+        job.catch_up(str(inbox))
+    assert {row.wf for row in before ^ set(job.result().collect())} == {"WF1"}
+
+
+def test_a_late_hour_reads_only_the_months_up_to_its_complete_neighbours(spark, tmp_path):
+    def send(name: str, months: dict[int, bool]) -> None:
+        """One hour per month. An incomplete one lacks the second weather model."""
+        times = [f"15/{month:02}/2018 00:00" for month in months]
+        hours = {"id": list(months), "wf": ["WF1"] * len(months), "time_text": times}
+        for column in WEATHER_COLUMNS:
+            values = [m * m if complete or "nwp2" not in column else None for m, complete in months.items()]
+            hours[column] = pa.array(values, "float64")
+        pq.write_table(pa.table(hours), inbox / name)
+        job.catch_up(str(inbox))
+
+    job, inbox = BlendedWeather(spark, f"{tmp_path}/job"), tmp_path / "inbox"
+    inbox.mkdir()
+    send("first.parquet", {month: month < 9 for month in range(1, 12)})
+    with unreadable(tmp_path.glob("job/**/period=20180[1-4]/*/part-*")):
+        send("late.parquet", {12: True})
+    arrived = newest_runs(with_valid_time(spark.read.parquet(str(inbox))), day_ahead="true")
+    assert_same_rows(job.result(), blend_models(fill_model_gaps(arrived, ["wf"])).select(job.result().columns))
+
+
+def test_id_ranges_leave_out_what_lies_between_distant_ids(spark):
+    ids = spark.createDataFrame([(-(2**63),), (5,), (9,), (2**63 - 1,)], "id long")
+    assert ids.where(id_ranges(ids)).count() == 4 and spark.range(100).where(id_ranges(ids)).count() == 5
+
+
 def test_day_ahead_weather(spark, odd_dir, tmp_path):
     job = deliver(partial(DayAheadWeather, spark), odd_dir, tmp_path)
     raw = read_table(spark, odd_dir, "nwp_test")
@@ -117,4 +178,5 @@ def test_submission_files_only_grow(spark, odd_dir, tmp_path):
     assert_same_rows(job.quarantined(), arrived.where("prediction IS NULL"))
     written = data_files(tmp_path / "job/submission")
     assert early and early.items() <= written.items()
+    assert "RocksDB" in (tmp_path / "job/progress/submission/offsets/0").read_text()
     assert all(path.read_text().count("batch_id,id,wf,production") == 1 for path in written)

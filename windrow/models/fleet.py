@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from windrow.models.algorithms import ALGORITHMS
 from windrow.models.learner import Learner, Part, Profile, predict_all
@@ -16,9 +15,9 @@ from windrow.models.nearest import predict_from_neighbours
 from windrow.models.recipes import SETUP_FIELDS, encode, restored
 from windrow.models.training import apply_models, fit_models
 from windrow.operators.blocks import Columns, fields_of, matrix
-from windrow.operators.frames import derive
+from windrow.operators.frames import derive, summarise
 from windrow.runtime import concurrently, materialise
-from windrow.sources.stores import FarmTable
+from windrow.sources.stores import FarmTable, farm_folders, no_rows
 
 MODEL_NAME = ("alg", "k_best", "params")
 
@@ -44,11 +43,12 @@ class FleetModels:
         """Fit every setup on the `train` rows of its set."""
         names = [*keys, *MODEL_NAME]
         setups = materialise(setups)
-        algs = _algorithms_in(setups)
+        largest_sets = _largest_sets(setups)
+        algs = frozenset(largest_sets)
         examples = encode(train, setups, keys, features).select(*names, "id", "x", "y")
         fitted = derive(setups.where("alg = 'KNN'"), model="binary(NULL)")
         if algs - {"KNN"}:
-            weights = fit_models(examples.where("alg != 'KNN'"), names, _start_learner)
+            weights = fit_models(examples.where("alg != 'KNN'"), names, _start_learner, max(largest_sets.values()))
             fitted = materialise(fitted.unionByName(weights.join(setups, names)))
         return cls(keys, algs, fitted, examples.where("alg = 'KNN'"))
 
@@ -81,34 +81,52 @@ class FleetModels:
 
 
 class ModelStore:
-    """Models as Parquet, in one folder per farm and algorithm."""
+    """Models as Parquet: one table per algorithm, with one folder per farm."""
 
     def __init__(self, spark: SparkSession, path: str):
-        examples = "wf string, alg string, k_best int, params string, id bigint, x array<float>, y double"
-        self._setups = FarmTable(spark, f"{path}/setups", f"wf string, {SETUP_FIELDS}, model binary", ("alg",))
-        self._memory = FarmTable(spark, f"{path}/neighbours", examples, ("alg",))
-
-    def save(self, models: FleetModels) -> None:
-        """Store the models, each in place of an earlier one of its farm and algorithm. All others stay."""
-        concurrently(
-            self._setups.spark,
-            lambda: self._setups.replace_folders(models.setups),
-            lambda: self._memory.replace_folders(models.memory if "KNN" in models.algs else models.memory.limit(0)),
-        )
+        self.spark, self.path = spark, path
+        setup = f"wf string, {SETUP_FIELDS}, model binary"
+        example = "wf string, alg string, k_best int, params string, id bigint, x array<float>, y double"
+        self._setups = {alg: FarmTable(spark, f"{path}/{alg}/setups", setup) for alg in ALGORITHMS}
+        self._memory = FarmTable(spark, f"{path}/KNN/neighbours", example)
 
-    def load(self, farm: str | None = None, alg: str | None = None) -> FleetModels:
-        """The stored models, or only those of one farm or algorithm."""
-        setups = self._setups.read(farm)
-        if alg is not None:
-            setups = setups.where(F.col("alg") == alg)
-        return FleetModels(["wf"], _algorithms_in(setups), setups, self._memory.read(farm))
+    def save(self, models: FleetModels, farm: str | None = None, algs: Collection[str] = tuple(ALGORITHMS)) -> None:
+        """Store the models in place of all earlier ones of `algs`, for the whole fleet or for one farm.
+
+        A farm that got no model this time therefore keeps no stale one.
+        """
 
+        def replace(table: FarmTable, rows: DataFrame, alg: str) -> None:
+            table.replace(rows.where(f"alg = '{alg}'") if alg in models.algs else rows.limit(0), farm)
 
-def _algorithms_in(setups: DataFrame) -> frozenset[str]:
-    algs = frozenset(row.alg for row in setups.select("alg").distinct().take(len(ALGORITHMS) + 1))
-    if unknown := algs - set(ALGORITHMS):
+        tables = [(self._setups[alg], models.setups, alg) for alg in algs]
+        tables += [(self._memory, models.memory, "KNN")] * ("KNN" in algs)
+        concurrently(self.spark, *(partial(replace, *table) for table in tables))
+
+    def load(self, farm: str | None = None, alg: str | None = None) -> FleetModels:
+        """The stored models, or only those of one farm or algorithm."""
+        return self._load(lambda table: table.read(farm), alg)
+
+    def load_for(self, rows: DataFrame) -> FleetModels:
+        """The stored models of the farms in `rows`. No other farm's folder is even listed."""
+        folders = farm_folders(rows)
+        return self._load(lambda table: table.read_folders(folders))
+
+    def _load(self, read: Callable[[FarmTable], DataFrame], alg: str | None = None) -> FleetModels:
+        tables = [table for name, table in self._setups.items() if alg in (None, name) and table.exists()]
+        if not tables:
+            raise FileNotFoundError(f"no {alg or 'such'} models were ever saved in {self.path}")
+        setups = reduce(DataFrame.unionByName, map(read, tables))
+        memory = read(self._memory) if self._memory.exists() else no_rows(self.spark, self._memory.schema)
+        return FleetModels(["wf"], frozenset(_largest_sets(setups)), setups, memory)
+
+
+def _largest_sets(setups: DataFrame) -> dict[str, int]:
+    """For each algorithm among the setups, the most training rows that one of them has."""
+    sizes = dict(summarise(setups, ["alg"], n_train="max(n_train)").orderBy("alg").take(len(ALGORITHMS) + 1))
+    if unknown := set(sizes) - set(ALGORITHMS):
         raise ValueError(f"unknown algorithms {sorted(unknown)}; choose from {list(ALGORITHMS)}")
-    return algs
+    return sizes
 
 
 def _start_learner(key: dict, profile: Profile) -> Learner:

@@ -8,14 +8,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from windrow.functions.statistics import error_metrics
-from windrow.operators.frames import summarise
+from windrow.functions.statistics import cape
+from windrow.operators.frames import derive, summarise
 from windrow.operators.scoring import clamp_predictions, with_actuals
-from windrow.runtime import ship_package
+from windrow.runtime import scratch_scope, ship_package, tasks_for
 from windrow.sources import files
-from windrow.sources.stores import AppendLog
+from windrow.sources.stores import FarmLog, farm_folders, replace_table
 from windrow.sources.tables import SCHEMAS
-from windrow.streaming.job import StreamJob, into_log
+from windrow.streaming.job import StreamJob
+
+# Into how many ranges a delivery's ids are gathered to select the row groups of the targets.
+ID_RANGES = 32
+
+_ERROR_SUMS = {
+    "n_rows": "count(*)",
+    "squared": "sum((prediction - production) * (prediction - production))",
+    "absolute": "sum(abs(prediction - production))",
+    "energy": "sum(production)",
+    "absolute_energy": "sum(abs(production))",
+}
 
 
 def once_each(forecasts: DataFrame) -> DataFrame:
@@ -34,24 +45,58 @@ def _collapse_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 class RunningErrors(StreamJob):
-    """Updates a stored table of errors per farm and algorithm after each delivery. `targets` has one row per id."""
+    """Updates a stored table of errors per farm and algorithm after each delivery.
+
+    `targets` is a fixed table with one row per id. The first start stores it sorted by id, so that a delivery reads
+    only the stretches that its ids fall in. It then adds its error sums to the newest ones of its own farms.
+    """
 
     input_table = "stored_forecasts"
 
     def __init__(self, spark: SparkSession, folder: str, targets: DataFrame):
         super().__init__(spark, folder)
-        self.targets = targets
-        errors = "n_rows bigint, rmse double, mae double, cape double, last_written timestamp_ntz"
-        self.scores = AppendLog(spark, f"{folder}/scores", f"wf string, alg string, {errors}")
+        self.targets = targets.select("id", "production")
+        sums = "n_rows bigint, squared double, absolute double, energy double, absolute_energy double"
+        errors = "rmse double, mae double, cape double, last_written timestamp_ntz"
+        self.scores = FarmLog(spark, f"{folder}/scores", f"wf string, alg string, {sums}, {errors}")
 
     def sinks(self, deliveries: DataFrame) -> dict[str, DataStreamWriter]:
-        pairs = clamp_predictions(with_actuals(once_each(deliveries.where("prediction IS NOT NULL")), self.targets))
-        metrics = {name: metric for name, metric in error_metrics().items() if name != "r2"}
-        scores = summarise(pairs, ["wf", "alg"], n_rows="count(*)", **metrics, last_written="max(written_at)")
-        return {"scores": into_log(scores, self.scores).outputMode("update")}
+        targets = self._sorted_targets()
+
+        def update(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                self._add(self.stored(batch), targets, batch_id)
+
+        return {"scores": once_each(deliveries.where("prediction IS NOT NULL")).writeStream.foreachBatch(update)}
 
     def result(self) -> DataFrame:
-        return self.scores.latest(["wf", "alg"])
+        return self.scores.latest(["wf", "alg"]).select("wf", "alg", "n_rows", "rmse", "mae", "cape", "last_written")
+
+    def _add(self, arrived: DataFrame, targets: DataFrame, batch_id: int) -> None:
+        model, newest = ["wf", "alg"], {"last_written": "max(last_written)"}
+        pairs = clamp_predictions(with_actuals(arrived, targets.where(id_ranges(arrived))))
+        added = summarise(pairs, model, **_ERROR_SUMS, last_written="max(written_at)")
+        held = self.scores.read_newest(farm_folders(arrived), batch_id).select(added.columns)
+        sums = summarise(added.unionByName(held), model, **{name: f"sum({name})" for name in _ERROR_SUMS}, **newest)
+        errors = {"rmse": "sqrt(squared / n_rows)", "mae": "absolute / n_rows"}
+        self.scores.append(derive(sums, **errors, cape=cape("absolute", "energy", "absolute_energy")), batch_id)
+
+    def _sorted_targets(self) -> DataFrame:
+        path = f"{self.folder}/targets"
+        if not files.exists(self.spark, f"{path}/_SUCCESS"):
+            slices = self.targets.repartitionByRange(tasks_for(self.targets), "id")
+            replace_table(slices.sortWithinPartitions("id"), path)
+        return self.spark.read.schema(self.targets.schema).parquet(path)
+
+
+def id_ranges(rows: DataFrame) -> str:
+    """A condition of at most `ID_RANGES` tight ranges that holds for every `id` in `rows`, and that scans can use."""
+    low, high = rows.selectExpr("min(id)", "max(id)").first()
+    if low is None:
+        return "false"
+    stretch = f"(CAST(id AS DECIMAL(20)) - {low}) DIV {(high - low) // ID_RANGES + 1}"
+    ranges = summarise(derive(rows, stretch=stretch), ["stretch"], low="min(id)", high="max(id)").collect()
+    return " OR ".join(f"id BETWEEN {row.low} AND {row.high}" for row in sorted(ranges))
 
 
 class SubmissionAppend(StreamJob):

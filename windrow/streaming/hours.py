@@ -37,7 +37,10 @@ class OutlierAlerts(StreamJob):
 
 
 class LiveForecasts(StreamJob):
-    """Appends a forecast for every hour after `history_until`, by its farm's stored models. Nothing is fitted."""
+    """Appends a forecast for every hour after `history_until`, by its farm's stored models.
+
+    Nothing is fitted, and a delivery loads only the models of its own farms.
+    """
 
     input_table = "farm_hours"
 
@@ -50,12 +53,13 @@ class LiveForecasts(StreamJob):
         self.forecasts = AppendLog(spark, f"{folder}/forecasts", schema, by_farm=True)
 
     def sinks(self, deliveries: DataFrame) -> dict[str, DataStreamWriter]:
-        models, names = self.store.load(), self.features.names
+        names = self.features.names
         later = deliveries.where(f"NOT {is_history(self.history_until)}").drop("production")
         usable = self.features.expand(later).where(all_known(names))
 
         def forecast(batch: DataFrame) -> DataFrame:
-            return clamp_predictions(models.predict(batch, names, keep=["valid_time"]))
+            hours = self.stored(batch)
+            return clamp_predictions(self.store.load_for(hours).predict(hours, names, keep=["valid_time"]))
 
         return {"forecasts": into_log(usable, self.forecasts, forecast)}
 

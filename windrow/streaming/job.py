@@ -9,10 +9,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from windrow.runtime import scratch_scope, task_count
+from windrow.runtime import scratch_scope, task_count, write_scratch
 from windrow.sources.stores import AppendLog
 from windrow.sources.tables import read_deliveries
 
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class StreamJob(ABC):
     """A job that keeps its output and its progress below `folder`.
@@ -40,7 +42,7 @@ class StreamJob(ABC):
         deliveries = read_deliveries(self.spark, inbox, self.input_table, files_per_batch)
         trigger = trigger or {"processingTime": "1 minute"}
         sinks = self.sinks(deliveries)
-        with _state_partitions(self.spark):
+        with _state_settings(self.spark):
             return [
                 sink.option("checkpointLocation", f"{self.folder}/progress/{name}").trigger(**trigger).start()
                 for name, sink in sinks.items()
@@ -56,6 +58,10 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
+    def stored(self, batch: DataFrame) -> DataFrame:
+        """A micro-batch computed exactly once, as a table of the job's own session, which plans adaptively."""
+        return self.spark.read.schema(batch.schema).parquet(write_scratch(batch))
+
     def files(self, rows: DataFrame, name: str, format: str = "parquet") -> DataStreamWriter:
         """Append to a folder through Spark's file sink, whose own log makes that exactly-once."""
         return rows.writeStream.format(format).option("path", f"{self.folder}/{name}")
@@ -67,7 +73,7 @@ def into_log(
     """Append each micro-batch, transformed, as the load with the batch's id; a replayed batch adds nothing."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in log.loads():
+        if log.has(batch_id):
             # The stream's state moves on only when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
@@ -78,12 +84,17 @@ def into_log(
 
 
 @contextmanager
-def _state_partitions(spark: SparkSession) -> Iterator[None]:
-    """A stream keeps the shuffle partitions it first started with, empty ones too, so fit them to the cores."""
-    name = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(name)
-    spark.conf.set(name, task_count(spark))
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """A stream keeps these from its first start: partitions that fit the cores, and state on disk, not on the heap."""
+    settings = {
+        "spark.sql.shuffle.partitions": task_count(spark),
+        "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
+    }
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from windrow.functions.values import all_known, percentage
-from windrow.operators.frames import derive, fan_out, summarise
-from windrow.operators.lookup import attach
+from windrow.operators.frames import derive, fan_out, first_rows, summarise
+from windrow.operators.lookup import Lookup
 from windrow.operators.weather import (
     GAPPY_COLUMNS,
     blend_models,
@@ -18,11 +18,13 @@ from windrow.operators.weather import (
 )
 from windrow.runtime import scratch_scope
 from windrow.sources.forecast_columns import WEATHER_MODELS
-from windrow.sources.stores import AppendLog, with_farm_folder
+from windrow.sources.stores import AppendLog, FarmLog, with_farm_folder
 from windrow.sources.tables import WEATHER_SCHEMA
 from windrow.streaming.job import StreamJob, into_log
 
 _HOUR = "id bigint, wf string, valid_time timestamp_ntz"
+_MONTH = "year(valid_time) * 100 + month(valid_time)"
+_PLACE = "struct(valid_time, id)"
 _NEWEST = {nwp: [f"nwp{nwp}_{variable}" for variable in model.variables] for nwp, model in WEATHER_MODELS.items()}
 _DAY_AHEAD = f"{_HOUR}, " + ", ".join(f"{name} double" for names in _NEWEST.values() for name in names)
 
@@ -43,8 +45,9 @@ class DayAheadWeather(_WeatherJob):
     """Appends each row's newest runs that are published a day ahead to a table stored by farm."""
 
     def sinks(self, deliveries: DataFrame) -> dict[str, DataStreamWriter]:
+        by_month = derive(with_farm_folder(_day_ahead(deliveries)), month=_MONTH).repartition("farm", "month")
         return {
-            "weather": self.files(with_farm_folder(_day_ahead(deliveries)), "weather").partitionBy("farm"),
+            "weather": self.files(by_month.drop("month"), "weather").partitionBy("farm"),
             "quarantine": self.files(with_bad_time(deliveries), "quarantine"),
         }
 
@@ -56,13 +59,15 @@ class BlendedWeather(_WeatherJob):
     """Keeps gap-filled, blended weather by id, and revises earlier hours when a late row changes their filling.
 
     Filling never reaches across a row that has all gap-prone values. A delivery therefore refills each farm only
-    from the last such row before its earliest hour to the first one after its latest.
+    from the last such row before its earliest hour to the first one after its latest, and reads only the months
+    of its own farms that it takes to find those two.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.received = AppendLog(spark, f"{folder}/received", _DAY_AHEAD)
-        self.blended = AppendLog(spark, f"{folder}/blended", f"{_HOUR}, u double, v double, t double, clct double")
+        self.received = FarmLog(spark, f"{folder}/received", _DAY_AHEAD, _MONTH)
+        weather = f"{_HOUR}, u double, v double, t double, clct double"
+        self.blended = FarmLog(spark, f"{folder}/blended", weather, _MONTH)
 
     def sinks(self, deliveries: DataFrame) -> dict[str, DataStreamWriter]:
         return {
@@ -74,20 +79,52 @@ class BlendedWeather(_WeatherJob):
         return self.blended.latest(["id"])
 
     def _revise(self, batch: DataFrame, batch_id: int) -> None:
+        if self.blended.has(batch_id):
+            return
         with scratch_scope(self.spark):
-            self.received.append(batch, batch_id)
-            history, arrived = self.received.read(), self.received.read(since_load=batch_id)
-            spans = summarise(arrived, ["wf"], earliest="min(valid_time)", latest="max(valid_time)")
-            place, complete = "struct(valid_time, id)", all_known(GAPPY_COLUMNS)
+            arrived = self.stored(batch)
+            self.received.append(arrived, batch_id)
+            anchors, months = self._find_anchors(arrived)
+            between = f"(since IS NULL OR {_PLACE} >= since) AND (until IS NULL OR {_PLACE} <= until)"
+            affected = anchors.attach(self.received.read_periods(months)).where(between).select(arrived.columns)
+            held = first_rows(self.blended.read_periods(months).where(f"load < {batch_id}"), ["id"], ["load DESC"])
+            revised = blend_models(fill_model_gaps(affected, ["wf"]))
+            self.blended.append(revised.subtract(held.select(revised.columns)), batch_id)
+
+    def _find_anchors(self, arrived: DataFrame) -> tuple[Lookup, list[tuple[str, int]]]:
+        """Per farm the complete rows `since` and `until` around a delivery, and the farm folders and months read.
+
+        The search starts in the delivery's own months, and doubles its reach on each side that still lacks its row.
+        """
+        spans = summarise(
+            with_farm_folder(arrived),
+            ["wf", "farm"],
+            earliest="min(valid_time)",
+            latest="max(valid_time)",
+            first_month=f"min({_MONTH})",
+            last_month=f"max({_MONTH})",
+        )
+        spans, complete = Lookup(spans, ["wf"]), all_known(GAPPY_COLUMNS)
+        stored, searched = {}, {}
+        for farm, first, last in spans.table.select("farm", "first_month", "last_month").collect():
+            stored[farm] = self.received.periods(farm)
+            searched[farm] = range(stored[farm].index(first), stored[farm].index(last) + 1)
+        while True:
+            months = [(farm, stored[farm][place]) for farm, places in searched.items() for place in places]
             anchors = summarise(
-                attach(history, spans, ["wf"]),
-                ["wf"],
-                since=f"max(IF({complete} AND valid_time < earliest, {place}, NULL))",
-                until=f"min(IF({complete} AND valid_time > latest, {place}, NULL))",
+                spans.attach(self.received.read_periods(months)),
+                ["wf", "farm"],
+                since=f"max(IF({complete} AND valid_time < earliest, {_PLACE}, NULL))",
+                until=f"min(IF({complete} AND valid_time > latest, {_PLACE}, NULL))",
             )
-            between = f"(since IS NULL OR {place} >= since) AND (until IS NULL OR {place} <= until)"
-            affected = attach(history, anchors, ["wf"]).where(between).drop("since", "until")
-            self.blended.upsert(blend_models(fill_model_gaps(affected, ["wf"])), ["id"], batch_id)
+            anchors, wider = Lookup(anchors, ["wf"]), {}
+            for farm, back, ahead in anchors.table.selectExpr("farm", "since IS NULL", "until IS NULL").collect():
+                places = searched[farm]
+                start, stop = places.start - back * len(places), places.stop + ahead * len(places)
+                wider[farm] = range(max(start, 0), min(stop, len(stored[farm])))
+            if wider == searched:
+                return anchors, months
+            searched = wider
 
 
 class DailyCoverage(StreamJob):

@@ -6,24 +6,32 @@ from datetime import datetime
 from pathlib import Path
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from tests.brute_force import complete_hours, to_pandas, trainable_farms
+from tests.brute_force import FEATURES, complete_hours, mutual_information, to_pandas, trainable_farms
 from tests.compare import assert_same_rows, data_files, run_sql
 from windrow.__main__ import main
 from windrow.plans import sweeps
+from windrow.plans.modelling import tune_and_forecast
 from windrow.plans.options import Options
 from windrow.plans.submission import choose_models
 from windrow.plans.workflow import STAGES, finished_stages, run_job, run_stages, stage_report, start
 from windrow.plans.workspace import Run, Workspace
-from windrow.queries.inputs_sql import raw
+from windrow.queries.inputs_sql import HOURS, raw
 from windrow.queries.preparation_sql import PREPARE_PRIMARY_DATA, PREPARE_SUBMISSION_DATA
+from windrow.runtime import BLOCK_ROWS
 
 
 def new_run(spark, data_dir: str, folder: Path, **options) -> Run:
     return Run(spark, data_dir, Workspace(spark, str(folder)), Options(**options))
 
 
+def malformed_times(table: str, data_dir: str) -> pa.Table:
+    malformed = f"SELECT id FROM {raw(table)} WHERE valid_time IS NULL"
+    return run_sql(f"SELECT id, wf, time_text FROM {table} WHERE id IN ({malformed})", data_dir)
+
+
 def test_options_are_typed():
     texts = {"cyclic": "False", "k_best": "3", "split_date": "2019-01-08 23:00:00", "RF.max_depth": "3,4"}
     options = Options.parse(texts)
@@ -44,9 +52,7 @@ def test_unusable_options_are_refused_before_anything_is_written(spark, odd_dir,
 
 def test_rerunning_one_farm_touches_only_its_files(spark, odd_dir, tmp_path):
     track = start(spark, "prepare_primary_data", odd_dir, str(tmp_path)).workspace.evaluation
-    malformed = f"SELECT id FROM {raw('nwp_train')} WHERE valid_time IS NULL"
-    quarantined = run_sql(f"SELECT id, wf, time_text FROM nwp_train WHERE id IN ({malformed})", odd_dir)
-    assert_same_rows(track.quarantine.read().drop("source"), quarantined)
+    assert_same_rows(track.quarantine.read().drop("source"), malformed_times("nwp_train", odd_dir))
     unflagged = track.power_curve.read().where("NOT (is_top OR is_bottom OR is_sparse)")
     assert_same_rows(unflagged.select("id"), track.prepared_hours().where("split = 'train'").select("id"))
     header, first = next(tmp_path.glob("*/primary/features/farm=WF1/split=test/*.csv")).read_text().splitlines()[:2]
@@ -75,17 +81,72 @@ def test_modelling_stores_its_evidence_and_ignores_test_production(spark, odd_di
         "test": n_test,
     }
     assert (output.validation_curve.read("WF1").count(), output.learning_curve.read("WF1").count()) == (17, 10)
-    first = output.predictions.read().drop("production").toArrow()
+    logged = run.workspace.runs.read().select("wf", "run_id")
+    for report in (output.residuals, output.error_lines, output.fold_errors, output.validation_curve):
+        assert_same_rows(report.read().select("wf", "run_id").distinct(), logged)
+    first = output.predictions.read().drop("production", "run_id").toArrow()
 
     hours = pd.read_parquet(f"{odd_dir}/farm_hours.parquet")
     hours.loc[hours.valid_time > "2018-12-14 23:00", "production"] += 3
     hours.iloc[::-1].to_parquet(tmp_path / "farm_hours.parquet")
     run_job(new_run(spark, str(tmp_path), tmp_path / "workspace", **options), "model_mars")
-    assert_same_rows(output.predictions.read().drop("production"), first)
+    assert_same_rows(output.predictions.read().drop("production", "run_id"), first)
     assert run.workspace.evaluation.models.load().setups.count() == len(farms)
     assert run.workspace.runs.read().select("run_id").distinct().count() == 2 * len(farms)
 
 
+def test_a_rerun_leaves_no_model_of_a_farm_that_gets_none(spark, odd_dir, tmp_path):
+    grids = {"KNN": {"n_neighbors": [3]}, "MARS": {"max_terms": [3]}}
+    run, n_farms = new_run(spark, odd_dir, tmp_path, hours_from="archive", grids=grids), len(trainable_farms(odd_dir))
+    too_early, store = run.with_options(split_date=datetime(2000, 1, 1)), run.workspace.evaluation.models
+
+    def stored() -> dict[str, int]:
+        return dict(store.load().setups.groupBy("alg").count().collect())
+
+    tune_and_forecast(run, ["KNN", "MARS"])
+    run_job(too_early.with_options(farm="WF1"), "model_knn")
+    assert stored() == {"KNN": n_farms - 1, "MARS": n_farms}
+    run_job(too_early, "model_knn")
+    assert stored() == {"MARS": n_farms} and store.load().memory.isEmpty()
+
+
+def test_tuned_jobs_do_not_depend_on_the_block_size(spark, odd_dir, tmp_path, configure):
+    grids = {
+        "KNN": {"n_neighbors": [3, 9]},
+        "MARS": {"max_degree": [1], "max_terms": [3, 5]},
+        "RF": {"n_estimators": [5], "max_depth": [2, 3], "min_samples_leaf": [0.01]},
+        "SVM": {"kernel": ["linear"], "C": [0.001, 1.0], "gamma": [0.1], "epsilon": [0.01], "tolerance": [0.05]},
+        "ANN": {"epochs": [1, 2]},
+    }
+
+    def forecasts(name: str) -> dict:
+        run = new_run(spark, odd_dir, tmp_path / name, hours_from="archive", n_folds=2, k_best=4, grids=grids)
+        tune_and_forecast(run, list(grids))
+        return {alg: run.workspace.model_output(alg).predictions.read().drop("run_id") for alg in grids}
+
+    whole = forecasts("whole")
+    configure(BLOCK_ROWS, 100)
+    for alg, in_blocks in forecasts("in_blocks").items():
+        assert_same_rows(in_blocks, whole[alg], tolerance=1e-5 if alg == "ANN" else 1e-9)
+
+
+def test_the_feature_job_stores_its_sets_names_and_ranking(spark, odd_dir, tmp_path):
+    run = new_run(spark, odd_dir, tmp_path)
+    with pytest.raises(ValueError, match="run the feature job"):
+        run_job(run, "model_knn")
+    track = run_job(run.with_options(hours_from="archive"), "build_features").workspace.evaluation
+    assert track.stored_features(run.options) == FEATURES
+    with pytest.raises(ValueError, match="run the feature job"):
+        track.stored_features(Options(farm="absent"))
+    expanded = track.expanded(run.options.feature_set.derived_names).read()
+    assert_same_rows(expanded, run_sql(f"WITH {HOURS} SELECT {', '.join(expanded.columns)} FROM hours", odd_dir))
+
+    train, ranking = trainable_farms(odd_dir)["WF1"], to_pandas(track.feature_ranking.read("WF1")).sort_values("rank")
+    expected = [mutual_information(*train[[name, "production"]].to_numpy(float).T) for name in ranking.feature]
+    assert list(ranking.score) == pytest.approx(expected, abs=0.1) and ranking.score.is_monotonic_decreasing
+    assert sorted(ranking.feature) == sorted(FEATURES) and ranking.feature.iloc[0] == "wspeed"
+
+
 def test_a_restarted_sweep_does_only_what_is_left(spark, small_dir, tmp_path):
     run = new_run(spark, small_dir, tmp_path, hours_from="archive")
     sweeps.sweep_feature_counts(run.with_options(k_best=1), ["KNN"])
@@ -101,6 +162,12 @@ def test_a_restarted_sweep_does_only_what_is_left(spark, small_dir, tmp_path):
     chosen = choose_models(run.with_options(model_choice="best_logged")).collect()
     assert {(row.wf, row.alg, row.k_best) for row in chosen} == set(zip(best.wf, best.alg, best.k_best))
 
+    other_grid = run.with_options(grids={"KNN": {"n_neighbors": [2]}})
+    sweeps.sweep_feature_counts(other_grid, ["KNN", "MARS"])
+    again = to_pandas(sweeps.sweep_results(other_grid, sweeps.FEATURE_COUNT_SWEEP))
+    assert len(again) == len(runs) and again.run_id.isin(runs.run_id).equals(again.alg == "MARS")
+    assert sweeps.sweep_results(run.with_options(transform_target=True), sweeps.FEATURE_COUNT_SWEEP).isEmpty()
+
 
 def test_all_stages_resume_after_a_stop(spark, odd_dir, tmp_path):
     run = new_run(spark, odd_dir, tmp_path)
@@ -124,6 +191,10 @@ def test_all_stages_resume_after_a_stop(spark, odd_dir, tmp_path):
         for wf, n_rows in rows.wf.value_counts().items()
     }
     assert finished_stages(run.with_options(k_best=3)) == {}
+    assert_same_rows(run.workspace.unexplored.read(), malformed_times("nwp_train", odd_dir))
+    for table in ("nwp_train", "nwp_test"):
+        quarantined = run.workspace.submission.quarantine.read().where(f"source = '{table}'")
+        assert_same_rows(quarantined.drop("source"), malformed_times(table, odd_dir))
 
     def submitted() -> pd.DataFrame:
         return pd.concat(map(pd.read_csv, tmp_path.glob("submission/csv/*/*.csv"))).sort_values("ID", ignore_index=True)

@@ -13,7 +13,8 @@ from windrow.operators.blocks import Columns, map_blocks, vector
 from windrow.operators.frames import derive, fan_out, summarise
 from windrow.operators.gaps import METHODS, estimate, with_known_neighbours
 from windrow.operators.lookup import attach
-from windrow.operators.ordering import count_mean_median, running_totals
+from windrow.operators.ordering import count_mean_median, exact_quantiles, number_rows, running_totals
+from windrow.runtime import materialise
 
 SPLINE_METHODS = ("polynomial", "spline")
 
@@ -22,14 +23,16 @@ PIECE_LENGTH = 96
 PIECE_OVERLAP = 32
 
 
-def restore_from_neighbours(numbered: DataFrame, keys: Sequence[str], column: str, hidden: str) -> DataFrame:
+def restore_from_neighbours(
+    numbered: DataFrame, keys: Sequence[str], column: str, hidden: str, methods: Sequence[str] = METHODS
+) -> DataFrame:
     """`actual` and `estimate` per `method` for the rows where `hidden` holds and both sides have a visible row."""
     masked = derive(numbered, visible=f"IF({hidden}, NULL, {column})")
     enclosed = with_known_neighbours(masked, keys, ["visible"]).where(
         "visible IS NULL AND visible_before IS NOT NULL AND visible_after IS NOT NULL"
     )
-    methods = [{"method": f"'{method}'", "estimate": estimate("visible", method)} for method in METHODS]
-    return fan_out(enclosed, [*keys, f"{column} AS actual"], methods)
+    estimates = [{"method": f"'{method}'", "estimate": estimate("visible", method)} for method in methods]
+    return fan_out(enclosed, [*keys, f"{column} AS actual"], estimates)
 
 
 def restore_by_splines(
@@ -73,6 +76,26 @@ def restoration_errors(restored: DataFrame, keys: Sequence[str]) -> DataFrame:
     return count_mean_median(errors, [*keys, "method"], "error", count="n_hidden")
 
 
+def compare_methods(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], hidden: str, methods: Sequence[str] = METHODS
+) -> DataFrame:
+    """Per group, `column_name` and `method`, how well the known values are restored for whose `row_no` `hidden` holds.
+
+    Gives `n_hidden`, the `n_zero` of them that are 0 and so have no percentage error, `mae`, and the mean and exact
+    median of the percentage errors, which take the value's sign. All columns share one sort.
+    """
+    if unknown := set(methods) - set(METHODS):
+        raise ValueError(f"unknown methods {sorted(unknown)}; choose from {', '.join(METHODS)}")
+    series, names = [*keys, "column_name"], [*keys, "column_name", "method"]
+    variants = ({"column_name": f"'{name}'", "value": f"double(`{name}`)"} for name in columns)
+    values = materialise(fan_out(rows, [*keys, "id", "valid_time"], variants).where("value IS NOT NULL"))
+    restored = restore_from_neighbours(number_rows(values, series), series, "value", hidden, methods)
+    errors = materialise(derive(restored, error=percentage_error("actual", "estimate")))
+    counts = {"n_hidden": "count(*)", "n_zero": "count_if(actual = 0)"}
+    means = summarise(errors, names, **counts, mae="avg(abs(estimate - actual))", mean_error="avg(error)")
+    return means.join(exact_quantiles(errors, names, "error", {"median_error": 0.5}), names, "left")
+
+
 def _spline_values(
     times: np.ndarray, values: np.ndarray, wanted: np.ndarray, degree: int, smoothing: float
 ) -> tuple[np.ndarray, np.ndarray]:

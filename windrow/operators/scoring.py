@@ -30,7 +30,7 @@ def score(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def error_lines(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group: mean and spread of the residuals, and the least-squares line of prediction on production."""
+    """Per group: mean and spread of the residuals, r2, and the least-squares line of prediction on production."""
     slope = f"IF({varies('production')}, try_divide(covar_pop(prediction, production), var_pop(production)), NULL)"
     return summarise(
         pairs,
@@ -38,6 +38,7 @@ def error_lines(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
         n_rows="count(*)",
         mean_residual="avg(prediction - production)",
         std_residual="stddev_pop(prediction - production)",
+        r2=error_metrics()["r2"],
         slope=slope,
         intercept=f"avg(prediction) - {slope} * avg(production)",
     )

@@ -1,61 +1,42 @@
-"""Tuning one algorithm per farm, and forecasting the held-out period with the winners."""
+"""Tuning algorithms per farm, and forecasting the held-out period with the winners."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from windrow.functions.times import time_literal
 from windrow.functions.values import all_known
-from windrow.models.diagnostics import learning_curve, training_history, validation_curve
+from windrow.models.diagnostics import fold_errors, learning_curve, training_history, validation_curve
 from windrow.models.fleet import FleetModels
 from windrow.models.recipes import encode
 from windrow.models.tuning import ModelSearch, best_candidates
 from windrow.operators.frames import derive
-from windrow.operators.lookup import attach
-from windrow.operators.ordering import number_rows
-from windrow.operators.scoring import clamp_predictions, score
+from windrow.operators.lookup import Lookup
+from windrow.operators.scoring import clamp_predictions, error_lines, score
 from windrow.operators.splits import hold_back_tail, with_split
 from windrow.plans.features import archive_hours
-from windrow.plans.run_log import log_runs
+from windrow.plans.run_log import log_runs, with_run_ids
 from windrow.plans.workspace import Run
 from windrow.runtime import concurrently, materialise
+from windrow.sources.stores import FarmTable
 
 
-def tune_and_forecast(run: Run, alg: str) -> None:
-    """Search one algorithm's grid per farm, refit each winner on all train rows, and forecast the test rows.
+def tune_and_forecast(run: Run, algs: Sequence[str]) -> None:
+    """Search each algorithm's grid per farm, refit each winner on all train rows, and forecast the test rows.
 
-    Stores the scores of every candidate and fold, the models, the forecasts and the residuals of both splits, and
-    appends one record per farm to the run log. Negative forecasts are raised to 0, except for the network's.
+    Stores the scores of every candidate and fold, the models, the forecasts, and the residuals and error lines of both
+    splits. Each winner gets a record in the run log, whose `run_id` its reports carry. Negative forecasts are raised
+    to 0, except for the network's; residuals are those of the model's own output.
     """
-    started_at, options, workspace = datetime.now(UTC), run.options, run.workspace
+    started_at, options = datetime.now(UTC), run.options
     rows, features = model_input(run)
-    train = rows.where("split = 'train'")
-    search = ModelSearch(train, ["wf"], features, options.n_folds, options.transform_target)
-    trials = search.with_feature_counts(options.feature_counts)
-    fold_scores = materialise(search.score_candidates(alg, options.grid(alg), trials))
-    models = search.refit(best_candidates(fold_scores, ["wf"], options.refit_metric))
-
-    fitted = models.predict(rows, features, keep=["split", "valid_time", "production"])
-    fitted = materialise(fitted if alg == "ANN" else clamp_predictions(fitted))
-    forecasts = fitted.where("split = 'test'")
-    results = models.summary().join(score(forecasts, ["wf"]).withColumnRenamed("n_rows", "n_test"), "wf", "left")
-    if options.split_date or options.hours_from == "archive":
-        results = derive(results, split_date=time_literal(options.last_train_hour))
-
-    output, farm = workspace.model_output(alg), options.farm
-    concurrently(
-        run.spark,
-        lambda: workspace.evaluation.models.save(models),
-        lambda: output.fold_scores.replace(fold_scores, farm),
-        lambda: output.predictions.replace(attach(forecasts, models.summary().select("wf", "features"), ["wf"]), farm),
-        lambda: output.residuals.replace(derive(fitted, residual="prediction - production"), farm),
-    )
-    if options.diagnostics:
-        _store_diagnostics(run, alg, models, train, features)
-    log_runs(run, results, "evaluation", features, started_at)
+    search = ModelSearch(rows.where("split = 'train'"), ["wf"], features, options.n_folds, options.transform_target)
+    results = concurrently(run.spark, *(partial(_evaluate, run, alg, search, rows) for alg in algs))
+    log_runs(run, reduce(DataFrame.unionByName, results), features, started_at)
 
 
 def model_input(run: Run) -> tuple[DataFrame, list[str]]:
@@ -64,21 +45,55 @@ def model_input(run: Run) -> tuple[DataFrame, list[str]]:
     if options.hours_from == "archive":
         rows, features = options.feature_set.expand(archive_hours(run)), options.feature_set.names
     else:
-        features = track.stored_features(options.farm)
+        features = track.stored_features(options)
         rows = track.model_input(features).read(options.farm)
         rows = with_split(rows, options.split_date) if options.split_date else rows
     return rows.where(all_known([*features, "production"])), features
 
 
-def _store_diagnostics(run: Run, alg: str, models: FleetModels, train: DataFrame, features: list[str]) -> None:
-    """Curves around each farm's winner: its features and its other hyper-parameters stay as they are."""
-    output, keys = run.workspace.model_output(alg), ["wf", "params"]
-    encoded = encode(train, models.setups, ["wf"], features)
-    numbered = number_rows(encoded.select(*keys, "id", "valid_time", "x", "y", "target", "production"), ["wf"])
+def _evaluate(run: Run, alg: str, search: ModelSearch, rows: DataFrame) -> DataFrame:
+    """Tune one algorithm and store its output. Gives what the run log needs."""
+    options, output, farm = run.options, run.workspace.model_output(alg), run.options.farm
+    trials = search.with_feature_counts(options.feature_counts)
+    fold_scores = materialise(search.score_candidates(alg, options.grid(alg), trials))
+    models = search.refit(best_candidates(fold_scores, ["wf"], options.refit_metric))
+    fitted = models.predict(rows, search.features, keep=["split", "valid_time", "production"])
+    fitted = materialise(fitted.select("wf", "id", "split", "valid_time", "production", "prediction"))
+    forecasts = (fitted if alg == "ANN" else clamp_predictions(fitted)).where("split = 'test'")
+
+    summary = models.summary()
+    if options.split_date or options.hours_from == "archive":
+        summary = derive(summary, split_date=time_literal(options.last_train_hour))
+    winners = Lookup(with_run_ids(run, summary, "evaluation"), ["wf"])
+    residuals = derive(fitted, fitted="prediction", residual="prediction - production")
+    concurrently(
+        run.spark,
+        lambda: run.workspace.evaluation.models.save(models, farm, [alg]),
+        lambda: output.fold_scores.replace(fold_scores, farm),
+        lambda: output.predictions.replace(winners.attach(forecasts), farm),
+        lambda: output.residuals.replace(winners.attach(residuals), farm),
+        lambda: output.error_lines.replace(winners.attach(error_lines(fitted, ["wf", "split"])), farm),
+    )
+    if options.diagnostics:
+        _store_diagnostics(run, alg, search, models, winners)
+    return winners.table.join(score(forecasts, ["wf"]).withColumnRenamed("n_rows", "n_test"), "wf", "left")
+
+
+def _store_diagnostics(run: Run, alg: str, search: ModelSearch, models: FleetModels, winners: Lookup) -> None:
+    """Curves around each farm's winner: its transform, its features and its other hyper-parameters stay as they are."""
+    output, n_folds = run.workspace.model_output(alg), run.options.n_folds
+    encoded = encode(search.history, models.setups, ["wf"], search.features)
+    numbered = materialise(encoded.select("wf", "params", "id", "row_no", "n_rows", "x", "y", "target", "production"))
     curves = {
-        output.validation_curve: validation_curve(numbered, keys, alg, run.options.n_folds),
-        output.learning_curve: learning_curve(numbered, keys, alg),
+        output.fold_errors: partial(fold_errors, numbered, alg=alg, n_folds=n_folds),
+        output.validation_curve: partial(validation_curve, numbered, alg=alg, n_folds=n_folds),
+        output.learning_curve: partial(learning_curve, numbered, alg=alg),
     }
     if alg == "ANN":
-        curves[output.training_history] = training_history(hold_back_tail(numbered), keys)
-    concurrently(run.spark, *(partial(table.replace, curve, run.options.farm) for table, curve in curves.items()))
+        curves[output.training_history] = partial(training_history, hold_back_tail(numbered))
+
+    def store(table: FarmTable, curve: Callable[[list[str]], DataFrame]) -> None:
+        points = curve(["wf", "params"]).join(winners.table.select("wf", "features", "run_id"), "wf")
+        table.replace(points, run.options.farm)
+
+    concurrently(run.spark, *(partial(store, table, curve) for table, curve in curves.items()))

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, fields
 from datetime import datetime
 
-from windrow.models.algorithms import ALGORITHMS, NETWORK_WIDTHS, Grid
+from windrow.models.algorithms import ALGORITHMS, NETWORK_WIDTHS, Grid, spell
 from windrow.operators.experiments import METRICS
 from windrow.operators.features import FeatureSet
 from windrow.operators.splits import DEFAULT_SPLIT_DATE, N_FOLDS
@@ -37,7 +37,7 @@ class Options:
         transform_target: fit on transformed production.
         n_folds: the number of expanding cross-validation folds.
         refit_metric: the metric that picks the winning candidate.
-        diagnostics: also store the winners' validation and learning curves.
+        diagnostics: also store the winners' fold errors and their validation and learning curves.
         model_choice: for a submission, take each farm's 'configured' algorithm, its 'tuned' model of `alg`,
             or the setup of its 'best_logged' run in this workspace.
         alg: the algorithm for the choice 'tuned'.
@@ -112,6 +112,12 @@ class Options:
         widths = {"n_neurons": NETWORK_WIDTHS} if alg == "ANN" and self.transform_target else {}
         return {**ALGORITHMS[alg].grid, **widths, **self.grids.get(alg, {})}
 
+    def describe(self, alg: str) -> str:
+        """The options, besides split date and features, that two runs of `alg` must share to have the same result."""
+        names = ("hours_from", "outlier_removal", "transform_target", "n_folds", "refit_metric")
+        grid = {name: ",".join(map(str, values)) for name, values in self.grid(alg).items()}
+        return spell({name: getattr(self, name) for name in names} | grid)
+
 
 def _parse_value(name: str, text: str, default: object) -> object:
     try:

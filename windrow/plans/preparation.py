@@ -46,7 +46,7 @@ def clean_hours(
     """
     blended = materialise(blend_models(fill_model_gaps(newest, [*keys, "split"])))
     train = blended.where("split = 'train'")
-    flagged = PowerCurves(train, settings, keys).flag(train)
+    flagged = materialise(PowerCurves(train, settings, keys).flag(train))
     kept = remove_by_row(flagged) if outlier_removal == "by_row" else remove_by_speed(flagged, keys)
     return Prepared(kept.select(*blended.columns).unionByName(blended.where("split = 'test'")), flagged)
 
@@ -61,7 +61,11 @@ def prepare_for_evaluation(run: Run) -> None:
 
 def prepare_for_submission(run: Run) -> None:
     """Clean and export all history as the train set, and the future hours as the test set."""
-    history, future = run.table("nwp_train"), run.table("nwp_test")
+    prepare_history_and_future(run, run.table("nwp_train"), run.table("nwp_test"))
+
+
+def prepare_history_and_future(run: Run, history: DataFrame, future: DataFrame) -> None:
+    """Export the submission's sets from these two raw weather tables. Only `history` is given its production."""
     train = usable_runs(derive(with_valid_time(history), split="'train'"))
     test = usable_runs(derive(with_valid_time(future), split="'test'"))
     newest = train.join(read_targets(run.spark, run.data_dir), "id").unionByName(test, allowMissingColumns=True)

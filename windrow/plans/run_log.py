@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from windrow.functions.times import time_literal
+from windrow.models.algorithms import ALGORITHMS
 from windrow.operators.experiments import METRICS
 from windrow.operators.features import BASIC, CYCLIC
 from windrow.operators.frames import derive
@@ -23,16 +25,24 @@ def feature_set_name(features: Sequence[str]) -> str:
     return _FEATURE_SET_NAMES.get(tuple(features), ",".join(features))
 
 
-def log_runs(run: Run, results: DataFrame, job: str, features: Sequence[str], started_at: datetime) -> None:
-    """Append one record per row of `results`, which is a model summary joined with whatever scores there are.
+def with_run_ids(run: Run, results: DataFrame, job: str) -> DataFrame:
+    """Add `job` and `run_id`. Within a chain of stages ids are repeatable, so a redone stage isn't logged twice."""
+    identity = ", ".join(name for name in ("wf", "alg", "k_best", "split_date") if name in results.columns)
+    run_id = f"shiftrightunsigned(xxhash64('{run.chain or uuid.uuid4()}', '{job}', {identity}), 1)"
+    return derive(results, job=f"'{job}'", run_id=run_id)
 
-    Within a chain of stages the run ids are repeatable, so a stage that is done over isn't logged twice.
-    """
+
+def with_options(run: Run, rows: DataFrame, column: str = "options") -> DataFrame:
+    """Add the text of those options of the run that bear on each row's `alg`."""
+    texts = F.create_map(*(F.lit(text) for alg in ALGORITHMS for text in (alg, run.options.describe(alg))))
+    return rows.withColumn(column, texts[F.col("alg")])
+
+
+def log_runs(run: Run, results: DataFrame, features: Sequence[str], started_at: datetime) -> None:
+    """Append one record per row of `results`: a model summary `with_run_ids`, joined with whatever scores there are."""
     absent = {name: f"CAST(NULL AS {kind})" for name, kind in _OPTIONAL.items() if name not in results.columns}
-    complete = derive(results, **absent, job=f"'{job}'")
     records = derive(
-        complete,
-        run_id=f"shiftrightunsigned(xxhash64('{run.chain or uuid.uuid4()}', job, wf, alg, k_best, split_date), 1)",
+        derive(with_options(run, results), **absent),
         feature_set=f"'{feature_set_name(features)}'",
         started_at=time_literal(started_at.replace(tzinfo=None)),
         run_status="'FINISHED'",

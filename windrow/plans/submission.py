@@ -15,7 +15,7 @@ from windrow.models.tuning import ModelSearch
 from windrow.operators.frames import derive, first_rows, summarise
 from windrow.operators.lookup import attach
 from windrow.operators.scoring import clamp_predictions
-from windrow.plans.run_log import log_runs
+from windrow.plans.run_log import log_runs, with_run_ids
 from windrow.plans.workspace import Run
 from windrow.runtime import concurrently, materialise, ship_package
 from windrow.sources.stores import only_farm
@@ -28,7 +28,7 @@ _LOGGED_PARAMS = """concat_ws(';', transform(
 def forecast_future(run: Run) -> None:
     """Write the submission, with the refitted models, their cross-validated r2 and the ids left without a forecast."""
     started_at, options, workspace = datetime.now(UTC), run.options, run.workspace
-    features = workspace.submission.stored_features(options.farm)
+    features = workspace.submission.stored_features(options)
     rows = workspace.submission.model_input(features).read(options.farm)
     train = rows.where(f"split = 'train' AND {all_known([*features, 'production'])}")
     future = rows.where("split = 'test'")
@@ -48,11 +48,12 @@ def forecast_future(run: Run) -> None:
         modelled = choices.select("wf", "alg", "run_id").join(models.summary(), "wf", "left_semi")
         forecasts = attach(future.select("id", "wf"), modelled, ["wf"], "left")
         forecasts = materialise(forecasts.join(predicted.selectExpr("id", "prediction AS production"), "id", "left"))
-        concurrently(run.spark, lambda: workspace.submission.models.save(models), lambda: _store(run, forecasts))
+        store = workspace.submission.models
+        concurrently(run.spark, lambda: store.save(models, options.farm), lambda: _store(run, forecasts))
         return models.summary()
 
     accuracy, summary = concurrently(run.spark, cross_validate, refit_and_forecast)
-    log_runs(run, summary.join(accuracy, "wf"), "submission", features, started_at)
+    log_runs(run, with_run_ids(run, summary.join(accuracy, "wf"), "submission"), features, started_at)
 
 
 def choose_models(run: Run) -> DataFrame:

@@ -1,7 +1,7 @@
 """Comparing the algorithms across horizons and feature counts.
 
 Farms, horizons and feature counts are grouping keys of one plan, not runs of a loop. Each algorithm's results are
-logged as soon as it finishes, and a sweep that is started again does only what the log lacks.
+logged as soon as it finishes, and a sweep that is started again with the same options does only what the log lacks.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from windrow.operators.splits import HORIZONS, with_horizons
 from windrow.operators.weather import with_valid_time
 from windrow.plans.modelling import model_input
 from windrow.plans.preparation import clean_hours, usable_runs
-from windrow.plans.run_log import feature_set_name, log_runs
+from windrow.plans.run_log import feature_set_name, log_runs, with_options, with_run_ids
 from windrow.plans.workspace import Run
 from windrow.runtime import concurrently, materialise
 from windrow.sources.tables import read_targets
@@ -52,20 +52,21 @@ def sweep_feature_counts(run: Run, algs: Sequence[str] = CLASSICAL) -> None:
 
 
 def sweep_results(run: Run, job: str) -> DataFrame:
-    """The logged runs of a sweep, with their `horizon` and their scores as columns."""
+    """The logged runs of a sweep with this run's options, with their `horizon` and their scores as columns."""
     horizons = " ".join(f"WHEN {time_literal(date)} THEN '{name}'" for name, date in HORIZONS.items())
-    logged = run.workspace.runs.read().where(f"job = '{job}'").select("*", "scores.*")
+    logged = with_options(run, run.workspace.runs.read(), "wanted").where(f"job = '{job}' AND options = wanted")
+    logged = logged.drop("wanted").select("*", "scores.*")
     return derive(logged, horizon=f"CASE split_date {horizons} END", features="selected_features")
 
 
 def _sweep(
     run: Run, job: str, rows: DataFrame, features: Sequence[str], algs: Sequence[str], counts: Sequence[int]
 ) -> None:
-    started_at, options, log = datetime.now(UTC), run.options, run.workspace.runs
+    started_at, options = datetime.now(UTC), run.options
     baselines = score_mean_forecast(rows, _SET, clamp=False).where(f"n_train > {options.n_folds}")
     trials = [{"alg": f"'{alg}'", "k_best": str(count)} for alg in algs for count in counts]
     wanted = fan_out(baselines, [*_SET, "n_test", "mae AS baseline_mae"], trials)
-    finished = log.read().where(f"job = '{job}' AND feature_set = '{feature_set_name(features)}'")
+    finished = sweep_results(run, job).where(f"feature_set = '{feature_set_name(features)}'")
     remaining = materialise(wanted.join(finished, [*_SET, "alg", "k_best"], "left_anti"))
     open_algs = remaining.selectExpr("collect_set(alg)").first()[0]
     if not open_algs:
@@ -81,6 +82,6 @@ def _sweep(
         scored = score(forecasts, [*_SET, *MODEL_NAME]).join(models.summary(), [*_SET, *MODEL_NAME])
         results = materialise(scored.join(own, [*_SET, "alg", "k_best"]))
         with one_writer:
-            log_runs(run, results, job, features, started_at)
+            log_runs(run, with_run_ids(run, results, job), features, started_at)
 
     concurrently(run.spark, *(partial(run_algorithm, alg) for alg in open_algs))

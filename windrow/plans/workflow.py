@@ -11,7 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow.operators.frames import derive, summarise
-from windrow.plans import features, modelling, preparation, submission, sweeps
+from windrow.plans import backtest, features, modelling, preparation, submission, sweeps
 from windrow.plans.options import Options
 from windrow.plans.workspace import Run, Workspace
 from windrow.runtime import scratch_scope
@@ -22,14 +22,15 @@ JOBS: dict[str, Callable[[Run], None]] = {
     "prepare_primary_data": preparation.prepare_for_evaluation,
     "build_features": features.build_for_evaluation,
     "eda_long_export": preparation.export_forecast_runs,
-    "model_knn": partial(modelling.tune_and_forecast, alg="KNN"),
-    "model_mars": partial(modelling.tune_and_forecast, alg="MARS"),
-    "model_forest": partial(modelling.tune_and_forecast, alg="RF"),
-    "model_svr": partial(modelling.tune_and_forecast, alg="SVM"),
-    "model_network": partial(modelling.tune_and_forecast, alg="ANN"),
+    "model_knn": partial(modelling.tune_and_forecast, algs=["KNN"]),
+    "model_mars": partial(modelling.tune_and_forecast, algs=["MARS"]),
+    "model_forest": partial(modelling.tune_and_forecast, algs=["RF"]),
+    "model_svr": partial(modelling.tune_and_forecast, algs=["SVM"]),
+    "model_network": partial(modelling.tune_and_forecast, algs=["ANN"]),
     "prepare_submission_data": preparation.prepare_for_submission,
     "build_submission_features": features.build_for_submission,
     "predict_submission": submission.forecast_future,
+    "backtest_submission": backtest.backtest,
     sweeps.HORIZON_SWEEP: sweeps.sweep_horizons,
     sweeps.FEATURE_COUNT_SWEEP: sweeps.sweep_feature_counts,
 }

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow.models.fleet import ModelStore
-from windrow.operators.features import BASIC, feature_fields
+from windrow.operators.features import feature_fields
 from windrow.plans.options import Options
 from windrow.runtime import shared_path
 from windrow.sources.stores import AppendLog, FarmTable, only_farm
@@ -52,12 +52,17 @@ class Track:
         """The prepared hours with just the columns that models get."""
         return self._table("model_input/sets", f"{_HOUR}, {feature_fields(features)}, production double", "split")
 
-    def stored_features(self, farm: str | None = None) -> list[str]:
+    def stored_features(self, options: Options) -> list[str]:
         """The ordered feature names of the model-ready sets, which must be the same for the farms asked for."""
-        found = self.feature_names.read(farm).select("features").distinct().take(2)
+        if not self.feature_names.exists():
+            raise ValueError(f"{self.root} holds no features; run the feature job first")
+        found = self.feature_names.read(options.farm).select("features").distinct().take(2)
         if len(found) > 1:
             raise ValueError("the farms have different feature sets; build them with one setting, or name a farm")
-        return found[0].features if found else BASIC.names
+        if not found and options.farm is not None:
+            raise ValueError(f"{self.root} holds no features of the farm {options.farm!r}; run the feature job for it")
+        # The feature job ran but found no farm at all, so there are no rows for the names to fit.
+        return found[0].features if found else options.feature_set.names
 
     def _table(self, name: str, schema: str, *subfolders: str, format: str = "parquet") -> FarmTable:
         return FarmTable(self.spark, f"{self.root}/{name}", schema, subfolders, format)
@@ -67,16 +72,19 @@ class ModelOutput:
     """What the modelling job of one algorithm leaves besides its models."""
 
     def __init__(self, spark: SparkSession, root: str):
-        forecast = "id bigint, wf string, valid_time timestamp_ntz, production double, prediction double"
+        hour = "id bigint, wf string, run_id bigint, valid_time timestamp_ntz, production double"
+        winner = "features array<string>, params string"
+        line = "wf string, run_id bigint, split string, n_rows bigint, r2 double, slope double, intercept double"
         candidate = "wf string, k_best int, candidate int, candidate_params string, fold int"
-        history = "wf string, epoch int, loss double, mae double, val_loss double, val_mae double"
-        by_setting = f"wf string, param string, setting double, {_CURVE}"
-        by_size = f"wf string, step int, n_train bigint, {_CURVE}"
-        self.predictions = FarmTable(spark, f"{root}/predictions", f"{forecast}, features array<string>, params string")
-        self.residuals = FarmTable(spark, f"{root}/residuals", f"{forecast}, split string, residual double")
+        history = "wf string, run_id bigint, epoch int, loss double, mae double, val_loss double, val_mae double"
+        point = f"wf string, run_id bigint, {winner}, step int, {_CURVE}"
+        self.predictions = FarmTable(spark, f"{root}/predictions", f"{hour}, prediction double, k_best int, {winner}")
+        self.residuals = FarmTable(spark, f"{root}/residuals", f"{hour}, split string, fitted double, residual double")
+        self.error_lines = FarmTable(spark, f"{root}/error_lines", line)
         self.fold_scores = FarmTable(spark, f"{root}/fold_scores", f"{candidate}, {_SCORES}")
-        self.validation_curve = FarmTable(spark, f"{root}/validation_curve", by_setting)
-        self.learning_curve = FarmTable(spark, f"{root}/learning_curve", by_size)
+        self.fold_errors = FarmTable(spark, f"{root}/fold_errors", point)
+        self.validation_curve = FarmTable(spark, f"{root}/validation_curve", f"{point}, param string, setting double")
+        self.learning_curve = FarmTable(spark, f"{root}/learning_curve", f"{point}, n_train bigint")
         self.training_history = FarmTable(spark, f"{root}/training_history", history)
 
 
@@ -97,10 +105,14 @@ class Workspace:
         self.submission_csv = FarmTable(spark, f"{root}/submission/csv", "ID bigint, Production double", format="csv")
         self.unforecast = FarmTable(spark, f"{root}/submission/unforecast", "id bigint, wf string, reason string")
 
-        context = "job string, n_train bigint, n_test bigint, baseline_mae double"
+        context = "job string, options string, n_train bigint, n_test bigint, baseline_mae double"
         self.runs = AppendLog(spark, f"{root}/runs", f"{SCHEMAS['model_runs']}, {context}")
         self.stages = AppendLog(spark, f"{root}/stages", "attempt int, stage string, options string")
 
+    def for_backtest(self) -> Workspace:
+        """A workspace of its own for a trial submission."""
+        return Workspace(self.spark, f"{self.root}/backtest")
+
     def model_output(self, alg: str) -> ModelOutput:
         """The evaluation results of one algorithm."""
         return ModelOutput(self.spark, f"{self.root}/evaluation/model_output/{alg}")

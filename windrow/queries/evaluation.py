@@ -20,7 +20,7 @@ def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_error_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bias of every saved batch: its residuals' mean and spread, and its line against actual production."""
-    return scoring.error_lines(_metered_forecasts(spark, data_dir), _BATCH)
+    return scoring.error_lines(_metered_forecasts(spark, data_dir), _BATCH).drop("r2")
 
 
 def residual_density(spark: SparkSession, data_dir: str) -> DataFrame:

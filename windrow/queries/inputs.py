@@ -8,6 +8,7 @@ from windrow.functions.values import all_known
 from windrow.operators.features import BASIC
 from windrow.operators.frames import summarise
 from windrow.operators.lookup import attach
+from windrow.operators.ordering import number_rows
 from windrow.operators.splits import N_FOLDS, is_history, with_split
 from windrow.sources.forecast_columns import VARIABLES
 from windrow.sources.tables import read_table
@@ -26,6 +27,12 @@ def training_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_hours(spark, data_dir).where(is_history())
 
 
+def numbered_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features and production of the training hours, numbered in time, for the farms that get a model."""
+    history = training_hours(spark, data_dir).select("wf", "id", "valid_time", *BASIC.names, "production")
+    return number_rows(history, ["wf"]).where(f"n_rows >= {MIN_TRAIN_ROWS}")
+
+
 def of_trainable_farms(train: DataFrame) -> DataFrame:
     """The rows of the farms that have enough of them to get a model."""
     farms = summarise(train, ["wf"], n="count(*)").where(f"n >= {MIN_TRAIN_ROWS}")

@@ -18,13 +18,13 @@ from windrow.models.tuning import ModelSearch
 from windrow.operators.experiments import METRICS
 from windrow.operators.features import BASIC
 from windrow.operators.frames import derive, over
-from windrow.operators.ordering import number_rows
 from windrow.operators.scoring import clamp_predictions
 from windrow.operators.splits import hold_back_tail
+from windrow.plans.backtest import backtest_scores
 from windrow.plans.sweeps import FEATURE_COUNT_SWEEP, HORIZON_SWEEP, sweep_results
 from windrow.plans.workflow import STAGES, run_job, run_stages, stage_report
 from windrow.plans.workspace import Run
-from windrow.queries.inputs import MIN_TRAIN_ROWS, complete_hours, of_trainable_farms, training_hours
+from windrow.queries.inputs import MIN_TRAIN_ROWS, complete_hours, numbered_history, of_trainable_farms, training_hours
 from windrow.runtime import concurrently, materialise, shared_path
 from windrow.sources.stores import replace_table
 from windrow.sources.tables import read_table
@@ -67,6 +67,11 @@ def predict_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.workspace.forecasts.read()
 
 
+def backtest_submission(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The cape of a trial submission for the hours after `split_date`, per farm and for the whole fleet."""
+    return backtest_scores(run_job(Run.in_new_workspace(spark, data_dir, **options), "backtest_submission"))
+
+
 def full_run_with_restart(spark: SparkSession, data_dir: str, stop_after: str = STAGES[2]) -> DataFrame:
     """Run all stages with one stop in between, and report which attempt stored how many rows per farm."""
     run = Run.in_new_workspace(spark, data_dir)
@@ -132,7 +137,7 @@ def model_learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def network_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network's errors after every epoch, on the rows it is fitted on and on the newest tenth held back."""
-    rows = hold_back_tail(_numbered_history(spark, data_dir))
+    rows = hold_back_tail(numbered_history(spark, data_dir))
     recipes = derive(fit_recipes(rows.where("is_train"), ["wf"], BASIC.names), alg="'ANN'", k_best="2", params="''")
     examples = encode(rows, make_setups(recipes, ["wf"]), ["wf"], BASIC.names).drop("target")
     return diagnostics.training_history(examples, ["wf"])
@@ -140,7 +145,7 @@ def network_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recursive_feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each farm's features dropped one by one, least important first, with the cross-validated cape of each stage."""
-    return diagnostics.eliminate_features(_numbered_history(spark, data_dir), ["wf"], BASIC.names)
+    return diagnostics.eliminate_features(numbered_history(spark, data_dir), ["wf"], BASIC.names)
 
 
 def spline_power_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +178,8 @@ def one_vs_rest_classifier(spark: SparkSession, data_dir: str, model_dir: str |
 
 def _tuned_forecasts(spark: SparkSession, data_dir: str, job: str, alg: str, options: dict) -> DataFrame:
     run = run_job(Run.in_new_workspace(spark, data_dir, hours_from="archive", **options), job)
-    return run.workspace.model_output(alg).predictions.read().drop("valid_time")
+    forecasts = run.workspace.model_output(alg).predictions.read()
+    return forecasts.select("id", "wf", "production", "prediction", "features", "params")
 
 
 def _feature_count_sweep(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -182,11 +188,6 @@ def _feature_count_sweep(spark: SparkSession, data_dir: str, **options) -> DataF
     return results.select("wf", "alg", "k_best", "features", "n_test", *METRICS, "baseline_mae")
 
 
-def _numbered_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    history = training_hours(spark, data_dir).select("wf", "id", "valid_time", *BASIC.names, "production")
-    return number_rows(history, ["wf"]).where(f"n_rows >= {MIN_TRAIN_ROWS}")
-
-
 def _recipes(train: DataFrame, k_best: int = 2) -> DataFrame:
     """The recipes of the farms that get a model, for default hyper-parameters."""
     recipes = fit_recipes(train, ["wf"], BASIC.names).where(f"n_train >= {MIN_TRAIN_ROWS}")
@@ -207,7 +208,7 @@ def _forecast(spark: SparkSession, data_dir: str, models: FleetModels) -> DataFr
 
 def _curves(spark: SparkSession, data_dir: str, curve) -> DataFrame:
     """One kind of curve for three algorithms, on each farm's two most informative features."""
-    numbered = _numbered_history(spark, data_dir)
+    numbered = numbered_history(spark, data_dir)
     setups = make_setups(derive(_recipes(numbered), alg="string(NULL)"), ["wf"])
     examples = encode(numbered, setups, ["wf"], BASIC.names).drop("target")
 

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow.operators import missing
 from windrow.operators.frames import summarise
-from windrow.operators.imputation import restoration_errors, restore_by_splines, restore_from_neighbours
+from windrow.operators.gaps import METHODS
+from windrow.operators.imputation import (
+    compare_methods,
+    restoration_errors,
+    restore_by_splines,
+    restore_from_neighbours,
+)
 from windrow.operators.ordering import number_rows
 from windrow.operators.splits import sample_rows
+from windrow.operators.weather import newest_runs, with_valid_time
 from windrow.queries.inputs import MEASURES
 from windrow.sources.forecast_columns import WEATHER_COLUMNS
 from windrow.sources.tables import read_table
@@ -86,6 +95,15 @@ def interpolation_method_errors(spark: SparkSession, data_dir: str) -> DataFrame
     return restoration_errors(restore_from_neighbours(numbered, ["wf"], "t", REGULAR_HOLES), ["wf"])
 
 
+def interpolation_errors_by_column(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None, methods: Sequence[str] = METHODS
+) -> DataFrame:
+    """How well the simple methods restore each weather model's newest wind, temperature and cloud cover, per farm."""
+    newest = newest_runs(with_valid_time(read_table(spark, data_dir, "nwp_train")))
+    columns = columns or [name for name in newest.columns if name.startswith("nwp")]
+    return compare_methods(newest, ["wf"], columns, REGULAR_HOLES, methods)
+
+
 def spline_interpolation_errors(spark: SparkSession, data_dir: str, order: int = 3) -> DataFrame:
     """How well an interpolating and a smoothing spline of `order` restore the same hidden temperatures."""
     numbered = number_rows(_temperatures(spark, data_dir), ["wf"])

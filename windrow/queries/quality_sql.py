@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from windrow.queries.inputs_sql import CELLS, HOURS, RUNS, clean, half_even_pct, raw
+from windrow.queries.weather_sql import rightmost
 from windrow.sources.forecast_columns import VARIABLES, WEATHER_COLUMNS
 
 MISSING_SHARE_BY_COLUMN = f"""
@@ -61,19 +62,37 @@ SELECT wf, row_number() OVER (ORDER BY min(id)) AS farm_no, count(*) AS n_rows,
 FROM hours GROUP BY wf
 """
 
+
+def _restored(known: str) -> str:
+    """A subquery: each method's estimate of the hidden values among `known`, one series per farm and column."""
+    return f"""(
+        WITH numbered AS (
+            SELECT wf, column_name, value AS x, epoch_us(valid_time) AS moment,
+                   row_number() OVER (PARTITION BY wf, column_name ORDER BY valid_time, id) AS place
+            FROM {known}
+        ), visible AS (SELECT * FROM numbered WHERE place % 7 != 0 AND place % 10 != 0), estimates AS (
+            SELECT h.wf, h.column_name, h.x, b.x AS pad, a.x AS bfill,
+                   IF(h.moment - b.moment <= a.moment - h.moment, b.x, a.x) AS "nearest",
+                   b.x + (a.x - b.x) * (h.place - b.place) / (a.place - b.place) AS linear,
+                   b.x + (a.x - b.x) * coalesce((h.moment - b.moment) / nullif(a.moment - b.moment, 0), 0) AS "time"
+            FROM numbered h
+            ASOF JOIN visible b ON h.wf = b.wf AND h.column_name = b.column_name AND h.place > b.place
+            ASOF JOIN visible a ON h.wf = a.wf AND h.column_name = a.column_name AND h.place < a.place
+            WHERE h.place % 7 = 0 OR h.place % 10 = 0)
+        SELECT *, 100 * abs(estimate - x) / nullif(x, 0) AS error
+        FROM estimates UNPIVOT (estimate FOR method IN (pad, bfill, "nearest", linear, "time")))"""
+
+
 INTERPOLATION_METHOD_ERRORS = f"""
-WITH {HOURS}, numbered AS (
-    SELECT wf, t, epoch_us(valid_time) AS moment, row_number() OVER (PARTITION BY wf ORDER BY valid_time, id) AS place
-    FROM hours WHERE t > 0
-), visible AS (SELECT * FROM numbered WHERE place % 7 != 0 AND place % 10 != 0), estimates AS (
-    SELECT h.wf, h.t, b.t AS pad, a.t AS bfill, IF(h.moment - b.moment <= a.moment - h.moment, b.t, a.t) AS "nearest",
-           b.t + (a.t - b.t) * (h.place - b.place) / (a.place - b.place) AS linear,
-           b.t + (a.t - b.t) * coalesce((h.moment - b.moment) / nullif(a.moment - b.moment, 0), 0) AS "time"
-    FROM numbered h
-    ASOF JOIN visible b ON h.wf = b.wf AND h.place > b.place
-    ASOF JOIN visible a ON h.wf = a.wf AND h.place < a.place
-    WHERE h.place % 7 = 0 OR h.place % 10 = 0)
-SELECT wf, method, count(*) AS n_hidden, avg(100 * abs(estimate - t) / t) AS mean_error,
-       median(100 * abs(estimate - t) / t) AS median_error
-FROM estimates UNPIVOT (estimate FOR method IN (pad, bfill, "nearest", linear, "time")) GROUP BY ALL
+WITH {HOURS}, temperatures AS (SELECT *, 't' AS column_name, t AS value FROM hours WHERE t > 0)
+SELECT wf, method, count(*) AS n_hidden, avg(error) AS mean_error, median(error) AS median_error
+FROM {_restored('temperatures')} GROUP BY ALL
+"""
+
+INTERPOLATION_ERRORS_BY_COLUMN = f"""
+WITH newest AS (SELECT id, wf, valid_time, {rightmost()} FROM {raw('nwp_train')} WHERE valid_time IS NOT NULL),
+known AS (FROM newest UNPIVOT (value FOR column_name IN (COLUMNS('^nwp'))))
+SELECT wf, column_name, method, count(*) AS n_hidden, count(*) FILTER (x = 0) AS n_zero, avg(abs(estimate - x)) AS mae,
+       avg(error) AS mean_error, median(error) AS median_error
+FROM {_restored('known')} GROUP BY ALL
 """

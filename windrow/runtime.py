@@ -51,10 +51,15 @@ def task_count(spark: SparkSession, waves: int = 1) -> int:
 
 def tasks_for(rows: DataFrame, waves: int = 1) -> int:
     """`task_count`, or more where the tables behind `rows` would give a task over `spark.windrow.taskBytes` of them."""
-    spark, sources = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
+    spark = rows.sparkSession
+    return max(task_count(spark, waves), -(-stored_bytes(rows) // int(spark.conf.get(TASK_BYTES, str(64 << 20)))))
+
+
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the tables that `rows` is computed from, as far as Spark knows it without running anything."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (int(str(sources.apply(i).computeStats().sizeInBytes())) for i in range(sources.size()))
-    stored = sum(size for size in sizes if size < _UNKNOWN_SIZE)
-    return max(task_count(spark, waves), -(-stored // int(spark.conf.get(TASK_BYTES, str(64 << 20)))))
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
 
 
 def shared_path(spark: SparkSession, label: str) -> str:

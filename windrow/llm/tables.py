@@ -4,6 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from windrow.runtime import stored_bytes
+
+# A table below this size is usually one row group, which a single task would read.
+SMALL_TABLE_BYTES = 16 << 20
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "benchmark": "item_id bigint, text string",
@@ -12,7 +17,6 @@ SCHEMAS = {
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
-    """The given columns, or all, of `<name>.parquet`. A scan that would leave most cores idle is spread over them."""
+    """The given columns, or all, of `<name>.parquet`. A small table is spread over the cores."""
     rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet").select(*columns or "*")
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(spark.sparkContext.defaultParallelism) if stored_bytes(rows) < SMALL_TABLE_BYTES else rows

@@ -52,3 +52,10 @@ def test_report_equals_its_statement_on_odd_rows(spark, tmp_path, n_items):
     items = [(1, "ho " * 12), (2, prose(0, 40)), (None, "two words"), *((i % 20, babble(-i, i)) for i in range(4, 30))]
     folder = write_corpus(tmp_path, rows, items[:n_items])
     assert_same_rows(queries.benchmark_decontamination(spark, folder), run_sql(BENCHMARK_DECONTAMINATION, folder))
+
+
+def test_a_very_long_item_is_searched_to_its_end(spark):
+    item = prose(0, 100_000)
+    benchmark = table(spark, "item_id long, text string", [(1, item)])
+    found = find_contamination(documents(spark, [" ".join(item.split()[-10:]), item]), benchmark)
+    assert [row["n_hit"] for row in records(found)] == [10, 100_000]

@@ -148,9 +148,11 @@ class _WindowIndex:
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     words = f"regexp_extract_all({ascii_lower('text')}, r'{_WORD}', 0) AS words"
     items = Carrier(benchmark, "item_id", "text").rows.selectExpr("string(item_id) AS item_id", words)
-    starts = f"sequence(1, greatest(size(words) - {window_words - 1}, 1))"
-    windows = f"explode(transform({starts}, start -> array_join(slice(words, start, {window_words}), ' '))) AS window"
-    return items.selectExpr("item_id", windows).where("window != ''").distinct()
+    starts = f"sequence(0, greatest(size(words) - {window_words}, 0))"
+    # `slice` would copy all of an item's words for each of its windows.
+    window = f"concat_ws(' ', {', '.join(f'get(words, start + {i})' for i in range(window_words))})"
+    windows = items.selectExpr("item_id", f"explode(transform({starts}, start -> {window})) AS window")
+    return windows.where("window != ''").distinct()
 
 
 def _search(rows: DataFrame, index: Broadcast[_WindowIndex]) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -84,10 +85,21 @@ def _repeats(pieces: DataFrame, depth: int, anchors: int, bucket_runs: int) -> D
 def _with_bytes(runs: DataFrame, pieces: DataFrame, depth: int) -> DataFrame:
     """The runs as pieces of their own, each with its bucket."""
     wanted = summarise(runs, _PIECE, wanted="collect_list(struct(bucket, start, suffixes))")
-    found = attach(pieces, wanted, _PIECE)
-    content = f"substring(content, int(run.start) + 1, int(run.suffixes) + {depth - 1})"
-    cut = f"transform(wanted, run -> struct(run.bucket, origin + run.start AS origin, {content} AS content))"
-    return found.selectExpr(*ROW_KEY, f"inline({cut})")
+    schema = f"{_longs([*_PIECE, 'bucket'])}, content binary"
+    return attach(pieces, wanted, _PIECE).mapInArrow(partial(_cut_runs, depth), schema)
+
+
+def _cut_runs(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Done here because Spark's `substring` would copy a whole text for each of its runs."""
+    for batch in batches:
+        (data, offsets), owners = raw_bytes(batch["content"]), pc.list_parent_indices(batch["wanted"]).to_numpy()
+        buckets, starts, suffixes = (field.to_numpy() for field in batch["wanted"].flatten().flatten())
+        places, sizes = offsets[owners] + starts, suffixes + depth - 1
+        origins = batch["origin"].to_numpy()[owners] + starts
+        for some in starmap(slice, ranges_by_size(sizes, BLOCK_BYTES)):
+            contents = [data[place : place + size].tobytes() for place, size in zip(places[some], sizes[some])]
+            keys = batch.select(list(ROW_KEY)).take(owners[some]).columns
+            yield pa.record_batch([*keys, origins[some], buckets[some], contents], names=[*_PIECE, "bucket", "content"])
 
 
 def _deal(depth: int, anchors: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,8 @@ before it kept. All but the last return the columns that they were given. Empty
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow.llm import bpe
@@ -15,7 +17,7 @@ from windrow.llm.quality import keep_good
 from windrow.llm.simhash import drop_near_copies
 from windrow.llm.tables import read_corpus_table
 from windrow.llm.tokenizer_files import ENCODING_TOKENIZER, tokenizer_path
-from windrow.runtime import materialise
+from windrow.runtime import scratch_scope, shared_path
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +54,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`, storing each result as Parquet in the shared folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the table `documents`, and give the last one's result.
+
+    Each result is stored as Parquet in a new subfolder of `output_dir`, by default in the cluster's shared folder. A
+    stage's scratch tables go as soon as its result is stored.
+    """
+    docs, folder = read_corpus_table(spark, sf_dir, "documents"), output_dir or shared_path(spark, "corpus")
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(f"{folder}/{name}")
+        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the stages' results")
+    arguments = parser.parse_args()
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), arguments.data, arguments.output)

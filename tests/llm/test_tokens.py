@@ -22,6 +22,7 @@ from windrow.llm.tokenizer_files import COUNTING_TOKENIZER, ENCODING_TOKENIZER,
 
 PARTS = [*"   \n\n\t\r\xa0\u3000\x85\x1f▁.;)'1aeÉΣ中🙂\u0301\u0338", "the", "'s", "ing", "<s>", "<|endoftext|>", "\r\n"]
 TEXTS = [*ODD_TEXTS, prose(0, 30_000), *("".join(random.Random(i).choices(PARTS, k=i % 60)) for i in range(3000))]
+TEXTS += [" ".join("".join(map(chr, random.Random(i).choices(range(0x41, 0x540), k=3))) for i in range(5000))]
 
 
 def library_ids(name: str, texts: list) -> list[list[int]]:
@@ -67,7 +68,7 @@ def test_queue_merges_like_rescanning_for_the_best_pair(symbols, draw):
     while ranked := [(merges[pair], i) for i, pair in enumerate(zip(expected, expected[1:])) if pair in merges]:
         (_, merged), i = min(ranked)
         expected[i : i + 2] = [merged]
-    assert bpe.merge_symbols(symbols, merges) == expected
+    assert bpe.MergeTable([(*pair, merged) for pair, (_, merged) in merges.items()], 28).apply(symbols) == expected
 
 
 @pytest.mark.parametrize("name", [ENCODING_TOKENIZER, "byte_bpe_50k.json"])

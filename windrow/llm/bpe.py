@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import re
 import struct
-from collections.abc import Mapping
+from collections.abc import Sequence
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -19,15 +19,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
-from windrow.llm.batches import NOT_SPACE, binary_array, raw_bytes, with_computed
+from windrow.llm.batches import binary_array, raw_bytes, with_computed
 from windrow.llm.tokenizer_files import broadcast_file
+from windrow.llm.word_splitting import WordSplitter
 
-CACHED_WORDS = 1 << 18
-CACHED_WORD_LENGTH = 48
+CACHED_CHUNKS = 300_000
+CACHED_CHUNK_BYTES = 48
 
 _MERGED_AWAY = -1
+_PLACE_BITS = 32
+_PLACE_MASK = (1 << _PLACE_BITS) - 1
 
 
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -61,58 +63,69 @@ def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     return with_computed(docs, ["text"], both, "token_ids binary, n_tokens long, decoded string")
 
 
-def merge_symbols(symbols: list[int], merges: Mapping[tuple[int, int], tuple[int, int]]) -> list[int]:
-    """Merge neighbours, lowest rank first and leftmost on ties; `merges` maps a pair to its rank and its result.
-
-    The symbols form a doubly linked list. A merge leaves the queue entries of its neighbours behind, and these are
-    recognised as stale when they come up, because their pair is no longer there.
-    """
-    end = len(symbols)
-    symbols = [*symbols, _MERGED_AWAY]
-    following, preceding = list(range(1, end + 2)), list(range(-1, end))
-    queue = [(merge, i) for i, pair in enumerate(zip(symbols, symbols[1:])) if (merge := merges.get(pair))]
-    heapify(queue)
-    while queue:
-        merge, left = heappop(queue)
-        right = following[left]
-        if merges.get((symbols[left], symbols[right])) != merge:
-            continue
-        merged = symbols[left] = merge[1]
-        symbols[right] = _MERGED_AWAY
-        before, after = preceding[left], following[right]
-        following[left], preceding[after] = after, left
-        if merge := merges.get((symbols[before], merged)):
-            heappush(queue, (merge, before))
-        if merge := merges.get((merged, symbols[after])):
-            heappush(queue, (merge, left))
-    return [symbol for symbol in symbols if symbol != _MERGED_AWAY]
+class MergeTable:
+    """The merges of a vocabulary, given in order of rank as (left, right, merged) ids."""
+
+    def __init__(self, merges: Sequence[tuple[int, int, int]], n_ids: int):
+        self._merged = [merged for _, _, merged in merges]
+        # The spare last entry belongs to `_MERGED_AWAY`, which also stands beyond both ends of a word.
+        self._ranks: list[dict[int, int]] = [{} for _ in range(n_ids + 1)]
+        for rank, (left, right, _) in enumerate(merges):
+            self._ranks[left][right] = rank << _PLACE_BITS
+
+    def apply(self, symbols: list[int]) -> list[int]:
+        """Merge neighbours, lowest rank first and leftmost on ties.
+
+        The symbols form a doubly linked list, and a queue entry is a pair's rank above its place. A merge leaves the
+        entries of its neighbours behind. These are skipped as stale when they come up, as their pair has changed.
+        """
+        ranks, end = self._ranks, len(symbols)
+        symbols = [*symbols, _MERGED_AWAY]
+        following, preceding = [*range(1, end + 2)], [*range(-1, end)]
+        queue = [rank + i for i in range(end - 1) if (rank := ranks[symbols[i]].get(symbols[i + 1])) is not None]
+        heapify(queue)
+        while queue:
+            entry = heappop(queue)
+            left = entry & _PLACE_MASK
+            right = following[left]
+            if ranks[symbols[left]].get(symbols[right]) != entry - left:
+                continue
+            merged = symbols[left] = self._merged[entry >> _PLACE_BITS]
+            symbols[right] = _MERGED_AWAY
+            before, after = preceding[left], following[right]
+            following[left], preceding[after] = after, left
+            if (rank := ranks[symbols[before]].get(merged)) is not None:
+                heappush(queue, rank + before)
+            if (rank := ranks[merged].get(symbols[after])) is not None:
+                heappush(queue, rank + left)
+        return [symbol for symbol in symbols if symbol != _MERGED_AWAY]
 
 
 class _Codec:
     """One vocabulary, ready to encode and decode Arrow arrays."""
 
     def __init__(self, content: bytes):
-        spec, rules = json.loads(content), Tokenizer.from_buffer(content)
-        self._normalizer, self._splitter = rules.normalizer, rules.pre_tokenizer
+        spec = json.loads(content)
         self._ids = spec["model"]["vocab"]
         self._word_end = spec["model"].get("end_of_word_suffix") or ""
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])
-        self._merges = {(self._ids[a], self._ids[b]): (rank, self._ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        merges = [(self._ids[left], self._ids[right], self._ids[left + right]) for left, right in pairs]
+        self._merges = MergeTable(merges, max(self._ids.values()) + 1)
         self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._is_byte_level = spec["decoder"] is not None
         self._strings = self._vocabulary_strings()
-        self._cached_chunk = lru_cache(CACHED_WORDS)(self._encode_chunk)
-        self._cached_word = lru_cache(CACHED_WORDS)(self._encode_word)
+        self._splitter = WordSplitter(spec)
+        self._cached_chunk = lru_cache(CACHED_CHUNKS)(self._encode_chunk)
 
     def encode(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The packed ids of each text, and their number."""
         data, text_offsets = raw_bytes(texts)
-        cuts = _chunk_offsets(data, text_offsets)
+        cuts = self._splitter.chunk_offsets(data, text_offsets)
         chunks = binary_array(data, cuts).dictionary_encode()
         packed = [
-            self._cached_chunk(chunk) if len(chunk) <= CACHED_WORD_LENGTH else self._encode_chunk(chunk)
+            self._cached_chunk(chunk) if len(chunk) <= CACHED_CHUNK_BYTES else self._encode_chunk(chunk)
             for chunk in chunks.dictionary.to_numpy(zero_copy_only=False)
         ]
         ids, chunk_offsets = raw_bytes(pa.array(packed, pa.large_binary()).take(chunks.indices))
@@ -127,19 +140,14 @@ class _Codec:
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
     def _encode_chunk(self, chunk: bytes) -> bytes:
-        packed = []
+        ids = []
         for place, part in enumerate(self._special_pattern.split(chunk.decode())):
             if place % 2:
-                packed.append(struct.pack("<I", self._special[part]))
+                ids.append(self._special[part])
                 continue
-            normal = self._normalizer.normalize_str(part) if self._normalizer is not None else part
-            for word, _ in self._splitter.pre_tokenize_str(normal):
-                packed.append(self._cached_word(word) if len(word) <= CACHED_WORD_LENGTH else self._encode_word(word))
-        return b"".join(packed)
-
-    def _encode_word(self, word: str) -> bytes:
-        letters = [*word[:-1], word[-1] + self._word_end]
-        ids = merge_symbols([self._ids[letter] for letter in letters if letter in self._ids], self._merges)
+            for word in self._splitter.words(part):
+                symbols = [*map(self._ids.get, word[:-1]), self._ids.get(word[-1] + self._word_end)]
+                ids += self._merges.apply([symbol for symbol in symbols if symbol is not None])
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _vocabulary_strings(self) -> pa.Array:
@@ -155,17 +163,6 @@ class _Codec:
         return pa.array([strings.get(i, b"") for i in range(max(strings) + 1)], pa.large_binary())
 
 
-def _chunk_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cut between texts, and before each lone space or line feed. An ASCII neighbour rules out a run of wide spaces."""
-    before, gap, after = data[:-2], data[1:-1], data[2:]
-    cuts = np.zeros(len(data) + 1, bool)
-    gaps = np.flatnonzero((gap == 0x20) | (gap == 0x0A))
-    before, after = before[gaps], after[gaps]
-    cuts[gaps + 1] = NOT_SPACE[before] & NOT_SPACE[after] & (np.minimum(before, after) < 0x80)
-    cuts[text_offsets] = True
-    return np.flatnonzero(cuts)
-
-
 @lru_cache(maxsize=1)
 def _load(content: bytes) -> _Codec:
     return _Codec(content)
@@ -183,10 +180,8 @@ def _checked_file(rows: DataFrame, path: str) -> Broadcast[bytes]:
     unsupported += [name for name in token_options if any(token[name] for token in spec["added_tokens"])]
     if model.get("type", "BPE") != "BPE":
         unsupported.append(model["type"])
-    if steps[-1].get("type") != "ByteLevel" or steps[-1]["add_prefix_space"]:
+    if steps[-1].get("type") != "ByteLevel":
         unsupported.append("this pre-tokenizer")
-    elif not (steps[-1].get("use_regex", True) or model.get("end_of_word_suffix")):
-        unsupported.append("words that may span white space")
     if spec["decoder"] and (spec["decoder"]["type"] != "ByteLevel"):
         unsupported.append("this decoder")
     if unsupported:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -13,6 +14,9 @@ from pyspark.sql import SparkSession
 from tests.compare import Case
 from tests.odd_tables import write_odd_tables
 
+_SUPPLIED = {"spark", "configure", "tmp_path", "small_dir", "medium_dir", "odd_dir"}
+_STARTED = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -59,22 +63,47 @@ def odd_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.fixture(scope="session")
-def started_queries(spark, request) -> Iterator[dict[Case, Future]]:
-    """Starts the queries of all selected tests that take `result` side by side; a small query mostly waits."""
-    pool = ThreadPoolExecutor(4)
+@pytest.fixture(scope="session", autouse=True)
+def started_queries(request, tmp_path_factory) -> Iterator[dict[Case, Future]]:
+    """Starts the Spark work of the selected tests side by side, each in a session of its own; small jobs mostly wait.
+
+    That is the query behind every `result`, and the whole of every test that needs no fixture but `_SUPPLIED` ones.
+    """
+    pool, queries = ThreadPoolExecutor(6), {}
 
-    def run(case: Case, data_dir: str) -> pa.Table:
-        session = spark.newSession()
+    def run_query(session: SparkSession, case: Case, data_dir: str) -> pa.Table:
         for name, value in case.settings:
             session.conf.set(name, str(value))
         return case.query(session, data_dir).toArrow()
 
-    cases = (item.callspec.params["result"] for item in request.session.items if "result" in item.fixturenames)
-    yield {case: pool.submit(run, case, request.getfixturevalue(case.tables)) for case in cases}
+    def supply(name: str, session: SparkSession):
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp("test")
+        own = {"spark": session, "configure": lambda option, value: session.conf.set(option, str(value))}
+        return own[name] if name in own else request.getfixturevalue(name)
+
+    for item in request.session.items:
+        given = item.callspec.params if hasattr(item, "callspec") else {}
+        needed = set(inspect.signature(item.function).parameters) - set(given)
+        if "result" in given:
+            case, session = given["result"], request.getfixturevalue("spark").newSession()
+            queries[case] = pool.submit(run_query, session, case, request.getfixturevalue(case.tables))
+        elif "spark" in needed and needed <= _SUPPLIED:
+            session = request.getfixturevalue("spark").newSession()
+            arguments = {name: supply(name, session) for name in needed}
+            item.stash[_STARTED] = pool.submit(item.function, **given, **arguments)
+    yield queries
     pool.shutdown(cancel_futures=True)
 
 
+def pytest_pyfunc_call(pyfuncitem) -> bool | None:
+    """A test that was started early isn't run again: it passes or fails as that run did."""
+    if _STARTED not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[_STARTED].result()
+    return True
+
+
 @pytest.fixture
 def result(request, started_queries) -> pa.Table:
     return started_queries[request.param].result()

@@ -75,7 +75,8 @@ def test_a_delivery_for_one_farm_reads_nothing_stored_for_the_others(spark, odd_
     needs = {LiveForecasts: [store, DEFAULT_SPLIT_DATE], RunningErrors: [read_targets(spark, odd_dir)]}
     job = kind(spark, f"{tmp_path}/job", *needs.get(kind, []))
     table = pq.read_table(f"{odd_dir}/{job.input_table}.parquet")
-    is_late = (pc.field("wf") == "WF1") & (pc.bit_wise_and(pc.field("id"), 1) == 1)
+    in_farm = pc.field("wf") == "WF1"
+    is_late = in_farm & pc.field("id").isin(table.filter(in_farm)["id"].to_pylist()[::3])
     inbox.mkdir()
     pq.write_table(table.filter(~is_late), inbox / "first.parquet")
     job.catch_up(str(inbox))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from windrow.llm.line_dedup import drop_common_lines
 from windrow.llm.quality import judge_quality
 from windrow.llm.simhash import add_fingerprints, group_near_copies
 from windrow.llm.suffix_dedup import remove_repeated_passages
+from windrow.llm.tables import read_corpus_table
 from windrow.llm.text_signals import add_signals
 from windrow.llm.token_counts import count_tokens
 from windrow.llm.tokenizer_files import COUNTING_TOKENIZER, ENCODING_TOKENIZER, tokenizer_path
@@ -92,3 +95,10 @@ def test_stage_takes_odd_rows_and_keeps_the_columns(spark, tmp_path, stage, n_ke
     assert full.num_rows == n_kept and empty.num_rows == 0
     assert full.column_names[6 : 6 + len(names)] == names and empty.column_names == full.column_names
     assert all(set(full[name].to_pylist()) == {"carried"} for name in names)
+
+
+def test_tables_keep_their_own_columns_and_untyped_nulls_become_text(spark, tmp_path):
+    pq.write_table(pa.table({"doc_id": [1], "text": pa.nulls(1), "a.b": [2.5]}), tmp_path / "documents.parquet")
+    docs = read_corpus_table(spark, str(tmp_path), "documents")
+    assert docs.dtypes == [("doc_id", "bigint"), ("text", "string"), ("a.b", "double")]
+    assert drop_common_lines(docs).collect() == [(1, None, 2.5, "", 1, 0, [])]

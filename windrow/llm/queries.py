@@ -82,7 +82,7 @@ def url_filters(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A page turned out unwanted if over a twentieth of its visible text is symbols and exclamation marks.
     """
-    pages = read_corpus_table(spark, data_dir, "pages")
+    pages = read_corpus_table(spark, data_dir, "pages", "page_id", "url", "html")
     pages = derive(pages, visible="regexp_replace(html, '<[^<>]*+>', '')")
     junk = F.expr("20 * regexp_count(visible, '[!#$%&*|]') > length(visible)")
     judged = filter_urls(pages, URL_RULES, junk)

@@ -1,4 +1,6 @@
-"""The tables of a corpus folder, read with declared schemas."""
+"""The tables of a corpus folder: `documents` (doc_id, text, lang, source), `benchmark` (item_id, text) and `pages`
+(page_id, url, html). They may have further columns.
+"""
 
 from __future__ import annotations
 
@@ -9,14 +11,13 @@ from windrow.runtime import stored_bytes
 # A table below this size is usually one row group, which a single task would read.
 SMALL_TABLE_BYTES = 16 << 20
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "benchmark": "item_id bigint, text string",
-    "pages": "page_id bigint, url string, html string",
-}
+# Some writers store a column of nothing but nulls without its type.
+_TEXT_COLUMNS = {"text", "lang", "source", "url", "html"}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """The given columns, or all, of `<name>.parquet`. A small table is spread over the cores."""
-    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet").select(*columns or "*")
+    stored = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    typed = {column: stored[column].cast("string") for column in _TEXT_COLUMNS.intersection(stored.columns)}
+    rows = stored.withColumns(typed).select(*columns or "*")
     return rows.repartition(spark.sparkContext.defaultParallelism) if stored_bytes(rows) < SMALL_TABLE_BYTES else rows

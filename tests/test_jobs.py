@@ -18,6 +18,7 @@ from windrow.plans.options import Options
 from windrow.plans.submission import choose_models
 from windrow.plans.workflow import STAGES, finished_stages, run_job, run_stages, stage_report, start
 from windrow.plans.workspace import Run, Workspace
+from windrow.queries import inputs
 from windrow.queries.inputs_sql import HOURS, raw
 from windrow.queries.preparation_sql import PREPARE_PRIMARY_DATA, PREPARE_SUBMISSION_DATA
 from windrow.runtime import BLOCK_ROWS
@@ -124,7 +125,13 @@ def test_tuned_jobs_do_not_depend_on_the_block_size(spark, odd_dir, tmp_path, co
         tune_and_forecast(run, list(grids))
         return {alg: run.workspace.model_output(alg).predictions.read().drop("run_id") for alg in grids}
 
-    whole = forecasts("whole")
+    whole, workspace = forecasts("whole"), Workspace(spark, str(tmp_path / "whole"))
+    farms, fold_scores = trainable_farms(odd_dir, 3), to_pandas(workspace.model_output("ANN").fold_scores.read())
+    assert len(fold_scores) == len(farms) * 2 * 2 and fold_scores[fold_scores.wf == "WF1"].notna().all(axis=None)
+    held_out = inputs.complete_hours(spark, odd_dir).where("split = 'test'")
+    reloaded = workspace.evaluation.models.load(alg="ANN").predict(held_out, FEATURES)
+    assert_same_rows(reloaded.select("id", "prediction"), whole["ANN"].select("id", "prediction"))
+
     configure(BLOCK_ROWS, 100)
     for alg, in_blocks in forecasts("in_blocks").items():
         assert_same_rows(in_blocks, whole[alg], tolerance=1e-5 if alg == "ANN" else 1e-9)

@@ -128,6 +128,7 @@ class _StoredBlocks:
         examples = dealt.select(*keys, "block", "id", "x", "y", "first_step")
         self._blocks = materialise(map_blocks(examples, [*keys, "block"], _pack, "rows binary", waves=2))
         self._lane = [*keys, "lane"]
+        self._lanes: DataFrame | None = None
         self._by_lane: DataFrame | None = None
 
     def meet(self, states: Lookup) -> DataFrame:

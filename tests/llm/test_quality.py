@@ -64,6 +64,14 @@ def test_accuracies_are_recovered_without_labels():
     assert ((model.posterior(votes) >= 0.5) == good).mean() > (all_must_pass == good).mean() + 0.05
 
 
+@pytest.mark.parametrize("n_documents", [10**power for power in range(2, 13, 2)])
+def test_estimates_settle_on_a_nearly_clean_corpus_of_any_size(n_documents):
+    votes = np.array([[1, 1, 1], [0, 1, 1], [-1, -1, -1]])
+    for counts in ([n_documents, 0, 0], [n_documents, n_documents // 50, 1]):
+        clean, _, condemned = estimate_accuracies([Rule("", "", "")] * 3, votes, np.array(counts)).posterior(votes)
+        assert clean > 0.99 and condemned < 0.01
+
+
 def test_one_objection_is_outvoted_but_junk_and_abuse_go(spark):
     price_list = prose(1000, 100) + " for $5 or" * 2 + "".join(f" {prose(i, 2)} ${i}" for i in range(16))
     texts = [price_list, *(prose(i, 60 + 5 * i) for i in range(200)), *map(spoilt, range(40))]

@@ -19,9 +19,12 @@ from windrow.operators.frames import fan_out, summarise
 MAX_RULES = 12
 
 # What is believed before any data: the share of good documents, and a rule's accuracy on good and on bad ones. A rule
-# looks for one defect, so it misses many bad documents. The belief counts as much as so many documents.
+# looks for one defect, so it misses many bad documents.
 PRIOR_GOOD_SHARE, PRIOR_ACCURACY_ON_GOOD, PRIOR_ACCURACY_ON_BAD = 0.85, 0.98, 0.5
-PRIOR_DOCUMENTS = 10
+
+# The belief counts as much as a few documents plus a share of the corpus, so that it settles what the votes leave open
+# equally fast at every size.
+PRIOR_DOCUMENTS, PRIOR_SHARE = 10, 0.001
 
 # Whatever a large group of copies suggests, a vote against must count against a document, and one in favour for it.
 MIN_ACCURACY_ON_GOOD = 0.9
@@ -91,9 +94,10 @@ def estimate_accuracies(
     rules: Sequence[Rule], votes: np.ndarray, counts: np.ndarray, tolerance: float = 1e-8, max_steps: int = 100_000
 ) -> LabelModel:
     """Run expectation-maximisation on distinct rows of votes until no posterior moves by more than `tolerance`."""
+    weight = PRIOR_DOCUMENTS + PRIOR_SHARE * counts.sum()
 
     def share(hits: np.ndarray, total: np.ndarray, prior: float) -> np.ndarray:
-        return (hits + PRIOR_DOCUMENTS * prior) / (total + PRIOR_DOCUMENTS)
+        return (hits + weight * prior) / (total + weight)
 
     good = bad = posterior = np.zeros(len(counts))
     for _ in range(max_steps):

@@ -11,6 +11,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from functools import cache
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -51,8 +52,10 @@ def detect_licences(
         licences = [UNRECOGNISED if whole else None for whole in is_licence_file.to_pylist()]
         similarities: list[float | None] = [None] * len(texts)
         suspects = pc.or_(pc.match_substring_regex(texts, _CUE), is_licence_file).fill_null(False)
+        # Licence files are mostly copies of each other, so a batch scores each distinct text once.
+        best_notice = cache(index.value.best_notice)
         for row in np.flatnonzero(suspects):
-            if found := index.value.best_notice(texts[row].as_py(), is_licence_file[row].as_py(), min_similarity):
+            if found := best_notice(texts[row].as_py(), is_licence_file[row].as_py(), min_similarity):
                 licences[row], similarities[row] = found
         return licences, similarities
 

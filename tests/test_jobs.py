@@ -176,6 +176,12 @@ def test_a_restarted_sweep_does_only_what_is_left(spark, small_dir, tmp_path):
     assert sweeps.sweep_results(run.with_options(transform_target=True), sweeps.FEATURE_COUNT_SWEEP).isEmpty()
 
 
+def test_a_hyper_parameter_set_to_one_value_overrides_the_logged_one(spark, odd_dir, tmp_path):
+    for grids, clipped in (({}, "false"), ({"MARS": {"clip_inputs": [True]}}, "true")):
+        chosen = choose_models(new_run(spark, odd_dir, tmp_path, grids=grids)).where("alg = 'MARS'").collect()
+        assert chosen and all(f"clip_inputs={clipped}" in row.params for row in chosen)
+
+
 def test_all_stages_resume_after_a_stop(spark, odd_dir, tmp_path):
     run = new_run(spark, odd_dir, tmp_path)
     run_stages(run, stop_after=STAGES[2])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import UTC, datetime
 
 import pandas as pd
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from windrow.functions.times import time_literal
 from windrow.functions.values import all_known
-from windrow.models.algorithms import ALGORITHMS, spell
+from windrow.models.algorithms import ALGORITHMS, Grid, spell
 from windrow.models.tuning import ModelSearch
 from windrow.operators.frames import derive, first_rows, summarise
 from windrow.operators.lookup import attach
@@ -70,15 +71,20 @@ def choose_models(run: Run) -> DataFrame:
         finished = run.table("model_runs").where("run_status = 'FINISHED'").select("wf", "alg", "run_id", "params")
         newest = first_rows(finished, ["wf", "alg"], ["run_id DESC"])
         chosen = run.table("farm_settings").join(newest, ["wf", "alg"], "left")
-    return _with_usable_params(chosen.selectExpr("wf", "alg", "k_best", f"{_LOGGED_PARAMS} AS params", "run_id"))
+    choices = chosen.selectExpr("wf", "alg", "k_best", f"{_LOGGED_PARAMS} AS params", "run_id")
+    return _with_usable_params(choices, options.grids)
 
 
-def _with_usable_params(choices: DataFrame) -> DataFrame:
-    """Spell out every hyper-parameter, with the default in place of absent or unusable values."""
+def _with_usable_params(choices: DataFrame, grids: Mapping[str, Grid]) -> DataFrame:
+    """Spell out every hyper-parameter: the one value that `grids` allow, else the logged one, else the default."""
+
+    def spelt(alg: str, logged: str) -> str:
+        fixed = {name: values[0] for name, values in grids.get(alg, {}).items() if len(values) == 1}
+        return spell(ALGORITHMS[alg].parse(logged) | fixed) if alg in ALGORITHMS else logged
 
     @F.pandas_udf("string")
     def usable(algs: pd.Series, params: pd.Series) -> pd.Series:
-        return algs.combine(params, lambda alg, text: spell(ALGORITHMS[alg].parse(text)) if alg in ALGORITHMS else text)
+        return algs.combine(params, spelt)
 
     ship_package(choices.sparkSession)
     return choices.withColumn("params", usable("alg", "params"))

@@ -25,6 +25,9 @@ DUAL_REACH = 0.9
 PATIENCE = 8
 WIDENING = 30
 
+# Rows are measured in chunks whose arrays, with a value per row and problem, stay in the processor's cache.
+CHUNK_ROWS, CHUNK_VALUES = 1024, 1 << 14
+
 
 class SupportVectors(Learner):
     """Candidates with the same feature map are solved together. One that needs over `max_steps` fails the fit."""
@@ -40,8 +43,9 @@ class SupportVectors(Learner):
     def measure(self, block: Block) -> Sums:
         if not self.solvers:
             return Sums([self.landmarks.measure(block)])
-        chunks = block.memo.setdefault("chunks", list(block.chunks(1024)))
-        return Sums(total(map(solver.measure, chunks)) for solver in self._unsettled())
+        for solver in self._unsettled():
+            block.memo.setdefault(solver, list(block.chunks(solver.chunk_rows)))
+        return Sums(total(map(solver.measure, block.memo[solver])) for solver in self._unsettled())
 
     def update(self, totals: Sums) -> None:
         if not self.solvers:
@@ -87,6 +91,7 @@ class _Solver:
         self.mapping, self.profile = mapping, profile
         self.cost, self.epsilon, self.tolerance, self.max_steps = problems.T
         self.open = np.arange(len(problems))
+        self.chunk_rows = min(-(-CHUNK_VALUES // len(problems)), CHUNK_ROWS)
         self.best = np.zeros((len(problems), len(kernel_features(mapping, profile.edges[:1]))))
         self.best[:, -1] = profile.y_mean
         self.least, self.bound = np.full(len(problems), np.inf), np.zeros(len(problems))
@@ -98,7 +103,7 @@ class _Solver:
         features = kernel_features(self.mapping, rows.x)
         edges, duals = self._edges_and_duals(rows, features)
         slopes, bends = _smoothed(edges, duals, self.history[-1][1][self.open])
-        curvature = np.array([(scaled := features * root) @ scaled.T for root in np.sqrt(bends.mean(0))])
+        curvature = _weighted_grams(features, bends.mean(0))
         loss = np.maximum(np.maximum(edges[0], -edges[1]), 0).sum(1)
         signed = np.maximum(np.multiply.outer([1, -1], duals.mean(0)), 0)
         moments = signed @ np.vstack([rows.y - self.profile.y_mean, features]).T
@@ -152,6 +157,16 @@ class _Solver:
         return fit[:, 0] - 2 * cost * self.epsilon[self.open] * masses.min(0)[:, 0] - (weights**2).sum(1) / 2
 
 
+def _weighted_grams(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """One Gram matrix of the features per line of row weights. Many lines share the products of the features."""
+    if 2 * len(weights) < len(features):
+        return np.array([(scaled := features * root) @ scaled.T for root in np.sqrt(weights)])
+    grams = np.empty((len(weights), len(features), len(features)))
+    for i, line in enumerate(features):
+        grams[:, i, i:] = grams[:, i:, i] = weights @ (line * features[i:]).T
+    return grams
+
+
 def _smoothed(edges: np.ndarray, duals: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The slope of the smoothed absolute value, and its curvature as the dual values see it."""
     inverse = 1 / np.sqrt(edges * edges + width[:, None] ** 2)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -15,7 +15,7 @@ from windrow.models.nearest import predict_from_neighbours
 from windrow.models.recipes import SETUP_FIELDS, encode, restored
 from windrow.models.training import apply_models, fit_models
 from windrow.operators.blocks import Columns, fields_of, matrix
-from windrow.operators.frames import derive, summarise
+from windrow.operators.frames import derive, largest, summarise
 from windrow.runtime import concurrently, materialise
 from windrow.sources.stores import FarmTable, farm_folders, no_rows
 
@@ -28,29 +28,33 @@ class FleetModels:
 
     Attributes:
         keys: the columns that name a training set, such as `wf`.
-        algs: the algorithms among the models.
+        largest_sets: for each algorithm among the models, the most training rows that one of them has.
         setups: each model's fitted transforms, chosen features and, in `model`, its weights.
         memory: the encoded training rows of the nearest-neighbour models, which have no weights.
     """
 
     keys: Sequence[str]
-    algs: frozenset[str]
+    largest_sets: Mapping[str, int]
     setups: DataFrame
     memory: DataFrame
 
+    @property
+    def algs(self) -> frozenset[str]:
+        """The algorithms among the models."""
+        return frozenset(self.largest_sets)
+
     @classmethod
     def fit(cls, train: DataFrame, setups: DataFrame, keys: Sequence[str], features: Sequence[str]) -> FleetModels:
         """Fit every setup on the `train` rows of its set."""
         names = [*keys, *MODEL_NAME]
         setups = materialise(setups)
         largest_sets = _largest_sets(setups)
-        algs = frozenset(largest_sets)
         examples = encode(train, setups, keys, features).select(*names, "id", "x", "y")
         fitted = derive(setups.where("alg = 'KNN'"), model="binary(NULL)")
-        if algs - {"KNN"}:
+        if largest_sets.keys() - {"KNN"}:
             weights = fit_models(examples.where("alg != 'KNN'"), names, _start_learner, max(largest_sets.values()))
             fitted = materialise(fitted.unionByName(weights.join(setups, names)))
-        return cls(keys, algs, fitted, examples.where("alg = 'KNN'"))
+        return cls(keys, largest_sets, fitted, examples.where("alg = 'KNN'"))
 
     def predict(self, rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
         """Every row's unclamped `prediction` by each model of its set, with the model's name, `id` and `keep`.
@@ -69,7 +73,8 @@ class FleetModels:
             return apply_models(self.setups, encoded.where("alg != 'KNN'"), names, predict_block, schema)
 
         def by_neighbours() -> DataFrame:
-            return predict_from_neighbours(self.memory, encoded.where("alg = 'KNN'"), names, carried)
+            most_rows = self.largest_sets["KNN"] + largest(summarise(rows, self.keys, n="count(*)"), "n")
+            return predict_from_neighbours(self.memory, encoded.where("alg = 'KNN'"), names, carried, most_rows)
 
         ways = [by_neighbours] * ("KNN" in self.algs) + [by_weights] * (self.algs != {"KNN"})
         outputs = reduce(DataFrame.unionByName, concurrently(rows.sparkSession, *ways))
@@ -118,7 +123,7 @@ class ModelStore:
             raise FileNotFoundError(f"no {alg or 'such'} models were ever saved in {self.path}")
         setups = reduce(DataFrame.unionByName, map(read, tables))
         memory = read(self._memory) if self._memory.exists() else no_rows(self.spark, self._memory.schema)
-        return FleetModels(["wf"], frozenset(_largest_sets(setups)), setups, memory)
+        return FleetModels(["wf"], _largest_sets(setups), setups, memory)
 
 
 def _largest_sets(setups: DataFrame) -> dict[str, int]:

@@ -18,8 +18,9 @@ KNN = ALGORITHMS["KNN"]
 
 
 def setting(name: str) -> str:
-    """A nearest-neighbour hyper-parameter out of the column `params`, or its default."""
-    text = f"coalesce(str_to_map(params, ';', '=')['{name}'], '{KNN.parameters[name].default}')"
+    """A nearest-neighbour hyper-parameter out of the column `params`, or its default. Cheap enough for every row."""
+    after_default = f"concat_ws(';', ';{name}={KNN.parameters[name].default}', params)"
+    text = f"substring_index(substring_index({after_default}, ';{name}=', -1), ';', 1)"
     return f"floor(double({text}))" if name == "n_neighbors" else text
 
 
@@ -38,8 +39,13 @@ def neighbour_means(found: Neighbours, candidates: Sequence[Candidate]) -> np.nd
     return np.array([means[c["weights"]][: c["n_neighbors"]][-1] for c in candidates]).T
 
 
-def predict_from_neighbours(memory: DataFrame, rows: DataFrame, keys: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """`keys`, `keep` and the `prediction` for `rows`, from the examples in `memory`. `keys` include `params`."""
+def predict_from_neighbours(
+    memory: DataFrame, rows: DataFrame, keys: Sequence[str], keep: Sequence[str], most_rows: int | None = None
+) -> DataFrame:
+    """`keys`, `keep` and the `prediction` for `rows`, from the examples in `memory`. `keys` include `params`.
+
+    `most_rows` is a known bound on a set's examples and rows together.
+    """
 
     def predict(key: dict, queries: pa.Table, found: Neighbours) -> Iterator[Columns]:
         prediction = neighbour_means(found, [KNN.parse(key["params"])])[:, 0]
@@ -48,4 +54,5 @@ def predict_from_neighbours(memory: DataFrame, rows: DataFrame, keys: Sequence[s
     both = derive(memory, is_train="true").unionByName(derive(rows, is_train="false"), allowMissingColumns=True)
     asked = derive(both, is_scored="NOT is_train", n_neighbors=setting("n_neighbors"), metric=setting("metric"))
     schema = f"{fields_of(rows, keep)}, prediction double"
-    return neighbour_join(asked, [*keys, "n_neighbors", "metric"], predict, schema).drop("n_neighbors", "metric")
+    found = neighbour_join(asked, [*keys, "n_neighbors", "metric"], predict, schema, most_rows=most_rows)
+    return found.drop("n_neighbors", "metric")

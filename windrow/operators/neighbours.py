@@ -43,7 +43,12 @@ _NO_HOME = -1
 
 
 def neighbour_join(
-    rows: DataFrame, keys: Sequence[str], finish: Finish, schema: str, n_exact: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    finish: Finish,
+    schema: str,
+    n_exact: int | None = None,
+    most_rows: int | None = None,
 ) -> DataFrame:
     """Find, for every row with `is_scored`, the nearest rows with `is_train` in its group; ties go to the lower id.
 
@@ -55,13 +60,14 @@ def neighbour_join(
         schema: the columns that `finish` gives. The result has `keys` and these.
         n_exact: makes the search approximate. Other cells are visited only if they can change the first `n_exact`
             neighbours, so these are still exact and the later ones nearly always are.
+        most_rows: a known bound on the groups' sizes, as in `split_by_size`.
     """
 
     def search_group(key: dict, block: pa.Table) -> Iterator[Columns]:
         for queries, found in search_block(key, block):
             yield from finish(key, queries, found)
 
-    groups = split_by_size(rows, keys)
+    groups = split_by_size(rows, keys, most_rows)
     answers = map_blocks(groups.small, keys, search_group, schema, waves=2)
     if groups.large is None:
         return answers

@@ -92,6 +92,19 @@ def even_quantiles(counted: DataFrame, keys: Sequence[str], value: str, n_parts:
     return marks.selectExpr(*keys, f"transform(sequence(0, {n_parts}), part -> {between}) AS quantiles")
 
 
+def count_std_median(rows: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
+    """Like `count_mean_median` with the sample standard deviation `std_<value>`, also from one pass over `rows`."""
+    counts = summarise(rows.where(f"{value} IS NOT NULL"), [*keys, value], n="count(*)")
+    totals = running_totals(derive(counts, mass=f"n * {value}"), keys, [value], ["n", "mass"])
+    scatter = f"IF(count(*) > 1, sum(n * pow({value} - mass_total / n_total, 2)), 0D)"
+    aggregates = {
+        count: "sum(n)",
+        f"std_{value}": f"sqrt(try_divide({scatter}, sum(n) - 1))",
+        f"median_{value}": quantile(value, 0.5),
+    }
+    return summarise(totals, keys, **aggregates)
+
+
 def count_mean_median(rows: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
     """Per group: the number of known values, named `count`, with `mean_<value>` and the exact `median_<value>`."""
     aggregates = {

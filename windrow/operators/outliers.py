@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from windrow.functions.wind import wind_speed
 from windrow.operators.frames import derive, fan_out, summarise
 from windrow.operators.lookup import Lookup, attach
-from windrow.operators.ordering import exact_quantiles
+from windrow.operators.ordering import count_std_median
 
 # Fixed limits of the outlier rules. Speeds are in m/s, production in MWh.
 RATED_SPEEDS = (12.5, 2000)
@@ -89,9 +89,7 @@ class PowerCurves:
         self._limits = farm_limits(history, settings, keys)
         bin_keys = [*keys, "bin"]
         speeds = _binned_speeds(history, self._limits)
-        spreads = summarise(speeds, bin_keys, n_rows="count(*)", std_wspeed="stddev_samp(wspeed)")
-        medians = exact_quantiles(speeds, bin_keys, "wspeed", {"median_wspeed": 0.5})
-        self._bins = Lookup(spreads.join(medians, bin_keys), bin_keys)
+        self._bins = Lookup(count_std_median(speeds, bin_keys, "wspeed", "n_rows"), bin_keys)
 
     def bins(self) -> DataFrame:
         """One row per occupied production bin: its edges, the median and spread of speed, and the outlier radius."""

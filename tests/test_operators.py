@@ -21,7 +21,7 @@ from windrow.operators.gaps import fill_gaps
 from windrow.operators.imputation import restore_by_splines
 from windrow.operators.lookup import attach
 from windrow.operators.neighbours import list_neighbours
-from windrow.operators.ordering import exact_quantiles, number_rows
+from windrow.operators.ordering import count_std_median, exact_quantiles, number_rows
 from windrow.operators.outliers import farm_limits, with_production_bin
 from windrow.operators.point_search import nearest_points, shortened
 from windrow.operators.profiling import correlations
@@ -59,6 +59,26 @@ def test_a_large_lookup_spreads_a_hot_key_over_many_tasks(spark, configure):
     assert to_pandas(derive(joined, task="spark_partition_id()")).query("k == 0").task.nunique() > 2
 
 
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_a_join_spreads_null_keys_and_rows_that_are_all_alike(spark, configure, hot_key):
+    rows = spark.range(0, 6000, 1, 12).selectExpr(f"IF(id % 2 = 0, {hot_key}, id) AS k", "id % 2 = 0 AS is_hot")
+    table = spark.range(3000).selectExpr("int(id) AS k", "-id AS value")
+    configure(BROADCAST_BYTES, 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    joined = attach(rows, table, ["k"], "left")
+    assert_same_rows(joined, rows.join(table, "k", "left"))
+    assert to_pandas(derive(joined, task="spark_partition_id()")).query("is_hot").task.nunique() > 2
+
+
+def test_spread_from_value_counts_is_precise_far_from_zero(spark):
+    groups = {"far": [1e9 + i % 7 / 8 for i in range(50)], "constant": [0.1] * 3, "single": [4.0]}
+    rows = spark.createDataFrame([(g, x) for g, xs in groups.items() for x in [*xs, None]], "g string, x double")
+    found = {g: values for g, *values in count_std_median(rows, ["g"], "x", "n_rows").collect()}
+    assert found["far"] == [50, pytest.approx(np.std(groups["far"], ddof=1), rel=1e-9), np.median(groups["far"])]
+    assert (found["constant"], found["single"]) == ([3, 0.0, 0.1], [1, None, 4.0])
+
+
 @pytest.mark.parametrize("limit", [2, 100])
 def test_gaps_are_filled_as_pandas_fills_them(spark, configure, limit):
     random = np.random.default_rng(limit)

@@ -4,20 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType
 
 from windrow.operators.frames import derive, summarise
-from windrow.runtime import broadcast_bytes, materialise, task_count, write_scratch
+from windrow.runtime import broadcast_bytes, task_count, write_scratch
 from windrow.sources import files
 
+# Keys are counted by hash slot, so that finding the hot ones shuffles few counts however many keys there are.
+SLOTS_PER_TASK = 16
+
 
 class Lookup:
     """A table with one or a few rows per key, computed once and measured before it is joined.
 
     It is broadcast if its stored size is within `spark.windrow.broadcastBytes`. Otherwise the join shuffles, and
-    every key that holds more than one task's share of the rows is salted over as many tasks as it needs.
+    every key, null included, that holds more than one task's share of the rows is salted over the tasks it needs.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
@@ -31,21 +36,33 @@ class Lookup:
         """Add the table's columns to `rows`, by an inner or left join."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        hot = F.broadcast(self._hot_keys(rows))
+        shares = task_count(rows.sparkSession, waves=4)
+        typed_keys = (F.col(key).try_cast(self.table.schema[key].dataType) for key in self.keys)
+        slot = F.pmod(F.xxhash64(*typed_keys), SLOTS_PER_TASK * shares)
+        hot = _hot_slots(rows.select(slot.alias("_slot")), shares)
+        if not hot.num_rows:
+            return rows.join(self.table, self.keys, how)
+
+        def salted(side: DataFrame, salt: str) -> DataFrame:
+            ways = F.broadcast(side.sparkSession.createDataFrame(hot))
+            return derive(side.withColumn("_slot", slot).join(ways, "_slot", "left"), _salt=salt).drop("_slot", "_ways")
+
         atomic = (field for field in rows.schema if isinstance(field.dataType, AtomicType))
         scalars = ", ".join(f"`{field.name}`" for field in atomic if field.dataType != BinaryType())
-        salted = derive(rows.join(hot, self.keys, "left"), _salt=f"pmod(xxhash64({scalars}), coalesce(_ways, 1))")
-        copied = derive(self.table.join(hot, self.keys, "left"), _salt="explode(sequence(0L, coalesce(_ways, 1) - 1))")
-        return salted.drop("_ways").join(copied.drop("_ways"), [*self.keys, "_salt"], how).drop("_salt")
-
-    def _hot_keys(self, rows: DataFrame) -> DataFrame:
-        """Keys with more than 1/shares of the rows. There are fewer than `shares` of them, whatever the data."""
-        shares = task_count(rows.sparkSession, waves=4)
-        counts = materialise(summarise(rows, self.keys, _rows="count(*)"))
-        total = counts.selectExpr("coalesce(sum(_rows), 1)").first()[0]
-        return counts.selectExpr(*self.keys, f"ceil(_rows / {total} * {shares}) AS _ways").where("_ways > 1")
+        # The partition tells repeated rows apart and, unlike a random number, is the same when a lost task runs again.
+        dealt = salted(rows, f"IF(_ways IS NULL, 0, pmod(xxhash64(spark_partition_id(), {scalars}), _ways))")
+        copied = salted(self.table, "explode(sequence(0L, coalesce(_ways, 1) - 1))")
+        return dealt.join(copied, [*self.keys, "_salt"], how).drop("_salt")
 
 
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a per-key table that is needed only once; see `Lookup`."""
     return Lookup(table, keys).attach(rows, how)
+
+
+def _hot_slots(slots: DataFrame, shares: int) -> pa.Table:
+    """The slots with more than 1/shares of the rows, and their `_ways`. They are fewer than `shares` for any data."""
+    counts = summarise(slots, ["_slot"], n="count(*)").toArrow()
+    sizes = counts["n"].to_numpy()
+    ways = np.ceil(sizes / max(sizes.sum(), 1) * shares).astype(np.int64)
+    return pa.table({"_slot": counts["_slot"], "_ways": ways}).filter(ways > 1)

@@ -24,7 +24,7 @@ from windrow.llm.text_signals import add_signals
 from windrow.llm.token_counts import count_tokens
 from windrow.llm.tokenizer_files import COUNTING_TOKENIZER, ENCODING_TOKENIZER, tokenizer_path
 from windrow.llm.url_filter import filter_urls
-from windrow.runtime import concurrently
+from windrow.runtime import BROADCAST_BYTES, concurrently
 
 SCHEMA = "doc_id long, text string, lang string, repository string, path string, url string"
 TWICE = (100, prose(1, 120), "en", "site", "a/b.txt", "https://example.org/a/1")
@@ -39,7 +39,8 @@ ROWS = [
 ]
 
 # Names that the operators use while they work, and names that need quoting.
-CLASHING = "computed carried_0 id_hash text_hash lines key position _salt _place shape folder component a.b `c`".split()
+CLASHING = """computed carried_0 id_hash text_hash lines key position _salt _slot _ways _place shape folder component
+    a.b `c`""".split()
 
 # Each operator with one of its result columns.
 OPERATORS = {
@@ -78,6 +79,20 @@ def test_operator_answers_every_row_and_carries_other_columns(spark, result_colu
     assert empty.num_rows == 0 and empty.column_names == full.column_names
 
 
+@pytest.mark.parametrize("result_column", ["n_dropped", "n_removed", "inherited", "verdict", "component_size"])
+def test_operator_gives_the_same_rows_when_nothing_is_small_enough_to_broadcast(spark, configure, result_column):
+    unnamed = (None, TWICE[1], None, None, None, None)
+    rows = with_extras(spark, [*ROWS[:-1], *[TWICE, unnamed] * 20], CLASHING)
+
+    def answers() -> Counter:
+        return Counter(map(repr, OPERATORS[result_column](rows).toArrow().to_pylist()))
+
+    by_broadcast = answers()
+    configure(BROADCAST_BYTES, 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert answers() == by_broadcast
+
+
 @pytest.mark.parametrize(
     ("stage", "n_kept"),
     # Five rows are clean prose. Five without words are one group of copies, and the repeated row is another.

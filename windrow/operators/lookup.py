@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType
 
@@ -17,17 +17,21 @@ from windrow.sources import files
 # Keys are counted by hash slot, so that finding the hot ones shuffles few counts however many keys there are.
 SLOTS_PER_TASK = 16
 
+# A Bloom filter has at most so many words of 64 bits. A key sets two bits of one word.
+BLOOM_WORDS = 1 << 20
+MOST_KEYS_PER_WORD = 32
+
 
 class Lookup:
     """A table with one or a few rows per key, computed once and measured before it is joined.
 
-    It is broadcast if its stored size is within `spark.windrow.broadcastBytes`. Otherwise the join shuffles, and
-    every key, null included, that holds more than one task's share of the rows is salted over the tasks it needs.
+    It is broadcast if its uncompressed values are within `spark.windrow.broadcastBytes`. Otherwise the join shuffles,
+    and every key, null included, that holds more than one task's share of the rows is salted over the tasks it needs.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         spark = table.sparkSession
-        path = write_scratch(table)
+        path = write_scratch(table, files.PLAIN_PARQUET_OPTIONS)
         self.keys = list(keys)
         self.table = spark.read.schema(table.schema).parquet(path)
         self.is_small = files.size_in_bytes(spark, path) <= broadcast_bytes(spark)
@@ -37,8 +41,7 @@ class Lookup:
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
         shares = task_count(rows.sparkSession, waves=4)
-        typed_keys = (F.col(key).try_cast(self.table.schema[key].dataType) for key in self.keys)
-        slot = F.pmod(F.xxhash64(*typed_keys), SLOTS_PER_TASK * shares)
+        slot = F.pmod(self._key_hash(), SLOTS_PER_TASK * shares)
         hot = _hot_slots(rows.select(slot.alias("_slot")), shares)
         if not hot.num_rows:
             return rows.join(self.table, self.keys, how)
@@ -54,6 +57,30 @@ class Lookup:
         copied = salted(self.table, "explode(sequence(0L, coalesce(_ways, 1) - 1))")
         return dealt.join(copied, [*self.keys, "_salt"], how).drop("_salt")
 
+    def annotate(self, rows: DataFrame) -> DataFrame:
+        """A left join for wide rows, each with a key of its own, of which the table has only a few.
+
+        If the table is too large to broadcast, a Bloom filter of its keys is, and the rows that it rules out bypass
+        the shuffle. That reads `rows` twice, so it is left out once the keys would saturate the filter.
+        """
+        n_keys = 0 if self.is_small else self.table.count()
+        if not 0 < n_keys <= BLOOM_WORDS * MOST_KEYS_PER_WORD:
+            return self.attach(rows, "left")
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (52, 58))
+
+        def probed(side: DataFrame) -> DataFrame:
+            hashed = side.withColumn("_hash", self._key_hash())
+            return derive(hashed, _word=f"pmod(_hash, {min(n_keys, BLOOM_WORDS)})", _bits=bits).drop("_hash")
+
+        bloom = F.broadcast(summarise(probed(self.table), ["_word"], _held="bit_or(_bits)"))
+        tested = probed(rows).join(bloom, "_word", "left")
+        possible, absent = (tested.where(f"{no} (_held & _bits) <=> _bits") for no in ("", "NOT"))
+        joined = self.attach(possible.drop("_word", "_bits", "_held"), "left")
+        return joined.unionByName(absent.drop("_word", "_bits", "_held"), allowMissingColumns=True)
+
+    def _key_hash(self) -> Column:
+        return F.xxhash64(*(F.col(key).try_cast(self.table.schema[key].dataType) for key in self.keys))
+
 
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a per-key table that is needed only once; see `Lookup`."""

@@ -7,7 +7,7 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -36,7 +36,7 @@ def block_rows(spark: SparkSession) -> int:
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
-    """The largest stored size at which a lookup table is still broadcast."""
+    """The most bytes of uncompressed values with which a lookup table is still broadcast."""
     return int(spark.conf.get(BROADCAST_BYTES, str(16 << 20)))
 
 
@@ -77,13 +77,13 @@ def shared_path(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/windrow-{label}-{uuid.uuid4().hex}"
 
 
-def write_scratch(rows: DataFrame) -> str:
+def write_scratch(rows: DataFrame, options: Mapping[str, str] = files.PARQUET_OPTIONS) -> str:
     """Write `rows` as a new table in the shared folder and return its path. It goes when the application ends."""
     path = shared_path(rows.sparkSession, "scratch")
     owned = _scratch_tables.get()
     if owned is not None:
         owned.append(path)
-    rows.write.options(**files.PARQUET_OPTIONS).parquet(path)
+    rows.write.options(**options).parquet(path)
     file_system, location = files.locate(rows.sparkSession, path)
     file_system.deleteOnExit(location)
     return path

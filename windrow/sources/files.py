@@ -9,6 +9,14 @@ from windrow.functions.times import TIME_FORMAT
 # Rows can hold a fitted model of several megabytes, so Parquet has to check its buffer from the first row on.
 PARQUET_OPTIONS = {"parquet.page.size.row.check.min": "1"}
 
+# Without compression, dictionaries or deltas, so that a table takes as many bytes on disk as its values do in memory.
+PLAIN_PARQUET_OPTIONS = {
+    **PARQUET_OPTIONS,
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.writer.version": "PARQUET_1_0",
+}
+
 # Comma-separated with a header, quoted as in RFC 4180, and with white space left alone.
 CSV_OPTIONS = {
     "header": "true",

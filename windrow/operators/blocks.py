@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,18 @@ Columns = Mapping[str, object]
 BlockFunction = Callable[[dict, pa.Table], Iterable[Columns]]
 RowFunction = Callable[[dict, dict[str, pa.Scalar]], Iterable[Columns]]
 
+OPEN_SUMMARIES = 64
+
+
+class Summary(Protocol):
+    """What a task keeps of a group's rows, in bounded memory."""
+
+    def add(self, rows: pa.Table) -> None:
+        """Take in more rows."""
+
+    def results(self) -> Iterable[Columns]:
+        """The summary as rows."""
+
 
 def count_blocks(rows: DataFrame, keys: Sequence[str], fill: float = 1.0) -> DataFrame:
     """How many blocks each group needs, if they are filled to the share `fill`: `n_blocks`."""
@@ -61,6 +75,17 @@ def map_blocks(rows: DataFrame, keys: Sequence[str], function: BlockFunction, sc
 
     `waves` asks for that many tasks per core, which evens out blocks of unequal cost.
     """
+    return _map_groups(rows.repartition(tasks_for(rows, waves), *keys), keys, function, schema)
+
+
+def map_numbered_blocks(rows: DataFrame, number: str, n_blocks: int, function: BlockFunction, schema: str) -> DataFrame:
+    """`map_blocks` for blocks of equal cost whose `number` counts from 0. Tasks get them in turn instead of by hash."""
+    n_tasks = min(n_blocks, tasks_for(rows, waves=4))
+    dealt = derive(rows, _task=f"int({number} % {n_tasks})").repartitionById(n_tasks, "_task")
+    return _map_groups(dealt, ["_task", number], function, schema).drop("_task")
+
+
+def _map_groups(rows: DataFrame, keys: Sequence[str], function: BlockFunction, schema: str) -> DataFrame:
     ship_package(rows.sparkSession)
     result = _keyed_schema(rows, keys, schema)
     layout = to_arrow_schema(result)
@@ -69,7 +94,7 @@ def map_blocks(rows: DataFrame, keys: Sequence[str], function: BlockFunction, sc
         key = {name: block[name][0].as_py() for name in keys}
         return _to_table(key, function(key, block), layout)
 
-    return rows.repartition(tasks_for(rows, waves), *keys).groupBy(*keys).applyInArrow(on_block, result)
+    return rows.groupBy(*keys).applyInArrow(on_block, result)
 
 
 def map_rows(rows: DataFrame, keys: Sequence[str], function: RowFunction, schema: str) -> DataFrame:
@@ -88,6 +113,42 @@ def map_rows(rows: DataFrame, keys: Sequence[str], function: RowFunction, schema
     return rows.mapInArrow(on_batches, result)
 
 
+def fold_in_place(rows: DataFrame, keys: Sequence[str], start: Callable[[], Summary], schema: str) -> DataFrame:
+    """Let every task sum up its own rows of each group, without a shuffle; the result is `keys` plus `schema`.
+
+    A group thus gets several partial results, which the caller merges. A task holds `OPEN_SUMMARIES` at most.
+    """
+    ship_package(rows.sparkSession)
+    result = _keyed_schema(rows, keys, schema)
+    layout = to_arrow_schema(result)
+
+    def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summaries: dict[tuple, Summary] = defaultdict(start)
+
+        def close_oldest() -> list[pa.RecordBatch]:
+            key = next(iter(summaries))
+            return _to_table(dict(zip(keys, key)), summaries.pop(key).results(), layout).to_batches()
+
+        for batch in batches:
+            for key, some in _by_key(batch, keys):
+                summaries[key].add(some)
+                if len(summaries) > OPEN_SUMMARIES:
+                    yield from close_oldest()
+        while summaries:
+            yield from close_oldest()
+
+    return rows.mapInArrow(on_batches, result)
+
+
+def _by_key(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.Table]]:
+    codes, rows = np.zeros(batch.num_rows, np.int64), pa.table(batch.drop_columns(list(keys)))
+    for name in keys:
+        own = batch[name].dictionary_encode(null_encoding="encode").indices.to_numpy()
+        codes = pa.array(codes * batch.num_rows + own).dictionary_encode().indices.to_numpy().astype(np.int64)
+    for members in np.split(np.argsort(codes, kind="stable"), np.bincount(codes).cumsum())[:-1]:
+        yield tuple(batch[name][members[0]].as_py() for name in keys), rows.take(members)
+
+
 def _keyed_schema(rows: DataFrame, keys: Sequence[str], schema: str) -> StructType:
     """The `keys` as typed in `rows`, followed by the fields of `schema`."""
     types = rows.schema

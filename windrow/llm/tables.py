@@ -1,5 +1,6 @@
-"""The tables of a corpus folder: `documents` (doc_id, text, lang, source), `benchmark` (item_id, text) and `pages`
-(page_id, url, html). They may have further columns.
+"""The tables of a corpus folder: `documents` (doc_id, text, lang, source), `benchmark` (item_id, text), `pages`
+(page_id, url, html), `embeddings` (vec_id, embedding, label) and `conversations` (conv_id, turn, role, text). They may
+have further columns.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from windrow.runtime import stored_bytes
 SMALL_TABLE_BYTES = 16 << 20
 
 # Some writers store a column of nothing but nulls without its type.
-_TEXT_COLUMNS = {"text", "lang", "source", "url", "html"}
+_TEXT_COLUMNS = {"text", "lang", "source", "url", "html", "role"}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:

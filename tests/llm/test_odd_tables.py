@@ -16,6 +16,7 @@ from windrow.llm.decontamination import find_contamination
 from windrow.llm.language import learn_languages
 from windrow.llm.licences import detect_licences, inherit_licences
 from windrow.llm.line_dedup import drop_common_lines
+from windrow.llm.lm_scoring import learn_word_model
 from windrow.llm.quality import judge_quality
 from windrow.llm.simhash import add_fingerprints, group_near_copies
 from windrow.llm.suffix_dedup import remove_repeated_passages
@@ -40,7 +41,7 @@ ROWS = [
 
 # Names that the operators use while they work, and names that need quoting.
 CLASHING = """computed carried_0 id_hash text_hash lines key position _salt _slot _ways _place shape folder component
-    a.b `c`""".split()
+    _word _bits lift log_counts lot a.b `c`""".split()
 
 # Each operator with one of its result columns.
 OPERATORS = {
@@ -54,6 +55,7 @@ OPERATORS = {
     "verdict": filter_urls,
     "decoded": lambda rows: bpe.decode(bpe.encode(rows, file := tokenizer_path(ENCODING_TOKENIZER)), file),
     "component_size": lambda rows: group_near_copies(add_fingerprints(rows)),
+    "perplexity": lambda rows: learn_word_model(rows, n_rounds=1).score(rows),
 }
 
 

@@ -12,6 +12,7 @@ from windrow.llm import bpe
 from windrow.llm.decontamination import find_contamination
 from windrow.llm.language import learn_languages
 from windrow.llm.line_dedup import drop_common_lines
+from windrow.llm.lm_scoring import learn_word_model
 from windrow.llm.quality import judge_quality
 from windrow.llm.simhash import add_fingerprints, group_near_copies
 from windrow.llm.suffix_dedup import remove_repeated_passages
@@ -103,5 +104,16 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.selectExpr("doc_id", fingerprint, "component_id", "component_size")
 
 
+def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability by word frequencies alone and by a maximum-entropy model of words in context.
+
+    Neither saw the seventh marked `held_out`. A document without an id is neither held out nor learned from.
+    """
+    docs = derive(_texts(spark, data_dir), held_out="crc32(string(doc_id)) % 7 = 2")
+    scored = learn_word_model(docs.where("NOT held_out")).score(docs)
+    counts = ["n_tokens", "n_known", "train_tokens"]
+    return scored.selectExpr("doc_id", "held_out IS TRUE AS held_out", *counts, "base_score", "score", "perplexity")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents", "doc_id", "text")

@@ -11,11 +11,11 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, in_id_order, prose, records, stored
-from windrow.llm import queries
+from windrow.llm import queries, suffix_dedup
 from windrow.llm.difference_cover import COVER, PERIOD, SuffixSorter
 from windrow.llm.suffix_buckets import suffix_runs
 from windrow.llm.suffix_dedup import remove_repeated_passages
-from windrow.runtime import BROADCAST_BYTES
+from windrow.runtime import BROADCAST_BYTES, ship_package
 
 
 def brute_removal(texts: list, width: int) -> list[tuple[list, bytes]]:
@@ -33,6 +33,15 @@ def brute_removal(texts: list, width: int) -> list[tuple[list, bytes]]:
     return results
 
 
+def brute_sharing(texts: list, length: int) -> list[list[int]]:
+    """The places of each text's words that lie in `length` consecutive ones which another text has."""
+    words = [tuple((text or "").encode().split()) for text in texts]
+    windows = [[own[i : i + length] for i in range(len(own) - length + 1)] for own in words]
+    holders = Counter(window for own in windows for window in set(own))
+    starts = ([i for i, window in enumerate(own) if holders[window] > 1] for own in windows)
+    return [sorted({i + k for i in own for k in range(length)}) for own in starts]
+
+
 def patchwork(seed: int, source: str, width: int) -> str:
     """Excerpts of about `width` characters from one source, with a little text of their own between them."""
     draw = random.Random(seed)
@@ -81,16 +90,39 @@ def test_removal_equals_brute_force_in_crowded_buckets_too(spark, configure, wid
     configure(BROADCAST_BYTES, broadcast)
     texts = [*ODD_TEXTS, *(patchwork(i, prose(0, 300), width) for i in range(1, 80)), *[prose(100, 200)] * 40]
     texts += [prose(101, 20_000), prose(101, 20_000)[7:], "é" + "ü" * width, "ũ" + "ü" * width + "ö"]
-    found = records(remove_repeated_passages(documents(spark, texts), width, bucket_runs))
+    found = records(remove_repeated_passages(documents(spark, texts), width, bucket_runs, shared_words=17))
+    shared = [[i for span in row["shared_spans"] for i in range(*span.values())] for row in found]
+    assert shared == brute_sharing(texts, 17) and [row["n_shared_words"] for row in found] == list(map(len, shared))
     assert [(row["removed_spans"], row["kept_bytes"]) for row in found] == brute_removal(texts, width)
     assert all(row["kept_text"] == row["kept_bytes"].decode(errors="replace") for row in found)
 
 
+def test_a_passage_of_short_words_is_reported_if_another_document_holds_it(spark):
+    def passage(letter: str, n_words: int) -> str:
+        return " ".join(f"{letter}{i}" for i in range(n_words))
+
+    texts = [f"x {passage('a', 51)} y", passage("a", 51).replace(" ", "\n"), passage("b", 50), passage("b", 50) + " z"]
+    texts += [f"{passage('c', 60)} {passage('c', 60)}", "ho " * 90, "ho " * 51]
+    found = records(remove_repeated_passages(documents(spark, texts), shared_words=51))
+    assert [(row["n_removed"], row["n_shared_words"]) for row in found] == [(0, n) for n in (51, 51, 0, 0, 0, 90, 51)]
+
+
+def test_not_even_exact_copies_count_as_repeated_without_the_sort(spark):
+    class Unsorted(suffix_dedup._Search):
+        def _sort_buckets(self, batches):
+            return (answers[:0] for answers in super()._sort_buckets(batches))
+
+    ship_package(spark)
+    texts = documents(spark, [*[prose(0, 200)] * 3, "ho " * 700])
+    pieces = texts.selectExpr("doc_id AS key", "0L AS check", "doc_id AS owner", "binary(text) AS content")
+    assert Unsorted.to_depth(400, 1024).repeats(pieces).isEmpty()
+
+
 def test_report_equals_brute_force(spark, small_dir):
     texts = [row["text"] for row in stored(small_dir, "documents")]
     expected = [
-        (len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept).hexdigest())
-        for text, (spans, kept) in zip(texts, brute_removal(texts, 400))
+        (len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept).hexdigest(), len(own), bool(own))
+        for text, (spans, kept), own in zip(texts, brute_removal(texts, 400), brute_sharing(texts, 51))
     ]
-    assert any(n_spans for _, _, n_spans, _ in expected)
+    assert any(row[2] for row in expected) and any(row[-1] for row in expected)
     assert [tuple(row.values())[1:] for row in records(queries.suffix_array_dedup(spark, small_dir))] == expected

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import math
+import random
 import re
+from collections import Counter, defaultdict
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import prose, records, stored, table
 from windrow.llm import queries
+from windrow.llm.page_labels import label_pages
 from windrow.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
 from windrow.runtime import BROADCAST_BYTES
 
@@ -22,6 +28,31 @@ def by_rules(url: str | None) -> tuple:
     return host, path, rule and rule.host + rule.path, rule and rule.verdict
 
 
+def plain_leaves(urls: list[tuple[list[str], bool | None]], depth: int = 0) -> list[list]:
+    """The (segments, label) pairs of one host, grouped by template, by plain recursion with the default options."""
+    below = [url for url in urls if len(url[0]) > depth]
+    seen, branches, merged = Counter(path[depth] for path, _ in below), defaultdict(list), defaultdict(list)
+    for url in below:
+        branches[url[0][depth] if seen[url[0][depth]] >= 5 else "*"].append(url)
+    for name, own in branches.items():
+        (n, unwanted), (n_all, unwanted_all) = tally(own), tally(below)
+        share = unwanted_all / (n_all or 1)
+        is_typical = abs(unwanted - n * share) <= 3 * math.sqrt(n * share * (1 - share))
+        merged[name if n < 5 else None if is_typical else int(5 * purity(own))] += own
+    ending = [url for url in urls if len(url[0]) == depth]
+    return [ending] * bool(ending) + [leaf for own in merged.values() for leaf in plain_leaves(own, depth + 1)]
+
+
+def tally(urls: list) -> tuple[int, int]:
+    labels = [label for _, label in urls if label is not None]
+    return len(labels), sum(labels)
+
+
+def purity(urls: list) -> float:
+    n, unwanted = tally(urls)
+    return (unwanted + 2) / (n + 4)
+
+
 def assert_follows_rules(found: list[dict], urls: list) -> None:
     parts = [(row["host"], row["path"], row["rule"], row["rule"] and row["verdict"]) for row in found]
     assert parts == list(map(by_rules, urls))
@@ -70,6 +101,49 @@ def test_templates_carry_labels_to_unlabelled_urls(spark, configure, broadcast):
     assert {row.purity for row in found if "print" in row.url} == {(8 + 2) / (8 + 4)}
 
 
+def test_the_tree_equals_plain_recursion_at_any_depth(spark):
+    draw, urls = random.Random(0), []
+    for _ in range(900):
+        path = draw.choices("abcdefg", [30, 20, 10, 5, 1, 1, 1], k=draw.randrange(4))
+        urls.append((path, draw.choice([None, *[draw.random() < (0.95 if "b" in path[:2] else 0.1)] * 2])))
+    for depth in (4, 12, 300):
+        urls += [([*"y" * depth, kind, "z" * (i + 1)], kind == "spam") for kind in ("spam", "ham") for i in range(50)]
+    urls += [(["loop"] * depth, True) for depth in range(1, 200)]
+    pages = table(spark, "url string, spam boolean", [("http://a.org/" + "/".join(path), spam) for path, spam in urls])
+    found, leaves = filter_urls(pages, unwanted=F.col("spam")).collect(), defaultdict(set)
+    for row in found:
+        leaves[row.template, row.purity].add(row.path)
+    expected = {frozenset("/" + "/".join(path) for path, _ in leaf): purity(leaf) for leaf in plain_leaves(urls)}
+    assert {frozenset(paths): own for (_, own), paths in leaves.items()} == expected
+    assert all((row.verdict == BLOCK) == row.spam for row in found if row.path.startswith("/y/"))
+
+
+def test_pages_are_labelled_by_their_defects_and_the_report_blocks_their_sections(spark, tmp_path):
+    article = f"<article><p>{prose(0, 60)}</p></article>"
+    sections = {
+        "story": (f"<title>News</title><script>if (a && b || !c) {'!#$' * 90}</script><a href=/>Home</a>{article}", []),
+        "print": (f"<META content='NOINDEX, follow' name=robots>{article}", ["no_index"]),
+        "gone": (f"<title>Page not found</title>{article}", ["dead_end"]),
+        "blank": (f"<body>{' ' * 99}<!-- {article}", ["thin"]),
+        "links": (article + f"<a href=/x><b>{prose(1, 9)}</b></a>" * 30, ["mostly_links"]),
+        "noise": (article.replace(" ", " ** "), ["garbled"]),
+        "uncrawled": (None, None),
+    }
+    labelled = label_pages(table(spark, "html string", [(html,) for html, _ in sections.values()])).collect()
+    assert [(row.html, row.defects) for row in labelled] == list(sections.values())
+
+    rows = [(name, i, html if i < 20 else None) for name, (html, _) in sections.items() for i in range(25)]
+    pages = [{"page_id": i, "url": f"https://site.org/{name}/{i}", "html": html} for name, i, html in rows]
+    pq.write_table(pa.Table.from_pylist(pages), tmp_path / "pages.parquet")
+    verdicts = {(row.path.split("/")[1], row.verdict) for row in queries.url_filters(spark, str(tmp_path)).collect()}
+    assert verdicts == {(name, BLOCK if defects else ALLOW) for name, (_, defects) in sections.items()}
+
+
+def test_report_on_no_pages_is_empty(spark, tmp_path):
+    table(spark, "page_id long, url string, html string", []).write.parquet(str(tmp_path / "pages.parquet"))
+    assert queries.url_filters(spark, str(tmp_path)).collect() == []
+
+
 def test_report_follows_the_rules_and_runs_no_python(spark, medium_dir, capsys):
     report = queries.url_filters(spark, medium_dir)
     assert_follows_rules(records(report, "page_id"), [row["url"] for row in stored(medium_dir, "pages", "page_id")])

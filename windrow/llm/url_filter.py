@@ -5,20 +5,22 @@ labels look alike are merged together with everything below them. Each path ends
 `/{en..fr}/tag/*`, which is rejected if its labelled URLs are, after smoothing, nearly all unwanted. A few labelled URLs
 thus settle whole sections of a site.
 
-The tree is built from counts per host and path, and every join back goes through a measured or salted lookup.
+The tree is built from counts per host and path, and every join back goes through a measured or salted lookup. It has no
+greatest depth, but only its forks cost a level: stretches without one are passed in a single step.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.llm.columns import Carrier, ascii_lower
-from windrow.operators.frames import derive, summarise
+from windrow.operators.frames import derive, largest, summarise
 from windrow.operators.lookup import attach
 from windrow.runtime import materialise
 
@@ -44,7 +46,7 @@ class TemplateOptions:
     A segment is variable if fewer than `min_urls` URLs have it in that place. A branch with fewer than `min_labels`
     labels is merged with no other. Those within `max_z` standard errors of their parent's share of unwanted URLs are
     merged, and the others if their purity lies in the same of `purity_bands` bands. Purity starts from `prior_labels`
-    imagined labels, half of them unwanted. Level `max_depth` takes all the rest of a path as one segment.
+    imagined labels, half of them unwanted.
     """
 
     min_urls: int = 5
@@ -53,7 +55,6 @@ class TemplateOptions:
     purity_bands: int = 5
     prior_labels: float = 4.0
     reject_purity: float = 0.8
-    max_depth: int = 6
 
     @property
     def purity(self) -> str:
@@ -88,18 +89,40 @@ def filter_urls(
 def learn_templates(labelled: DataFrame, options: TemplateOptions = TemplateOptions()) -> DataFrame:
     """For each (host, shape) of `labelled`, which has the nullable label `unwanted`, its `template` and `purity`."""
     counts = {"n_urls": "count(*)", "n_labelled": "count(unwanted)", "n_unwanted": "count_if(unwanted)"}
-    segments = f"IF(shape = '', array(), split(shape, '/', {options.max_depth}))"
-    shapes = materialise(derive(summarise(labelled, ["host", "shape"], **counts), segments=segments, template="''"))
-    for level in range(shapes.selectExpr("coalesce(max(size(segments)), 0)").first()[0]):
-        shapes = derive(shapes, segment=f"get(segments, {level})")
-        branches = _merged_branches(shapes.where("segment IS NOT NULL"), options)
-        shapes = attach(shapes, branches, ["host", "template", "segment"], "left")
+    segments = "IF(shape = '', array(), split(shape, '/'))"
+    shapes = materialise(derive(summarise(labelled, ["host", "shape"], **counts), rest=segments, template="''"))
+    settled = []
+    while depth := largest(shapes.selectExpr("size(rest) AS depth"), "depth"):
+        settled.append(shapes.where("size(rest) = 0"))
+        shapes = derive(shapes.where("size(rest) > 0"), segment="rest[0]", rest="slice(rest, 2, size(rest))")
+        shapes = attach(shapes, _merged_branches(shapes, options), ["host", "template", "segment"])
         shapes = materialise(derive(shapes, template="concat_ws('/', template, merged)").drop("segment", "merged"))
+        if depth > 2:
+            shapes = materialise(_moved_to_next_fork(shapes, options))
+    shapes = reduce(DataFrame.unionByName, settled, shapes)
     templates = derive(summarise(shapes, ["host", "template"], **_SUMS), purity=options.purity).drop(*_SUMS)
     judged = attach(shapes, templates, ["host", "template"])
     return judged.selectExpr("host", "shape", "IF(template = '', '/', template) AS template", "purity")
 
 
+def _moved_to_next_fork(shapes: DataFrame, options: TemplateOptions) -> DataFrame:
+    """Move the segments in which no two paths below a node differ from the `rest` into the template.
+
+    Below a node with too few URLs, all segments are variable and nothing ever forks.
+    """
+    node = ["host", "template"]
+    below = summarise(shapes.where("size(rest) > 0"), node, n_below="sum(n_urls)", last="max(rest)")
+    compared = attach(shapes, below.where(f"n_below >= {options.min_urls}").drop("n_below"), node)
+    differs_at = "nullif(array_position(zip_with(rest, slice(last, 1, size(rest)), (a, b) -> a != b), true), 0)"
+    forks = summarise(compared, node, n_shared=f"int(coalesce(min({differs_at}) - 1, max(size(rest))))")
+    passed = "IF(n_shared IS NULL, array_repeat('*', size(rest)), slice(rest, 1, n_shared))"
+    return derive(
+        attach(shapes, forks, node, "left"),
+        template=f"concat_ws('/', template, {passed})",
+        rest="slice(rest, coalesce(n_shared, size(rest)) + 1, size(rest))",
+    ).drop("n_shared")
+
+
 def _merged_branches(shapes: DataFrame, options: TemplateOptions) -> DataFrame:
     """For every `segment` below a node (host, template), the name `merged` of the branch that it joins."""
     node = ["host", "template"]

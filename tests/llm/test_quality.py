@@ -12,7 +12,7 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, documents, in_id_order, prose, records, stored
 from windrow.llm import queries
 from windrow.llm.label_model import Rule, estimate_accuracies
-from windrow.llm.quality import judge_quality
+from windrow.llm.quality import RULES, judge_quality
 from windrow.llm.text_signals import add_signals
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -80,6 +80,45 @@ def test_one_objection_is_outvoted_but_junk_and_abuse_go(spark):
     assert [row["kept"] for row in found] == [True] * 201 + [False] * 40
 
 
+def test_a_topic_word_is_no_abuse_but_mixed_kinds_are(spark, medium_dir):
+    # Both texts are made up.
+    notice = (
+        "From next Monday the town will collect trash twice a week. Please put your trash in the grey bin and leave "
+        "it at the kerb before seven in the morning. Glass, paper and garden waste have their own containers, which "
+        "we empty on Fridays. If your trash was missed, call the office and a crew will come back within two working "
+        "days. Thank you for keeping our streets clean."
+    )
+    rant = notice.replace("the office", "the pathetic office")
+    texts = [notice, rant, *(row["text"] for row in stored(medium_dir, "documents"))]
+    found = records(judge_quality(add_signals(documents(spark, texts)).drop("text")))
+    assert [(row["objections"], row["kept"]) for row in found[:2]] == [
+        (["degrading"], True),
+        (["contempt", "degrading"], False),
+    ]
+
+
+def test_posteriors_equal_expectation_maximisation_over_single_documents(spark):
+    def plain_posteriors(rules: list[Rule], votes: list[tuple]) -> np.ndarray:
+        weight, columns, good, bad = 10 + len(votes) / 1000, np.array(votes).T, *np.zeros((2, len(votes)))
+        for _ in range(500):
+            if_good = (good.sum() + 0.85 * weight) / (good.sum() + bad.sum() + weight)
+            if_bad = 1 - if_good
+            for rule, own in zip(rules, columns):
+                on_good = (good[own == 1].sum() + 0.98 * weight) / (good[own != 0].sum() + weight)
+                on_good = min(max(on_good, 0.9), rule.best_accuracy)
+                on_bad = max((bad[own == -1].sum() + 0.5 * weight) / (bad[own != 0].sum() + weight), 1 - on_good)
+                if_good = if_good * np.choose(own + 1, [1 - on_good, 1, on_good])
+                if_bad = if_bad * np.choose(own + 1, [on_bad, 1, 1 - on_bad])
+            good, bad = if_good / (if_good + if_bad), if_bad / (if_good + if_bad)
+        return good
+
+    texts = [*ODD_TEXTS, *(prose(i, 60) + " $ trash" * (i % 9 // 6 * i // 9) for i in range(90)), *map(spoilt, range(20))]
+    ballots = [f"array({', '.join(rule.vote for rule in rules)})" for rules in RULES.values()]
+    judged = judge_quality(add_signals(documents(spark, texts)))
+    found, *votes = zip(*judged.selectExpr("quality_probability", *ballots).collect())
+    np.testing.assert_allclose(found, np.prod(list(map(plain_posteriors, RULES.values(), votes)), axis=0), atol=1e-6)
+
+
 @pytest.mark.parametrize(("n_clean", "n_copies"), [(1, 0), (100, 0), (100, 60), (0, 30)])
 def test_verdicts_hold_without_junk_and_under_a_flood_of_it(spark, n_clean, n_copies):
     texts = [prose(i, 100) for i in range(n_clean)] + [spoilt(0)] * n_copies

@@ -31,11 +31,15 @@ MIN_ACCURACY_ON_GOOD = 0.9
 
 
 class Rule(NamedTuple):
-    """Votes against a row where the SQL condition `bad` holds, else for it where `good` holds, else abstains."""
+    """Votes against a row where the SQL condition `bad` holds, else for it where `good` holds, else abstains.
+
+    A rule that is known to misfire can bound its `best_accuracy` on good rows, however a corpus makes it look.
+    """
 
     name: str
     good: str
     bad: str
+    best_accuracy: float = 1.0
 
     @property
     def vote(self) -> str:
@@ -101,7 +105,8 @@ def estimate_accuracies(
 
     good = bad = posterior = np.zeros(len(counts))
     for _ in range(max_steps):
-        on_good = share(good @ (votes > 0), good @ (votes != 0), PRIOR_ACCURACY_ON_GOOD).clip(MIN_ACCURACY_ON_GOOD)
+        on_good = share(good @ (votes > 0), good @ (votes != 0), PRIOR_ACCURACY_ON_GOOD)
+        on_good = on_good.clip(MIN_ACCURACY_ON_GOOD, [rule.best_accuracy for rule in rules])
         on_bad = share(bad @ (votes < 0), bad @ (votes != 0), PRIOR_ACCURACY_ON_BAD).clip(1 - on_good)
         model = LabelModel(tuple(rules), share(good.sum(), good.sum() + bad.sum(), PRIOR_GOOD_SHARE), on_good, on_bad)
         posterior, before = model.posterior(votes), posterior

@@ -30,6 +30,11 @@ def _low_is_good(name: str, value: str, good: float, bad: float) -> Rule:
     return Rule(name, f"{value} <= {good}", f"{value} >= {bad}")
 
 
+def _abuse(kind: str, innocent_share: float = 0.0) -> Rule:
+    """The kinds share no word, so that their agreement is evidence. Abuse mixes them, while a topic repeats one."""
+    return Rule(kind, f"n_{kind} = 0", f"n_{kind} >= 3 OR {_ratio(f'n_{kind}')} >= 0.005", 1 - innocent_share)
+
+
 _SHORT_WORDS, _WORD_LENGTH = _ratio("n_short_words"), _ratio("word_chars")
 
 RULES: Mapping[str, Sequence[Rule]] = {
@@ -45,9 +50,10 @@ RULES: Mapping[str, Sequence[Rule]] = {
         Rule("word_length", f"{_WORD_LENGTH} BETWEEN 3.5 AND 8", f"{_WORD_LENGTH} NOT BETWEEN 3 AND 10"),
     ),
     "tone": (
-        _low_is_good("many_insults", "n_insults", 0, 3),
-        _low_is_good("varied_insults", "n_distinct_insults", 1, 2),
-        _low_is_good("dense_insults", _ratio("n_insults"), 0.001, 0.01),
+        _abuse("name_calling"),
+        _abuse("profanity"),
+        _abuse("contempt", innocent_share=0.02),
+        _abuse("degrading", innocent_share=0.02),
     ),
 }
 

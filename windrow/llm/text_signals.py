@@ -14,12 +14,13 @@ from windrow.llm.batches import Words, owners_of, raw_bytes, split_words, sums_b
 
 SYMBOLS = "#*$%&|<>"
 
-# Common English words of abuse.
-INSULTS = (
-    "asshole", "bastard", "bitch", "cretin", "disgusting", "dumb", "dumbass", "fuck", "fucking", "idiot", "idiotic",
-    "idiots", "imbecile", "jerk", "loser", "losers", "moron", "morons", "pathetic", "scum", "scumbag", "shit", "stupid",
-    "trash", "ugly", "worthless",
-)
+# Common English words of abuse, by kind. Those of the last two kinds also have innocent, literal senses.
+ABUSE = {
+    "n_name_calling": ("cretin", "idiot", "idiots", "imbecile", "jerk", "loser", "losers", "moron", "morons", "scumbag"),
+    "n_profanity": ("asshole", "bastard", "bitch", "dumbass", "fuck", "fucking", "shit"),
+    "n_contempt": ("disgusting", "dumb", "idiotic", "pathetic", "stupid", "ugly", "worthless"),
+    "n_degrading": ("clown", "filth", "scum", "trash", "vermin"),
+}
 
 SIGNALS = {
     "n_words": "runs of characters other than ASCII white space",
@@ -33,8 +34,7 @@ SIGNALS = {
     "n_shouted_words": "words of two or more characters whose letters are all capitals",
     "n_short_words": "words of up to three letters, which are mostly function words",
     "n_top_word": "occurrences of the most frequent word",
-    "n_insults": "words of INSULTS, whatever their case and the punctuation around them",
-    "n_distinct_insults": "different ones among those",
+    **dict.fromkeys(ABUSE, "words of that kind of ABUSE, whatever their case and the punctuation around them"),
 }
 
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS.encode()))
@@ -42,7 +42,7 @@ _IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
 
 
 def add_signals(docs: DataFrame) -> DataFrame:
-    """Add the counts listed in `SIGNALS`. For null and empty texts all are 0."""
+    """Add the counts listed in `SIGNALS`. For null and empty texts all are 0. A whole text must fit in a task."""
     return with_computed(docs, ["text"], _measure, ", ".join(f"{name} long" for name in SIGNALS))
 
 
@@ -60,8 +60,6 @@ def _measure(texts: pa.Array) -> list[np.ndarray]:
     letters, offsets = raw_bytes(vocabulary)
     lengths = pc.utf8_length(vocabulary).to_numpy()
     bare = pc.ascii_trim(pc.ascii_lower(vocabulary), string.punctuation)
-    insults = pc.index_in(bare, pa.array(INSULTS)).fill_null(-1).to_numpy()
-    used_insults = np.unique((own_rows << 32 | insults[own_codes])[insults[own_codes] >= 0])
     top_word = np.zeros(len(texts), np.int64)
     np.maximum.at(top_word, own_rows, frequencies)
     lines = [_lines_with_words(text or b"") for text in texts.cast(pa.large_binary()).to_pylist()]
@@ -77,8 +75,7 @@ def _measure(texts: pa.Array) -> list[np.ndarray]:
         "n_shouted_words": total(np.asarray(pc.utf8_is_upper(vocabulary)) & (lengths > 1)),
         "n_short_words": total(np.asarray(pc.utf8_is_alpha(vocabulary)) & (lengths <= 3)),
         "n_top_word": top_word,
-        "n_insults": total(insults >= 0),
-        "n_distinct_insults": np.bincount(used_insults >> 32, minlength=len(texts)),
+        **{name: total(pc.is_in(bare, pa.array(listed))) for name, listed in ABUSE.items()},
     }
     return [found[name] for name in SIGNALS]
 

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-import math
+import re
+from collections import Counter
+from itertools import pairwise
+from pathlib import Path, PurePosixPath
 
+import numpy as np
+import pandas as pd
 import pytest
 
-from tests.llm.corpus import prose, table
+from tests.llm.corpus import prose, records, stored, table, write_corpus
+from windrow.llm import queries
 from windrow.llm.licence_templates import ALL_RIGHTS_RESERVED, TEMPLATES, WORDINGS
-from windrow.llm.licences import UNRECOGNISED, TemplateIndex, detect_licences, inherit_licences
+from windrow.llm.licences import UNRECOGNISED, TemplateIndex, detect_licences, inherit_licences, read_templates
 from windrow.runtime import BROADCAST_BYTES
 
 INDEX = TemplateIndex(TEMPLATES)
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
 
 
 def licence_of(text: str) -> str | None:
@@ -19,15 +26,41 @@ def licence_of(text: str) -> str | None:
     return found and found[0]
 
 
+def dense_match(passage: str) -> tuple[str, float]:
+    """The closest template and its cosine, from a full matrix of terms that shares no code with the index."""
+
+    def terms(text: str) -> Counter:
+        words = re.findall(r"[a-z0-9]+(?:\.\d+)?", text.lower().replace("licence", "license"))
+        words = [word for word in words if word not in ("a", "the")]
+        return Counter([*words, *map("+".join, pairwise(words))])
+
+    names = [name for name, _ in TEMPLATES]
+    counts = pd.DataFrame([*(terms(text) for _, text in TEMPLATES), terms(passage)])
+    users = counts[:-1].notna().groupby(np.array(names)).any().sum().clip(lower=1)
+    weights = ((1 + np.log(counts)) * np.log(1 + len(set(names)) / users)).fillna(0).to_numpy()
+    *templates, ours = weights / np.linalg.norm(weights, axis=1, keepdims=True)
+    return names[(templates @ ours).argmax()], pytest.approx((templates @ ours).max())
+
+
 def test_sparse_cosine_equals_the_dense_one():
     passage = "This library may be used under the GNU Lesser General Public Licence, version 2.1 or later"
-    ours = INDEX.vector(passage)
-    cosines = []
-    for licence, text in TEMPLATES:
-        theirs = INDEX.vector(text)
-        product = sum(weight * theirs.get(term, 0) for term, weight in ours.items())
-        cosines.append((product / math.hypot(*ours.values()) / math.hypot(*theirs.values()), licence))
-    assert INDEX.closest(passage)[:2] == ("LGPL-2.1", pytest.approx(max(cosines)[0]))
+    assert INDEX.closest(passage)[:2] == dense_match(passage) and dense_match(passage)[0] == "LGPL-2.1"
+
+
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="this system keeps no licence texts")
+def test_whole_licence_files_get_their_own_name_or_none(spark, tmp_path):
+    known = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1"}
+    known |= {"LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0", "BSD": "BSD-3-Clause"}
+    older = {"GPL-1": "GPL-1.0", "LGPL-2": "LGPL-2.0", "MPL-1.1": "MPL-1.1", "GFDL-1.3": "GFDL-1.3"}
+    texts = {name: (SYSTEM_LICENCES / file).read_text() for file, name in (known | older).items()}
+    for name, text in texts.items():
+        (tmp_path / f"{name}.txt").write_text(text)
+    files = table(spark, "name string, path string, text string", [(n, "COPYING", t[:-90]) for n, t in texts.items()])
+
+    by_default = {row.name: row.own_licence for row in detect_licences(files).collect()}
+    assert by_default == {name: name for name in known.values()} | dict.fromkeys(older.values(), UNRECOGNISED)
+    for row in detect_licences(files, [*TEMPLATES, *read_templates(spark, str(tmp_path))]).collect():
+        assert row.own_licence == row.name and row.own_similarity > 0.95
 
 
 @pytest.mark.parametrize("licence", WORDINGS)
@@ -83,3 +116,23 @@ def test_files_inherit_from_the_nearest_folder(spark, configure, broadcast):
     assert len(found) == len(cases)
     assert {(row.repository, row.path, row.text, row.licence, row.licence_path) for row in found} == set(cases)
     assert all(row.inherited == (row.licence_path not in (None, row.path)) for row in found)
+
+
+def test_report_equals_dense_cosines_and_a_walk_up_the_folders(spark, medium_dir):
+    docs, expected, matches, stated = stored(medium_dir, "documents"), [], {}, {}
+    for doc in docs:
+        doc["path"] = PurePosixPath(*str(doc["doc_id"] // 10), str(doc["doc_id"]))
+        for line in re.findall("(?im)^.*(?:licensed? |license\\.|rights reserved).*$", doc["text"]):
+            doc["own"] = *matches.setdefault(line, matches.get(line) or dense_match(line)), str(doc["path"])
+            stated.setdefault((doc["source"], doc["path"].parent), []).append(doc["own"])
+    for doc in docs:
+        above = (stated[doc["source"], folder] for folder in doc["path"].parents if (doc["source"], folder) in stated)
+        expected.append([doc["own"]] if "own" in doc else next(above, [(None, None, None)]))
+    found = records(queries.licence_scan(spark, medium_dir))
+    assert any(row["inherited"] for row in found)
+    for row, nearest in zip(found, expected, strict=True):
+        assert (row["licence"], row["similarity"], row["licence_path"]) in nearest
+
+
+def test_report_on_no_documents_is_empty(spark, tmp_path):
+    assert queries.licence_scan(spark, write_corpus(tmp_path, [])).collect() == []

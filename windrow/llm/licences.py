@@ -17,32 +17,47 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from windrow.llm.batches import with_computed
 from windrow.llm.columns import Carrier
 from windrow.llm.licence_templates import ALL_RIGHTS_RESERVED, TEMPLATES
 from windrow.operators.frames import derive, first_rows
 from windrow.operators.lookup import attach
-from windrow.runtime import materialise
+from windrow.runtime import materialise, stored_bytes
 
 UNRECOGNISED = "NOASSERTION"
 MAX_TEMPLATE_CHARS = 32 << 20
 
+# Titles of related licences differ in one word, so a title must match almost exactly.
+MIN_TITLE_SIMILARITY = 0.95
+
 _LICENCE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w-]+(\.\d+)*)?(\.(txt|md|rst|lesser))?$"
 _CUE = r"(?i)licen[cs]e|rights reserved|permission|distribut|public domain|released under|\bcc[ -]?(by|0)"
 _HOLDER = re.compile(r"(?m)(copyright\s+(\(c\)|©|\d{4})|©).{0,120}?(?=all rights|licen[cs]ed|released|\.\s|$)")
+_TITLE = re.compile(r"(?is)\s*(.{0,120}?\bversion\s+\d+(\.\d+)?|[^\n]*)")
 _TOKEN = re.compile(r"[^\W_]+(?:\.\d+)?")
 
 
+def read_templates(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    """The full licence texts in a folder, as templates that are named after their files, such as `GPL-3.0.txt`."""
+    texts = spark.read.text(folder, wholetext=True)
+    if stored_bytes(texts) > MAX_TEMPLATE_CHARS:
+        raise ValueError(f"{folder} holds more than {MAX_TEMPLATE_CHARS} bytes")
+    named = texts.select("_metadata.file_name", "value").collect()
+    return sorted((name.removesuffix(".txt"), text) for name, text in named)
+
+
 def detect_licences(
     files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_similarity: float = 0.6
 ) -> DataFrame:
     """Add `is_licence_file`, by `path`, and the `own_licence` that `text` states, with its cosine `own_similarity`.
 
-    `templates` are pairs of an identifier and a text. Of several notices, the one with most matching text wins, and any
-    licence beats "all rights reserved"; ties go to the earlier notice and template. Without a match, as for null and
-    empty texts, both are null, but a licence file is then `NOASSERTION`. A null path is no licence file.
+    `templates` are pairs of an identifier and a text; `read_templates` adds full texts to the standard ones. A licence
+    file is matched as a whole, or failing that by its title, and is otherwise `NOASSERTION`. In other files the notice
+    with most matching text wins, and any licence beats "all rights reserved"; ties go to the earlier notice and
+    template. Without one, as for null and empty texts, both results are null. A null path is no licence file. A text
+    of any length is searched whole and must fit in a task.
     """
     if not 0 < sum(len(text) for _, text in templates) <= MAX_TEMPLATE_CHARS:
         raise ValueError(f"the templates must have 1 to {MAX_TEMPLATE_CHARS} characters")
@@ -131,8 +146,11 @@ class TemplateIndex:
         return self._licences[best], min(products[best] / (math.hypot(*vector.values()) or 1), 1.0), products[best]
 
     def best_notice(self, text: str, as_a_whole: bool, min_similarity: float) -> tuple[str, float] | None:
-        """The licence and cosine of the weightiest passage that is similar enough to a template."""
-        passages = dict.fromkeys([text] * as_a_whole + list(self._legal_passages(text)))
+        """The licence and cosine of the whole text, or else of its weightiest passage, if similar enough."""
+        if as_a_whole:
+            whole, title = self.closest(text), self.closest(_TITLE.match(text)[1])
+            return whole[:2] if whole[1] >= min_similarity else title[:2] if title[1] >= MIN_TITLE_SIMILARITY else None
+        passages = dict.fromkeys(self._legal_passages(text))
         matches = [match for match in map(self.closest, passages) if match[1] >= min_similarity]
         best = max(matches, key=lambda match: (match[0] != ALL_RIGHTS_RESERVED, match[1] * match[2]), default=None)
         return best and best[:2]

@@ -6,13 +6,14 @@ They return digests instead of texts and ids, so that two runs or two corpora ar
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from windrow.llm import bpe
 from windrow.llm.decontamination import find_contamination
 from windrow.llm.language import learn_languages
+from windrow.llm.licences import detect_licences, inherit_licences
 from windrow.llm.line_dedup import drop_common_lines
 from windrow.llm.lm_scoring import learn_word_model
+from windrow.llm.page_labels import label_pages
 from windrow.llm.quality import judge_quality
 from windrow.llm.simhash import add_fingerprints, group_near_copies
 from windrow.llm.suffix_dedup import remove_repeated_passages
@@ -54,10 +55,14 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, what is left once every passage of 400 bytes that the corpus holds twice is cut out."""
-    cut = remove_repeated_passages(_texts(spark, data_dir), min_bytes=400)
+    """Per document, what is left once every passage of 400 bytes that the corpus holds twice is cut out.
+
+    `n_shared_words` counts its words in passages of over 50 words that another document holds, however few their bytes.
+    """
+    cut = remove_repeated_passages(_texts(spark, data_dir), min_bytes=400, shared_words=51)
     left = ["bigint(size(removed_spans)) AS n_spans", "sha2(kept_bytes, 256) AS kept_sha256"]
-    return cut.selectExpr("doc_id", "n_bytes", "n_removed", *left)
+    shared = ["n_shared_words", "n_shared_words > 0 AS shares_passage"]
+    return cut.selectExpr("doc_id", "n_bytes", "n_removed", *left, *shared)
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +76,19 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.selectExpr("doc_id", "held_out IS TRUE AS held_out", "lang_pred", "score")
 
 
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the licence that its own text states, or else the one stated in the nearest folder above it.
+
+    A source is a repository that shelves its documents by the digits of their ids, so that 1234 is `1/2/3/1234`.
+    A document that states a licence serves as the licence file of its folder.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents", "doc_id", "text", "source")
+    shelved = derive(docs, repository="source", path="regexp_replace(string(doc_id DIV 10), '.', '$0/') || doc_id")
+    detected = derive(detect_licences(shelved).drop("text"), is_licence_file="own_licence IS NOT NULL")
+    columns = ["doc_id", "repository", "path", "licence", "similarity", "inherited", "licence_path"]
+    return inherit_licences(detected).select(columns)
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its words lie in ten-word runs of benchmark items, and of which items."""
     found = find_contamination(_texts(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"), 10)
@@ -79,14 +97,9 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_filters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on every page's URL: by `URL_RULES`, or else by how the crawled pages of its template turned out.
-
-    A page turned out unwanted if over a twentieth of its visible text is symbols and exclamation marks.
-    """
-    pages = read_corpus_table(spark, data_dir, "pages", "page_id", "url", "html")
-    pages = derive(pages, visible="regexp_replace(html, '<[^<>]*+>', '')")
-    junk = F.expr("20 * regexp_count(visible, '[!#$%&*|]') > length(visible)")
-    judged = filter_urls(pages, URL_RULES, junk)
+    """The verdict on every page's URL: by `URL_RULES`, or else by how the crawled pages of its template turned out."""
+    pages = label_pages(read_corpus_table(spark, data_dir, "pages", "page_id", "url", "html"))
+    judged = filter_urls(pages, URL_RULES, pages.unwanted)
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -37,6 +38,24 @@ def test_spans_and_items_worked_out_by_hand(spark, shard_bytes):
     assert [(row["n_words"], row["n_hit"]) for row in found] == [(7, 5), (8, 7), (3, 0), (3, 0), (3, 1), (0, 0)]
 
 
+def test_hits_equal_trying_every_window_at_every_word(spark):
+    def words(text: str) -> list[bytes]:
+        return re.findall(rb"[0-9a-z\x80-\xff]+", text.encode().lower())
+
+    draw = random.Random(0)
+    texts = ["".join(draw.choices(["Ho ", "ho,", "é ", "É-", "7\n", "x_"], k=size)) for size in range(3, 120)]
+    items, expected = list(enumerate(texts[:12])), []
+    for own in map(words, texts):
+        hit, item_ids = set(), set()
+        for item_id, item in ((item_id, words(text)) for item_id, text in items):
+            for window in (item[i : i + 5] for i in range(max(len(item) - 4, 1))):
+                for start in (i for i in range(len(own)) if own[i : i + len(window)] == window):
+                    hit, item_ids = hit.union(range(start, start + len(window))), item_ids | {str(item_id)}
+        expected.append((len(own), len(hit), sorted(item_ids)))
+    found = find_contamination(documents(spark, texts), table(spark, "item_id long, text string", items), 5)
+    assert [(row["n_words"], row["n_hit"], row["item_ids"]) for row in records(found)] == expected
+
+
 def test_report_equals_its_statement(spark, medium_dir):
     expected = run_sql(BENCHMARK_DECONTAMINATION, medium_dir)
     assert any(expected["contaminated"].to_pylist())

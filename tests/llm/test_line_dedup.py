@@ -1,7 +1,10 @@
-"""Line dedup on cases worked out by hand, and against SQL."""
+"""Line dedup on cases worked out by hand, and against plain Python and SQL."""
 
 from __future__ import annotations
 
+import random
+from collections import defaultdict
+
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, records, run_sql, table, write_corpus
 from windrow.llm import queries
@@ -34,6 +37,23 @@ def test_shortened_documents_get_their_new_length(spark):
     assert sorted(map(tuple, found.collect())) == [(0, "é", 1), (1, "", 0), *rows[2:]]
 
 
+def test_kept_lines_equal_plain_counting(spark):
+    draw = random.Random(0)
+    pool = [edge + change(prose(i, 3)) for i in range(150) for change in (str, str.upper) for edge in ("", " \t", "\xa0")]
+    docs, holders = [draw.choices([*pool, ""], k=draw.randint(1, 9)) for _ in range(200)], defaultdict(set)
+
+    def key(line: str) -> str:
+        return line.encode().strip().lower().decode()
+
+    for doc_id, lines in enumerate(docs):
+        for line in lines:
+            holders[key(line)].add(doc_id)
+    keepers = {line: max(own) for line, own in holders.items() if len(line) >= 20 and len(own) >= 3}
+    kept = ["\n".join(line for line in lines if keepers.get(key(line), i) == i) for i, lines in enumerate(docs)]
+    found = records(drop_common_lines(documents(spark, list(map("\n".join, docs)))))
+    assert keepers and [row["kept_text"] for row in found] == kept
+
+
 def test_report_equals_its_statement(spark, medium_dir):
     assert_same_rows(queries.line_dedup(spark, medium_dir), run_sql(LINE_DEDUP, medium_dir))
 

@@ -41,7 +41,7 @@ ROWS = [
 
 # Names that the operators use while they work, and names that need quoting.
 CLASHING = """computed carried_0 id_hash text_hash lines key position _salt _slot _ways _place shape folder component
-    _word _bits lift log_counts lot a.b `c`""".split()
+    _word _bits check owner lift log_counts lot a.b `c`""".split()
 
 # Each operator with one of its result columns.
 OPERATORS = {

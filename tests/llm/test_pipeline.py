@@ -29,3 +29,8 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
         ids = tokenizer.encode(row["text"], add_special_tokens=False).ids
         assert np.frombuffer(row["token_ids"], "<u4").tolist() == ids
         assert (row["n_chars"], row["n_tokens"], row["decoded"]) == (len(row["text"]), len(ids), tokenizer.decode(ids))
+
+
+def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
+    found = corpus_pipeline.run(spark, write_corpus(tmp_path, []))
+    assert found.collect() == [] and "token_ids" in found.columns

@@ -35,7 +35,7 @@ _PLACE_MASK = (1 << _PLACE_BITS) - 1
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add `token_ids` and `n_tokens` of the whole `text`. Null and empty texts have no tokens.
 
-    No special tokens are added, but their strings inside a text become their ids.
+    No special tokens are added, but their strings inside a text become their ids. Each text must fit in a task.
     """
     content = _checked_file(docs, tokenizer_file)
     schema = "token_ids binary, n_tokens long"

@@ -39,7 +39,7 @@ def find_contamination(
     Adds `n_words`, the half-open word ranges `hit_spans` that occurrences cover, their total `n_hit`, the `item_ids`
     found, as sorted strings, and `contaminated`. Case of A to Z and ASCII punctuation are ignored. A shorter item is
     one window. Null and empty texts have no words on either side. Items that share an id are listed once, and an item
-    without an id hits but isn't listed.
+    without an id hits but isn't listed. A text of any length is searched whole and must fit in a task.
 
     About `shard_bytes` of windows are broadcast at a time; a larger benchmark takes one pass per shard.
     """

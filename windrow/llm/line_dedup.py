@@ -1,7 +1,7 @@
 """Removing boilerplate: lines such as menus and footers that many documents share.
 
 Lines are exploded, normalised and hashed, and only the hashes are shuffled to count documents. The positions to drop
-then return to their documents, which are reassembled in place.
+then return to their documents, which are reassembled in place. Documents that lose nothing stay where they are.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from windrow.llm.columns import ROW_KEY, Carrier, ascii_lower
 from windrow.operators.frames import derive, summarise
-from windrow.operators.lookup import attach
+from windrow.operators.lookup import Lookup, attach
 from windrow.runtime import materialise
 
 _LINES = r"split(coalesce(text, ''), '\n')"
@@ -27,7 +27,7 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 3, min_length: int =
     `min_length` characters and occurs under at least `min_documents` ids stays only under the largest of them.
 
     A null or empty text is one empty line and gives the empty text. Rows that share a doc_id count as one document.
-    A row without an id counts as none and keeps no common line.
+    A row without an id counts as none and keeps no common line. A text of any length must fit in a task.
     """
     carrier = Carrier(docs, "doc_id", "text")
     keyed = derive(carrier.rows, **ROW_KEY)
@@ -37,7 +37,7 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 3, min_length: int =
     surplus = attach(lines, common, list(_LINE_HASH)).where("NOT doc_id <=> keeper")
     positions = summarise(surplus, list(ROW_KEY), dropped_lines="sort_array(collect_set(position))")
 
-    rows = attach(keyed, positions, list(ROW_KEY), "left")
+    rows = Lookup(positions, list(ROW_KEY)).annotate(keyed)
     rows = derive(rows, lines=_LINES, dropped_lines="coalesce(dropped_lines, array())")
     kept = "array_except(sequence(0, size(lines) - 1), dropped_lines)"
     rows = derive(

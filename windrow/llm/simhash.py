@@ -34,7 +34,7 @@ def add_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """Add `simhash`: the 64 bits that are set in over half of the XXH64 hashes of the text's word shingles.
 
     Words are split at ASCII white space, with A to Z lower-cased. A shorter text is one shingle. A text without words,
-    or null, has the fingerprint 0.
+    or null, has the fingerprint 0. A text of any length is read whole and must fit in a task.
     """
     return with_computed(docs, ["text"], lambda texts: [_fingerprints(texts, shingle_words)], "simhash long")
 
@@ -89,10 +89,7 @@ def spanning_links(fingerprints: DataFrame, radius: int, bucket_limit: int) -> D
 
     crowded, masks, settled = fingerprints.selectExpr("simhash", "0L AS mask"), [0], []
     while masks:
-        families = [(mask, finer) for mask in masks for finer in covering_masks(mask, radius)]
-        tables = spark.createDataFrame(pa.table(list(zip(*families)), names=["mask", "finer"]))
-        keyed = crowded.join(F.broadcast(tables), "mask")
-        keyed = keyed.selectExpr("simhash", "finer AS mask", "simhash & finer AS bits")
+        keyed = _with_finer_masks(crowded, masks, radius).selectExpr("simhash", "finer AS mask", "simhash & finer bits")
         keyed = materialise(keyed.distinct()) if settled else keyed
         sizes = Lookup(summarise(keyed, ["mask", "bits"], size="count(*)").where("size > 1"), ["mask", "bits"])
         sized = sizes.attach(keyed)
@@ -102,6 +99,15 @@ def spanning_links(fingerprints: DataFrame, radius: int, bucket_limit: int) -> D
     return reduce(DataFrame.unionByName, settled).select("members").mapInArrow(forests, "a long, b long")
 
 
+def _with_finer_masks(crowded: DataFrame, masks: list[int], radius: int) -> DataFrame:
+    """Every row once per `finer` mask in the family of its own `mask`."""
+    if len(masks) == 1:
+        return derive(crowded, finer=f"explode(array({', '.join(f'{m}L' for m in covering_masks(*masks, radius))}))")
+    families = [(mask, finer) for mask in masks for finer in covering_masks(mask, radius)]
+    tables = crowded.sparkSession.createDataFrame(pa.table(list(zip(*families)), names=["mask", "finer"]))
+    return crowded.join(F.broadcast(tables), "mask")
+
+
 def _with_components(rows: DataFrame, radius: int, bucket_limit: int) -> DataFrame:
     rows = materialise(rows)
     classes = materialise(summarise(rows, ["simhash"], first_id="min(doc_id)", copies="count(*)"))

@@ -1,7 +1,8 @@
 """From raw documents to token ids: quality rules, line dedup, near-dedup, decontamination and byte-pair encoding.
 
 A stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the corpus tables, and works on all that the stage
-before it kept. All but the last return the columns that they were given. Empty input gives empty output.
+before it kept. All but the last return the columns that they were given. Empty input gives empty output. Every stage
+reads texts of any length whole, so each text must fit in a task.
 """
 
 from __future__ import annotations

@@ -45,7 +45,7 @@ def score_grid(
 
     Hyper-parameters outside the grid come from the key `params`, if there is one. Examples whose `y` is transformed
     also need `target` and `production`. The result has a row per set, `candidate` and `is_train`, with `n_rows`, the
-    metrics and `fit_seconds`, which is the time for the set's whole grid; nearest neighbours fit nothing and take 0.
+    metrics and `fit_seconds`, the task time for the set's whole grid; nearest neighbours fit nothing and take 0.
     """
     return score_growing_sets(derive(examples, first_step="1"), keys, alg, grid, 1, most_rows).drop("step")
 
@@ -101,7 +101,7 @@ class _Scorer:
         """Partial sums of sets of several blocks."""
         examples = dealt.drop("block")
         if self.algorithm.learner:
-            models = fit_across_tasks(dealt.where("is_train"), keys, self._start, most_blocks, n_steps)
+            models = fit_across_tasks(dealt.where("is_train"), keys, self._start, n_steps)
             return apply_models(models, examples.where("is_scored"), keys, self._by_model, _ERROR_SUMS, ["step"])
         search = {
             "n_neighbors": str(max(self.grid["n_neighbors"])) if "n_neighbors" in self.grid else setting("n_neighbors"),

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import io
 import operator
-import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -29,8 +28,8 @@ Part = dict[str, np.ndarray]
 class Block:
     """Some rows of one training set, in id order.
 
-    In `memo` a learner may leave per-row values for its next step. It must be able to do without them, since a block
-    that is read anew comes without.
+    In `memo` a learner may leave per-row values for its next step. Unless it sets `carried_rows`, it must be able to do
+    without them, since a block that is read anew comes without.
     """
 
     ids: np.ndarray
@@ -102,11 +101,14 @@ class Learner(ABC):
     has_large_sums = False
     """Whether each item of a measurement should be added up and condensed in a task of its own."""
 
+    carried_rows: int | None = None
+    """If set, blocks are cut into pieces of so many rows, and each piece keeps its `memo` from step to step."""
+
     def __init__(self, candidates: Sequence[Candidate], profile: Profile):
         self.candidates = candidates
         self.profile = profile
         self.done = False
-        self.started = time.time()
+        self.seconds = 0.0
 
     @abstractmethod
     def measure(self, block: Block) -> Sums:
@@ -133,9 +135,9 @@ class Learner(ABC):
         return groups
 
     def model(self) -> list[Part]:
-        """The parts, each with the range of inputs that it was fitted on and the `seconds` that the whole fit took."""
+        """The parts, each with the range of inputs that it was fitted on and the processor `seconds` of the fit."""
         parts, clipped = self.parts(), np.array([candidate.get("clip_inputs", False) for candidate in self.candidates])
-        common = {"range": self.profile.edges[[0, -1]], "seconds": np.array(time.time() - self.started)}
+        common = {"range": self.profile.edges[[0, -1]], "seconds": np.array(self.seconds)}
         return [{**part, **common, "clipped": clipped[part["candidates"]]} for part in parts]
 
 

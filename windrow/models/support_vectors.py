@@ -7,7 +7,6 @@ the optimum from below, so a candidate stops only once it is provably within `to
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 import numpy as np
 
@@ -28,6 +27,9 @@ WIDENING = 30
 # Rows are measured in chunks whose arrays, with a value per row and problem, stay in the processor's cache.
 CHUNK_ROWS, CHUNK_VALUES = 1024, 1 << 14
 
+# Rows travel with their dual values in pieces of at most so many rows times candidates.
+CARRIED_VALUES = 1 << 20
+
 
 class SupportVectors(Learner):
     """Candidates with the same feature map are solved together. One that needs over `max_steps` fails the fit."""
@@ -36,6 +38,7 @@ class SupportVectors(Learner):
         super().__init__(candidates, profile)
         self.groups = self.sharing(lambda c: (c["kernel"], c["gamma"] if c["kernel"] == "rbf" else 0.0))
         self.landmarks = Landmarks(profile.n_features)
+        self.carried_rows = max(CARRIED_VALUES // len(candidates), 1)
         self.solvers: list[_Solver] = []
         if all(kernel != "rbf" for kernel, _ in self.groups):
             self._begin()
@@ -43,9 +46,15 @@ class SupportVectors(Learner):
     def measure(self, block: Block) -> Sums:
         if not self.solvers:
             return Sums([self.landmarks.measure(block)])
-        for solver in self._unsettled():
-            block.memo.setdefault(solver, list(block.chunks(solver.chunk_rows)))
-        return Sums(total(map(solver.measure, block.memo[solver])) for solver in self._unsettled())
+        sums = []
+        for number, solver in enumerate(self.solvers):
+            held = block.memo.pop(number, None)
+            if len(solver.open):
+                duals = solver.open_duals(held, len(block.y))
+                by_chunk = np.split(duals, range(solver.chunk_rows, len(block.y), solver.chunk_rows), axis=2)
+                sums.append(total(map(solver.measure, block.chunks(solver.chunk_rows), by_chunk)))
+                block.memo[number] = solver.open, duals
+        return Sums(sums)
 
     def update(self, totals: Sums) -> None:
         if not self.solvers:
@@ -80,7 +89,7 @@ class _Solver:
     """All distinct (C, epsilon) problems over one feature map. The last feature is the intercept.
 
     The loss is the mean of two absolute values, at the tube's edges, and each has a dual value per row between -1 and
-    1. Those follow from the `history` of weights and widths, so no row has to keep any state.
+    1. Those stay with their rows, and each step moves them on from the `previous` weights and widths to the `current`.
     """
 
     def __init__(self, mapping: Part, candidates: Sequence[Candidate], profile: Profile):
@@ -96,13 +105,25 @@ class _Solver:
         self.best[:, -1] = profile.y_mean
         self.least, self.bound = np.full(len(problems), np.inf), np.zeros(len(problems))
         self.stalled, self.decay = np.zeros(len(problems), int), np.full(len(problems), WIDTH_DECAY)
-        self.history = [(self.best.copy(), np.full(len(problems), profile.y_spread / 2))]
-
-    def measure(self, rows: Block) -> Sums:
-        """Curvature, pull and loss of the open problems, and the moments of their positive and negative duals."""
+        self.previous = self.current = self.best.copy(), np.full(len(problems), profile.y_spread / 2)
+        self.n_steps = 0
+
+    def open_duals(self, held: tuple[np.ndarray, np.ndarray] | None, n_rows: int) -> np.ndarray:
+        """The dual values of the open problems, out of those `held` for the problems that were open a step ago."""
+        if not self.n_steps:
+            return np.zeros((2, len(self.open), n_rows), np.float32)
+        problems, duals = held
+        return duals if len(problems) == len(self.open) else duals.take(np.searchsorted(problems, self.open), axis=1)
+
+    def measure(self, rows: Block, held: np.ndarray) -> Sums:
+        """Curvature, pull and loss of the open problems, and the moments of their duals, which move on in `held`."""
         features = kernel_features(self.mapping, rows.x)
-        edges, duals = self._edges_and_duals(rows, features)
-        slopes, bends = _smoothed(edges, duals, self.history[-1][1][self.open])
+        edges, duals = self._edges(self.current[0], rows, features), held.astype(np.float64)
+        if self.n_steps:
+            before, kept = self._edges(self.previous[0], rows, features), (1 - DUAL_REACH) * duals
+            slopes, bends = _smoothed(before, duals, self.previous[1][self.open])
+            held[:] = duals = np.clip(slopes + bends * (edges - before), kept - DUAL_REACH, kept + DUAL_REACH)
+        slopes, bends = _smoothed(edges, duals, self.current[1][self.open])
         curvature = _weighted_grams(features, bends.mean(0))
         loss = np.maximum(np.maximum(edges[0], -edges[1]), 0).sum(1)
         signed = np.maximum(np.multiply.outer([1, -1], duals.mean(0)), 0)
@@ -112,7 +133,7 @@ class _Solver:
     def update(self, curvature: np.ndarray, pull: np.ndarray, loss: np.ndarray, moments: np.ndarray) -> None:
         """Close the problems whose gap is small enough, and take a Newton step on the others."""
         own, cost = self.open, self.cost[self.open]
-        weights, width = (array.copy() for array in self.history[-1])
+        weights, width = (array.copy() for array in self.current)
         ridge = np.arange(weights.shape[1]) < weights.shape[1] - 1
         objective, gap_before = weights[own] ** 2 @ ridge / 2 + cost * loss, self.least[own] - self.bound[own]
         better = own[objective < self.least[own]]
@@ -128,26 +149,16 @@ class _Solver:
         stuck = self.stalled >= PATIENCE
         weights[stuck], width[stuck] = self.best[stuck], WIDENING * width[stuck]
         self.stalled[stuck], self.decay[stuck] = 0, np.sqrt(self.decay[stuck])
-        self.history.append((weights, width))
+        self.previous, self.current, self.n_steps = self.current, (weights, width), self.n_steps + 1
 
         negligible = 1e-3 * cost * self.profile.n * self.profile.y_spread
         self.open = own[~(gap <= self.tolerance[own] * (self.least[own] + negligible))]
-        if (len(self.history) > self.max_steps[self.open]).any():
-            raise RuntimeError(f"support vector regression did not converge in {len(self.history) - 1} steps")
-
-    def _edges_and_duals(self, rows: Block, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each row's residual from the upper and lower edge of the tube, and its dual values, at the latest weights."""
-        step, stored = rows.memo.get(self) or (0, np.zeros((2, len(self.cost), len(rows.y))))
-        sides = np.multiply.outer([-1, 1], self.epsilon[self.open, None])
-        iterates = [(weights[self.open], width[self.open]) for weights, width in self.history[step:]]
-        duals, edges = stored[:, self.open], rows.y - iterates[0][0] @ features + sides
-        for (_, width), (weights, _) in pairwise(iterates):
-            slopes, bends = _smoothed(edges, duals, width)
-            before, edges, held = edges, rows.y - weights @ features + sides, (1 - DUAL_REACH) * duals
-            duals = np.clip(slopes + bends * (edges - before), held - DUAL_REACH, held + DUAL_REACH)
-        stored[:, self.open] = duals
-        rows.memo[self] = len(self.history) - 1, stored
-        return edges, duals
+        if (self.n_steps >= self.max_steps[self.open]).any():
+            raise RuntimeError(f"support vector regression did not converge in {self.n_steps} steps")
+
+    def _edges(self, weights: np.ndarray, rows: Block, features: np.ndarray) -> np.ndarray:
+        """Each row's residual from the upper and the lower edge of the tube."""
+        return rows.y - weights[self.open] @ features + np.multiply.outer([-1, 1], self.epsilon[self.open, None])
 
     def _dual_objective(self, moments: np.ndarray) -> np.ndarray:
         """A lower bound on the optimum. The intercept demands that the duals cancel, so the heavier sign is shrunk."""

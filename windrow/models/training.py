@@ -1,37 +1,32 @@
 """Fitting and applying many models at once, on training sets of any size.
 
 All functions take examples: rows with `id`, the inputs `x` and the target `y`, in sets named by `keys`. A learner takes
-the same steps at every size. For a set of several blocks, each step is a Spark job: send the learners to their blocks,
-measure, add up in a tree, update. A set of one block has nothing to add, so it takes its steps where it lies.
+the same steps at every size. For a set of several blocks, Spark adds up each step's measurements (`resident`). A set of
+one block has nothing to add, so it takes its steps where it lies.
 """
 
 from __future__ import annotations
 
-import math
 import pickle
+import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from windrow.functions.statistics import varies
-from windrow.models.learner import N_BINS, Block, Learner, Part, Profile, Sums, condensed, from_bytes, to_bytes, total
+from windrow.models.learner import N_BINS, Block, Learner, Part, Profile, Sums, condensed, from_bytes, to_bytes
+from windrow.models.resident import ResidentFits
 from windrow.operators.blocks import Columns, map_blocks, map_rows, matrix, split_by_size, vector, with_blocks
 from windrow.operators.frames import derive, fan_out, summarise
-from windrow.operators.lookup import Lookup, attach
+from windrow.operators.lookup import attach
 from windrow.operators.ordering import even_quantiles, running_totals
-from windrow.runtime import materialise, tasks_for
-
-FAN_IN = 16
+from windrow.runtime import concurrently, materialise, tasks_for
 
 # Spark packs many blocks at a time, in memory that it can't spill, so those are kept smaller.
 PACKED_FILL = 0.125
 
-_STATE = "done boolean, has_large_sums boolean, state binary"
-
 Start = Callable[[dict, Profile], Learner]
 """Makes the learner for the set with the given key."""
 
@@ -49,7 +44,7 @@ def fit_models(examples: DataFrame, keys: Sequence[str], start: Start, most_rows
     models = map_blocks(sets.small, keys, fit_set, "model binary", waves=2)
     if sets.large is None:
         return models
-    large = fit_across_tasks(derive(sets.large, first_step="1"), keys, start, sets.most_blocks, n_steps=1)
+    large = fit_across_tasks(derive(sets.large, first_step="1"), keys, start, n_steps=1)
     return models.unionByName(large.drop("step"))
 
 
@@ -82,75 +77,49 @@ def describe_models(
 def fit_in_task(key: dict, rows: pa.Table, start: Start) -> list[Part]:
     """The model of a set that is all in one block."""
     block = _to_block(rows.select(["id", "x", "y"]).sort_by("id"))
-    learner = start(key, Profile.of(block))
+    learner, began = start(key, Profile.of(block)), time.thread_time()
     while not learner.done:
         learner.update(Sums(map(condensed, learner.measure(block))))
+    learner.seconds = time.thread_time() - began
     return learner.model()
 
 
-def fit_across_tasks(dealt: DataFrame, keys: Sequence[str], start: Start, most_blocks: int, n_steps: int) -> DataFrame:
+def fit_across_tasks(dealt: DataFrame, keys: Sequence[str], start: Start, n_steps: int) -> DataFrame:
     """A `model` per set and `step` up to `n_steps`, from rows with a `block` that take part from their `first_step` on.
 
-    The models of all steps share the stored blocks. Every pass writes its learners to shared storage, so a lost
-    executor costs only part of one pass.
+    The models of all steps share the blocks.
     """
-
-    def begin(key: dict, row: dict) -> Iterator[Columns]:
-        n, edges, y_mean, y_scatter = (row[name].as_py() for name in ("n", "edges", "y_mean", "y_scatter"))
-        yield _state_of(start(key, Profile(n, np.array(edges).T, y_mean, y_scatter)))
-
-    names, blocks, finished = [*keys, "step"], _StoredBlocks(dealt, keys), []
-    learners = map_rows(_profiles(dealt, keys, n_steps), names, begin, _STATE)
+    fits = begin_fits(dealt, keys, start, n_steps)
     try:
-        while True:
-            states = Lookup(learners, keys)
-            running = states.table.where("NOT done")
-            progress = ("bool_or(NOT done)", "bool_or(done)", "bool_or(has_large_sums AND NOT done)")
-            any_running, any_finished, large_sums = states.table.selectExpr(*progress).first()
-            if any_finished or not any_running:
-                finished.append(states.table.where("done").selectExpr(*names, "state AS model"))
-            if not any_running:
-                return reduce(DataFrame.unionByName, finished)
-            work = blocks.meet(states).where("NOT done")
-            measured = map_rows(work, [*names, "block"], _measure, "item int, measured binary")
-            sums = _add_up(measured, [*names, "item"], most_blocks)
-            if large_sums:
-                sums = derive(map_blocks(sums, [*names, "item"], _condense, "measured binary"), block="0L")
-            learners = map_blocks(sums.unionByName(running, allowMissingColumns=True), names, _advance, _STATE)
+        while fits.advance():
+            pass
+        return fits.models()
     finally:
-        blocks.release()
+        fits.release()
 
 
-class _StoredBlocks:
-    """The packed blocks of large sets. They stay where they are from pass to pass, and only the learners move."""
+def begin_fits(dealt: DataFrame, keys: Sequence[str], start: Start, n_steps: int) -> ResidentFits:
+    """Pack the blocks and start the learners of `fit_across_tasks`."""
 
-    def __init__(self, dealt: DataFrame, keys: Sequence[str]):
+    def begin(key: dict, row: dict) -> Iterator[Columns]:
+        n, edges, y_mean, y_scatter = (row[name].as_py() for name in ("n", "edges", "y_mean", "y_scatter"))
+        learner = start(key, Profile(n, np.array(edges).T, y_mean, y_scatter))
+        flags = {"has_large_sums": [learner.has_large_sums], "carries_rows": [learner.carried_rows is not None]}
+        yield {"state": [pickle.dumps(learner)], **flags}
+
+    def learners() -> DataFrame:
+        schema = "state binary, has_large_sums boolean, carries_rows boolean"
+        return materialise(map_rows(_profiles(dealt, keys, n_steps), [*keys, "step", "n_blocks"], begin, schema))
+
+    def blocks() -> DataFrame:
         examples = dealt.select(*keys, "block", "id", "x", "y", "first_step")
-        self._blocks = materialise(map_blocks(examples, [*keys, "block"], _pack, "rows binary", waves=2))
-        self._lane = [*keys, "lane"]
-        self._lanes: DataFrame | None = None
-        self._by_lane: DataFrame | None = None
-
-    def meet(self, states: Lookup) -> DataFrame:
-        """Every block with each learner of its set. Those too large to broadcast go to each lane of their blocks."""
-        if states.is_small:
-            return states.attach(self._blocks)
-        if self._by_lane is None:
-            tasks = tasks_for(self._blocks, waves=4)
-            in_lanes = derive(self._blocks, lane=f"block DIV {math.ceil(self._blocks.count() / (4 * tasks))}")
-            self._lanes = materialise(in_lanes.select(self._lane).distinct())
-            placed = in_lanes.repartition(tasks, *self._lane).sortWithinPartitions(self._lane)
-            self._by_lane = placed.persist(StorageLevel.DISK_ONLY)
-        return self._by_lane.join(states.table.join(self._lanes, states.keys).hint("merge"), self._lane)
-
-    def release(self) -> None:
-        """Free the executors' copies."""
-        if self._by_lane is not None:
-            self._by_lane.unpersist()
+        return materialise(map_blocks(examples, [*keys, "block"], _pack, "rows binary", waves=2))
+
+    return ResidentFits(*concurrently(dealt.sparkSession, blocks, learners), keys)
 
 
 def _profiles(examples: DataFrame, keys: Sequence[str], n_steps: int) -> DataFrame:
-    """The fields of `Profile` per set and step. One sort of the distinct values serves all steps."""
+    """The fields of `Profile` and `n_blocks` per set and step. One sort of the distinct values serves all steps."""
     steps, names, axis = range(1, n_steps + 1), [*keys, "step"], [*keys, "axis"]
     values = examples.selectExpr(*keys, "first_step", "posexplode(CAST(x AS array<double>)) AS (axis, value)")
     weights = {f"n{step}": f"count_if(first_step <= {step})" for step in steps}
@@ -162,6 +131,7 @@ def _profiles(examples: DataFrame, keys: Sequence[str], n_steps: int) -> DataFra
         derive(examples, step=f"explode(sequence(first_step, {n_steps}))"),
         names,
         n="count(*)",
+        n_blocks="max(block) + 1",
         y_mean=f"IF({varies('y')}, avg(y), min(y))",
         y_scatter=f"IF({varies('y')}, var_pop(y) * count(*), 0D)",
     )
@@ -175,44 +145,3 @@ def _to_block(rows: pa.Table) -> Block:
 def _pack(_key: dict, rows: pa.Table) -> Iterator[Columns]:
     rows = rows.sort_by("id")
     yield {"rows": [pickle.dumps((_to_block(rows), vector(rows, "first_step")))]}
-
-
-def _measure(key: dict, row: dict) -> Iterator[Columns]:
-    block, first_steps = pickle.loads(row["rows"].as_py())
-    if (present := first_steps <= key["step"]).any():
-        items = pickle.loads(row["state"].as_py()).measure(block.take(present))
-        yield {"item": np.arange(len(items)), "measured": [pickle.dumps(item) for item in items]}
-
-
-def _add_up(measured: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
-    """Add the measurements of neighbouring blocks until no item has more than `FAN_IN` of them."""
-
-    def add(_key: dict, rows: pa.Table) -> Iterator[Columns]:
-        yield {"measured": [pickle.dumps(_sum_measured(rows))]}
-
-    while width > FAN_IN:
-        bundles = derive(measured, bundle=f"block DIV {FAN_IN}")
-        measured = map_blocks(bundles, [*keys, "bundle"], add, "measured binary").withColumnRenamed("bundle", "block")
-        width = -(-width // FAN_IN)
-    return measured
-
-
-def _condense(_key: dict, rows: pa.Table) -> Iterator[Columns]:
-    yield {"measured": [pickle.dumps(condensed(_sum_measured(rows)))]}
-
-
-def _advance(_key: dict, rows: pa.Table) -> Iterator[Columns]:
-    learner, sums = pickle.loads(rows["state"].drop_null()[0].as_py()), rows.filter(rows["item"].is_valid())
-    items = vector(sums, "item")
-    learner.update(Sums(condensed(_sum_measured(sums.filter(items == item))) for item in np.unique(items)))
-    yield _state_of(learner)
-
-
-def _state_of(learner: Learner) -> Columns:
-    state = to_bytes(learner.model()) if learner.done else pickle.dumps(learner)
-    return {"done": [learner.done], "has_large_sums": [learner.has_large_sums], "state": [state]}
-
-
-def _sum_measured(rows: pa.Table):
-    """Summed in block order, so that the result doesn't depend on which task finished first."""
-    return total(pickle.loads(item.as_py()) for item in rows.select(["block", "measured"]).sort_by("block")["measured"])

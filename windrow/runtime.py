@@ -13,13 +13,14 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from importlib import resources
 
-from pyspark import inheritable_thread_target
+from pyspark import RDD, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow.sources import files
 
 BLOCK_ROWS = "spark.windrow.blockRows"
 BROADCAST_BYTES = "spark.windrow.broadcastBytes"
+CHECKPOINT_PASSES = "spark.windrow.checkpointPasses"
 TASK_BYTES = "spark.windrow.taskBytes"
 
 # Spark gives a source of unknown size an estimate beyond this.
@@ -40,6 +41,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(16 << 20)))
 
 
+def checkpoint_passes(spark: SparkSession) -> int:
+    """After about how many passes over a large set its learners are saved, and so how many a lost executor costs."""
+    return int(spark.conf.get(CHECKPOINT_PASSES, "20"))
+
+
 def task_count(spark: SparkSession, waves: int = 1) -> int:
     """Partitions for CPU-bound work, which adaptive execution would merge because its input looks small.
 
@@ -67,14 +73,21 @@ def shared_path(spark: SparkSession, label: str) -> str:
 
     Only a local session may leave that setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not _is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="windrow-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/windrow-{label}-{uuid.uuid4().hex}"
+    return f"{_shared_root(spark).rstrip('/')}/windrow-{label}-{uuid.uuid4().hex}"
+
+
+def checkpoint(spark: SparkSession, state: RDD) -> None:
+    """Have the next job on `state` save it in the shared folder and cut its lineage."""
+    root = _shared_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    state.checkpoint()
+
+
+def discard_checkpoint(spark: SparkSession, state: RDD) -> None:
+    """Remove what `checkpoint` wrote for `state`, once nothing can go back to it."""
+    file_system, location = files.locate(spark, state.getCheckpointFile())
+    file_system.delete(location, True)
 
 
 def write_scratch(rows: DataFrame, options: Mapping[str, str] = files.PARQUET_OPTIONS) -> str:
@@ -132,6 +145,17 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not _is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="windrow-"))
+        root = context.getCheckpointDir()
+    return root
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 

@@ -1,7 +1,11 @@
 """A feed-forward regressor with rectified linear units, trained by stochastic gradient descent on squared error.
 
 Every epoch deals the rows anew into mini-batches by a hash of their ids. A step follows the gradient of one batch,
-summed over all blocks, so the weights don't depend on how the set is cut. The target is standardised.
+summed over all blocks, so the weights don't depend on how the set is cut.
+
+The target is learned in its own units. A fixed rate then only suits every farm because the initial weights grow with
+the target's spread while the inputs shrink with it. A bias in a hidden layer would not scale along, so the first layer
+gets a constant input instead, and only the output has a bias, which starts at the target's mean.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from windrow.operators.hashing import uniforms
 
 SEED = 42
 
-# Every batch of a large set is a Spark job, so they are few. Magnified inputs let so few steps go far enough.
+# Every batch of a large set is a pass over it, so they are few. Magnified inputs let so few steps go far enough.
 BATCHES_PER_EPOCH = 2
 INPUT_LENGTH = 6.0
 
@@ -27,22 +31,24 @@ class Network(Learner):
     def __init__(self, candidates: Sequence[Candidate], profile: Profile):
         super().__init__(candidates, profile)
         self.groups = self.sharing(
-            lambda c: ((profile.n_features, *[c["n_neurons"]] * c["n_hidden"], 1), c["learning_rate"])
+            lambda c: ((profile.n_features + 1, *[c["n_neurons"]] * c["n_hidden"], 1), c["learning_rate"])
         )
         self.wanted = {candidate["epochs"] for candidate in candidates}
         self.steps = 0
-        self.weights = [_initial_weights(widths) for widths, _ in self.groups]
+        self.weights = [_initial_weights(widths, profile) for widths, _ in self.groups]
         self.snapshots: dict[int, list[np.ndarray]] = {}
 
     def measure(self, block: Block) -> Sums:
         epoch, batch = divmod(self.steps, BATCHES_PER_EPOCH)
         rows = block.take((uniforms(block.ids, 1, epoch)[:, 0] * BATCHES_PER_EPOCH).astype(int) == batch)
         gradients = [np.zeros_like(weights) for weights in self.weights]
-        for chunk in rows.chunks(512):
-            x = _magnified(chunk.x).astype(np.float32)
-            y = ((chunk.y - self.profile.y_mean) / self.profile.y_spread).astype(np.float32)
-            for (widths, _), weights, gradient in zip(self.groups, self.weights, gradients):
-                _add_gradient(_layers(gradient, widths), _layers(weights.astype(np.float32), widths), x, y)
+        for (widths, _), weights, gradient in zip(self.groups, self.weights, gradients):
+            # Signals span the spread to the power of the depth, which single precision holds for any usual target.
+            kind = np.float32 if abs(np.log10(self.profile.y_spread)) * len(widths) < 24 else np.float64
+            layers, sums = _layers(weights.astype(kind), widths), _layers(gradient, widths)
+            for chunk in rows.chunks(512):
+                x, y = _inputs(chunk.x, _input_scale(widths, self.profile)), chunk.y - weights[-1]
+                gradient[-1] += _add_gradient(sums, layers, x.astype(kind), y.astype(kind))
         return Sums([Sums([len(rows.y), *gradients])])
 
     def update(self, totals: Sums) -> None:
@@ -52,7 +58,7 @@ class Network(Learner):
         self.steps += 1
         epoch, batch = divmod(self.steps, BATCHES_PER_EPOCH)
         if not batch and epoch in self.wanted:
-            self.snapshots[epoch] = [weights.astype(np.float32) for weights in self.weights]
+            self.snapshots[epoch] = [weights.copy() for weights in self.weights]
             self.done = epoch == max(self.wanted)
 
     def parts(self) -> list[Part]:
@@ -61,57 +67,63 @@ class Network(Learner):
                 "candidates": np.array(numbers),
                 "widths": np.array(widths),
                 "weights": np.array([self.snapshots[self.candidates[i]["epochs"]][group] for i in numbers]),
-                "target": np.array([self.profile.y_mean, np.sqrt(self.profile.y_scatter / self.profile.n)]),
+                "input_scale": np.array(_input_scale(widths, self.profile)),
             }
             for group, ((widths, _), numbers) in enumerate(self.groups.items())
         ]
 
     @staticmethod
     def predict(part: Part, x: np.ndarray) -> np.ndarray:
-        level, spread = part["target"]
-        networks = (_layers(weights.astype(np.float64), part["widths"]) for weights in part["weights"])
-        return level + spread * np.hstack([_activations(layers, _magnified(x))[-1] for layers in networks])
+        inputs, widths = _inputs(x, part["input_scale"]), part["widths"]
+        return np.hstack([_signals(_layers(weights, widths), inputs)[-1] + weights[-1] for weights in part["weights"]])
 
 
-def _magnified(x: np.ndarray) -> np.ndarray:
-    """Standardised inputs, scaled so that a typical row has `INPUT_LENGTH`, however many inputs there are."""
-    return x * (INPUT_LENGTH / np.sqrt(x.shape[1]))
+def _input_scale(widths: Sequence[int], profile: Profile) -> float:
+    """Every layer multiplies by the target's spread; this leaves that to the last one."""
+    return profile.y_spread ** (2 - len(widths))
 
 
-def _initial_weights(widths: Sequence[int]) -> np.ndarray:
-    """Glorot's uniform weights in one flat array. The first layer's biases spread its kinks over the inputs."""
-    random, pieces = np.random.default_rng(SEED), []
-    for n_in, n_out in pairwise(widths):
-        layer = random.uniform(-1, 1, (n_in + 1, n_out)) * np.sqrt(6 / (n_in + n_out))
-        layer[-1] *= 0 if pieces else INPUT_LENGTH
-        pieces.append(layer.ravel())
-    return np.concatenate(pieces)
+def _inputs(x: np.ndarray, scale: float) -> np.ndarray:
+    """Standardised inputs and a one. Before `scale`, a typical row has `INPUT_LENGTH`, however many inputs there are."""
+    inputs = np.full((len(x), x.shape[1] + 1), scale)
+    inputs[:, :-1] *= x * (INPUT_LENGTH / np.sqrt(x.shape[1]))
+    return inputs
+
+
+def _initial_weights(widths: Sequence[int], profile: Profile) -> np.ndarray:
+    """Glorot's uniform weights times the target's spread, then the bias, in one flat array.
+
+    Larger weights on the constant spread the first layer's kinks over the inputs.
+    """
+    random, spread = np.random.default_rng(SEED), np.sqrt(profile.y_scatter / profile.n)
+    layers = [random.uniform(-spread, spread, shape) * np.sqrt(6 / sum(shape)) for shape in pairwise(widths)]
+    layers[0][-1] *= INPUT_LENGTH
+    return np.concatenate([*map(np.ravel, layers), [profile.y_mean]])
 
 
-def _layers(weights: np.ndarray, widths: Sequence[int]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Each layer's matrix and bias, as views into the flat array."""
+def _layers(weights: np.ndarray, widths: Sequence[int]) -> list[np.ndarray]:
+    """Each layer's matrix, as a view into the flat array."""
     layers, start = [], 0
     for n_in, n_out in pairwise(widths):
-        layer = weights[start : start + (n_in + 1) * n_out].reshape(n_in + 1, n_out)
-        layers.append((layer[:-1], layer[-1]))
-        start += layer.size
+        layers.append(weights[start : start + n_in * n_out].reshape(n_in, n_out))
+        start += n_in * n_out
     return layers
 
 
-def _activations(layers: list, x: np.ndarray) -> list[np.ndarray]:
+def _signals(layers: list[np.ndarray], x: np.ndarray) -> list[np.ndarray]:
     signals = [x]
-    for matrix, bias in layers:
+    for matrix in layers:
         signal = signals[-1].dot(matrix)
-        signal += bias
         signals.append(signal if len(signals) == len(layers) else np.maximum(signal, 0, out=signal))
     return signals
 
 
-def _add_gradient(sums: list, layers: list, x: np.ndarray, y: np.ndarray) -> None:
-    """Backpropagate the rows' summed squared error into `sums`, which are laid out like `layers`."""
-    *signals, output = _activations(layers, x)
+def _add_gradient(sums: list[np.ndarray], layers: list[np.ndarray], x: np.ndarray, y: np.ndarray) -> float:
+    """Backpropagate the rows' summed squared error into `sums`, laid out like `layers`, and give the bias's slope."""
+    *signals, output = _signals(layers, x)
     error = 2 * (output - y[:, None])
-    for (matrix_sum, bias_sum), (matrix, _), signal in reversed(list(zip(sums, layers, signals))):
+    bias_slope = error.sum()
+    for matrix_sum, matrix, signal in reversed(list(zip(sums, layers, signals))):
         matrix_sum += signal.T.dot(error)
-        bias_sum += error.sum(0)
         error = None if signal is x else error.dot(matrix.T) * (signal > 0)
+    return bias_slope

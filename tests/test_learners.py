@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import pickle
+from unittest import mock
+
 import numpy as np
 import pytest
 
 from tests.brute_force import kernel_svr, least_svr_objective, svr_objective
-from windrow.models import forest
+from windrow.models import forest, network, support_vectors
 from windrow.models.algorithms import ALGORITHMS, spell_grid
 from windrow.models.kernel_maps import kernel_features
 from windrow.models.learner import N_BINS, Block, Profile, Sums, condensed, from_bytes, predict_all, to_bytes, total
 from windrow.models.node_sums import NodeSums, sum_by_slot
+from windrow.models.splines import LEAST_GAIN, Step
 
 LEARNED = ["MARS", "RF", "SVM", "ANN"]
 BOTH_WAYS = {"clip_inputs": [False, True]}
@@ -20,9 +24,10 @@ LINEAR = {"kernel": ["linear"]}
 def fit(alg: str, grid: dict, x: np.ndarray, y: np.ndarray, n_blocks: int = 1) -> list:
     whole, algorithm = Block(np.arange(len(y)), x, y), ALGORITHMS[alg]
     learner = algorithm.learner(algorithm.candidates(grid), Profile.of(whole))
+    blocks = [whole.take(slice(i, None, n_blocks)) for i in range(n_blocks)]
     while not learner.done:
-        blocks = [whole] if n_blocks == 1 else [whole.take(slice(i, None, n_blocks)) for i in range(n_blocks)]
-        learner.update(Sums(map(condensed, total(map(learner.measure, blocks)))))
+        read = blocks if n_blocks == 1 or learner.carried_rows else [block.take(slice(None)) for block in blocks]
+        learner.update(Sums(map(condensed, total(map(learner.measure, read)))))
     return from_bytes(to_bytes(learner.model()))
 
 
@@ -93,6 +98,52 @@ def test_splines_need_a_second_degree_for_an_interaction():
     assert additive > 0.3 and interacting < 0.005
 
 
+def test_splines_grow_for_as_long_as_they_gain():
+    x = np.random.default_rng(4).uniform(-1, 1, (6000, 6))
+    y = np.abs(x * 4 % 2 - 1).sum(1)
+    (free,), (limited,) = fit("MARS", {}, x, y), fit("MARS", {"max_terms": [24]}, x, y)
+    gains = Step(*free["steps"].T).gain
+    assert len(free["weights"]) > 42 and len(limited["weights"]) <= 24
+    assert gains[:-1].min() >= LEAST_GAIN > gains[-1]
+    free_error, limited_error = ((ALGORITHMS["MARS"].learner.predict(part, x)[:, 0] - y).var() for part in (free, limited))
+    assert free_error < 0.03 * y.var() < limited_error / 5
+
+
+def test_a_support_vector_step_costs_and_carries_the_same_however_many_came_before():
+    block = Block(np.arange(300), *power_curve(300))
+    learner = support_vectors.SupportVectors(ALGORITHMS["SVM"].candidates(LINEAR), Profile.of(block))
+    work, sizes = [], []
+    while not learner.done:
+        with mock.patch.object(learner.solvers[0], "_edges", wraps=learner.solvers[0]._edges) as residuals:
+            learner.update(learner.measure(block))
+        shipped = pickle.dumps((learner, block))
+        learner, block = pickle.loads(shipped)
+        work.append(residuals.call_count)
+        sizes.append(len(shipped))
+    assert len(work) > 8 and work == [1] + [2] * (len(work) - 1) and max(sizes) < 1.02 * sizes[0]
+
+
+def test_a_network_step_follows_the_gradient_of_the_raw_squared_error(monkeypatch):
+    monkeypatch.setattr(network, "BATCHES_PER_EPOCH", 1)
+    x, y = power_curve(40)
+    block = Block(np.arange(40), x, 7 * y + 20)
+    learner = network.Network(ALGORITHMS["ANN"].candidates({"n_neurons": [5], "epochs": [1]}), Profile.of(block))
+    before = learner.weights[0].copy()
+    learner.update(learner.measure(block))
+    (part,) = learner.parts()
+    nudges = 1e-5 * np.eye(len(before))
+    up, down = (learner.predict(part | {"weights": before + sign * nudges}, x) - block.y[:, None] for sign in (1, -1))
+    slopes = (up**2 - down**2).mean(0) / 2e-5
+    assert np.abs(slopes).max() > 1
+    np.testing.assert_allclose(part["weights"][0] - before, -0.003 * slopes, rtol=1e-4, atol=1e-6)
+
+
+@pytest.mark.parametrize("unit", [1e-9, 1e-3, 1e3, 1e30])
+def test_the_network_learns_production_of_any_size(unit):
+    x, y = power_curve(300)
+    assert np.sqrt(np.mean((fitted_values("ANN", {}, x, unit * y, x)[:, 0] / unit - y) ** 2)) < 0.2 * y.std()
+
+
 @pytest.mark.parametrize("seed", range(24))
 def test_linear_support_vectors_reach_the_optimum(seed):
     x, y = power_curve([7, 12, 60, 400][seed % 4], seed=seed)

@@ -191,6 +191,44 @@ def test_hinge_curves_are_least_squares_fits_that_pruning_cannot_improve(spark,
     assert bent < 0.95 * straight
 
 
+@pytest.mark.parametrize(
+    "result, tables",
+    [(Case(models.mars_term_growth, tables), tables) for tables in ("odd_dir", "small_dir")],
+    indirect=["result"],
+)
+def test_every_growth_step_is_a_least_squares_fit_that_no_quartile_knot_beats(request, result, tables):
+    farms = {wf: rows for wf, rows in trainable_farms(request.getfixturevalue(tables)).items() if np.ptp(rows.production)}
+    growth = result.to_pandas().sort_values("step")
+    assert set(growth.wf) == set(farms) and growth.step.max() > 12
+    for wf, steps in growth.groupby("wf"):
+        x, y = {name: farms[wf][name].to_numpy(float) for name in FEATURES}, farms[wf].production.to_numpy()
+        assert list((steps.gain < 0.001) | (steps.r2 > 0.999)) == [False] * (len(steps) - 1) + [True]
+        assert list(steps.step) == list(range(1, len(steps) + 1))
+        np.testing.assert_allclose(steps.gain.cumsum(), steps.r2, atol=1e-6)
+        terms, parents = [np.ones(len(y))], {(0, None): (None, np.ones(len(y)))}
+        for step in steps.itertuples():
+            if len(y) >= 200 and step.step % 8 == 1:
+                for used, parent in parents.values():
+                    for name in set(FEATURES) - {used}:
+                        for knot in np.quantile(x[name], [0.25, 0.5, 0.75]):
+                            assert _explained([*terms, *_hinge_pair(parent, x[name], knot)], y) <= step.r2 + 1e-6
+            used, parent = parents[step.parent_step, step.parent_side if step.parent_step else None]
+            assert used != step.feature and x[step.feature].min() <= step.knot <= x[step.feature].max()
+            terms += _hinge_pair(parent, x[step.feature], step.knot)
+            assert step.r2 == pytest.approx(_explained(terms, y), abs=1e-6)
+            if not step.parent_step:
+                parents |= {(step.step, side): (step.feature, term) for side, term in zip(("above", "below"), terms[-2:])}
+
+
+def _hinge_pair(parent: np.ndarray, x: np.ndarray, knot: float) -> list[np.ndarray]:
+    return [parent * np.maximum(x - knot, 0), parent * np.maximum(knot - x, 0)]
+
+
+def _explained(terms: list[np.ndarray], y: np.ndarray) -> float:
+    design = np.column_stack([term / (np.linalg.norm(term) or 1) for term in terms])
+    return 1 - (design @ np.linalg.lstsq(design, y, rcond=1e-11)[0] - y).var() / y.var()
+
+
 def _least_error_and_gcv(design: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     error = ((design @ np.linalg.lstsq(design, y)[0] - y) ** 2).sum()
     n, k = design.shape

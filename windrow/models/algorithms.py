@@ -112,7 +112,7 @@ ALGORITHMS = {
             "max_degree": Number(1, 1),
             "allow_linear": OneOf((True, False)),
             "penalty": Number(DEFAULT_PENALTY, 0),
-            "max_terms": Number(24, 1),
+            "max_terms": Number(math.inf, 1),
             "clip_inputs": OneOf((False, True)),
         },
         grid={

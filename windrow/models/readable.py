@@ -1,4 +1,4 @@
-"""Small models whose coefficients are the result: a hinge power curve and a linear support vector fit."""
+"""Models whose terms are the result: a hinge power curve, a spline's growth and a linear support vector fit."""
 
 from __future__ import annotations
 
@@ -7,9 +7,10 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
+from windrow.functions.statistics import varies
 from windrow.models.algorithms import ALGORITHMS
 from windrow.models.learner import Part
-from windrow.models.splines import Splines
+from windrow.models.splines import LEAST_GAIN, Splines, Step
 from windrow.models.support_vectors import SupportVectors
 from windrow.models.training import describe_models, fit_models
 from windrow.operators.blocks import Columns
@@ -20,12 +21,12 @@ from windrow.operators.scaling import with_coordinates
 _KINDS = {0: "intercept", 1: "above", -1: "below"}
 
 
-def hinge_terms(rows: DataFrame, keys: Sequence[str], feature: str, target: str) -> DataFrame:
-    """Each group's pruned regression spline of `target` on one feature, one row per `term`.
+def hinge_terms(rows: DataFrame, keys: Sequence[str], feature: str, target: str, max_terms: int) -> DataFrame:
+    """Each group's pruned regression spline of `target` on one feature, one row per `term`, `max_terms` at most.
 
     A term of `kind` 'above' is max(0, x - `knot`), one of kind 'below' is max(0, `knot` - x).
     """
-    candidates = ALGORITHMS["MARS"].candidates({"allow_linear": [False]})
+    candidates = ALGORITHMS["MARS"].candidates({"allow_linear": [False], "max_terms": [max_terms]})
 
     def terms(part: Part) -> Columns:
         knots, sides, weights = part["knots"][:, 0], part["sides"][:, 0], part["weights"][:, 0]
@@ -43,6 +44,31 @@ def hinge_terms(rows: DataFrame, keys: Sequence[str], feature: str, target: str)
     return describe_models(models, keys, terms, "term int, kind string, knot double, coefficient double, gcv double")
 
 
+def spline_growth(rows: DataFrame, keys: Sequence[str], features: Sequence[str], target: str) -> DataFrame:
+    """Every `step` of each group's forward search for splines with two-way interactions, until it stops gaining.
+
+    A step multiplies both hinges of a `feature` at a `knot` by the `parent_side` term of `parent_step`, or by 1 for
+    step 0. `r2` is the share of variance explained so far, and `gain` its rise. The last step is the first that gains,
+    or leaves unexplained, less than `LEAST_GAIN`. Groups with a constant target have no steps.
+    """
+    candidates = ALGORITHMS["MARS"].candidates({"max_degree": [2], "allow_linear": [False]})
+
+    def growth(part: Part) -> Columns:
+        all_r2 = Step(*part["steps"].T).r2
+        steps = Step(*part["steps"][np.append(True, all_r2[:-1] <= 1 - LEAST_GAIN)].T)
+        return steps._asdict() | {
+            "step": np.arange(1, len(steps.r2) + 1),
+            "feature": [features[int(feature)] for feature in steps.feature],
+            "parent_side": [_KINDS[side] if side else None for side in steps.parent_side],
+        }
+
+    varying = summarise(rows, keys, varies=varies(target)).where("varies").select(*keys)
+    examples = derive(attach(rows, varying, keys), x=f"CAST(array({', '.join(features)}) AS array<double>)", y=target)
+    models = fit_models(examples, keys, lambda _key, profile: Splines(candidates, profile, least_rows=0))
+    schema = "step int, feature string, knot double, parent_step int, parent_side string, r2 double, gain double"
+    return describe_models(models, keys, growth, schema)
+
+
 def linear_support_vectors(
     rows: DataFrame, keys: Sequence[str], features: Sequence[str], target: str, cost: float, epsilon: float
 ) -> DataFrame:

@@ -1,12 +1,15 @@
 """Multivariate adaptive regression splines (Friedman 1991) from sums of products.
 
-Each step adds the pair of hinges that lowers the squared error most. Judging all possible pairs takes only the sums
-of (term x term x hinge) over the rows, and pruning afterwards needs no rows at all. Knots lie at input quantiles.
+Each step adds the pair of hinges that lowers the squared error most, until none gains `LEAST_GAIN` of the variance.
+Knots lie at input quantiles. A step extends a Cholesky factor by its new terms and updates the standing of every
+possible pair by those alone, so its cost grows with the number of terms and not with its cube. Pruning needs no rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 
@@ -18,152 +21,262 @@ LEAST_ROWS_PER_SIDE = 8
 LEAST_NOVELTY = 1e-8
 
 
+class Step(NamedTuple):
+    """A chosen pair of hinges. Their parent is the term on `parent_side` of `parent_step`, or the intercept for 0."""
+
+    parent_step: int
+    parent_side: int
+    feature: int
+    knot: float
+    r2: float
+    gain: float
+
+
 class Splines(Learner):
-    """Candidates that differ only in `penalty` or `max_terms` share a forward search."""
+    """Candidates that differ only in `penalty` or `max_terms` share a forward search.
+
+    A knot needs `least_rows` of its parent's rows on either side.
+    """
 
-    def __init__(self, candidates: Sequence[Candidate], profile: Profile):
+    def __init__(self, candidates: Sequence[Candidate], profile: Profile, least_rows: int = LEAST_ROWS_PER_SIDE):
         super().__init__(candidates, profile)
         # The first knot of each input is its minimum, where a hinge is just a straight line.
         self.knots = profile.edges[:-1:2].T
         self.groups = self.sharing(lambda c: (min(c["max_degree"], profile.n_features), c["allow_linear"]))
         self.searches = [
-            _ForwardSearch(self.knots, profile, *shared, max(candidates[i]["max_terms"] for i in numbers))
+            _ForwardSearch(self.knots, profile, *shared, max(candidates[i]["max_terms"] for i in numbers), least_rows)
             for shared, numbers in self.groups.items()
         ]
 
     def measure(self, block: Block) -> Sums:
-        return total(map(self._measure_chunk, block.chunks(1024)))
+        chunks = (_Rows(rows.x, rows.y - self.profile.y_mean, self.knots) for rows in block.chunks(1024))
+        return total(Sums([search.measure(rows) for search in self._growing()]) for rows in chunks)
 
     def update(self, totals: Sums) -> None:
-        for search, sums in zip([search for search in self.searches if search.n_new], totals):
-            search.step(*sums)
-        self.done = not any(search.n_new for search in self.searches)
+        for search, sums in zip(self._growing(), totals):
+            search.update(sums)
+        self.done = not self._growing()
 
     def parts(self) -> list[Part]:
+        """Besides the terms that some candidate keeps, all `steps` of the search and the one that it turned down."""
         parts = []
         for search, numbers in zip(self.searches, self.groups.values()):
-            coefficients, gcv = zip(*search.prune([self.candidates[i] for i in numbers]))
+            coefficients, gcv = zip(*_prune(search.factor, [self.candidates[i] for i in numbers], self.profile))
             weights = np.column_stack(coefficients)
             weights[0] += self.profile.y_mean
-            terms = {"knots": search.term_knots, "sides": search.term_sides}
-            parts.append({"candidates": np.array(numbers), **terms, "weights": weights, "gcv": np.array(gcv)})
+            kept = np.append(0, 1 + np.flatnonzero(weights[1:].any(1)))
+            terms = np.array(search.basis)[kept]
+            shapes = {"knots": search.term_knots[terms], "sides": search.term_sides[terms], "weights": weights[kept]}
+            story = {"gcv": np.array(gcv), "steps": np.array(search.steps)}
+            parts.append({"candidates": np.array(numbers), **shapes, **story})
         return parts
 
     @staticmethod
     def predict(part: Part, x: np.ndarray) -> np.ndarray:
         return _terms(x, part["knots"], part["sides"]).T @ part["weights"]
 
-    def _measure_chunk(self, rows: Block) -> Sums:
-        hinges = np.ones((len(rows.y), self.knots.size + 1))
-        hinges[:, :-1] = np.maximum(rows.x[:, :, None] - self.knots, 0).reshape(len(rows.y), -1)
-        squares, active = hinges**2, np.sign(hinges)
-        sums = []
-        for search in (search for search in self.searches if search.n_new):
-            columns = np.vstack([rows.y - self.profile.y_mean, _terms(rows.x, search.term_knots, search.term_sides)])
-            new = columns[-search.n_new :]
-            sums.append(Sums([(new[:, None] * columns) @ hinges, new**2 @ squares, np.sign(new) @ active]))
-        return Sums(sums)
+    def _growing(self) -> list[_ForwardSearch]:
+        return [search for search in self.searches if not search.done]
+
+
+class _Rows:
+    """Inputs and centred targets, with the hinges at all knots, which the searches share."""
+
+    def __init__(self, x: np.ndarray, y: np.ndarray, knots: np.ndarray):
+        self.x, self.y, self._knots = x, y, knots
+
+    @cached_property
+    def hinges(self) -> np.ndarray:
+        return np.maximum(self.x[:, :, None] - self._knots, 0).reshape(len(self.y), -1)
+
+    @cached_property
+    def squares(self) -> np.ndarray:
+        return self.hinges**2
+
+    @cached_property
+    def active(self) -> np.ndarray:
+        return (self.hinges > 0).astype(float)
+
+
+class _Factor:
+    """The terms' `gram` matrix and products with the `target`, and the inverse `whiten` of its Cholesky factor."""
+
+    def __init__(self):
+        self.gram, self.whiten, self.target = np.zeros((0, 0)), np.zeros((0, 0)), np.zeros(0)
+
+    def __len__(self) -> int:
+        return len(self.target)
+
+    def extend(self, products: np.ndarray, with_target: float) -> bool:
+        """Add a term by its `products` with the earlier ones and itself, unless those already span it."""
+        known = self.whiten @ products[:-1]
+        novelty = products[-1] - known @ known
+        if novelty <= LEAST_NOVELTY / 100 * products[-1]:
+            return False
+        gram, whiten = np.zeros((2, len(products), len(products)))
+        gram[:-1, :-1], gram[-1], gram[:, -1] = self.gram, products, products
+        whiten[:-1, :-1], whiten[-1] = self.whiten, np.append(-known @ self.whiten, 1) / np.sqrt(novelty)
+        self.gram, self.whiten, self.target = gram, whiten, np.append(self.target, with_target)
+        return True
+
+
+class _Standing(NamedTuple):
+    """Sums per (parent, input, knot) of the product of parent and hinge.
+
+    `size` is its square, and `narrower_side` counts the parent's rows on one side of the knot. Once the present terms
+    are projected out, `novelty` is its square, `fit` its product with the target, and `with_line` that with the
+    straight line of the same parent and input.
+    """
+
+    size: np.ndarray
+    narrower_side: np.ndarray
+    novelty: np.ndarray
+    fit: np.ndarray
+    with_line: np.ndarray
+
+    def without(self, known: np.ndarray, explained: np.ndarray) -> _Standing:
+        """Project out orthonormal directions, given each one's products with every hinge and with the target."""
+        known = known.reshape(len(explained), *self.size.shape)
+        return self._replace(
+            novelty=self.novelty - (known**2).sum(0),
+            fit=self.fit - np.einsum("d,d...->...", explained, known),
+            with_line=self.with_line - (known * known[..., :1]).sum(0),
+        )
 
 
 class _ForwardSearch:
     """A growing list of terms, each a product of hinges: per input a knot, and a side of +1, -1 or 0 for absent.
 
-    `products[i, j, h]` sums term i times column j times hinge h, where column 0 is the target, the other columns
-    are the terms, and the last hinge is the constant 1. `squares` and `support` sum (term x hinge)^2 and its sign.
+    `basis` numbers the terms that are linearly independent, and `parents` those that may be multiplied further. A step
+    takes two passes over the rows: one for the Cholesky factor, then one for the standing of all hinges.
     """
 
-    def __init__(self, knots: np.ndarray, profile: Profile, max_degree: int, allow_linear: bool, max_terms: int):
+    def __init__(
+        self, knots: np.ndarray, profile: Profile, max_degree: int, allow_linear: bool, max_terms: float, least_rows: int
+    ):
         self.knots, self.n, self.scatter = knots, profile.n, profile.y_scatter
-        self.max_degree, self.allow_linear, self.max_terms = max_degree, allow_linear, max_terms
+        self.max_degree, self.allow_linear = max_degree, allow_linear
+        self.max_terms, self.least_rows = max_terms, least_rows
         self.term_knots, self.term_sides = np.zeros((1, len(knots))), np.zeros((1, len(knots)))
-        self.products = np.zeros((0, 1, knots.size + 1))
-        self.squares = self.support = np.zeros((0, knots.size + 1))
-        self.n_new = 1
-
-    def step(self, products: np.ndarray, squares: np.ndarray, support: np.ndarray) -> None:
-        """Take in the sums for the newest terms and choose the next ones; `n_new` is 0 when there are none."""
-        mirrored = products[:, 1 : len(self.products) + 1].transpose(1, 0, 2)
-        self.products = np.concatenate([np.concatenate([self.products, mirrored], axis=1), products])
-        self.squares, self.support = np.vstack([self.squares, squares]), np.vstack([self.support, support])
-        additions = self._best_addition() if len(self.products) < self.max_terms else []
-        for parent, feature, knot, side in additions:
-            self.term_knots = np.vstack([self.term_knots, self.term_knots[parent]])
-            self.term_sides = np.vstack([self.term_sides, self.term_sides[parent]])
-            self.term_knots[-1, feature], self.term_sides[-1, feature] = self.knots[feature, knot], side
-        self.n_new = len(additions)
-
-    def prune(self, candidates: Sequence[Candidate]) -> list[tuple[np.ndarray, float]]:
-        """For each candidate the coefficients with the lowest generalised cross-validation error, and that error."""
-        sizes = [min(candidate["max_terms"], len(self.products)) for candidate in candidates]
-        paths = {size: self._backward_path(size) for size in set(sizes)}
-        chosen = []
-        for candidate, size in zip(candidates, sizes):
-            coefficients, errors = paths[size]
-            gcv = _gcv(errors, np.arange(1, size + 1), self.n, candidate["penalty"])
-            chosen.append((coefficients[gcv.argmin()], gcv.min()))
-        return chosen
-
-    def _gram(self) -> tuple[np.ndarray, np.ndarray]:
-        gram = self.products[:, 1:, -1]
-        return gram + 1e-13 * np.diag(gram.diagonal()), self.products[:, 0, -1]
-
-    def _best_addition(self) -> list[tuple[int, int, int, int]]:
-        """Project the present terms out of every (parent x hinge), then see what it explains of the residual."""
-        gram, target = self._gram()
-        whiten = np.linalg.inv(np.linalg.cholesky(gram))
-        explained = whiten @ target
-        parents = np.flatnonzero(np.count_nonzero(self.term_sides, axis=1) < self.max_degree)
-
-        def per_knot(sums: np.ndarray) -> np.ndarray:
-            return sums[..., :-1].reshape(*sums.shape[:-1], *self.knots.shape)
-
-        known = per_knot(whiten @ self.products[parents, 1:])
-        size, above = per_knot(self.squares[parents]), per_knot(self.support[parents])
-        with_line = size + (self.knots - self.knots[:, :1]) * per_knot(self.products[parents, parents + 1])
-        with_line -= (known * known[..., :1]).sum(1)
-        novelty = size - (known**2).sum(1)
-        fit = per_knot(self.products[parents, 0]) - np.tensordot(explained, known, (0, 1))
-
-        unused = (self.term_sides[parents] == 0)[:, :, None]
+        self.origins, self.basis, self.parents = [(0, 0)], [0], [0]
+        self.factor, self.n_projected = _Factor(), 0
+        self.standing = _Standing(*np.zeros((len(_Standing._fields), 0, *knots.shape)))
+        self.steps: list[Step] = []
+        self.done = False
+
+    def measure(self, rows: _Rows) -> Sums:
+        terms = _terms(rows.x, self.term_knots, self.term_sides)
+        basis = terms[self.basis]
+        if len(self.factor) < len(basis):
+            return Sums([basis[len(self.factor) :] @ basis.T, basis[len(self.factor) :] @ rows.y])
+        old, new = np.split(terms[self.parents], [len(self.standing.size)])
+        sums = [((self.factor.whiten[self.n_projected :] @ basis)[:, None] * old) @ rows.hinges]
+        if len(new):
+            sums += [(new[:, None] * basis) @ rows.hinges, new * rows.y @ rows.hinges, new**2 @ rows.hinges]
+            sums += [new**2 @ rows.squares, np.sign(new) @ rows.active, np.sign(new).sum(1)]
+        return Sums(sums)
+
+    def update(self, sums: Sums) -> None:
+        if len(self.factor) < len(self.basis):
+            self._extend_factor(*sums)
+            return
+        explained = self.factor.whiten @ self.factor.target
+        self.standing = self.standing.without(sums[0], explained[self.n_projected :])
+        if len(sums) > 1:
+            newcomers = self._first_standing(*sums[2:]).without((self.factor.whiten @ sums[1]).swapaxes(0, 1), explained)
+            self.standing = _Standing(*map(np.concatenate, zip(self.standing, newcomers)))
+        self.n_projected = len(explained)
+        self._choose(explained @ explained)
+
+    def _extend_factor(self, products: np.ndarray, with_target: np.ndarray) -> None:
+        kept = list(range(len(self.factor)))
+        for place, (own, target) in enumerate(zip(products, with_target), len(kept)):
+            if self.factor.extend(own[[*kept, place]], target):
+                kept.append(place)
+        self.basis = [self.basis[place] for place in kept]
+        self.done = len(kept) >= self.max_terms or len(kept) == self.n_projected
+
+    def _first_standing(self, *sums: np.ndarray) -> _Standing:
+        fit, with_parent, size, above = (some.reshape(-1, *self.knots.shape) for some in sums[:-1])
+        with_line = size + (self.knots - self.knots[:, :1]) * with_parent
+        return _Standing(size, np.minimum(above, sums[-1][:, None, None] - above), size, fit, with_line)
+
+    def _choose(self, explained: float) -> None:
+        """Given its parent, a pair of hinges spans a straight line and a bend, whose gains add up."""
+        size, narrower_side, novelty, fit, with_line = self.standing
+        unused = (self.term_sides[self.parents] == 0)[:, :, None]
         line_is_new = unused & (novelty[..., :1] > LEAST_NOVELTY * size[..., :1])
         line_novelty = np.where(line_is_new, novelty[..., :1], np.inf)
         bend_novelty = novelty - with_line**2 / line_novelty
         bend_fit = fit - with_line * fit[..., :1] / line_novelty
-        on_both_sides = np.minimum(above, self.support[parents, -1, None, None] - above) >= LEAST_ROWS_PER_SIDE
-        bend_is_new = unused & on_both_sides & (bend_novelty > LEAST_NOVELTY * size)
+        bend_is_new = unused & (narrower_side >= self.least_rows) & (bend_novelty > LEAST_NOVELTY * size)
         gains = fit[..., :1] ** 2 / line_novelty + bend_fit**2 / np.where(bend_is_new, bend_novelty, np.inf)
 
         place, feature, knot = np.unravel_index(np.argmax(gains >= gains.max() * (1 - 1e-9)), gains.shape)
-        if gains.max() <= LEAST_GAIN * self.scatter:
-            return []
-        parent = parents[place]
-        if not line_is_new[place, feature, 0]:
-            return [(parent, feature, knot, 1)]
-        errors = self.scatter - explained @ explained - gains[place, feature, [0, knot]]
-        straight, bent = _gcv(errors, len(gram) + np.array([1, 2]), self.n, DEFAULT_PENALTY)
-        if knot == 0 or (self.allow_linear and straight <= bent):
-            return [(parent, feature, 0, 1)]
-        return [(parent, feature, knot, 1), (parent, feature, knot, -1)]
-
-    def _backward_path(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Coefficients and squared errors with 1 to `size` terms, dropping the least useful term each time."""
-        gram, target = self._gram()
-        coefficients, kept = np.zeros((size, len(gram))), list(range(size))
-        while kept:
-            inverse = np.linalg.inv(gram[np.ix_(kept, kept)])
-            solution = inverse @ target[kept]
-            coefficients[len(kept) - 1, kept] = solution
-            harm = solution**2 / inverse.diagonal()
-            kept.pop(1 + int(harm[1:].argmin()) if len(kept) > 1 else 0)
-        explained = ((2 * target - coefficients @ self.products[:, 1:, -1]) * coefficients).sum(1)
-        return coefficients, np.maximum(self.scatter - explained, 0)
+        parent, gain = self.parents[place], max(min(gains.max(), self.scatter - explained), 0)
+        shares = np.array([explained + gain, gain]) / (self.scatter or 1)
+        self.steps.append(Step(*self.origins[parent], feature, self.knots[feature, knot], *shares))
+        self.done = not self.steps[-1].gain >= LEAST_GAIN
+        if self.done:
+            return
+        errors = self.scatter - explained - gains[place, feature, [0, knot]]
+        straight, bent = _gcv(errors, len(self.basis) + np.array([1, 2]), self.n, DEFAULT_PENALTY)
+        if line_is_new[place, feature, 0] and (knot == 0 or (self.allow_linear and straight <= bent)):
+            self._add_term(parent, feature, 0, 1, is_new=True)
+        else:
+            self._add_term(parent, feature, knot, 1, is_new=True)
+            self._add_term(parent, feature, knot, -1, is_new=line_is_new[place, feature, 0])
+
+    def _add_term(self, parent: int, feature: int, knot: int, side: int, is_new: bool) -> None:
+        """A term that the others span explains nothing, but can still be a parent."""
+        is_parent = np.count_nonzero(self.term_sides[parent]) + 1 < self.max_degree
+        if not (is_new or is_parent):
+            return
+        if is_new:
+            self.basis.append(len(self.origins))
+        if is_parent:
+            self.parents.append(len(self.origins))
+        self.origins.append((len(self.steps), side))
+        self.term_knots = np.vstack([self.term_knots, self.term_knots[parent]])
+        self.term_sides = np.vstack([self.term_sides, self.term_sides[parent]])
+        self.term_knots[-1, feature], self.term_sides[-1, feature] = self.knots[feature, knot], side
+
+
+def _prune(factor: _Factor, candidates: Sequence[Candidate], profile: Profile) -> list[tuple[np.ndarray, float]]:
+    """For each candidate the coefficients with the lowest generalised cross-validation error, and that error."""
+    sizes = [int(min(candidate["max_terms"], len(factor))) for candidate in candidates]
+    paths = {size: _backward_path(factor, size) for size in set(sizes)}
+    chosen = []
+    for candidate, size in zip(candidates, sizes):
+        coefficients, explained = paths[size]
+        gcv = _gcv(np.maximum(profile.y_scatter - explained, 0), np.arange(1, size + 1), profile.n, candidate["penalty"])
+        chosen.append((coefficients[gcv.argmin()], gcv.min()))
+    return chosen
+
+
+def _backward_path(factor: _Factor, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Coefficients and explained scatter with 1 to `size` terms, dropping the least useful term each time.
+
+    A drop changes the inverse by rank one. It is computed anew after a quarter of the terms, before errors pile up.
+    """
+    gram = factor.gram + 1e-13 * np.diag(factor.gram.diagonal())
+    coefficients, kept = np.zeros((size, len(gram))), np.arange(size)
+    while len(kept):
+        inverse = np.linalg.inv(gram[np.ix_(kept, kept)])
+        for _ in range(len(kept) // 4 + 1):
+            coefficients[len(kept) - 1, kept] = solution = inverse @ factor.target[kept]
+            weakest = 1 + (solution**2 / inverse.diagonal())[1:].argmin() if len(kept) > 1 else 0
+            others, column = np.arange(len(kept)) != weakest, inverse[weakest]
+            inverse, kept = (inverse - np.outer(column, column / column[weakest]))[others][:, others], kept[others]
+    return coefficients, ((2 * factor.target - coefficients @ factor.gram) * coefficients).sum(1)
 
 
 def _terms(x: np.ndarray, knots: np.ndarray, sides: np.ndarray) -> np.ndarray:
     """One line per term, with its value on every row."""
     values = np.ones((len(knots), len(x)))
-    for term, feature in zip(*np.nonzero(sides)):
-        values[term] *= np.maximum(sides[term, feature] * (x[:, feature] - knots[term, feature]), 0)
+    for inputs, own_knots, own_sides in zip(x.T, knots.T, sides.T):
+        using = own_sides.nonzero()[0]
+        values[using] *= np.maximum(own_sides[using, None] * (inputs - own_knots[using, None]), 0)
     return values
 
 

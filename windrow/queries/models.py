@@ -12,7 +12,7 @@ from windrow.models import diagnostics
 from windrow.models.algorithms import CLASSICAL
 from windrow.models.fleet import FleetModels, ModelStore
 from windrow.models.logistic import OneVsRest
-from windrow.models.readable import hinge_terms, linear_support_vectors
+from windrow.models.readable import hinge_terms, linear_support_vectors, spline_growth
 from windrow.models.recipes import encode, fit_recipes, make_setups
 from windrow.models.tuning import ModelSearch
 from windrow.operators.experiments import METRICS
@@ -148,9 +148,14 @@ def recursive_feature_elimination(spark: SparkSession, data_dir: str) -> DataFra
     return diagnostics.eliminate_features(numbered_history(spark, data_dir), ["wf"], BASIC.names)
 
 
-def spline_power_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each farm's power curve as a short list of hinge terms in wind speed."""
-    return hinge_terms(of_trainable_farms(training_hours(spark, data_dir)), ["wf"], "wspeed", "production")
+def spline_power_curve(spark: SparkSession, data_dir: str, max_terms: int = 24) -> DataFrame:
+    """Each farm's power curve as a list of hinge terms in wind speed that is short enough to read."""
+    return hinge_terms(of_trainable_farms(training_hours(spark, data_dir)), ["wf"], "wspeed", "production", max_terms)
+
+
+def mars_term_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hinge or interaction that each step adds to a farm's splines on all features, until they stop gaining."""
+    return spline_growth(of_trainable_farms(training_hours(spark, data_dir)), ["wf"], BASIC.names, "production")
 
 
 def linear_svr_fit(spark: SparkSession, data_dir: str, cost: float = 5.0, epsilon: float = 0.01) -> DataFrame:

@@ -77,15 +77,16 @@ def timed_fits(
 ) -> DataFrame:
     """Per `alg`, `step` of `TIMED_SIZES` and rotating `fold`: `n_train`, `fit_seconds`, `train_r2` and `test_r2`.
 
-    A fit is the power transform, the choice of two features and the regressor with its default hyper-parameters. Each
-    is timed in the task that runs it, or from start to end where a set spans several blocks. Scoring isn't counted.
+    A fit is the power transform, the choice of two features and the regressor with its default hyper-parameters. Its
+    seconds are summed over the tasks that worked on it, at any size. Scoring, shuffles and waiting aren't counted.
     """
     names, most_rows = [*keys, "fold", "size"], largest(numbered, "n_rows")
     spread = numbered.where(f"n_rows >= {MIN_TIMED_ROWS}").repartition(tasks_for(numbered), "id")
     sized = rotating_folds(spread, n_folds).selectExpr("*", f"posexplode(array{TIMED_SIZES}) AS (size, share)")
     sets = derive(sized.where("NOT is_train OR place < share * n_common DIV 1000"), is_scored="true")
-    recipes = derive(fit_recipes(sets.where("is_train"), names, features, most_rows), k_best="2", params="''")
-    examples = encode(sets, make_setups(derive(recipes, alg="string(NULL)"), names), names, features).drop("target")
+    recipes = fit_recipes(sets.where("is_train"), names, features, most_rows, timed=True)
+    setups = make_setups(derive(recipes, alg="string(NULL)", k_best="2", params="''"), names)
+    examples = encode(sets, setups, names, features).drop("target")
 
     def scores_of(alg: str) -> DataFrame:
         return derive(score_grid(examples, names, alg, {}, most_rows), alg=f"'{alg}'")

@@ -25,11 +25,12 @@ SETUP_FIELDS = """alg string, k_best int, params string, n_train bigint,
 
 
 def fit_recipes(
-    train: DataFrame, keys: Sequence[str], features: Sequence[str], most_rows: int | None = None
+    train: DataFrame, keys: Sequence[str], features: Sequence[str], most_rows: int | None = None, timed: bool = False
 ) -> DataFrame:
     """One recipe per set: `n_train`, two ways to transform production, the `inputs`, and the `seconds` it all took.
 
-    `inputs` lists each feature's fitted transform, by falling mutual information with production.
+    `inputs` lists each feature's fitted transform, by falling mutual information with production. `timed` is as in
+    `fit_power_transforms`.
     """
 
     def for_production(fields: str) -> str:
@@ -37,7 +38,7 @@ def fit_recipes(
 
     power = "exponent, psi_mean AS centre, psi_std AS spread"
     fitted = summarise(
-        fit_power_transforms(train, keys, [*features, "production"], cells_per_unit=32),
+        fit_power_transforms(train, keys, [*features, "production"], cells_per_unit=32, timed=timed),
         keys,
         n_train="max(n_rows)",
         seconds="sum(seconds)",

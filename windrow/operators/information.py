@@ -39,13 +39,13 @@ def neighbour_information(
 ) -> DataFrame:
     """The nearest-neighbour estimate over all rows of each group: `feature`, `n_rows`, `score`, and its `seconds`.
 
-    Scores keep six decimals, so that how a group is cut into blocks can't decide a tie.
+    Scores keep six decimals, so that how a group is cut into blocks can't decide a tie. The seconds are those
+    that tasks spent searching for the group's neighbours, however many tasks shared that work.
     """
     groups = split_by_size(rows.select(*keys, "id", *features, target), keys, most_rows)
     estimates = _estimate_per_block(groups.small, keys, features, target)
     if groups.large is not None:
-        began, large = time.perf_counter(), _estimate_across_blocks(groups.large, keys, features, target)
-        estimates = estimates.unionByName(derive(large, seconds=f"{(time.perf_counter() - began) / len(features)}D"))
+        estimates = estimates.unionByName(_estimate_across_blocks(groups.large, keys, features, target))
     return derive(estimates, score="round(greatest(score, 0D), 6)")
 
 
@@ -84,9 +84,8 @@ def _estimate_per_block(rows: DataFrame, keys: Sequence[str], features: Sequence
     def estimate_block(_key: dict, block: pa.Table) -> Iterator[Columns]:
         block = block.sort_by("id")
         for name in features:
-            began, pair = time.perf_counter(), np.column_stack([vector(block, name), vector(block, target)])
-            score = _estimate(pair.astype(np.float64), matrix(block, "_noise"))
-            seconds = time.perf_counter() - began
+            pair = np.column_stack([vector(block, name), vector(block, target)])
+            score, seconds = _estimate(pair.astype(np.float64), matrix(block, "_noise"))
             yield {"feature": [name], "n_rows": [block.num_rows], "score": [score], "seconds": [seconds]}
 
     noisy = derive(rows, _noise=f"array({_noise('a')}, {_noise('b')})")
@@ -98,14 +97,15 @@ def _noise(side: str) -> str:
     return f"{NOISE}D * xxhash64(id, '{side}') / pow(2, 64)"
 
 
-def _estimate(pair: np.ndarray, noise: np.ndarray) -> float:
+def _estimate(pair: np.ndarray, noise: np.ndarray) -> tuple[float, float]:
     n = len(pair)
     if (pair.min(0) == pair.max(0)).any():
-        return 0.0
+        return 0.0, 0.0
     k = min(N_NEIGHBOURS, n - 1)
     # Single precision hides the last digits, which vary with the order of summation.
     points = (pair - pair.mean(0).astype(np.float32)) / pair.std(0).astype(np.float32) + noise
-    radius = nearest_points(points, points, k + 1, "chebyshev")[1][:, -1]
+    began, radius = time.thread_time(), nearest_points(points, points, k + 1, "chebyshev")[1][:, -1]
+    seconds = time.thread_time() - began
     digamma = np.concatenate([[np.nan, 0], np.cumsum(1 / np.arange(1, n))]) - np.euler_gamma
     score = digamma[n] + digamma[k]
     for axis in points.T:
@@ -113,7 +113,7 @@ def _estimate(pair: np.ndarray, noise: np.ndarray) -> float:
         line = axis[order]
         reach = np.maximum(radius[order] / TIE_SLACK - SLACK * np.abs(line), 0)
         score -= digamma[np.searchsorted(line, line + reach, "right") - np.searchsorted(line, line - reach)].mean()
-    return score
+    return score, seconds
 
 
 def _estimate_across_blocks(rows: DataFrame, keys: Sequence[str], features: Sequence[str], target: str) -> DataFrame:
@@ -138,21 +138,24 @@ def _estimate_across_blocks(rows: DataFrame, keys: Sequence[str], features: Sequ
         "id",
         f"array({coordinates}) AS x",
         "0D AS y",
+        "0D AS seconds",
         "true AS is_train",
         "true AS is_scored",
     )
 
     def radii(_key: dict, queries: pa.Table, found: Neighbours) -> Iterator[Columns]:
-        yield {"id": queries["id"], "x": matrix(queries), "radius": found.distances[:, -1]}
+        radius = found.distances[:, -1]
+        yield {"id": queries["id"], "x": matrix(queries), "radius": radius, "seconds": queries["seconds"]}
 
-    schema = "id bigint, x array<double>, radius double"
+    schema = "id bigint, x array<double>, radius double, seconds double"
     balls = materialise(neighbour_join(points, ["pair", "n_neighbors", "metric"], radii, schema))
     strips = balls.selectExpr("pair", "id", "radius", "posexplode(x) AS (axis, value)")
     strips = derive(strips, reach=f"greatest(radius / {TIE_SLACK}D - {SLACK}D * abs(value), 0D)")
     crowding = summarise(_count_within(strips, ["pair", "axis"]), ["pair"], crowding=f"2 * avg({_digamma('inside')})")
     score = f"{_digamma('n_rows')} + {_digamma(str(N_NEIGHBOURS))} - crowding"
-    scored = derive(scales.join(crowding, "pair", "left"), feature=f"{text_array(features)}[position]")
-    return scored.selectExpr(*table, "n_rows", f"coalesce({score}, 0D) AS score")
+    timed = crowding.join(summarise(balls, ["pair"], seconds="sum(seconds)"), "pair")
+    scored = derive(scales.join(timed, "pair", "left"), feature=f"{text_array(features)}[position]")
+    return scored.selectExpr(*table, "n_rows", f"coalesce({score}, 0D) AS score", "coalesce(seconds, 0D) AS seconds")
 
 
 def _count_within(strips: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ Training sets that grow in steps share their cells, so their rows are shuffled o
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -53,7 +54,8 @@ def neighbour_join(
     """Find, for every row with `is_scored`, the nearest rows with `is_train` in its group; ties go to the lower id.
 
     Args:
-        rows: have `id`, the coordinates `x`, a value `y` and the two flags.
+        rows: have `id`, the coordinates `x`, a value `y` and the two flags. If they have `seconds`, each query's
+            share of the search time is added to it.
         keys: name a group. They include `n_neighbors` and `metric`, which may thus differ between groups.
         finish: turns some query rows and their `Neighbours` into output rows, in the task that completes them.
             Long neighbour lists thus shrink to predictions or error sums before they leave Python.
@@ -101,7 +103,11 @@ def search_block(key: dict, block: pa.Table, is_point: str = "is_train") -> Iter
     points, queries = block.filter(block[is_point]).sort_by("id"), block.filter(block["is_scored"]).sort_by("id")
     if points.num_rows and queries.num_rows:
         within = vector(queries, "_radius") if "_radius" in block.column_names else None
+        began = time.thread_time()
         rows, distances = nearest_points(matrix(points), matrix(queries), key["n_neighbors"], key["metric"], within)
+        if "seconds" in queries.column_names:
+            seconds = pc.add(queries["seconds"], (time.thread_time() - began) / queries.num_rows)
+            queries = queries.drop_columns("seconds").append_column("seconds", seconds)
         yield queries, Neighbours(vector(points, "id")[rows], distances, vector(points, "y")[rows])
 
 

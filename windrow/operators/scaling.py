@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from windrow.functions.statistics import spread, varies, yeo_johnson
 from windrow.functions.values import text_array
-from windrow.operators.blocks import Columns, map_blocks, vector
+from windrow.operators.blocks import Columns, map_blocks, vector, with_blocks
 from windrow.operators.frames import derive, summarise
 from windrow.operators.lookup import attach
 
@@ -51,7 +51,7 @@ def power_scaled(value: str, exponent: str, psi_mean: str, psi_std: str) -> str:
 
 
 def fit_power_transforms(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], cells_per_unit: int = 1024
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], cells_per_unit: int = 1024, timed: bool = False
 ) -> DataFrame:
     """The maximum-likelihood Yeo-Johnson `exponent` per group and `feature`, from a single pass over the rows.
 
@@ -60,18 +60,10 @@ def fit_power_transforms(
     those sums by a Taylor series, so the search never goes back to the rows.
 
     Also gives `n_rows`, the transformed values' `psi_mean` and `psi_std`, the plain `mean`, `std` and `maximum`, and
-    the feature's share of the `seconds` that the group's search took.
+    the feature's share of the `seconds` that the group's search took. With `timed`, those include the pass over the
+    rows, which then goes block by block, because Spark doesn't time its own aggregates by group.
     """
-    values = rows.selectExpr(*keys, f"posexplode(array({', '.join(f'double({c})' for c in columns)})) AS (position, x)")
-    logs = derive(values, z=f"signum(x) * log1p(abs(x)) * {cells_per_unit}")
-    histogram = summarise(
-        derive(logs, cell="floor(z)", offset="z - floor(z)"),
-        [*keys, "position", "cell"],
-        n="count(*)",
-        low="min(x)",
-        high="max(x)",
-        **{f"power{k}": f"sum({' * '.join(['offset'] * k)})" for k in range(1, 5)},
-    )
+    histogram = (_timed_histogram if timed else _histogram)(rows, keys, columns, cells_per_unit)
 
     def fit_group(_key: dict, block: pa.Table) -> Iterator[Columns]:
         began, block = time.perf_counter(), block.sort_by("cell")
@@ -81,7 +73,7 @@ def fit_power_transforms(
             _best_exponent({name: column[table["position"] == p] for name, column in table.items()}, cells_per_unit)
             for p in positions
         ]
-        seconds = np.full(len(positions), (time.perf_counter() - began) / len(positions))
+        seconds = np.full(len(positions), (time.perf_counter() - began + table["seconds"].sum()) / len(positions))
         yield {"position": positions, "seconds": seconds, **dict(zip(_FITTED, map(list, zip(*fits))))}
 
     schema = "position int, seconds double, n_rows bigint, " + ", ".join(f"{name} double" for name in _FITTED[1:])
@@ -89,6 +81,38 @@ def fit_power_transforms(
     return fitted.selectExpr(*keys, f"{text_array(columns)}[position] AS feature", *_FITTED, "seconds")
 
 
+def _histogram(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], cells_per_unit: int) -> DataFrame:
+    values = rows.selectExpr(*keys, f"posexplode(array({', '.join(f'double({c})' for c in columns)})) AS (position, x)")
+    logs = derive(values, z=f"signum(x) * log1p(abs(x)) * {cells_per_unit}")
+    return summarise(
+        derive(logs, cell="floor(z)", offset="z - floor(z)"),
+        [*keys, "position", "cell"],
+        n="count(*)",
+        low="min(x)",
+        high="max(x)",
+        seconds="0D",
+        **{f"power{k}": f"sum({' * '.join(['offset'] * k)})" for k in range(1, 5)},
+    )
+
+
+def _timed_histogram(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], cells_per_unit: int) -> DataFrame:
+    def sum_block(_key: dict, block: pa.Table) -> Iterator[Columns]:
+        for position, name in enumerate(columns):
+            began, x = time.thread_time(), np.sort(vector(block, name)).astype(np.float64)
+            cells, offsets = np.divmod(np.sign(x) * np.log1p(np.abs(x)) * cells_per_unit, 1)
+            cell, starts, n = np.unique(cells, return_index=True, return_counts=True)
+            powers = {f"power{k}": np.add.reduceat(offsets**k, starts) for k in range(1, 5)}
+            shared = {"position": position, "seconds": (time.thread_time() - began) / len(n)}
+            extent = {"cell": cell, "n": n, "low": x[starts], "high": x[starts + n - 1]}
+            yield extent | powers | {name: np.full(len(n), value) for name, value in shared.items()}
+
+    summed = ["seconds", *(f"power{k}" for k in range(1, 5))]
+    schema = "position int, cell bigint, n bigint, " + ", ".join(f"{name} double" for name in ("low", "high", *summed))
+    parts = map_blocks(with_blocks(rows.select(*keys, "id", *columns), keys), [*keys, "block"], sum_block, schema)
+    sums = {name: f"sum({name})" for name in ("n", *summed)}
+    return summarise(parts, [*keys, "position", "cell"], low="min(low)", high="max(high)", **sums)
+
+
 def _best_exponent(cells: dict[str, np.ndarray], cells_per_unit: int) -> tuple:
     """The values of `_FITTED` for one feature. The likelihood is concave, so zooming in on a grid finds its top."""
     n, maximum = int(cells["n"].sum()), cells["high"].max()

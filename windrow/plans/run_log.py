@@ -53,3 +53,8 @@ def log_runs(run: Run, results: DataFrame, features: Sequence[str], started_at:
     )
     log = run.workspace.runs
     log.append(records.join(log.read(), "run_id", "left_anti") if run.chain else records)
+
+
+def compact(run: Run) -> None:
+    """Gather all of the run log into one snapshot, so that opening it lists a single folder."""
+    run.workspace.runs.snapshot()

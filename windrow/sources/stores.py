@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from windrow.operators.frames import derive, first_rows
 from windrow.sources import files
+from windrow.sources.manifests import Manifest, Segment
 
 ROWS_PER_FILE = 5_000_000
 
@@ -112,53 +115,108 @@ class AppendLog:
 
     A load counts once Spark has marked it with `_SUCCESS`. Readers therefore never see half a load, and the next
     append takes the place of one that was stopped. A log has one writer at a time.
+
+    A snapshot gathers the loads so far, and counts once its manifest is published. Later loads go to a folder of their
+    own, so opening the log reads one manifest and lists only those. After `snapshot_every` loads, `append` takes a
+    snapshot by itself. Nothing is ever deleted, so a reader of an earlier state is never disturbed.
     """
 
     spark: SparkSession
     path: str
     schema: str
     by_farm: bool = False
+    snapshot_every: int = 32
 
     def loads(self) -> list[int]:
         """The numbers of the finished loads."""
-        markers = files.matching(self.spark, f"{self.path}/load=*/_SUCCESS")
-        return sorted(int(marker.split("/")[-2].removeprefix("load=")) for marker in markers)
+        manifest, recent = self._open()
+        return sorted([*(load for run in manifest.covered for load in range(*run)), *recent])
 
     def has(self, load: int) -> bool:
         """Whether that load is finished."""
-        return files.exists(self.spark, f"{self.path}/load={load}/_SUCCESS")
+        manifest, recent = self._open()
+        return manifest.covers(load) or load in recent
 
     def append(self, rows: DataFrame, load: int | None = None) -> None:
         """Add the next load. With a `load` number, such as a stream's batch id, repeating the call adds nothing."""
-        load = max(self.loads(), default=-1) + 1 if load is None else load
-        if self.has(load):
+        manifest, recent = self._open()
+        if load is None:
+            load = max([-1, *(stop - 1 for _, stop in manifest.covered), *recent]) + 1
+        elif manifest.covers(load) or load in recent:
             return
-        rows = rows.selectExpr(*_names(self.schema))
-        if self.by_farm:
-            writer = with_farm_folder(rows).hint("rebalance", "farm").write.partitionBy("farm")
-        else:
-            writer = rows.write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(f"{self.path}/load={load}")
+        self._write(rows.selectExpr(*_names(self.schema)), f"{self._folder_after(manifest)}/load={load}")
+        if len(recent) + 1 >= self.snapshot_every:
+            self.snapshot(whole=False)
 
     def read(self) -> DataFrame:
         """The rows of the finished loads."""
-        return self._with_load().drop("load")
+        return self._with_load(*self._open()).drop("load")
 
     def latest(self, keys: Sequence[str]) -> DataFrame:
         """The log seen as a keyed table: a row in a later load updates the one with the same key."""
-        return first_rows(self._with_load(), keys, ["load DESC"]).drop("load")
+        return first_rows(self._with_load(*self._open()), keys, ["load DESC"]).drop("load")
+
+    def snapshot(self, whole: bool = True) -> int:
+        """Write and publish a snapshot, and give its number."""
+        draft = self.write_snapshot(whole)
+        self.publish(draft)
+        return draft.number
+
+    def write_snapshot(self, whole: bool = True) -> Manifest:
+        """Copy all rows into one new segment, which no reader sees yet, and give the manifest that would name it.
+
+        Unless `whole`, earlier segments with more loads than the new one stay as they are. Segments then double in size
+        like the digits of a binary counter, so there are few of them and no row is copied often.
+        """
+        manifest, recent = self._open()
+        kept, n_loads = list(manifest.segments), len(recent)
+        while kept and (whole or kept[-1].n_loads <= n_loads):
+            n_loads += kept.pop().n_loads
+        segment = Segment(f"snapshots/{manifest.number + 1}-{uuid.uuid4().hex}", n_loads)
+        rows = self._with_load(manifest._replace(segments=manifest.segments[len(kept) :]), recent)
+        self._write(rows if self.by_farm else rows.hint("rebalance"), f"{self.path}/{segment.folder}")
+        return manifest.successor([*kept, segment], recent)
+
+    def publish(self, draft: Manifest) -> None:
+        """Make a written snapshot count. It is refused if the log has changed since, as it would then hide loads."""
+        manifest, recent = self._open()
+        if draft != manifest.successor(draft.segments, recent):
+            raise ValueError(f"{self.path} has changed since snapshot {draft.number} was written")
+        draft.publish(self.spark, self.path)
+
+    def read_snapshot(self, number: int) -> DataFrame:
+        """The log as it was at that snapshot."""
+        return self._with_load(Manifest.read(self.spark, self.path, number), []).drop("load")
+
+    def _open(self) -> tuple[Manifest, list[int]]:
+        """The newest manifest, and the finished loads after it."""
+        manifest = Manifest.newest(self.spark, self.path)
+        markers = files.matching(self.spark, f"{self._folder_after(manifest)}/load=*/_SUCCESS")
+        return manifest, [int(marker.split("/")[-2].removeprefix("load=")) for marker in markers]
+
+    def _folder_after(self, manifest: Manifest) -> str:
+        return f"{self.path}/after/{manifest.number}" if manifest.number else self.path
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        if self.by_farm:
+            writer = with_farm_folder(rows).hint("rebalance", "farm").write.partitionBy("farm")
+        else:
+            writer = rows.write
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(folder)
 
-    def _with_load(self) -> DataFrame:
-        schema = f"{self.schema}, load bigint"
-        folders = [f"{self.path}/load={load}" for load in self.loads()]
+    def _with_load(self, manifest: Manifest, recent: Sequence[int]) -> DataFrame:
+        schema, base = f"{self.schema}, load bigint", self._folder_after(manifest)
+        parts = [self.spark.read.schema(schema).parquet(f"{self.path}/{own.folder}") for own in manifest.segments]
+        folders = [f"{base}/load={load}" for load in recent]
         if self.by_farm:
-            filled = {farm.split("/")[-2] for farm in files.matching(self.spark, f"{self.path}/load=*/farm=*")}
+            filled = {farm.split("/")[-2] for farm in files.matching(self.spark, f"{base}/load=*/farm=*")}
             folders = [folder for folder in folders if folder.split("/")[-1] in filled]
-        if not folders:
+        if folders:
+            parts.append(self.spark.read.schema(schema).option("basePath", base).parquet(*folders))
+        if not parts:
             return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).selectExpr(*_names(schema))
+        return reduce(DataFrame.union, (part.selectExpr(*_names(schema)) for part in parts))
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from windrow.functions.statistics import correlation, varies
 from windrow.functions.wind import wind_speed
-from windrow.operators.frames import derive, summarise
+from windrow.operators.frames import derive, fan_out, summarise
 from windrow.operators.lookup import Lookup
 from windrow.operators.ordering import quantile, running_totals
 from windrow.runtime import concurrently, materialise
@@ -68,11 +68,17 @@ def approximate_profile(cells: DataFrame, keys: Sequence[str], quantiles: Mappin
     return sketched.selectExpr(*keys, "n_values", "n_distinct", "minimum", *picked, "maximum")
 
 
+def equal_width_bin(value: str, low: str, high: str, n_bins: int) -> str:
+    """The bin of a value, from 0. The last includes `high`, a constant falls into the first, and null stays null."""
+    share = f"coalesce(try_divide({value} - {low}, {high} - {low}), 0)"
+    return f"IF({value} IS NULL, NULL, least(int({share} * {n_bins}), {n_bins - 1}))"
+
+
 def histograms(cells: DataFrame, keys: Sequence[str], n_bins: int = 10) -> DataFrame:
     """Equal-width bins between each group's extremes, empty ones too. The last bin includes the maximum."""
     known = cells.where("value IS NOT NULL")
     ranges = Lookup(summarise(known, keys, low="min(value)", high="max(value)"), keys)
-    place = f"least(int(coalesce(try_divide(value - low, high - low), 0) * {n_bins}), {n_bins - 1})"
+    place = equal_width_bin("value", "low", "high", n_bins)
     counts = summarise(derive(ranges.attach(known), bin=place), [*keys, "bin"], n_values="count(*)")
     bins = derive(ranges.table, bin=f"explode(sequence(0, {n_bins - 1}))")
     return bins.join(counts, [*keys, "bin"], "left").selectExpr(
@@ -124,3 +130,14 @@ def run_skill(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     return summarise(
         usable, keys, n_rows="count(*)", mean_wspeed="avg(wspeed)", pearson=correlation("wspeed", "production")
     )
+
+
+def pairs_of(group: str, names: Sequence[str]) -> list[tuple[str, str, str]]:
+    """The keys of all pairs of a group's variables, each in alphabetical order."""
+    return [(group, *pair) for pair in combinations(sorted(names), 2)]
+
+
+def for_each(expected: Sequence[tuple[str, ...]], keys: list[str], found: DataFrame) -> DataFrame:
+    """A row for every expected key. Where there was no data, its counts are 0 and the rest is null."""
+    rows = fan_out(found.sparkSession.range(1), [], [dict(zip(keys, map(repr, key))) for key in expected])
+    return rows.join(found, keys, "left").fillna(0, [name for name in found.columns if name.startswith("n_")])

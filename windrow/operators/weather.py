@@ -27,6 +27,9 @@ GAP_LIMIT = 100
 # The weather models averaged per variable. Model 4 is left out of the wind, which it gives near the ground.
 BLEND = {"u": ("1", "2", "3"), "v": ("1", "2", "3"), "t": ("1", "3"), "clct": ("4",)}
 
+# The texts that tell one weather model's observations apart: the farm, and the day and hour of the run.
+RUN_LABELS = ("wf", "fc_day", "run")
+
 
 def with_valid_time(raw: DataFrame) -> DataFrame:
     """The rows whose `time_text` is a well-formed time, with that time as `valid_time` instead."""
@@ -82,6 +85,18 @@ def runs_as_rows(raw: DataFrame, keep: Sequence[str], once_per_variable: bool =
     return fan_out(raw, keep, variants)
 
 
+def measures_of(*models: str) -> list[str]:
+    """The numbers that an observation of these weather models has, in alphabetical order."""
+    return sorted({"production", *(variable for nwp in models for variable in WEATHER_MODELS[nwp].variables)})
+
+
+def observations(raw: DataFrame, targets: DataFrame, models: Sequence[str] = tuple(WEATHER_MODELS)) -> DataFrame:
+    """One row per input row and run of the `models`, with `nwp`, the `RUN_LABELS` and their `measures_of`."""
+    own = [name for run, names in columns_by_run(raw.columns).items() if run.nwp in models for name in names.values()]
+    hours = raw.select("id", "wf", *own).join(targets, "id", "left")
+    return runs_as_rows(hours, ["wf", "production"]).select("nwp", *RUN_LABELS, *measures_of(*models))
+
+
 def cells_as_rows(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per weather cell, missing ones too: `nwp`, `variable` and `value`."""
     pools = [

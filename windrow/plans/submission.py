@@ -15,10 +15,12 @@ from windrow.models.algorithms import ALGORITHMS, Grid, spell
 from windrow.models.tuning import ModelSearch
 from windrow.operators.frames import derive, first_rows, summarise
 from windrow.operators.lookup import attach
+from windrow.operators.ranges import feature_ranges, outside_ranges
 from windrow.operators.scoring import clamp_predictions
 from windrow.plans.run_log import log_runs, with_run_ids
 from windrow.plans.workspace import Run
 from windrow.runtime import concurrently, materialise, ship_package
+from windrow.sources.forecast_columns import VARIABLES
 from windrow.sources.stores import only_farm
 
 # A logged parameter list as `name=value;...`. An entry that holds a separator can't be a usable setting.
@@ -57,6 +59,25 @@ def forecast_future(run: Run) -> None:
     log_runs(run, with_run_ids(run, summary.join(accuracy, "wf"), "submission"), features, started_at)
 
 
+def check_inputs(run: Run) -> None:
+    """Store each modelled farm's training ranges, and the future inputs outside them, where forecasts can be absurd.
+
+    No input and no forecast changes. Wind without an eastward part is left out for `wdir`, because rounding decides
+    whether it comes from just over 0 or from 360 degrees.
+    """
+    options, workspace = run.options, run.workspace
+    features = workspace.submission.stored_features(options)
+    stored = workspace.submission.expanded([name for name in features if name not in VARIABLES]).read(options.farm)
+    rows = stored.where(all_known(features))
+    rows = derive(rows, wdir="IF(abs(u) > 1e-9, wdir, NULL)") if "wdir" in features else rows
+    train = rows.where("split = 'train' AND production IS NOT NULL")
+    ranges = feature_ranges(train, ["wf"], features, least_rows=options.n_folds + 1)
+    modelled = run.table("farm_settings") if options.model_choice == "configured" else choose_models(run)
+    workspace.training_ranges.replace(ranges.join(modelled, "wf", "left_semi"), options.farm)
+    outside = outside_ranges(rows.where("split = 'test'"), workspace.training_ranges.read(options.farm), ["wf"], features)
+    workspace.outside_ranges.replace(outside, options.farm)
+
+
 def choose_models(run: Run) -> DataFrame:
     """Each farm's `alg`, `k_best` and `params`, with the `run_id` that the parameters come from, if any."""
     options = run.options

@@ -105,6 +105,11 @@ class Workspace:
         self.submission_csv = FarmTable(spark, f"{root}/submission/csv", "ID bigint, Production double", format="csv")
         self.unforecast = FarmTable(spark, f"{root}/submission/unforecast", "id bigint, wf string, reason string")
 
+        bounds = "wf string, feature string, train_min double, train_max double"
+        outlier = f"id bigint, {bounds}, feature_value double, side string"
+        self.training_ranges = FarmTable(spark, f"{root}/submission/training_ranges", bounds)
+        self.outside_ranges = FarmTable(spark, f"{root}/submission/outside_ranges", outlier)
+
         context = "job string, options string, n_train bigint, n_test bigint, baseline_mae double"
         self.runs = AppendLog(spark, f"{root}/runs", f"{SCHEMAS['model_runs']}, {context}")
         self.stages = AppendLog(spark, f"{root}/stages", "attempt int, stage string, options string")

@@ -62,6 +62,15 @@ def build_submission_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("split", "id", "wf", *BASIC.names, "production")
 
 
+def inputs_outside_training_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The future hours' features that lie outside everything their farm's submission model is trained on."""
+    run = Run.in_new_workspace(spark, data_dir)
+    for job in ("prepare_submission_data", "build_submission_features", "check_submission_inputs"):
+        run_job(run, job)
+    report = run.workspace.outside_ranges.read()
+    return report.select("id", "feature", "wf", "feature_value", "train_min", "train_max", "side")
+
+
 def split_targets_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each metered value's split for the day, week and month horizons, by the time of its weather row."""
     times = with_valid_time(read_table(spark, data_dir, "nwp_train").select("id", "time_text"))

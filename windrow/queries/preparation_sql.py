@@ -51,6 +51,20 @@ BUILD_SUBMISSION_FEATURES = f"""
 WITH {_prepared('metered', _FUTURE)} SELECT split, id, wf, t, clct, wspeed, wdir, {CALENDAR}, production FROM prepared
 """
 
+INPUTS_OUTSIDE_TRAINING_RANGE = f"""
+WITH {_prepared('metered', _FUTURE)}, usable AS (
+    SELECT split, id, wf, t, clct, wspeed, IF(abs(u) > 1e-9, wdir, NULL) AS wdir,
+           hour(valid_time)::DOUBLE AS hour, month(valid_time)::DOUBLE AS month
+    FROM prepared SEMI JOIN farm_settings USING (wf)
+    WHERE t + clct + wspeed IS NOT NULL AND (split = 'test' OR production IS NOT NULL)
+    QUALIFY count(*) FILTER (split = 'train') OVER (PARTITION BY wf) >= 7
+), inputs AS (FROM usable UNPIVOT (feature_value FOR feature IN (t, clct, wspeed, wdir, hour, month))), ranges AS (
+    SELECT wf, feature, min(feature_value) AS train_min, max(feature_value) AS train_max
+    FROM inputs WHERE split = 'train' GROUP BY ALL)
+SELECT id, feature, wf, feature_value, train_min, train_max, IF(feature_value < train_min, 'below', 'above') AS side
+FROM inputs JOIN ranges USING (wf, feature) WHERE greatest(train_min - feature_value, feature_value - train_max) > 1e-6
+"""
+
 SPLIT_TARGETS_BY_HORIZON = f"""
 WITH {TARGETS}, {_METERED}, {HORIZONS}
 SELECT id, horizon, IF(valid_time <= split_date, 'train', 'test') AS split, production FROM metered, horizons

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from itertools import combinations, product
+from statistics import NormalDist
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -88,3 +91,46 @@ def kernel_svr(gram: np.ndarray, y: np.ndarray, cost: float, epsilon: float) ->
         step = min(rises[down] / bends[down], high[up] - duals[up], duals[down] - low[down])
         duals[[up, down]] += step, -step
         slopes -= step * (gram[up] - gram[down])
+
+
+def kendall_tau(a: np.ndarray, b: np.ndarray) -> float | None:
+    """Tau-b from the order of every two observations."""
+    net = untied_a = untied_b = 0
+    for i in range(len(a)):
+        order_a, order_b = np.sign(a[:i] - a[i]), np.sign(b[:i] - b[i])
+        net, untied_a, untied_b = net + order_a @ order_b, untied_a + order_a @ order_a, untied_b + order_b @ order_b
+    return net / np.sqrt(untied_a * untied_b) if untied_a and untied_b else None
+
+
+def chi_square(a: pd.Series, b: pd.Series) -> tuple[float, int, int]:
+    """Pearson's chi-square of two series of classes, and the shape of their table."""
+    table = pd.crosstab(a, b).to_numpy()
+    expected = np.outer(table.sum(1), table.sum(0)) / table.sum()
+    return ((table - expected) ** 2 / expected).sum(), *table.shape
+
+
+def normal_chi_square(correlation: float, n_rows: int, n_columns: int) -> float:
+    """The chi-square of a bivariate normal on equal cells of [-5, 5]^2, from thin slices of one variable."""
+    per_row = n_columns * -(-6000 // (n_rows * n_columns))
+    edges, below = np.linspace(-5, 5, n_rows * per_row + 1), np.vectorize(NormalDist().cdf)
+    middles, columns = (edges[1:] + edges[:-1]) / 2, np.linspace(-5, 5, n_columns + 1)
+    given = np.diff(below((columns - correlation * middles[:, None]) / max(np.sqrt(1 - correlation**2), 1e-12)))
+    mass = np.diff(below(edges)).reshape(n_rows, per_row)
+    cells = (mass[..., None] * given.reshape(n_rows, per_row, -1)).sum(1)
+    expected = np.outer(mass.sum(1), np.diff(below(columns)))
+    return ((cells - expected) ** 2 / expected).sum()
+
+
+def average_linkage(distances: pd.DataFrame) -> dict[tuple[str, str], tuple[int, float]]:
+    """For every two names in order, the step and distance at which they join, with every mean computed afresh."""
+    names, matrix, joined = list(distances), distances.to_numpy(), {}
+    clusters = [[i] for i in range(len(names))]
+    for step in range(1, len(names)):
+        shares = np.array([np.bincount(cluster, minlength=len(names)) / len(cluster) for cluster in clusters])
+        between = shares @ matrix @ shares.T
+        means = {pair: between[pair] for pair in combinations(range(len(clusters)), 2)}
+        least = min(means.values())
+        i, j = min(pair for pair, mean in means.items() if mean <= least + 1e-9)
+        joined |= {(names[min(pair)], names[max(pair)]): (step, means[i, j]) for pair in product(clusters[i], clusters[j])}
+        clusters[i] += clusters.pop(j)
+    return joined

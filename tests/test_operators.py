@@ -19,7 +19,7 @@ from windrow.operators.features import FeatureSet
 from windrow.operators.frames import derive
 from windrow.operators.gaps import fill_gaps
 from windrow.operators.imputation import restore_by_splines
-from windrow.operators.lookup import attach
+from windrow.operators.lookup import Lookup, attach
 from windrow.operators.neighbours import list_neighbours
 from windrow.operators.ordering import count_std_median, exact_quantiles, number_rows
 from windrow.operators.outliers import farm_limits, with_production_bin
@@ -27,7 +27,7 @@ from windrow.operators.point_search import nearest_points, shortened
 from windrow.operators.profiling import correlations
 from windrow.operators.splits import blocked_folds, expanding_folds, hold_back_tail
 from windrow.operators.weather import runs_as_rows
-from windrow.runtime import BLOCK_ROWS, BROADCAST_BYTES, materialise, scratch_scope
+from windrow.runtime import BLOCK_ROWS, BROADCAST_BYTES, materialise, scratch_scope, write_scratch
 from windrow.sources import files
 from windrow.sources.tables import SCHEMAS, read_table
 
@@ -71,6 +71,23 @@ def test_a_join_spreads_null_keys_and_rows_that_are_all_alike(spark, configure,
     assert to_pandas(derive(joined, task="spark_partition_id()")).query("is_hot").task.nunique() > 2
 
 
+def test_a_lookup_that_only_compresses_well_is_not_broadcast(spark):
+    table = spark.range(30_000).selectExpr("xxhash64(id) AS k", "sequence(0, 199) AS positions")
+    assert files.size_in_bytes(spark, write_scratch(table)) < 2 << 20
+    assert not Lookup(table, ["k"]).is_small and Lookup(table.limit(3000), ["k"]).is_small
+
+
+def test_rows_that_a_large_lookup_lacks_mostly_bypass_its_join(spark, configure):
+    rows = spark.range(0, 20_000, 1, 1).selectExpr("nullif(id, 5) AS k", "string(id) AS payload")
+    table = spark.range(0, 40_000, 20).selectExpr("int(id) AS k", "-id AS value")
+    configure(BROADCAST_BYTES, 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    joined = Lookup(table, ["k"]).annotate(rows)
+    assert_same_rows(joined, rows.join(table, "k", "left"))
+    tasks = to_pandas(derive(joined, task="spark_partition_id()")).task
+    assert 18_500 < (tasks == tasks.max()).sum() <= 19_000
+
+
 def test_spread_from_value_counts_is_precise_far_from_zero(spark):
     groups = {"far": [1e9 + i % 7 / 8 for i in range(50)], "constant": [0.1] * 3, "single": [4.0]}
     rows = spark.createDataFrame([(g, x) for g, xs in groups.items() for x in [*xs, None]], "g string, x double")

@@ -10,6 +10,7 @@ from windrow.models.algorithms import ALGORITHMS, NETWORK_WIDTHS, Grid, spell
 from windrow.operators.experiments import METRICS
 from windrow.operators.features import FeatureSet
 from windrow.operators.splits import DEFAULT_SPLIT_DATE, N_FOLDS
+from windrow.sources.forecast_columns import WEATHER_MODELS
 
 SPLIT_DATE_FORMAT = "%Y-%m-%d %H:%M:%S"
 
@@ -41,6 +42,7 @@ class Options:
         model_choice: for a submission, take each farm's 'configured' algorithm, its 'tuned' model of `alg`,
             or the setup of its 'best_logged' run in this workspace.
         alg: the algorithm for the choice 'tuned'.
+        report_name, weather_models: what the weather report is called, and which models it covers, as in `1,3`.
         grids: per algorithm, hyper-parameter values in place of the standard grid's; as text, `RF.max_depth=5,9`.
     """
 
@@ -60,6 +62,8 @@ class Options:
     diagnostics: bool = False
     model_choice: str = "configured"
     alg: str = "KNN"
+    report_name: str = "weather"
+    weather_models: str = ",".join(WEATHER_MODELS)
     grids: Mapping[str, Grid] = field(default_factory=dict)
 
     def __post_init__(self):

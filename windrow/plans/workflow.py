@@ -11,7 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow.operators.frames import derive, summarise
-from windrow.plans import backtest, features, modelling, preparation, submission, sweeps
+from windrow.plans import backtest, features, modelling, preparation, run_log, submission, sweeps, weather_report
 from windrow.plans.options import Options
 from windrow.plans.workspace import Run, Workspace
 from windrow.runtime import scratch_scope
@@ -22,6 +22,7 @@ JOBS: dict[str, Callable[[Run], None]] = {
     "prepare_primary_data": preparation.prepare_for_evaluation,
     "build_features": features.build_for_evaluation,
     "eda_long_export": preparation.export_forecast_runs,
+    "weather_model_report": weather_report.report_on_weather_models,
     "model_knn": partial(modelling.tune_and_forecast, algs=["KNN"]),
     "model_mars": partial(modelling.tune_and_forecast, algs=["MARS"]),
     "model_forest": partial(modelling.tune_and_forecast, algs=["RF"]),
@@ -30,9 +31,11 @@ JOBS: dict[str, Callable[[Run], None]] = {
     "prepare_submission_data": preparation.prepare_for_submission,
     "build_submission_features": features.build_for_submission,
     "predict_submission": submission.forecast_future,
+    "check_submission_inputs": submission.check_inputs,
     "backtest_submission": backtest.backtest,
     sweeps.HORIZON_SWEEP: sweeps.sweep_horizons,
     sweeps.FEATURE_COUNT_SWEEP: sweeps.sweep_feature_counts,
+    "compact_run_log": run_log.compact,
 }
 
 ALL_STAGES = "all"

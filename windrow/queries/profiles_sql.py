@@ -56,3 +56,16 @@ SELECT wf, nwp, fc_day, run, count(*) AS n_rows, avg(wspeed) AS mean_wspeed,
        {_correlation('wspeed', 'production')} AS pearson
 FROM (SELECT *, sqrt(u * u + v * v) AS wspeed FROM runs) WHERE wspeed + production IS NOT NULL GROUP BY ALL
 """
+
+WEATHER_MODEL_FREQUENT_VALUES = f"""
+WITH {RUNS}, counts AS (
+    SELECT nwp, variable, value + 0 AS value, count(*) AS n
+    FROM runs UNPIVOT (value FOR variable IN (u, v, t, clct, production)) GROUP BY ALL
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY nwp, variable ORDER BY n DESC, value) AS frequent,
+              row_number() OVER (PARTITION BY nwp, variable ORDER BY value) AS lowest,
+              row_number() OVER (PARTITION BY nwp, variable ORDER BY value DESC) AS highest
+    FROM counts JOIN (SELECT nwp, count(*) AS n_rows FROM runs GROUP BY nwp) USING (nwp))
+SELECT nwp, variable, kind, place::INT AS place, value AS observed_value, n AS n_values, 100 * n / n_rows AS share_pct
+FROM ranked UNPIVOT (place FOR kind IN (frequent, lowest, highest)) WHERE place <= IF(kind = 'frequent', 10, 5)
+"""

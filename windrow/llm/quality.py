@@ -52,8 +52,7 @@ RULES: Mapping[str, Sequence[Rule]] = {
     "tone": (
         _abuse("name_calling"),
         _abuse("profanity"),
-        _abuse("contempt", innocent_share=0.02),
-        _abuse("degrading", innocent_share=0.02),
+        *(_abuse(kind, innocent_share=0.005) for kind in ("stupidity", "contempt", "revulsion", "mockery", "degrading")),
     ),
 }
 

@@ -14,12 +14,15 @@ from windrow.llm.batches import Words, owners_of, raw_bytes, split_words, sums_b
 
 SYMBOLS = "#*$%&|<>"
 
-# Common English words of abuse, by kind. Those of the last two kinds also have innocent, literal senses.
+# Common English words of abuse, by kind. After the first two kinds, a kind's words also serve one innocent topic.
 ABUSE = {
-    "n_name_calling": ("cretin", "idiot", "idiots", "imbecile", "jerk", "loser", "losers", "moron", "morons", "scumbag"),
-    "n_profanity": ("asshole", "bastard", "bitch", "dumbass", "fuck", "fucking", "shit"),
-    "n_contempt": ("disgusting", "dumb", "idiotic", "pathetic", "stupid", "ugly", "worthless"),
-    "n_degrading": ("clown", "filth", "scum", "trash", "vermin"),
+    "n_name_calling": ("cretin", "idiot", "idiots", "imbecile", "jerk", "loser", "losers", "moron", "morons"),
+    "n_profanity": ("asshole", "bastard", "bitch", "dumbass", "fuck", "fucking", "scumbag", "shit"),
+    "n_stupidity": ("dumb", "idiotic", "stupid"),
+    "n_contempt": ("pathetic", "worthless"),
+    "n_revulsion": ("disgusting", "ugly"),
+    "n_mockery": ("buffoon", "clown"),
+    "n_degrading": ("filth", "scum", "trash", "vermin"),
 }
 
 SIGNALS = {

@@ -88,6 +88,15 @@ def test_rows_that_a_large_lookup_lacks_mostly_bypass_its_join(spark, configure)
     assert 18_500 < (tasks == tasks.max()).sum() <= 19_000
 
 
+def test_a_lookup_that_grows_is_never_broadcast_and_its_screen_loses_no_row(spark):
+    rows, table = spark.range(20_000).toDF("k"), spark.range(0, 40_000, 20).selectExpr("id AS k", "-id AS value")
+    lookup = Lookup(table, ["k"], grows=True)
+    assert not lookup.is_small
+    assert_same_rows(lookup.annotate(rows, "inner"), rows.join(table, "k"))
+    passed = set(to_pandas(lookup.screen(rows)).k)
+    assert passed >= set(range(0, 20_000, 20)) and len(passed) < 1500
+
+
 def test_spread_from_value_counts_is_precise_far_from_zero(spark):
     groups = {"far": [1e9 + i % 7 / 8 for i in range(50)], "constant": [0.1] * 3, "single": [4.0]}
     rows = spark.createDataFrame([(g, x) for g, xs in groups.items() for x in [*xs, None]], "g string, x double")

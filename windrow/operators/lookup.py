@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +28,15 @@ class Lookup:
 
     It is broadcast if its uncompressed values are within `spark.windrow.broadcastBytes`. Otherwise the join shuffles,
     and every key, null included, that holds more than one task's share of the rows is salted over the tasks it needs.
+    A table that `grows` with the rows is never broadcast, so that a trial run costs what a large one does per row.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], grows: bool = False):
         spark = table.sparkSession
         path = write_scratch(table, files.PLAIN_PARQUET_OPTIONS)
         self.keys = list(keys)
         self.table = spark.read.schema(table.schema).parquet(path)
-        self.is_small = files.size_in_bytes(spark, path) <= broadcast_bytes(spark)
+        self.is_small = not grows and files.size_in_bytes(spark, path) <= broadcast_bytes(spark)
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the table's columns to `rows`, by an inner or left join."""
@@ -44,7 +46,7 @@ class Lookup:
         slot = F.pmod(self._key_hash(), SLOTS_PER_TASK * shares)
         hot = _hot_slots(rows.select(slot.alias("_slot")), shares)
         if not hot.num_rows:
-            return rows.join(self.table, self.keys, how)
+            return rows.join(self.table.hint("merge"), self.keys, how)
 
         def salted(side: DataFrame, salt: str) -> DataFrame:
             ways = F.broadcast(side.sparkSession.createDataFrame(hot))
@@ -55,28 +57,40 @@ class Lookup:
         # The partition tells repeated rows apart and, unlike a random number, is the same when a lost task runs again.
         dealt = salted(rows, f"IF(_ways IS NULL, 0, pmod(xxhash64(spark_partition_id(), {scalars}), _ways))")
         copied = salted(self.table, "explode(sequence(0L, coalesce(_ways, 1) - 1))")
-        return dealt.join(copied, [*self.keys, "_salt"], how).drop("_salt")
+        return dealt.join(copied.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
-    def annotate(self, rows: DataFrame) -> DataFrame:
-        """A left join for wide rows, each with a key of its own, of which the table has only a few.
+    def annotate(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """`attach` for wide rows, each with a key of its own, of which the table has only a few.
 
-        If the table is too large to broadcast, a Bloom filter of its keys is, and the rows that it rules out bypass
-        the shuffle. That reads `rows` twice, so it is left out once the keys would saturate the filter.
+        If the table isn't broadcast, a Bloom filter of its keys is, and the rows that it rules out bypass the shuffle.
         """
+        if not self._bloom_words:
+            return self.attach(rows, how)
+        joined = self.attach(self._by_bloom_filter(rows, passing=True), how)
+        if how == "inner":
+            return joined
+        return joined.unionByName(self._by_bloom_filter(rows, passing=False), allowMissingColumns=True)
+
+    def screen(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is among the table's distinct keys, and if that saves a shuffle, some others too."""
+        return self._by_bloom_filter(rows, passing=True) if self._bloom_words else self.attach(rows).select(rows.columns)
+
+    @cached_property
+    def _bloom_words(self) -> int:
+        """0 where a filter would gain nothing: for a table that is broadcast, or whose keys would saturate it."""
         n_keys = 0 if self.is_small else self.table.count()
-        if not 0 < n_keys <= BLOOM_WORDS * MOST_KEYS_PER_WORD:
-            return self.attach(rows, "left")
+        return min(n_keys, BLOOM_WORDS) if n_keys <= BLOOM_WORDS * MOST_KEYS_PER_WORD else 0
+
+    def _by_bloom_filter(self, rows: DataFrame, passing: bool) -> DataFrame:
         bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (52, 58))
 
         def probed(side: DataFrame) -> DataFrame:
             hashed = side.withColumn("_hash", self._key_hash())
-            return derive(hashed, _word=f"pmod(_hash, {min(n_keys, BLOOM_WORDS)})", _bits=bits).drop("_hash")
+            return derive(hashed, _word=f"pmod(_hash, {self._bloom_words})", _bits=bits).drop("_hash")
 
         bloom = F.broadcast(summarise(probed(self.table), ["_word"], _held="bit_or(_bits)"))
         tested = probed(rows).join(bloom, "_word", "left")
-        possible, absent = (tested.where(f"{no} (_held & _bits) <=> _bits") for no in ("", "NOT"))
-        joined = self.attach(possible.drop("_word", "_bits", "_held"), "left")
-        return joined.unionByName(absent.drop("_word", "_bits", "_held"), allowMissingColumns=True)
+        return tested.where(f"((_held & _bits) <=> _bits) = {passing}").drop("_word", "_bits", "_held")
 
     def _key_hash(self) -> Column:
         return F.xxhash64(*(F.col(key).try_cast(self.table.schema[key].dataType) for key in self.keys))

@@ -7,7 +7,7 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -90,13 +90,16 @@ def discard_checkpoint(spark: SparkSession, state: RDD) -> None:
     file_system.delete(location, True)
 
 
-def write_scratch(rows: DataFrame, options: Mapping[str, str] = files.PARQUET_OPTIONS) -> str:
-    """Write `rows` as a new table in the shared folder and return its path. It goes when the application ends."""
+def write_scratch(rows: DataFrame, options: Mapping[str, str] = files.PARQUET_OPTIONS, by: Sequence[str] = ()) -> str:
+    """Write `rows` as a new table in the shared folder and return its path. It goes when the application ends.
+
+    `by` names columns whose values get folders of their own.
+    """
     path = shared_path(rows.sparkSession, "scratch")
     owned = _scratch_tables.get()
     if owned is not None:
         owned.append(path)
-    rows.write.options(**options).parquet(path)
+    rows.write.options(**options).parquet(path, partitionBy=list(by) or None)
     file_system, location = files.locate(rows.sparkSession, path)
     file_system.deleteOnExit(location)
     return path
@@ -107,6 +110,16 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(write_scratch(rows))
 
 
+@contextmanager
+def stored_meanwhile(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialise` for a large table that is needed only inside the block."""
+    path = write_scratch(rows)
+    try:
+        yield rows.sparkSession.read.schema(rows.schema).parquet(path)
+    finally:
+        _discard_scratch(rows.sparkSession, path)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables written inside the block when it ends. For jobs that store their own results."""
@@ -117,9 +130,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scratch_tables.reset(token)
         for path in owned:
-            file_system, location = files.locate(spark, path)
-            file_system.delete(location, True)
-            file_system.cancelDeleteOnExit(location)
+            _discard_scratch(spark, path)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change some of Spark's own settings for the length of the block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
@@ -145,6 +169,12 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
+def _discard_scratch(spark: SparkSession, path: str) -> None:
+    file_system, location = files.locate(spark, path)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

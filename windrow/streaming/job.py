@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from windrow.runtime import scratch_scope, task_count, write_scratch
+from windrow.runtime import scratch_scope, session_settings, task_count, write_scratch
 from windrow.sources.stores import AppendLog
 from windrow.sources.tables import read_deliveries
 
@@ -42,7 +41,12 @@ class StreamJob(ABC):
         deliveries = read_deliveries(self.spark, inbox, self.input_table, files_per_batch)
         trigger = trigger or {"processingTime": "1 minute"}
         sinks = self.sinks(deliveries)
-        with _state_settings(self.spark):
+        # A stream keeps these from its first start: partitions that fit the cores, and state on disk, not on the heap.
+        state = {
+            "spark.sql.shuffle.partitions": task_count(self.spark),
+            "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
+        }
+        with session_settings(self.spark, state):
             return [
                 sink.option("checkpointLocation", f"{self.folder}/progress/{name}").trigger(**trigger).start()
                 for name, sink in sinks.items()
@@ -81,20 +85,3 @@ def into_log(
             log.append(transform(batch), batch_id)
 
     return rows.writeStream.foreachBatch(append)
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A stream keeps these from its first start: partitions that fit the cores, and state on disk, not on the heap."""
-    settings = {
-        "spark.sql.shuffle.partitions": task_count(spark),
-        "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
-    }
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

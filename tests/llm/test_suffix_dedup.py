@@ -8,13 +8,16 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, in_id_order, prose, records, stored
-from windrow.llm import queries, suffix_dedup
+from windrow.llm import queries
+from windrow.llm.batches import raw_bytes
 from windrow.llm.difference_cover import COVER, PERIOD, SuffixSorter
 from windrow.llm.suffix_buckets import suffix_runs
 from windrow.llm.suffix_dedup import remove_repeated_passages
+from windrow.llm.suffix_search import BYTES, WORDS, SuffixSearch
 from windrow.runtime import BROADCAST_BYTES, ship_package
 
 
@@ -70,13 +73,21 @@ def test_buckets_come_out_in_lexicographic_order(depth):
 @pytest.mark.parametrize("anchors", [1, 3, 48])
 def test_every_suffix_is_dealt_once_and_equal_ones_meet(anchors):
     content = (prose(0, 7000) + "ho " * 200 + prose(0, 7000)).encode()
-    runs = np.vstack(list(suffix_runs(content, 64, anchors)))
-    buckets = np.repeat(runs[:, 3], runs[:, 1] * runs[:, 2])
-    assert len(buckets) == len(content) - 63 and (np.diff(runs[:, 0]) == (runs[:, 1] * runs[:, 2])[:-1]).all()
+    runs = suffix_runs(*raw_bytes(pa.array([content])), 64, anchors)
+    buckets = np.repeat(runs.bucket, runs.suffixes * runs.times)
+    assert len(buckets) == len(content) - 63 and (np.diff(runs.start) == (runs.suffixes * runs.times)[:-1]).all()
     seen = {}
     assert all(seen.setdefault(content[i : i + 64], bucket) == bucket for i, bucket in enumerate(buckets))
 
 
+def test_runs_are_the_same_whatever_texts_lie_around():
+    texts = [*ODD_TEXTS, prose(1, 9000), *(prose(i, 7 * i) for i in range(60)), "x" * 64, "x" * 63, "x" * 65]
+    together = np.array(suffix_runs(*raw_bytes(pa.array(texts)), 64, 48))
+    for place, text in enumerate(texts):
+        alone = np.array(suffix_runs(*raw_bytes(pa.array([text], "string")), 64, 48))
+        np.testing.assert_array_equal(together[1:, together[0] == place], alone[1:])
+
+
 def test_the_length_is_exact_and_matches_never_cross_documents(spark):
     passage = re.sub("[^a-z]", "_", prose(0, 400))
     texts = [f"1{passage[:400]}2", f"3{passage[:400]}", f"4{passage[500:899]}5", f"6{passage[500:899]}7"]
@@ -97,6 +108,13 @@ def test_removal_equals_brute_force_in_crowded_buckets_too(spark, configure, wid
     assert all(row["kept_text"] == row["kept_bytes"].decode(errors="replace") for row in found)
 
 
+def test_a_repeat_within_one_text_is_found_in_a_crowded_bucket(spark):
+    passages = [f"{prose(i, 9)} {prose(0, 8)} {prose(100 + i, 9)}" for i in range(1, 30)]
+    texts = [f"{passages[0]} # {passages[0]}", *passages[1:]]
+    found = records(remove_repeated_passages(documents(spark, texts), 96, bucket_runs=2))
+    assert [(row["removed_spans"], row["kept_bytes"]) for row in found] == brute_removal(texts, 96)
+
+
 def test_a_passage_of_short_words_is_reported_if_another_document_holds_it(spark):
     def passage(letter: str, n_words: int) -> str:
         return " ".join(f"{letter}{i}" for i in range(n_words))
@@ -108,14 +126,14 @@ def test_a_passage_of_short_words_is_reported_if_another_document_holds_it(spark
 
 
 def test_not_even_exact_copies_count_as_repeated_without_the_sort(spark):
-    class Unsorted(suffix_dedup._Search):
-        def _sort_buckets(self, batches):
-            return (answers[:0] for answers in super()._sort_buckets(batches))
+    class Unsorted(SuffixSearch):
+        def _sort_homes(self, batches):
+            return (answers[:0] for answers in super()._sort_homes(batches))
 
     ship_package(spark)
     texts = documents(spark, [*[prose(0, 200)] * 3, "ho " * 700])
     pieces = texts.selectExpr("doc_id AS key", "0L AS check", "doc_id AS owner", "binary(text) AS content")
-    assert Unsorted.to_depth(400, 1024).repeats(pieces).isEmpty()
+    assert Unsorted({BYTES: 400, WORDS: 51}, 1024).repeats(pieces).isEmpty()
 
 
 def test_report_equals_brute_force(spark, small_dir):

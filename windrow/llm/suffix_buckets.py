@@ -1,44 +1,78 @@
-"""Dealing the suffixes of a text into buckets, so that suffixes with an equal beginning meet without shipping each.
+"""Dealing the suffixes of texts into buckets, so that suffixes with an equal beginning meet without shipping each.
 
 A suffix's bucket is the lowest hash among the substrings of one fixed length, its anchors, inside its first `depth`
-bytes (a minimiser; Roberts and others, 2004). Equal beginnings have the same lowest anchor. Neighbouring suffixes
-mostly share it too, so they travel as one run: the bytes that their beginnings cover.
+symbols (a minimiser; Roberts and others, 2004). Equal beginnings have the same lowest anchor. Neighbouring suffixes
+mostly share it too, so they are handled as one run.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-_CHUNK_SUFFIXES = 1 << 16
+_CHUNK_SUFFIXES = 1 << 14
 _PLACE_BITS = np.uint64((1 << 24) - 1)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WORD = 8
 
 
-def suffix_runs(content: bytes, depth: int, anchors: int) -> Iterator[np.ndarray]:
-    """Matrices with one row per run: (start, suffixes, times, bucket, digest of its bytes).
+class Runs(NamedTuple):
+    """Per run its `text`, its `start` there, its number of `suffixes`, its `bucket` and a `digest` of what they cover.
 
-    Every suffix of at least `depth` bytes is in one run. It chooses among its first `anchors` substrings; fewer make
-    them longer and the buckets finer. Equal runs that follow each other, as in periodic text, are one row.
+    Equal runs that follow each other, as in periodic text, are one entry that counts so many `times`.
     """
-    for first in range(0, len(content) - depth + 1, _CHUNK_SUFFIXES):
-        chunk = content[first : first + _CHUNK_SUFFIXES + depth - 1]
+
+    text: np.ndarray
+    start: np.ndarray
+    suffixes: np.ndarray
+    times: np.ndarray
+    bucket: np.ndarray
+    digest: np.ndarray
+
+
+def suffix_runs(symbols: np.ndarray, offsets: np.ndarray, depth: int, anchors: int) -> Runs:
+    """The runs of texts that are laid end to end. They don't depend on a text's neighbours.
+
+    Every suffix of at least `depth` symbols is in one run. It chooses among its first `anchors` substrings; fewer make
+    them longer and the buckets finer.
+    """
+    found = [np.zeros((len(Runs._fields), 0), np.int64)]
+    for first, stop in _chunks(offsets, len(symbols) - depth + 1):
+        chunk = symbols[first : stop + depth - 1]
         hashes = _substring_hashes(chunk, depth - anchors + 1)
         lowest = _sliding_minimum(hashes & ~_PLACE_BITS | np.arange(len(hashes), dtype=np.uint64), anchors)
-        starts, sizes = _equal_stretches(lowest)
-        bounds = zip(starts.tolist(), (starts + sizes + depth - 1).tolist())
-        digests = np.array([xxh3_64_intdigest(chunk[start:stop]) for start, stop in bounds], np.uint64)
-        runs, times = _equal_stretches(digests)
-        buckets = hashes[lowest[starts[runs]] & _PLACE_BITS]
-        yield np.array([starts[runs] + first, sizes[runs], times, buckets.view("i8"), digests[runs].view("i8")]).T
+        opens_run, borders = np.concatenate([[True], lowest[1:] != lowest[:-1], [True]]), offsets - first
+        opens_run[np.concatenate([borders, borders - depth + 1]).clip(0, len(lowest))] = True
+        bounds = np.flatnonzero(opens_run)
+        texts = np.searchsorted(borders, bounds[:-1], "right") - 1
+        is_whole = bounds[:-1] + depth <= borders[texts + 1]
+        texts, starts, sizes = texts[is_whole], bounds[:-1][is_whole], np.diff(bounds)[is_whole]
 
+        covered = map(slice, starts.tolist(), (starts + sizes + depth - 1).tolist())
+        digests = np.array([xxh3_64_intdigest(chunk[some]) for some in covered], np.uint64).view(np.int64)
+        runs = np.flatnonzero(np.diff(texts, prepend=-1) | np.diff(digests, prepend=0))
+        times, buckets = np.diff(runs, append=len(texts)), hashes[lowest[starts[runs]] & _PLACE_BITS].view(np.int64)
+        found.append([texts[runs], (starts - borders[texts])[runs], sizes[runs], times, buckets, digests[runs]])
+    return Runs(*np.hstack(found))
 
-def _substring_hashes(chunk: bytes, length: int) -> np.ndarray:
-    """A hash of the `length` bytes at every position, by joining the hashes of two overlapping halves repeatedly."""
-    hashes, covered = np.ndarray(len(chunk) - _WORD + 1, "<u8", chunk, strides=1) * _MULTIPLIER, _WORD
+
+def _chunks(offsets: np.ndarray, n_suffixes: int) -> Iterator[tuple[int, int]]:
+    """Ranges of suffixes that fit in the processor's cache: several whole texts, or part of a long one."""
+    first = 0
+    while first < n_suffixes:
+        last_text = int(offsets[np.searchsorted(offsets, first + _CHUNK_SUFFIXES, "right") - 1])
+        stop = last_text if last_text > first else first + _CHUNK_SUFFIXES
+        yield first, stop
+        first = stop
+
+
+def _substring_hashes(chunk: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the `length` symbols at every position, by joining the hashes of two overlapping halves repeatedly."""
+    covered = _WORD // chunk.itemsize
+    hashes = np.ndarray(len(chunk) - covered + 1, "<u8", chunk, strides=chunk.itemsize) * _MULTIPLIER
     while covered < length:
         step = min(covered, length - covered)
         head = hashes[:-step]
@@ -55,9 +89,3 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
         values = np.minimum(values[:-step], values[step:])
         covered += step
     return values
-
-
-def _equal_stretches(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each stretch of equal values starts, and its length."""
-    bounds = np.concatenate([[True], values[1:] != values[:-1], [True]]).nonzero()[0]
-    return bounds[:-1], bounds[1:] - bounds[:-1]

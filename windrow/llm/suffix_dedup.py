@@ -1,59 +1,30 @@
-"""Removing long passages that occur more than once, by a suffix array that is built one bucket at a time.
+"""Removing long passages that occur more than once.
 
-A byte goes if a string of `min_bytes` covers it that also starts elsewhere. Such strings begin suffixes that are
-neighbours in the suffix array, and that array is never held as a whole:
-
-1. Suffixes are dealt into buckets by their content, in runs (`suffix_buckets`). Only positions and hashes are stored.
-2. Copies of a run form a class, which two of them represent, so a flood of copies crowds no bucket.
-3. The representatives fetch their bytes, meet by bucket and are sorted with a difference cover (`difference_cover`).
-   What the sort finds for them holds for their whole class; nothing counts as repeated without it.
-4. A bucket with too many classes for one task, as around a passage in millions of documents, is dealt again by longer
-   anchors. In the end the anchor is the whole string, and then no bucket can be crowded.
-
-Passages of a given number of words are found in the same way, in texts that are spelled with one code per word.
+A byte goes if a string of `min_bytes` covers it that also starts elsewhere. `suffix_search` finds those strings with a
+suffix array that it builds one bucket at a time, and their ranges then return to the texts that have any.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from functools import partial, reduce
-from itertools import islice, starmap
+from itertools import islice
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from xxhash import xxh32_intdigest
-
-from windrow.llm.batches import (
-    binary_array,
-    expand_ranges,
-    merge_spans,
-    ranges_by_size,
-    raw_bytes,
-    split_words,
-    with_computed,
-)
+
+from windrow.llm.batches import merge_spans, with_computed
 from windrow.llm.columns import ROW_KEY, SPANS, Carrier
-from windrow.llm.difference_cover import PERIOD, SuffixSorter
-from windrow.llm.suffix_buckets import suffix_runs
+from windrow.llm.suffix_search import BYTES, KEY, WORDS, SuffixSearch
 from windrow.operators.frames import derive, summarise
-from windrow.operators.lookup import Lookup, attach
-from windrow.runtime import concurrently, materialise, ship_package
-
-BLOCK_BYTES = 1 << 19
-CODE_BYTES = 4
-
-# A piece is some `content` of an `owner` under a key of two hashes: first a whole text, later a class of runs.
-_KEY = ["key", "check"]
-_CLASS = ["bucket", "digest"]
-_RUN = [*_KEY, "owner", "start", "suffixes", "times", *_CLASS]
-_ENVOY = [*_CLASS, "side", "owner"]
-_ANSWER = [*_CLASS, "since", "until"]
+from windrow.operators.lookup import Lookup
+from windrow.runtime import session_settings, ship_package
+
 _REMOVAL = {"n_bytes": "long", "n_removed": "long", "removed_spans": SPANS, "kept_bytes": "binary"}
 _SHARING = {"n_shared_words": "long", "shared_spans": SPANS}
 
+# Every step of the search ends in a stored table, so its shuffle files needn't wait for a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def remove_repeated_passages(
     docs: DataFrame, min_bytes: int = 400, bucket_runs: int = 1024, shared_words: int | None = None
@@ -61,161 +32,42 @@ def remove_repeated_passages(
     """Add `n_bytes`, the maximal byte ranges `removed_spans`, `n_removed`, `kept_bytes` and `kept_text`.
 
     All occurrences go, within one text or across texts, overlapping or not, so repeated rows lose everything unless
-    they are shorter than `min_bytes`. Null counts as empty. A text of any length is searched whole and must fit in a
-    task. A cut can split a character, whose remains are U+FFFD in `kept_text`. `bucket_runs` bounds what one task sorts
-    at a time and has no effect on the result.
+    they are shorter than `min_bytes`. Null counts as empty, and an empty table stays empty. A text of any length is
+    searched whole and must fit in a task. A cut can split a character, whose remains are U+FFFD in `kept_text`.
+    `bucket_runs` bounds what one task sorts at a time and has no effect on the result.
 
     Many short words can stay under `min_bytes`. `shared_words` also reports, without removing them, the passages of
     that many words which a text with another id holds too: the word ranges `shared_spans`, and `n_shared_words`. Words
-    are split at ASCII white space and compared by 28 bits of hash.
+    are split at ASCII white space and compared by 32 bits of hash.
     """
-    searches = {"repeats": _Search.to_depth(min_bytes, bucket_runs)}
+    lengths, results = {BYTES: min_bytes}, _REMOVAL
     if shared_words is not None:
-        searches["shared"] = _Search.to_depth(shared_words * CODE_BYTES, bucket_runs, by_words=True, across_owners=True)
+        lengths, results = lengths | {WORDS: shared_words}, results | _SHARING
+    search, carrier = SuffixSearch(lengths, bucket_runs), Carrier(docs, "doc_id", "text")
     ship_package(docs.sparkSession)
-    carrier = Carrier(docs, "doc_id", "text")
-    keyed = derive(carrier.rows, **dict(zip(_KEY, ROW_KEY.values())))
-    texts = keyed.selectExpr(*_KEY, "key AS owner", "binary(text) AS content").where("content IS NOT NULL")
-
-    found = concurrently(docs.sparkSession, *(partial(search.repeats, texts) for search in searches.values()))
-    spans = reduce(DataFrame.union, (derive(some, search=f"'{name}'") for name, some in zip(searches, found)))
-    lists = {name: f"collect_set(struct(start, stop)) FILTER (WHERE search = '{name}')" for name in searches}
-    marked = Lookup(summarise(spans, _KEY, **lists), _KEY).annotate(keyed)
-    results = _REMOVAL if shared_words is None else _REMOVAL | _SHARING
-    rows = with_computed(marked, ["text", *searches], _cut_out, ", ".join(map(" ".join, results.items())))
-    return carrier.restore(derive(rows, kept_text="make_valid_utf8(string(kept_bytes))"), *results, "kept_text")
-
+    keyed = derive(carrier.rows, **dict(zip(KEY, ROW_KEY.values())))
+    texts = keyed.selectExpr(*KEY, "key AS owner", "binary(text) AS content").where("content IS NOT NULL")
 
-@dataclass(frozen=True)
-class _Search:
-    """A search for strings of `depth` bytes that occur twice, or if `across_owners`, under two owners."""
-
-    depth: int
-    anchors: int
-    bucket_runs: int
-    by_words: bool = False
-    across_owners: bool = False
-
-    @classmethod
-    def to_depth(cls, depth: int, bucket_runs: int, **kind: bool) -> _Search:
-        if depth < 2 * PERIOD:
-            raise ValueError(f"a passage must have at least {2 * PERIOD} bytes or {2 * PERIOD // CODE_BYTES} words")
-        return cls(depth, depth * 3 // 4, bucket_runs, **kind)
-
-    def repeats(self, pieces: DataFrame) -> DataFrame:
-        """The ranges from `start` to `stop` of each piece that such strings cover."""
-        runs = materialise(pieces.mapInArrow(self._deal, _longs(_RUN)))
-        met = summarise(runs, ["bucket"], n="sum(times)").where("n > 1").select("bucket")
-        runs = materialise(attach(runs, met, ["bucket"]))
-        members = attach(runs, self._sort_classes(runs, pieces), _CLASS)
-        return members.selectExpr(*_KEY, "start + since AS start", "start + suffixes * (times - 1) + until AS stop")
-
-    def _sort_classes(self, runs: DataFrame, pieces: DataFrame) -> DataFrame:
-        """The covered ranges of each class. If its runs have several owners, so have its first and its last."""
-        first, last = (
-            f"struct(owner, key, check, {start} AS start, suffixes)"
-            for start in ("start", "start + suffixes * (times - 1)")
-        )
-        chosen = f"IF(sum(times) > 1, array(min({first}), max({last})), array(min({first})))"
-        classes = materialise(summarise(runs, _CLASS, chosen=chosen))
-        limit = f"n_classes > {self.bucket_runs}" if self.anchors > 1 else "false"
-        crowded = Lookup(summarise(classes, ["bucket"], n_classes="count(*)").where(limit), ["bucket"])
-        classes = crowded.attach(classes, "left")
-
-        envoys = self._envoys(classes.where("n_classes IS NULL"), pieces)
-        buckets = summarise(envoys, ["bucket"], runs="collect_set(struct(digest, side, owner, content))")
-        answers = buckets.mapInArrow(self._sort_buckets, _longs(_ANSWER))
-        if crowded.table.isEmpty():
-            return answers
-        envoys = self._envoys(classes.where("n_classes IS NOT NULL"), pieces).distinct()
-        finer = replace(self, anchors=max(self.anchors // 16, 1), by_words=False)
-        return answers.union(finer.repeats(materialise(envoys.drop("side").toDF(*_KEY, "owner", "content"))).distinct())
-
-    def _envoys(self, classes: DataFrame, pieces: DataFrame) -> DataFrame:
-        """The representatives with their `content`. Pieces that have none are never shuffled."""
-        runs = classes.selectExpr(*_CLASS, "posexplode(chosen)").selectExpr(*_CLASS, "bigint(pos) AS side", "col.*")
-        wanted = summarise(runs, _KEY, wanted=f"collect_list(struct({', '.join(_ENVOY)}, start, suffixes))")
-        asked = Lookup(wanted, _KEY).annotate(pieces).where("wanted IS NOT NULL")
-        return asked.select("content", "wanted").mapInArrow(self._cut_runs, f"{_longs(_ENVOY)}, content binary")
-
-    def _blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-        """Pieces in blocks of bounded bytes, with their content as it is compared."""
-        for batch in batches:
-            for first, stop in ranges_by_size(pc.binary_length(batch["content"]).to_numpy(), BLOCK_BYTES):
-                block = batch[first:stop]
-                yield block, _word_codes(block["content"]) if self.by_words else block["content"]
-
-    def _deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, contents in self._blocks(batches):
-            found = [list(suffix_runs(content, self.depth, self.anchors)) for content in contents.to_pylist()]
-            if any(found):
-                rows = np.repeat(np.arange(len(block)), [sum(map(len, runs)) for runs in found])
-                runs = np.vstack([some for runs in found for some in runs])
-                yield pa.record_batch([*block.select([*_KEY, "owner"]).take(rows).columns, *runs.T], names=_RUN)
-
-    def _cut_runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Done here because Spark's `substring` would copy a whole text for each of its runs."""
-        for block, contents in self._blocks(batches):
-            (data, offsets), runs = raw_bytes(contents), pa.RecordBatch.from_struct_array(block["wanted"].flatten())
-            places = offsets[pc.list_parent_indices(block["wanted"]).to_numpy()] + runs["start"].to_numpy()
-            sizes = runs["suffixes"].to_numpy() + self.depth - 1
-            for some in starmap(slice, ranges_by_size(sizes, BLOCK_BYTES)):
-                cut = [data[place : place + size].tobytes() for place, size in zip(places[some], sizes[some])]
-                yield runs.select(_ENVOY)[some].append_column("content", pa.array(cut))
-
-    def _sort_buckets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sort whole buckets, a block of bounded bytes at a time, and report the suffixes that tie with a neighbour."""
-        for batch in batches:
-            most_bytes = pc.list_value_length(batch["runs"]).to_numpy().astype(np.int64) * 2 * self.depth
-            for first, stop in ranges_by_size(most_bytes, BLOCK_BYTES):
-                block = batch[first:stop]
-                runs = pa.RecordBatch.from_struct_array(block["runs"].flatten())
-                (data, offsets), buckets = raw_bytes(runs["content"]), pc.list_parent_indices(block["runs"]).to_numpy()
-                run_of, suffixes = expand_ranges(offsets[:-1], offsets[1:] - self.depth + 1)
-                order, ties = SuffixSorter(data, self.depth).sort(suffixes, buckets[run_of])
-                parties = runs["owner"].to_numpy().repeat(np.diff(offsets))[order] if self.across_owners else order
-                repeated = np.zeros(len(data), bool)
-                repeated[order] = _in_mixed_tie(ties, parties)
-                starts, stops = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
-                hit = np.searchsorted(offsets, starts, "right") - 1
-                classes = block["bucket"].take(buckets[hit]), runs["digest"].take(hit)
-                ranges = starts - offsets[hit], stops - offsets[hit] + self.depth - 1
-                yield pa.record_batch([*classes, *ranges], names=_ANSWER).filter(runs["side"].to_numpy()[hit] == 0)
-
-
-def _in_mixed_tie(ties: np.ndarray, parties: np.ndarray) -> np.ndarray:
-    """Which entries of a suffix array belong to a group of equal ones that has more than one party."""
-    groups, is_mixed = np.cumsum(~ties), np.zeros(len(ties) + 1, bool)
-    is_mixed[groups[ties & (parties != np.roll(parties, 1))]] = True
-    return is_mixed[groups]
-
-
-def _word_codes(texts: pa.Array) -> pa.Array:
-    """Every word as four bytes, of which only the first has its top bit set, so that matches can't be out of step."""
-    words = split_words(texts)
-    spellings = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    codes = np.fromiter(map(xxh32_intdigest, spellings), "<u4", len(spellings)) & 0x7F7F7F7F | 0x80
-    return binary_array(codes.take(words.codes).view(np.uint8), words.offsets * CODE_BYTES)
+    lists = {f"ranges{kind}": f"collect_set(struct(start, stop)) FILTER (WHERE kind = {kind})" for kind in lengths}
+    with session_settings(docs.sparkSession, _FREE_SHUFFLES):
+        marked = Lookup(summarise(search.repeats(texts), KEY, **lists), KEY, grows=True).annotate(keyed)
+    rows = with_computed(marked, ["text", *lists], _cut_out, ", ".join(map(" ".join, results.items())))
+    return carrier.restore(derive(rows, kept_text="make_valid_utf8(string(kept_bytes))"), *results, "kept_text")
 
 
 def _cut_out(texts: pa.Array, repeats: pa.Array, shared: pa.Array | None = None) -> tuple:
     results = []
-    for text, spans in zip(texts.cast(pa.large_binary()).fill_null(b"").to_pylist(), _merged(repeats, 1)):
+    for text, spans in zip(texts.cast(pa.large_binary()).fill_null(b"").to_pylist(), _merged(repeats)):
         bounds = [0, *(bound for span in spans for bound in span), len(text)]
         kept = b"".join(text[start:stop] for start, stop in zip(bounds[::2], bounds[1::2]))
         results.append((len(text), len(text) - len(kept), spans, kept))
     if shared is None:
         return tuple(zip(*results))
-    passages = _merged(shared, CODE_BYTES)
+    passages = _merged(shared)
     return *zip(*results), [sum(stop - start for start, stop in spans) for spans in passages], passages
 
 
-def _merged(lists: pa.Array, unit: int) -> list[list[tuple[int, int]]]:
-    """For each list of byte ranges, the maximal runs of whole units that they cover."""
-    starts, stops = (bounds.to_numpy() for bounds in lists.flatten().flatten())
-    spans = zip((-(-starts // unit)).tolist(), (stops // unit).tolist())
+def _merged(lists: pa.Array) -> list[list[tuple[int, int]]]:
+    """For each list of ranges, the maximal runs that they cover."""
+    spans = zip(*(bounds.to_numpy().tolist() for bounds in lists.flatten().flatten()))
     return [merge_spans(list(islice(spans, size))) for size in pc.list_value_length(lists).fill_null(0).to_pylist()]
-
-
-def _longs(names: list[str]) -> str:
-    return ", ".join(f"`{name}` long" for name in names)

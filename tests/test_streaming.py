@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,7 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows, data_files, run_sql
-from windrow.models.fleet import ModelStore
+from windrow.models.fleet import ModelStore, ServingModels
 from windrow.operators.features import BASIC
 from windrow.operators.frames import derive
 from windrow.operators.outliers import ANY_FLAG, PowerCurves
@@ -23,6 +24,7 @@ from windrow.operators.weather import blend_models, fill_model_gaps, newest_runs
 from windrow.queries.models import fit_configured_models
 from windrow.queries.preparation_sql import PREPARE_SUBMISSION_DATA
 from windrow.sources.forecast_columns import WEATHER_COLUMNS
+from windrow.sources.keyed import FARM_BUCKET
 from windrow.sources.tables import read_table, read_targets, without_non_finite
 from windrow.streaming.forecasts import RunningErrors, SubmissionAppend, id_ranges
 from windrow.streaming.hours import LiveForecasts, OutlierAlerts
@@ -67,13 +69,15 @@ def unreadable(paths: Iterable[Path]) -> Iterator[None]:
         path.write_bytes(content)
 
 
-@pytest.mark.parametrize("kind", [BlendedWeather, LiveForecasts, RunningErrors])
-def test_a_delivery_for_one_farm_reads_nothing_stored_for_the_others(spark, odd_dir, tmp_path, kind):
-    store, inbox = ModelStore(spark, f"{tmp_path}/models"), tmp_path / "inbox"
-    if kind is LiveForecasts:
-        store.save(fit_configured_models(spark, odd_dir))
-    needs = {LiveForecasts: [store, DEFAULT_SPLIT_DATE], RunningErrors: [read_targets(spark, odd_dir)]}
-    job = kind(spark, f"{tmp_path}/job", *needs.get(kind, []))
+def in_other_buckets(spark, farm: str, paths: Iterable[Path]) -> list[Path]:
+    (bucket,) = spark.sql(f"SELECT {FARM_BUCKET} FROM VALUES ('{farm}') AS farms(wf)").first()
+    return [path for path in paths if f"bucket={bucket}" not in path.parts]
+
+
+@pytest.mark.parametrize("kind", [BlendedWeather, RunningErrors])
+def test_a_delivery_for_one_farm_reads_nothing_stored_in_other_buckets(spark, odd_dir, tmp_path, kind):
+    needs = {RunningErrors: [read_targets(spark, odd_dir)]}
+    job, inbox = kind(spark, f"{tmp_path}/job", *needs.get(kind, [])), tmp_path / "inbox"
     table = pq.read_table(f"{odd_dir}/{job.input_table}.parquet")
     in_farm = pc.field("wf") == "WF1"
     is_late = in_farm & pc.field("id").isin(table.filter(in_farm)["id"].to_pylist()[::3])
@@ -82,16 +86,28 @@ def test_a_delivery_for_one_farm_reads_nothing_stored_for_the_others(spark, odd_
     job.catch_up(str(inbox))
     before = set(job.result().collect())
     pq.write_table(table.filter(is_late), inbox / "late.parquet")
-    with unreadable(path for path in tmp_path.glob("**/farm=*/**/part-*") if "farm=WF1" not in path.parts):
+    with unreadable(in_other_buckets(spark, "WF1", tmp_path.glob("**/bucket=*/**/part-*"))):
         job.catch_up(str(inbox))
     assert {row.wf for row in before ^ set(job.result().collect())} == {"WF1"}
 
 
+def test_a_forecast_for_one_farm_reads_neither_the_store_nor_other_buckets(spark, odd_dir, tmp_path):
+    store = ModelStore(spark, f"{tmp_path}/models")
+    store.save(fit_configured_models(spark, odd_dir))
+    hours = BASIC.expand(read_table(spark, odd_dir, "farm_hours").where("wf = 'WF1'")).dropna(subset=BASIC.names)
+    expected, serving = store.load().predict(hours, BASIC.names).toArrow(), ServingModels(store.load())
+    own = serving.for_farms_of(hours)
+    copies = [Path(urlparse(file).path) for table in (own.setups, own.memory) for file in table.inputFiles()]
+    others = in_other_buckets(spark, "WF1", (path for path in copies if path.parent.match("bucket=*")))
+    with unreadable(tmp_path.glob("models/**/part-*")), unreadable(others):
+        assert_same_rows(serving.for_farms_of(hours).predict(hours, BASIC.names), expected)
+
+
 def test_a_late_hour_reads_only_the_months_up_to_its_complete_neighbours(spark, tmp_path):
-    def send(name: str, months: dict[int, bool]) -> None:
+    def send(name: str, months: dict[int, bool], farm: str = "WF1") -> None:
         """One hour per month. An incomplete one lacks the second weather model."""
         times = [f"15/{month:02}/2018 00:00" for month in months]
-        hours = {"id": list(months), "wf": ["WF1"] * len(months), "time_text": times}
+        hours = {"id": [100 * int(farm[2:]) + month for month in months], "wf": [farm] * len(months), "time_text": times}
         for column in WEATHER_COLUMNS:
             values = [m * m if complete or "nwp2" not in column else None for m, complete in months.items()]
             hours[column] = pa.array(values, "float64")
@@ -101,8 +117,11 @@ def test_a_late_hour_reads_only_the_months_up_to_its_complete_neighbours(spark,
     job, inbox = BlendedWeather(spark, f"{tmp_path}/job"), tmp_path / "inbox"
     inbox.mkdir()
     send("first.parquet", {month: month < 9 for month in range(1, 12)})
-    with unreadable(tmp_path.glob("job/**/period=20180[1-4]/*/part-*")):
+    farms = spark.range(1, 200).selectExpr("'WF' || id AS wf").selectExpr("wf", FARM_BUCKET).collect()
+    newcomer = next(farm for farm, bucket in farms[1:] if bucket == farms[0][1])
+    with unreadable(tmp_path.glob("job/**/period=20180[1-7]/part-*")):
         send("late.parquet", {12: True})
+        send("newcomer.parquet", {12: False}, newcomer)
     arrived = newest_runs(with_valid_time(spark.read.parquet(str(inbox))), day_ahead="true")
     assert_same_rows(job.result(), blend_models(fill_model_gaps(arrived, ["wf"])).select(job.result().columns))
 
@@ -123,7 +142,7 @@ def test_late_rows_revise_only_the_hours_around_them(spark, odd_dir, tmp_path):
     job = deliver(partial(BlendedWeather, spark), odd_dir, tmp_path, lose_commits(tmp_path))
     batch = f"SELECT * EXCLUDE (split, production) FROM ({PREPARE_SUBMISSION_DATA}) WHERE split = 'test'"
     assert_same_rows(job.result(), run_sql(batch, odd_dir))
-    assert 3 < job.blended.read().count() - job.result().count() < job.result().count() / 2
+    assert 3 < job.blended.read(load=0).subtract(job.result()).count() < job.result().count() / 2
 
 
 def test_daily_coverage_survives_a_replayed_batch(spark, odd_dir, tmp_path):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -16,8 +16,10 @@ from windrow.models.recipes import SETUP_FIELDS, encode, restored
 from windrow.models.training import apply_models, fit_models
 from windrow.operators.blocks import Columns, fields_of, matrix
 from windrow.operators.frames import derive, largest, summarise
-from windrow.runtime import concurrently, materialise
-from windrow.sources.stores import FarmTable, farm_folders, no_rows
+from windrow.operators.lookup import Lookup
+from windrow.runtime import concurrently, materialise, write_scratch
+from windrow.sources.keyed import FARM_BUCKET
+from windrow.sources.stores import FarmTable, no_rows
 
 MODEL_NAME = ("alg", "k_best", "params")
 
@@ -110,22 +112,36 @@ class ModelStore:
 
     def load(self, farm: str | None = None, alg: str | None = None) -> FleetModels:
         """The stored models, or only those of one farm or algorithm."""
-        return self._load(lambda table: table.read(farm), alg)
-
-    def load_for(self, rows: DataFrame) -> FleetModels:
-        """The stored models of the farms in `rows`. No other farm's folder is even listed."""
-        folders = farm_folders(rows)
-        return self._load(lambda table: table.read_folders(folders))
-
-    def _load(self, read: Callable[[FarmTable], DataFrame], alg: str | None = None) -> FleetModels:
         tables = [table for name, table in self._setups.items() if alg in (None, name) and table.exists()]
         if not tables:
             raise FileNotFoundError(f"no {alg or 'such'} models were ever saved in {self.path}")
-        setups = reduce(DataFrame.unionByName, map(read, tables))
-        memory = read(self._memory) if self._memory.exists() else no_rows(self.spark, self._memory.schema)
+        setups = reduce(DataFrame.unionByName, (table.read(farm) for table in tables))
+        memory = self._memory.read(farm) if self._memory.exists() else no_rows(self.spark, self._memory.schema)
         return FleetModels(["wf"], _largest_sets(setups), setups, memory)
 
 
+class ServingModels:
+    """A copy of a fleet's models in a fixed number of farm buckets, for a stream that needs some farms at a time.
+
+    Its files are listed once, and a job that replaces the stored models meanwhile doesn't disturb it.
+    """
+
+    def __init__(self, models: FleetModels):
+        def in_buckets(table: DataFrame) -> DataFrame:
+            placed = derive(table, bucket=FARM_BUCKET).hint("rebalance", "bucket")
+            return table.sparkSession.read.schema(placed.schema).parquet(write_scratch(placed, by=["bucket"]))
+
+        self._largest_sets = models.largest_sets
+        self._tables = [in_buckets(table) for table in (models.setups, models.memory)]
+
+    def for_farms_of(self, rows: DataFrame) -> FleetModels:
+        """The models of the farms in `rows`. No other bucket is read."""
+        farms = Lookup(rows.select("wf").distinct(), ["wf"])
+        buckets = [bucket for (bucket,) in farms.table.selectExpr(FARM_BUCKET).distinct().collect()]
+        own = (farms.attach(table.where(table.bucket.isin(buckets)).drop("bucket")) for table in self._tables)
+        return FleetModels(["wf"], self._largest_sets, *own)
+
+
 def _largest_sets(setups: DataFrame) -> dict[str, int]:
     """For each algorithm among the setups, the most training rows that one of them has."""
     sizes = dict(summarise(setups, ["alg"], n_train="max(n_train)").orderBy("alg").take(len(ALGORITHMS) + 1))

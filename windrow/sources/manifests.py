@@ -1,4 +1,4 @@
-"""The manifests that make a log's snapshots count: which loads they cover, and which folders hold those loads' rows."""
+"""Manifests: small numbered files that say which folders make up a table, and so make written data count at once."""
 
 from __future__ import annotations
 
@@ -6,13 +6,46 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterable
-from typing import NamedTuple
+from dataclasses import dataclass
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 from windrow.sources import files
 
 
+@dataclass(frozen=True)
+class Manifests:
+    """The JSON manifests of the table at `path`, numbered from 1 without gaps."""
+
+    spark: SparkSession
+    path: str
+
+    def has(self, number: int) -> bool:
+        """Whether that one is published."""
+        return files.exists(self.spark, self._file(number))
+
+    def newest(self) -> int:
+        """The last number, or 0. It is found by doubling and halving, so that no folder has to be listed."""
+        beyond = 1
+        while self.has(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda number: not self.has(number)) - 1
+
+    def read(self, number: int) -> Any:
+        """The content of a published one."""
+        return json.loads(files.read_bytes(self.spark, self._file(number)))
+
+    def publish(self, number: int, content: Any) -> None:
+        """The file gets its name only once it is whole."""
+        draft = f"{self.path}/manifests/_draft-{uuid.uuid4().hex}"
+        files.write_bytes(self.spark, draft, json.dumps(content).encode())
+        files.rename(self.spark, draft, self._file(number))
+
+    def _file(self, number: int) -> str:
+        return f"{self.path}/manifests/{number}.json"
+
+
 class Segment(NamedTuple):
     """A folder that holds the rows of `n_loads` loads."""
 
@@ -32,29 +65,20 @@ class Manifest(NamedTuple):
 
     @classmethod
     def newest(cls, spark: SparkSession, log_path: str) -> Manifest:
-        """Found by doubling and halving its number, so that no folder has to be listed."""
-
-        def is_absent(number: int) -> bool:
-            return not files.exists(spark, _path(log_path, number))
-
-        beyond = 1
-        while not is_absent(beyond):
-            beyond *= 2
-        number = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_absent) - 1
+        """That of the last published snapshot."""
+        number = Manifests(spark, log_path).newest()
         return cls.read(spark, log_path, number) if number else cls()
 
     @classmethod
     def read(cls, spark: SparkSession, log_path: str, number: int) -> Manifest:
-        """One published manifest."""
-        stored = json.loads(files.read_bytes(spark, _path(log_path, number)))
+        """That of one published snapshot."""
+        stored = Manifests(spark, log_path).read(number)
         segments = tuple(Segment(*segment) for segment in stored["segments"])
         return cls(number, segments, tuple(map(tuple, stored["covered"])))
 
     def publish(self, spark: SparkSession, log_path: str) -> None:
-        """The file gets its name only once it is whole."""
-        draft = f"{log_path}/manifests/_draft-{uuid.uuid4().hex}"
-        files.write_bytes(spark, draft, json.dumps(self._asdict()).encode())
-        files.rename(spark, draft, _path(log_path, self.number))
+        """Make the snapshot count."""
+        Manifests(spark, log_path).publish(self.number, self._asdict())
 
     def covers(self, load: int) -> bool:
         """Whether that load's rows are in the segments."""
@@ -66,7 +90,3 @@ class Manifest(NamedTuple):
         for start, stop in sorted([*self.covered, *((load, load + 1) for load in loads)]):
             runs.append((runs.pop()[0] if runs and runs[-1][1] == start else start, stop))
         return Manifest(self.number + 1, tuple(segments), tuple(runs))
-
-
-def _path(log_path: str, number: int) -> str:
-    return f"{log_path}/manifests/{number}.json"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -30,11 +30,6 @@ def with_farm_folder(rows: DataFrame) -> DataFrame:
     return derive(rows, farm=folder_name("wf"))
 
 
-def farm_folders(rows: DataFrame) -> list[str]:
-    """The folder names of the farms in `rows`, for listing only their files."""
-    return [row.farm for row in with_farm_folder(rows).select("farm").distinct().collect()]
-
-
 def only_farm(rows: DataFrame, farm: str | None) -> DataFrame:
     """The rows of one farm, or all rows if none is named."""
     return rows if farm is None else rows.where(F.col("wf") == farm)
@@ -79,16 +74,8 @@ class FarmTable:
         folder = self._folder(farm)
         if farm is not None and self.exists() and not files.exists(self.spark, folder):
             return no_rows(self.spark, self.schema)
-        return self._read([folder])
-
-    def read_folders(self, farms: Iterable[str]) -> DataFrame:
-        """The stored rows of the farms with these `farm_folders`."""
-        folders = [path for farm in farms if files.exists(self.spark, path := f"{self.path}/farm={farm}")]
-        return self._read(folders) if folders else no_rows(self.spark, self.schema)
-
-    def _read(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.format(self.format).schema(f"{self.schema}, farm string")
-        rows = reader.options(basePath=self.path, **self._options()).load(folders).selectExpr(*_names(self.schema))
+        rows = reader.options(basePath=self.path, **self._options()).load(folder).selectExpr(*_names(self.schema))
         return files.with_empty_names(rows) if self.format == "csv" else rows
 
     def _writer(self, rows: DataFrame, folders: Sequence[str], expand: Expand | None = None) -> DataFrameWriter:
@@ -208,76 +195,13 @@ class AppendLog:
     def _with_load(self, manifest: Manifest, recent: Sequence[int]) -> DataFrame:
         schema, base = f"{self.schema}, load bigint", self._folder_after(manifest)
         parts = [self.spark.read.schema(schema).parquet(f"{self.path}/{own.folder}") for own in manifest.segments]
-        folders = [f"{base}/load={load}" for load in recent]
-        if self.by_farm:
-            filled = {farm.split("/")[-2] for farm in files.matching(self.spark, f"{base}/load=*/farm=*")}
-            folders = [folder for folder in folders if folder.split("/")[-1] in filled]
-        if folders:
+        if folders := [f"{base}/load={load}" for load in recent]:
             parts.append(self.spark.read.schema(schema).option("basePath", base).parquet(*folders))
         if not parts:
             return no_rows(self.spark, schema)
         return reduce(DataFrame.union, (part.selectExpr(*_names(schema)) for part in parts))
 
 
-@dataclass(frozen=True)
-class FarmLog:
-    """A log for a stream that looks back, in folders by farm, then `period`, then load.
-
-    A micro-batch can thus list and read just the farms and periods that it touches. `period` is an integer expression
-    on the rows. A load counts once its marker exists, and a repeated attempt replaces what a stopped one left.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: str
-    period: str = "0"
-
-    def has(self, load: int) -> bool:
-        """Whether that load is finished."""
-        return files.exists(self.spark, f"{self.path}/finished/{load}")
-
-    def append(self, rows: DataFrame, load: int) -> None:
-        """Add a load, unless it is there already. Loads must come in rising order."""
-        if self.has(load):
-            return
-        placed = derive(with_farm_folder(rows.selectExpr(*_names(self.schema))), period=self.period, load=str(load))
-        writer = placed.hint("rebalance", "farm", "period").write.partitionBy("farm", "period", "load")
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(f"{self.path}/rows")
-        files.write_bytes(self.spark, f"{self.path}/finished/{load}", b"")
-
-    def periods(self, farm: str) -> list[int]:
-        """The periods that the farm with this folder name has rows for, in order."""
-        return self._numbers(f"rows/farm={farm}/period=*")
-
-    def read_periods(self, parts: Iterable[tuple[str, int]]) -> DataFrame:
-        """The rows of some farm folders and periods, with their `load`, which may be one still being written."""
-        return self._read(f"rows/farm={farm}/period={period}" for farm, period in parts)
-
-    def read_newest(self, farms: Iterable[str], before_load: int) -> DataFrame:
-        """For each period of some farm folders, the rows of its last load before `before_load`."""
-        periods = (f"rows/farm={farm}/period={period}" for farm in farms for period in self.periods(farm))
-        earlier = {part: [load for load in self._numbers(f"{part}/load=*") if load < before_load] for part in periods}
-        return self._read(f"{part}/load={loads[-1]}" for part, loads in earlier.items() if loads).drop("load")
-
-    def read(self) -> DataFrame:
-        """The rows of all finished loads, with their `load`."""
-        return self._read(["rows"]).where(f"load <= {max(self._numbers('finished/*'), default=-1)}")
-
-    def latest(self, keys: Sequence[str]) -> DataFrame:
-        """The log seen as a keyed table: a row in a later load updates the one with the same key."""
-        return first_rows(self.read(), keys, ["load DESC"]).drop("load")
-
-    def _numbers(self, pattern: str) -> list[int]:
-        paths = files.matching(self.spark, f"{self.path}/{pattern}")
-        return sorted(int(path.rpartition("/")[2].rpartition("=")[2]) for path in paths)
-
-    def _read(self, parts: Iterable[str]) -> DataFrame:
-        schema = f"{self.schema}, farm string, period int, load bigint"
-        folders = [path for part in parts if files.exists(self.spark, path := f"{self.path}/{part}")]
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/rows")
-        return (reader.parquet(*folders) if folders else no_rows(self.spark, schema)).drop("farm", "period")
-
-
 def replace_table(rows: DataFrame, path: str, *folders: str, format: str = "parquet") -> None:
     """Store a table that doesn't go by farm, in place of an earlier one."""
     options = files.CSV_OPTIONS if format == "csv" else files.PARQUET_OPTIONS

@@ -11,9 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from windrow.functions.statistics import cape
 from windrow.operators.frames import derive, summarise
 from windrow.operators.scoring import clamp_predictions, with_actuals
-from windrow.runtime import scratch_scope, ship_package, tasks_for
+from windrow.runtime import materialise, scratch_scope, ship_package, tasks_for
 from windrow.sources import files
-from windrow.sources.stores import FarmLog, farm_folders, replace_table
+from windrow.sources.keyed import KeyedTable
+from windrow.sources.stores import replace_table
 from windrow.sources.tables import SCHEMAS
 from windrow.streaming.job import StreamJob
 
@@ -58,7 +59,7 @@ class RunningErrors(StreamJob):
         self.targets = targets.select("id", "production")
         sums = "n_rows bigint, squared double, absolute double, energy double, absolute_energy double"
         errors = "rmse double, mae double, cape double, last_written timestamp_ntz"
-        self.scores = FarmLog(spark, f"{folder}/scores", f"wf string, alg string, {sums}, {errors}")
+        self.scores = KeyedTable(spark, f"{folder}/scores", f"wf string, alg string, {sums}, {errors}", ["wf", "alg"])
 
     def sinks(self, deliveries: DataFrame) -> dict[str, DataStreamWriter]:
         targets = self._sorted_targets()
@@ -70,16 +71,17 @@ class RunningErrors(StreamJob):
         return {"scores": once_each(deliveries.where("prediction IS NOT NULL")).writeStream.foreachBatch(update)}
 
     def result(self) -> DataFrame:
-        return self.scores.latest(["wf", "alg"]).select("wf", "alg", "n_rows", "rmse", "mae", "cape", "last_written")
+        return self.scores.read().select("wf", "alg", "n_rows", "rmse", "mae", "cape", "last_written")
 
     def _add(self, arrived: DataFrame, targets: DataFrame, batch_id: int) -> None:
         model, newest = ["wf", "alg"], {"last_written": "max(last_written)"}
         pairs = clamp_predictions(with_actuals(arrived, targets.where(id_ranges(arrived))))
-        added = summarise(pairs, model, **_ERROR_SUMS, last_written="max(written_at)")
-        held = self.scores.read_newest(farm_folders(arrived), batch_id).select(added.columns)
-        sums = summarise(added.unionByName(held), model, **{name: f"sum({name})" for name in _ERROR_SUMS}, **newest)
+        added = materialise(summarise(pairs, model, **_ERROR_SUMS, last_written="max(written_at)"))
+        held = self.scores.held_before(added, batch_id).select(added.columns)
+        sums = summarise(added.union(held), model, **{name: f"sum({name})" for name in _ERROR_SUMS}, **newest)
         errors = {"rmse": "sqrt(squared / n_rows)", "mae": "absolute / n_rows"}
-        self.scores.append(derive(sums, **errors, cape=cape("absolute", "energy", "absolute_energy")), batch_id)
+        scores = derive(sums, **errors, cape=cape("absolute", "energy", "absolute_energy"))
+        self.scores.upsert(materialise(scores), batch_id)
 
     def _sorted_targets(self) -> DataFrame:
         path = f"{self.folder}/targets"

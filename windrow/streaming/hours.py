@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from windrow.functions.values import all_known
-from windrow.models.fleet import ModelStore
+from windrow.models.fleet import ModelStore, ServingModels
 from windrow.operators.features import BASIC, FeatureSet
 from windrow.operators.outliers import ANY_FLAG, FLAGS, PowerCurves
 from windrow.operators.scoring import clamp_predictions
@@ -39,7 +39,7 @@ class OutlierAlerts(StreamJob):
 class LiveForecasts(StreamJob):
     """Appends a forecast for every hour after `history_until`, by its farm's stored models.
 
-    Nothing is fitted, and a delivery loads only the models of its own farms.
+    Nothing is fitted. A start takes the models as they are stored then, and a delivery reads only its farms' buckets.
     """
 
     input_table = "farm_hours"
@@ -53,13 +53,13 @@ class LiveForecasts(StreamJob):
         self.forecasts = AppendLog(spark, f"{folder}/forecasts", schema, by_farm=True)
 
     def sinks(self, deliveries: DataFrame) -> dict[str, DataStreamWriter]:
-        names = self.features.names
+        names, models = self.features.names, ServingModels(self.store.load())
         later = deliveries.where(f"NOT {is_history(self.history_until)}").drop("production")
         usable = self.features.expand(later).where(all_known(names))
 
         def forecast(batch: DataFrame) -> DataFrame:
             hours = self.stored(batch)
-            return clamp_predictions(self.store.load_for(hours).predict(hours, names, keep=["valid_time"]))
+            return clamp_predictions(models.for_farms_of(hours).predict(hours, names, keep=["valid_time"]))
 
         return {"forecasts": into_log(usable, self.forecasts, forecast)}
 

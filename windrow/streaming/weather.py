@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from windrow.functions.values import all_known, percentage
-from windrow.operators.frames import derive, fan_out, first_rows, summarise
-from windrow.operators.lookup import Lookup
+from windrow.operators.frames import derive, fan_out, summarise
+from windrow.operators.lookup import Lookup, attach
 from windrow.operators.weather import (
     GAPPY_COLUMNS,
     blend_models,
@@ -16,15 +18,17 @@ from windrow.operators.weather import (
     with_bad_time,
     with_valid_time,
 )
-from windrow.runtime import scratch_scope
+from windrow.runtime import concurrently, materialise, scratch_scope
 from windrow.sources.forecast_columns import WEATHER_MODELS
-from windrow.sources.stores import AppendLog, FarmLog, with_farm_folder
+from windrow.sources.keyed import FARM_BUCKET, KeyedTable
+from windrow.sources.stores import AppendLog, with_farm_folder
 from windrow.sources.tables import WEATHER_SCHEMA
 from windrow.streaming.job import StreamJob, into_log
 
 _HOUR = "id bigint, wf string, valid_time timestamp_ntz"
 _MONTH = "year(valid_time) * 100 + month(valid_time)"
 _PLACE = "struct(valid_time, id)"
+_COMPLETE = all_known(GAPPY_COLUMNS)
 _NEWEST = {nwp: [f"nwp{nwp}_{variable}" for variable in model.variables] for nwp, model in WEATHER_MODELS.items()}
 _DAY_AHEAD = f"{_HOUR}, " + ", ".join(f"{name} double" for names in _NEWEST.values() for name in names)
 
@@ -58,16 +62,18 @@ class DayAheadWeather(_WeatherJob):
 class BlendedWeather(_WeatherJob):
     """Keeps gap-filled, blended weather by id, and revises earlier hours when a late row changes their filling.
 
-    Filling never reaches across a row that has all gap-prone values. A delivery therefore refills each farm only
-    from the last such row before its earliest hour to the first one after its latest, and reads only the months
-    of its own farms that it takes to find those two.
+    Filling never reaches across a complete row, one that has all gap-prone values. A delivery therefore refills each
+    farm only from the last such row before its earliest hour to the first one after its latest. A small table of every
+    farm's `months` tells which months of the `received` rows that takes, and no others are read.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.received = FarmLog(spark, f"{folder}/received", _DAY_AHEAD, _MONTH)
+        self.received = KeyedTable(spark, f"{folder}/received", _DAY_AHEAD, ["id"], _MONTH)
+        month = "wf string, month int, first_complete timestamp_ntz, last_complete timestamp_ntz"
+        self.months = KeyedTable(spark, f"{folder}/months", month, ["wf", "month"])
         weather = f"{_HOUR}, u double, v double, t double, clct double"
-        self.blended = FarmLog(spark, f"{folder}/blended", weather, _MONTH)
+        self.blended = KeyedTable(spark, f"{folder}/blended", weather, ["id"], _MONTH)
 
     def sinks(self, deliveries: DataFrame) -> dict[str, DataStreamWriter]:
         return {
@@ -76,55 +82,42 @@ class BlendedWeather(_WeatherJob):
         }
 
     def result(self) -> DataFrame:
-        return self.blended.latest(["id"])
+        return self.blended.read()
 
     def _revise(self, batch: DataFrame, batch_id: int) -> None:
         if self.blended.has(batch_id):
             return
         with scratch_scope(self.spark):
-            arrived = self.stored(batch)
-            self.received.append(arrived, batch_id)
-            anchors, months = self._find_anchors(arrived)
-            between = f"(since IS NULL OR {_PLACE} >= since) AND (until IS NULL OR {_PLACE} <= until)"
-            affected = anchors.attach(self.received.read_periods(months)).where(between).select(arrived.columns)
-            held = first_rows(self.blended.read_periods(months).where(f"load < {batch_id}"), ["id"], ["load DESC"])
-            revised = blend_models(fill_model_gaps(affected, ["wf"]))
-            self.blended.append(revised.subtract(held.select(revised.columns)), batch_id)
-
-    def _find_anchors(self, arrived: DataFrame) -> tuple[Lookup, list[tuple[str, int]]]:
-        """Per farm the complete rows `since` and `until` around a delivery, and the farm folders and months read.
-
-        The search starts in the delivery's own months, and doubles its reach on each side that still lacks its row.
-        """
-        spans = summarise(
-            with_farm_folder(arrived),
-            ["wf", "farm"],
-            earliest="min(valid_time)",
-            latest="max(valid_time)",
-            first_month=f"min({_MONTH})",
-            last_month=f"max({_MONTH})",
-        )
-        spans, complete = Lookup(spans, ["wf"]), all_known(GAPPY_COLUMNS)
-        stored, searched = {}, {}
-        for farm, first, last in spans.table.select("farm", "first_month", "last_month").collect():
-            stored[farm] = self.received.periods(farm)
-            searched[farm] = range(stored[farm].index(first), stored[farm].index(last) + 1)
-        while True:
-            months = [(farm, stored[farm][place]) for farm, places in searched.items() for place in places]
-            anchors = summarise(
-                spans.attach(self.received.read_periods(months)),
-                ["wf", "farm"],
-                since=f"max(IF({complete} AND valid_time < earliest, {_PLACE}, NULL))",
-                until=f"min(IF({complete} AND valid_time > latest, {_PLACE}, NULL))",
-            )
-            anchors, wider = Lookup(anchors, ["wf"]), {}
-            for farm, back, ahead in anchors.table.selectExpr("farm", "since IS NULL", "until IS NULL").collect():
-                places = searched[farm]
-                start, stop = places.start - back * len(places), places.stop + ahead * len(places)
-                wider[farm] = range(max(start, 0), min(stop, len(stored[farm])))
-            if wider == searched:
-                return anchors, months
-            searched = wider
+            arrived = self.stored(batch.dropDuplicates(["id"]))
+            concurrently(self.spark, *(partial(add, arrived, batch_id) for add in (self.received.upsert, self._note)))
+            revised = materialise(blend_models(fill_model_gaps(self._around(arrived, batch_id), ["wf"])))
+            held = self.blended.held_before(revised, batch_id).select(revised.columns)
+            self.blended.upsert(materialise(revised.subtract(held)), batch_id)
+
+    def _note(self, arrived: DataFrame, batch_id: int) -> None:
+        """Bring each farm's `months` up to date, with the times of their first and last complete row."""
+        ends = {"first_complete": "min(first_complete)", "last_complete": "max(last_complete)"}
+        times = derive(arrived, month=_MONTH, **dict.fromkeys(ends, f"IF({_COMPLETE}, valid_time, NULL)"))
+        new = materialise(summarise(times, self.months.keys, **ends))
+        both = new.union(self.months.held_before(new, batch_id))
+        self.months.upsert(materialise(summarise(both, self.months.keys, **ends)), batch_id)
+
+    def _around(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """Each delivering farm's received rows, from the complete one before its delivery to the one after it."""
+        spans = Lookup(summarise(arrived, ["wf"], earliest="min(valid_time)", latest="max(valid_time)"), ["wf"])
+        months = spans.attach(self.months.read(batch_id, self.months.parts_of(spans.table)))
+        needed = _between(months, "month", "first_complete < earliest", "last_complete > latest")
+        parts = map(tuple, needed.selectExpr(FARM_BUCKET, "month").distinct().collect())
+        rows = spans.attach(self.received.read(batch_id, parts))
+        before, after = (f"{_COMPLETE} AND valid_time {side}" for side in ("< earliest", "> latest"))
+        return _between(rows, _PLACE, before, after).select(arrived.columns)
+
+
+def _between(rows: DataFrame, place: str, is_before: str, is_after: str) -> DataFrame:
+    """Each farm's rows from the last `place` that `is_before` to the first that `is_after`, or else to its ends."""
+    since, until = f"max(IF({is_before}, {place}, NULL))", f"min(IF({is_after}, {place}, NULL))"
+    bounded = attach(rows, summarise(rows, ["wf"], since=since, until=until), ["wf"])
+    return bounded.where(f"(since IS NULL OR {place} >= since) AND (until IS NULL OR {place} <= until)")
 
 
 class DailyCoverage(StreamJob):

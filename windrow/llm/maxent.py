@@ -31,6 +31,11 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Sums of weights are held within this bound, so that their exponentials are positive and finite in single precision.
 _LARGEST_LOGIT = 30.0
 
+# A task counts uses in 32 bits. A line that has had this many hardly moves any more.
+_MOST_USES = 1 << 30
+
+_CACHE_LINE = 64
+
 
 @dataclass(frozen=True)
 class Features:
@@ -124,22 +129,22 @@ class MaxEnt:
 
     def descend(self, symbols: np.ndarray) -> Update:
         """One pass of mini-batch gradient steps on the log-likelihood of the texts, starting from this model."""
-        weights, precision = self.weights.astype(np.float32), _precision(self.uses)
-        uses, crowding = np.zeros(len(weights), np.int32), len(self.features.templates) / 4
+        weights, earlier = _aligned(self.weights), self.uses.clip(max=_MOST_USES).astype(np.int32)
+        uses, crowding = earlier.copy(), len(self.features.templates) / 4
         for choices in self._batches(symbols):
             gradient = _odds(weights, choices)
             gradient *= self.classes.shares.take(choices.within, axis=0)
-            gradient /= -np.einsum("ij->i", gradient)[:, None]
+            gradient = _scaled(gradient, -1 / np.einsum("ij->i", gradient))
             gradient.ravel()[choices.chosen] += 1
             for lines in choices.lines:
                 before = uses.take(lines)
                 np.add.at(uses, lines, np.int32(1))
-                after = uses.take(lines)
+                in_batch = (uses.take(lines) - before).astype(np.float32)
                 # All features of a batch move at once, so a line that occurs often in it takes shorter steps.
-                rates = 1 / (precision.take(lines) + PRECISION_PER_USE * before + crowding * (after - before))
-                _add_to_lines(weights, lines, gradient * rates.astype(np.float32)[:, None])
-        used = np.flatnonzero(uses)
-        return _compact(used, uses[used], weights[used] - self.weights[used])
+                rates = 1 / (_precision(before.astype(np.float32)) + crowding * in_batch)
+                _add_to_lines(weights, lines, _scaled(gradient, rates), np.flatnonzero(in_batch > 1))
+        used = np.flatnonzero(uses > earlier)
+        return _compact(used, (uses - earlier)[used], weights[used] - self.weights[used])
 
     def combine(self, updates: Sequence[Update]) -> Update:
         """Updates that all started from this model, as one.
@@ -165,7 +170,7 @@ class MaxEnt:
 
     @cached_property
     def _working_weights(self) -> np.ndarray:
-        return self.weights.astype(np.float32)
+        return _aligned(self.weights)
 
     def _batches(self, symbols: np.ndarray) -> Iterator[_Choices]:
         classes, features = self.classes, self.features
@@ -207,11 +212,31 @@ def _precision(uses: np.ndarray) -> np.ndarray:
     return PRIOR_PRECISION + PRECISION_PER_USE * uses
 
 
-def _add_to_lines(weights: np.ndarray, lines: np.ndarray, steps: np.ndarray) -> None:
-    """`np.add.at` is only fast on flat arrays, and faster still on two weights at a time, as one complex number."""
-    pairs = weights.shape[1] // 2
-    places = (lines * pairs)[:, None] + np.arange(pairs)
-    np.add.at(weights.view(np.complex64).ravel(), places.ravel(), steps.view(np.complex64).ravel())
+def _aligned(weights: np.ndarray) -> np.ndarray:
+    """A copy in single precision that starts at a cache line, so that fetching a line of weights misses only once."""
+    memory = np.empty(weights.size + _CACHE_LINE, np.float32)
+    copy = memory[-memory.ctypes.data % _CACHE_LINE // memory.itemsize :][: weights.size].reshape(weights.shape)
+    copy[:] = weights
+    return copy
+
+
+def _scaled(matrix: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Each line times its factor. Broadcasting is slow along lines this short."""
+    return np.einsum("ij,i->ij", matrix, factors)
+
+
+def _add_to_lines(weights: np.ndarray, lines: np.ndarray, steps: np.ndarray, repeated: np.ndarray) -> None:
+    """Lines are written back whole, but for the `repeated` places, which need the slower `np.add.at`.
+
+    That is only fast on flat arrays, and faster still on two weights at a time, as one complex number.
+    """
+    pairs, whole = weights.shape[1] // 2, np.dtype((np.void, weights.strides[0]))
+    places = np.repeat(lines.take(repeated) * pairs, pairs)
+    places += np.tile(np.arange(pairs), len(repeated))
+    np.add.at(weights.view(np.complex64).ravel(), places, steps.take(repeated, axis=0).view(np.complex64).ravel())
+    steps.view(whole).put(repeated, np.zeros(1, whole))
+    steps += weights.take(lines, axis=0)
+    weights.view(whole).put(lines, steps.view(whole))
 
 
 def _compact(lines: np.ndarray, uses: np.ndarray, changes: np.ndarray) -> Update:

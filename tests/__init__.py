@@ -1 +1,6 @@
 """Tests of the library."""
+
+import os
+
+# Tests run side by side, so NumPy gets one thread, as it does in Spark's tasks.
+os.environ.setdefault("OMP_NUM_THREADS", "1")

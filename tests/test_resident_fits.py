@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from tests.brute_force import to_pandas
 from windrow.models import resident
 from windrow.models.algorithms import ALGORITHMS
-from windrow.models.learner import Part, from_bytes, predict_all
+from windrow.models.learner import from_bytes, predict_all
 from windrow.models.recipes import fit_recipes
-from windrow.models.training import Start, begin_fits, fit_across_tasks, fit_in_task
+from windrow.models.training import Start, begin_fits, fit_across_tasks, fit_in_task, fit_models
 from windrow.operators.blocks import matrix
 from windrow.operators.frames import derive
 from windrow.runtime import BLOCK_ROWS, CHECKPOINT_PASSES, TASK_BYTES
@@ -30,12 +30,11 @@ def starter(alg: str, grid: dict) -> Start:
     return lambda _key, profile: learner(candidates, profile)
 
 
-def assert_as_in_one_task(models: DataFrame, rows: DataFrame, alg: str, grid: dict) -> tuple[list[Part], list[Part]]:
+def assert_as_in_one_task(models: DataFrame, rows: DataFrame, alg: str, grid: dict) -> None:
     whole = rows.toArrow()
     found, expected = from_bytes(models.first().model), fit_in_task({}, whole, starter(alg, grid))
     ours, theirs = (predict_all(ALGORITHMS[alg].learner, model, matrix(whole)) for model in (found, expected))
     np.testing.assert_allclose(ours, theirs, atol=1e-4)
-    return found, expected
 
 
 @pytest.mark.parametrize(("alg", "grid"), [("ANN", {"epochs": [12]}), ("SVM", {"kernel": ["rbf", "poly"], "C": [1, 20]})])
@@ -82,8 +81,11 @@ def test_sums_of_many_lanes_are_added_in_a_tree(spark, configure):
 @pytest.mark.parametrize(("alg", "grid"), [("ANN", {"epochs": [5]}), ("MARS", {}), ("RF", {"max_depth": [5]})])
 def test_a_fit_takes_about_the_same_seconds_in_one_block_and_in_several(spark, alg, grid):
     rows = examples(spark, 30_000, 3)
-    found, expected = assert_as_in_one_task(fit_across_tasks(rows, ["wf"], starter(alg, grid), 1), rows, alg, grid)
-    assert 1 / 8 < found[0]["seconds"] / expected[0]["seconds"] < 8
+    cut = fit_across_tasks(rows, ["wf"], starter(alg, grid), n_steps=1)
+    assert_as_in_one_task(cut, rows, alg, grid)
+    whole = fit_models(rows, ["wf"], starter(alg, grid), most_rows=30_000)
+    in_several, in_one = (from_bytes(models.first().model)[0]["seconds"] for models in (cut, whole))
+    assert 1 / 8 < in_several / in_one < 8
 
 
 def test_timed_recipes_are_the_usual_ones_and_take_about_the_same_seconds_at_two_block_sizes(spark, configure):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 import numpy as np
 from tokenizers import Tokenizer
 
@@ -18,17 +20,21 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
         *clean.items(),
         *((40, None), (41, "Too short."), (42, prose(42, 100).replace(" ", "*** "))),
         *((i, f"{prose(i, 100)}\n{footer}") for i in (50, 51, 52)),
+        *((48, f"{prose(48, 49)}\n{footer}"), (49, f"{prose(49, 50)}\n{footer}")),
+        *((i, prose(55, 90)) for i in (55, 56, 57)),
         *((60, long), (61, long + " Amen."), (62, clean[3])),
         (70, f"{prose(70, 100)} {question.replace(' ', ', ')}"),
     ]
     found = records(corpus_pipeline.run(spark, write_corpus(tmp_path, rows, [(1, question)])))
-    expected = {**clean, 50: prose(50, 100), 51: prose(51, 100), 52: f"{prose(52, 100)}\n{footer}", 60: long}
+    shortened = {49: prose(49, 50), 50: prose(50, 100), 51: prose(51, 100)}
+    expected = {**clean, **shortened, 52: f"{prose(52, 100)}\n{footer}", 57: prose(55, 90), 60: long}
     assert [(row["doc_id"], row["text"]) for row in found] == list(expected.items())
     tokenizer = Tokenizer.from_file(tokenizer_path(ENCODING_TOKENIZER))
     for row in found:
         ids = tokenizer.encode(row["text"], add_special_tokens=False).ids
         assert np.frombuffer(row["token_ids"], "<u4").tolist() == ids
-        assert (row["n_chars"], row["n_tokens"], row["decoded"]) == (len(row["text"]), len(ids), tokenizer.decode(ids))
+        assert (row["n_chars"], row["n_tokens"]) == (len(row["text"]), len(ids))
+        assert row["decoded_sha256"] == sha256(tokenizer.decode(ids).encode()).hexdigest()
 
 
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):

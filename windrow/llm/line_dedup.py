@@ -49,11 +49,17 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 3, min_length: int =
     return carrier.restore(rows, "kept_text", "n_lines", "n_dropped", "dropped_lines")
 
 
-def without_common_lines(docs: DataFrame, min_documents: int = 3, min_length: int = 20) -> DataFrame:
-    """`docs` with the same columns. Where lines were dropped, `text` is shortened, and `n_chars` too if present."""
+def without_common_lines(
+    docs: DataFrame, min_documents: int = 3, min_length: int = 20, min_words_left: int = 0
+) -> DataFrame:
+    """`docs` with the same columns. Where lines were dropped, `text` is shortened, and `n_chars` too if present.
+
+    A document that loses lines and has fewer than `min_words_left` after that goes; all others stay.
+    """
     updates = {"text": "kept_text", **({"n_chars": "length(kept_text)"} if "n_chars" in docs.columns else {})}
     carrier = Carrier(docs, "doc_id", *updates)
-    rows = drop_common_lines(carrier.rows, min_documents, min_length)
+    has_enough = rf"n_dropped = 0 OR kept_text RLIKE r'\A(?:\s*+\S++){{{min_words_left}}}'"
+    rows = drop_common_lines(carrier.rows, min_documents, min_length).where(has_enough)
     return carrier.restore(derive(rows, **{name: f"IF(n_dropped > 0, {new}, {name})" for name, new in updates.items()}))
 
 

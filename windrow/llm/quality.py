@@ -18,7 +18,8 @@ from windrow.operators.frames import derive
 from windrow.runtime import materialise
 
 # Too short or too repetitive to train on, whatever the rules say.
-BASE_FAILED = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
+MIN_WORDS = 50
+BASE_FAILED = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > 50 * n_words"
 
 
 def _ratio(part: str, whole: str = "n_words") -> str:
@@ -36,6 +37,7 @@ def _abuse(kind: str, innocent_share: float = 0.0) -> Rule:
 
 
 _SHORT_WORDS, _WORD_LENGTH = _ratio("n_short_words"), _ratio("word_chars")
+_AMBIGUOUS_KINDS = ("stupidity", "contempt", "revulsion", "mockery", "degrading")
 
 RULES: Mapping[str, Sequence[Rule]] = {
     "form": (
@@ -52,7 +54,7 @@ RULES: Mapping[str, Sequence[Rule]] = {
     "tone": (
         _abuse("name_calling"),
         _abuse("profanity"),
-        *(_abuse(kind, innocent_share=0.005) for kind in ("stupidity", "contempt", "revulsion", "mockery", "degrading")),
+        *(_abuse(kind, innocent_share=0.005) for kind in _AMBIGUOUS_KINDS),
     ),
 }
 

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from windrow.llm import bpe
 from windrow.llm.decontamination import drop_contaminated
 from windrow.llm.line_dedup import without_common_lines
-from windrow.llm.quality import keep_good
+from windrow.llm.quality import MIN_WORDS, keep_good
 from windrow.llm.simhash import drop_near_copies
 from windrow.llm.tables import read_corpus_table
 from windrow.llm.tokenizer_files import ENCODING_TOKENIZER, tokenizer_path
+from windrow.operators.frames import derive
 from windrow.runtime import scratch_scope, shared_path
 
 
@@ -27,8 +28,11 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave a line that three documents share only in the last of them. Every row stays, and null texts stay null."""
-    return without_common_lines(docs, min_documents=3, min_length=20)
+    """Leave a line that three documents share only in the last of them.
+
+    A document that this leaves too short for the quality rules goes. Those that lose nothing stay, null texts too.
+    """
+    return without_common_lines(docs, min_documents=3, min_length=20, min_words_left=MIN_WORDS)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +46,9 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add every row's packed `token_ids`, their number, and the text that they decode to. Null has no tokens."""
-    return bpe.round_trip(docs, tokenizer_path(ENCODING_TOKENIZER))
+    """Add every row's packed `token_ids`, their number, and a digest of the text they decode to. Null has no tokens."""
+    coded = bpe.round_trip(docs, tokenizer_path(ENCODING_TOKENIZER))
+    return derive(coded, decoded_sha256="sha2(decoded, 256)").drop("decoded")
 
 
 STAGES = [

@@ -8,6 +8,7 @@ from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -96,3 +97,16 @@ def test_vocabulary_with_other_merge_rules_is_refused(spark, tmp_path):
     (tmp_path / "other.json").write_text(json.dumps(spec))
     with pytest.raises(ValueError, match="byte_fallback"):
         bpe.encode(documents(spark, []), str(tmp_path / "other.json"))
+
+
+def test_only_chunks_that_are_long_or_were_not_seen_lately_are_encoded():
+    def encode_chunk(chunk: bytes) -> bytes:
+        encoded.append(chunk)
+        return chunk.upper()
+
+    recent, long = bpe.RecentChunks(capacity=3), b"x" * (bpe.CACHED_CHUNK_BYTES + 1)
+    batches = [b"a b c " + long, b"d a " + long, b"", b"c b a"]
+    for batch, expected in zip(batches, [b"a b c " + long, b"d " + long, b"", b"c"]):
+        encoded = []
+        found = recent.ids_of(pa.array(batch.split(), pa.large_binary()), encode_chunk)
+        assert found.to_pylist() == batch.upper().split() and encoded == expected.split()

@@ -8,11 +8,13 @@ its distinct words once, and a bounded cache carries frequent words from batch t
 from __future__ import annotations
 
 import json
+import pickle
 import re
 import struct
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from windrow.llm.batches import binary_array, raw_bytes, with_computed
-from windrow.llm.tokenizer_files import broadcast_file
+from windrow.llm.tokenizer_files import read_file
 from windrow.llm.word_splitting import WordSplitter
 
 CACHED_CHUNKS = 300_000
@@ -101,34 +103,69 @@ class MergeTable:
         return [symbol for symbol in symbols if symbol != _MERGED_AWAY]
 
 
+class RecentChunks:
+    """The packed ids of the `capacity` most recently seen short chunks. As Python objects they would be far larger."""
+
+    def __init__(self, capacity: int):
+        self._capacity = capacity
+        self._chunks = self._ids = pa.array([], pa.large_binary())
+
+    def ids_of(self, chunks: pa.Array, encode_chunk: Callable[[bytes], bytes]) -> pa.Array:
+        """The packed ids of distinct chunks. Only those that aren't remembered are encoded."""
+        places = pc.index_in(self._chunks, chunks).fill_null(-1).to_numpy()
+        is_new, asked, idle = np.ones(len(chunks), bool), np.flatnonzero(places >= 0), places < 0
+        is_new[places[asked]] = False
+        fresh = [encode_chunk(chunk) for chunk in chunks.filter(is_new).to_numpy(zero_copy_only=False)]
+        found = pa.concat_arrays([self._ids.take(asked), pa.array(fresh, pa.large_binary())])
+        ids = found.take(np.argsort(np.concatenate([places[asked], np.flatnonzero(is_new)])))
+
+        is_short = pc.binary_length(chunks).to_numpy() <= CACHED_CHUNK_BYTES
+        self._chunks = pa.concat_arrays([chunks.filter(is_short), self._chunks.filter(idle)])[: self._capacity]
+        self._ids = pa.concat_arrays([ids.filter(is_short), self._ids.filter(idle)])[: self._capacity]
+        return ids
+
+
+class _Vocabulary(NamedTuple):
+    """What tasks need of a file. Parsing its JSON there would leave every worker tens of megabytes larger.
+
+    `rules` is the file without its model, `letters` are the unmerged symbols, and `strings` the bytes of every id.
+    """
+
+    rules: dict
+    word_end: str
+    letters: dict[str, int]
+    merges: list[tuple[int, int, int]]
+    strings: pa.Array
+
+    @classmethod
+    def of(cls, spec: dict) -> _Vocabulary:
+        ids, word_end = spec["model"]["vocab"], spec["model"].get("end_of_word_suffix") or ""
+        letters = {token: i for token, i in ids.items() if len(token.removesuffix(word_end)) <= 1}
+        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])
+        merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
+        return cls(spec | {"model": None}, word_end, letters, merges, _vocabulary_strings(spec))
+
+
 class _Codec:
     """One vocabulary, ready to encode and decode Arrow arrays."""
 
-    def __init__(self, content: bytes):
-        spec = json.loads(content)
-        self._ids = spec["model"]["vocab"]
-        self._word_end = spec["model"].get("end_of_word_suffix") or ""
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])
-        merges = [(self._ids[left], self._ids[right], self._ids[left + right]) for left, right in pairs]
-        self._merges = MergeTable(merges, max(self._ids.values()) + 1)
-        self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
+    def __init__(self, vocabulary: _Vocabulary):
+        rules, self._word_end, self._letters, merges, self._strings = vocabulary
+        self._merges = MergeTable(merges, len(self._strings))
+        self._special = {token["content"]: token["id"] for token in rules["added_tokens"]}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._is_byte_level = spec["decoder"] is not None
-        self._strings = self._vocabulary_strings()
-        self._splitter = WordSplitter(spec)
-        self._cached_chunk = lru_cache(CACHED_CHUNKS)(self._encode_chunk)
+        self._is_byte_level = rules["decoder"] is not None
+        self._splitter = WordSplitter(rules)
+        self._recent = RecentChunks(CACHED_CHUNKS)
 
     def encode(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The packed ids of each text, and their number."""
         data, text_offsets = raw_bytes(texts)
         cuts = self._splitter.chunk_offsets(data, text_offsets)
         chunks = binary_array(data, cuts).dictionary_encode()
-        packed = [
-            self._cached_chunk(chunk) if len(chunk) <= CACHED_CHUNK_BYTES else self._encode_chunk(chunk)
-            for chunk in chunks.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        ids, chunk_offsets = raw_bytes(pa.array(packed, pa.large_binary()).take(chunks.indices))
+        packed = self._recent.ids_of(chunks.dictionary, self._encode_chunk)
+        ids, chunk_offsets = raw_bytes(packed.take(chunks.indices))
         offsets = chunk_offsets[np.searchsorted(cuts, text_offsets)]
         return binary_array(ids, offsets), np.diff(offsets) // 4
 
@@ -146,32 +183,33 @@ class _Codec:
                 ids.append(self._special[part])
                 continue
             for word in self._splitter.words(part):
-                symbols = [*map(self._ids.get, word[:-1]), self._ids.get(word[-1] + self._word_end)]
+                symbols = [*map(self._letters.get, word[:-1]), self._letters.get(word[-1] + self._word_end)]
                 ids += self._merges.apply([symbol for symbol in symbols if symbol is not None])
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def _vocabulary_strings(self) -> pa.Array:
-        # Byte-level vocabularies spell visible Latin-1 bytes as themselves and the others, in order, from U+0100 on.
-        hidden = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
-        to_bytes = {0x100 + place: byte for place, byte in enumerate(hidden)}
-        strings = {
-            i: token.translate(to_bytes).encode("latin-1") if self._is_byte_level else token.encode()
-            for token, i in self._ids.items()
-            if token not in self._special
-        }
-        strings.update({i: token.encode() for token, i in self._special.items()})
-        return pa.array([strings.get(i, b"") for i in range(max(strings) + 1)], pa.large_binary())
+
+def _vocabulary_strings(spec: dict) -> pa.Array:
+    # Byte-level vocabularies spell visible Latin-1 bytes as themselves and the others, in order, from U+0100 on.
+    hidden = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+    to_bytes = {0x100 + place: byte for place, byte in enumerate(hidden)}
+    special = {token["content"]: token["id"] for token in spec["added_tokens"]}
+    strings = {
+        i: token.translate(to_bytes).encode("latin-1") if spec["decoder"] else token.encode()
+        for token, i in spec["model"]["vocab"].items()
+        if token not in special
+    }
+    strings.update({i: token.encode() for token, i in special.items()})
+    return pa.array([strings.get(i, b"") for i in range(max(strings) + 1)], pa.large_binary())
 
 
 @lru_cache(maxsize=1)
 def _load(content: bytes) -> _Codec:
-    return _Codec(content)
+    return _Codec(pickle.loads(content))
 
 
 def _checked_file(rows: DataFrame, path: str) -> Broadcast[bytes]:
-    """Broadcast the file, unless it uses options that would make the ids differ from its own library's."""
-    content = broadcast_file(rows.sparkSession, path)
-    spec = json.loads(content.value)
+    """Broadcast the vocabulary, unless it uses options that would make the ids differ from its own library's."""
+    spec = json.loads(read_file(path))
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     steps = splitter.get("pretokenizers", [splitter])
     model_options = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
@@ -186,4 +224,4 @@ def _checked_file(rows: DataFrame, path: str) -> Broadcast[bytes]:
         unsupported.append("this decoder")
     if unsupported:
         raise ValueError(f"{path} is not supported, as it uses {', '.join(unsupported)}")
-    return content
+    return rows.sparkSession.sparkContext.broadcast(pickle.dumps(_Vocabulary.of(spec)))

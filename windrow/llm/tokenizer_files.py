@@ -21,8 +21,13 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def broadcast_file(spark: SparkSession, path: str) -> Broadcast[bytes]:
+def read_file(path: str) -> bytes:
     """The content of a vocabulary file, which only the machine that submits the job needs to have."""
     if os.path.getsize(path) > MAX_FILE_BYTES:
         raise ValueError(f"{path} has over {MAX_FILE_BYTES} bytes, too many for a vocabulary")
-    return spark.sparkContext.broadcast(Path(path).read_bytes())
+    return Path(path).read_bytes()
+
+
+def broadcast_file(spark: SparkSession, path: str) -> Broadcast[bytes]:
+    """`read_file` for the executors."""
+    return spark.sparkContext.broadcast(read_file(path))

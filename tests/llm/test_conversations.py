@@ -60,8 +60,8 @@ def test_long_conversations_get_the_same_repair_in_pieces_of_any_size(noise):
         assert {by_alignment(marks, size) for size in (3, 16, 100)} == {by_search(marks)}
 
 
-@pytest.mark.parametrize(("piece_turns", "broadcast"), [(32, 1 << 24), (3, 0)])
-def test_report_turns_and_digests_equal_the_plain_search(spark, configure, piece_turns, broadcast):
+@pytest.mark.parametrize(("piece_turns", "gathered", "broadcast"), [(32, 256, 1 << 24), (3, 0, 0), (2, 5, 0)])
+def test_report_turns_and_digests_equal_the_plain_search(spark, configure, piece_turns, gathered, broadcast):
     configure(BROADCAST_BYTES, broadcast)
     draw = random.Random(1)
     roles = ["user", "assistant"] * 4 + ["system", "agent", "User", "tool", "", None]
@@ -72,29 +72,41 @@ def test_report_turns_and_digests_equal_the_plain_search(spark, configure, piece
     rows += [(202, i, "user", "long " * 200_000 + ending) for i, ending in enumerate(["a.", "b.", "a."])]
     expected = plain_repair(rows)
 
-    repair = repair_conversations(table(spark, SCHEMA, rows), piece_turns)
+    repair = repair_conversations(table(spark, SCHEMA, rows), piece_turns, gathered)
     assert {row[0]: row[1:] for row in repair.report.collect()} == {key: own[0] for key, own in expected.items()}
     turns = {key: [] for key in expected}
     for row in sorted(repair.turns.collect(), key=lambda row: row.position):
-        assert row.position == len(turns[row.conv_id])
+        assert (row.position, row.n_turns) == (len(turns[row.conv_id]), len(expected[row.conv_id][1]))
         turns[row.conv_id].append((row.role, row.text))
     assert turns == {key: own[1] for key, own in expected.items()}
     assert dict(transcript_digests(repair.turns).collect()) == {key: digest(own) for key, own in turns.items() if own}
 
 
-def test_other_columns_pass_through_and_inserted_turns_have_none(spark):
-    clashing = ["conversation", "said", "row_no", "n_rows", "piece", "due", "_slice", "a.b"]
+@pytest.mark.parametrize("gathered_turns", [256, 0])
+def test_other_columns_pass_through_and_inserted_turns_have_none(spark, gathered_turns):
+    clashing = ["conversation", "said", "row_no", "n_rows", "piece", "due", "_slice", "a.b", "own", "is_large"]
     rows = table(spark, SCHEMA, [(1, 4, "user", "One?"), (1, 5, "user", "Two."), (1, 9, "user", "Three?")])
-    turns = repair_conversations(rows.select("*", *(F.lit("own").alias(name) for name in [*clashing, "EDIT"]))).turns
-    assert turns.columns == [*rows.columns, *clashing, "position", "edit"]
+    rows = rows.withColumn("unsortable", F.expr("map('k', turn)"))
+    wide = rows.select("*", *(F.lit("own").alias(name) for name in [*clashing, "EDIT"]))
+    turns = repair_conversations(wide, gathered_turns=gathered_turns).turns
+    assert turns.columns == [*rows.columns, *clashing, "position", "n_turns", "edit"]
     assert sorted(turns.collect(), key=lambda row: row.position) == [
-        (1, 4, "user", "One?", *["own"] * 8, 0, "keep"),
-        (1, None, "assistant", "", *[None] * 8, 1, "insert"),
-        (1, 5, "user", "Two.", *["own"] * 8, 2, "keep"),
-        (1, 9, "assistant", "Three?", *["own"] * 8, 3, "rerole"),
+        (1, 4, "user", "One?", {"k": 4}, *["own"] * 10, 0, 4, "keep"),
+        (1, None, "assistant", "", None, *[None] * 10, 1, 4, "insert"),
+        (1, 5, "user", "Two.", {"k": 5}, *["own"] * 10, 2, 4, "keep"),
+        (1, 9, "assistant", "Three?", {"k": 9}, *["own"] * 10, 3, 4, "rerole"),
     ]
 
 
+def test_digests_do_not_depend_on_how_the_turns_lie(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    rows = [(key, i, ["user", "assistant"][i % 2], f"Turn {i} of {key}.") for key in range(30) for i in range(key % 9)]
+    expected = {key: digest(own[1]) for key, own in plain_repair(rows).items()}
+    turns = repair_conversations(table(spark, SCHEMA, rows)).turns
+    for laid_out in (turns, turns.repartition(3, "position"), turns.orderBy("conv_id", F.desc("position"))):
+        assert sorted(transcript_digests(laid_out).collect()) == sorted(expected.items())
+
+
 def test_an_empty_table_gives_empty_results(spark):
     repair = repair_conversations(table(spark, SCHEMA, []))
     assert repair.report.collect() == repair.turns.collect() == transcript_digests(repair.turns).collect() == []

@@ -1,14 +1,14 @@
 """Repairing chat transcripts into the form that templates expect: maybe a system turn, then user and assistant pairs.
 
-Spark numbers the turns and finds their faults. The alignment (`turn_alignment`) sees only two letters per turn, in
-pieces of bounded length that are spread over the tasks. A conversation of any length is therefore never gathered:
-only its marks and audits meet in one row.
+Spark orders the turns and finds their faults. The alignment (`turn_alignment`) sees only two letters per turn, in
+pieces of bounded length. A conversation of ordinary size is gathered into one row, so that its texts are shuffled just
+once. The turns and pieces of a larger one are spread over the tasks, and only its marks and audits meet in one row.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
@@ -24,12 +24,17 @@ from windrow.llm.columns import Carrier
 from windrow.llm.turn_alignment import BLANK, DELETE, DUPLICATE, INSERT, SOUND, TRUNCATED, Option, chain, options
 from windrow.operators.blocks import fields_of
 from windrow.operators.frames import derive, summarise
-from windrow.operators.lookup import attach
+from windrow.operators.lookup import Lookup, attach
 from windrow.operators.ordering import number_rows
 from windrow.runtime import materialise, ship_package, tasks_for
 
+# The most text that is gathered into one row.
+GATHERED_BYTES = 1 << 20
+
 _LAST_CHARACTER = r"right(trim(TRAILING ' \t\n\u000B\u000C\r' FROM coalesce(text, '')), 1)"
 _OPTIONS = "array<struct<cost: long, audit: string, before: string, after: string>>"
+_CHOICE = "cost long, audit string, sources array<long>"
+_SLOTS = ("conversation", "size(sources) AS n_turns", "posexplode(sources) AS (position, row_no)")
 
 
 class Repair(NamedTuple):
@@ -39,7 +44,7 @@ class Repair(NamedTuple):
     turns: DataFrame
 
 
-def repair_conversations(turns: DataFrame, piece_turns: int = 32) -> Repair:
+def repair_conversations(turns: DataFrame, piece_turns: int = 32, gathered_turns: int = 256) -> Repair:
     """Give every conversation of a table (`conv_id`, `turn`, `role`, `text`) its cheapest well-formed version.
 
     Roles go by their initial: s, u or a. A turn's first fault counts: it is blank if it has only ASCII white space, a
@@ -49,60 +54,119 @@ def repair_conversations(turns: DataFrame, piece_turns: int = 32) -> Repair:
 
     The report has `conv_id`, the `gaps` in the turn numbers, the counts `blank`, `duplicate` and `truncated`, the
     number of `illegal` changes of role, the `cost`, and the `audit` of Delete, Insert, Keep and Rerole; of equally
-    cheap audits the first in sort order. The repaired turns have the input's columns, their new `position` from 0 and
-    their `edit`. An inserted turn has only `conv_id`, `role` and an empty `text`.
+    cheap audits the first in sort order. The repaired turns have the input's columns, their new `position` from 0 among
+    the conversation's `n_turns`, and their `edit`. An inserted turn has only `conv_id`, `role` and an empty `text`.
 
     Turns go by number, nulls first, and ties by role, then the first 256 characters, then a hash. Of repeated rows one
     stays. A null text is blank, a null role is no known role, and the rows without `conv_id` are one conversation.
     Texts of any length are compared whole, by 128 bits of hash, and must fit in a task. An empty table gives two empty
-    ones. `piece_turns` bounds what is aligned at a time and has no effect on the result.
+    ones. `piece_turns` bounds what is aligned at a time and `gathered_turns` what one row holds; neither has an effect
+    on the result.
     """
     carrier = Carrier(turns, "conv_id", "turn", "role", "text")
-    described = derive(
-        carrier.rows,
-        conversation="struct(conv_id)",
-        opening="left(text, 256)",
-        said="struct(xxhash64(role, text), xxhash64(1, role, text))",
-        ending=_LAST_CHARACTER,
-        serial="monotonically_increasing_id()",
-    )
-    numbered = number_rows(described, ["conversation"], ["turn", "role", "opening", "said", "serial"])
-    audits = materialise(_audits(_marked(numbered), piece_turns))
-    return Repair(_report(audits, numbered), carrier.restore(_edited(audits, numbered), "position", "edit"))
+    rows = derive(carrier.rows, conversation="struct(conv_id)")
+    too_large = f"count(*) > {gathered_turns} OR sum(octet_length(text)) > {GATHERED_BYTES}"
+    large = Lookup(summarise(rows, ["conversation"], is_large=too_large).where("is_large"), ["conversation"])
+    if large.table.isEmpty():
+        report, edited = _repair_gathered(rows, piece_turns)
+    else:
+        sized = large.attach(rows, "left")
+        ordinary = _repair_gathered(sized.where("is_large IS NULL").drop("is_large"), piece_turns)
+        spread = _repair_spread(sized.where("is_large").drop("is_large"), piece_turns)
+        report, edited = ordinary.report.unionByName(spread.report), ordinary.turns.unionByName(spread.turns)
+    return Repair(report, carrier.restore(edited, "position", "n_turns", "edit"))
 
 
 def transcript_digests(repaired: DataFrame) -> DataFrame:
-    """Per `conv_id` of repaired turns, the `sha256` of their lines `role:text`. The lines stream through the hash."""
+    """Per `conv_id` of repaired turns, the `sha256` of their lines `role:text`.
+
+    A transcript whose turns lie together and in order is hashed where it lies. The lines of the others are shuffled,
+    and then stream through the hash.
+    """
     ship_package(repaired.sparkSession)
-    schema = StructType.fromDDL(f"{fields_of(repaired, ['conv_id'])}, sha256 string")
+    schema = StructType.fromDDL(f"{fields_of(repaired, ['conv_id', 'position'])}, line binary, sha256 string")
     layout = to_arrow_schema(schema)
 
-    def digest(lines: Iterator[tuple]) -> str:
+    def digest(lines: Iterable[dict]) -> str:
         running = hashlib.sha256()
-        for _, line in lines:
-            running.update(line)
+        for row in lines:
+            if row.get("sha256"):
+                return row["sha256"]
+            running.update(row["line"])
         return running.hexdigest()
 
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lines = (line for batch in batches for line in zip(*batch.to_pydict().values()))
-        found = ({"conv_id": conv_id, "sha256": digest(own)} for conv_id, own in groupby(lines, itemgetter(0)))
+    def hash_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for conv_id, run in groupby(batch.to_pylist(), itemgetter("conv_id")):
+                own = list(run)
+                is_whole = len(own) == own[0]["n_turns"] and all(row["position"] == i for i, row in enumerate(own))
+                found += [{"conv_id": conv_id, "sha256": digest(own)}] if is_whole else own
+            yield pa.RecordBatch.from_pylist(found, layout)
+
+    def hash_the_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        transcripts = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("conv_id"))
+        found = ({"conv_id": conv_id, "sha256": digest(own)} for conv_id, own in transcripts)
         while some := list(islice(found, 4096)):
             yield pa.RecordBatch.from_pylist(some, layout)
 
     line = r"binary(IF(position > 0, '\n', '') || role || ':' || text) AS line"
-    lines = repaired.selectExpr("conv_id", "position", line)
-    ordered = lines.repartition(tasks_for(repaired), "conv_id").sortWithinPartitions("conv_id", "position")
-    return ordered.drop("position").mapInArrow(digests, schema)
+    begun = repaired.selectExpr("conv_id", "position", "n_turns", line).mapInArrow(hash_in_place, schema)
+    ordered = begun.repartition("conv_id").sortWithinPartitions("conv_id", "position")
+    return ordered.mapInArrow(hash_the_rest, schema).select("conv_id", "sha256")
+
+
+def _repair_gathered(rows: DataFrame, piece_turns: int) -> Repair:
+    """Repair conversations of bounded size, each as one row with the array of its `own` turns."""
+
+    def align(conversations: pa.Array) -> tuple:
+        return _choose(_options_by_piece(marks, piece_turns) for marks in conversations.to_pylist())
+
+    turn = ", ".join([*rows.drop("conversation", "conv_id").columns, "said", "ending"])
+    dealt = _described(rows).repartition(tasks_for(rows), "conversation")
+    gathered = summarise(dealt, ["conversation"], own=f"collect_list(struct({turn}))")
+    order = "sort_array(transform(own, (t, i) -> struct(t.turn, t.role, left(t.text, 256), t.said, i AS place))).place"
+    mark = _mark("t.role", "t.ending", is_repeat="array_position(own.said, t.said) <= i")
+    marked = derive(
+        derive(gathered, own=f"transform({order}, place -> own[place])"),
+        marks=f"array_join(transform(own, (t, i) -> {mark}), '')",
+        gaps=_gaps("array_min(own.turn)", "array_max(own.turn)", "size(array_distinct(array_compact(own.turn)))"),
+    )
+    audits = materialise(with_computed(marked, ["marks"], align, _CHOICE))
+    filled = audits.selectExpr(*_SLOTS, "own").selectExpr("*", "inline(array(get(own, int(row_no))))")
+    return Repair(_report(audits), _edited(filled, rows.columns))
+
+
+def _repair_spread(rows: DataFrame, piece_turns: int) -> Repair:
+    """Repair conversations of any size, with a row per turn."""
+    keyed = derive(_described(rows), opening="left(text, 256)", serial="monotonically_increasing_id()")
+    numbered = number_rows(keyed, ["conversation"], ["turn", "role", "opening", "said", "serial"])
+    audits = materialise(_audits(_marked(numbered), piece_turns))
+    gaps = summarise(numbered, ["conversation"], gaps=_gaps("min(turn)", "max(turn)", "count(DISTINCT turn)"))
+    filled = audits.selectExpr(*_SLOTS).join(numbered, ["conversation", "row_no"], "left")
+    return Repair(_report(audits.join(gaps, "conversation")), _edited(filled, rows.columns))
+
+
+def _described(rows: DataFrame) -> DataFrame:
+    return derive(rows, said="struct(xxhash64(role, text), xxhash64(1, role, text))", ending=_LAST_CHARACTER)
+
+
+def _mark(role: str, ending: str, is_repeat: str) -> str:
+    fault = f"""CASE WHEN {ending} = '' THEN '{BLANK}' WHEN {is_repeat} THEN '{DUPLICATE}'
+                     WHEN {ending} IN ('.', '!', '?') THEN '{SOUND}' ELSE '{TRUNCATED}' END"""
+    return f"IF(left({role}, 1) IN ('s', 'u', 'a'), left({role}, 1), 'x') || {fault}"
+
+
+def _gaps(lowest: str, highest: str, n_distinct: str) -> str:
+    return f"IF({lowest} IS NULL, 0, try_subtract(bigint({highest}), {lowest}) - {n_distinct} + 1)"
 
 
 def _marked(numbered: DataFrame) -> DataFrame:
     """The turns without their texts, each with its `mark`."""
     rows = numbered.selectExpr("conversation", "row_no", "n_rows", "said", "ending", "left(role, 1) AS initial")
     sayings = summarise(rows, ["conversation", "said"], first_no="min(row_no)", n="count(*)")
-    fault = f"""CASE WHEN ending = '' THEN '{BLANK}' WHEN row_no > first_no THEN '{DUPLICATE}'
-                     WHEN ending IN ('.', '!', '?') THEN '{SOUND}' ELSE '{TRUNCATED}' END"""
     joined = attach(rows, sayings.where("n > 1").drop("n"), ["conversation", "said"], "left")
-    return derive(joined, mark=f"IF(initial IN ('s', 'u', 'a'), initial, 'x') || {fault}")
+    return derive(joined, mark=_mark("initial", "ending", is_repeat="row_no > first_no"))
 
 
 def _audits(marked: DataFrame, piece_turns: int) -> DataFrame:
@@ -112,8 +176,7 @@ def _audits(marked: DataFrame, piece_turns: int) -> DataFrame:
         return [[options(*piece) for piece in zip(*(column.to_pylist() for column in pieces))]]
 
     def choose(_marks: pa.Array, conversations: pa.Array) -> tuple:
-        pieces = ([[Option(**option) for option in piece] for piece in own] for own in conversations.to_pylist())
-        return tuple(zip(*((best.cost, best.audit, _sources(best.audit)) for best in map(min, map(chain, pieces)))))
+        return _choose([[Option(**option) for option in piece] for piece in own] for own in conversations.to_pylist())
 
     dealt = derive(marked, piece=f"row_no DIV {piece_turns}").repartition(tasks_for(marked), "conversation", "piece")
     pieces = summarise(
@@ -126,8 +189,17 @@ def _audits(marked: DataFrame, piece_turns: int) -> DataFrame:
     aligned = with_computed(pieces, ["marks", "is_first", "is_last"], align, f"options {_OPTIONS}")
     gathered = summarise(aligned, ["conversation"], pieces="sort_array(collect_list(struct(piece, marks, options)))")
     whole = gathered.selectExpr("conversation", "array_join(pieces.marks, '') AS marks", "pieces.options")
-    chosen = with_computed(whole, ["marks", "options"], choose, "cost long, audit string, sources array<long>")
-    return chosen.drop("options")
+    return with_computed(whole, ["marks", "options"], choose, _CHOICE).drop("options")
+
+
+def _options_by_piece(marks: str, piece_turns: int) -> list[list[Option]]:
+    starts = range(0, len(marks), 2 * piece_turns)
+    return [options(marks[start : start + starts.step], start == 0, start == starts[-1]) for start in starts]
+
+
+def _choose(conversations: Iterable[list[list[Option]]]) -> tuple:
+    """The columns of `_CHOICE`, from the options of every conversation's pieces."""
+    return tuple(zip(*((best.cost, best.audit, _sources(best.audit)) for best in map(min, map(chain, conversations)))))
 
 
 def _sources(audit: str) -> np.ndarray:
@@ -137,10 +209,9 @@ def _sources(audit: str) -> np.ndarray:
     return numbers[edits != ord(DELETE)]
 
 
-def _report(audits: DataFrame, numbered: DataFrame) -> DataFrame:
-    gaps = "IF(count(turn) = 0, 0, try_subtract(bigint(max(turn)), min(turn)) - count(DISTINCT turn) + 1)"
+def _report(audits: DataFrame) -> DataFrame:
     faults = {"blank": BLANK, "duplicate": DUPLICATE, "truncated": TRUNCATED}
-    return audits.join(summarise(numbered, ["conversation"], gaps=gaps), "conversation").selectExpr(
+    return audits.selectExpr(
         "conversation.conv_id",
         "gaps",
         *(f"bigint(regexp_count(marks, '{letter}')) AS {name}" for name, letter in faults.items()),
@@ -150,16 +221,15 @@ def _report(audits: DataFrame, numbered: DataFrame) -> DataFrame:
     )
 
 
-def _edited(audits: DataFrame, numbered: DataFrame) -> DataFrame:
+def _edited(filled: DataFrame, columns: list[str]) -> DataFrame:
     """A repaired conversation ends with the assistant, so its length says whose turn each position is."""
-    slots = audits.selectExpr("conversation", "size(sources) AS n_slots", "posexplode(sources) AS (position, row_no)")
-    due = "CASE WHEN (n_slots - position) % 2 = 0 THEN 'user' WHEN position = 0 THEN 'system' ELSE 'assistant' END"
-    filled = derive(slots, due=due).join(numbered, ["conversation", "row_no"], "left")
+    due = "CASE WHEN (n_turns - position) % 2 = 0 THEN 'user' WHEN position = 0 THEN 'system' ELSE 'assistant' END"
     fits = "left(role, 1) = left(due, 1)"
-    return derive(
-        filled,
+    edited = derive(
+        derive(filled, due=due),
         conv_id="conversation.conv_id",
         role=f"IF({fits}, role, due)",
         text="coalesce(text, '')",
         edit=f"CASE WHEN row_no < 0 THEN 'insert' WHEN {fits} THEN 'keep' ELSE 'rerole' END",
     )
+    return edited.select(*columns, "position", "n_turns", "edit")

@@ -2,7 +2,8 @@
 
 Under all-must-pass filtering, one rule that misfires discards a good document. Here each rule counts as much as it
 turns out to agree with the others across the corpus. Form and tone are separate defects, as abuse is mostly written in
-ordinary prose, so each has its own label model, and a good document is good in both.
+ordinary prose, so each has its own label model, and a good document is good in both. Abuse in words that the English
+lists don't know is a third, if its stems are given (`learned_stems`).
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from windrow.llm.columns import Carrier
 from windrow.llm.label_model import Rule, fit_label_models
-from windrow.llm.text_signals import SIGNALS, add_signals
+from windrow.llm.text_signals import SIGNALS, STEM_LISTS, add_signals
 from windrow.operators.frames import derive
 from windrow.runtime import materialise
 
@@ -59,6 +60,11 @@ RULES: Mapping[str, Sequence[Rule]] = {
 }
 
 
+def with_stem_rules(aspects: Mapping[str, Sequence[Rule]], stems: Sequence[str]) -> Mapping[str, Sequence[Rule]]:
+    """`aspects` and, if there are `stems`, one more with a rule for each of their word lists from `add_signals`."""
+    return {**aspects, "stems": [_abuse(name.removeprefix("n_")) for name in STEM_LISTS]} if stems else aspects
+
+
 def judge_quality(
     measured: DataFrame, aspects: Mapping[str, Sequence[Rule]] = RULES, min_probability: float = 0.5
 ) -> DataFrame:
@@ -83,8 +89,12 @@ def judge_quality(
 
 
 def keep_good(
-    docs: DataFrame, aspects: Mapping[str, Sequence[Rule]] = RULES, min_probability: float = 0.5
+    docs: DataFrame,
+    aspects: Mapping[str, Sequence[Rule]] = RULES,
+    min_probability: float = 0.5,
+    stems: Sequence[str] = (),
 ) -> DataFrame:
-    """The rows of `docs` that `judge_quality` keeps, with their columns as they were."""
+    """The rows of `docs` that `judge_quality` keeps by `aspects` and `stems`, with their columns as they were."""
     carrier = Carrier(docs, "text")
-    return carrier.restore(judge_quality(add_signals(carrier.rows), aspects, min_probability).where("kept"))
+    judged = judge_quality(add_signals(carrier.rows, stems), with_stem_rules(aspects, stems), min_probability)
+    return carrier.restore(judged.where("kept"))

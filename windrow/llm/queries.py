@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from windrow.llm import bpe
 from windrow.llm.decontamination import find_contamination
 from windrow.llm.language import learn_languages
+from windrow.llm.learned_stems import corpus_stems
 from windrow.llm.licences import detect_licences, inherit_licences
 from windrow.llm.line_dedup import drop_common_lines
 from windrow.llm.lm_scoring import learn_word_model
 from windrow.llm.page_labels import label_pages
-from windrow.llm.quality import judge_quality
+from windrow.llm.quality import RULES, judge_quality, with_stem_rules
 from windrow.llm.simhash import add_fingerprints, group_near_copies
 from windrow.llm.suffix_dedup import remove_repeated_passages
 from windrow.llm.tables import read_corpus_table
@@ -48,8 +49,13 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its basic counts, the probability that it is good, the rules that object, and whether it stays."""
-    judged = judge_quality(add_signals(_texts(spark, data_dir)).drop("text"))
+    """Per document, its basic counts, the probability that it is good, the rules that object, and whether it stays.
+
+    If the folder has `labels`, a bounded sample of them adds stems of abuse to the built-in word lists.
+    """
+    docs = _texts(spark, data_dir)
+    stems = corpus_stems(spark, docs, data_dir)
+    judged = judge_quality(add_signals(docs, stems).drop("text"), with_stem_rules(RULES, stems))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "quality_probability", "objections")
 

@@ -1,6 +1,6 @@
-"""The tables of a corpus folder: `documents` (doc_id, text, lang, source), `benchmark` (item_id, text), `pages`
-(page_id, url, html), `embeddings` (vec_id, embedding, label) and `conversations` (conv_id, turn, role, text). They may
-have further columns.
+"""The tables of a corpus folder: `documents` (doc_id, text, lang, source), `labels` (doc_id, toxic), `benchmark`
+(item_id, text), `pages` (page_id, url, html), `embeddings` (vec_id, embedding, label) and `conversations` (conv_id,
+turn, role, text). They may have further columns.
 """
 
 from __future__ import annotations
@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow.runtime import stored_bytes
+from windrow.sources import files
 
 # A table below this size is usually one row group, which a single task would read.
 SMALL_TABLE_BYTES = 16 << 20
@@ -16,6 +17,11 @@ SMALL_TABLE_BYTES = 16 << 20
 _TEXT_COLUMNS = {"text", "lang", "source", "url", "html", "role"}
 
 
+def has_corpus_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder has `<name>.parquet`."""
+    return files.exists(spark, f"{data_dir}/{name}.parquet")
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """The given columns, or all, of `<name>.parquet`. A small table is spread over the cores."""
     stored = spark.read.parquet(f"{data_dir}/{name}.parquet")

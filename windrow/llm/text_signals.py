@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
+from functools import partial
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -25,6 +28,12 @@ ABUSE = {
     "n_degrading": ("filth", "scum", "trash", "vermin"),
 }
 
+# The words that begin with further stems of abuse are dealt to these counts by a checksum.
+STEM_LISTS = ("n_stem_words_a", "n_stem_words_b", "n_stem_words_c", "n_stem_words_d")
+
+# A stem matches the longer words that begin with it. One that ends in this mark is a whole word instead.
+WORD_END = " "
+
 SIGNALS = {
     "n_words": "runs of characters other than ASCII white space",
     "word_chars": "characters in words",
@@ -38,18 +47,20 @@ SIGNALS = {
     "n_short_words": "words of up to three letters, which are mostly function words",
     "n_top_word": "occurrences of the most frequent word",
     **dict.fromkeys(ABUSE, "words of that kind of ABUSE, whatever their case and the punctuation around them"),
+    **dict.fromkeys(STEM_LISTS, "that share of the words with a given stem, likewise"),
 }
 
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS.encode()))
 _IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
 
 
-def add_signals(docs: DataFrame) -> DataFrame:
+def add_signals(docs: DataFrame, stems: Sequence[str] = ()) -> DataFrame:
     """Add the counts listed in `SIGNALS`. For null and empty texts all are 0. A whole text must fit in a task."""
-    return with_computed(docs, ["text"], _measure, ", ".join(f"{name} long" for name in SIGNALS))
+    schema = ", ".join(f"{name} long" for name in SIGNALS)
+    return with_computed(docs, ["text"], partial(_measure, stems=stems), schema)
 
 
-def _measure(texts: pa.Array) -> list[np.ndarray]:
+def _measure(texts: pa.Array, stems: Sequence[str]) -> list[np.ndarray]:
     words = split_words(texts)
     rows = owners_of(words.offsets)
     own_words, row_and_code = pd.factorize(rows << 32 | words.codes)
@@ -63,6 +74,7 @@ def _measure(texts: pa.Array) -> list[np.ndarray]:
     letters, offsets = raw_bytes(vocabulary)
     lengths = pc.utf8_length(vocabulary).to_numpy()
     bare = pc.ascii_trim(pc.ascii_lower(vocabulary), string.punctuation)
+    stem_list = _stem_lists(bare, stems)
     top_word = np.zeros(len(texts), np.int64)
     np.maximum.at(top_word, own_rows, frequencies)
     lines = [_lines_with_words(text or b"") for text in texts.cast(pa.large_binary()).to_pylist()]
@@ -79,10 +91,25 @@ def _measure(texts: pa.Array) -> list[np.ndarray]:
         "n_short_words": total(np.asarray(pc.utf8_is_alpha(vocabulary)) & (lengths <= 3)),
         "n_top_word": top_word,
         **{name: total(pc.is_in(bare, pa.array(listed))) for name, listed in ABUSE.items()},
+        **{name: total(stem_list == number) for number, name in enumerate(STEM_LISTS)},
     }
     return [found[name] for name in SIGNALS]
 
 
+def _stem_lists(words: pa.Array, stems: Sequence[str]) -> np.ndarray:
+    """Per word its place in `STEM_LISTS`, or -1 if none of the stems matches it."""
+    places = np.full(len(words), -1)
+    if stems:
+        found = np.flatnonzero(pc.match_substring_regex(words, f"^(?:{'|'.join(map(_stem_pattern, stems))})"))
+        places[found] = [crc32(word) % len(STEM_LISTS) for word in words.take(found).cast(pa.binary()).to_pylist()]
+    return places
+
+
+def _stem_pattern(stem: str) -> str:
+    letters = "".join(rf"\x{{{ord(letter):x}}}" for letter in stem.removesuffix(WORD_END))
+    return letters + ("$" if stem.endswith(WORD_END) else ".")
+
+
 def _lines_with_words(text: bytes) -> list[bytes]:
     return [line for line in text.split(b"\n") if line and not line.isspace()]
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from windrow.llm import bpe
 from windrow.llm.decontamination import drop_contaminated
+from windrow.llm.learned_stems import corpus_stems
 from windrow.llm.line_dedup import without_common_lines
 from windrow.llm.quality import MIN_WORDS, keep_good
 from windrow.llm.simhash import drop_near_copies
@@ -23,8 +24,11 @@ from windrow.runtime import scratch_scope, shared_path
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive, garbled and abusive documents, null and empty ones among them."""
-    return keep_good(docs)
+    """Drop short, repetitive, garbled and abusive documents, null and empty ones among them.
+
+    If the folder has `labels`, a bounded sample of them adds stems of abuse to the built-in word lists.
+    """
+    return keep_good(docs, stems=corpus_stems(spark, docs, sf_dir))
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

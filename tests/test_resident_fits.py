@@ -13,7 +13,7 @@ from windrow.models import resident
 from windrow.models.algorithms import ALGORITHMS
 from windrow.models.learner import from_bytes, predict_all
 from windrow.models.recipes import fit_recipes
-from windrow.models.training import Start, begin_fits, fit_across_tasks, fit_in_task, fit_models
+from windrow.models.training import Start, begin_fits, cut_for_cores, fit_across_tasks, fit_in_task, fit_models
 from windrow.operators.blocks import matrix
 from windrow.operators.frames import derive
 from windrow.runtime import BLOCK_ROWS, CHECKPOINT_PASSES, TASK_BYTES
@@ -69,6 +69,16 @@ def test_lost_dual_values_and_learners_come_back_from_the_checkpoint(spark, conf
     assert not files.exists(spark, saved)
 
 
+def test_few_blocks_are_cut_for_all_cores_and_give_the_same_model(spark):
+    cores, grid = spark.sparkContext.defaultParallelism, {"kernel": ["linear"], "C": [1, 20]}
+    few, enough = examples(spark, 1200, 2), examples(spark, 1200, cores)
+    sizes = dict(cut_for_cores(few, ["wf"]).groupBy("block").count().collect())
+    assert sorted(sizes) == list(range(cores)) and sum(sizes.values()) == 1200
+    assert max(sizes.values()) < 1.2 * 1200 / cores
+    assert cut_for_cores(enough, ["wf"]) is enough
+    assert_as_in_one_task(fit_across_tasks(few, ["wf"], starter("SVM", grid), n_steps=1), few, "SVM", grid)
+
+
 def test_sums_of_many_lanes_are_added_in_a_tree(spark, configure):
     configure(TASK_BYTES, 2500)
     rows, grid = examples(spark, 1500, 40), {"n_estimators": [3], "max_depth": [3]}

@@ -27,6 +27,9 @@ from windrow.runtime import concurrently, materialise, tasks_for
 # Spark packs many blocks at a time, in memory that it can't spill, so those are kept smaller.
 PACKED_FILL = 0.125
 
+# Where the blocks are too few for the cores, each is cut into at most so many.
+MOST_CUTS = 16
+
 Start = Callable[[dict, Profile], Learner]
 """Makes the learner for the set with the given key."""
 
@@ -89,7 +92,7 @@ def fit_across_tasks(dealt: DataFrame, keys: Sequence[str], start: Start, n_step
 
     The models of all steps share the blocks.
     """
-    fits = begin_fits(dealt, keys, start, n_steps)
+    fits = begin_fits(cut_for_cores(dealt, keys), keys, start, n_steps)
     try:
         while fits.advance():
             pass
@@ -98,6 +101,13 @@ def fit_across_tasks(dealt: DataFrame, keys: Sequence[str], start: Start, n_step
         fits.release()
 
 
+def cut_for_cores(dealt: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut the blocks further if they would leave cores idle. A pass lasts as long as its largest block takes."""
+    n_blocks = dealt.select(*keys, "block").distinct().count()
+    cuts = min(dealt.sparkSession.sparkContext.defaultParallelism // max(n_blocks, 1), MOST_CUTS)
+    return derive(dealt, block=f"block * {cuts} + pmod(xxhash64(id, block), {cuts})") if cuts > 1 else dealt
+
+
 def begin_fits(dealt: DataFrame, keys: Sequence[str], start: Start, n_steps: int) -> ResidentFits:
     """Pack the blocks and start the learners of `fit_across_tasks`."""
 

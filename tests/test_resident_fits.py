@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import uuid
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from tests.brute_force import to_pandas
 from windrow.models import resident
 from windrow.models.algorithms import ALGORITHMS
+from windrow.models.forest import Forest
 from windrow.models.learner import from_bytes, predict_all
 from windrow.models.recipes import fit_recipes
 from windrow.models.training import Start, begin_fits, cut_for_cores, fit_across_tasks, fit_in_task, fit_models
@@ -69,6 +71,19 @@ def test_lost_dual_values_and_learners_come_back_from_the_checkpoint(spark, conf
     assert not files.exists(spark, saved)
 
 
+def test_a_forest_keeps_its_bootstrap_with_the_blocks_and_draws_a_lost_one_again(spark):
+    rows, grid = examples(spark, 900, 3), {"max_depth": [9], "max_features": [1, 2]}
+    fits = begin_fits(rows, ["wf"], starter("RF", grid), n_steps=1)
+    assert fits.advance()
+    assert [list(pickle.loads(block.rows).memo) for block in fits.blocks.collect()] == [["sample"]] * 3
+
+    fits.blocks.unpersist(blocking=True)
+    while fits.advance():
+        pass
+    assert_as_in_one_task(fits.models(), rows, "RF", grid)
+    fits.release()
+
+
 def test_few_blocks_are_cut_for_all_cores_and_give_the_same_model(spark):
     cores, grid = spark.sparkContext.defaultParallelism, {"kernel": ["linear"], "C": [1, 20]}
     few, enough = examples(spark, 1200, 2), examples(spark, 1200, cores)

@@ -1,8 +1,8 @@
 """Random forests grown one level per step, from sums per (tree, node, input, bin).
 
 Inputs are cut at their exact quantiles, and every tree counts each row a Poisson number of times, which is the
-bootstrap for data that no task sees whole. In a step, every block sends its rows down to the open nodes and sums them
-there. Spark adds those sums up by range of nodes, and only the chosen cuts come back to the trees.
+bootstrap for data that no task sees whole. A block draws it once. In a step, every block sends its rows down to the
+open nodes and sums them there. Spark adds those sums up by range of nodes, and only the chosen cuts come back.
 """
 
 from __future__ import annotations
@@ -40,6 +40,7 @@ class Forest(Learner):
     """Candidates that differ only in `n_estimators`, `max_depth` or `min_samples_split` are cuts of the same trees."""
 
     has_large_sums = True
+    prepares_rows = True
 
     def __init__(self, candidates: Sequence[Candidate], profile: Profile):
         super().__init__(candidates, profile)
@@ -56,10 +57,14 @@ class Forest(Learner):
             served = {"candidates": np.array(numbers), "sizes": sizes, "depths": depths, "stops": stops}
             self.groves.append(_Grove(served, profile.n_features, *shape, min_splits))
 
-    def measure(self, block: Block) -> Sums:
-        if not block.memo:
+    def prepare(self, block: Block) -> Block:
+        if "sample" not in block.memo:
             block.memo["sample"] = self._bootstrap(block)
-        sums = (grove.measure(block.memo["sample"], block.memo) for grove in self._growing())
+        return block
+
+    def measure(self, block: Block) -> Sums:
+        memo = self.prepare(block).memo
+        sums = (grove.measure(memo["sample"], memo) for grove in self._growing())
         return Sums(piece for some in sums for piece in some.pieces(NODES_PER_TASK))
 
     def update(self, totals: Sums) -> None:
@@ -102,7 +107,8 @@ class Forest(Learner):
         draws = np.searchsorted(_POISSON_STEPS, uniforms(block.ids[order], n_trees, SEED)).astype(float)
         counts, targets = np.add.reduceat(draws, starts), np.add.reduceat(draws * y[:, None], starts)
         tree, row = np.nonzero(counts.T)
-        return _Sample(bins[order[starts]], tree, row, counts[row, tree], targets[row, tree])
+        whole_numbers = (values.astype(np.int32) for values in (tree, row, counts[row, tree]))
+        return _Sample(bins[order[starts]], *whole_numbers, targets[row, tree])
 
 
 class _Grove:
@@ -182,8 +188,10 @@ class _Grove:
 
     def _locate(self, sample: _Sample, memo: dict) -> tuple[np.ndarray, np.ndarray]:
         """The entries that reach an open node, and that node's place in `open`. A node's entries stay together."""
-        n_entries = np.searchsorted(sample.tree, self.served["sizes"].max())
-        depth, entry, node = memo.get(self) or (0, np.arange(n_entries), sample.tree[:n_entries])
+        if self not in memo:
+            entry = np.flatnonzero(sample.tree < self.served["sizes"].max())
+            memo[self] = 0, entry, sample.tree[: len(entry)]
+        depth, entry, node = memo[self]
         entry, node = entry.astype(np.intp), node.astype(np.intp)
         for feature, cut, places in self.routes[depth:]:
             right = sample.bins.take(sample.row.take(entry) * self.n_features + feature.take(node)) > cut.take(node)

@@ -29,7 +29,7 @@ class Block:
     """Some rows of one training set, in id order.
 
     In `memo` a learner may leave per-row values for its next step. Unless it sets `carried_rows`, it must be able to do
-    without them, since a block that is read anew comes without.
+    without them, since a block that is read anew has only what `Learner.prepare` left there.
     """
 
     ids: np.ndarray
@@ -104,12 +104,19 @@ class Learner(ABC):
     carried_rows: int | None = None
     """If set, blocks are cut into pieces of so many rows, and each piece keeps its `memo` from step to step."""
 
+    prepares_rows = False
+    """Whether the executors should keep the blocks as `prepare` returns them."""
+
     def __init__(self, candidates: Sequence[Candidate], profile: Profile):
         self.candidates = candidates
         self.profile = profile
         self.done = False
         self.seconds = 0.0
 
+    def prepare(self, block: Block) -> Block:
+        """The block with those values in its `memo` that every step needs and none changes."""
+        return block
+
     @abstractmethod
     def measure(self, block: Block) -> Sums:
         """What the next step needs to know about one block, in items of bounded size that Spark adds up separately."""

@@ -3,7 +3,8 @@
 Blocks are dealt into lanes, which are cached partitions. In a pass, each learner goes to the lanes of its set and
 measures their blocks, the lanes' sums are added in a tree, and the learner takes its step. Only learners and sums are
 shuffled, and the driver sees nothing but a count. Per-row values that a learner needs again stay in the lane, next to
-their rows. That takes a cached partition zipped with its own successor, which RDDs offer and DataFrames don't.
+their rows. That takes a cached partition zipped with its own successor, which RDDs offer and DataFrames don't. Values
+that no step changes, such as a forest's bootstrap, are prepared once and cached with the blocks.
 
 Every `spark.windrow.checkpointPasses` passes the lanes' state goes to shared storage. A lost executor's lanes resume
 from there.
@@ -46,6 +47,7 @@ class _Carried(NamedTuple):
     set_key: tuple
     step: int
     rows: bytes
+    seconds_to_prepare: float = 0.0
 
 
 class _Fit(NamedTuple):
@@ -76,21 +78,25 @@ class ResidentFits:
     """Learners at work on their sets' blocks. Call `advance` until it gives false, then `models`, and always `release`.
 
     `blocks` has `keys`, `block` and the pickled `rows`. `learners` has `keys`, `step`, `n_blocks`, the pickled `state`
-    and the flags `has_large_sums` and `carries_rows`. Both must be stored tables.
+    and the flags `has_large_sums`, `carries_rows` and `prepares_rows`. Both must be stored tables.
     """
 
     def __init__(self, blocks: DataFrame, learners: DataFrame, keys: Sequence[str]):
         self._spark, self._n_lanes = blocks.sparkSession, tasks_for(blocks)
         self._result = learners.selectExpr(*keys, "step", "state AS model").schema
-        kinds = learners.selectExpr("max(n_blocks)", "bool_or(has_large_sums)", "bool_or(carries_rows)").first()
-        most_blocks, self._has_large_sums, self._carries_rows = kinds
+        flags = (f"bool_or({flag})" for flag in ("has_large_sums", "carries_rows", "prepares_rows"))
+        kinds = learners.selectExpr("max(n_blocks)", *flags).first()
+        most_blocks, self._has_large_sums, self._carries_rows, prepares_rows = kinds
         self._most_shares = min(most_blocks or 1, self._n_lanes)
 
         set_key, home = f"struct({', '.join(keys)})", f"pmod(xxhash64({', '.join(keys)}), {self._n_lanes})"
         stored = _records(blocks.selectExpr(set_key, f"{home} + block", "block", "rows"), _Resident)
-        self._blocks = self._send(stored, lambda block: block.lane, _in_order).persist(StorageLevel.MEMORY_AND_DISK)
         n_shares = f"least(n_blocks, {self._n_lanes})"
         self._first_fits = _records(learners.selectExpr(set_key, "step", home, n_shares, "false", "state"), _Fit)
+        lanes = self._send(stored, lambda block: block.lane, _in_order)
+        if prepares_rows:
+            lanes = self._deal(self._first_fits).union(lanes).mapPartitions(_prepare_lane, preservesPartitioning=True)
+        self.blocks = lanes.persist(StorageLevel.MEMORY_AND_DISK)
         self.n_passes = 0
         self.state: RDD | None = None
         self._saved: RDD | None = None
@@ -127,19 +133,22 @@ class ResidentFits:
 
     def release(self) -> None:
         """Free the executors' copies and the checkpoint."""
-        self._blocks.unpersist()
+        self.blocks.unpersist()
         if self.state is not None:
             self.state.unpersist()
         self._discard_saved()
 
     def _next_pass(self) -> RDD:
         """RDDs with the same partitioning unite lane by lane, in the order given."""
-        fits = self._first_fits if self.state is None else self._updated_fits()
-        copies = fits.flatMap(lambda fit: (fit._replace(share=i) for i in range(1 if fit.done else fit.n_shares)))
-        lanes = self._send(copies, lambda fit: fit.home + fit.share, iter)
+        lanes = self._deal(self._first_fits if self.state is None else self._updated_fits())
         if self._carries_rows and self.state is not None:
             lanes = lanes.union(self.state)
-        return lanes.union(self._blocks).mapPartitions(_measure_lane, preservesPartitioning=True)
+        return lanes.union(self.blocks).mapPartitions(_measure_lane, preservesPartitioning=True)
+
+    def _deal(self, fits: RDD) -> RDD:
+        """A copy of each running learner for every lane that has blocks of its set."""
+        copies = fits.flatMap(lambda fit: (fit._replace(share=i) for i in range(1 if fit.done else fit.n_shares)))
+        return self._send(copies, lambda fit: fit.home + fit.share, iter)
 
     def _updated_fits(self) -> RDD:
         messages, width = self.state.filter(lambda record: not isinstance(record, _Carried)), self._most_shares
@@ -168,6 +177,20 @@ def _in_order(blocks: Iterator[_Resident]) -> list[_Resident]:
     return sorted(blocks, key=lambda block: (repr(block.set_key), block.block))
 
 
+def _prepare_lane(records: Iterator[_Fit | _Resident]) -> Iterator[_Carried]:
+    """Each block as its set's learners, which come first in the lane, prepare it."""
+    learners: dict[tuple, dict[int, Learner]] = defaultdict(dict)
+    for record in records:
+        own = learners[record.set_key]
+        if isinstance(record, _Fit):
+            own[record.step] = pickle.loads(record.state)
+            continue
+        for step, rows in _rows_by_step(record, own):
+            began, prepared = time.thread_time(), own[step].prepare(rows)
+            seconds = time.thread_time() - began
+            yield _Carried(record.set_key, step, pickle.dumps(prepared), seconds)
+
+
 def _measure_lane(records: Iterator) -> Iterator[_Fit | _Carried | _Sum]:
     """A lane holds the learners that just came, then what the last pass left, then the blocks."""
     fits: dict[tuple, dict[int, _Fit]] = defaultdict(dict)
@@ -187,7 +210,10 @@ def _measure_set(fits: dict[int, _Fit], stored: Iterator[_Resident | _Carried])
     learners = {step: pickle.loads(fit.state) for step, fit in fits.items()}
     sums: dict[int, Sums] = {}
     seconds = dict.fromkeys(fits, 0.0)
+    beginners = {step for step, learner in learners.items() if not learner.seconds}
     for record in stored:
+        if isinstance(record, _Carried) and record.step in beginners:
+            seconds[record.step] += record.seconds_to_prepare
         for step, rows in _rows_by_step(record, learners):
             began, measured = time.thread_time(), learners[step].measure(rows)
             sums[step] = sums[step] + measured if step in sums else measured

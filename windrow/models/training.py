@@ -115,10 +115,10 @@ def begin_fits(dealt: DataFrame, keys: Sequence[str], start: Start, n_steps: int
         n, edges, y_mean, y_scatter = (row[name].as_py() for name in ("n", "edges", "y_mean", "y_scatter"))
         learner = start(key, Profile(n, np.array(edges).T, y_mean, y_scatter))
         flags = {"has_large_sums": [learner.has_large_sums], "carries_rows": [learner.carried_rows is not None]}
-        yield {"state": [pickle.dumps(learner)], **flags}
+        yield {"state": [pickle.dumps(learner)], **flags, "prepares_rows": [learner.prepares_rows]}
 
     def learners() -> DataFrame:
-        schema = "state binary, has_large_sums boolean, carries_rows boolean"
+        schema = "state binary, has_large_sums boolean, carries_rows boolean, prepares_rows boolean"
         return materialise(map_rows(_profiles(dealt, keys, n_steps), [*keys, "step", "n_blocks"], begin, schema))
 
     def blocks() -> DataFrame:

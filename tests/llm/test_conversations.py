@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import table
 from tests.llm.plain_repair import digest, plain_repair
-from windrow.llm.conversations import repair_conversations, transcript_digests
-from windrow.llm.turn_alignment import chain, options
+from windrow.llm.conversations import FAN_IN, repair_conversations, transcript_digests
+from windrow.llm.turn_alignment import LETTERS, abbreviated_options, chain, options
 from windrow.runtime import BROADCAST_BYTES
 
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -23,6 +23,13 @@ def by_alignment(marks: list[str], piece_turns: int) -> tuple:
     return min(chain([options(piece, i == 0, i == len(pieces) - 1) for i, piece in enumerate(pieces)]))[:2]
 
 
+def by_letters(marks: list[str], piece_turns: int) -> tuple:
+    pieces = ["".join(marks[start : start + piece_turns]) for start in range(0, len(marks), piece_turns)]
+    audits, found = zip(*(abbreviated_options(piece, i == 0, i == len(pieces) - 1) for i, piece in enumerate(pieces)))
+    best = min(chain(found))
+    return best.cost, "".join(own[LETTERS.index(letter)] for own, letter in zip(audits, best.audit, strict=True))
+
+
 def by_search(marks: list[str]) -> tuple:
     rows = [(0, i, role, {"-": f"{i}.", "T": f"{i}", "B": ""}[fault]) for i, (role, fault) in enumerate(marks)]
     return plain_repair(rows)[0][0][-2:]
@@ -49,7 +56,7 @@ def test_hand_worked_repairs(marks, expected):
 def test_every_short_conversation_gets_the_least_audit():
     for length in range(1, 5):
         for marks in product(MARKS, repeat=length):
-            assert by_alignment(marks, 32) == by_alignment(marks, 1) == by_search(marks)
+            assert by_alignment(marks, 32) == by_alignment(marks, 1) == by_letters(marks, 1) == by_search(marks)
 
 
 @pytest.mark.parametrize("noise", [0.1, 1.0])
@@ -58,6 +65,7 @@ def test_long_conversations_get_the_same_repair_in_pieces_of_any_size(noise):
     for length in range(5, 60, 3):
         marks = [draw.choice(MARKS) if draw.random() < noise else MARKS[i % 2] for i in range(length)]
         assert {by_alignment(marks, size) for size in (3, 16, 100)} == {by_search(marks)}
+        assert {by_letters(marks, size) for size in (1, 2, 3, 16, 100)} == {by_search(marks)}
 
 
 @pytest.mark.parametrize(("piece_turns", "gathered", "broadcast"), [(32, 256, 1 << 24), (3, 0, 0), (2, 5, 0)])
@@ -82,6 +90,20 @@ def test_report_turns_and_digests_equal_the_plain_search(spark, configure, piece
     assert dict(transcript_digests(repair.turns).collect()) == {key: digest(own) for key, own in turns.items() if own}
 
 
+def test_a_conversation_whose_pieces_are_chained_over_three_levels(spark):
+    draw, n_turns = random.Random(2), FAN_IN**2 + 5
+    marks = [draw.choice(MARKS) if draw.random() < 0.3 else MARKS[i % 2] for i in range(n_turns)]
+    rows = [(7, i, role, {"-": f"{i}.", "T": f"{i}", "B": ""}[fault]) for i, (role, fault) in enumerate(marks)]
+    cost, audit = by_alignment(marks, 8)
+    texts = iter(row[-1] for row in rows)
+    edited = [(edit, "" if edit == "I" else next(texts)) for edit in audit]
+
+    repair = repair_conversations(table(spark, SCHEMA, rows), piece_turns=1)
+    assert repair.report.select("cost", "audit").collect() == [(cost, audit)]
+    turns = repair.turns.orderBy("position").selectExpr("position", "struct(upper(left(edit, 1)), text)").collect()
+    assert turns == list(enumerate(turn for turn in edited if turn[0] != "D"))
+
+
 @pytest.mark.parametrize("gathered_turns", [256, 0])
 def test_other_columns_pass_through_and_inserted_turns_have_none(spark, gathered_turns):
     clashing = ["conversation", "said", "row_no", "n_rows", "piece", "due", "_slice", "a.b", "own", "is_large"]

@@ -2,12 +2,15 @@
 
 Spark orders the turns and finds their faults. The alignment (`turn_alignment`) sees only two letters per turn, in
 pieces of bounded length. A conversation of ordinary size is gathered into one row, so that its texts are shuffled just
-once. The turns and pieces of a larger one are spread over the tasks, and only its marks and audits meet in one row.
+once. The turns and pieces of a larger one are spread over the tasks. Their options are chained in a tree, with a letter
+per piece, and the chosen letters go back to the pieces. Only the report, whose audit is one string, gathers anything per
+turn: three letters.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Iterable, Iterator
 from itertools import groupby, islice
 from operator import itemgetter
@@ -21,20 +24,33 @@ from pyspark.sql.types import StructType
 
 from windrow.llm.batches import with_computed
 from windrow.llm.columns import Carrier
-from windrow.llm.turn_alignment import BLANK, DELETE, DUPLICATE, INSERT, SOUND, TRUNCATED, Option, chain, options
+from windrow.llm.turn_alignment import (
+    BLANK,
+    DELETE,
+    DUPLICATE,
+    INSERT,
+    LETTERS,
+    SOUND,
+    TRUNCATED,
+    Option,
+    abbreviated_options,
+    chain,
+    options,
+)
 from windrow.operators.blocks import fields_of
 from windrow.operators.frames import derive, summarise
 from windrow.operators.lookup import Lookup, attach
-from windrow.operators.ordering import number_rows
+from windrow.operators.ordering import number_rows, running_totals
 from windrow.runtime import materialise, ship_package, tasks_for
 
 # The most text that is gathered into one row.
 GATHERED_BYTES = 1 << 20
 
+# The most pieces whose options are chained in one row.
+FAN_IN = 64
+
 _LAST_CHARACTER = r"right(trim(TRAILING ' \t\n\u000B\u000C\r' FROM coalesce(text, '')), 1)"
 _OPTIONS = "array<struct<cost: long, audit: string, before: string, after: string>>"
-_CHOICE = "cost long, audit string, sources array<long>"
-_SLOTS = ("conversation", "size(sources) AS n_turns", "posexplode(sources) AS (position, row_no)")
 
 
 class Repair(NamedTuple):
@@ -120,7 +136,8 @@ def _repair_gathered(rows: DataFrame, piece_turns: int) -> Repair:
     """Repair conversations of bounded size, each as one row with the array of its `own` turns."""
 
     def align(conversations: pa.Array) -> tuple:
-        return _choose(_options_by_piece(marks, piece_turns) for marks in conversations.to_pylist())
+        chosen = (min(chain(_options_by_piece(marks, piece_turns))) for marks in conversations.to_pylist())
+        return tuple(zip(*((best.cost, best.audit, _sources(best.audit)) for best in chosen)))
 
     turn = ", ".join([*rows.drop("conversation", "conv_id").columns, "said", "ending"])
     dealt = _described(rows).repartition(tasks_for(rows), "conversation")
@@ -132,8 +149,9 @@ def _repair_gathered(rows: DataFrame, piece_turns: int) -> Repair:
         marks=f"array_join(transform(own, (t, i) -> {mark}), '')",
         gaps=_gaps("array_min(own.turn)", "array_max(own.turn)", "size(array_distinct(array_compact(own.turn)))"),
     )
-    audits = materialise(with_computed(marked, ["marks"], align, _CHOICE))
-    filled = audits.selectExpr(*_SLOTS, "own").selectExpr("*", "inline(array(get(own, int(row_no))))")
+    audits = materialise(with_computed(marked, ["marks"], align, "cost long, audit string, sources array<long>"))
+    slots = audits.selectExpr("*", "size(sources) AS n_turns", "posexplode(sources) AS (position, row_no)")
+    filled = slots.selectExpr("conversation", "n_turns", "position", "row_no", "inline(array(get(own, int(row_no))))")
     return Repair(_report(audits), _edited(filled, rows.columns))
 
 
@@ -141,9 +159,11 @@ def _repair_spread(rows: DataFrame, piece_turns: int) -> Repair:
     """Repair conversations of any size, with a row per turn."""
     keyed = derive(_described(rows), opening="left(text, 256)", serial="monotonically_increasing_id()")
     numbered = number_rows(keyed, ["conversation"], ["turn", "role", "opening", "said", "serial"])
-    audits = materialise(_audits(_marked(numbered), piece_turns))
+    pieces = _chosen(materialise(_aligned_pieces(_marked(numbered), piece_turns)))
+    letters = {name: _joined(name, by="piece") for name in ("marks", "audit")}
+    audits = summarise(pieces, ["conversation"], cost="max(cost)", **letters)
     gaps = summarise(numbered, ["conversation"], gaps=_gaps("min(turn)", "max(turn)", "count(DISTINCT turn)"))
-    filled = audits.selectExpr(*_SLOTS).join(numbered, ["conversation", "row_no"], "left")
+    filled = _slots(pieces, piece_turns).join(numbered, ["conversation", "row_no"], "left")
     return Repair(_report(audits.join(gaps, "conversation")), _edited(filled, rows.columns))
 
 
@@ -169,27 +189,51 @@ def _marked(numbered: DataFrame) -> DataFrame:
     return derive(joined, mark=_mark("initial", "ending", is_repeat="row_no > first_no"))
 
 
-def _audits(marked: DataFrame, piece_turns: int) -> DataFrame:
-    """Per conversation its `marks`, `cost` and `audit`, and the row numbers that are the `sources` of the new turns."""
+def _joined(column: str, by: str) -> str:
+    return f"array_join(sort_array(collect_list(struct({by}, {column}))).{column}, '')"
+
 
-    def align(*pieces: pa.Array) -> list:
-        return [[options(*piece) for piece in zip(*(column.to_pylist() for column in pieces))]]
+def _aligned_pieces(marked: DataFrame, piece_turns: int) -> DataFrame:
+    """Per `piece` of a conversation its `marks`, its possible `audits`, and the `options` that name them by letter."""
 
-    def choose(_marks: pa.Array, conversations: pa.Array) -> tuple:
-        return _choose([[Option(**option) for option in piece] for piece in own] for own in conversations.to_pylist())
+    def align(*pieces: pa.Array) -> tuple:
+        return tuple(zip(*map(abbreviated_options, *(column.to_pylist() for column in pieces))))
 
     dealt = derive(marked, piece=f"row_no DIV {piece_turns}").repartition(tasks_for(marked), "conversation", "piece")
-    pieces = summarise(
-        dealt,
-        ["conversation", "piece"],
-        marks="array_join(sort_array(collect_list(struct(row_no, mark))).mark, '')",
-        is_first="min(row_no) = 0",
-        is_last="max(row_no) = max(n_rows) - 1",
-    )
-    aligned = with_computed(pieces, ["marks", "is_first", "is_last"], align, f"options {_OPTIONS}")
-    gathered = summarise(aligned, ["conversation"], pieces="sort_array(collect_list(struct(piece, marks, options)))")
-    whole = gathered.selectExpr("conversation", "array_join(pieces.marks, '') AS marks", "pieces.options")
-    return with_computed(whole, ["marks", "options"], choose, _CHOICE).drop("options")
+    ends = {"is_first": "min(row_no) = 0", "is_last": "max(row_no) = max(n_rows) - 1"}
+    pieces = summarise(dealt, ["conversation", "piece"], marks=_joined("mark", by="row_no"), **ends)
+    return with_computed(pieces, ["marks", *ends], align, f"audits array<string>, options {_OPTIONS}").drop(*ends)
+
+
+def _chosen(pieces: DataFrame) -> DataFrame:
+    """Each piece's `audit` in the cheapest repair, that repair's whole `cost`, and running totals of `new` turns."""
+
+    def chain_bundles(bundles: pa.Array) -> list:
+        parsed = (json.loads(bundle, object_hook=lambda fields: Option(**fields)) for bundle in bundles.to_pylist())
+        return [list(map(chain, parsed))]
+
+    keys, chained, last_piece = ["conversation", "piece"], pieces, pieces.selectExpr("max(piece)").first()[0]
+    in_order = "to_json(sort_array(collect_list(struct(place, options))).options)"
+    while last_piece:
+        dealt = chained.selectExpr("conversation", "options", "piece AS place", f"piece DIV {FAN_IN} AS piece")
+        bundles = summarise(dealt.repartition(tasks_for(pieces), *keys), keys, bundle=in_order)
+        chained = with_computed(bundles, ["bundle"], chain_bundles, f"options {_OPTIONS}")
+        last_piece //= FAN_IN
+    best = chained.selectExpr("conversation", "inline(array(array_min(options)))")
+    letters = best.selectExpr("conversation", "cost", "posexplode(split(audit, '')) AS (piece, letter)")
+    audit = f"element_at(audits, instr('{LETTERS}', letter)) AS audit"
+    audited = pieces.join(letters.hint("merge"), keys).selectExpr(*keys, "marks", "cost", audit)
+    counted = derive(audited, new=f"length(replace(audit, '{DELETE}'))")
+    return running_totals(counted, ["conversation"], ["piece"], ["new"])
+
+
+def _slots(pieces: DataFrame, piece_turns: int) -> DataFrame:
+    """Every `position` among a repaired conversation's `n_turns`, and the `row_no` that fills it, as in `_sources`."""
+    edits = pieces.selectExpr("*", "posexplode(split(audit, '')) AS (step, edit)").where(f"edit <> '{DELETE}'")
+    placed = derive(edits, position=f"int(new_before + length(replace(left(audit, step), '{DELETE}')))")
+    source = f"piece * {piece_turns} + length(replace(left(audit, step), '{INSERT}'))"
+    row_no = f"IF(edit = '{INSERT}', -1 - position, {source}) AS row_no"
+    return placed.selectExpr("conversation", "int(new_total) AS n_turns", "position", row_no)
 
 
 def _options_by_piece(marks: str, piece_turns: int) -> list[list[Option]]:
@@ -197,11 +241,6 @@ def _options_by_piece(marks: str, piece_turns: int) -> list[list[Option]]:
     return [options(marks[start : start + starts.step], start == 0, start == starts[-1]) for start in starts]
 
 
-def _choose(conversations: Iterable[list[list[Option]]]) -> tuple:
-    """The columns of `_CHOICE`, from the options of every conversation's pieces."""
-    return tuple(zip(*((best.cost, best.audit, _sources(best.audit)) for best in map(min, map(chain, conversations)))))
-
-
 def _sources(audit: str) -> np.ndarray:
     """Inserted turns get negative numbers that all differ, so that they make no hot key."""
     edits = np.frombuffer(audit.encode(), np.uint8)

@@ -13,6 +13,7 @@ import math
 from collections.abc import Sequence
 from functools import lru_cache
 from itertools import product
+from string import ascii_lowercase
 from typing import NamedTuple
 
 SOUND, BLANK, DUPLICATE, TRUNCATED = "-", "B", "D", "T"
@@ -29,6 +30,9 @@ _DETOUR_COST = min(COSTS[INSERT], COSTS[DELETE] - TRUNCATION_COST)
 _STATES = ("", "s", "u", "a")
 _FINAL_STATES = ("", "a")
 
+# What stands for a piece's audits, in their order: a letter for each pair of states at most.
+LETTERS = ascii_lowercase[: len(_STATES) ** 2]
+
 
 class Option(NamedTuple):
     """The best repair of some turns that leads from the state `before` to the state `after`."""
@@ -68,6 +72,17 @@ def chain(pieces: Sequence[list[Option]]) -> list[Option]:
     return list(best.values())
 
 
+def abbreviated_options(marks: str, is_first: bool, is_last: bool) -> tuple[list[str], list[Option]]:
+    """A piece's audits in order, and its `options` with one of the `LETTERS` in place of each audit.
+
+    Insertions after the piece's last turn are left to the next piece. No audit then begins with another, so chained
+    letters sort as the chained audits would.
+    """
+    kept = [option for option in options(marks, is_first, is_last) if is_last or not option.audit.endswith(INSERT)]
+    audits = sorted({option.audit for option in kept})
+    return audits, [option._replace(audit=LETTERS[audits.index(option.audit)]) for option in kept]
+
+
 def _continuations(before: str, turns: Sequence[tuple[str, bool]]) -> set[str]:
     """What may follow a state. No cheapest repair inserts more than once per turn and once at each end."""
     longest = [("au" if before == "u" else "ua") * (len(turns) + 1)]

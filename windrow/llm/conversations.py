@@ -3,8 +3,8 @@
 Spark orders the turns and finds their faults. The alignment (`turn_alignment`) sees only two letters per turn, in
 pieces of bounded length. A conversation of ordinary size is gathered into one row, so that its texts are shuffled just
 once. The turns and pieces of a larger one are spread over the tasks. Their options are chained in a tree, with a letter
-per piece, and the chosen letters go back to the pieces. Only the report, whose audit is one string, gathers anything per
-turn: three letters.
+per piece, and the chosen letters go back to the pieces. Only the report, whose audit is one string, gathers anything
+per turn: about three letters.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from windrow.llm.batches import with_computed
+from windrow.llm.batches import raw_bytes, with_computed
 from windrow.llm.columns import Carrier
 from windrow.llm.turn_alignment import (
     BLANK,
@@ -49,7 +49,9 @@ GATHERED_BYTES = 1 << 20
 # The most pieces whose options are chained in one row.
 FAN_IN = 64
 
-_LAST_CHARACTER = r"right(trim(TRAILING ' \t\n\u000B\u000C\r' FROM coalesce(text, '')), 1)"
+# Trimming walks through the whole text, which one that ends in a stop is spared.
+_LAST_CHARACTER = r"""CASE WHEN text LIKE '%.' THEN '.' WHEN text LIKE '%?' THEN '?' WHEN text LIKE '%!' THEN '!'
+                           ELSE right(trim(TRAILING ' \t\n\u000B\u000C\r' FROM coalesce(text, '')), 1) END"""
 _OPTIONS = "array<struct<cost: long, audit: string, before: string, after: string>>"
 
 
@@ -113,12 +115,13 @@ def transcript_digests(repaired: DataFrame) -> DataFrame:
 
     def hash_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for conv_id, run in groupby(batch.to_pylist(), itemgetter("conv_id")):
-                own = list(run)
-                is_whole = len(own) == own[0]["n_turns"] and all(row["position"] == i for i, row in enumerate(own))
-                found += [{"conv_id": conv_id, "sha256": digest(own)}] if is_whole else own
-            yield pa.RecordBatch.from_pylist(found, layout)
+            starts, sizes = _runs_of_turns(batch)
+            is_whole, (data, offsets) = sizes == batch["n_turns"].to_numpy()[starts], raw_bytes(batch["line"])
+            spans = zip(offsets[starts[is_whole]], offsets[(starts + sizes)[is_whole]])
+            digests = pa.array([hashlib.sha256(data[start:stop]).hexdigest() for start, stop in spans], pa.string())
+            whole, rest = batch.take(starts[is_whole]), batch.filter(~is_whole.repeat(sizes))
+            yield pa.record_batch([*whole.columns[:2], pa.nulls(len(whole), pa.binary()), digests], layout)
+            yield pa.record_batch([*rest.columns[:2], rest["line"], pa.nulls(len(rest), pa.string())], layout)
 
     def hash_the_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transcripts = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("conv_id"))
@@ -132,6 +135,13 @@ def transcript_digests(repaired: DataFrame) -> DataFrame:
     return ordered.mapInArrow(hash_the_rest, schema).select("conv_id", "sha256")
 
 
+def _runs_of_turns(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of one conversation's consecutive turns starts, and its length."""
+    ids = batch["conv_id"].dictionary_encode(null_encoding="encode").indices.to_numpy()
+    starts = np.flatnonzero((np.diff(ids, prepend=-1) != 0) | (np.diff(batch["position"].to_numpy(), prepend=0) != 1))
+    return starts, np.diff(starts, append=len(batch))
+
+
 def _repair_gathered(rows: DataFrame, piece_turns: int) -> Repair:
     """Repair conversations of bounded size, each as one row with the array of its `own` turns."""
 
@@ -159,7 +169,7 @@ def _repair_spread(rows: DataFrame, piece_turns: int) -> Repair:
     """Repair conversations of any size, with a row per turn."""
     keyed = derive(_described(rows), opening="left(text, 256)", serial="monotonically_increasing_id()")
     numbered = number_rows(keyed, ["conversation"], ["turn", "role", "opening", "said", "serial"])
-    pieces = _chosen(materialise(_aligned_pieces(_marked(numbered), piece_turns)))
+    pieces = materialise(_chosen(materialise(_aligned_pieces(_marked(numbered), piece_turns))))
     letters = {name: _joined(name, by="piece") for name in ("marks", "audit")}
     audits = summarise(pieces, ["conversation"], cost="max(cost)", **letters)
     gaps = summarise(numbered, ["conversation"], gaps=_gaps("min(turn)", "max(turn)", "count(DISTINCT turn)"))
@@ -206,7 +216,7 @@ def _aligned_pieces(marked: DataFrame, piece_turns: int) -> DataFrame:
 
 
 def _chosen(pieces: DataFrame) -> DataFrame:
-    """Each piece's `audit` in the cheapest repair, that repair's whole `cost`, and running totals of `new` turns."""
+    """Each piece's `marks`, its `audit` in the cheapest repair, and that repair's whole `cost`."""
 
     def chain_bundles(bundles: pa.Array) -> list:
         parsed = (json.loads(bundle, object_hook=lambda fields: Option(**fields)) for bundle in bundles.to_pylist())
@@ -216,20 +226,20 @@ def _chosen(pieces: DataFrame) -> DataFrame:
     in_order = "to_json(sort_array(collect_list(struct(place, options))).options)"
     while last_piece:
         dealt = chained.selectExpr("conversation", "options", "piece AS place", f"piece DIV {FAN_IN} AS piece")
-        bundles = summarise(dealt.repartition(tasks_for(pieces), *keys), keys, bundle=in_order)
+        bundles = summarise(dealt, keys, bundle=in_order)
         chained = with_computed(bundles, ["bundle"], chain_bundles, f"options {_OPTIONS}")
         last_piece //= FAN_IN
     best = chained.selectExpr("conversation", "inline(array(array_min(options)))")
     letters = best.selectExpr("conversation", "cost", "posexplode(split(audit, '')) AS (piece, letter)")
     audit = f"element_at(audits, instr('{LETTERS}', letter)) AS audit"
-    audited = pieces.join(letters.hint("merge"), keys).selectExpr(*keys, "marks", "cost", audit)
-    counted = derive(audited, new=f"length(replace(audit, '{DELETE}'))")
-    return running_totals(counted, ["conversation"], ["piece"], ["new"])
+    return pieces.join(letters, keys).selectExpr(*keys, "marks", "cost", audit)
 
 
 def _slots(pieces: DataFrame, piece_turns: int) -> DataFrame:
     """Every `position` among a repaired conversation's `n_turns`, and the `row_no` that fills it, as in `_sources`."""
-    edits = pieces.selectExpr("*", "posexplode(split(audit, '')) AS (step, edit)").where(f"edit <> '{DELETE}'")
+    counted = pieces.selectExpr("conversation", "piece", "audit", f"length(replace(audit, '{DELETE}')) AS new")
+    totals = running_totals(counted, ["conversation"], ["piece"], ["new"])
+    edits = totals.selectExpr("*", "posexplode(split(audit, '')) AS (step, edit)").where(f"edit <> '{DELETE}'")
     placed = derive(edits, position=f"int(new_before + length(replace(left(audit, step), '{DELETE}')))")
     source = f"piece * {piece_turns} + length(replace(left(audit, step), '{INSERT}'))"
     row_no = f"IF(edit = '{INSERT}', -1 - position, {source}) AS row_no"

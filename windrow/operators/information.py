@@ -15,18 +15,17 @@ from pyspark.sql import DataFrame
 from windrow.functions.statistics import spread, varies
 from windrow.functions.values import text_array
 from windrow.operators.blocks import Columns, map_blocks, matrix, split_by_size, vector
-from windrow.operators.frames import derive, fan_out, over, summarise
-from windrow.operators.lookup import attach
-from windrow.operators.neighbours import Neighbours, neighbour_join
-from windrow.operators.ordering import distribution, running_totals
-from windrow.operators.point_search import TIE_SLACK, nearest_points
+from windrow.operators.frames import derive, over, summarise
+from windrow.operators.information_cells import estimate_in_cells, reach_of
+from windrow.operators.lookup import Lookup, attach
+from windrow.operators.ordering import distribution
+from windrow.operators.point_search import nearest_points
 from windrow.runtime import materialise
 
 N_NEIGHBOURS = 3
 
-# Noise that breaks ties, in standard deviations, and the relative slack that keeps a radius short of its neighbour.
+# Noise that breaks ties, in standard deviations.
 NOISE = 1e-9
-SLACK = 1e-15
 
 
 def rank_features(scores: DataFrame, keys: Sequence[str], by: str = "score") -> DataFrame:
@@ -111,65 +110,30 @@ def _estimate(pair: np.ndarray, noise: np.ndarray) -> tuple[float, float]:
     for axis in points.T:
         order = np.argsort(axis)
         line = axis[order]
-        reach = np.maximum(radius[order] / TIE_SLACK - SLACK * np.abs(line), 0)
+        reach = reach_of(radius[order], line)
         score -= digamma[np.searchsorted(line, line + reach, "right") - np.searchsorted(line, line - reach)].mean()
     return score, seconds
 
 
 def _estimate_across_blocks(rows: DataFrame, keys: Sequence[str], features: Sequence[str], target: str) -> DataFrame:
-    """The same estimate as `_estimate`, by a neighbour join for the radii and running totals for the counts."""
-    table = [*keys, "feature"]
-    variants = [{"position": str(position), "a": f"double({name})"} for position, name in enumerate(features)]
-    pairs = fan_out(rows, [*keys, "id", f"double({target}) AS b"], variants)
+    """The same estimate as `_estimate`, for groups of several blocks."""
+    axes = [f"_axis{position}" for position in range(len(features) + 1)]
+    renamed = (f"double({name}) AS {axis}" for name, axis in zip([*features, target], axes))
+    values = rows.selectExpr(*keys, "id", "block", *renamed)
+    informative = (f"IF({varies(axis)} AND {varies(axes[-1])}, {i}, NULL)" for i, axis in enumerate(axes[:-1]))
     scales = summarise(
-        pairs,
-        [*keys, "position"],
+        values,
+        keys,
         n_rows="count(*)",
-        informative=f"{varies('a')} AND {varies('b')}",
-        **{f"{side}_mean": f"float(avg({side}))" for side in "ab"},
-        **{f"{side}_spread": f"float({spread(side)})" for side in "ab"},
+        n_blocks="max(block) + 1",
+        positions=f"array_compact(array({', '.join(informative)}))",
+        **{f"{axis}_mean": f"float(avg({axis}))" for axis in axes},
+        **{f"{axis}_spread": f"float({spread(axis)})" for axis in axes},
     )
-    scales = materialise(derive(scales, pair="monotonically_increasing_id()"))
-    coordinates = ", ".join(f"({side} - {side}_mean) / {side}_spread + {_noise(side)}" for side in "ab")
-    points = attach(pairs, scales.where("informative"), [*keys, "position"]).selectExpr(
-        "pair",
-        f"{N_NEIGHBOURS + 1} AS n_neighbors",
-        "'chebyshev' AS metric",
-        "id",
-        f"array({coordinates}) AS x",
-        "0D AS y",
-        "0D AS seconds",
-        "true AS is_train",
-        "true AS is_scored",
-    )
-
-    def radii(_key: dict, queries: pa.Table, found: Neighbours) -> Iterator[Columns]:
-        radius = found.distances[:, -1]
-        yield {"id": queries["id"], "x": matrix(queries), "radius": radius, "seconds": queries["seconds"]}
-
-    schema = "id bigint, x array<double>, radius double, seconds double"
-    balls = materialise(neighbour_join(points, ["pair", "n_neighbors", "metric"], radii, schema))
-    strips = balls.selectExpr("pair", "id", "radius", "posexplode(x) AS (axis, value)")
-    strips = derive(strips, reach=f"greatest(radius / {TIE_SLACK}D - {SLACK}D * abs(value), 0D)")
-    crowding = summarise(_count_within(strips, ["pair", "axis"]), ["pair"], crowding=f"2 * avg({_digamma('inside')})")
-    score = f"{_digamma('n_rows')} + {_digamma(str(N_NEIGHBOURS))} - crowding"
-    timed = crowding.join(summarise(balls, ["pair"], seconds="sum(seconds)"), "pair")
-    scored = derive(scales.join(timed, "pair", "left"), feature=f"{text_array(features)}[position]")
-    return scored.selectExpr(*table, "n_rows", f"coalesce({score}, 0D) AS score", "coalesce(seconds, 0D) AS seconds")
-
-
-def _count_within(strips: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per `id`, the number of its group's values within `reach` of its `value`: `inside`.
-
-    The values and the ends of all intervals are sorted together; a count is then the difference of two running totals.
-    """
-    marks = [{"side": str(side), "at": f"value + {side} * reach", "n": str(int(side == 0))} for side in (-1, 0, 1)]
-    counted = running_totals(fan_out(strips, [*keys, "id"], marks), keys, ["at", "side", "id"])
-    return summarise(counted.where("side != 0"), [*keys, "id"], inside="sum(side * n_before)")
-
-
-def _digamma(count: str) -> str:
-    """The digamma function by its asymptotic series, eight steps up; good to about 1e-9."""
-    x = f"({count} + 8D)"
-    steps = " - ".join(f"1D / ({count} + {step})" for step in range(8))
-    return f"(ln({x}) - 1 / (2 * {x}) - (1 - (0.1D - 1 / (21 * {x} * {x})) / ({x} * {x})) / (12 * {x} * {x}) - {steps})"
+    scales = Lookup(derive(scales, sample="monotonically_increasing_id()"), keys)
+    noises = [_noise("a")] * len(features) + [_noise("b")]
+    coordinates = ", ".join(f"({axis} - {axis}_mean) / {axis}_spread + {noise}" for axis, noise in zip(axes, noises))
+    estimates = estimate_in_cells(derive(scales.attach(values), x=f"array({coordinates})"), N_NEIGHBOURS)
+    wanted = scales.table.selectExpr("*", f"posexplode({text_array(features)}) AS (position, feature)")
+    scored = wanted.join(estimates, ["sample", "position"], "left")
+    return scored.selectExpr(*keys, "feature", "n_rows", "coalesce(score, 0D) AS score", "coalesce(seconds, 0D) AS seconds")

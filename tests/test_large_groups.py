@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
+from tests import brute_force
+from tests.brute_force import to_pandas
+from windrow.operators.concordance import kendall_tau
 from windrow.operators.frames import derive
 from windrow.operators.information import neighbour_information
 from windrow.runtime import BLOCK_ROWS, _scratch_tables, scratch_scope
@@ -27,3 +31,23 @@ def test_information_of_tied_features_is_exact_without_a_stored_row_per_feature(
     with scratch_scope(spark):
         assert scores() == whole
         assert 0 < scratch_rows(spark) < 1.1 * 3100
+
+
+def test_kendall_tau_makes_no_row_per_point_and_pair(spark, configure):
+    configure(BLOCK_ROWS, 1000)
+    n, n_swapped = 40_000, 10_000
+    rows = derive(spark.range(n), g="0", a="id", b=f"(id + {n_swapped}) % {n}")
+    result = kendall_tau(rows, ["g"], ["a", "b"])
+    assert "Generate" not in result._jdf.queryExecution().optimizedPlan().toString()
+    found = result.first()
+    assert found.n_pairs == n
+    assert found.kendall_tau == pytest.approx(1 - 4 * n_swapped * (n - n_swapped) / (n * (n - 1)), abs=1e-12)
+
+
+def test_kendall_tau_counts_ties_once_where_bands_are_cut_again(spark, configure):
+    configure(BLOCK_ROWS, 40)
+    sides = {"a": "round(sin(id), 2)", "b": "CASE id % 5 WHEN 0 THEN 0D WHEN 1 THEN -0D ELSE sin(3 * id) + sin(id) END"}
+    rows = derive(spark.range(2000), g="0", **sides)
+    found = kendall_tau(rows, ["g"], ["a", "b"], most_cuts=2).first()
+    expected = brute_force.kendall_tau(*np.array(to_pandas(rows.select("a", "b"))).T)
+    assert (found.n_pairs, found.kendall_tau) == (2000, pytest.approx(expected, abs=1e-12))

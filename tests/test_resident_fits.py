@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.brute_force import to_pandas
+from windrow import runtime
 from windrow.models import resident
 from windrow.models.algorithms import ALGORITHMS
 from windrow.models.forest import Forest
@@ -53,6 +54,17 @@ def test_a_fit_takes_fewer_jobs_than_passes(spark, alg, grid):
     fits.release()
 
 
+def test_a_cluster_gets_a_lane_per_core_and_equally_many_blocks_in_each(spark, monkeypatch):
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", 3 * cores)
+    runtime.ship_package(session)
+    monkeypatch.setattr(runtime, "_is_local", lambda asking: asking is not session)
+    rows = derive(examples(session, 90, 3), wf=f"explode(sequence(1, {cores}))")
+    fits = begin_fits(rows, ["wf"], starter("ANN", {"epochs": [1]}), n_steps=1)
+    assert fits.blocks.glom().map(len).collect() == [3] * cores
+    fits.release()
+
+
 def test_lost_dual_values_and_learners_come_back_from_the_checkpoint(spark, configure):
     configure(CHECKPOINT_PASSES, 4)
     rows, grid = examples(spark, 900, 3), {"kernel": ["linear"], "C": [1, 20]}

@@ -14,7 +14,7 @@ from windrow import runtime
 from windrow.models import resident
 from windrow.models.algorithms import ALGORITHMS
 from windrow.models.forest import Forest
-from windrow.models.learner import from_bytes, predict_all
+from windrow.models.learner import Block, Profile, from_bytes, predict_all
 from windrow.models.recipes import fit_recipes
 from windrow.models.training import Start, begin_fits, cut_for_cores, fit_across_tasks, fit_in_task, fit_models
 from windrow.operators.blocks import matrix
@@ -65,6 +65,19 @@ def test_a_cluster_gets_a_lane_per_core_and_equally_many_blocks_in_each(spark, m
     fits.release()
 
 
+def test_a_networks_earlier_epochs_go_to_one_lane_only():
+    x = np.random.default_rng(0).normal(size=(50, 2))
+    block = Block(np.arange(50), x, x[:, 0] ** 2)
+    network = starter("ANN", {"epochs": range(1, 31)})({}, Profile.of(block))
+    for _ in range(40):
+        network.update(network.measure(block))
+    first, *others = resident._copies(resident._Fit(("large",), 1, 0, 3, False, pickle.dumps(network)))
+    assert len(pickle.loads(first.state).snapshots) == 20 and [fit.share for fit in others] == [1, 2]
+    for fit in others:
+        assert len(fit.state) < len(first.state) / 10
+        np.testing.assert_equal(pickle.loads(fit.state).measure(block), network.measure(block))
+
+
 def test_lost_dual_values_and_learners_come_back_from_the_checkpoint(spark, configure):
     configure(CHECKPOINT_PASSES, 4)
     rows, grid = examples(spark, 900, 3), {"kernel": ["linear"], "C": [1, 20]}

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tests.brute_force import to_pandas
 from windrow import runtime
-from windrow.models import resident
+from windrow.models import resident, training
 from windrow.models.algorithms import ALGORITHMS
 from windrow.models.forest import Forest
 from windrow.models.learner import Block, Profile, from_bytes, predict_all
@@ -19,7 +19,7 @@ from windrow.models.recipes import fit_recipes
 from windrow.models.training import Start, begin_fits, cut_for_cores, fit_across_tasks, fit_in_task, fit_models
 from windrow.operators.blocks import matrix
 from windrow.operators.frames import derive
-from windrow.runtime import BLOCK_ROWS, CHECKPOINT_PASSES, TASK_BYTES
+from windrow.runtime import BLOCK_ROWS, CARRIED_PIECES, CHECKPOINT_PASSES, TASK_BYTES
 from windrow.sources import files
 
 
@@ -78,6 +78,24 @@ def test_a_networks_earlier_epochs_go_to_one_lane_only():
         np.testing.assert_equal(pickle.loads(fit.state).measure(block), network.measure(block))
 
 
+def test_sets_with_many_dual_values_are_fitted_in_turns_to_the_same_models(spark, configure):
+    configure(CARRIED_PIECES, 1)
+    grid, piece_rows = {"kernel": ["linear"]}, 400 // spark.sparkContext.defaultParallelism
+    usual, rows = starter("SVM", grid), derive(examples(spark, 800, 2), wf="string(id DIV 400)")
+
+    def start(key, profile):
+        learner = usual(key, profile)
+        learner.carried_rows = piece_rows
+        return learner
+
+    _, learners = training._blocks_and_learners(rows, ["wf"], start, n_steps=1)
+    assert dict(learners.select("wf", "turn").collect()) == {"0": 0, "1": 1}
+    models = fit_across_tasks(rows, ["wf"], start, n_steps=1)
+    assert models.count() == 2
+    for own in ("wf = '0'", "wf = '1'"):
+        assert_as_in_one_task(models.where(own), rows.where(own), "SVM", grid)
+
+
 def test_lost_dual_values_and_learners_come_back_from_the_checkpoint(spark, configure):
     configure(CHECKPOINT_PASSES, 4)
     rows, grid = examples(spark, 900, 3), {"kernel": ["linear"], "C": [1, 20]}

@@ -7,6 +7,7 @@ import pytest
 
 from tests import brute_force
 from tests.brute_force import to_pandas
+from windrow.operators.blocks import split_by_size
 from windrow.operators.concordance import kendall_tau
 from windrow.operators.frames import derive
 from windrow.operators.information import neighbour_information
@@ -51,3 +52,13 @@ def test_kendall_tau_counts_ties_once_where_bands_are_cut_again(spark, configure
     found = kendall_tau(rows, ["g"], ["a", "b"], most_cuts=2).first()
     expected = brute_force.kendall_tau(*np.array(to_pandas(rows.select("a", "b"))).T)
     assert (found.n_pairs, found.kendall_tau) == (2000, pytest.approx(expected, abs=1e-12))
+
+
+def test_one_large_group_does_not_get_the_small_ones_stored(spark, configure):
+    configure(BLOCK_ROWS, 100)
+    with scratch_scope(spark):
+        groups = split_by_size(derive(spark.range(2201), g="least(id DIV 100, 20)"), ["g"])
+        assert sorted(to_pandas(groups.small).id) == list(range(2000))
+        large = to_pandas(groups.large)
+        assert sorted(large.id) == list(range(2000, 2201)) and set(large.block) == {0, 1, 2}
+        assert groups.most_blocks == 3 and scratch_rows(spark) == 201 + 21

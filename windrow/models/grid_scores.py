@@ -18,7 +18,7 @@ from windrow.models.learner import Learner, Part, Profile, predict_all
 from windrow.models.nearest import neighbour_means, setting
 from windrow.models.recipes import restore
 from windrow.models.training import apply_models, fit_across_tasks, fit_in_task
-from windrow.operators.blocks import Columns, map_blocks, matrix, split_by_size, vector
+from windrow.operators.blocks import Columns, matrix, split_by_size, vector
 from windrow.operators.cells import Cells
 from windrow.operators.frames import derive, summarise
 from windrow.operators.neighbours import Neighbours, search_block, search_cells
@@ -69,7 +69,7 @@ def score_growing_sets(
     examples = examples if "params" in keys else derive(examples, params="''")
     examples = examples.select(*set_keys, "id", "x", "y", "is_train", "is_scored", "first_step", *transformed)
     sets = split_by_size(examples, set_keys, most_rows)
-    sums = map_blocks(sets.small, set_keys, score_steps, _STEP_SUMS, waves=4)
+    sums = sets.map_small(set_keys, score_steps, _STEP_SUMS, waves=4)
     if sets.large is not None:
         sums = sums.unionByName(scorer.across_tasks(sets.large, set_keys, sets.most_blocks, n_steps))
 

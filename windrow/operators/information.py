@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from windrow.functions.statistics import spread, varies
 from windrow.functions.values import text_array
-from windrow.operators.blocks import Columns, map_blocks, matrix, split_by_size, vector
+from windrow.operators.blocks import Columns, GroupsBySize, matrix, split_by_size, vector
 from windrow.operators.frames import derive, over, summarise
 from windrow.operators.information_cells import estimate_in_cells, reach_of
 from windrow.operators.lookup import Lookup, attach
@@ -42,7 +42,7 @@ def neighbour_information(
     that tasks spent searching for the group's neighbours, however many tasks shared that work.
     """
     groups = split_by_size(rows.select(*keys, "id", *features, target), keys, most_rows)
-    estimates = _estimate_per_block(groups.small, keys, features, target)
+    estimates = _estimate_per_block(groups, keys, features, target)
     if groups.large is not None:
         estimates = estimates.unionByName(_estimate_across_blocks(groups.large, keys, features, target))
     return derive(estimates, score="round(greatest(score, 0D), 6)")
@@ -79,7 +79,7 @@ def binned_information(
     return scores.selectExpr(*keys, f"{text_array(features)}[position] AS feature", "score")
 
 
-def _estimate_per_block(rows: DataFrame, keys: Sequence[str], features: Sequence[str], target: str) -> DataFrame:
+def _estimate_per_block(groups: GroupsBySize, keys: Sequence[str], features: Sequence[str], target: str) -> DataFrame:
     def estimate_block(_key: dict, block: pa.Table) -> Iterator[Columns]:
         block = block.sort_by("id")
         for name in features:
@@ -87,9 +87,8 @@ def _estimate_per_block(rows: DataFrame, keys: Sequence[str], features: Sequence
             score, seconds = _estimate(pair.astype(np.float64), matrix(block, "_noise"))
             yield {"feature": [name], "n_rows": [block.num_rows], "score": [score], "seconds": [seconds]}
 
-    noisy = derive(rows, _noise=f"array({_noise('a')}, {_noise('b')})")
     schema = "feature string, n_rows bigint, score double, seconds double"
-    return map_blocks(noisy, keys, estimate_block, schema, waves=2)
+    return groups.map_small(keys, estimate_block, schema, waves=2, _noise=f"array({_noise('a')}, {_noise('b')})")
 
 
 def _noise(side: str) -> str:

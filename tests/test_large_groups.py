@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests import brute_force
@@ -11,6 +12,8 @@ from windrow.operators.blocks import split_by_size
 from windrow.operators.concordance import kendall_tau
 from windrow.operators.frames import derive
 from windrow.operators.information import neighbour_information
+from windrow.operators.neighbours import search_block
+from windrow.operators.point_search import nearest_points
 from windrow.runtime import BLOCK_ROWS, _scratch_tables, scratch_scope
 
 
@@ -62,3 +65,14 @@ def test_one_large_group_does_not_get_the_small_ones_stored(spark, configure):
         large = to_pandas(groups.large)
         assert sorted(large.id) == list(range(2000, 2201)) and set(large.block) == {0, 1, 2}
         assert groups.most_blocks == 3 and scratch_rows(spark) == 201 + 21
+
+
+def test_long_neighbour_lists_come_in_bounded_batches():
+    n, k = 25_000, 49
+    x, everyone = np.random.default_rng(0).normal(size=(n, 2)), np.ones(n, bool)
+    block = pa.table({"id": np.arange(n), "x": list(x), "y": x[:, 0], "is_train": everyone, "is_scored": everyone})
+    queries, found = zip(*search_block({"n_neighbors": k, "metric": "euclidean"}, block))
+    assert max(sum(lists.nbytes for lists in batch) for batch in found) < 16 << 20
+    assert pa.concat_tables(queries)["id"].to_pylist() == list(range(n))
+    rows, distances = nearest_points(x, x, k, "euclidean")
+    np.testing.assert_equal([np.vstack(lists) for lists in zip(*found)], [rows, distances, x[rows, 0]])

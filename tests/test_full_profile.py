@@ -112,6 +112,14 @@ def test_notable_values_are_exact_whether_or_not_the_summary_proves_them(spark):
     assert "-0.0" not in {repr(row.observed_value) for row in found}
 
 
+def test_notable_values_of_columns_are_those_of_their_stacked_cells(spark):
+    columns = {"tied": "IF(id % 4 = 0, NULL, double(id % 30))", "smooth": "sin(id)", "absent": "double(NULL)"}
+    rows = derive(spark.range(3000), g="id % 3 = 0", **columns)
+    stacked = notable_values(rows.unpivot("g", list(columns), "variable", "value"), ["g", "variable"], capacity=50)
+    found = notable_values(rows, ["g"], capacity=50, variables=list(columns)).collect()
+    assert len(found) == 80 and sorted(found) == sorted(stacked.collect())
+
+
 @given_result_of(profiles.columns_missing_together, "medium_dir")
 def test_weather_columns_share_gaps_and_merge_as_by_brute_force(result, medium_dir):
     values = run_sql(f"FROM {raw('nwp_train')}", medium_dir).to_pandas()

@@ -8,6 +8,7 @@ import pytest
 
 from tests import brute_force
 from tests.brute_force import to_pandas
+from windrow.models.support_vectors import _smoothed
 from windrow.operators.blocks import split_by_size
 from windrow.operators.concordance import kendall_tau
 from windrow.operators.frames import derive
@@ -76,3 +77,13 @@ def test_long_neighbour_lists_come_in_bounded_batches():
     assert pa.concat_tables(queries)["id"].to_pylist() == list(range(n))
     rows, distances = nearest_points(x, x, k, "euclidean")
     np.testing.assert_equal([np.vstack(lists) for lists in zip(*found)], [rows, distances, x[rows, 0]])
+
+
+def test_a_support_vector_step_smooths_into_the_arrays_that_it_has():
+    edges, duals = np.random.default_rng(0).uniform(-1, 1, (2, 2, 3, 50))
+    width, spare = np.array([1e-9, 0.1, 2.0]), list(np.empty((2, *edges.shape)))
+    duals[..., 0] = np.sign(edges[..., 0])
+    slopes, bends = _smoothed(edges, duals, width, *spare)
+    inverse = 1 / np.sqrt(edges**2 + width[:, None] ** 2)
+    assert slopes is spare[0] and bends is spare[1]
+    np.testing.assert_equal([slopes, bends], [edges * inverse, np.maximum(1 - duals * slopes, 1e-12) * inverse])

@@ -220,3 +220,10 @@ def test_all_stages_resume_after_a_stop(spark, odd_dir, tmp_path):
     assert finished_stages(run_stages(run))[STAGES[-1]] == 3 and run.workspace.runs.read().count() == logged
     run_job(run.with_options(farm="WF1"), "predict_submission")
     pd.testing.assert_frame_equal(submitted(), before)
+
+
+def test_the_long_export_is_gzipped_csv_with_a_header(spark, small_dir, tmp_path):
+    exported = run_job(new_run(spark, small_dir, tmp_path), "eda_long_export").workspace.forecast_runs.read()
+    stored = pd.concat(map(pd.read_csv, tmp_path.glob("exploration/runs/farm=*/*.csv.gz")))
+    assert list(stored) == exported.columns and len(stored) == exported.count() == 36 * stored.id.nunique()
+    assert pd.to_datetime(stored.valid_time, format="%d/%m/%Y %H:%M").notna().all()

@@ -10,6 +10,7 @@ import pytest
 from tests.compare import assert_same_rows, data_files
 from tests.odd_tables import HEADER, TREE
 from windrow.operators.weather import with_bad_time, with_valid_time
+from windrow.plans.workspace import Track
 from windrow.sources.files import CSV_OPTIONS
 from windrow.sources.folder_tree import DeliveryStore, list_csv_files, read_lines
 from windrow.sources.ingest import WeatherStore
@@ -137,3 +138,11 @@ def test_runs_are_logged_once_and_earlier_entries_stay(spark, odd_dir, tmp_path)
     at_once = RunEntries(spark, f"{tmp_path}/at_once")
     at_once.append(runs)
     assert_same_rows(log.read(), at_once.read().dropDuplicates(["run_id", "kind", "name"]))
+
+
+def test_the_folders_of_a_small_summary_are_written_by_all_cores(spark, tmp_path):
+    table = Track(spark, str(tmp_path)).feature_names
+    table.replace(spark.range(40).selectExpr("'WF' || id AS wf", "array('t') AS features"))
+    written = list(tmp_path.rglob("part-*.parquet"))
+    assert len(written) == table.read().distinct().count() == 40
+    assert len({file.name.split("-")[1] for file in written}) == spark.sparkContext.defaultParallelism

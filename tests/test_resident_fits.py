@@ -96,6 +96,21 @@ def test_sets_with_many_dual_values_are_fitted_in_turns_to_the_same_models(spark
         assert_as_in_one_task(models.where(own), rows.where(own), "SVM", grid)
 
 
+@pytest.mark.parametrize(("alg", "grid"), [("RF", {"max_depth": [9]}), ("SVM", {"kernel": ["linear"]})])
+def test_a_job_leaves_no_shuffle_files_of_its_passes(spark, alg, grid):
+    fits = begin_fits(examples(spark, 900, 3), ["wf"], starter(alg, grid), n_steps=1)
+    assert fits.advance()
+    prefixes, parents = [], fits.state._jrdd.rdd().dependencies()
+    while parents.nonEmpty():
+        if parents.head().getClass().getSimpleName() == "ShuffleDependency":
+            prefixes.append(f"/shuffle_{parents.head().shuffleId()}_")
+        parents = parents.head().rdd().dependencies()
+    on_disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString(" ")
+    assert len(prefixes) >= fits.n_passes
+    assert not [prefix for prefix in prefixes if prefix in on_disk]
+    fits.release()
+
+
 def test_lost_dual_values_and_learners_come_back_from_the_checkpoint(spark, configure):
     configure(CHECKPOINT_PASSES, 4)
     rows, grid = examples(spark, 900, 3), {"kernel": ["linear"], "C": [1, 20]}

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from windrow.functions.times import seconds_between
-from windrow.operators.frames import derive, over, summarise
+from windrow.operators.blocks import Columns, fields_of, map_blocks, vector
+from windrow.operators.frames import derive, fan_out, over, summarise
 from windrow.operators.ordering import number_rows
 from windrow.runtime import block_rows, tasks_for
 
 METHODS = ("pad", "bfill", "nearest", "linear", "time")
 
+# Per side of a row: which known value of a stretch is nearest to it, and the function that looks that way.
+_SIDES = {"before": ("max", "lag"), "after": ("min", "lead")}
+
 
 def with_known_neighbours(numbered: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add `<column>_before` and `<column>_after`: `row_no`, `valid_time` and `value` of the nearest known values.
@@ -20,21 +27,15 @@ def with_known_neighbours(numbered: DataFrame, keys: Sequence[str], columns: Seq
     The input comes from `number_rows`. Each series is cut into stretches that are searched in parallel; what lies
     beyond a stretch is carried in from a table of every stretch's first and last known value.
     """
-    length = f"greatest({block_rows(numbered.sparkSession)}, ceil(sqrt(n_rows)))"
-    rows = derive(numbered, _stretch=f"row_no DIV {length}")
+    rows, carried = _in_stretches(numbered, keys, columns)
     stretch_keys = [*keys, "_stretch"]
     known = {name: f"IF({name} IS NULL, NULL, struct(row_no, valid_time, {name} AS value))" for name in columns}
-    sides = {"before": ("max", "lag"), "after": ("min", "lead")}
-
-    ends, beyond, nearest = {}, {}, {}
-    for name in columns:
-        for side, (outermost, shift) in sides.items():
-            result = f"{name}_{side}"
-            ends[result] = f"{outermost}({known[name]})"
-            beyond[result] = f"{shift}({result}) IGNORE NULLS {over(keys, '_stretch')}"
-            nearest[result] = f"coalesce({shift}({known[name]}) IGNORE NULLS {over(stretch_keys, 'row_no')}, {result})"
-
-    carried = derive(summarise(rows.where(f"n_rows > {length}"), stretch_keys, **ends), **beyond)
+    along = over(stretch_keys, "row_no")
+    nearest = {
+        f"{name}_{side}": f"coalesce({shift}({known[name]}) IGNORE NULLS {along}, {name}_{side})"
+        for name in columns
+        for side, (_, shift) in _SIDES.items()
+    }
     stretches = rows.repartition(tasks_for(rows), *stretch_keys)
     return derive(stretches.join(carried, stretch_keys, "left"), **nearest).drop("_stretch")
 
@@ -59,17 +60,61 @@ def fill_gaps(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], limi
     middle. At the ends of a series the nearest known value is repeated. Rows are ordered by `valid_time`, then `id`.
     """
 
-    def fillable(name: str) -> str:
-        return f"{name} IS NULL AND least(row_no - {name}_before.row_no, {name}_after.row_no - row_no) <= {limit}"
+    def fill_stretch(_key: dict, stretch: pa.Table) -> Iterator[Columns]:
+        stretch = stretch.sort_by("row_no")
+        filled = {name: _filled(stretch, name, limit) for name in columns}
+        n_filled = sum(_is_null(stretch[name]) & ~_is_null(filled[name]) for name in columns)
+        repaired = {name: stretch[name] for name in passed} | filled | {"n_filled": pa.array(n_filled)}
+        yield {name: values.filter(stretch["_is_own"]) for name, values in repaired.items()}
 
-    def filled(name: str) -> str:
-        one_side = f"coalesce({name}_before, {name}_after).value"
-        return f"IF({fillable(name)}, coalesce({_on_line(name, by_time=True)}, {one_side}), {name})"
+    def as_row(name: str, side: str) -> dict[str, str]:
+        values = dict.fromkeys(columns, "double(NULL)") | {name: f"{name}_{side}.value"}
+        return {**values, **{field: f"{name}_{side}.{field}" for field in ("row_no", "valid_time")}, "_is_own": "false"}
 
-    around = with_known_neighbours(number_rows(rows, keys), keys, columns)
-    n_filled = " + ".join(f"IF({fillable(name)}, 1, 0)" for name in columns)
-    repaired = derive(around, **{name: filled(name) for name in columns}, n_filled=n_filled)
-    return repaired.selectExpr(*rows.columns, "n_filled")
+    passed, stretch_keys = [name for name in rows.columns if name not in keys], [*keys, "_stretch"]
+    numbered = derive(number_rows(rows, keys), **{name: f"double({name})" for name in columns}, _is_own="true")
+    stretches, carried = _in_stretches(numbered, keys, columns)
+    beyond = fan_out(carried, stretch_keys, (as_row(name, side) for name in columns for side in _SIDES))
+    both = stretches.drop("n_rows").unionByName(beyond.where("row_no IS NOT NULL"), allowMissingColumns=True)
+    schema = f"{fields_of(numbered, passed)}, n_filled int"
+    return map_blocks(both, stretch_keys, fill_stretch, schema).select(*rows.columns, "n_filled")
+
+
+def _in_stretches(numbered: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows with their `_stretch`, and for each stretch of a longer series the nearest known values beyond it."""
+    length = f"greatest({block_rows(numbered.sparkSession)}, ceil(sqrt(n_rows)))"
+    rows = derive(numbered, _stretch=f"row_no DIV {length}")
+    ends, beyond = {}, {}
+    for name in columns:
+        place = f"IF({name} IS NULL, NULL, row_no)"
+        for side, (outermost, shift) in _SIDES.items():
+            result = f"{name}_{side}"
+            # Field by field, because Spark sorts the rows for an aggregate of structs.
+            time, value = (f"{outermost}_by({field}, {place})" for field in ("valid_time", name))
+            end = f"struct({outermost}({place}) AS row_no, {time} AS valid_time, {value} AS value)"
+            ends[result] = f"IF(count({name}) > 0, {end}, NULL)"
+            beyond[result] = f"{shift}({result}) IGNORE NULLS {over(keys, '_stretch')}"
+    return rows, derive(summarise(rows.where(f"n_rows > {length}"), [*keys, "_stretch"], **ends), **beyond)
+
+
+def _filled(stretch: pa.Table, column: str, limit: int) -> pa.Array:
+    """One column of a sorted stretch with its gaps filled. At an end, the only neighbour stands on both sides."""
+    is_null = _is_null(stretch[column])
+    known, gaps = np.flatnonzero(~is_null), np.flatnonzero(is_null)
+    values, row_no, times = vector(stretch, column).copy(), vector(stretch, "row_no"), vector(stretch, "valid_time")
+    if len(known):
+        n_earlier = gaps - np.arange(len(gaps))
+        before, after = known.take([n_earlier - 1, n_earlier], mode="clip")
+        gone, span = ((times[end] - times[before]) / np.timedelta64(1, "s") for end in (gaps, after))
+        with np.errstate(all="ignore"):
+            on_line = values[before] + (values[after] - values[before]) * (gone / span)
+        values[gaps] = np.where(span > 0, on_line, values[before])
+        is_null[gaps] = np.minimum(*(np.abs(row_no[side] - row_no[gaps]) for side in (before, after))) > limit
+    return pa.array(values, mask=is_null)
+
+
+def _is_null(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.is_null(values).to_numpy(zero_copy_only=False)
 
 
 def _on_line(column: str, by_time: bool) -> str:

@@ -22,7 +22,7 @@ from windrow.models.training import apply_models, fit_across_tasks, fit_in_task
 from windrow.operators.blocks import Columns, matrix, split_by_size, vector
 from windrow.operators.cells import Cells
 from windrow.operators.frames import derive, summarise
-from windrow.operators.neighbours import Neighbours, search_block, search_cells
+from windrow.operators.neighbours import Neighbours, search_cells, search_steps
 from windrow.runtime import concurrently
 
 _ROWS_PER_CHUNK = 2048
@@ -77,11 +77,9 @@ def _score(
 
     def score_steps(key: dict, rows: pa.Table) -> Iterator[Columns]:
         rows = rows.drop_columns(list(key)).sort_by("id")
-        for step in range(1, n_steps + 1):
-            present = rows.filter(vector(rows, "first_step") <= step)
-            for alg, scorer in scorers.items():
-                for sums in scorer.within_task(key | {"step": step}, present):
-                    yield {**sums, "_alg": pa.repeat(alg, len(sums["candidate"]))}
+        for alg, scorer in scorers.items():
+            for sums in scorer.within_task(key, rows, range(1, n_steps + 1)):
+                yield {**sums, "_alg": pa.repeat(alg, len(sums["candidate"]))}
 
     def score_large(alg: str) -> DataFrame:
         return derive(scorers[alg].across_tasks(sets.large, set_keys, sets.most_blocks, n_steps), _alg=f"'{alg}'")
@@ -108,17 +106,19 @@ class _Scorer:
         self.algorithm, self.grid = ALGORITHMS[alg], grid
         self.spelled = np.array(spell_grid(grid), dtype=object)
 
-    def within_task(self, key: dict, rows: pa.Table) -> Iterator[Columns]:
-        """The sums of one whole set."""
+    def within_task(self, key: dict, rows: pa.Table, steps: Sequence[int]) -> Iterator[Columns]:
+        """The sums of one whole set, at each of the `steps`."""
         if self.algorithm.learner:
-            model = fit_in_task(key, rows.filter(rows["is_train"]), self._start)
-            yield from self._by_model(key, model, rows.filter(rows["is_scored"]))
+            train, scored = rows.filter(rows["is_train"]), rows.filter(rows["is_scored"])
+            for step in steps:
+                model = fit_in_task(key, train.filter(vector(train, "first_step") <= step), self._start)
+                yield from self._by_model(key | {"step": step}, model, scored)
             return
         candidates = self.algorithm.candidates(self.grid, key["params"])
         for metric in {candidate["metric"] for candidate in candidates}:
             search = key | {"metric": metric, "n_neighbors": max(c["n_neighbors"] for c in candidates)}
-            for queries, found in search_block(search, rows):
-                yield from self._by_neighbours(search, queries, found)
+            for step, queries, found in search_steps(search, rows, steps):
+                yield from self._by_neighbours(search | {"step": step}, queries, found)
 
     def across_tasks(self, dealt: DataFrame, keys: Sequence[str], most_blocks: int, n_steps: int) -> DataFrame:
         """Partial sums of sets of several blocks."""

@@ -19,7 +19,7 @@ from windrow.operators.frames import derive, over, summarise
 from windrow.operators.information_cells import estimate_in_cells, reach_of
 from windrow.operators.lookup import Lookup, attach
 from windrow.operators.ordering import distribution
-from windrow.operators.point_search import nearest_points
+from windrow.operators.point_search import distances_among
 from windrow.runtime import materialise
 
 N_NEIGHBOURS = 3
@@ -102,7 +102,7 @@ def _estimate(pair: np.ndarray, noise: np.ndarray) -> tuple[float, float]:
     k = min(N_NEIGHBOURS, n - 1)
     # Single precision hides the last digits, which vary with the order of summation.
     points = (pair - pair.mean(0).astype(np.float32)) / pair.std(0).astype(np.float32) + noise
-    began, radius = time.thread_time(), nearest_points(points, points, k + 1, "chebyshev")[1][:, -1]
+    began, radius = time.thread_time(), distances_among(points, k + 1, "chebyshev")[:, -1]
     seconds = time.thread_time() - began
     digamma = np.concatenate([[np.nan, 0], np.cumsum(1 / np.arange(1, n))]) - np.euler_gamma
     score = digamma[n] + digamma[k]

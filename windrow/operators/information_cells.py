@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from windrow.operators.blocks import Columns, map_blocks, matrix, vector
 from windrow.operators.frames import derive, summarise
-from windrow.operators.point_search import TIE_SLACK, nearest_points
+from windrow.operators.point_search import TIE_SLACK, distances_among, nearest_points
 
 # The relative slack that keeps a radius short of its neighbour.
 SLACK = 1e-15
@@ -191,8 +191,7 @@ def _search_at_home(k: int, home: int, contents: list) -> Iterator[tuple[int, _C
     if not pieces:
         return
     points = np.concatenate(pieces)
-    distances = nearest_points(points, points, k, "chebyshev")[1]
-    distances = np.pad(distances, ((0, 0), (0, k - distances.shape[1])), constant_values=np.inf)
+    distances = distances_among(points, k, "chebyshev")
     radius = distances[:, -1].copy()
     reached = _reached(layout.cells, points, radius, np.arange(len(points)))
     abroad = [(cell, rows) for cell, rows in reached if cell != home]
